@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waytrace.operators import encounters, networks, routes
+from waytrace.operators import encounters, networks, routes, streets
 from waytrace.operators.encounters import MEETING_KM, MEETING_SECONDS
 from waytrace.operators.questions import LANDMARK_LATITUDE, LANDMARK_LONGITUDE
 from waytrace.schema import ACTIVITIES, TRACKPOINTS
+from waytrace.sources.outputs import save_result
 from waytrace.sources.store import read_tables
 
 
@@ -51,3 +52,16 @@ def travel_time_map(
 ) -> DataFrame:
     """Map the shortest observed travel time from a landmark to every reachable cell."""
     return networks.travel_time_map(*read_tables(spark, source, TRACKPOINTS), latitude, longitude)
+
+
+def infer_street_network(
+    spark: SparkSession, source: str, target: str | None = None, min_trips: int = 3
+) -> DataFrame:
+    """Derive the streets that the tracks trace out, with the traffic on each.
+
+    Saves ``streets``, ``junctions`` and ``courses`` under ``target`` and returns the streets.
+    """
+    network = streets.infer_network(*read_tables(spark, source, ACTIVITIES, TRACKPOINTS), min_trips)
+    save_result(network.junctions, target, "junctions")
+    save_result(network.courses, target, "courses")
+    return save_result(network.streets, target, "streets")
