@@ -48,4 +48,4 @@ def known_altitude() -> Column:
 
 def is_usable() -> Column:
     """Whether a point has an activity, a time and a position on the globe."""
-    return F.col("activity_id").isNotNull() & F.col("date_time").isNotNull() & on_globe()
+    return F.expr("activity_id IS NOT NULL AND date_time IS NOT NULL") & on_globe()

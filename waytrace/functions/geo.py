@@ -17,42 +17,45 @@ FINE_CELL_DEGREES = 0.001
 CELL = ["cell_x", "cell_y"]
 
 
-def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Haversine distance between two positions in degrees; null if any coordinate is null."""
-    north = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2)
-    east = F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2)
-    haversine = north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east
-    # Rounding can push the haversine just outside [0, 1]. `least` and `greatest` would repair
-    # that too, but they turn nulls into distances.
-    half_angle = F.nanvl(F.asin(F.sqrt(F.abs(haversine))), F.lit(math.pi / 2))
-    return 2 * EARTH_RADIUS_KM * half_angle
+def km_from(start: str, end: str | None = None) -> Column:
+    """Great-circle distance from the struct column ``start`` to ``end``, or to the row itself.
+
+    It is null if any coordinate is. Rounding can push the haversine just outside [0, 1]; ``least``
+    and ``greatest`` would repair that as ``abs`` and ``nanvl`` do, but turn nulls into distances.
+    """
+    (lat1, lon1), (lat2, lon2) = _coordinate_names(start), _coordinate_names(end)
+    north = f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
+    east = f"pow(sin(radians({lon2} - {lon1}) / 2), 2)"
+    haversine = f"{north} + cos(radians({lat1})) * cos(radians({lat2})) * {east}"
+    return F.expr(f"{2 * EARTH_RADIUS_KM}D * nanvl(asin(sqrt(abs({haversine}))), pi() / 2)")
 
 
 def coordinates(point: str | None = None) -> tuple[Column, Column]:
     """Latitude and longitude of the struct column ``point``, or of the row itself."""
-    prefix = f"{point}." if point else ""
-    return F.col(f"{prefix}latitude"), F.col(f"{prefix}longitude")
+    latitude, longitude = _coordinate_names(point)
+    return F.col(latitude), F.col(longitude)
 
 
-def km_from(start: str, end: str | None = None) -> Column:
-    """Distance from the struct column ``start`` to the struct column ``end``, or to the row."""
-    return great_circle_km(*coordinates(start), *coordinates(end))
+def position(latitude: Column, longitude: Column) -> Column:
+    """A struct that ``km_from`` and ``grid_cell`` can take."""
+    return F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
 
 
 def on_globe(max_latitude: float = 90.0) -> Column:
     """Whether the row's coordinates name a real position."""
-    latitude, longitude = coordinates()
-    return latitude.between(-max_latitude, max_latitude) & longitude.between(-180.0, 180.0)
+    return F.expr(
+        f"latitude BETWEEN -{max_latitude}D AND {max_latitude}D AND longitude BETWEEN -180 AND 180"
+    )
 
 
 def grid_cell(
     degrees: float = CELL_DEGREES, point: str | None = None, name: str = "cell"
 ) -> tuple[Column, Column]:
     """The columns ``<name>_x`` and ``<name>_y`` of the square cell that holds a position."""
-    latitude, longitude = coordinates(point)
+    latitude, longitude = _coordinate_names(point)
     return (
-        F.floor(longitude / degrees).alias(f"{name}_x"),
-        F.floor(latitude / degrees).alias(f"{name}_y"),
+        F.expr(f"floor({longitude} / {float(degrees)}D) AS {name}_x"),
+        F.expr(f"floor({latitude} / {float(degrees)}D) AS {name}_y"),
     )
 
 
@@ -64,8 +67,8 @@ def cell_key(x: Column, y: Column) -> Column:
 def cell_of_key(key: str, name: str = "cell") -> tuple[Column, Column]:
     """The columns ``<name>_x`` and ``<name>_y`` that ``cell_key`` packed into ``key``."""
     return (
-        F.shiftright(key, 32).alias(f"{name}_x"),
-        (F.col(key).bitwiseAND(2**32 - 1) - 2**31).alias(f"{name}_y"),
+        F.expr(f"shiftright({key}, 32) AS {name}_x"),
+        F.expr(f"({key} & {2**32 - 1}) - {2**31} AS {name}_y"),
     )
 
 
@@ -77,3 +80,8 @@ def web_tile(zoom: int) -> tuple[Column, Column]:
     y = side * (1 - F.asinh(F.tan(F.radians(latitude))) / math.pi) / 2
     last = F.lit(side - 1)
     return F.least(F.floor(x), last).alias("tile_x"), F.least(F.floor(y), last).alias("tile_y")
+
+
+def _coordinate_names(point: str | None) -> tuple[str, str]:
+    prefix = f"{point}." if point else ""
+    return f"{prefix}latitude", f"{prefix}longitude"

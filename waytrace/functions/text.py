@@ -1,36 +1,38 @@
-"""Strict conversions of raw text. Whatever is not valid becomes null; nothing raises."""
+"""Strict conversions of raw text, as SQL expressions. Whatever is not valid becomes null.
 
-from __future__ import annotations
-
-import math
+Spark's casts also take `120f`, `0x1p3`, `NaN`, bare dates and zones, so a pattern checks the shape
+first. That check is the costly part; ``known_good`` is a condition under which it is skipped.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-WHITE_SPACE = " \t\r"
+from __future__ import annotations
 
-# Spark's casts also take `120f`, `0x1p3`, `NaN`, bare dates and zones, so the shape comes first.
-_DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
-_TIME = r"\A(?!0000)\d{4}%(dash)s\d\d?%(dash)s\d\d? \d\d?:\d\d?:\d\d?\z"
+_DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_TIME = r"(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?"
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: str) -> str:
     """``text`` without outer blanks, tabs and carriage returns."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return rf"btrim({text}, ' \t\r')"
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(text: str, known_good: str = "false") -> str:
     """A finite decimal with optional sign, point and exponent, as a double."""
-    number = F.regexp_extract(text, _DECIMAL, 0).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    number = f"try_cast({_shaped(text, _DECIMAL, known_good)} AS double)"
+    return f"nullif(nullif({number}, double('inf')), double('-inf'))"
 
 
-def parse_time(text: Column, date_separator: str = "-") -> Column:
+def parse_time(text: str, known_good: str = "false") -> str:
     """``year-month-day hour:minute:second`` that exists in the calendar, without a zone.
 
     The year has four digits and the other numbers have one or two.
     """
-    shaped = F.regexp_extract(text, _TIME % {"dash": date_separator}, 0)
-    if date_separator != "-":
-        shaped = F.replace(shaped, F.lit(date_separator), F.lit("-"))
-    return shaped.try_cast("timestamp_ntz")
+    return f"try_cast({_shaped(text, _TIME, known_good)} AS timestamp_ntz)"
+
+
+def parse_slashed_time(text: str) -> str:
+    """Like ``parse_time``, for ``year/month/day hour:minute:second``."""
+    return parse_time(f"translate({text}, '/-', '-/')")
+
+
+def _shaped(text: str, pattern: str, known_good: str) -> str:
+    return rf"if({known_good}, {text}, regexp_extract({text}, r'\A{pattern}\z', 0))"

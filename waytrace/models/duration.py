@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waytrace.functions.conventions import MODE
-from waytrace.functions.geo import coordinates, great_circle_km, km_from
+from waytrace.functions.geo import km_from, position
 from waytrace.functions.times import hour_of_day, seconds_between
 from waytrace.models import training
 from waytrace.models.training import TEST, TRAIN, in_fold
@@ -19,16 +19,15 @@ FEATURES = ["direct_km", "block_km", "hour", "weekday"]
 
 def examples(activities: DataFrame, points: DataFrame) -> DataFrame:
     """One row per trip with its ``fold``, ``actual_seconds``, mode and ``FEATURES``."""
-    origin, destination = coordinates("first"), coordinates("last")
-    corner = origin[0], destination[1]
-    round_the_block = great_circle_km(*origin, *corner) + great_circle_km(*corner, *destination)
-    return training.trips(activities, points).select(
+    corner = position(F.col("first.latitude"), F.col("last.longitude"))
+    trips = training.trips(activities, points).withColumn("corner", corner)
+    return trips.select(
         "activity_id",
         "fold",
         seconds_between("first.date_time", "last.date_time").alias("actual_seconds"),
         F.coalesce(MODE, F.lit("")).alias(MODE),
         km_from("first", "last").alias("direct_km"),
-        round_the_block.alias("block_km"),
+        (km_from("first", "corner") + km_from("corner", "last")).alias("block_km"),
         hour_of_day("first.date_time").alias("hour"),
         F.weekday("first.date_time").alias("weekday"),
     )

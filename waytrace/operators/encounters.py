@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waytrace.functions.conventions import is_usable
-from waytrace.functions.geo import KM_PER_DEGREE, cell_key, coordinates, km_from
+from waytrace.functions.geo import KM_PER_DEGREE, coordinates, km_from
 from waytrace.functions.times import DAY, from_epoch, to_epoch
 from waytrace.operators.tracks import POSITION, with_owner
 from waytrace.primitives.graphs import connected_components
@@ -25,8 +25,7 @@ from waytrace.sources.scratch import checkpoint
 MEETING_KM = 0.1
 MEETING_SECONDS = 60
 
-_BUCKET = ["patch", "period"]
-_HOST = [*_BUCKET, "user_b"]
+_HOST = ["bucket", "user_b"]
 
 # A bucket is this many reaches wide. Wider ones mean fewer copies but more false candidates.
 _BUCKET_REACHES = 5
@@ -46,7 +45,7 @@ def meetings(
         .count()
     )
     hosts = fixes.select(
-        *grid.own_bucket(),
+        grid.own_bucket().alias("bucket"),
         F.col("user_id").alias("user_b"),
         F.struct("second", *POSITION, "count").alias("host"),
     )
@@ -55,7 +54,7 @@ def meetings(
     second = F.col("second")
     visitors = (
         grid.with_buckets_in_reach(fixes.withColumnRenamed("user_id", "user_a"))
-        .join(presence, _BUCKET)
+        .join(presence, "bucket")
         .where(F.col("user_a") < F.col("user_b"))
         .where(second.between(F.col("arrived") - max_seconds, F.col("left") + max_seconds))
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
@@ -135,6 +134,7 @@ class _Grid:
     """Periods of time, and bands of latitude cut into patches of about equal width on the ground.
 
     Patches are numbered around their band, so the date line and the poles need no special case.
+    A bucket is named by a hash; if two collide, that only adds candidates which fail the exact test.
     """
 
     def __init__(self, max_km: float, max_seconds: int):
@@ -144,12 +144,12 @@ class _Grid:
         self._band_degrees = _BUCKET_REACHES * self._reach_degrees
         self._period_seconds = _BUCKET_REACHES * max(max_seconds, 1)
 
-    def own_bucket(self) -> tuple[Column, Column]:
+    def own_bucket(self) -> Column:
         latitude, longitude = coordinates()
         band = self._band(latitude)
         n_patches = self._n_patches(band)
-        patch = cell_key(band, F.pmod(self._patch(longitude, n_patches), n_patches))
-        return patch.alias("patch"), self._period(F.col("second")).alias("period")
+        patch = F.pmod(self._patch(longitude, n_patches), n_patches)
+        return F.xxhash64(band, patch, self._period(F.col("second")))
 
     def with_buckets_in_reach(self, fixes: DataFrame) -> DataFrame:
         (latitude, longitude), second, n_patches = coordinates(), F.col("second"), F.col("n_patches")
@@ -167,8 +167,8 @@ class _Grid:
             .withColumn("n_patches", self._n_patches(F.col("band")))
             .withColumns({"west": west, "east": east})
             .withColumn("patch", F.explode(patches))
-            .withColumn("patch", cell_key(F.col("band"), F.pmod("patch", n_patches)))
-            .select(*fixes.columns, "patch", F.explode(periods).alias("period"))
+            .withColumn("period", F.explode(periods))
+            .selectExpr(*fixes.columns, "xxhash64(band, pmod(patch, n_patches), period) AS bucket")
         )
 
     def _band(self, latitude: Column) -> Column:

@@ -10,17 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waytrace.functions.conventions import MODE, runs_forward
+from waytrace.functions.conventions import MODE
 from waytrace.functions.times import to_epoch
 from waytrace.operators.parsing import BOUNDS, FILE, listed_ids, sound_labels
 from waytrace.operators.track_files import track_bounds
 from waytrace.primitives import intervals
 from waytrace.primitives.groups import union_all
-from waytrace.primitives.sequences import Sequences, after, before, up_to
+from waytrace.primitives.sequences import Sequences, after, before
+from waytrace.primitives.sizing import broadcast_if_small
 from waytrace.sources.scratch import checkpoint
 
 USER = ["user_id"]
 
+# Points find their stretch of the timeline through periods of these lengths: 17 minutes, 12 days.
+_PERIOD_SECONDS = (2**10, 2**20)
+
 
 def exact_modes(labels: DataFrame) -> DataFrame:
     """One mode per user, start and end."""
@@ -33,36 +37,60 @@ def match_exactly(files: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def label_timeline(labels: DataFrame) -> DataFrame:
-    """``user_id, second, label``: the label in force from that second until the user's next row.
+    """Each user's labelled time as disjoint stretches, from ``start`` up to ``end``, with a label.
 
-    A label covers both its ends. Where none is in force, the fields of ``label`` are null.
+    A label covers both its ends.
     """
     spans = _spans(labels, "line_no", MODE).withColumn("end", F.col("end") + 1)
-    spans = checkpoint(spans.where(F.col("start") < F.col("end")))
+    spans = intervals.with_ticks(spans.where("start < end"), USER)
     slot = [*USER, *intervals.SLOT]
-    lowest_line = F.min("line_no").alias("line_no")
-    changes = spans.select("user_id", F.explode(F.array("start", "end")).alias("second")).distinct()
-    winners = (
-        intervals.enclosing_slots(changes, "second", intervals.top_levels(spans, USER), USER)
-        .join(intervals.tiling_slots(spans).groupBy(slot).agg(lowest_line), slot, "left")
-        .groupBy("user_id", "second")
-        .agg(lowest_line)
+    ticks = spans.selectExpr(
+        "user_id", "stack(2, start_tick, start, end_tick, end) AS (tick, start)"
+    ).distinct()
+    by_slot = intervals.tiling_slots(spans).groupBy(slot).agg(F.min(F.struct("line_no", MODE)).alias("label"))
+    in_force = (
+        intervals.enclosing_slots(ticks, "tick", intervals.top_levels(spans, USER), USER)
+        .join(by_slot, slot, "left")
+        .groupBy("user_id", "start")
+        .agg(F.min("label").alias("label"))
+    )
+    sizes = spans.groupBy(USER).agg((2 * F.count("*")).alias("count"))
+    return (
+        Sequences.of(in_force, USER, ["start"], sizes)
+        .with_previous("label")
+        .where(~F.col("label").eqNullSafe(F.col("previous.label")))
+        .scan(end=after("adjacent", "start"))
+        .rows()
+        .where(F.isnotnull("label"))
+        .select("user_id", "start", "end", "label")
     )
-    label = F.struct(F.col("line_no").alias("label_line_no"), MODE).alias("label")
-    named = winners.join(spans.select("user_id", "line_no", MODE), ["user_id", "line_no"])
-    return union_all([named, winners.where(F.isnull("line_no"))]).select("user_id", "second", label)
 
 
 def label_points(points: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``label_line_no`` and the mode of the label that covers each point's ``date_time``.
 
-    Each user's points are merged with the user's timeline and take the last label before them.
+    Stretches of the timeline are filed under the periods that they touch. They are disjoint, so a
+    period holds a bounded number of them and a point matches at most one. The few stretches that
+    last for weeks or, after a typing error, for centuries are filed under longer periods.
     """
-    timeline = label_timeline(labels).withColumn("is_point", F.lit(False))
-    timed = points.withColumns({"second": to_epoch("date_time"), "is_point": F.lit(True)})
-    merged = Sequences.of(checkpoint(union_all([timed, timeline])), USER, ["second", "is_point"])
-    labelled = merged.scan(in_force=up_to("nearest", "label")).rows()
-    return labelled.where("is_point").select(*points.columns, "in_force.*")
+    short, long = _PERIOD_SECONDS
+    filed = checkpoint(
+        label_timeline(labels)
+        .selectExpr("*", f"if(end - start > {long}, {long}, {short}) AS width")
+        .selectExpr("*", "explode(sequence(floor(start / width), floor((end - 1) / width))) AS period")
+        .withColumnsRenamed({"user_id": "owner", "label": "found"})
+    )
+    labelled = points.withColumns({"second": to_epoch("date_time"), "label": F.lit(None)})
+    for width, n_rows in {short: 0, **dict(filed.groupBy("width").count().collect())}.items():
+        stretches = broadcast_if_small(filed.where(F.col("width") == width), n_rows)
+        covers = F.expr(
+            f"owner = user_id AND period = floor(second / {width}) "
+            "AND second >= start AND second < end"
+        )
+        labelled = labelled.join(stretches, covers, "left").selectExpr(
+            *points.columns, "second", "coalesce(label, found) AS label"
+        )
+    return labelled.selectExpr(*points.columns, "label.line_no AS label_line_no", f"label.{MODE}")
 
 
 def match_by_overlap(files: DataFrame, labels: DataFrame) -> DataFrame:
@@ -72,16 +100,17 @@ def match_by_overlap(files: DataFrame, labels: DataFrame) -> DataFrame:
     does overlaps it up to its own end, and a later one up to the file's end. Either way the best
     label does not depend on the file, so a running maximum from each side finds it.
     """
-    tracks = checkpoint(_spans(files, "source_file")).where(F.col("start") < F.col("end"))
-    spans = checkpoint(_spans(labels.where(runs_forward()), "line_no", MODE))
-    asks, offers, group = intervals.meeting_slots(tracks, spans, USER)
+    spans = union_all([_spans(files, "source_file"), _spans(labels, "line_no", MODE)])
+    spans = intervals.with_ticks(spans.where("start < end"), USER)
+    tracks = spans.where(F.isnotnull("source_file"))
+    asks, offers, group = intervals.meeting_slots(tracks, spans.where(F.isnotnull("line_no")), USER)
 
     # Labels that hold the file's start all overlap from that start, so theirs does not matter.
-    counted_from = F.when(F.col("case") == 1, F.col("start")).otherwise(0)
+    counted_from = F.when(F.col("way") == intervals.STARTS_INSIDE, F.col("start")).otherwise(0)
     ending_first = before("max", _ranked_label(F.col("end") - counted_from))
     ending_later = after("max", _ranked_label(-counted_from))
     candidates = (
-        Sequences.of(checkpoint(union_all([asks, offers])), group, ["end", "line_no"])
+        Sequences.of(checkpoint(asks.unionByName(offers)), group, ["end", "line_no"])
         .scan(ending_first=ending_first, ending_later=ending_later)
         .rows()
         .where(F.isnotnull("source_file"))
@@ -107,32 +136,29 @@ def conflicts(labels: DataFrame) -> DataFrame:
     Per slot, the labels in conflict with one are all of them less those of its own mode, and the
     lowest line among them is that of the leading mode, or else that of the runner-up.
     """
-    spans = checkpoint(_spans(labels.where(runs_forward()), "line_no", MODE))
+    spans = intervals.with_ticks(_spans(labels, "line_no", MODE).where("start < end"), USER)
     asks, offers, group = intervals.meeting_slots(spans, spans, USER)
-    by_mode = offers.groupBy(*group, MODE).agg(
-        F.count("*").alias("n_same"), F.min("line_no").alias("first_same")
-    )
+
+    # One row per slot and mode that asks or is offered there.
     slot = Window.partitionBy(group)
-    by_slot = (
-        by_mode.withColumn("first", F.min("first_same").over(slot))
-        .groupBy(*group, "first")
-        .agg(
-            F.sum("n_same").alias("n_all"),
-            F.min(F.nullif("first_same", "first")).alias("runner_up"),
-        )
+    own_first, first = F.col("own_first"), F.col("first")
+    answers = (
+        union_all([offers.select(*group, MODE, "line_no"), asks.select(*group, MODE)])
+        .groupBy(*group, MODE)
+        .agg(F.count("line_no").alias("n_own"), F.min("line_no").alias("own_first"))
+        .withColumn("n_others", F.sum("n_own").over(slot) - F.col("n_own"))
+        .withColumn("first", F.min(own_first).over(slot))
+        .withColumn("runner_up", F.min(F.nullif(own_first, first)).over(slot))
+        .withColumn("first_other", F.when(own_first == first, F.col("runner_up")).otherwise(first))
+        .where(F.col("n_others") > 0)
     )
-    leads = F.col("first_same") == F.col("first")
     return (
-        asks.join(by_slot, group)
-        .join(by_mode, [*group, MODE], "left")
+        asks.join(answers, [*group, MODE])
         .groupBy("user_id", "line_no", MODE)
         .agg(
-            F.sum(F.col("n_all") - F.coalesce("n_same", F.lit(0))).alias("n_conflicts"),
-            F.min(F.when(leads, F.col("runner_up")).otherwise(F.col("first"))).alias(
-                "first_conflict_line_no"
-            ),
+            F.sum("n_others").alias("n_conflicts"),
+            F.min("first_other").alias("first_conflict_line_no"),
         )
-        .where(F.col("n_conflicts") > 0)
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waytrace.functions.conventions import MODE
-from waytrace.functions.text import parse_number, parse_time, strip
+from waytrace.functions.text import parse_number, parse_slashed_time, parse_time, strip
 from waytrace.sources.delivery import TRACK_SUFFIX
 
 FILE = ["user_id", "source_file"]
@@ -21,6 +21,12 @@ TRACK_FIELDS = ["latitude", "longitude", "unused", "altitude", "unused", "date",
 LABEL_HEADER_LINES = 1
 LABEL_FIELDS = ["start", "end", "mode"]
 
+# Nearly all data lines look like this. One match spares them the checks of the single fields.
+_USUAL_LINE = (
+    r"\A[-.0-9]++,[-.0-9]++,[^,]*+,[-.0-9]++,[^,]*+,"
+    r"[12][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9],[0-9][0-9]:[0-9][0-9]:[0-9][0-9]\r?\z"
+)
+
 BAD_RECORD = "bad_record"
 BAD_TIME = "bad_time"
 BAD_LABEL = "bad_label"
@@ -42,23 +48,22 @@ def parse_track_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is null on a sound data line. Header lines keep their rows, without values, so that
     files with nothing else are still seen.
     """
-    values = _fields(lines).select(
+    values = _fields(lines).selectExpr(
         *FILE,
         "line_no",
-        F.size("fields").alias("n_fields"),
-        parse_number(_field("latitude")).alias("latitude"),
-        parse_number(_field("longitude")).alias("longitude"),
-        parse_number(_field("altitude")).try_cast("int").alias("altitude"),
-        parse_time(F.concat(_field("date"), F.lit(" "), _field("time"))).alias("date_time"),
-    )
-    bad_number = F.isnull("latitude") | F.isnull("longitude") | F.isnull("altitude")
-    reason = (
-        F.when(~is_data_line(), "header")
-        .when(F.col("n_fields") != len(TRACK_FIELDS), BAD_RECORD)
-        .when(F.isnull("date_time"), BAD_TIME)
-        .when(bad_number, BAD_RECORD)
+        "size(fields) AS n_fields",
+        f"{_number('latitude')} AS latitude",
+        f"{_number('longitude')} AS longitude",
+        f"try_cast({_number('altitude')} AS int) AS altitude",
+        f"{_time()} AS date_time",
     )
-    return values.select(*FILE, "line_no", *POINT_VALUES, reason.alias("reason"))
+    reason = f"""
+        CASE WHEN line_no <= {TRACK_HEADER_LINES} THEN 'header'
+             WHEN n_fields <> {len(TRACK_FIELDS)} THEN '{BAD_RECORD}'
+             WHEN date_time IS NULL THEN '{BAD_TIME}'
+             WHEN latitude IS NULL OR longitude IS NULL OR altitude IS NULL THEN '{BAD_RECORD}'
+        END AS reason"""
+    return values.selectExpr(*FILE, "line_no", *POINT_VALUES, reason)
 
 
 def decode_points(lines: DataFrame) -> DataFrame:
@@ -80,27 +85,30 @@ def raw_positions(lines: DataFrame) -> DataFrame:
     The altitude keeps its fraction.
     """
     names = ["latitude", "longitude", "altitude"]
-    numbers = [parse_number(_field(name)).alias(name) for name in names]
-    data = _fields(lines).where(is_data_line()).select("user_id", *numbers)
+    numbers = [f"{_number(name)} AS {name}" for name in names]
+    data = _fields(lines).where(is_data_line()).selectExpr("user_id", *numbers)
     return _parsed_once(data).dropna(subset=names)
 
 
 def parse_labels(lines: DataFrame) -> DataFrame:
     """One row per label line: its interval and lower-cased mode, or no values and a ``reason``."""
-    start, end, mode = (F.get("fields", index) for index in range(len(LABEL_FIELDS)))
     values = (
         lines.where(F.col("line_no") > LABEL_HEADER_LINES)
-        .withColumn("fields", F.split(strip("line"), "\t"))
-        .withColumns({"start": parse_time(start, "/"), "end": parse_time(end, "/")})
+        .selectExpr("user_id", "line_no", rf"split({strip('line')}, '\t') AS fields")
+        .selectExpr(
+            "*",
+            f"{parse_slashed_time('get(fields, 0)')} AS starts",
+            f"{parse_slashed_time('get(fields, 1)')} AS ends",
+        )
     )
-    sound = (F.size("fields") == len(LABEL_FIELDS)) & F.isnotnull("start") & F.isnotnull("end")
-    return values.select(
+    sound = f"size(fields) = {len(LABEL_FIELDS)} AND starts IS NOT NULL AND ends IS NOT NULL"
+    return values.selectExpr(
         "user_id",
         "line_no",
-        F.when(sound, F.col("start")).alias("start_date_time"),
-        F.when(sound, F.col("end")).alias("end_date_time"),
-        F.when(sound, F.lower(mode)).alias(MODE),
-        F.when(~sound, BAD_LABEL).alias("reason"),
+        f"if({sound}, starts, NULL) AS start_date_time",
+        f"if({sound}, ends, NULL) AS end_date_time",
+        f"if({sound}, lower(get(fields, 2)), NULL) AS {MODE}",
+        f"if({sound}, NULL, '{BAD_LABEL}') AS reason",
     )
 
 
@@ -111,17 +119,31 @@ def sound_labels(lines: DataFrame) -> DataFrame:
 
 def listed_ids(lines: DataFrame) -> DataFrame:
     """The distinct ``id`` values on the lines of a list of user ids."""
-    return lines.select(strip("line").alias("id")).distinct()
+    return lines.selectExpr(f"{strip('line')} AS id").distinct()
 
 
 def _fields(lines: DataFrame) -> DataFrame:
-    # One piece beyond the expected fields is enough to tell that a line has too many.
-    fields = F.when(is_data_line(), F.split("line", ",", len(TRACK_FIELDS) + 1))
-    return track_file_lines(lines).select(*FILE, "line_no", fields.alias("fields"))
+    data = f"if(line_no > {TRACK_HEADER_LINES}, line, NULL)"
+    return track_file_lines(lines).selectExpr(
+        *FILE,
+        "line_no",
+        # One piece beyond the expected fields is enough to tell that a line has too many.
+        f"split({data}, ',', {len(TRACK_FIELDS) + 1}) AS fields",
+        f"{data} RLIKE r'{_USUAL_LINE}' AS usual",
+    )
+
+
+def _field(name: str) -> str:
+    text = f"get(fields, {TRACK_FIELDS.index(name)})"
+    return f"if(usual, {text}, {strip(text)})"
+
+
+def _number(name: str) -> str:
+    return parse_number(_field(name), known_good="usual")
 
 
-def _field(name: str) -> Column:
-    return strip(F.get("fields", TRACK_FIELDS.index(name)))
+def _time() -> str:
+    return parse_time(f"concat({_field('date')}, ' ', {_field('time')})", known_good="usual")
 
 
 def _parsed_once(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waytrace.functions.geo import CELL, KM_PER_DEGREE, coordinates, great_circle_km, km_from
+from waytrace.functions.geo import CELL, KM_PER_DEGREE, coordinates, km_from, position
 from waytrace.operators.tracks import BY_ID, POSITION, track_ends, with_activity
 from waytrace.primitives.sizing import broadcast_if_small
 from waytrace.sources.scratch import checkpoint
@@ -133,7 +133,8 @@ def _candidate_places(cells: DataFrame, places: DataFrame) -> DataFrame:
             level.toDF(*CELL, *parent)
             .distinct()
             .join(candidates.withColumnsRenamed(dict(zip(CELL, parent))), parent)
-            .withColumn("km", great_circle_km(*middle, *coordinates("centre")))
+            .withColumn("middle", position(*middle))
+            .withColumn("km", km_from("middle", "centre"))
             .withColumn("closest_km", F.min("km").over(Window.partitionBy(CELL)))
             .where(F.col("km") <= F.col("closest_km") + diameter_km)
             .select(*CELL, "centre", "place_id")

@@ -101,11 +101,19 @@ def _updates(points: Arrays, noise: float) -> np.ndarray:
 
 
 def _running_products(matrices: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Multiply each matrix by all before it in its group, doubling the reach in each pass."""
-    position = np.arange(len(starts)) - last_marked(starts)
-    reach = 1
-    while (rows := np.flatnonzero(position >= reach)).size:
-        products = matrices[rows] @ matrices[rows - reach]
-        matrices[rows] = products / products[:, _FACTOR, _FACTOR, None, None]
-        reach *= 2
+    """Multiply each matrix, in place, by all before it in its group.
+
+    Neighbours are multiplied in pairs, the pairs are solved in the same way, and the rows between
+    them are filled in. That takes two vectorised products per row.
+    """
+    if len(matrices) > 1:
+        pairs = _continued(matrices[1::2], matrices[:-1:2], starts[1::2])
+        matrices[1::2] = _running_products(pairs, starts[1::2] | starts[:-1:2])
+        matrices[2::2] = _continued(matrices[2::2], matrices[1:-1:2], starts[2::2])
     return matrices
+
+
+def _continued(later: np.ndarray, earlier: np.ndarray, starts_group: np.ndarray) -> np.ndarray:
+    products = later @ earlier
+    products[starts_group] = later[starts_group]
+    return products / products[:, _FACTOR, _FACTOR, None, None]

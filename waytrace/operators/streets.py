@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waytrace.functions.conventions import MODE, has_mode
-from waytrace.functions.geo import CELL, cell_key, cell_of_key, great_circle_km
+from waytrace.functions.geo import CELL, cell_key, cell_of_key, km_from, position
 from waytrace.operators.networks import touching_cells
 from waytrace.operators.tracks import POSITION, timed_steps, with_activity
 from waytrace.primitives import rasters
@@ -133,11 +133,12 @@ def _centre_lines(min_trips: int, tile_cells: int, cells: Arrays, starts: np.nda
 
 def _ends_and_lengths(street_cells: DataFrame, cells: DataFrame) -> DataFrame:
     """Each street's junctions, which are null for a closed loop, and its ``length_km``."""
-    km = great_circle_km(*_middle("node"), *_middle("nearby"))
+    km = km_from("here", "there")
     junction = F.when(F.col("is_junction"), F.col("part"))
     return (
         _with_surroundings(street_cells)
         .join(cells.select(F.col("node").alias("nearby"), "is_junction", "part"), "nearby")
+        .withColumns({"here": position(*_middle("node")), "there": position(*_middle("nearby"))})
         .groupBy("street_id")
         .agg(
             F.min(junction).alias("from_junction"),

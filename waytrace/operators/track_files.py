@@ -47,7 +47,7 @@ def duplicate_files(track_lines: DataFrame) -> DataFrame:
     numbered line. That can be combined in any order, so no text is shuffled or gathered.
     """
     lines = parsing.track_file_lines(track_lines).where(is_data_line())
-    lines = lines.withColumn("line", strip("line"))
+    lines = lines.withColumn("line", F.expr(strip("line")))
     files = lines.groupBy(FILE).agg(
         F.count("*").alias("n_lines"),
         F.bit_xor(F.xxhash64("line_no", "line")).alias("low_bits"),

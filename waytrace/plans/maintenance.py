@@ -11,11 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from waytrace.operators import maintenance, parsing
 from waytrace.operators.maintenance import Repair
 from waytrace.operators.track_files import MAX_POINTS
-from waytrace.schema import ACTIVITIES, CORE_TABLES, PURGE_REQUESTS, TRACKPOINTS
+from waytrace.schema import ACTIVITIES, CORE_TABLES, PURGE_REQUESTS, TRACKPOINTS, USERS
 from waytrace.sources.delivery import Delivery
 from waytrace.sources.store import Store, read_tables
 
 
+def describe_tables(spark: SparkSession, source: str) -> DataFrame:
+    """List the store's tables with their columns and types."""
+    store = Store(spark, source)
+    columns = [
+        (name, field.name, field.dataType.simpleString())
+        for name in store.table_names()
+        for field in store.describe(name).schema
+    ]
+    return spark.createDataFrame(columns, "table_name string, column_name string, data_type string")
+
+
+def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Read all rows of one table."""
+    store = Store(spark, source)
+    return store.read(store.describe(table))
+
+
+def drop_table(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Take one table out of the store and describe those that remain."""
+    Store(spark, source).drop(table)
+    return describe_tables(spark, source)
+
+
 def preview_tables(spark: SparkSession, source: str, n: int = 20) -> DataFrame:
     """Show the first rows of the user, activity and point tables."""
     store = Store(spark, source)
@@ -66,6 +89,17 @@ def backfill_modes(
     return _apply(store, maintenance.backfill_modes(store.read(ACTIVITIES), labels))
 
 
+def compact_store(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Rewrite the three tables, which every load leaves in one more part, as one sorted part each.
+
+    Sorted files let scans skip by user and activity. Returns each user's counts afterwards.
+    """
+    store = Store.for_change(spark, source, target)
+    layout = {USERS: ["id"], ACTIVITIES: ["user_id", "id"], TRACKPOINTS: ["activity_id", "id"]}
+    store.commit(replace={table: store.read(table).orderBy(by) for table, by in layout.items()})
+    return user_inventory(spark, store.root)
+
+
 def _apply(store: Store, repair: Repair) -> DataFrame:
     store.commit(replace=repair.tables)
     return repair.log

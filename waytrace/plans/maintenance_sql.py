@@ -9,6 +9,8 @@ FROM activities a FULL JOIN trackpoints p ON p.activity_id = a.id
 GROUP BY user_id
 """
 
+COMPACT_STORE = USER_INVENTORY
+
 _PRIMARY_KEYS = [
     f"""
     SELECT '{table}' AS table_name, unnest(['null_key', 'duplicate_key']) AS rule,

@@ -53,6 +53,11 @@ def top_years_by_hours(
     return questions.top_years_by_hours(*read_tables(spark, source, ACTIVITIES), k, exact)
 
 
+def top_years_by_exact_hours(spark: SparkSession, source: str, k: int = 1) -> DataFrame:
+    """Find the year with the most recorded time, counting every second."""
+    return top_years_by_hours(spark, source, k, exact=True)
+
+
 def path_distance(
     spark: SparkSession,
     source: str,
@@ -66,6 +71,13 @@ def path_distance(
     return questions.path_distance(*tables, user_id, mode, year, bridge_activities)
 
 
+def path_distance_within_activities(
+    spark: SparkSession, source: str, user_id: str = "112", mode: str = "walk", year: int = 2008
+) -> DataFrame:
+    """Measure the same distance without the jumps from one activity to the next."""
+    return path_distance(spark, source, user_id, mode, year, bridge_activities=False)
+
+
 def altitude_gain(
     spark: SparkSession, source: str, k: int = 20, unit_scale: float | None = None
 ) -> DataFrame:
@@ -74,6 +86,11 @@ def altitude_gain(
     return questions.altitude_gain(*tables, k, unit_scale)
 
 
+def altitude_gain_in_metres(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
+    """Rank the users by how much they climbed, for loggers that record feet."""
+    return altitude_gain(spark, source, k, unit_scale=questions.METRES_PER_FOOT)
+
+
 def time_reversals(
     spark: SparkSession, source: str, min_gap_seconds: int = GAP_SECONDS
 ) -> DataFrame:

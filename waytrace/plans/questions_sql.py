@@ -35,17 +35,28 @@ SELECT year(start_date_time)::INTEGER AS year, sum({seconds()} // 3600)::BIGINT
 FROM activities GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 NULLS LAST LIMIT 1
 """
 
-PATH_DISTANCE = f"""
-SELECT coalesce(sum({km("lat0", "lon0")}), 0) AS distance_km
-FROM (
-    SELECT latitude, longitude, lag(latitude) OVER w AS lat0, lag(longitude) OVER w AS lon0
-    FROM trackpoints p JOIN activities a ON a.id = p.activity_id
-    WHERE user_id = '112' AND lower(transportation_mode) = 'walk' AND year(start_date_time) = 2008
-      AND latitude IS NOT NULL AND longitude IS NOT NULL
-    WINDOW w AS (ORDER BY date_time NULLS FIRST, activity_id, p.id)
-)
+TOP_YEARS_BY_EXACT_HOURS = f"""
+SELECT year(start_date_time)::INTEGER AS year, sum({seconds()}) / 3600 AS total_hours
+FROM activities GROUP BY 1 ORDER BY 2 DESC NULLS LAST, 1 NULLS LAST LIMIT 1
 """
 
+
+def _path_distance(path: str) -> str:
+    return f"""
+    SELECT coalesce(sum({km("lat0", "lon0")}), 0) AS distance_km
+    FROM (
+        SELECT latitude, longitude, lag(latitude) OVER w AS lat0, lag(longitude) OVER w AS lon0
+        FROM trackpoints p JOIN activities a ON a.id = p.activity_id
+        WHERE user_id = '112' AND lower(transportation_mode) = 'walk'
+          AND year(start_date_time) = 2008 AND latitude IS NOT NULL AND longitude IS NOT NULL
+        WINDOW w AS (PARTITION BY {path} ORDER BY date_time NULLS FIRST, activity_id, p.id)
+    )"""
+
+
+PATH_DISTANCE = _path_distance("user_id")
+
+PATH_DISTANCE_WITHIN_ACTIVITIES = _path_distance("activity_id")
+
 ALTITUDE_GAIN = f"""
 WITH {RISES}
 SELECT user_id, sum(rise)::BIGINT AS altitude_gain
@@ -53,6 +64,10 @@ FROM rises JOIN activities ON id = activity_id
 GROUP BY user_id ORDER BY 2 DESC NULLS LAST, 1 NULLS LAST LIMIT 20
 """
 
+ALTITUDE_GAIN_IN_METRES = f"""
+SELECT user_id, altitude_gain * 0.3048::DOUBLE AS altitude_gain FROM ({ALTITUDE_GAIN})
+"""
+
 TIME_REVERSALS = f"""
 SELECT user_id, count(*) AS reversal_count
 FROM trackpoints p

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waytrace.functions.geo import CELL_DEGREES
 from waytrace.operators import labels, parsing, track_files
 from waytrace.operators.track_files import MAX_POINTS
-from waytrace.schema import USERS
+from waytrace.schema import LABEL_LINES, LABELED_IDS, TRACK_LINES, USERS
 from waytrace.sources.delivery import Delivery
 from waytrace.sources.outputs import save_result
 from waytrace.sources.store import Store
@@ -18,6 +18,22 @@ def track_bounds(spark: SparkSession, source: str, max_points: int = MAX_POINTS)
     return track_files.track_bounds(Delivery(spark, source).track_lines(), max_points)
 
 
+def pack_delivery(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Pack a tree of small files into line tables, which later jobs read much faster.
+
+    Returns the packed track files, as ``track_bounds`` lists them.
+    """
+    delivery = Delivery(spark, source)
+    Store(spark, target).commit(
+        replace={
+            TRACK_LINES: delivery.track_lines(),
+            LABEL_LINES: delivery.label_lines(),
+            LABELED_IDS: delivery.labeled_ids(),
+        }
+    )
+    return track_bounds(spark, target)
+
+
 def decode_points(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Save all data lines as the typed table ``<target>/points``, marking unreadable ones."""
     points = parsing.decode_points(Delivery(spark, source).track_lines())

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import waytrace
+from waytrace.primitives.sizing import max_group_rows
 
 # Kernels travel with their tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(waytrace)
@@ -39,10 +40,10 @@ def map_groups(
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
-    keys = list(keys)
+    keys, batch_rows = list(keys), max_group_rows(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns, starts in _whole_groups(batches, keys):
+        for columns, starts in _whole_groups(_gathered(batches, batch_rows), keys):
             yield pa.RecordBatch.from_pydict(kernel(columns, starts), schema=arrow_schema)
 
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
@@ -62,15 +63,23 @@ def last_marked(marks: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(marks, np.arange(len(marks)), 0))
 
 
-def _whole_groups(
-    batches: Iterator[pa.RecordBatch], keys: list[str]
-) -> Iterator[tuple[Arrays, np.ndarray]]:
+def _gathered(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[Arrays]:
+    """Join Arrow batches into larger ones, over which the fixed cost of a kernel spreads."""
+    while True:
+        gathered, n_rows = [], 0
+        while n_rows < min_rows and (batch := next(batches, None)) is not None:
+            gathered.append(batch)
+            n_rows += batch.num_rows
+        if not n_rows:
+            return
+        table = pa.Table.from_batches(gathered)
+        yield {name: table[name].to_numpy() for name in table.schema.names}
+
+
+def _whole_groups(batches: Iterator[Arrays], keys: list[str]) -> Iterator[tuple[Arrays, np.ndarray]]:
     """Hold back the last group of each batch, since the next batch may continue it."""
     held = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
+    for columns in batches:
         if held:
             columns = {name: np.concatenate([held[name], columns[name]]) for name in columns}
         starts = _group_starts(columns, keys)

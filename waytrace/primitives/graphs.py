@@ -112,16 +112,15 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         F.col("source").alias("node"), "target", share.alias("share")
     )
     shares = broadcast_if_small(checkpoint(shares), n_links)
+    node, inflow = F.expr("target AS node"), F.expr("sum(score * share) AS score")
+    total = F.expr("sum(score) AS total")
     for _ in range(iterations):
         passed = Observation()
-        received = checkpoint(
-            scores.join(shares, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-            .observe(passed, F.sum("score").alias("total"))
-        )
+        received = scores.join(shares, "node").groupBy(node).agg(inflow).observe(passed, total)
+        received = checkpoint(received)
         # Whatever did not travel along a link is what all nodes share.
-        scores = received.withColumn("score", F.col("score") + (1 - passed.get["total"]) / n_nodes)
+        rest = (1 - passed.get["total"]) / n_nodes
+        scores = received.selectExpr("node", f"score + {rest}D AS score")
     return scores
 
 

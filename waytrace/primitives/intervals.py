@@ -1,13 +1,14 @@
 """Questions about overlapping time intervals, answered without listing the overlapping pairs.
 
-Time is divided into nested *slots* of 1, 4, 16, ... seconds, the nodes of a segment tree. An
-interval is the disjoint union of a few slots (``tiling_slots``), and an instant lies in one slot
-of each size (``enclosing_slots``). The instant is inside the interval exactly if the two lists
-share a slot, and they never share more than one. So one side can be aggregated per slot and the
-other looks its slots up: the work grows with the number of intervals times the logarithm of their
-length, however many of them overlap.
-
-Intervals are the columns ``start`` (included) and ``end`` (excluded), in epoch seconds.
+The instants at which some interval starts or ends are numbered; these are the *ticks*. Ticks are
+grouped into nested *slots* of 1, 4, 16, ... ticks, the nodes of a segment tree. An interval is the
+disjoint union of a few slots (``tiling_slots``), and a tick lies in one slot of each size
+(``enclosing_slots``). The tick is inside the interval exactly if the two lists share a slot, and
+they never share more than one. So one side can be aggregated per slot and the other looks its slots
+up. An interval costs a row or two where it overlaps little, and the logarithm of the number of its
+overlaps where they are many.
+
+Intervals are the columns ``start`` (included) and ``end`` (excluded), and must not be empty.
 """
 
 from __future__ import annotations
@@ -17,42 +18,62 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waytrace.primitives.sequences import Sequences, before, running_count
+from waytrace.sources.scratch import checkpoint
+
 SLOT = ["level", "slot"]
 
-_BITS_PER_LEVEL = 2
-_CHILDREN = 1 << _BITS_PER_LEVEL
+# The two ways in which an offered interval can overlap an asking one.
+HOLDS_START, STARTS_INSIDE = 0, 1
+
+_TOP_LEVEL = "int((length(bin(end_tick - start_tick)) - 1) div 2)"
+
+# The slots from `low` up to `high` fit into an interval. Those from `left` up to `right` are left
+# to their parents, which fit too.
+_FITTING = ["-shiftright(-({start}), 2 * level) AS low", "shiftright(end_tick, 2 * level) AS high"]
+_IN_PARENTS = ["least(low + pmod(-low, 4), high) AS left", "greatest(high - pmod(high, 4), left) AS right"]
+_TILES = """concat(
+    if(low < left, sequence(low, left - 1), array()),
+    if(right < high, sequence(right, high - 1), array())
+)"""
+
+
+def with_ticks(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``start_tick`` and ``end_tick``, counted per key, to distinct rows; checkpoint them."""
+    bounds = checkpoint(intervals).withColumn("instant", F.explode(F.array("start", "end")))
+    return checkpoint(
+        Sequences.of(bounds, keys, ["instant", *intervals.drop(*keys).columns])
+        .scan(instant_before=before("adjacent", "instant"))
+        .with_columns(is_new=~F.col("instant").eqNullSafe(F.col("instant_before")))
+        .scan(tick=running_count(F.col("is_new")))
+        .rows()
+        .groupBy(intervals.columns)
+        .agg(F.min("tick").alias("start_tick"), F.max("tick").alias("end_tick"))
+    )
 
 
 def top_levels(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the ``top_level`` above which no slot fits into any of the intervals."""
-    return intervals.groupBy(*keys).agg(F.max(_top_level()).alias("top_level"))
+    return intervals.groupBy(*keys).agg(F.expr(f"max({_TOP_LEVEL}) AS top_level"))
 
 
 def tiling_slots(intervals: DataFrame, without_start: bool = False) -> DataFrame:
-    """One row per non-empty interval and slot that tiles it, optionally less its first second."""
-    start = F.col("start") + int(without_start)
-    first, stop = F.col("_first"), F.col("_stop")
-    # Slots from `first` up to `stop` fit. Those whose parent fits too are left to the parent.
-    parents_first = F.least(first + F.pmod(-first, F.lit(_CHILDREN)), stop)
-    parents_stop = F.greatest(stop - F.pmod(stop, F.lit(_CHILDREN)), parents_first)
-    slots = F.concat(_range(first, parents_first), _range(parents_stop, stop))
+    """One row per interval and slot that tiles it, optionally less its first tick."""
+    start = "start_tick + 1" if without_start else "start_tick"
     return (
-        intervals.withColumn("level", F.explode(F.sequence(F.lit(0), _top_level())))
-        .withColumns({"_first": -_slot_of(-start), "_stop": _slot_of(F.col("end"))})
-        .withColumn("slot", F.explode(slots))
-        .drop("_first", "_stop")
+        intervals.selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL})) AS level")
+        .selectExpr("*", *[bound.format(start=start) for bound in _FITTING])
+        .selectExpr("*", *_IN_PARENTS)
+        .selectExpr(*intervals.columns, "level", f"explode({_TILES}) AS slot")
     )
 
 
-def enclosing_slots(
-    rows: DataFrame, instant: str, levels: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """One row per row and slot that holds its ``instant``, up to its key's level in ``levels``."""
+def enclosing_slots(rows: DataFrame, tick: str, levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per row and slot that holds its ``tick``, up to its key's level in ``levels``."""
     return (
         rows.join(levels, list(keys))
-        .withColumn("level", F.explode(F.sequence(F.lit(0), "top_level")))
-        .withColumn("slot", _slot_of(F.col(instant)))
-        .drop("top_level")
+        .selectExpr(*rows.columns, "explode(sequence(0, top_level)) AS level")
+        .selectExpr("*", f"shiftright({tick}, 2 * level) AS slot")
     )
 
 
@@ -61,30 +82,17 @@ def meeting_slots(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Spread two sets of intervals so that each overlapping pair shares exactly one group.
 
-    Two intervals overlap if the offered one holds the start of the asking one, or else starts
-    inside it; the column ``case`` keeps the two apart. Returns the asking rows, the offered rows
-    and the columns that name a group.
+    The column ``way`` tells whether a group's offered intervals hold the starts of its asking ones
+    or start inside them. Returns the asking rows, the offered rows and the columns of a group.
     """
-    holds_start, starts_inside = F.lit(0), F.lit(1)
-    asks = enclosing_slots(asking, "start", top_levels(offered, keys), keys)
-    asks = asks.withColumn("case", holds_start).unionByName(
-        tiling_slots(asking, without_start=True).withColumn("case", starts_inside)
-    )
-    offers = enclosing_slots(offered, "start", top_levels(asking, keys), keys)
-    offers = offers.withColumn("case", starts_inside).unionByName(
-        tiling_slots(offered).withColumn("case", holds_start)
-    )
-    return asks, offers, [*keys, "case", *SLOT]
-
-
-def _top_level() -> Column:
-    length_bits = F.length(F.bin(F.col("end") - F.col("start")))
-    return F.floor((length_bits - 1) / _BITS_PER_LEVEL).cast("int")
-
-
-def _slot_of(second: Column) -> Column:
-    return F.call_function("shiftright", second, F.col("level") * _BITS_PER_LEVEL)
 
+    def spread(own: DataFrame, other: DataFrame, by_start: int, by_extent: int) -> DataFrame:
+        starts = enclosing_slots(own, "start_tick", top_levels(other, keys), keys)
+        extents = tiling_slots(own, without_start=by_extent == STARTS_INSIDE)
+        return starts.withColumn("way", F.lit(by_start)).unionByName(
+            extents.withColumn("way", F.lit(by_extent))
+        )
 
-def _range(first: Column, stop: Column) -> Column:
-    return F.when(first < stop, F.sequence(first, stop - 1)).otherwise(F.array())
+    asks = spread(asking, offered, by_start=HOLDS_START, by_extent=STARTS_INSIDE)
+    offers = spread(offered, asking, by_start=STARTS_INSIDE, by_extent=HOLDS_START)
+    return asks, offers, [*keys, "way", *SLOT]

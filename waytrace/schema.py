@@ -44,8 +44,7 @@ class Table:
         return self.schema.fieldNames()
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return spark.range(1).select(nulls).limit(0)
+        return spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Put ``rows`` into this table's column order and types, or refuse them.

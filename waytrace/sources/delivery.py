@@ -35,6 +35,11 @@ TRACK_SUFFIX = ".plt"
 # Files up to this size are read as one value; larger ones are read in parallel, line by line.
 WHOLE_FILE_BYTES = 8 << 20
 
+# Spark's defaults suit large files, and would give a task only a few dozen tracks.
+_SMALL_FILE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": 16 << 10,
+    "spark.sql.files.maxPartitionBytes": 24 << 20,
+}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -58,11 +63,11 @@ class Delivery:
 
     def track_lines(self) -> DataFrame:
         """``user_id, file_name, line_no, line``, with lines counted from 1."""
-        return self._user_files(TRACK_LINES, is_track_file())
+        return self._user_files(TRACK_LINES, F.col("file_name") != LABEL_FILE)
 
     def label_lines(self) -> DataFrame:
         """``user_id, line_no, line``, with lines counted from 1."""
-        return self._user_files(LABEL_LINES, is_label_file())
+        return self._user_files(LABEL_LINES, F.col("file_name") == LABEL_FILE)
 
     def labeled_ids(self) -> DataFrame:
         """The lines of the list of users who are said to have labels."""
@@ -74,50 +79,38 @@ class Delivery:
 
     def _user_files(self, table: Table, wanted: Column) -> DataFrame:
         lines = self._packed.read_or_empty(table)
-        if self._loose_files is not None:
-            lines = lines.union(self._loose_lines(wanted).select(table.columns))
+        for loose in self._loose_lines:
+            lines = lines.union(loose.where(wanted).select(table.columns))
         return lines if self._user_id is None else lines.where(F.col("user_id") == self._user_id)
 
-    def _loose_lines(self, wanted: Column) -> DataFrame:
-        is_small = F.col("_metadata.file_size") <= self._whole_file_bytes
-        lines = _whole_file_lines(self._loose_files.where(wanted & is_small), self._data_folder)
-        if not self._loose_files.where(wanted & ~is_small).isEmpty():
-            large = self._scan("text").where(wanted & ~is_small)
-            lines = lines.union(numbered_lines(large, self._data_folder))
-        return lines
-
     @cached_property
-    def _loose_files(self) -> DataFrame | None:
-        return self._scan("binaryFile")
-
-    def _scan(self, file_format: str) -> DataFrame | None:
+    def _loose_lines(self) -> list[DataFrame]:
+        """The lines of the loose track and label files. Each file is opened only once."""
         folder = "/".join(filter(None, [self._data_folder, self._user_id]))
         if not files.exists(self._spark, folder):
-            return None
-        reader = self._spark.read.format(file_format).option("recursiveFileLookup", True)
-        with _listing_tasks(self._spark, self._spark.sparkContext.defaultParallelism):
-            return reader.load(files.literal_glob(folder))
-
-
-def is_track_file() -> Column:
-    return F.col("_metadata.file_name").endswith(TRACK_SUFFIX)
-
-
-def is_label_file() -> Column:
-    return F.col("_metadata.file_name") == LABEL_FILE
+            return []
+        names = f"{{*{TRACK_SUFFIX},{LABEL_FILE}}}"
+        reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
+        with _small_file_settings(self._spark):
+            found = reader.load(files.literal_glob(folder), format="binaryFile")
+            small = found.where(F.col("length") <= self._whole_file_bytes)
+            lines = [_whole_file_lines(small, self._data_folder)]
+            if found.where(F.col("length") > self._whole_file_bytes).count():
+                is_large = F.col("_metadata.file_size") > self._whole_file_bytes
+                large = reader.text(files.literal_glob(folder)).where(is_large)
+                lines.append(numbered_lines(large, self._data_folder))
+        return lines
 
 
 def _whole_file_lines(binary_files: DataFrame, data_folder: str) -> DataFrame:
-    """Numbered lines of a ``binaryFile`` scan or stream. Lines end in LF, CRLF or CR."""
-    pieces = F.split(F.col("content").cast("string"), r"\r\n?|\n")
-    texts = binary_files.select("_metadata.file_path", pieces.alias("pieces"))
-    ends_with_break = F.element_at("pieces", -1) == ""
-    lines = F.slice("pieces", 1, F.size("pieces") - ends_with_break.cast("int"))
+    """Numbered lines of files that are read as one value each. Lines end in LF, CRLF or CR."""
+    texts = scratch.checkpoint(binary_files.select("_metadata.file_path", "content"))
+    lines = "slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))"
     return (
         _with_owner(texts, data_folder)
-        .select("user_id", "file_name", F.posexplode(lines).alias("index", "line"))
-        .withColumn("line_no", F.col("index").cast("bigint") + 1)
-        .select(TRACK_LINES.columns)
+        .selectExpr("user_id", "file_name", r"split(string(content), '\r\n?|\n') AS pieces")
+        .selectExpr("user_id", "file_name", f"posexplode({lines}) AS (index, line)")
+        .selectExpr("user_id", "file_name", "index + 1L AS line_no", "line")
     )
 
 
@@ -166,13 +159,14 @@ def _with_owner(rows: DataFrame, data_folder: str) -> DataFrame:
 
 
 @contextmanager
-def _listing_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
-    """List folders with one task per core rather than one per user, unless the session says so."""
-    if spark.conf.get(_LISTING_TASKS, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, tasks)
+def _small_file_settings(spark: SparkSession) -> Iterator[None]:
+    """Suit listing and reading to many small files, where the session has no settings of its own."""
+    wanted = {**_SMALL_FILE_SETTINGS, _LISTING_TASKS: spark.sparkContext.defaultParallelism}
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:
-        spark.conf.unset(_LISTING_TASKS)
+        for name in unset:
+            spark.conf.unset(name)

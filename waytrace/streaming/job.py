@@ -61,9 +61,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, landing: str, max_files: int | None = None) -> DataFrame:
-        """Process whatever has arrived, stop, and return the result."""
-        self.start(landing, max_files=max_files).awaitTermination()
+    def run(self, landing: str, every: str | None = None, max_files: int | None = None) -> DataFrame:
+        """Start the stream, wait until it ends, and return the result."""
+        self.start(landing, every, max_files).awaitTermination()
         return self.result()
 
     def open(self, reader: DataStreamReader, landing: str) -> DataFrame:

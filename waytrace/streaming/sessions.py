@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from waytrace.functions.conventions import GAP_SECONDS
 from waytrace.functions.times import seconds_between, to_epoch
 from waytrace.operators.tracks import with_owner
+from waytrace.primitives.groups import union_all
 from waytrace.primitives.sequences import Sequences, before, up_to
 from waytrace.schema import BIGINT, STRING, TIME, TRACKPOINTS, Table
 from waytrace.sources.scratch import checkpoint
@@ -42,7 +43,7 @@ class RecordingSessions(StreamJob):
     def apply(self, batch: DataFrame, changes: Changes) -> None:
         arrived = checkpoint(self._spans(batch))
         reopened = checkpoint(SESSION_SHARES.read(self.store, among=self._sessions_near(arrived)))
-        shares = checkpoint(_merge(arrived.unionByName(reopened)))
+        shares = checkpoint(_merge(union_all([arrived, reopened.withColumn("stored", F.lit(True))])))
         sessions = shares.groupBy(*SESSIONS.key).agg(
             F.max("session_end").alias("session_end"),
             F.sum("n_points").alias("n_points"),
@@ -86,7 +87,7 @@ def _merge(spans: DataFrame) -> DataFrame:
     continues = seconds_between("recorded_until", "session_start") < GAP_SECONDS
     opening = F.when(~continues.eqNullSafe(True), F.col("session_start"))
     return (
-        Sequences.of(spans, ["user_id"], ["session_start", "session_end", "activity_id"])
+        Sequences.of(spans, ["user_id"], ["session_start", "activity_id", "stored"])
         .scan(recorded_until=before("max", "session_end"))
         .scan(opened_at=up_to("max", opening))
         .rows()
