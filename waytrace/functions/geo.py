@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ FINE_CELL_DEGREES = 0.001
 
 CELL = ["cell_x", "cell_y"]
 
+Number = TypeVar("Number", Column, int)
+
 
 def km_from(start: str, end: str | None = None) -> Column:
     """Great-circle distance from the struct column ``start`` to ``end``, or to the row itself.
@@ -59,9 +62,9 @@ def grid_cell(
     )
 
 
-def cell_key(x: Column, y: Column) -> Column:
+def cell_key(x: Number, y: Number) -> Number:
     """One bigint for a cell. Keys sort like cells do: by x, then y."""
-    return F.shiftleft(x, 32) + y + 2**31
+    return x * 2**32 + y + 2**31
 
 
 def cell_of_key(key: str, name: str = "cell") -> tuple[Column, Column]:

@@ -42,11 +42,14 @@ def fit(rows: DataFrame) -> PipelineModel | None:
     modes = training.common_modes(train)
     if not modes:
         return None
+    n_rows = train.count()
+    # A tree refuses a category with more values than it has rows.
+    features = ["mode_index", *FEATURES] if n_rows > len(modes) else FEATURES
     encoders = [
         StringIndexerModel.from_labels(modes, MODE, "mode_index", handleInvalid="keep"),
-        VectorAssembler(inputCols=["mode_index", *FEATURES], outputCol="features"),
+        VectorAssembler(inputCols=features, outputCol="features"),
     ]
-    train = training.in_fixed_order(train, ["activity_id"], train.count())
+    train = training.in_fixed_order(train, ["activity_id"], n_rows)
     forest = RandomForestRegressor(
         numTrees=16,
         maxDepth=7,

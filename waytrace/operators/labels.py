@@ -27,8 +27,12 @@ _PERIOD_SECONDS = (2**10, 2**20)
 
 
 def exact_modes(labels: DataFrame) -> DataFrame:
-    """One mode per user, start and end."""
-    return labels.groupBy("user_id", *BOUNDS).agg(F.min_by(MODE, "line_no").alias(MODE))
+    """One mode per user, start and end.
+
+    Many copies of one recording make a hot key in joins with this table. Spark splits such a key
+    only if neither side comes straight out of an aggregation, hence the checkpoint.
+    """
+    return checkpoint(labels.groupBy("user_id", *BOUNDS).agg(F.min_by(MODE, "line_no").alias(MODE)))
 
 
 def match_exactly(files: DataFrame, labels: DataFrame) -> DataFrame:
@@ -45,11 +49,11 @@ def label_timeline(labels: DataFrame) -> DataFrame:
     spans = intervals.with_ticks(spans.where("start < end"), USER)
     slot = [*USER, *intervals.SLOT]
     ticks = spans.selectExpr(
-        "user_id", "stack(2, start_tick, start, end_tick, end) AS (tick, start)"
+        "user_id", "top_level", "stack(2, start_tick, start, end_tick, end) AS (tick, start)"
     ).distinct()
     by_slot = intervals.tiling_slots(spans).groupBy(slot).agg(F.min(F.struct("line_no", MODE)).alias("label"))
     in_force = (
-        intervals.enclosing_slots(ticks, "tick", intervals.top_levels(spans, USER), USER)
+        intervals.enclosing_slots(ticks, "tick")
         .join(by_slot, slot, "left")
         .groupBy("user_id", "start")
         .agg(F.min("label").alias("label"))

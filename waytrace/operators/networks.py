@@ -91,14 +91,15 @@ def travel_time_map(
     Going to a neighbouring cell costs the lower median of the times that tracks took from entering
     the one to entering the other.
     """
-    origin = [F.lit(math.floor(v / cell_degrees)).cast("bigint") for v in (longitude, latitude)]
+    x, y = (math.floor(degrees / cell_degrees) for degrees in (longitude, latitude))
 
     def district(node: str) -> Column:
-        offsets = (axis - start for axis, start in zip(cell_of_key(node), origin))
+        offsets = (axis - start for axis, start in zip(cell_of_key(node), (x, y)))
         return cell_key(*[F.floor(offset / district_cells + 0.5) for offset in offsets])
 
-    links = middle_values(_moves(points, cell_degrees), ["source", "target"], "seconds")
-    times = graphs.shortest_paths(links.withColumnRenamed("lower", "cost"), cell_key(*origin), district)
+    medians = middle_values(_moves(points, cell_degrees), ["source", "target"], "seconds")
+    links = medians.withColumnRenamed("lower", "cost")
+    times = graphs.shortest_paths(links, cell_key(x, y), district)
     return times.select(*cell_of_key("node"), F.col("distance").alias("travel_seconds"))
 
 

@@ -90,7 +90,8 @@ def busiest_cells(
         F.call_function("approx_top_k_accumulate", F.col("cell"), counters).alias("sketch"),
         F.count("*").alias("n_points"),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty table, on which the merge would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("n_points").alias("total_points"),
     )

@@ -61,10 +61,9 @@ def infer_network(
 
     forks, chains = (lines.where(F.col("is_junction") == kind) for kind in (True, False))
     parts = connected_components(touching_cells(forks).union(touching_cells(chains)))
-    cells = checkpoint(
-        with_group_totals(lines.join(parts, "node"), ["component"], ["node"], part=(F.min, "node"))
-    )
-    street_cells = cells.where(~F.col("is_junction")).select("node", F.col("part").alias("street_id"))
+    totals = {"part": (F.min, "node"), "n_cells": (F.sum, F.lit(1))}
+    cells = checkpoint(with_group_totals(lines.join(parts, "node"), ["component"], ["node"], **totals))
+    street_cells = cells.where("NOT is_junction").selectExpr("node", "part AS street_id", "n_cells")
     junctions = (
         cells.where("is_junction")
         .groupBy(F.col("part").alias("junction_id"))
@@ -150,13 +149,11 @@ def _ends_and_lengths(street_cells: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _traffic(street_cells: DataFrame, passages: DataFrame, activities: DataFrame) -> DataFrame:
-    corridors = _with_surroundings(street_cells).select("street_id", F.col("nearby").alias("node"))
-    lengths = street_cells.groupBy("street_id").agg(F.count("*").alias("n_cells"))
+    corridors = _with_surroundings(street_cells).selectExpr("street_id", "n_cells", "nearby AS node")
     trips = (
         passages.join(corridors.distinct(), "node")
-        .groupBy("street_id", "activity_id")
+        .groupBy("street_id", "n_cells", "activity_id")
         .agg(F.count("*").alias("n_passed"), F.avg("kmh").alias("kmh"))
-        .join(lengths, "street_id")
         .where(2 * F.col("n_passed") >= F.col("n_cells"))
     )
     return (

@@ -124,9 +124,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scores
 
 
-def shortest_paths(
-    links: DataFrame, origin: Column, district: Callable[[str], Column]
-) -> DataFrame:
+def shortest_paths(links: DataFrame, origin: int, district: Callable[[str], Column]) -> DataFrame:
     """``node, distance`` for the bigint nodes reachable from ``origin`` by links with a ``cost``.
 
     ``district(column)`` assigns nodes to districts that have a bounded number of links. Each
@@ -139,7 +137,7 @@ def shortest_paths(
             district("source").alias("district"), "source", "target", "cost", leaves
         )
     )
-    best = links.sparkSession.range(1).select(origin.alias("node"), F.col("id").alias("distance"))
+    best = links.sparkSession.range(origin, origin + 1, 1, 1).selectExpr("id node", "0L distance")
     entries, n_entries = best, 1
     while n_entries:
         # A link from a node to itself stands for entering the district there at that cost.

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waytrace.primitives.sequences import Sequences, before, running_count
+from waytrace.primitives.sequences import Sequences, before, overall, running_count
 from waytrace.sources.scratch import checkpoint
 
 SLOT = ["level", "slot"]
@@ -26,55 +26,51 @@ SLOT = ["level", "slot"]
 # The two ways in which an offered interval can overlap an asking one.
 HOLDS_START, STARTS_INSIDE = 0, 1
 
-_TOP_LEVEL = "int((length(bin(end_tick - start_tick)) - 1) div 2)"
-
-# The slots from `low` up to `high` fit into an interval. Those from `left` up to `right` are left
-# to their parents, which fit too.
-_FITTING = ["-shiftright(-({start}), 2 * level) AS low", "shiftright(end_tick, 2 * level) AS high"]
-_IN_PARENTS = ["least(low + pmod(-low, 4), high) AS left", "greatest(high - pmod(high, 4), left) AS right"]
-_TILES = """concat(
-    if(low < left, sequence(low, left - 1), array()),
-    if(right < high, sequence(right, high - 1), array())
-)"""
-
 
 def with_ticks(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``start_tick`` and ``end_tick``, counted per key, to distinct rows; checkpoint them."""
+    """Checkpoint distinct intervals with their ``start_tick`` and ``end_tick``, counted per key.
+
+    ``top_level`` is added too: no slot of a higher level fits into any interval of the key.
+    """
     bounds = checkpoint(intervals).withColumn("instant", F.explode(F.array("start", "end")))
     return checkpoint(
         Sequences.of(bounds, keys, ["instant", *intervals.drop(*keys).columns])
         .scan(instant_before=before("adjacent", "instant"))
         .with_columns(is_new=~F.col("instant").eqNullSafe(F.col("instant_before")))
-        .scan(tick=running_count(F.col("is_new")))
+        .scan(tick=running_count(F.col("is_new")), n_ticks=overall("sum", F.expr("int(is_new)")))
         .rows()
-        .groupBy(intervals.columns)
+        .groupBy(*intervals.columns, F.expr(f"{_level('n_ticks - 1')} AS top_level"))
         .agg(F.min("tick").alias("start_tick"), F.max("tick").alias("end_tick"))
     )
 
 
-def top_levels(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the ``top_level`` above which no slot fits into any of the intervals."""
-    return intervals.groupBy(*keys).agg(F.expr(f"max({_TOP_LEVEL}) AS top_level"))
-
-
 def tiling_slots(intervals: DataFrame, without_start: bool = False) -> DataFrame:
-    """One row per interval and slot that tiles it, optionally less its first tick."""
-    start = "start_tick + 1" if without_start else "start_tick"
+    """One row per interval and slot that tiles it, optionally less its first tick.
+
+    On each level the slots from ``low`` up to ``high`` fit. Those from ``left`` up to ``right``
+    are left to their parents, which fit too.
+    """
+    tiles = """concat(
+        if(low < left, sequence(low, left - 1), array()),
+        if(right < high, sequence(right, high - 1), array())
+    )"""
     return (
-        intervals.selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL})) AS level")
-        .selectExpr("*", *[bound.format(start=start) for bound in _FITTING])
-        .selectExpr("*", *_IN_PARENTS)
-        .selectExpr(*intervals.columns, "level", f"explode({_TILES}) AS slot")
+        intervals.selectExpr("*", f"explode(sequence(0, {_level('end_tick - start_tick')})) level")
+        .selectExpr(
+            "*",
+            f"-shiftright(-start_tick - {int(without_start)}, 2 * level) AS low",
+            "shiftright(end_tick, 2 * level) AS high",
+            "least(low + pmod(-low, 4), high) AS left",
+            "greatest(high - pmod(high, 4), left) AS right",
+        )
+        .selectExpr(*intervals.columns, "level", f"explode({tiles}) AS slot")
     )
 
 
-def enclosing_slots(rows: DataFrame, tick: str, levels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per row and slot that holds its ``tick``, up to its key's level in ``levels``."""
-    return (
-        rows.join(levels, list(keys))
-        .selectExpr(*rows.columns, "explode(sequence(0, top_level)) AS level")
-        .selectExpr("*", f"shiftright({tick}, 2 * level) AS slot")
-    )
+def enclosing_slots(rows: DataFrame, tick: str) -> DataFrame:
+    """One row per row and slot that holds its ``tick``, up to its ``top_level``."""
+    levels = rows.selectExpr("*", "explode(sequence(0, top_level)) AS level")
+    return levels.selectExpr("*", f"shiftright({tick}, 2 * level) AS slot")
 
 
 def meeting_slots(
@@ -82,17 +78,21 @@ def meeting_slots(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Spread two sets of intervals so that each overlapping pair shares exactly one group.
 
-    The column ``way`` tells whether a group's offered intervals hold the starts of its asking ones
-    or start inside them. Returns the asking rows, the offered rows and the columns of a group.
+    Both must come from one call of ``with_ticks``. The column ``way`` tells whether a group's
+    offered intervals hold the starts of its asking ones or start inside them. Returns the asking
+    rows, the offered rows and the columns of a group.
     """
 
-    def spread(own: DataFrame, other: DataFrame, by_start: int, by_extent: int) -> DataFrame:
-        starts = enclosing_slots(own, "start_tick", top_levels(other, keys), keys)
-        extents = tiling_slots(own, without_start=by_extent == STARTS_INSIDE)
-        return starts.withColumn("way", F.lit(by_start)).unionByName(
-            extents.withColumn("way", F.lit(by_extent))
-        )
+    def spread(rows: DataFrame, by_start: int, by_extent: int) -> DataFrame:
+        starts = enclosing_slots(rows, "start_tick").withColumn("way", F.lit(by_start))
+        extents = tiling_slots(rows, without_start=by_extent == STARTS_INSIDE)
+        return starts.unionByName(extents.withColumn("way", F.lit(by_extent)))
 
-    asks = spread(asking, offered, by_start=HOLDS_START, by_extent=STARTS_INSIDE)
-    offers = spread(offered, asking, by_start=STARTS_INSIDE, by_extent=HOLDS_START)
+    asks = spread(asking, by_start=HOLDS_START, by_extent=STARTS_INSIDE)
+    offers = spread(offered, by_start=STARTS_INSIDE, by_extent=HOLDS_START)
     return asks, offers, [*keys, "way", *SLOT]
+
+
+def _level(n_ticks: str) -> str:
+    """SQL for the level of the largest slots that are no longer than ``n_ticks``."""
+    return f"int((length(bin({n_ticks})) - 1) div 2)"

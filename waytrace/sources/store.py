@@ -57,6 +57,11 @@ class Store:
         self.version = self._newest_version() if version is None else version
         self._listing = self._read_listing()
 
+    @classmethod
+    def at(cls, spark: SparkSession, target: str | None) -> Store:
+        """The store at ``target``, or a new one in the scratch folder."""
+        return cls(spark, target or scratch.new_folder(spark, "store"))
+
     @classmethod
     def for_change(cls, spark: SparkSession, source: str, target: str | None) -> Store:
         """The store to which a job applies its changes.
@@ -64,7 +69,7 @@ class Store:
         A ``target`` that holds tables is changed in place; it may be ``source`` itself. Any other
         target first becomes a copy of ``source``, as does a scratch folder if none is given.
         """
-        store = cls(spark, target or scratch.new_folder(spark, "store"))
+        store = cls.at(spark, target)
         if not store.table_names():
             store.copy_from(Store(spark, source))
         return store

@@ -48,7 +48,8 @@ class StreamJob(ABC):
         With ``every``, such as ``"1 minute"``, it runs until it is stopped; without, it ends when
         it has caught up. ``max_files`` limits the size of a batch; older files go first.
         """
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        # By default Spark ignores a file whose date is a week older than that of the newest.
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -70,19 +70,23 @@ class LatestPositions(StreamJob):
     """Keep each user's last known position; a late upload never overwrites a newer fix."""
 
     reads = TRACKPOINTS
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, target: str, activities: DataFrame):
         super().__init__(spark, target)
         self._activities = activities
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        fix = F.struct("date_time", F.col("id").alias("point_id"), "activity_id", *POSITION)
-        owned = with_owner(stream.where(is_usable()), self._activities)
-        return owned.groupBy("user_id").agg(F.max(fix).alias("fix")).select("user_id", "fix.*")
-
     def apply(self, batch: DataFrame, changes: Changes) -> None:
-        changes.upsert(LATEST_POSITIONS, batch)
+        fix = F.struct("date_time", "point_id", "activity_id", *POSITION)
+        points = batch.where(is_usable()).withColumnRenamed("id", "point_id")
+        per_activity = points.groupBy("activity_id").agg(F.max(fix).alias("fix"))
+        per_user = with_owner(per_activity, self._activities).groupBy("user_id")
+        stored = LATEST_POSITIONS.read(self.store).select("user_id", fix.alias("stored"))
+        newer = (
+            per_user.agg(F.max("fix").alias("fix"))
+            .join(stored, "user_id", "left")
+            .where("stored IS NULL OR fix > stored")
+        )
+        changes.upsert(LATEST_POSITIONS, newer.select("user_id", "fix.*"))
 
     def result(self) -> DataFrame:
         return LATEST_POSITIONS.read(self.store)
