@@ -1,9 +1,10 @@
 """Cuts raw tracks into legs of one transport mode with a hidden Markov model.
 
-A step is seen only as its speed band. Labelled steps teach, by counting, how likely each band is
-after the band before in each mode, which separates a steady bicycle from a stopping bus, and how
-often one mode follows another. The Viterbi algorithm then finds each file's likeliest modes. A
-change has to pay for itself over several steps, so a wait at a red light does not start a leg.
+Loggers differ widely in their rates, so a track is read minute by minute, and a minute is seen only
+as its speed band. Labelled minutes teach, by counting, how likely each band is after the band before
+in each mode, which separates a steady bicycle from a stopping bus, and how often one mode follows
+another. The Viterbi algorithm then finds each file's likeliest modes. A change has to pay for
+itself over several minutes, so a wait at a red light does not start a leg.
 """
 
 from __future__ import annotations
@@ -13,14 +14,15 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waytrace.functions.conventions import GAP_SECONDS, MODE
 from waytrace.functions.geo import on_globe
-from waytrace.functions.times import from_epoch, speed_kmh, to_epoch
+from waytrace.functions.times import MINUTE, speed_kmh, to_epoch
 from waytrace.models import training
 from waytrace.models.training import TEST, TRAIN, in_fold
+from waytrace.operators import parsing
 from waytrace.operators.labels import label_points
 from waytrace.operators.parsing import FILE
 from waytrace.operators.tracks import FIX, with_steps
@@ -28,21 +30,21 @@ from waytrace.primitives.batches import Arrays, group_ends, map_groups, take
 from waytrace.primitives.sequences import Sequences, before, running_count
 from waytrace.sources.scratch import checkpoint
 
-# Bands grow by a factor of 1.3 from 1 km/h. The last stands for steps that say nothing: first
-# points, gaps and speeds beyond 1,000 km/h.
+# Bands grow by a factor of 1.3 from 1 km/h. The last stands for minutes that say nothing: those
+# without a timed step, and those faster than any aircraft.
 _BAND_RATIO = 1.3
 _N_BANDS = 29
 _NO_BAND = _N_BANDS - 1
 
-# A mode is modelled if it has this share of the labelled steps.
-_MIN_MODE_SHARE = 0.005
+_N_MODES = 9
 
-# Steps of a mode's overall speed profile that are added to each row of its band-to-band counts.
-_PRIOR_STEPS = 20.0
+# Minutes of a mode's overall speed profile that are added to each row of its band-to-band counts.
+_PRIOR_MINUTES = 20.0
 
-_TOTALS = ["n_points", "distance_km", "n_tested", "n_right", "n_right_by_default"]
+_SCORES = ["n_tested", "n_right", "n_right_by_default"]
+_TOTALS = ["n_points", "distance_km", *_SCORES]
 _LEG_SCHEMA = (
-    "user_id string, source_file string, second bigint, line_no bigint, last_second bigint, "
+    "user_id string, source_file string, date_time timestamp_ntz, last_time timestamp_ntz, "
     "state bigint, n_points bigint, distance_km double, n_tested bigint, n_right bigint, "
     "n_right_by_default bigint"
 )
@@ -66,46 +68,57 @@ class LegModel:
         return cls(fields.pop("modes"), **{name: np.array(rows) for name, rows in fields.items()})
 
 
-def observations(points: DataFrame, labels: DataFrame) -> Sequences:
-    """Each file's points in time order, with their speed band, labelled mode and ``fold``."""
-    located = points.where(on_globe()).select(*FILE, "line_no", *FIX)
-    labelled = checkpoint(label_points(located, labels).drop("label_line_no"))
-    kmh = F.when(F.col("seconds") < GAP_SECONDS, speed_kmh("km", "seconds"))
-    band = F.ceil(F.log(_BAND_RATIO, F.when(kmh < 1, 1.0).otherwise(kmh)))
+def observations(track_lines: DataFrame, labels: DataFrame) -> Sequences:
+    """Each file's recorded minutes in order, with their speed band, labelled mode and ``fold``."""
+    points = parsing.sound_points(track_lines).where(on_globe()).select(*FILE, "line_no", *FIX)
+    sizes = checkpoint(parsing.track_file_lines(track_lines).groupBy(FILE).count())
+    timed = F.col("seconds").between(1, GAP_SECONDS - 1)
+    timed_totals = (F.sum(F.when(timed, F.col(name))) for name in ("km", "seconds"))
+    band = F.ceil(F.log(_BAND_RATIO, F.when(F.col("kmh") < 1, 1.0).otherwise(F.col("kmh"))))
+    minutes = (
+        with_steps(Sequences.of(points, FILE, ["date_time", "line_no"], sizes))
+        .rows()
+        .groupBy(*FILE, F.floor(to_epoch("date_time") / MINUTE).alias("minute"))
+        .agg(
+            F.min("date_time").alias("date_time"),
+            F.max("date_time").alias("last_time"),
+            F.count("*").alias("n_points"),
+            F.coalesce(F.sum("km"), F.lit(0.0)).alias("distance_km"),
+            speed_kmh(*timed_totals).alias("kmh"),
+        )
+        .withColumn("band", F.least(band, F.lit(_NO_BAND)))
+        .drop("minute", "kmh")
+    )
+    labelled = checkpoint(label_points(minutes, labels).drop("label_line_no"))
     return (
-        with_steps(Sequences.of(labelled, FILE, ["date_time", "line_no"]))
-        .with_columns(band=F.least(band, F.lit(_NO_BAND)), fold=training.fold("date_time"))
+        Sequences.of(labelled, FILE, ["date_time"], sizes)
         .scan(band_before=before("adjacent", "band"), mode_before=before("nearest", MODE))
         .with_columns(
-            band_before=F.coalesce("band_before", F.lit(_NO_BAND)),
-            distance_km=F.coalesce("km", F.lit(0.0)),
+            band_before=F.coalesce("band_before", F.lit(_NO_BAND)), fold=training.fold("date_time")
         )
-        .checkpoint("band_before", "band", "mode_before", MODE, "fold", "distance_km")
     )
 
 
 def fit(observed: Sequences) -> LegModel:
-    """Count the labelled steps of the train fold. Without any, the one mode is null."""
+    """Count the labelled minutes of the train fold. Without any, the one mode is null."""
     train = observed.rows().where(in_fold(TRAIN))
-    modes = training.common_modes(train) or [None]
-    states = [F.array_position(F.lit(modes), F.col(name)) - 1 for name in ("mode_before", MODE)]
+    modes = training.common_modes(train, _N_MODES) or [None]
+    states = [_state(modes, name) for name in ("mode_before", MODE)]
     tally = train.where(F.col(MODE).isin(modes)).groupBy("band_before", "band", *states).count()
 
-    # The tally has at most one row per two bands and two modes, however many steps there are.
+    # The tally has at most one row per two bands and two modes, however many minutes there are.
     bands = np.zeros((_N_BANDS, _N_BANDS, len(modes)))
     changes = np.zeros((len(modes), len(modes)))
     for band_before, band, state_before, state, count in tally.collect():
         bands[band_before, band, state] += count
-        if state_before is not None and state_before >= 0:
+        if state_before >= 0:
             changes[state_before, state] += count
-    n_modelled = np.count_nonzero(bands.sum(axis=(0, 1)) >= _MIN_MODE_SHARE * bands.sum())
-    bands, changes = bands[:, :, :n_modelled], changes[:n_modelled, :n_modelled]
 
     profile = _normalised(bands.sum(axis=0) + 0.1, axis=0)
-    emission = np.log(_normalised(bands + _PRIOR_STEPS * profile, axis=1))
+    emission = np.log(_normalised(bands + _PRIOR_MINUTES * profile, axis=1))
     emission[:, _NO_BAND] = 0.0
     prior = np.log(_normalised(bands.sum(axis=(0, 1)) + 1, axis=0))
-    return LegModel(modes[:n_modelled], prior, np.log(_normalised(changes + 0.1, axis=1)), emission)
+    return LegModel(modes, prior, np.log(_normalised(changes + 0.1, axis=1)), emission)
 
 
 def cut_into_legs(model: LegModel, observed: Sequences) -> DataFrame:
@@ -113,36 +126,36 @@ def cut_into_legs(model: LegModel, observed: Sequences) -> DataFrame:
 
     A file too long for one task is decoded block by block, and equal modes are joined at the seams.
     """
-    modes = F.lit(model.modes).cast("array<string>")
-    held_out = F.when(in_fold(TEST), F.array_position(modes, F.col(MODE)) - 1)
-    steps = observed.frame.select(
+    tested = in_fold(TEST) & F.isnotnull(MODE)
+    minutes = observed.frame.select(
         *observed.piece,
-        to_epoch("date_time").alias("second"),
-        "line_no",
+        "date_time",
+        "last_time",
         "band_before",
         "band",
+        "n_points",
         "distance_km",
-        held_out.isNotNull().alias("tested"),
-        F.coalesce(held_out, F.lit(-1)).alias("labelled_state"),
+        tested.cast("bigint").alias("n_tested"),
+        F.when(tested, _state(model.modes, MODE)).otherwise(-1).alias("labelled_state"),
     )
-    order = ["second", "line_no"]
-    legs = map_groups(steps, observed.piece, order, partial(_decode, model), _LEG_SCHEMA)
+    legs = map_groups(minutes, observed.piece, ["date_time"], partial(_decode, model), _LEG_SCHEMA)
+    mode = F.lit(model.modes).cast("array<string>")[F.col("state")]
     return (
-        Sequences.of(checkpoint(legs), FILE, order)
+        Sequences.of(checkpoint(legs), FILE, ["date_time"])
         .scan(state_before=before("adjacent", "state"))
         .scan(leg_no=running_count(~F.col("state").eqNullSafe(F.col("state_before"))))
         .rows()
-        .groupBy(*FILE, F.col("leg_no").cast("int").alias("leg_no"), modes[F.col("state")].alias(MODE))
+        .groupBy(*FILE, F.col("leg_no").cast("int").alias("leg_no"), mode.alias(MODE))
         .agg(
-            from_epoch(F.min("second")).alias("start_date_time"),
-            from_epoch(F.max("last_second")).alias("end_date_time"),
+            F.min("date_time").alias("start_date_time"),
+            F.max("last_time").alias("end_date_time"),
             *[F.sum(name).alias(name) for name in _TOTALS],
         )
     )
 
 
 def evaluate(legs: DataFrame) -> DataFrame:
-    """One row: the share of held-out points with the right mode, and that of the commonest mode."""
+    """One row: the share of held-out minutes with the right mode, and with the commonest mode."""
     return legs.agg(
         F.coalesce(F.sum("n_tested"), F.lit(0)).alias("n_test"),
         F.try_divide(F.sum("n_right"), F.sum("n_tested")).alias("accuracy"),
@@ -151,24 +164,29 @@ def evaluate(legs: DataFrame) -> DataFrame:
 
 
 def without_scores(legs: DataFrame) -> DataFrame:
-    return legs.drop("n_tested", "n_right", "n_right_by_default")
+    return legs.drop(*_SCORES)
 
 
 def _normalised(counts: np.ndarray, axis: int) -> np.ndarray:
     return counts / counts.sum(axis=axis, keepdims=True)
 
 
-def _decode(model: LegModel, steps: Arrays, starts: np.ndarray) -> Arrays:
-    states = _viterbi(model, model.emission[steps["band_before"], steps["band"]], starts)
+def _state(modes: list[str | None], column: str) -> Column:
+    """The number of the mode in ``column``; -1 if it is null or not modelled."""
+    known = F.lit(modes).cast("array<string>")
+    return F.coalesce(F.array_position(known, F.col(column)), F.lit(0)) - 1
+
+
+def _decode(model: LegModel, minutes: Arrays, starts: np.ndarray) -> Arrays:
+    states = _viterbi(model, model.emission[minutes["band_before"], minutes["band"]], starts)
+    minutes["state"] = states
+    minutes["n_right"] = (minutes["labelled_state"] == states).astype(np.int64)
+    minutes["n_right_by_default"] = (minutes["labelled_state"] == 0).astype(np.int64)
     opens_leg = starts | (np.diff(states, prepend=-1) != 0)
-    labelled = steps["labelled_state"]
-    summands = [np.ones_like(states), steps["distance_km"], steps["tested"], labelled == states, labelled == 0]
-    totals = [np.add.reduceat(values + 0, np.flatnonzero(opens_leg)) for values in summands]
     return {
-        **take(steps, opens_leg),
-        **dict(zip(_TOTALS, totals, strict=True)),
-        "state": states[opens_leg],
-        "last_second": steps["second"][group_ends(opens_leg)],
+        **take(minutes, opens_leg),
+        **{name: np.add.reduceat(minutes[name], np.flatnonzero(opens_leg)) for name in _TOTALS},
+        "last_time": minutes["last_time"][group_ends(opens_leg)],
     }
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from waytrace.functions.times import seconds_between
 from waytrace.operators.tracks import BY_TIME, POSITION, usable_tracks
-from waytrace.primitives.batches import Arrays, group_ends, last_marked, map_groups
+from waytrace.primitives.batches import Arrays, group_ends, map_groups
 from waytrace.primitives.sequences import BLOCK, Sequences
 from waytrace.primitives.sizing import broadcast_if_small
 from waytrace.sources.scratch import checkpoint

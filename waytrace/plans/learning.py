@@ -57,9 +57,8 @@ def detect_mode_changes(
     """Learn from a delivery's labels to cut all its tracks into legs of one transport mode."""
     target = target or new_folder(spark, "model")
     delivery = Delivery(spark, source)
-    observed = legs.observations(
-        parsing.sound_points(delivery.track_lines()), parsing.sound_labels(delivery.label_lines())
-    )
+    labels = parsing.sound_labels(delivery.label_lines())
+    observed = legs.observations(delivery.track_lines(), labels)
     path = f"{model_from or target}/model/legs.json"
     if not model_from:
         files.publish_text(spark, path, legs.fit(observed).to_json())

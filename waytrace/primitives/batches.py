@@ -58,11 +58,6 @@ def group_ends(starts: np.ndarray) -> np.ndarray:
     return np.append(starts[1:], True)
 
 
-def last_marked(marks: np.ndarray) -> np.ndarray:
-    """For each row, the index of the closest marked row at or before it."""
-    return np.maximum.accumulate(np.where(marks, np.arange(len(marks)), 0))
-
-
 def _gathered(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[Arrays]:
     """Join Arrow batches into larger ones, over which the fixed cost of a kernel spreads."""
     while True:

@@ -172,10 +172,6 @@ class Sequences:
             frame = self.frame.where(F.col(BLOCK) == 0).unionByName(cut)
         return replace(self, frame=frame, order=tuple(order))
 
-    def checkpoint(self, *columns: str) -> Sequences:
-        """Compute the keys, the order and these columns now, for several later uses."""
-        return replace(self, frame=checkpoint(self.frame.select(*self.piece, *self.order, *columns)))
-
     def where(self, condition: Column) -> Sequences:
         return replace(self, frame=self.frame.where(condition))
 
