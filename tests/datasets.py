@@ -27,7 +27,11 @@ LABEL_HEADER = "from\tuntil\tmode"
 _SPOTS = [(39.916, 116.397), (39.916, 116.397), (-16.6, 179.9995), (89.9995, 10.0), (0.0, 0.0)]
 
 # An hour that daylight saving skips, New Year's Eve, and the eve of the epoch.
-_TIMES = [datetime(2008, 3, 9, 1, 50), datetime(2008, 12, 31, 23, 45), datetime(1969, 12, 31, 23, 50)]
+_TIMES = [
+    datetime(2008, 3, 9, 1, 50),
+    datetime(2008, 12, 31, 23, 45),
+    datetime(1969, 12, 31, 23, 50),
+]
 
 _USERS = ["112", "112", "128", "128", "010", "10", "", "Ünï", "999", None]
 _MODES = ["walk", "walk", "Walk", "bus", "TAXI", " taxi", "car", "TÉLÉSKI", "", None]
@@ -70,7 +74,8 @@ def awkward_tables(seed=1):
     rng = random.Random(seed)
     activities, trackpoints = _awkward_store(rng)
     track_lines, label_lines = _awkward_delivery(rng)
-    places = [(1, "centre", "park", 39.916, 116.397, 0.005), (2, "twin", None, 39.916, 116.397, 0.04)]
+    users = [("112", True), ("128", None), ("010", False), ("", False), ("Ünï", None), ("7", True)]
+    places = [(1, "gate", "park", 39.916, 116.397, 0.005), (2, "twin", None, 39.916, 116.397, 0.04)]
     places += [(3, "world", None, 10.0, 10.0, 200.0), (4, "isle", None, -16.6, -179.999, 0.3)]
     places += [
         (n, "shop", "office", 39.9 + rng.random() / 20, 116.38 + rng.random() / 20, 0.003)
@@ -78,7 +83,7 @@ def awkward_tables(seed=1):
     ]
     asked = datetime(2012, 1, 1)
     return {
-        "users": [("112", True), ("128", None), ("010", False), ("", False), ("Ünï", None), ("777", True)],
+        "users": users,
         "activities": activities,
         "trackpoints": trackpoints,
         "track_lines": track_lines,
@@ -105,8 +110,9 @@ def _awkward_store(rng):
         if activity_id % 17 == 0:
             end = start + timedelta(days=rng.choice([-2, 23]), seconds=1234)
         if activity_id % 7:
-            user, mode = ("112", "walk") if activity_id % 4 == 0 else map(rng.choice, (_USERS, _MODES))
-            activities.append((activity_id, user, mode, _or_null(rng, start), end, f"{activity_id}.plt"))
+            user, mode = map(rng.choice, (_USERS, _MODES)) if activity_id % 4 else ("112", "walk")
+            start = _or_null(rng, start)
+            activities.append((activity_id, user, mode, start, end, f"{activity_id}.plt"))
         for fix in fixes:
             trackpoints.append((next(point_ids), *[_or_null(rng, v) for v in (activity_id, *fix)]))
     reloaded = [(100 + n, *activities[n % 3][1:]) for n in range(32)]
@@ -116,7 +122,8 @@ def _awkward_store(rng):
 def _wander(rng, n_points):
     """Fixes that mostly move or rest plausibly, and sometimes repeat, jump or run backwards."""
     (latitude, longitude), altitude = rng.choice(_SPOTS), 50
-    time, stride = rng.choice(_TIMES) + timedelta(days=rng.randrange(2), seconds=rng.randrange(600)), 0.0
+    time = rng.choice(_TIMES) + timedelta(days=rng.randrange(2), seconds=rng.randrange(600))
+    stride = 0.0
     for _ in range(n_points):
         if rng.random() < 0.08:
             stride = rng.choice([0.0, 0.00005, 0.0008, 0.006])
@@ -161,10 +168,15 @@ def _awkward_delivery(rng):
         start = rng.choice(_TIMES) + timedelta(minutes=rng.randrange(40))
         end = start + timedelta(minutes=rng.choice([-5, 0, 1, 2, 5, 5, 20, 3000]))
         labels[rng.choice(["128", "112"])].append(label_line(start, end, rng.choice(_MODES[:-1])))
-    labels["010"] += [label_line(_TIMES[0], datetime(2908, 1, 1), "boat"), "", "2008/02/30 1:1:1\t\tbus"]
+    centuries = label_line(_TIMES[0], datetime(2908, 1, 1), "boat")
+    labels["010"] += [centuries, "", "2008/02/30 1:1:1\t\tbus"]
     for lines in labels.values():
         rng.shuffle(lines)
     return (
         [(*file, n, line) for file, lines in tracks.items() for n, line in enumerate(lines, 1)],
-        [(u, n, line) for u, lines in labels.items() for n, line in enumerate([LABEL_HEADER, *lines], 1)],
+        [
+            (user, *line)
+            for user, lines in labels.items()
+            for line in enumerate([LABEL_HEADER, *lines], 1)
+        ],
     )

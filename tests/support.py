@@ -29,11 +29,14 @@ def in_order(tuples):
 def assert_same(found, expected):
     found, expected = in_order(found), in_order(expected)
     for found_row, expected_row in zip(found, expected):
-        close = [pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in expected_row]
-        assert found_row == expected_row or list(found_row) == close
+        assert found_row == expected_row or found_row == tuple(map(_roughly, expected_row))
     assert len(found) == len(expected)
 
 
+def _roughly(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
+
+
 def query(folder, sql):
     """Run DuckDB SQL over the tables in ``folder``; return the column names and the rows."""
     with duckdb.connect() as database:

@@ -71,5 +71,6 @@ def test_similar_routes(spark, source):
     found = rows(networks.approx_similar_routes(spark, source))
     assert len({row[0] for row in found}) == len(found)
     assert all(similarity == matches[own][other] for own, other, similarity in found)
-    near_best = [own for own, _, similarity in found if similarity >= max(matches[own].values()) - 0.1]
+    best = {own: max(similarities.values()) for own, similarities in matches.items()}
+    near_best = [own for own, _, similarity in found if similarity >= best[own] - 0.1]
     assert len(near_best) >= math.floor(0.97 * len(matches))

@@ -233,8 +233,9 @@ def test_valid_times(spark):
         " 2008-03-09 , 02:30:00\r": "2008-03-09 02:30:00",
         "0001-01-01,00:00:00": "0001-01-01 00:00:00",
     }
-    invalid = ["2009-02-29,10:00:00", "2008-05-01,24:00:00", "2008-05-01,23:59:60", "08-05-01,1:1:1"]
-    invalid += ["2008-05-01,10:00", "2008-05-01,10:00:00Z", "2008-05-01,10:00:00.5", "0000-1-1,0:0:0"]
+    invalid = ["2009-02-29,10:00:00", "2008-05-01,24:00:00", "2008-05-01,23:59:60"]
+    invalid += ["2008-05-01,10:00", "2008-05-01,10:00:00Z", "2008-05-01,10:00:00.5"]
+    invalid += ["08-05-01,1:1:1", "0000-1-1,0:0:0"]
     invalid += ["2008/05/01,10:00:00", "2008-05-01 10:00:00,"]
     points = decoded(spark, [f"1,2,0,3,0,{text}" for text in [*valid, *invalid]])
     assert [p.date_time for p in points] == [*map(at, valid.values()), *[None] * len(invalid)]

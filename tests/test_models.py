@@ -20,7 +20,11 @@ from waytrace.sources.store import read_tables
 MORNING = at("2008-05-01 08:00:00")
 KM_PER_DEGREE = 111.195
 
-PREDICTORS = [learning.infer_transport_mode, learning.predict_trip_duration, learning.predict_destination]
+PREDICTORS = [
+    learning.infer_transport_mode,
+    learning.predict_trip_duration,
+    learning.predict_destination,
+]
 
 
 def metrics(spark, target):
@@ -167,7 +171,8 @@ def test_two_crossing_roads_give_four_streets_whatever_the_tiles(spark, tmp_path
     junctions = {row[0]: row[1:] for row in rows(spark.read.parquet(f"{store}/junctions"))}
     assert n_streets == 4 and km_between(junctions[crossing], (0, 0)) < 0.05
 
-    tiled = streets.infer_network(*read_tables(spark, store, ACTIVITIES, TRACKPOINTS), tile_cells=17)
+    tables = read_tables(spark, store, ACTIVITIES, TRACKPOINTS)
+    tiled = streets.infer_network(*tables, tile_cells=17)
     assert rows(tiled.courses) == rows(spark.read.parquet(f"{store}/courses"))
 
 

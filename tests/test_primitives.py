@@ -47,7 +47,8 @@ def test_folds(request, keyed, values_by_key, split):
         return KINDS[kind](present) if present else None
 
     sequences = Sequences.of(keyed, ["key"], ["position"])
-    found = sequences.scan(**{f"f{n}": reach(kind, "value") for n, (reach, kind) in enumerate(folds)})
+    named = {f"{kind}_{reach.__name__}": reach(kind, "value") for reach, kind in folds}
+    found = sequences.scan(**named)
     assert sequences.is_cut == split
     assert_same(
         rows(found.rows()),
@@ -101,14 +102,19 @@ def test_kernels_get_whole_sorted_groups(keyed, values_by_key, tiny_groups):
 def test_overlapping_intervals_share_exactly_one_slot(spark):
     rng = random.Random(5)
     starts = [rng.randint(-100, 100) for _ in range(120)]
-    spans = [(n % 2, n, start, start + rng.choice([1, 2, 9, 10**9])) for n, start in enumerate(starts)]
+    spans = [(n % 2, n, t, t + rng.choice([1, 2, 9, 10**9])) for n, t in enumerate(starts)]
     frame = spark.createDataFrame(spans, "key int, n int, start bigint, end bigint")
     ticked = intervals.with_ticks(frame, ["key"])
     asks, offers, group = intervals.meeting_slots(ticked, ticked, ["key"])
     met = asks.join(offers.select(*group, F.col("n").alias("other")), group)
     assert_same(
         rows(met, "n", "other"),
-        [(a[1], b[1]) for a in spans for b in spans if a[0] == b[0] and a[2] < b[3] and b[2] < a[3]],
+        [
+            (n, other)
+            for key, n, start, end in spans
+            for other_key, other, other_start, other_end in spans
+            if key == other_key and start < other_end and other_start < end
+        ],
     )
 
 
@@ -129,7 +135,7 @@ def test_components_of_a_long_chain_a_hub_and_a_lone_node(spark, tiny_groups):
 def test_shortest_path_may_leave_a_district_and_come_back(spark):
     links = [(0, 1, 100), (0, 10, 1), (10, 20, 0), (20, 1, 2), (1, 2, 5), (2, 0, 0), (3, 0, 1)]
     frame = spark.createDataFrame(links, "source long, target long, cost long")
-    found = graphs.shortest_paths(frame, F.lit(0).cast("long"), lambda n: F.floor(F.col(n) / 10))
+    found = graphs.shortest_paths(frame, 0, lambda node: F.floor(F.col(node) / 10))
     assert dict(rows(found)) == {0: 0, 10: 1, 20: 1, 1: 3, 2: 8}
 
 

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from tests.datasets import write_tables
-from tests.support import rows
-from waytrace.plans import loading, maintenance, tracks
+from tests.support import assert_matches_sql, plan_of, rows
+from waytrace.operators import trips
+from waytrace.plans import loading, maintenance, tracks, trips_sql
 from waytrace.schema import (
     ACTIVITIES,
     CORE_TABLES,
@@ -18,11 +19,12 @@ from waytrace.schema import (
     Table,
 )
 from waytrace.sources import scratch
+from waytrace.sources.catalog import save_bucketed
 from waytrace.sources.store import ConcurrentChange, MissingTable, Store
 
 
-def users(spark, *ids):
-    return spark.sql(f"SELECT explode(array{ids + ('',)!r}) AS id, true AS has_label").where("id > ''")
+def users(spark, user_id):
+    return spark.sql(f"SELECT '{user_id}' AS id, true AS has_label")
 
 
 def test_create_append_replace_and_drop(spark, tmp_path):
@@ -133,6 +135,18 @@ def test_cleaning_loses_and_changes_no_point(spark, awkward, tmp_path):
     assert rows(together) == rows(Store(spark, awkward).read(TRACKPOINTS))
 
 
+def test_own_sql_sees_the_tables(spark, sample):
+    counted = maintenance.run_sql(spark, sample, "SELECT count(*) FROM activities")
+    assert rows(counted) == [(Store(spark, sample).read(ACTIVITIES).count(),)]
+
+
+def test_bucketed_tables_are_summarised_without_a_shuffle(spark, sample, tmp_path, no_broadcasts):
+    tables = save_bucketed(Store(spark, sample), str(tmp_path), "bucketed", n_buckets=4)
+    summary = trips.activity_summary(*tables)
+    assert "Exchange" not in plan_of(summary)
+    assert_matches_sql(summary, sample, trips_sql.ACTIVITY_SUMMARY)
+
+
 def test_scratch_space_is_the_configured_folder(spark):
     assert scratch.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

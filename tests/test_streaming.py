@@ -98,7 +98,8 @@ def test_activity_totals(spark, tmp_path, tiny_groups):
         distance = sum(map(km_between, positions, positions[1:]), 0.0)
         climb = sum(max(b - a, 0) for a, b in zip(known, known[1:]))
         expected.append((activity_id, len(points), distance, climb))
-    assert_same(feed(spark, live.stream_activity_totals, tmp_path, TRACKPOINTS, IN_ID_ORDER), expected)
+    found = feed(spark, live.stream_activity_totals, tmp_path, TRACKPOINTS, IN_ID_ORDER)
+    assert_same(found, expected)
 
 
 def test_gap_alerts(spark, tmp_path):
@@ -121,7 +122,8 @@ def test_screening(spark, tmp_path):
             late = (latest - time).total_seconds() >= 360
             statuses[point_id] = "late" if late else "repeat" if fix in seen else "accepted"
             seen.add(fix)
-    found = feed(spark, live.stream_screen_points, tmp_path, TRACKPOINTS, [*IN_ID_ORDER, sent_again])
+    arrivals = [*IN_ID_ORDER, sent_again]
+    found = feed(spark, live.stream_screen_points, tmp_path, TRACKPOINTS, arrivals)
     assert_same(found, [(*p[:2], statuses.get(p[0], "unusable")) for p in POINTS + sent_again])
 
 

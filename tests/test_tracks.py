@@ -26,7 +26,7 @@ def store_of(folder, *paths):
 
 
 def test_spike_and_repeat(spark, tmp_path):
-    path = [(0, 40.0, 116.0), (10, 41.0, 116.0), (20, 40.0, 116.0), (20, 40.1, 116.0), (30, 95.0, 0.0)]
+    path = [(0, 40.0, 6.0), (10, 41.0, 6.0), (20, 40.0, 6.0), (20, 40.1, 6.0), (30, 95.0, 0.0)]
     statuses = rows(tracks.clean_trackpoints(spark, store_of(tmp_path, path)))
     assert [row[2] for row in statuses] == ["kept", "spike", "kept", "repeat", "unusable"]
 
@@ -52,7 +52,8 @@ def test_a_stay_may_span_many_blocks(spark, tmp_path, tiny_groups):
 
 def test_long_straight_lines_keep_only_their_corners(spark, tmp_path, tiny_groups):
     path = [(n, 40.0 + min(n, 100) / 1000, 116.0 + max(n - 100, 0) / 1000) for n in range(201)]
-    assert rows(tracks.simplify_tracks(spark, store_of(tmp_path, path)), "id") == [(1,), (101,), (201,)]
+    kept = tracks.simplify_tracks(spark, store_of(tmp_path, path))
+    assert rows(kept, "id") == [(1,), (101,), (201,)]
 
 
 def test_export_has_one_valid_feature_per_line(spark, tmp_path, tiny_groups):

@@ -30,7 +30,18 @@ from waytrace.session import build_session
 
 Job = Callable[..., DataFrame]
 
-_JOB_MODULES = (loading, questions, raw_files, maintenance, tracks, trips, maps, networks, learning, live)
+_JOB_MODULES = (
+    loading,
+    questions,
+    raw_files,
+    maintenance,
+    tracks,
+    trips,
+    maps,
+    networks,
+    learning,
+    live,
+)
 
 
 def jobs() -> dict[str, Job]:

@@ -16,6 +16,8 @@ from waytrace.models.training import TEST, TRAIN, in_fold
 
 FEATURES = ["direct_km", "block_km", "hour", "weekday"]
 
+_MIN_LEAF_ROWS = 10
+
 
 def examples(activities: DataFrame, points: DataFrame) -> DataFrame:
     """One row per trip with its ``fold``, ``actual_seconds``, mode and ``FEATURES``."""
@@ -43,8 +45,10 @@ def fit(rows: DataFrame) -> PipelineModel | None:
     if not modes:
         return None
     n_rows = train.count()
-    # A tree refuses a category with more values than it has rows.
-    features = ["mode_index", *FEATURES] if n_rows > len(modes) else FEATURES
+    # On fewer rows no tree can split. Then a resample might be empty, and the mode might have more
+    # values than there are rows, which the forest refuses.
+    can_split = n_rows >= 2 * _MIN_LEAF_ROWS
+    features = ["mode_index", *FEATURES] if can_split else FEATURES
     encoders = [
         StringIndexerModel.from_labels(modes, MODE, "mode_index", handleInvalid="keep"),
         VectorAssembler(inputCols=features, outputCol="features"),
@@ -54,7 +58,8 @@ def fit(rows: DataFrame) -> PipelineModel | None:
         numTrees=16,
         maxDepth=7,
         maxBins=64,
-        minInstancesPerNode=10,
+        minInstancesPerNode=_MIN_LEAF_ROWS,
+        bootstrap=can_split,
         featureSubsetStrategy="all",
         seed=training.SEED,
     ).fit(PipelineModel(encoders).transform(train))

@@ -1,7 +1,7 @@
 """Cuts raw tracks into legs of one transport mode with a hidden Markov model.
 
 Loggers differ widely in their rates, so a track is read minute by minute, and a minute is seen only
-as its speed band. Labelled minutes teach, by counting, how likely each band is after the band before
+as its speed band. Labelled minutes teach, by counting, how likely each band is after the last one
 in each mode, which separates a steady bicycle from a stopping bus, and how often one mode follows
 another. The Viterbi algorithm then finds each file's likeliest modes. A change has to pay for
 itself over several minutes, so a wait at a red light does not start a leg.

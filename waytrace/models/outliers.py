@@ -71,9 +71,13 @@ def unusual_trips(activities: DataFrame, points: DataFrame, threshold: float = 3
 
 def _surprises(trips: DataFrame, points: DataFrame) -> DataFrame:
     """Per trip, the mean of minus the log of the share of peers seen in its cells and its hours."""
-    cell = F.struct(F.lit("route").alias("aspect"), cell_key(*grid_cell()).alias("item"))
-    hour = F.struct(F.lit("timing").alias("aspect"), F.hour("date_time").cast("bigint").alias("item"))
-    items = points.where(is_usable()).select("activity_id", F.inline(F.array(cell, hour))).distinct()
+    items = (
+        points.where(is_usable())
+        .select("activity_id", cell_key(*grid_cell()), F.hour("date_time"))
+        .toDF("activity_id", "route", "timing")
+        .unpivot("activity_id", ["route", "timing"], "aspect", "item")
+        .distinct()
+    )
     seen = _with_totals(
         checkpoint(items.join(trips.drop(MODE, "speed"), "activity_id")),
         ["aspect", "item"],
@@ -99,7 +103,8 @@ def _standard_score(aspect: str) -> Column:
 
 
 def _leaning_mean(sum_over_peers: Column, mean_in_mode: Column) -> Column:
-    return (sum_over_peers + _PRIOR_TRIPS * mean_in_mode) / (F.col("peers_trips") - 1 + _PRIOR_TRIPS)
+    n_peers = F.col("peers_trips") - 1
+    return (sum_over_peers + _PRIOR_TRIPS * mean_in_mode) / (n_peers + _PRIOR_TRIPS)
 
 
 def _with_totals(rows: DataFrame, keys: list[str], **totals: Total) -> DataFrame:

@@ -89,7 +89,7 @@ def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """``activity_id, fold, actual_mode, predicted_mode`` for rows of ``examples``."""
     unknown = F.lit(None).cast("string")
     predicted = model.transform(rows) if model else rows.withColumn("predicted_mode", unknown)
-    return predicted.select("activity_id", "fold", F.col(MODE).alias("actual_mode"), "predicted_mode")
+    return predicted.selectExpr("activity_id", "fold", f"{MODE} AS actual_mode", "predicted_mode")
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:

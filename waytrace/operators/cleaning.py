@@ -116,7 +116,8 @@ def resample(
         _mark_repeats(usable_tracks(points, BY_TIME))
         .where(~F.col("repeat"))
         .with_next(*FIX)
-        .with_columns(second=to_epoch("date_time"), span=seconds_between("date_time", "next.date_time"))
+        .with_columns(second=to_epoch("date_time"))
+        .with_columns(span=to_epoch("next.date_time") - second)
         .rows()
         .withColumn("tick", F.explode(F.when(first_tick <= last_second, ticks)))
         .select(
@@ -136,4 +137,4 @@ def _mark_repeats(by_time: Sequences) -> Sequences:
 
 
 def _wrapped(degrees: Column) -> Column:
-    return F.when(degrees > 180, degrees - 360).when(degrees < -180, degrees + 360).otherwise(degrees)
+    return degrees + F.when(degrees > 180, -360).when(degrees < -180, 360).otherwise(0)

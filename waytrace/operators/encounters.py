@@ -134,7 +134,7 @@ class _Grid:
     """Periods of time, and bands of latitude cut into patches of about equal width on the ground.
 
     Patches are numbered around their band, so the date line and the poles need no special case.
-    A bucket is named by a hash; if two collide, that only adds candidates which fail the exact test.
+    A bucket is named by a hash; a collision only adds candidates that fail the exact test.
     """
 
     def __init__(self, max_km: float, max_seconds: int):
@@ -152,7 +152,8 @@ class _Grid:
         return F.xxhash64(band, patch, self._period(F.col("second")))
 
     def with_buckets_in_reach(self, fixes: DataFrame) -> DataFrame:
-        (latitude, longitude), second, n_patches = coordinates(), F.col("second"), F.col("n_patches")
+        latitude, longitude = coordinates()
+        second, n_patches = F.col("second"), F.col("n_patches")
         reach = self._reach_degrees
         sine = math.sin(math.radians(reach)) / F.cos(F.radians(latitude))
         east_reach = F.nanvl(F.degrees(F.asin(sine)), F.lit(180.0))

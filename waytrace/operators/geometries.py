@@ -2,35 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waytrace.functions.conventions import MODE, is_usable
 from waytrace.operators.tracks import BY_ID, POSITION, tracks, with_activity
-from waytrace.primitives.sequences import BLOCK
+from waytrace.primitives.sequences import BLOCK, overall
 
 
-def line_pieces(activities: DataFrame, points: DataFrame) -> DataFrame:
-    """The usable points of each activity that has two, as pieces for ``geojson.write_features``.
+def track_lines(activities: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``properties, coordinates`` of each activity that has two usable points, in file order.
 
-    An ordinary track is one piece; a very long one has a piece per block.
+    Tracks too long for one row come second, if there are any, in rows ordered by ``piece_no``.
     """
-    track = tracks(points, BY_ID, POSITION, is_usable())
     vertices = F.collect_list(F.struct("id", F.array("longitude", "latitude").alias("position")))
-    pieces = (
-        track.frame.groupBy(track.piece)
-        .agg(F.sort_array(vertices)["position"].alias("coordinates"))
-        .withColumn("piece_no", F.col(BLOCK) if track.is_cut else F.lit(0))
-    )
-    is_first = is_last = F.lit(True)
-    if track.is_cut:
-        line = Window.partitionBy("activity_id")
-        is_first, is_last = (F.col(BLOCK) == end(BLOCK).over(line) for end in (F.min, F.max))
-    lone_point = F.col("is_first") & F.col("is_last") & (F.size("coordinates") == 1)
-    return (
-        with_activity(pieces, activities, "user_id", MODE)
-        .withColumns({"is_first": is_first, "is_last": is_last})
-        .where(~lone_point)
-        .withColumn("properties", F.struct("activity_id", "user_id", MODE))
-        .select("properties", "piece_no", "is_first", "is_last", "coordinates")
-    )
+    coordinates = F.sort_array(vertices)["position"].alias("coordinates")
+    properties = F.struct(F.col("id").alias("activity_id"), "user_id", MODE).alias("properties")
+
+    track = tracks(points, BY_ID, POSITION, is_usable())
+    whole = track.whole_groups().groupBy("activity_id").agg(coordinates, F.count("*").alias("n"))
+    whole = with_activity(whole.where("n >= 2"), activities, properties)
+    if not track.is_cut:
+        return whole, None
+    long_tracks = track.cut_groups().scan(n=overall("sum", F.lit(1))).frame.where("n >= 2")
+    pieces = long_tracks.groupBy("activity_id", F.col(BLOCK).alias("piece_no")).agg(coordinates)
+    return whole, with_activity(pieces, activities, properties)

@@ -51,7 +51,8 @@ def label_timeline(labels: DataFrame) -> DataFrame:
     ticks = spans.selectExpr(
         "user_id", "top_level", "stack(2, start_tick, start, end_tick, end) AS (tick, start)"
     ).distinct()
-    by_slot = intervals.tiling_slots(spans).groupBy(slot).agg(F.min(F.struct("line_no", MODE)).alias("label"))
+    lowest = F.min(F.struct("line_no", MODE)).alias("label")
+    by_slot = intervals.tiling_slots(spans).groupBy(slot).agg(lowest)
     in_force = (
         intervals.enclosing_slots(ticks, "tick")
         .join(by_slot, slot, "left")
@@ -81,7 +82,7 @@ def label_points(points: DataFrame, labels: DataFrame) -> DataFrame:
     filed = checkpoint(
         label_timeline(labels)
         .selectExpr("*", f"if(end - start > {long}, {long}, {short}) AS width")
-        .selectExpr("*", "explode(sequence(floor(start / width), floor((end - 1) / width))) AS period")
+        .selectExpr("*", "explode(sequence(floor(start / width), floor((end - 1) / width))) period")
         .withColumnsRenamed({"user_id": "owner", "label": "found"})
     )
     labelled = points.withColumns({"second": to_epoch("date_time"), "label": F.lit(None)})
@@ -204,5 +205,6 @@ def _spans(rows: DataFrame, *columns: str) -> DataFrame:
 
 def _ranked_label(score: Column) -> Column:
     """A label as a struct that is the larger the better; null on the rows of files."""
-    label = F.struct(score.alias("score"), (-F.col("line_no")).alias("priority"), "start", "end", MODE)
+    priority = (-F.col("line_no")).alias("priority")
+    label = F.struct(score.alias("score"), priority, "start", "end", MODE)
     return F.when(F.isnotnull("line_no"), label)

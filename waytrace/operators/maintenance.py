@@ -137,7 +137,9 @@ def audit_activity_bounds(
     )
 
 
-def purge(users: DataFrame, activities: DataFrame, points: DataFrame, requests: DataFrame) -> Repair:
+def purge(
+    users: DataFrame, activities: DataFrame, points: DataFrame, requests: DataFrame
+) -> Repair:
     """Remove the requested users and activities and all that depends on them.
 
     A target that has no row of its own still takes its dependants with it. The log has one row per

@@ -57,7 +57,9 @@ def hotspot_regions(
         region_ends=(F.sum, "n_ends"),
     )
     first_cell = cell_of_key("first_cell", "region")
-    return regions.select(*cell_of_key("node"), "n_ends", *first_cell, "region_cells", "region_ends")
+    return regions.select(
+        *cell_of_key("node"), "n_ends", *first_cell, "region_cells", "region_ends"
+    )
 
 
 def rank_locations(

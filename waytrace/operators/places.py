@@ -126,11 +126,12 @@ def _candidate_places(cells: DataFrame, places: DataFrame) -> DataFrame:
     parent = ["parent_x", "parent_y"]
     for parent_shift, shift in zip(_SEARCH_SHIFTS, _SEARCH_SHIFTS[1:]):
         side = _SEARCH_CELL_DEGREES * 2**shift
-        level = cells.select(*[F.shiftright(axis, by) for by in (shift, parent_shift) for axis in CELL])
+        lineage = [F.shiftright(axis, bits) for bits in (shift, parent_shift) for axis in CELL]
         middle = [(F.col(axis) + 0.5) * side for axis in ("cell_y", "cell_x")]
         diameter_km = 1.5 * side * KM_PER_DEGREE
         candidates = (
-            level.toDF(*CELL, *parent)
+            cells.select(lineage)
+            .toDF(*CELL, *parent)
             .distinct()
             .join(candidates.withColumnsRenamed(dict(zip(CELL, parent))), parent)
             .withColumn("middle", position(*middle))

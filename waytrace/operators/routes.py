@@ -83,25 +83,29 @@ def _trips_by_route(activities: DataFrame, cells: DataFrame, min_cells: int) ->
 
 
 def _signatures(route_cells: DataFrame) -> DataFrame:
-    hashed = route_cells.withColumn("cell", F.xxhash64(*CELL))
-    minima = [F.expr(f"min(hash({index}, cell)) AS h{index}") for index in range(_N_HASHES)]
-    return hashed.groupBy("route", "owner", "n_cells").agg(*minima)
+    minima = ", ".join(f"min(hash({index}, cell))" for index in range(_N_HASHES))
+    return (
+        route_cells.withColumn("cell", F.xxhash64(*CELL))
+        .groupBy("route", "owner", "n_cells")
+        .agg(F.expr(f"array({minima}) AS hashes"))
+    )
 
 
-def _place_in_order(order: int) -> Column:
-    picked = random.Random(order).sample(range(_N_HASHES), _GROUPING_HASHES + _SORTING_HASHES)
-    grouping = ", ".join(f"h{index}" for index in picked[:_GROUPING_HASHES])
-    sorting = " | ".join(
-        f"shiftleft(h{index} & 255L, {8 * byte})"
-        for byte, index in enumerate(picked[_GROUPING_HASHES:])
+def _in_orders(signatures: DataFrame, n_orders: int) -> DataFrame:
+    """One row per route and order, with the ``prefix`` that groups and the ``rest`` that sorts."""
+    n_picks, rng = _GROUPING_HASHES + _SORTING_HASHES, random.Random(0)
+    orders = [tuple(rng.sample(range(_N_HASHES), n_picks)) for _ in range(n_orders)]
+    picks = ", ".join(f"array{order}" for order in orders)
+    picked = [f"hashes[picks[{index}]]" for index in range(n_picks)]
+    grouping, sorting = picked[:_GROUPING_HASHES], picked[_GROUPING_HASHES:]
+    packed = " | ".join(f"shiftleft({value} & 255L, {8 * n})" for n, value in enumerate(sorting))
+    return signatures.selectExpr("*", f"posexplode(array({picks})) AS (n, picks)").selectExpr(
+        "route", "owner", "n_cells", f"xxhash64(n, {', '.join(grouping)}) prefix", f"{packed} rest"
     )
-    return F.expr(f"struct(xxhash64({order}, {grouping}) AS prefix, {sorting} AS rest)")
 
 
 def _candidates(signatures: DataFrame, n_orders: int, min_similarity: float) -> DataFrame:
     """Pairs of an owned ``route`` and an ``other`` that some different user has taken."""
-    places = F.array(*[_place_in_order(order) for order in range(n_orders)])
-    entries = signatures.select("route", "owner", "n_cells", F.inline(places))
 
     def foreign(neighbour: str) -> Column:
         return F.when(~F.col("owner").eqNullSafe(F.col(f"{neighbour}.owner")), F.col(neighbour))
@@ -110,7 +114,7 @@ def _candidates(signatures: DataFrame, n_orders: int, min_similarity: float) ->
     neighbours = F.array(F.coalesce("previous", "run_previous"), F.coalesce("next", "run_next"))
     sizes = F.col("n_cells"), F.col("other.n_cells")
     return (
-        Sequences.of(entries, ["prefix"], ["rest", "route"])
+        Sequences.of(_in_orders(signatures, n_orders), ["prefix"], ["rest", "route"])
         .with_neighbours("route", "owner", "n_cells")
         .with_columns(previous=foreign("previous"), next=foreign("next"))
         .scan(run_previous=before("nearest", "previous"), run_next=after("nearest", "next"))

@@ -28,7 +28,8 @@ def simplify(points: DataFrame, tolerance: float = 0.0001) -> DataFrame:
     """The usable points that define each track's shape to within ``tolerance`` degrees."""
     kernel = partial(_keep_shape, tolerance)
     track = usable_tracks(points, BY_ID)
-    kept = map_groups(track.whole_groups().select(_COLUMNS), ["activity_id"], BY_ID, kernel, _SCHEMA)
+    whole = track.whole_groups().select(_COLUMNS)
+    kept = map_groups(whole, ["activity_id"], BY_ID, kernel, _SCHEMA)
     if track.is_cut:
         kept = kept.union(_simplify_long(track.cut_groups(), tolerance, kernel))
     return kept

@@ -38,7 +38,7 @@ def smooth(points: DataFrame, noise: float = 100.0, drift_per_second: float = 9.
     track = (
         usable_tracks(points, BY_TIME)
         .with_previous("date_time", "longitude")
-        .with_columns(fresh=F.coalesce(jump > 180, F.lit(True)), drift=F.coalesce(drift, F.lit(0.0)))
+        .with_columns(fresh=F.isnull("previous") | (jump > 180), drift=F.zeroifnull(drift))
     )
     rows = track.frame.drop("previous")
     if track.is_cut:
@@ -54,8 +54,8 @@ def _entry_states(track: Sequences, noise: float) -> DataFrame:
     def schema(names: list[str]) -> str:
         return ", ".join(["activity_id bigint", f"{BLOCK} bigint", *[f"{n} double" for n in names]])
 
-    rows = track.frame.drop("previous")
-    blocks = map_groups(rows, track.piece, BY_TIME, partial(_block_products, noise), schema(_MATRIX))
+    rows, kernel = track.frame.drop("previous"), partial(_block_products, noise)
+    blocks = map_groups(rows, track.piece, BY_TIME, kernel, schema(_MATRIX))
     return checkpoint(map_groups(blocks, ["activity_id"], [BLOCK], _chain_blocks, schema(_ENTRY)))
 
 

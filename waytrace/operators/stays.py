@@ -32,7 +32,8 @@ _RUN_SCHEMA = (
 def stay_points(points: DataFrame, radius_km: float = 0.2, min_seconds: int = 1200) -> DataFrame:
     """One row per run that keeps within ``radius_km`` of its anchor for ``min_seconds``."""
     kernel = partial(_runs, radius_km, min_seconds)
-    track = usable_tracks(points, BY_TIME).with_columns(second=to_epoch("date_time"), weight=F.lit(1))
+    track = usable_tracks(points, BY_TIME)
+    track = track.with_columns(second=to_epoch("date_time"), weight=F.lit(1))
     runs = _find_runs(track.whole_groups().withColumn(BLOCK, F.lit(0).cast("bigint")), kernel)
     runs = runs.drop(BLOCK)
     if track.is_cut:
@@ -55,7 +56,7 @@ def _runs_across_blocks(track: Sequences, kernel: Kernel) -> DataFrame:
     blocks whose inheritance changed are scanned again, until none does. That fixed point equals
     the sequential result. It comes quickly, as chains of anchors merge at any pause or long step.
     """
-    runs = checkpoint(_find_runs(track.frame, kernel).withColumn("heir_of", F.lit(None).cast("bigint")))
+    runs = checkpoint(_find_runs(track.frame, kernel).selectExpr("*", "bigint(NULL) AS heir_of"))
     while True:
         stale = checkpoint(_stale_blocks(runs))
         n_stale = stale.count()

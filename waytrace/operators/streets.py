@@ -44,7 +44,7 @@ _TILE = ["tile_x", "tile_y"]
 
 @dataclass(frozen=True)
 class StreetNetwork:
-    """``streets`` with their ends, length and traffic; ``junctions``; and each street's ``course``."""
+    """Streets with their ends, length and traffic; junctions; and the cells along each street."""
 
     streets: DataFrame
     junctions: DataFrame
@@ -62,7 +62,8 @@ def infer_network(
     forks, chains = (lines.where(F.col("is_junction") == kind) for kind in (True, False))
     parts = connected_components(touching_cells(forks).union(touching_cells(chains)))
     totals = {"part": (F.min, "node"), "n_cells": (F.sum, F.lit(1))}
-    cells = checkpoint(with_group_totals(lines.join(parts, "node"), ["component"], ["node"], **totals))
+    cells = with_group_totals(lines.join(parts, "node"), ["component"], ["node"], **totals)
+    cells = checkpoint(cells)
     street_cells = cells.where("NOT is_junction").selectExpr("node", "part AS street_id", "n_cells")
     junctions = (
         cells.where("is_junction")
@@ -81,7 +82,7 @@ def infer_network(
 
 
 def _passages(activities: DataFrame, points: DataFrame) -> DataFrame:
-    """``activity_id, node, kmh``: the cells that each trip is drawn through, and its speed there."""
+    """``activity_id, node, kmh``: the cells that each trip is drawn through, and its speeds."""
     (y0, y1), (x0, x1) = (
         (F.col(f"previous.{name}") / STREET_CELL_DEGREES, F.col(name) / STREET_CELL_DEGREES)
         for name in POSITION
@@ -149,7 +150,7 @@ def _ends_and_lengths(street_cells: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _traffic(street_cells: DataFrame, passages: DataFrame, activities: DataFrame) -> DataFrame:
-    corridors = _with_surroundings(street_cells).selectExpr("street_id", "n_cells", "nearby AS node")
+    corridors = _with_surroundings(street_cells).selectExpr("street_id", "n_cells", "nearby node")
     trips = (
         passages.join(corridors.distinct(), "node")
         .groupBy("street_id", "n_cells", "activity_id")

@@ -69,7 +69,7 @@ def rise(earlier: Column, later: Column) -> Column:
 
 
 def track_totals(points: DataFrame) -> DataFrame:
-    """Per ``activity_id``: ``n_points`` (usable), ``distance_km``, ``max_kmh``, ``altitude_gain``."""
+    """Per activity: usable ``n_points``, ``distance_km``, ``max_kmh`` and ``altitude_gain``."""
     measured = with_steps_and_rises(tracks(points, BY_ID, [*FIX, "altitude"])).rows()
     return measured.groupBy("activity_id").agg(
         F.count("fix").alias("n_points"),

@@ -72,7 +72,8 @@ WITH {_judged_files()}
 SELECT user_id, source_file, NULL::BIGINT AS line_no, verdict AS reason
 FROM judged WHERE verdict IS NOT NULL
 UNION ALL
-SELECT user_id, source_file, line_no, reason FROM data_lines JOIN judged USING (user_id, source_file)
+SELECT user_id, source_file, line_no, reason
+FROM data_lines JOIN judged USING (user_id, source_file)
 WHERE verdict IS NULL AND reason IS NOT NULL
 UNION ALL
 SELECT user_id, 'labels.txt', line_no, 'bad_label'

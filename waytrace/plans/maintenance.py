@@ -33,6 +33,14 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return store.read(store.describe(table))
 
 
+def run_sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
+    """Run a SQL query in which the store's tables are views under their names."""
+    store = Store(spark, source)
+    for name in store.table_names():
+        store.read(store.describe(name)).createOrReplaceTempView(name)
+    return spark.sql(statement)
+
+
 def drop_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Take one table out of the store and describe those that remain."""
     Store(spark, source).drop(table)
@@ -77,7 +85,8 @@ def remove_reloaded_activities(
 ) -> DataFrame:
     """Keep one copy of each activity whose file was loaded more than once."""
     store = Store.for_change(spark, source, target)
-    return _apply(store, maintenance.remove_reloaded(store.read(ACTIVITIES), store.read(TRACKPOINTS)))
+    repair = maintenance.remove_reloaded(store.read(ACTIVITIES), store.read(TRACKPOINTS))
+    return _apply(store, repair)
 
 
 def backfill_modes(

@@ -13,7 +13,8 @@ from waytrace.sources.store import read_tables
 
 def analysis_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Answer all twelve standing questions and save them as ``<target>/report``."""
-    return save_result(questions.report(*read_tables(spark, source, *CORE_TABLES)), target, "report")
+    report = questions.report(*read_tables(spark, source, *CORE_TABLES))
+    return save_result(report, target, "report")
 
 
 def table_counts(spark: SparkSession, source: str) -> DataFrame:

@@ -42,13 +42,14 @@ def decode_points(spark: SparkSession, source: str, target: str | None = None) -
 
 def read_labels(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Save all label lines as the typed table ``<target>/labels``, marking malformed ones."""
-    return save_result(parsing.parse_labels(Delivery(spark, source).label_lines()), target, "labels")
+    parsed = parsing.parse_labels(Delivery(spark, source).label_lines())
+    return save_result(parsed, target, "labels")
 
 
 def user_point_cloud(
     spark: SparkSession, source: str, target: str | None = None, user_id: str = "128"
 ) -> DataFrame:
-    """Save one user's raw positions as ``<target>/point_cloud``, for a plot coloured by altitude."""
+    """Save one user's raw positions as ``<target>/point_cloud``, for a plot of their altitudes."""
     cloud = track_files.point_cloud(Delivery(spark, source, user_id).track_lines())
     return save_result(cloud, target, "point_cloud")
 

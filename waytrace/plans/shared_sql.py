@@ -53,7 +53,8 @@ RISES = """rises AS (
     SELECT activity_id, CASE WHEN change < 0 THEN 0 ELSE change END AS rise
     FROM (
         SELECT activity_id,
-               altitude::BIGINT - lag(altitude) OVER (PARTITION BY activity_id ORDER BY id) AS change
+               altitude::BIGINT - lag(altitude) OVER (PARTITION BY activity_id ORDER BY id)
+                   AS change
         FROM trackpoints WHERE altitude > -777
     )
 )"""

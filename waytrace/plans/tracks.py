@@ -67,8 +67,10 @@ def stay_points(
 def export_track_geometries(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Export the activities as GeoJSON lines to ``<target>/tracks`` and read their vertices back."""
+    """Export the activities as GeoJSON lines to ``<target>/tracks``; read their vertices back."""
     path = f"{target or scratch.new_folder(spark, 'export')}/tracks"
-    tables = read_tables(spark, source, ACTIVITIES, TRACKPOINTS)
-    geojson.write_features(geometries.line_pieces(*tables), path)
+    whole, pieces = geometries.track_lines(*read_tables(spark, source, ACTIVITIES, TRACKPOINTS))
+    geojson.write_features(whole, path)
+    if pieces is not None:
+        geojson.append_long_features(pieces, path)
     return geojson.read_vertices(spark, path)

@@ -73,7 +73,8 @@ WITH {_DISTINCT_SECONDS}, ticks AS (
 SELECT activity_id, date_time, latitude, longitude, false AS interpolated
 FROM neighboured WHERE second(date_time) = 0
 UNION ALL
-SELECT activity_id, tick, lat, lon - CASE WHEN abs(lon) > 180 THEN sign(lon) * 360.0 ELSE 0 END, true
+SELECT activity_id, tick, lat,
+       lon - CASE WHEN abs(lon) > 180 THEN sign(lon) * 360.0 ELSE 0 END, true
 FROM moved
 """
 

@@ -84,12 +84,14 @@ FROM (
 WEEKLY_RHYTHM = f"""
 SELECT lower(transportation_mode) AS transportation_mode, isodow(clock)::INTEGER AS weekday,
        hour(clock)::INTEGER AS hour,
-       sum({seconds("greatest(start_date_time, clock)", "least(end_date_time, clock + to_hours(1))")})
+       sum({seconds("greatest(start_date_time, clock)", "least(end_date_time, clock_end)")})
            ::BIGINT AS recorded_seconds,
        count(DISTINCT id) AS n_activities
 FROM (
-    SELECT *, unnest(range(date_trunc('hour', start_date_time), end_date_time, to_hours(1))) AS clock
-    FROM activities WHERE start_date_time < end_date_time
+    SELECT *, clock + to_hours(1) AS clock_end
+    FROM activities,
+         unnest(range(date_trunc('hour', start_date_time), end_date_time, to_hours(1))) hours(clock)
+    WHERE start_date_time < end_date_time
 )
 GROUP BY 1, 2, 3
 """

@@ -71,7 +71,9 @@ def _gathered(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[Arra
         yield {name: table[name].to_numpy() for name in table.schema.names}
 
 
-def _whole_groups(batches: Iterator[Arrays], keys: list[str]) -> Iterator[tuple[Arrays, np.ndarray]]:
+def _whole_groups(
+    batches: Iterator[Arrays], keys: list[str]
+) -> Iterator[tuple[Arrays, np.ndarray]]:
     """Hold back the last group of each batch, since the next batch may continue it."""
     held = None
     for columns in batches:

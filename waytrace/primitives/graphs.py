@@ -1,6 +1,6 @@
 """Graph algorithms on tables of links, with the columns ``source`` and ``target``.
 
-Each iteration ends in a checkpoint, so plans stay short and a lost executor costs one iteration.
+Iterations end in checkpoints, so plans stay short and a lost executor costs little work.
 """
 
 from __future__ import annotations
@@ -11,13 +11,18 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waytrace.primitives.batches import Arrays, map_groups, take
+from waytrace.primitives.groups import with_group_totals
 from waytrace.primitives.sizing import broadcast_if_small, max_group_rows
 from waytrace.sources.scratch import checkpoint
 
+# PageRank's extra node, far below any real one.
+_POOL = -(2**62)
+_ITERATIONS_PER_QUERY = 5
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every linked node, ignoring the direction of the links.
@@ -96,32 +101,46 @@ def _find_roots(links: Arrays, _: np.ndarray) -> Arrays:
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``node, score``: PageRank over links with a ``weight``, starting from equal scores.
 
-    Every node must be the target of some link; a link of weight 0 to itself will do. A node
-    without outgoing weight spreads its score evenly over all nodes.
+    Nodes are bigints, and each must be the target of some link; a link of weight 0 to itself will
+    do. A node without outgoing weight spreads its score evenly over all nodes.
+
+    A score is what a node ``received`` along links plus an even share of all that nobody did. That
+    share would need a global sum between iterations. Instead a *pool* node receives a copy of every
+    transfer, and sends each node what the even shares of its sources amount to. So an iteration is
+    one join and one aggregation, and several run as one query.
     """
+    if iterations < 1:
+        raise ValueError("PageRank needs at least one iteration")
     links = checkpoint(links)
     n_links, n_nodes = links.agg(F.count("*"), F.count_distinct("target")).first()
-    scores = links.select(F.col("target").alias("node")).distinct()
-    scores = scores.withColumn("score", F.lit(1 / max(n_nodes, 1)))
-    if not n_nodes:
-        return scores
-
-    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = F.coalesce(damping * F.try_divide("weight", "outgoing"), F.lit(0.0))
-    shares = links.join(broadcast_if_small(checkpoint(outgoing), n_nodes), "source").select(
-        F.col("source").alias("node"), "target", share.alias("share")
+    # The pool links to every node, so it sends under many names.
+    n_names = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = checkpoint(
+        with_group_totals(links, ["source"], ["target"], outgoing=(F.sum, "weight"))
+        .cube("source", "target")
+        .agg(F.zeroifnull(F.sum(damping * F.try_divide("weight", "outgoing"))).alias("share"))
+        .selectExpr(
+            f"coalesce(source, {_POOL} + pmod(xxhash64(target), {n_names})) AS sender",
+            f"coalesce(target, {_POOL}) AS node",
+            "share",
+        )
     )
-    shares = broadcast_if_small(checkpoint(shares), n_links)
-    node, inflow = F.expr("target AS node"), F.expr("sum(score * share) AS score")
-    total = F.expr("sum(score) AS total")
-    for _ in range(iterations):
-        passed = Observation()
-        received = scores.join(shares, "node").groupBy(node).agg(inflow).observe(passed, total)
-        received = checkpoint(received)
-        # Whatever did not travel along a link is what all nodes share.
-        rest = (1 - passed.get["total"]) / n_nodes
-        scores = received.selectExpr("node", f"score + {rest}D AS score")
-    return scores
+    shares = broadcast_if_small(shares, n_links + 2 * n_nodes + 1)
+
+    state = links.sparkSession.range(_POOL, _POOL + 1, 1, 1).selectExpr("id node", "0D received")
+    for iteration in range(1, iterations + 1):
+        sent = state.selectExpr(
+            f"explode(sequence(node, node + if(node = {_POOL}, {n_names - 1}, 0))) AS sender",
+            f"if(node = {_POOL}, try_divide(1 - received, {n_nodes}), received) AS amount",
+        )
+        transfers = sent.join(shares, "sender").groupBy("node")
+        state = transfers.agg(F.expr("sum(amount * share) AS received"))
+        if iteration % _ITERATIONS_PER_QUERY == 0 or iteration == iterations:
+            state = checkpoint(state)
+    pool = state.where(F.col("node") == _POOL).first()
+    even_share = (1 - pool.received) / n_nodes if pool else 0.0
+    scores = state.select("node", (F.col("received") + even_share).alias("score"))
+    return scores.where(F.col("node") != _POOL)
 
 
 def shortest_paths(links: DataFrame, origin: int, district: Callable[[str], Column]) -> DataFrame:

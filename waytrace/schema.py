@@ -44,7 +44,8 @@ class Table:
         return self.schema.fieldNames()
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        return spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
+        null_row = spark.range(1).select(F.lit(None).cast(self.schema).alias("row"))
+        return null_row.select("row.*").limit(0)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Put ``rows`` into this table's column order and types, or refuse them.

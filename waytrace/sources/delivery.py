@@ -21,6 +21,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waytrace.primitives.sizing import broadcast_if_small
 from waytrace.schema import LABEL_LINES, LABELED_IDS, TRACK_LINES, Table
 from waytrace.sources import files, scratch
 from waytrace.sources.store import Store
@@ -95,8 +96,8 @@ class Delivery:
             found = reader.load(files.literal_glob(folder), format="binaryFile")
             small = found.where(F.col("length") <= self._whole_file_bytes)
             lines = [_whole_file_lines(small, self._data_folder)]
-            if found.where(F.col("length") > self._whole_file_bytes).count():
-                is_large = F.col("_metadata.file_size") > self._whole_file_bytes
+            is_large = F.col("_metadata.file_size") > self._whole_file_bytes
+            if not found.where(is_large).isEmpty():
                 large = reader.text(files.literal_glob(folder)).where(is_large)
                 lines.append(numbered_lines(large, self._data_folder))
         return lines
@@ -104,11 +105,13 @@ class Delivery:
 
 def _whole_file_lines(binary_files: DataFrame, data_folder: str) -> DataFrame:
     """Numbered lines of files that are read as one value each. Lines end in LF, CRLF or CR."""
-    texts = scratch.checkpoint(binary_files.select("_metadata.file_path", "content"))
+    texts = _with_owner(binary_files.select("_metadata.file_path", "content"), data_folder)
+    texts = scratch.checkpoint(texts.drop("file_path"))
+    text = r"replace(replace(string(content), '\r\n', '\n'), '\r', '\n')"
     lines = "slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))"
     return (
-        _with_owner(texts, data_folder)
-        .selectExpr("user_id", "file_name", r"split(string(content), '\r\n?|\n') AS pieces")
+        texts.where(F.isnotnull("file_name"))
+        .selectExpr("user_id", "file_name", rf"split({text}, '\n') AS pieces")
         .selectExpr("user_id", "file_name", f"posexplode({lines}) AS (index, line)")
         .selectExpr("user_id", "file_name", "index + 1L AS line_no", "line")
     )
@@ -134,33 +137,33 @@ def numbered_lines(text_lines: DataFrame, data_folder: str) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
         .select(*split, (F.sum("n_lines").over(so_far) - F.col("last_serial")).alias("shift"))
     )
+    shifts = scratch.checkpoint(_with_owner(shifts, data_folder)).where(F.isnotnull("file_name"))
     return (
-        lines.join(scratch.checkpoint(_with_owner(shifts, data_folder)), split)
+        lines.join(broadcast_if_small(shifts, shifts.count()), split)
         .withColumn("line_no", F.col("serial") + F.col("shift"))
         .select(TRACK_LINES.columns)
     )
 
 
 def _with_owner(rows: DataFrame, data_folder: str) -> DataFrame:
-    """Add ``user_id`` and ``file_name`` from ``file_path``; drop files outside the layout."""
+    """Add ``user_id`` and ``file_name`` from ``file_path``; the name is null outside the layout."""
     depth = len([name for name in data_folder.split("/") if name])
     # The path is percent-encoded, but a plus sign in it is a plus sign.
     path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    names = F.slice(F.split(path, "/+"), depth + 1, 4)
     user_id, second, third, deeper = (F.get("names", index) for index in range(4))
     is_label = (second == LABEL_FILE) & third.isNull()
     is_track = (second == TRACK_FOLDER) & third.endswith(TRACK_SUFFIX) & deeper.isNull()
     return (
-        rows.withColumn("names", names)
-        .where(is_label | is_track)
-        .withColumns({"user_id": user_id, "file_name": F.coalesce(third, second)})
+        rows.withColumn("names", F.slice(F.split(path, "/+"), depth + 1, 4))
+        .withColumn("user_id", user_id)
+        .withColumn("file_name", F.when(is_label, second).when(is_track, third))
         .drop("names")
     )
 
 
 @contextmanager
 def _small_file_settings(spark: SparkSession) -> Iterator[None]:
-    """Suit listing and reading to many small files, where the session has no settings of its own."""
+    """Suit listing and reading to many small files, unless the session has its own settings."""
     wanted = {**_SMALL_FILE_SETTINGS, _LISTING_TASKS: spark.sparkContext.defaultParallelism}
     unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:

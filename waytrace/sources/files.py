@@ -23,11 +23,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _resolve(spark, path)
-    system.mkdirs(location)
-
-
 def matching_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in ``folder`` that match a glob pattern; none if the folder is absent."""
     system, location = _resolve(spark, f"{literal_glob(folder)}/{pattern}")

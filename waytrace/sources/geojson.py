@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waytrace.sources import files
@@ -13,41 +13,51 @@ FEATURE_SCHEMA = (
     "geometry struct<type: string, coordinates: array<array<double>>>"
 )
 
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+
 # `monotonically_increasing_id` counts the rows of a task in its lowest 33 bits.
 _ROW_IN_TASK = 2**33 - 1
 
 
-def write_features(pieces: DataFrame, path: str) -> None:
-    """Write features, given as consecutive pieces, to the new folder ``path``.
+def write_features(lines: DataFrame, path: str) -> None:
+    """Write rows of ``properties`` and ``coordinates`` as features to the new folder ``path``."""
+    geometry = F.struct(F.lit("LineString").alias("type"), "coordinates").alias("geometry")
+    feature = F.struct(F.lit("Feature").alias("type"), "properties", geometry)
+    lines.select(F.to_json(feature, _KEEP_NULLS)).write.text(path)
+
 
-    A piece has the struct ``properties``, a ``piece_no``, ``is_first``, ``is_last`` and an array of
-    ``coordinates``. The pieces of a feature go to the same file one after the other, separated by
-    a blank, so a line of any length is written without ever being held in memory.
+def append_long_features(pieces: DataFrame, path: str) -> None:
+    """Add features that are too long for one value, given as rows with a ``piece_no`` each.
+
+    A line cannot span files, so one task has to write it. The pieces are turned into text in
+    parallel and only streamed through that task, as records that a blank separates.
     """
-    properties = F.to_json("properties", {"ignoreNullFields": "false"})
+    texts = pieces.select(
+        "properties.activity_id",
+        "piece_no",
+        F.to_json("properties", _KEEP_NULLS).alias("properties"),
+        F.regexp_replace(F.to_json("coordinates"), r"\A\[|\]\z", "").alias("positions"),
+    )
+    line = Window.partitionBy("activity_id").orderBy("piece_no")
     opening = F.concat(
+        F.when(F.col("opens_file"), "").otherwise("\n"),
         F.lit('{"type":"Feature","properties":'),
-        properties,
+        "properties",
         F.lit(',"geometry":{"type":"LineString","coordinates":['),
     )
-    positions = F.col("json").substr(F.lit(2), F.length("json") - 2)
-    text = F.concat(
-        F.when(F.col("is_first"), opening).otherwise(","),
-        positions,
-        F.when(F.col("is_last"), "]}}").otherwise(""),
+    record = F.concat(
+        F.when(F.isnull("piece_before"), opening).otherwise(","),
+        "positions",
+        F.when(F.isnull("piece_after"), "]}}").otherwise(""),
     )
-    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
-    line_break = F.when(~F.col("opens_file") & F.col("is_first"), "\n").otherwise("")
-    (
-        pieces.withColumn("json", F.to_json("coordinates"))
-        .select("properties.activity_id", "piece_no", "is_first", text.alias("text"))
-        .repartition("activity_id")
+    records = (
+        texts.withColumn("piece_before", F.lag("piece_no").over(line))
+        .withColumn("piece_after", F.lead("piece_no").over(line))
         .sortWithinPartitions("activity_id", "piece_no")
-        .withColumn("opens_file", opens_file)
-        .select(F.concat(line_break, "text"))
-        .write.option("maxRecordsPerFile", 0)
-        .text(path, lineSep=" ")
+        .withColumn("opens_file", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0)
+        .select(record)
     )
+    records.write.mode("append").option("maxRecordsPerFile", 0).text(path, lineSep=" ")
 
 
 def read_vertices(spark: SparkSession, path: str) -> DataFrame:

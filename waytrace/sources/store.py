@@ -110,7 +110,10 @@ class Store:
         return self.read(table) if self.has(table) else table.empty(self.spark)
 
     def unused_parts(self) -> list[str]:
-        """Folders this version does not read: replaced rows and the remains of stopped jobs."""
+        """Folders that this version does not read: replaced rows and the remains of stopped jobs.
+
+        Earlier versions, and copies that were made of them, may still read the replaced ones.
+        """
         prefix = f"{self.root}/parts/"
         paths = [path for name in self.table_names() for path in self.paths(name)]
         used = {path.removeprefix(prefix).split("/")[0] for path in paths}

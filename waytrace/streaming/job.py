@@ -62,7 +62,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def run(self, landing: str, every: str | None = None, max_files: int | None = None) -> DataFrame:
+    def run(
+        self, landing: str, every: str | None = None, max_files: int | None = None
+    ) -> DataFrame:
         """Start the stream, wait until it ends, and return the result."""
         self.start(landing, every, max_files).awaitTermination()
         return self.result()

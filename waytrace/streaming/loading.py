@@ -58,7 +58,8 @@ class LoadPackedFiles(StreamJob):
         self._last_ids = {self.store.version + 1: intake.last_ids}
 
     def result(self) -> DataFrame:
-        return maintenance.activity_inventory(*map(self.store.read_or_empty, (ACTIVITIES, TRACKPOINTS)))
+        activities, points = map(self.store.read_or_empty, (ACTIVITIES, TRACKPOINTS))
+        return maintenance.activity_inventory(activities, points)
 
 
 class LoadLooseFiles(LoadPackedFiles):

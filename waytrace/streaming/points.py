@@ -102,7 +102,7 @@ class GapAlerts(StreamJob):
     reads = TRACKPOINTS
 
     def apply(self, batch: DataFrame, changes: Changes) -> None:
-        points = batch.select("id", "activity_id", F.col("id").alias("point_id"), "date_time").dropna()
+        points = batch.selectExpr("id", "activity_id", "id AS point_id", "date_time").dropna()
         remembered = LAST_TIMES.read(self.store, among=_activities_of(points))
         jump = seconds_between("previous.date_time", "date_time")
         alerts = (
@@ -151,7 +151,8 @@ class ScreenPoints(StreamJob):
             .scan(latest_before=before("max", "date_time"), latest=overall("max", "date_time"))
             .reordered([*FIX, "id"])
             .with_previous(*FIX)
-            .with_columns(status=status, recent=seconds_between("date_time", "latest") < GAP_SECONDS)
+            .with_columns(status=status)
+            .with_columns(recent=seconds_between("date_time", "latest") < GAP_SECONDS)
             .rows()
             .select(*QUARANTINED_POINTS.columns, "recent")
         )

@@ -43,7 +43,8 @@ class RecordingSessions(StreamJob):
     def apply(self, batch: DataFrame, changes: Changes) -> None:
         arrived = checkpoint(self._spans(batch))
         reopened = checkpoint(SESSION_SHARES.read(self.store, among=self._sessions_near(arrived)))
-        shares = checkpoint(_merge(union_all([arrived, reopened.withColumn("stored", F.lit(True))])))
+        spans = union_all([arrived, reopened.withColumn("stored", F.lit(True))])
+        shares = checkpoint(_merge(spans))
         sessions = shares.groupBy(*SESSIONS.key).agg(
             F.max("session_end").alias("session_end"),
             F.sum("n_points").alias("n_points"),
@@ -56,7 +57,7 @@ class RecordingSessions(StreamJob):
         return SESSIONS.read(self.store)
 
     def _spans(self, points: DataFrame) -> DataFrame:
-        """One row per activity and gap-long period: the points within one always share a session."""
+        """One row per activity and gap-long period, whose points always share a session."""
         spans = (
             points.where(F.isnotnull("date_time"))
             .groupBy("activity_id", F.floor(to_epoch("date_time") / GAP_SECONDS))
@@ -69,7 +70,7 @@ class RecordingSessions(StreamJob):
         return with_owner(spans, self._activities).select(SESSION_SHARES.table.columns)
 
     def _sessions_near(self, arrived: DataFrame) -> DataFrame:
-        """The keys of the stored sessions within a gap of the time that each user's batch covers."""
+        """The keys of the stored sessions within a gap of the time that a user's batch covers."""
         covered = arrived.groupBy("user_id").agg(
             F.min("session_start").alias("earliest"), F.max("session_end").alias("latest")
         )

@@ -56,7 +56,9 @@ class Changes:
     def append(self, table: Table, rows: DataFrame | Part) -> None:
         self._append[table] = rows
 
-    def upsert(self, table: KeyedTable, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+    def upsert(
+        self, table: KeyedTable, rows: DataFrame, replacing: DataFrame | None = None
+    ) -> None:
         """Set the rows of these keys, after deleting the keys in ``replacing``."""
         entries = [rows.select(table.table.columns).withColumn("deleted", F.lit(False))]
         if replacing is not None:
