@@ -21,6 +21,7 @@ from waytrace.primitives.sizing import broadcast_if_small
 from waytrace.sources.scratch import checkpoint
 
 USER = ["user_id"]
+RECORDED_SPAN = ["user_id", *BOUNDS]
 
 # Points find their stretch of the timeline through periods of these lengths: 17 minutes, 12 days.
 _PERIOD_SECONDS = (2**10, 2**20)
@@ -29,15 +30,21 @@ _PERIOD_SECONDS = (2**10, 2**20)
 def exact_modes(labels: DataFrame) -> DataFrame:
     """One mode per user, start and end.
 
-    Many copies of one recording make a hot key in joins with this table. Spark splits such a key
-    only if neither side comes straight out of an aggregation, hence the checkpoint.
+    Many copies of one recording make a hot key in a join with this table. Checkpoint it first:
+    Spark splits such a key only if neither side comes straight out of an aggregation.
     """
-    return checkpoint(labels.groupBy("user_id", *BOUNDS).agg(F.min_by(MODE, "line_no").alias(MODE)))
+    return labels.groupBy(RECORDED_SPAN).agg(F.min_by(MODE, "line_no").alias(MODE))
+
+
+def with_exact_mode(rows: DataFrame, labels: DataFrame, name: str = MODE) -> DataFrame:
+    """Add the mode of the label with exactly the row's user, start and end; null without one."""
+    modes = checkpoint(exact_modes(labels)).withColumnRenamed(MODE, name)
+    return rows.join(modes, RECORDED_SPAN, "left")
 
 
 def match_exactly(files: DataFrame, labels: DataFrame) -> DataFrame:
     """The files that start and end exactly when one of their user's labels does, with its mode."""
-    return files.join(exact_modes(labels), ["user_id", *BOUNDS]).select(*FILE, *BOUNDS, MODE)
+    return with_exact_mode(files, labels).where(F.isnotnull(MODE)).select(*FILE, *BOUNDS, MODE)
 
 
 def label_timeline(labels: DataFrame) -> DataFrame:
@@ -172,7 +179,7 @@ def coverage(
 ) -> DataFrame:
     """Per user: the stored flag, the id list, and the labels, files and exactly matched files."""
     labels = sound_labels(label_lines)
-    files = track_bounds(track_lines).join(exact_modes(labels), ["user_id", *BOUNDS], "left")
+    files = with_exact_mode(track_bounds(track_lines), labels)
     mentions = union_all(
         [
             users.withColumnRenamed("id", "user_id"),

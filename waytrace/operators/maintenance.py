@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waytrace.functions.conventions import MODE
-from waytrace.operators.labels import exact_modes
+from waytrace.operators.labels import with_exact_mode
 from waytrace.operators.parsing import BOUNDS, FILE
 from waytrace.operators.track_files import MAX_POINTS
 from waytrace.operators.tracks import per_activity
 from waytrace.primitives.groups import union_all, with_group_totals
-from waytrace.primitives.sizing import broadcast_if_small
+from waytrace.primitives.sizing import broadcast_if_small, lookup_table
 from waytrace.schema import ACTIVITIES, TRACKPOINTS, USERS, Table
 from waytrace.sources.scratch import checkpoint
 
@@ -145,9 +145,9 @@ def purge(
     A target that has no row of its own still takes its dependants with it. The log has one row per
     removed row, whose ``cause`` says whether it was ``requested`` or went by ``cascade``.
     """
-    user_ids = _key_set(requests.select("user_id").dropna().distinct())
+    user_ids = lookup_table(requests.select("user_id").dropna().distinct())
     of_users = activities.join(user_ids, "user_id", "left_semi").select("id", F.lit(False))
-    activity_ids = _key_set(
+    activity_ids = lookup_table(
         requests.select("activity_id", F.lit(True).alias("requested"))
         .dropna()
         .union(of_users)
@@ -195,9 +195,8 @@ def backfill_modes(activities: DataFrame, labels: DataFrame) -> Repair:
 
     The log has every activity, its mode afterwards and whether that was ``updated``.
     """
-    late = exact_modes(labels).withColumnRenamed(MODE, "late_mode")
     merged = checkpoint(
-        activities.join(late, ["user_id", *BOUNDS], "left").withColumns(
+        with_exact_mode(activities, labels, "late_mode").withColumns(
             {
                 "updated": F.isnull(MODE) & F.isnotnull("late_mode"),
                 MODE: F.coalesce(MODE, "late_mode"),
@@ -228,12 +227,6 @@ def _foreign_key_faults(children: DataFrame, column: str, parents: DataFrame) ->
     )
 
 
-def _key_set(keys: DataFrame) -> DataFrame:
-    """Keys that several joins use: computed once, and broadcast if there are few enough."""
-    keys = checkpoint(keys)
-    return broadcast_if_small(keys, keys.count())
-
-
 def _purge_log_row(table: Table, requested: Column) -> list[Column]:
     return [
         F.lit(table.name).alias("table_name"),

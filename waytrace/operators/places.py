@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from waytrace.functions.geo import CELL, KM_PER_DEGREE, coordinates, km_from, position
 from waytrace.operators.tracks import BY_ID, POSITION, track_ends, with_activity
-from waytrace.primitives.sizing import broadcast_if_small
+from waytrace.primitives.sizing import broadcast_if_small, lookup_table
 from waytrace.sources.scratch import checkpoint
 
 # A box is indexed in the finest grid, of sides 0.005 * 32**level degrees, in which it is at most
@@ -140,8 +140,7 @@ def _candidate_places(cells: DataFrame, places: DataFrame) -> DataFrame:
             .where(F.col("km") <= F.col("closest_km") + diameter_km)
             .select(*CELL, "centre", "place_id")
         )
-    candidates = checkpoint(candidates)
-    return broadcast_if_small(candidates, candidates.count())
+    return lookup_table(candidates)
 
 
 def _cell(degrees: Column) -> Column:

@@ -17,7 +17,7 @@ from waytrace.functions.geo import coordinates
 from waytrace.operators.tracks import BY_ID, POSITION, usable_tracks
 from waytrace.primitives.batches import Arrays, Kernel, group_ends, map_groups, take
 from waytrace.primitives.sequences import Sequences, running_count
-from waytrace.primitives.sizing import broadcast_if_small, max_group_rows
+from waytrace.primitives.sizing import lookup_table, max_group_rows
 from waytrace.sources.scratch import checkpoint
 
 _COLUMNS = ["id", "activity_id", *POSITION]
@@ -44,10 +44,10 @@ def _simplify_long(track: Sequences, tolerance: float, kernel: Kernel) -> DataFr
         first, last, own = (
             F.floor(F.col(name) / limit) for name in ("start.position", "end.position", "position")
         )
-        stretches = checkpoint(spans.withColumn("stretch", F.explode(F.sequence(first, last))))
+        stretches = lookup_table(spans.withColumn("stretch", F.explode(F.sequence(first, last))))
         return (
             points.withColumn("stretch", own)
-            .join(broadcast_if_small(stretches, stretches.count()), ["activity_id", "stretch"])
+            .join(stretches, ["activity_id", "stretch"])
             .where(F.col("position").between(F.col("start.position"), F.col("end.position")))
         )
 

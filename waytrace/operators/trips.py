@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waytrace.functions.conventions import MODE, duration_seconds, mode, runs_forward
+from waytrace.functions.geo import EARTH_RADIUS_KM, coordinates, grid_cell
 from waytrace.functions.times import HOUR, seconds_between, speed_kmh, to_epoch, whole_hours
 from waytrace.operators.parsing import BOUNDS
-from waytrace.operators.tracks import per_activity, track_lengths, track_totals, with_owner
+from waytrace.operators.tracks import (
+    POSITION,
+    per_activity,
+    track_lengths,
+    track_totals,
+    trip_ends,
+    with_owner,
+)
 from waytrace.primitives.groups import most_frequent
 from waytrace.primitives.sequences import Sequences, after, before
+from waytrace.sources.scratch import checkpoint
 
 _HOURS_PER_WEEK = 168
 
@@ -86,6 +95,28 @@ def _regularity(activities: DataFrame) -> DataFrame:
     )
 
 
+def mobility_metrics(activities: DataFrame, points: DataFrame) -> DataFrame:
+    """Per user, how widely and how evenly their trips' starts and ends are spread.
+
+    ``gyration_km`` is the root mean square distance of the ends from their centre of mass, taken
+    in space so that it holds across the date line. ``entropy_bits`` is the entropy of their cells.
+    """
+    latitude, longitude = map(F.radians, coordinates())
+    axes = F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude)
+    gyration = EARTH_RADIUS_KM * F.sqrt(sum(map(F.var_pop, axes)))
+    ends = checkpoint(with_owner(trip_ends(points), activities).select("user_id", *POSITION))
+    spread = ends.groupBy("user_id").agg(gyration.alias("gyration_km"))
+    n_ends = F.sum("count")
+    entropy = F.log2(n_ends) - F.sum(F.col("count") * F.log2("count")) / n_ends
+    return (
+        ends.groupBy("user_id", *grid_cell())
+        .count()
+        .groupBy("user_id")
+        .agg(n_ends.alias("n_ends"), F.count("*").alias("n_cells"), entropy.alias("entropy_bits"))
+        .join(spread, "user_id")
+    )
+
+
 def monthly_mode_share(activities: DataFrame, points: DataFrame) -> DataFrame:
     """Per start month and mode: trips and kilometres, and their shares of the month's totals."""
     dated = activities.where(F.isnotnull(MODE) & F.isnotnull("start_date_time"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waytrace.operators import maintenance, parsing
+from waytrace.operators import maintenance, parsing, quality
 from waytrace.operators.maintenance import Repair
 from waytrace.operators.track_files import MAX_POINTS
 from waytrace.schema import ACTIVITIES, CORE_TABLES, PURGE_REQUESTS, TRACKPOINTS, USERS
@@ -71,6 +71,16 @@ def audit_activity_bounds(
     return maintenance.audit_activity_bounds(*tables, max_points)
 
 
+def recording_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Count each user's logger faults, to see whose recordings can be trusted."""
+    return quality.recording_quality(*read_tables(spark, source, ACTIVITIES, TRACKPOINTS))
+
+
+def mode_plausibility(spark: SparkSession, source: str) -> DataFrame:
+    """Check each activity's speeds against what its labelled mode can do."""
+    return quality.mode_plausibility(*read_tables(spark, source, ACTIVITIES, TRACKPOINTS))
+
+
 def purge_cascade(
     spark: SparkSession, source: str, target: str | None = None, requests_from: str | None = None
 ) -> DataFrame:

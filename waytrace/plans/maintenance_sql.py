@@ -1,6 +1,7 @@
 """The inspection and repair jobs in DuckDB SQL."""
 
-from waytrace.plans.shared_sql import LABELS
+from waytrace.operators.quality import TOP_SPEEDS
+from waytrace.plans.shared_sql import LABELS, steps
 
 USER_INVENTORY = """
 SELECT user_id, count(DISTINCT a.id) AS n_activities, count(p.id) AS n_points,
@@ -47,6 +48,29 @@ UNION ALL SELECT activity_id, 'start_differs' FROM seen WHERE s <> first_time
 UNION ALL SELECT activity_id, 'end_differs' FROM seen WHERE e <> last_time
 """
 
+RECORDING_QUALITY = f"""
+WITH {steps()}
+SELECT user_id, count(*) AS n_points, count(*) - count(s.id) AS n_unusable,
+       count(*) - count(*) FILTER (p.altitude > -777) AS n_without_altitude,
+       count(*) FILTER (secs = 0) AS n_same_second, count(*) FILTER (secs < 0) AS n_back_in_time,
+       count(*) FILTER (secs >= 360) AS n_gaps,
+       count(*) FILTER (secs > 0 AND km * 3600 / secs > 300) AS n_jumps,
+       avg(secs) FILTER (secs BETWEEN 1 AND 359) AS mean_step_seconds
+FROM trackpoints p JOIN activities a ON a.id = p.activity_id LEFT JOIN steps s ON s.id = p.id
+GROUP BY user_id
+"""
+
+MODE_PLAUSIBILITY = f"""
+WITH {steps()}, limits(name, top_kmh) AS (VALUES {", ".join(map(str, TOP_SPEEDS.items()))})
+SELECT activity_id, user_id, name AS transportation_mode, top_kmh,
+       sum(secs * (km * 3600 / secs > top_kmh)::INTEGER) / sum(secs) AS share_too_fast,
+       share_too_fast > 0.5 AS doubtful
+FROM steps JOIN activities a ON a.id = activity_id
+JOIN limits ON name = lower(a.transportation_mode)
+WHERE secs BETWEEN 1 AND 359
+GROUP BY 1, 2, 3, 4
+"""
+
 PURGE_CASCADE = """
 WITH gone AS (
     SELECT id, EXISTS (SELECT 1 FROM purge_requests WHERE activity_id = id) AS requested

@@ -31,6 +31,11 @@ def user_profiles(spark: SparkSession, source: str) -> DataFrame:
     return trips.user_profiles(*read_tables(spark, source, *CORE_TABLES))
 
 
+def mobility_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """Measure each user's radius of gyration and the entropy of the places they go to."""
+    return trips.mobility_metrics(*read_tables(spark, source, ACTIVITIES, TRACKPOINTS))
+
+
 def monthly_mode_share(spark: SparkSession, source: str) -> DataFrame:
     """Give each mode's share of the trips and kilometres of every month."""
     return trips.monthly_mode_share(*read_tables(spark, source, ACTIVITIES, TRACKPOINTS))

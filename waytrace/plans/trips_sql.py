@@ -1,7 +1,7 @@
 """The travel statistics in DuckDB SQL."""
 
 from waytrace.plans.questions_sql import DOMINANT_MODE
-from waytrace.plans.shared_sql import RISES, km, seconds, steps
+from waytrace.plans.shared_sql import RISES, TRIP_ENDS, cell, km, seconds, steps
 
 YEARLY_TOTALS = f"""
 SELECT year(start_date_time)::INTEGER AS year, count(*) AS activity_count,
@@ -70,6 +70,24 @@ SELECT id AS user_id,
 FROM users LEFT JOIN ({DOMINANT_MODE}) m ON m.user_id = id
 """
 
+MOBILITY_METRICS = f"""
+WITH {TRIP_ENDS}, ends AS (
+    SELECT user_id, ({cell("longitude")}, {cell("latitude")}) AS place,
+           cos(radians(latitude)) * cos(radians(longitude)) AS x,
+           cos(radians(latitude)) * sin(radians(longitude)) AS y, sin(radians(latitude)) AS z
+    FROM trip_ends JOIN activities a ON a.id = activity_id WHERE user_id IS NOT NULL
+)
+SELECT user_id, count(*) AS n_ends, count(DISTINCT place) AS n_cells,
+       avg(-log2(part)) AS entropy_bits, 6371 * sqrt(avg(squared)) AS gyration_km
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY user_id, place) / count(*) OVER w AS part,
+           pow(x - avg(x) OVER w, 2) + pow(y - avg(y) OVER w, 2) + pow(z - avg(z) OVER w, 2)
+               AS squared
+    FROM ends WINDOW w AS (PARTITION BY user_id)
+)
+GROUP BY user_id
+"""
+
 MONTHLY_MODE_SHARE = f"""
 WITH {_TRIPS}
 SELECT *, activity_count / sum(activity_count) OVER (PARTITION BY month) AS activity_share,

@@ -139,10 +139,9 @@ class Sequences:
         return cls(whole.unionByName(cut), keys, order, _max_blocks(rows, n_rows, n_groups))
 
     @classmethod
-    def single(cls, rows: DataFrame, order: Sequence[str]) -> Sequences:
-        """All rows as one sequence, for running totals over a whole table."""
-        cut = _cut(rows, order)
-        return cls(cut, (), tuple(order), _max_blocks(rows, cut.count(), 1))
+    def single(cls, rows: DataFrame, order: Sequence[str], n_rows: int) -> Sequences:
+        """All ``n_rows`` rows as one sequence, for running totals over a whole table."""
+        return cls(_cut(rows, order), (), tuple(order), _max_blocks(rows, n_rows, 1))
 
     @property
     def is_cut(self) -> bool:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waytrace.sources.scratch import checkpoint
+
 MAX_GROUP_ROWS = "spark.waytrace.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.waytrace.maxBroadcastRows"
 
@@ -21,3 +23,9 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """
     limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, "500000"))
     return F.broadcast(rows) if n_rows <= limit else rows
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Checkpoint and count rows that are about to be joined, and broadcast them if they are few."""
+    rows = checkpoint(rows)
+    return broadcast_if_small(rows, rows.count())

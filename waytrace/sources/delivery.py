@@ -21,7 +21,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waytrace.primitives.sizing import broadcast_if_small
+from waytrace.primitives.sizing import lookup_table
 from waytrace.schema import LABEL_LINES, LABELED_IDS, TRACK_LINES, Table
 from waytrace.sources import files, scratch
 from waytrace.sources.store import Store
@@ -137,9 +137,9 @@ def numbered_lines(text_lines: DataFrame, data_folder: str) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
         .select(*split, (F.sum("n_lines").over(so_far) - F.col("last_serial")).alias("shift"))
     )
-    shifts = scratch.checkpoint(_with_owner(shifts, data_folder)).where(F.isnotnull("file_name"))
+    shifts = lookup_table(_with_owner(shifts, data_folder)).where(F.isnotnull("file_name"))
     return (
-        lines.join(broadcast_if_small(shifts, shifts.count()), split)
+        lines.join(shifts, split)
         .withColumn("line_no", F.col("serial") + F.col("shift"))
         .select(TRACK_LINES.columns)
     )

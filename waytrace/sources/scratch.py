@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waytrace.session import side_by_side
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -36,3 +38,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, keep them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_all(*frames: DataFrame) -> list[DataFrame]:
+    """Checkpoint independent frames at once."""
+    spark = frames[0].sparkSession
+    shared_folder(spark)
+    return side_by_side(spark, [rows.checkpoint for rows in frames])

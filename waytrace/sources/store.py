@@ -16,15 +16,15 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waytrace.schema import SchemaMismatch, Table
+from waytrace.session import side_by_side
 from waytrace.sources import files, scratch
 
 _PLAIN_SUFFIX = ".parquet"
@@ -180,14 +180,9 @@ class Store:
                 raise SchemaMismatch(f"{table.name} is stored as {stored}")
 
     def _stage_all(self, changes: Mapping[Table, DataFrame | Part]) -> dict[Table, Part]:
-        """Write the tables side by side, so that small ones do not leave the cluster idle."""
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                table: pool.submit(inheritable_thread_target(self.spark)(self.stage), table, rows)
-                for table, rows in changes.items()
-                if not isinstance(rows, Part)
-            }
-        return {**changes, **{table: write.result() for table, write in writes.items()}}
+        unwritten = [table for table, rows in changes.items() if not isinstance(rows, Part)]
+        parts = side_by_side(self.spark, [partial(self.stage, t, changes[t]) for t in unwritten])
+        return {**changes, **dict(zip(unwritten, parts))}
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:010d}.json"

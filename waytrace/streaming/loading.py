@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from waytrace.operators import ingest, maintenance, parsing
 from waytrace.operators.ingest import LastIds, LoadRules
-from waytrace.operators.labels import exact_modes
 from waytrace.schema import ACTIVITIES, REJECTS, TRACK_LINES, TRACKPOINTS, USERS
 from waytrace.sources.delivery import DATA_FOLDER, TRACK_SUFFIX, Delivery, numbered_lines
 from waytrace.streaming.job import StreamJob
@@ -35,7 +34,7 @@ class LoadPackedFiles(StreamJob):
         super().__init__(spark, target)
         self._rules = rules
         self._bad_labels = ingest.label_rejects(delivery.label_lines(), rules.strict)
-        self._modes = exact_modes(parsing.sound_labels(delivery.label_lines()))
+        self._labels = parsing.sound_labels(delivery.label_lines())
         known = self.store.read(USERS) if self.store.has(USERS) else users
         self.store.commit(replace={USERS: ingest.sync_users(known, delivery.labeled_ids())})
         self._last_ids = {}
@@ -50,7 +49,7 @@ class LoadPackedFiles(StreamJob):
             loaded, self.store.read_or_empty(TRACKPOINTS)
         )
         lines, users = self.track_lines(batch), self.store.read(USERS)
-        intake = ingest.take_in(lines, self._modes, users, loaded, last_ids, self._rules)
+        intake = ingest.take_in(lines, self._labels, users, loaded, last_ids, self._rules)
         rejects = intake.rejects.union(self._bad_labels)
         changes.append(ACTIVITIES, intake.activities)
         changes.append(TRACKPOINTS, intake.points)
