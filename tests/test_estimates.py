@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.support import query, rows
+from tests.support import plan_of, query, rows
 from waytrace.operators import grids
 from waytrace.plans import maps, maps_sql, networks, networks_sql
 
@@ -64,6 +64,10 @@ def test_sample_ignores_the_order_of_rows(spark, sample):
     assert rows(grids.sample_per_cell(points, 3)) == rows(grids.sample_per_cell(shuffled, 3))
 
 
+def test_sample_thins_crowded_cells_before_the_shuffle(spark, sample):
+    assert "50, Partial" in plan_of(maps.sample_points_for_plot(spark, sample))
+
+
 def test_similar_routes(spark, source):
     matches = defaultdict(dict)
     for activity_id, match_id, similarity in query(source, networks_sql.ROUTE_MATCHES)[1]:

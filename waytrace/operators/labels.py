@@ -2,7 +2,7 @@
 
 All functions take well-formed labels (``parsing.sound_labels``). Where several labels fit equally
 well, the one on the lowest line wins. Overlaps are resolved with ``primitives.intervals``, so a
-user whose labels all overlap costs no more than one whose labels never do.
+user whose labels all overlap costs little more than one whose labels never do.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def label_timeline(labels: DataFrame) -> DataFrame:
         "user_id", "top_level", "stack(2, start_tick, start, end_tick, end) AS (tick, start)"
     ).distinct()
     lowest = F.min(F.struct("line_no", MODE)).alias("label")
-    by_slot = intervals.tiling_slots(spans).groupBy(slot).agg(lowest)
+    by_slot = checkpoint(intervals.tiling_slots(spans).groupBy(slot).agg(lowest))
     in_force = (
         intervals.enclosing_slots(ticks, "tick")
         .join(by_slot, slot, "left")
@@ -93,7 +93,8 @@ def label_points(points: DataFrame, labels: DataFrame) -> DataFrame:
         .withColumnsRenamed({"user_id": "owner", "label": "found"})
     )
     labelled = points.withColumns({"second": to_epoch("date_time"), "label": F.lit(None)})
-    for width, n_rows in {short: 0, **dict(filed.groupBy("width").count().collect())}.items():
+    rows_per_width = dict(filed.groupBy("width").count().collect()) or {short: 0}
+    for width, n_rows in rows_per_width.items():
         stretches = broadcast_if_small(filed.where(F.col("width") == width), n_rows)
         covers = F.expr(
             f"owner = user_id AND period = floor(second / {width}) "

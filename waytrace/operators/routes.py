@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from waytrace.functions.conventions import is_usable
 from waytrace.functions.geo import CELL, CELL_DEGREES, cell_key, grid_cell
 from waytrace.operators.tracks import with_owner
-from waytrace.primitives.groups import with_group_totals
+from waytrace.primitives.groups import union_all, with_group_totals
 from waytrace.primitives.sequences import Sequences, after, before
 from waytrace.sources.scratch import checkpoint
 
@@ -54,14 +54,16 @@ def similar_routes(
     pairs = _candidates(checkpoint(_signatures(route_cells)), n_orders, min_similarity)
     best = _best_matches(pairs, route_cells, min_similarity)
 
-    twins = trips.where(first_user != last_user).withColumn("similarity", F.lit(1.0))
-    matches = trips.select(F.col("activity_id").alias("other"), "first", "last").join(best, "other")
-    alike = trips.select("activity_id", "user_id", F.col("first.activity_id").alias("route")).join(
-        matches, "route"
+    # A trip's match is a trip of another user along its own route, or else along the best other.
+    on_own_route = trips.where(first_user != last_user).withColumn("similarity", F.lit(1.0))
+    others = trips.selectExpr("activity_id AS other", "first", "last")
+    on_other_route = (
+        trips.selectExpr("activity_id", "user_id", "first.activity_id AS route")
+        .join(best.join(others, "other"), "route")
+        .drop("route")
     )
-    match = F.when(first_user != F.col("user_id"), F.col("first")).otherwise(F.col("last"))
-    result = ["activity_id", match["activity_id"].alias("match_id"), "similarity"]
-    return twins.select(result).union(alike.select(result))
+    match = F.expr("if(first.user_id <> user_id, first, last).activity_id AS match_id")
+    return union_all([on_own_route, on_other_route]).select("activity_id", match, "similarity")
 
 
 def _trips_by_route(activities: DataFrame, cells: DataFrame, min_cells: int) -> DataFrame:

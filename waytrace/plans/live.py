@@ -2,7 +2,7 @@
 
 Files must appear in the landing folder in one step. With ``every``, such as ``"1 minute"``, a job
 runs until it is stopped; without, it catches up and ends. Started again on the same target, it
-goes on where it stopped.
+goes on where it stopped. Activities, places and labels are read as they are when a job starts.
 """
 
 from __future__ import annotations

@@ -47,6 +47,10 @@ class Fold:
         backward = self.reach == "after"
         if self.kind == "adjacent":
             return (F.lead if backward else F.lag)(self.value).over(window.orderBy(*order))
+        if self.kind == "nearest" and backward:
+            # `lead ... IGNORE NULLS`, which `F.lead` does not offer, saves a second sort.
+            skipping_nulls = F.call_function("lead", self.value, F.lit(1), F.lit(None), F.lit(True))
+            return skipping_nulls.over(window.orderBy(*order))
         if self.reach != "overall":
             # Frames that end at the last row take quadratic time, so `after` reverses the order.
             window = window.orderBy(*map(F.desc if backward else F.asc, order)).rowsBetween(

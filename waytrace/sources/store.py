@@ -188,8 +188,8 @@ class Store:
         return f"{self.root}/commits/{version:010d}.json"
 
     def _newest_version(self) -> int:
-        names = files.matching_names(self.spark, f"{self.root}/commits", "*.json")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        name = files.last_matching_name(self.spark, f"{self.root}/commits", "*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def _read_listing(self) -> dict:
         if self.version:
