@@ -1,9 +1,10 @@
 import os
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests import datasets
-from tests.support import settings
+from tests.support import plan_of, settings
 from waytrace.primitives.sizing import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from waytrace.session import build_session
 
@@ -16,10 +17,10 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            # Hundreds of tiny queries spend their time compiling, not running.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            # Hundreds of tiny queries spend their time on bookkeeping, not on rows.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, to show that no result depends on it.
@@ -63,3 +64,16 @@ def tiny_groups(spark):
 def no_broadcasts(spark):
     with settings(spark, {MAX_BROADCAST_ROWS: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
+
+
+@pytest.fixture
+def intermediate_plans(monkeypatch):
+    """The physical plans of everything that is checkpointed during the test."""
+    plans, checkpoint = [], DataFrame.checkpoint
+
+    def record(frame):
+        plans.append(plan_of(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", record)
+    return plans

@@ -3,7 +3,6 @@
 import importlib.util
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support import assert_matches_sql, plan_of
 from waytrace.cli import jobs
@@ -22,18 +21,6 @@ def stated_jobs():
 every_job = pytest.mark.parametrize("job, sql", list(stated_jobs()))
 
 
-@pytest.fixture
-def intermediate_plans(monkeypatch):
-    plans, checkpoint = [], DataFrame.checkpoint
-
-    def record(frame):
-        plans.append(plan_of(frame))
-        return checkpoint(frame)
-
-    monkeypatch.setattr(DataFrame, "checkpoint", record)
-    return plans
-
-
 @every_job
 def test_on_ordinary_tables_without_slow_operators(spark, sample, intermediate_plans, job, sql):
     result = job(spark, sample)

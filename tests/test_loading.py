@@ -157,6 +157,15 @@ def test_append_continues_after_orphans_and_skips_loaded_files(spark, tmp_path):
     ]
 
 
+def test_ids_follow_rows_that_were_added_between_loads(spark, tmp_path):
+    target = f"{tmp_path}/store"
+    loading.load_dataset(spark, small_delivery(tmp_path / "first"), target)
+    added = spark.createDataFrame([(50, 20, 1.0, 2.0, 3, START)], TRACKPOINTS.schema)
+    Store(spark, target).commit(append={TRACKPOINTS: added})
+    second = small_delivery(tmp_path / "second", d=[FIRST])
+    assert rows(loading.append_delivery(spark, second, target), "id", "activity_id") == [(51, 21)]
+
+
 def test_stopped_load_changes_nothing_and_resumes_to_the_same_store(spark, tmp_path, monkeypatch):
     source, stage = small_delivery(tmp_path / "tree"), Store.stage
     smooth, stopped = (write_tables(tmp_path / name) for name in ("smooth", "stopped"))

@@ -95,12 +95,13 @@ def test_report_is_saved_and_never_overwritten(spark, store, tmp_path):
         questions.analysis_report(spark, store, str(tmp_path))
 
 
-def test_filters_and_columns_reach_the_scans(spark, store):
+def test_filters_and_columns_reach_the_scans(spark, store, intermediate_plans):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         box, path, gain = (
             plan_of(job(spark, store))
             for job in (questions.users_in_box, questions.path_distance, questions.altitude_gain)
         )
+    path += "".join(intermediate_plans)
     assert "GreaterThanOrEqual(latitude" in box and "LessThanOrEqual(longitude" in box
     assert "EqualTo(user_id,112)" in path and "LessThan(start_date_time" in path
     assert "GreaterThan(altitude,-777)" in gain and "latitude" not in gain

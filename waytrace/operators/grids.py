@@ -70,8 +70,7 @@ def cell_speeds(
     activities: DataFrame, points: DataFrame, cell_degrees: float = CELL_DEGREES
 ) -> DataFrame:
     """The exact median speed of road traffic, by the cell and hour of day in which steps begin."""
-    on_roads = with_activity(points, activities.where(has_mode(*ROAD_MODES)))
-    speeds = timed_steps(on_roads).select(
+    speeds = timed_steps(points, of=activities.where(has_mode(*ROAD_MODES))).select(
         *grid_cell(cell_degrees, "previous"), F.hour("previous.date_time").alias("hour"), "kmh"
     )
     return middle_values(speeds, [*CELL, "hour"], "kmh").select(

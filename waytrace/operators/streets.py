@@ -93,7 +93,7 @@ def _passages(activities: DataFrame, points: DataFrame) -> DataFrame:
     # Across the date line or at a pole, a short step spans the whole width of the grid.
     drawable = (F.col("km") <= _MAX_STEP_KM) & F.col("n_cells").between(1, 100)
     return (
-        with_activity(timed_steps(points), activities)
+        timed_steps(points, of=activities)
         .withColumn("n_cells", n_cells)
         .where(drawable)
         .withColumn("sample", F.explode(F.sequence(F.lit(1), "n_cells")))

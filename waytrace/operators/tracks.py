@@ -21,13 +21,22 @@ FIX = ("date_time", *POSITION)
 
 
 def tracks(
-    points: DataFrame, order: Sequence[str], columns: Sequence[str], keep: Column | None = None
+    points: DataFrame,
+    order: Sequence[str],
+    columns: Sequence[str],
+    keep: Column | None = None,
+    of: DataFrame | None = None,
 ) -> Sequences:
-    """Each activity's points that meet ``keep``, in ``order``, with the given further columns."""
+    """Each activity's points that meet ``keep``, in ``order``, with the given further columns.
+
+    With ``of``, only the points of those activities are taken.
+    """
     attached = points.where(F.isnotnull("activity_id"))
     kept = attached if keep is None else attached.where(keep)
+    if of is not None:
+        kept = kept.join(of.selectExpr("id AS activity_id"), "activity_id", "left_semi")
     needed = dict.fromkeys(["activity_id", *order, *columns])
-    # Counting before the filter reads a single column, and an upper bound is all that is needed.
+    # Counting before the filters reads a single column, and an upper bound is all that is needed.
     sizes = attached.groupBy("activity_id").count()
     return Sequences.of(kept.select(*needed), ["activity_id"], order, sizes)
 
@@ -41,14 +50,16 @@ def with_steps(sequences: Sequences) -> Sequences:
     return sequences.with_previous(*FIX).with_columns(**_step_measures())
 
 
-def steps(points: DataFrame, order: Sequence[str] = BY_ID) -> DataFrame:
+def steps(
+    points: DataFrame, order: Sequence[str] = BY_ID, of: DataFrame | None = None
+) -> DataFrame:
     """One row per usable point, with the step that leads to it."""
-    return with_steps(usable_tracks(points, order)).rows()
+    return with_steps(tracks(points, order, FIX, is_usable(), of)).rows()
 
 
-def timed_steps(points: DataFrame) -> DataFrame:
+def timed_steps(points: DataFrame, of: DataFrame | None = None) -> DataFrame:
     """The steps that move forward in time without spanning a gap, with their ``kmh``."""
-    recorded = steps(points).where(F.col("seconds").between(1, GAP_SECONDS - 1))
+    recorded = steps(points, BY_ID, of).where(F.col("seconds").between(1, GAP_SECONDS - 1))
     return recorded.withColumn("kmh", speed_kmh("km", "seconds"))
 
 

@@ -79,6 +79,11 @@ class Store:
         """The newest micro-batch that a stream has committed here."""
         return self._listing["last_batch"]
 
+    @property
+    def notes(self) -> dict:
+        """What the commit of this version noted about it. The next commit starts without notes."""
+        return self._listing["notes"]
+
     def table_names(self) -> list[str]:
         return sorted(self._listing["tables"])
 
@@ -131,7 +136,7 @@ class Store:
         for name in names:
             self.paths(name)
         tables = {k: v for k, v in self._listing["tables"].items() if k not in names}
-        self._publish(tables, self.last_batch)
+        self._publish(tables)
 
     def copy_from(self, other: Store, names: Iterable[str] | None = None) -> None:
         """Take over tables of ``other`` by listing its files, without copying any rows."""
@@ -139,7 +144,7 @@ class Store:
         for name in other.table_names() if names is None else names:
             parts = other.paths(name)
             tables[name] = {**other._listing["tables"][name], "parts": parts}
-        self._publish(tables, self.last_batch)
+        self._publish(tables)
 
     def stage(self, table: Table, rows: DataFrame) -> Part:
         """Write rows for ``table``. No reader sees them until a commit names the part."""
@@ -161,6 +166,7 @@ class Store:
         replace: Mapping[Table, DataFrame | Part] | None = None,
         append: Mapping[Table, DataFrame | Part] | None = None,
         batch_id: int | None = None,
+        notes: dict | None = None,
     ) -> None:
         """Replace some tables and append to others in one step, creating those that are absent."""
         replace, append = replace or {}, append or {}
@@ -171,7 +177,7 @@ class Store:
             kept = tables[table.name]["parts"] if table in append and self.has(table) else []
             parts = kept + [part.path] if part.path else kept
             tables[table.name] = {"schema": table.schema.jsonValue(), "parts": parts}
-        self._publish(tables, self.last_batch if batch_id is None else batch_id)
+        self._publish(tables, batch_id, notes)
 
     def _check_appendable(self, table: Table) -> None:
         if self.has(table) and self._listing["tables"][table.name]["schema"]:
@@ -196,10 +202,11 @@ class Store:
             return json.loads(files.read_text(self.spark, self._commit_path(self.version)))
         names = files.matching_names(self.spark, self.root, f"*{_PLAIN_SUFFIX}")
         tables = {n.removesuffix(_PLAIN_SUFFIX): {"schema": None, "parts": [n]} for n in names}
-        return {"tables": tables, "last_batch": None}
+        return {"tables": tables, "last_batch": None, "notes": {}}
 
-    def _publish(self, tables: dict, last_batch: int | None) -> None:
-        listing = {"tables": tables, "last_batch": last_batch}
+    def _publish(self, tables: dict, batch: int | None = None, notes: dict | None = None) -> None:
+        last_batch = self.last_batch if batch is None else batch
+        listing = {"tables": tables, "last_batch": last_batch, "notes": notes or {}}
         try:
             files.publish_text(self.spark, self._commit_path(self.version + 1), json.dumps(listing))
         except FileExistsError as taken:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from waytrace.operators import ingest, maintenance, parsing
-from waytrace.operators.ingest import LastIds, LoadRules
+from waytrace.operators.ingest import LoadRules
 from waytrace.schema import ACTIVITIES, REJECTS, TRACK_LINES, TRACKPOINTS, USERS
 from waytrace.sources.delivery import DATA_FOLDER, TRACK_SUFFIX, Delivery, numbered_lines
+from waytrace.sources.ids import LastIds
 from waytrace.streaming.job import StreamJob
 from waytrace.streaming.tables import Changes
 
@@ -36,25 +37,21 @@ class LoadPackedFiles(StreamJob):
         self._bad_labels = ingest.label_rejects(delivery.label_lines(), rules.strict)
         self._labels = parsing.sound_labels(delivery.label_lines())
         known = self.store.read(USERS) if self.store.has(USERS) else users
-        self.store.commit(replace={USERS: ingest.sync_users(known, delivery.labeled_ids())})
-        self._last_ids = {}
+        synced = ingest.sync_users(known, delivery.labeled_ids())
+        self.store.commit(replace={USERS: synced}, notes=self.store.notes)
 
     def track_lines(self, batch: DataFrame) -> DataFrame:
         return batch
 
     def apply(self, batch: DataFrame, changes: Changes) -> None:
-        loaded = self.store.read_or_empty(ACTIVITIES)
-        # The tables are searched for their highest ids only after a start or a failed batch.
-        last_ids = self._last_ids.get(self.store.version) or LastIds.of(
-            loaded, self.store.read_or_empty(TRACKPOINTS)
-        )
+        loaded, last_ids = self.store.read_or_empty(ACTIVITIES), LastIds.of(self.store)
         lines, users = self.track_lines(batch), self.store.read(USERS)
         intake = ingest.take_in(lines, self._labels, users, loaded, last_ids, self._rules)
         rejects = intake.rejects.union(self._bad_labels)
         changes.append(ACTIVITIES, intake.activities)
         changes.append(TRACKPOINTS, intake.points)
         changes.append(REJECTS, rejects.subtract(self.store.read_or_empty(REJECTS)))
-        self._last_ids = {self.store.version + 1: intake.last_ids}
+        changes.notes.update(intake.last_ids.as_notes())
 
     def result(self) -> DataFrame:
         activities, points = map(self.store.read_or_empty, (ACTIVITIES, TRACKPOINTS))

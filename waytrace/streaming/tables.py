@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from waytrace.primitives.groups import union_all
+from waytrace.primitives.sizing import broadcast_if_small
 from waytrace.schema import BIGINT, BOOLEAN, Table
+from waytrace.sources.scratch import checkpoint
 from waytrace.sources.store import Part, Store
 
 # A keyed table is rewritten without its outdated rows once it has this many parts.
@@ -33,9 +35,9 @@ class KeyedTable:
 
     def read(self, store: Store, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, those that match it on the key columns that it has."""
-        log = store.read_or_empty(self.log)
-        if among is not None:
-            log = log.join(among, among.columns, "left_semi")
+        if not store.has(self.log):
+            return self.table.empty(store.spark)
+        log = store.read(self.log) if among is None else _matching(store.read(self.log), among)
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch_id"), "deleted")
         return (
             log.withColumn("age", F.row_number().over(newest_first))
@@ -50,6 +52,7 @@ class Changes:
 
     store: Store
     batch_id: int
+    notes: dict = field(default_factory=dict)
     _replace: dict[Table, DataFrame | Part] = field(default_factory=dict)
     _append: dict[Table, DataFrame | Part] = field(default_factory=dict)
 
@@ -71,4 +74,12 @@ class Changes:
             self._append[table.log] = log
 
     def commit(self) -> None:
-        self.store.commit(self._replace, self._append, self.batch_id)
+        self.store.commit(self._replace, self._append, self.batch_id, self.notes)
+
+
+def _matching(log: DataFrame, keys: DataFrame) -> DataFrame:
+    """The entries with these keys. Their range lets the scan skip parts with only older keys."""
+    keys, leading = checkpoint(keys), keys.columns[0]
+    n_keys, lowest, highest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    in_range = log.where(F.col(leading).between(lowest, highest))
+    return in_range.join(broadcast_if_small(keys, n_keys), keys.columns, "left_semi")

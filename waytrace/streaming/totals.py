@@ -79,12 +79,11 @@ class LatestPositions(StreamJob):
         fix = F.struct("date_time", "point_id", "activity_id", *POSITION)
         points = batch.where(is_usable()).withColumnRenamed("id", "point_id")
         per_activity = points.groupBy("activity_id").agg(F.max(fix).alias("fix"))
-        per_user = with_owner(per_activity, self._activities).groupBy("user_id")
-        stored = LATEST_POSITIONS.read(self.store).select("user_id", fix.alias("stored"))
-        newer = (
-            per_user.agg(F.max("fix").alias("fix"))
-            .join(stored, "user_id", "left")
-            .where("stored IS NULL OR fix > stored")
+        owned = with_owner(per_activity, self._activities)
+        per_user = checkpoint(owned.groupBy("user_id").agg(F.max("fix").alias("fix")))
+        stored = LATEST_POSITIONS.read(self.store, among=per_user.select("user_id"))
+        newer = per_user.join(stored.select("user_id", fix.alias("old")), "user_id", "left").where(
+            "old IS NULL OR fix > old"
         )
         changes.upsert(LATEST_POSITIONS, newer.select("user_id", "fix.*"))
 
