@@ -23,6 +23,7 @@ from waytrace.sources.scratch import checkpoint
 
 # 0 in groups that are not cut; otherwise positive and rising along the sequence.
 BLOCK = "_block"
+_ONE_KEY = "_sequence"
 
 Kind = Literal["sum", "min", "max", "nearest", "adjacent"]
 
@@ -144,8 +145,12 @@ class Sequences:
 
     @classmethod
     def single(cls, rows: DataFrame, order: Sequence[str], n_rows: int) -> Sequences:
-        """All ``n_rows`` rows as one sequence, for running totals over a whole table."""
-        return cls(_cut(rows, order), (), tuple(order), _max_blocks(rows, n_rows, 1))
+        """All ``n_rows`` rows as one sequence, for running totals over a whole table.
+
+        As for any long group, only the block summaries, one row per block, meet in one task.
+        """
+        cut = _cut(rows.withColumn(_ONE_KEY, F.lit(0)), order)
+        return cls(cut, (_ONE_KEY,), tuple(order), _max_blocks(rows, n_rows, 1))
 
     @property
     def is_cut(self) -> bool:
@@ -157,7 +162,7 @@ class Sequences:
         return [*self.keys, BLOCK] if self.is_cut else [*self.keys]
 
     def rows(self) -> DataFrame:
-        return self.frame.drop(BLOCK)
+        return self.frame.drop(BLOCK, _ONE_KEY)
 
     def whole_groups(self) -> DataFrame:
         """The rows of the groups that were not cut."""
