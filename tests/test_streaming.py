@@ -68,6 +68,20 @@ def test_mode_totals(spark, tmp_path):
     assert_same(feed(spark, live.stream_mode_totals, tmp_path, ACTIVITIES, arrivals), mode_totals())
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    job = ModeTotals(spark, f"{tmp_path}/store")
+    running = job.start(f"{tmp_path}/landing", every="100 milliseconds")
+    try:
+        for number in range(2):
+            datasets.write_table(tmp_path / "upload", ACTIVITIES, DATA["activities"][number::2])
+            (tmp_path / "upload").rename(tmp_path / "landing" / f"{number}.parquet")
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same(rows(job.result()), mode_totals())
+
+
 @pytest.mark.parametrize("stored", [False, True])
 def test_batch_that_fails_around_its_commit_counts_once(spark, tmp_path, monkeypatch, stored):
     for number in range(2):

@@ -7,17 +7,17 @@ import pytest
 
 from tests.datasets import write_tables
 from tests.support import assert_same, at, rows
-from waytrace.plans import maps, networks, tracks
+from waytrace.plans import maintenance, maps, networks, tracks
 
 NOON = at("2008-05-01 12:00:00")
 
 
-def store_of(folder, *paths):
+def store_of(folder, *paths, mode=None):
     """One activity and user for each path of (seconds after noon, latitude, longitude)."""
     fixes = [(number, fix) for number, path in enumerate(paths, 1) for fix in path]
     return write_tables(
         folder,
-        activities=[(n, f"{n:03d}", None, None, None, None) for n in range(1, len(paths) + 1)],
+        activities=[(n, f"{n:03d}", mode, None, None, None) for n in range(1, len(paths) + 1)],
         trackpoints=[
             (point_id, number, latitude, longitude, 0, NOON + timedelta(seconds=seconds))
             for point_id, (number, (seconds, latitude, longitude)) in enumerate(fixes, 1)
@@ -50,6 +50,12 @@ def test_a_stay_may_span_many_blocks(spark, tmp_path, tiny_groups):
     assert rows(found, "anchor_id", "n_points") == [(11, 200)]
 
 
+def test_anchors_stay_in_step_through_the_blocks_of_a_steady_crawl(spark, tmp_path, tiny_groups):
+    crawl = [(300 * n, 40.0 + 0.00011 * n, 116.0) for n in range(17 * 20)]
+    found = rows(tracks.stay_points(spark, store_of(tmp_path, crawl)), "anchor_id", "n_points")
+    assert sorted(found) == [(1 + 17 * n, 17) for n in range(20)]
+
+
 def test_long_straight_lines_keep_only_their_corners(spark, tmp_path, tiny_groups):
     path = [(n, 40.0 + min(n, 100) / 1000, 116.0 + max(n - 100, 0) / 1000) for n in range(201)]
     kept = tracks.simplify_tracks(spark, store_of(tmp_path, path))
@@ -71,6 +77,17 @@ def test_export_has_one_valid_feature_per_line(spark, tmp_path, tiny_groups):
     ]
 
 
+def test_only_sustained_speed_makes_a_mode_doubtful(spark, tmp_path):
+    one_glitch = [(60 * n, 41.0 if n == 5 else 40.0 + 0.0007 * n, 116.0) for n in range(11)]
+    driven = [(60 * n, 40.0 + 0.007 * n, 116.0) for n in range(11)]
+    store = store_of(tmp_path, one_glitch, driven, mode="Walk")
+    found = maintenance.mode_plausibility(spark, store)
+    assert rows(found, "activity_id", "share_too_fast", "doubtful") == [
+        (1, 0.2, False),
+        (2, 1.0, True),
+    ]
+
+
 def test_people_meet_across_the_date_line_and_the_pole(spark, tmp_path):
     store = store_of(
         tmp_path,

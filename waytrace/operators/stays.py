@@ -17,6 +17,7 @@ from waytrace.functions.geo import EARTH_RADIUS_KM
 from waytrace.functions.times import from_epoch, to_epoch
 from waytrace.operators.tracks import BY_TIME, POSITION, usable_tracks
 from waytrace.primitives.batches import Arrays, Kernel, group_ends, map_groups, take
+from waytrace.primitives.groups import union_all
 from waytrace.primitives.sequences import BLOCK, Sequences
 from waytrace.primitives.sizing import broadcast_if_small
 from waytrace.sources.scratch import checkpoint
@@ -25,7 +26,7 @@ _PIECE = ["activity_id", BLOCK]
 _ANCHOR = ["second", "id", *POSITION]
 _RUN_SCHEMA = (
     f"activity_id bigint, {BLOCK} bigint, second bigint, id bigint, latitude double, "
-    "longitude double, last_second bigint, n_points bigint"
+    "longitude double, last_second bigint, n_points bigint, first_anchor_id bigint"
 )
 
 
@@ -35,9 +36,8 @@ def stay_points(points: DataFrame, radius_km: float = 0.2, min_seconds: int = 12
     track = usable_tracks(points, BY_TIME)
     track = track.with_columns(second=to_epoch("date_time"), weight=F.lit(1))
     runs = _find_runs(track.whole_groups().withColumn(BLOCK, F.lit(0).cast("bigint")), kernel)
-    runs = runs.drop(BLOCK)
     if track.is_cut:
-        runs = runs.unionByName(_runs_across_blocks(track.cut_groups(), kernel))
+        runs = union_all([runs, _runs_across_blocks(track.cut_groups(), kernel)])
     return runs.where(F.col("last_second") - F.col("second") >= min_seconds).select(
         "activity_id",
         F.col("id").alias("anchor_id"),
@@ -54,9 +54,10 @@ def _runs_across_blocks(track: Sequences, kernel: Kernel) -> DataFrame:
     A block's runs depend on the anchor it inherits. All blocks are first scanned without one.
     Then each inherits the last anchor of the nearest earlier block in which a run ended, and the
     blocks whose inheritance changed are scanned again, until none does. That fixed point equals
-    the sequential result. It comes quickly, as chains of anchors merge at any pause or long step.
+    the sequential result. It takes at most one pass per block, and as a rule two or three, since
+    chains of anchors merge at any long step.
     """
-    runs = checkpoint(_find_runs(track.frame, kernel).selectExpr("*", "bigint(NULL) AS heir_of"))
+    runs = checkpoint(_find_runs(track.frame, kernel))
     while True:
         stale = checkpoint(_stale_blocks(runs))
         n_stale = stale.count()
@@ -64,17 +65,16 @@ def _runs_across_blocks(track: Sequences, kernel: Kernel) -> DataFrame:
             return runs.groupBy("activity_id", *_ANCHOR).agg(
                 F.max("last_second").alias("last_second"), F.sum("n_points").alias("n_points")
             )
-        heirs = broadcast_if_small(stale.select(*_PIECE, F.col("id").alias("heir_of")), n_stale)
-        rows = track.frame.join(heirs, _PIECE, "left_semi").unionByName(
-            stale.withColumn("weight", F.lit(0)), allowMissingColumns=True
-        )
-        rescanned = _find_runs(rows, kernel).join(heirs, _PIECE)
-        runs = checkpoint(runs.join(heirs, _PIECE, "left_anti").unionByName(rescanned))
+        blocks = broadcast_if_small(stale.select(_PIECE), n_stale)
+        # The inherited anchor joins its block as a first point that does not count.
+        inherited = stale.withColumn("weight", F.lit(0))
+        rows = union_all([inherited, track.frame.join(blocks, _PIECE, "left_semi")])
+        runs = checkpoint(runs.join(blocks, _PIECE, "left_anti").union(_find_runs(rows, kernel)))
 
 
 def _stale_blocks(runs: DataFrame) -> DataFrame:
     """The blocks that were scanned with another anchor than they should, with the right one."""
-    blocks = runs.groupBy(*_PIECE, "heir_of").agg(
+    blocks = runs.groupBy(*_PIECE, "first_anchor_id").agg(
         F.count("*").alias("n_runs"), F.max(F.struct(*_ANCHOR)).alias("last_anchor")
     )
     in_order = Window.partitionBy("activity_id").orderBy(BLOCK)
@@ -83,7 +83,7 @@ def _stale_blocks(runs: DataFrame) -> DataFrame:
     return (
         blocks.withColumn("handed_on", F.when(hands_on, F.col("last_anchor")))
         .withColumn("anchor", F.last("handed_on", ignorenulls=True).over(earlier))
-        .where(~F.col("heir_of").eqNullSafe(F.col("anchor.id")))
+        .where(F.col("anchor.id") != F.col("first_anchor_id"))
         .select(*_PIECE, "anchor.*")
     )
 
@@ -100,6 +100,7 @@ def _runs(radius_km: float, min_seconds: int, points: Arrays, starts: np.ndarray
     runs = take(points, is_anchor)
     runs["last_second"] = points["second"][is_last]
     runs["n_points"] = np.add.reduceat(points["weight"].astype(np.int64), np.flatnonzero(is_anchor))
+    runs["first_anchor_id"] = points["id"][starts][np.cumsum(starts[is_anchor]) - 1]
     at_an_end = starts[is_anchor] | group_ends(starts)[is_last]
     return take(runs, at_an_end | (runs["last_second"] - runs["second"] >= min_seconds))
 

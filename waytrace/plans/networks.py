@@ -9,6 +9,7 @@ from waytrace.operators.encounters import MEETING_KM, MEETING_SECONDS
 from waytrace.operators.questions import LANDMARK_LATITUDE, LANDMARK_LONGITUDE
 from waytrace.schema import ACTIVITIES, TRACKPOINTS
 from waytrace.sources.outputs import save_result
+from waytrace.sources.scratch import new_folder
 from waytrace.sources.store import read_tables
 
 
@@ -61,6 +62,7 @@ def infer_street_network(
 
     Saves ``streets``, ``junctions`` and ``courses`` under ``target`` and returns the streets.
     """
+    target = target or new_folder(spark, "streets")
     network = streets.infer_network(*read_tables(spark, source, ACTIVITIES, TRACKPOINTS), min_trips)
     save_result(network.junctions, target, "junctions")
     save_result(network.courses, target, "courses")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from waytrace.primitives.batches import Arrays, map_groups, take
 from waytrace.primitives.groups import with_group_totals
-from waytrace.primitives.sizing import broadcast_if_small, max_group_rows
+from waytrace.primitives.sizing import broadcast_if_small, max_group_rows, shuffle_partitions
 from waytrace.sources.scratch import checkpoint
 
 # PageRank's extra node, far below any real one.
@@ -114,7 +114,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     links = checkpoint(links)
     n_links, n_nodes = links.agg(F.count("*"), F.count_distinct("target")).first()
     # The pool links to every node, so it sends under many names.
-    n_names = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_names = shuffle_partitions(links.sparkSession)
     shares = checkpoint(
         with_group_totals(links, ["source"], ["target"], outgoing=(F.sum, "weight"))
         .cube("source", "target")

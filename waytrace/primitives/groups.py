@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waytrace.primitives.sequences import Sequences, overall, running_count
+from waytrace.primitives.sizing import shuffle_partitions
 from waytrace.sources.scratch import checkpoint
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
@@ -35,7 +36,7 @@ def with_group_totals(
     is handed to each salt that occurs in it, so a large group is joined in many tasks while a small
     one is not replicated. ``rows`` is read twice, and its keys must not be null.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     group = Window.partitionBy(*keys)
     per_salt = (

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waytrace.functions.times import as_column
-from waytrace.primitives.sizing import broadcast_if_small, max_group_rows
+from waytrace.primitives.sizing import broadcast_if_small, max_group_rows, shuffle_partitions
 from waytrace.sources.scratch import checkpoint
 
 # 0 in groups that are not cut; otherwise positive and rising along the sequence.
@@ -230,5 +230,4 @@ def _cut(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def _max_blocks(rows: DataFrame, n_rows: int, n_groups: int) -> int:
     """Full blocks, plus the partial ones at the borders of groups and sort partitions."""
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return math.ceil(n_rows / max_group_rows(spark)) + n_groups + 2 * partitions
+    return math.ceil(n_rows / max_group_rows(spark)) + n_groups + 2 * shuffle_partitions(spark)

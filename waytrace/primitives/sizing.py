@@ -16,6 +16,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle, and so the most salts that a hot key can use."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark narrow rows for a broadcast join if their known number allows it.
 
