@@ -7,6 +7,7 @@ are split by Spark aggregations until they fit; NumPy finishes them and all ordi
 
 from __future__ import annotations
 
+import itertools
 from functools import partial
 
 import numpy as np
@@ -23,6 +24,10 @@ from waytrace.sources.scratch import checkpoint
 _COLUMNS = ["id", "activity_id", *POSITION]
 _SCHEMA = "id bigint, activity_id bigint, latitude double, longitude double"
 
+# Lopsided splits make slow progress, so with every pass one task may finish a longer span, up to
+# this many times the usual limit of a group.
+_MAX_SPAN_FACTOR = 16
+
 
 def simplify(points: DataFrame, tolerance: float = 0.0001) -> DataFrame:
     """The usable points that define each track's shape to within ``tolerance`` degrees."""
@@ -56,8 +61,11 @@ def _simplify_long(track: Sequences, tolerance: float, kernel: Kernel) -> DataFr
             F.min(vertex).alias("start"), F.max(vertex).alias("end"), F.lit(False).alias("straight")
         )
     )
-    too_long = ~F.col("straight") & (F.col("end.position") - F.col("start.position") > limit)
-    while not spans.where(too_long).isEmpty():
+    length = F.col("end.position") - F.col("start.position")
+    for n_passes in itertools.count():
+        too_long = ~F.col("straight") & (length > limit * min(1 + n_passes / 2, _MAX_SPAN_FACTOR))
+        if spans.where(too_long).isEmpty():
+            break
         farthest = F.max(F.struct("offset", -F.col("position"), vertex.alias("vertex")))
         split = (
             points_of(spans.where(too_long))
