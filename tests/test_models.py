@@ -72,7 +72,7 @@ def test_destinations_beat_the_commonest_cell(spark, large_sample, tmp_path):
     assert found.dropna().count() == found.count()
 
 
-@pytest.mark.parametrize("job, learned", zip(PREDICTORS, ["bus", pytest.approx(60), 100]))
+@pytest.mark.parametrize("job, learned", list(zip(PREDICTORS, ["bus", pytest.approx(60), 100])))
 def test_only_train_rows_teach(spark, tmp_path, job, learned):
     held_out = (None, "boat", at("2008-05-10 08:00:00"), 9000, [(5.0, 5.0), (6.0, 6.0)])
     trained = ("001", "Bus", MORNING, 60, [(1.0, 1.0), (1.001, 1.0)])

@@ -30,7 +30,7 @@ def classify_points(points: DataFrame, max_kmh: float = MAX_KMH) -> DataFrame:
         return speed_kmh(km_from(start, end), seconds) > max_kmh
 
     spike = too_fast("previous", "fix") & too_fast("fix", "next") & ~too_fast("previous", "next")
-    judged = (
+    assessed = (
         _mark_repeats(tracks(points, BY_TIME, TRACKPOINTS.columns, is_usable()))
         .with_columns(fix=F.when(~F.col("repeat"), F.struct(*FIX)))
         .scan(previous=before("nearest", "fix"), next=after("nearest", "fix"))
@@ -38,7 +38,7 @@ def classify_points(points: DataFrame, max_kmh: float = MAX_KMH) -> DataFrame:
         .rows()
         .select(*TRACKPOINTS.columns, "status")
     )
-    return judged.unionByName(unusable_points(points))
+    return assessed.unionByName(unusable_points(points))
 
 
 def unusable_points(points: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ SYNCED_USERS = f"""synced_users AS (
 )"""
 
 
-def _judged_files(keep_unlabeled: bool = False) -> str:
-    return f"""{FILES}, {LABELS}, {SYNCED_USERS}, judged AS (
+def _assessed_files(keep_unlabeled: bool = False) -> str:
+    return f"""{FILES}, {LABELS}, {SYNCED_USERS}, assessed AS (
         SELECT *,
                CASE WHEN n_lines > 2500 THEN 'too_long'
                     WHEN n_lines = 0 THEN 'empty'
@@ -24,21 +24,21 @@ def _judged_files(keep_unlabeled: bool = False) -> str:
                     WHEN transportation_mode IS NULL AND NOT {keep_unlabeled} THEN 'no_label'
                     WHEN user_id NOT IN (SELECT id FROM synced_users) THEN 'unknown_user'
                     WHEN broken THEN 'bad_record'
-               END AS verdict
+               END AS outcome
         FROM files LEFT JOIN exact_labels USING (user_id, start_date_time, end_date_time)
     )"""
 
 
 def loaded_rows(keep_unlabeled: bool = False, only_files: str = "true") -> str:
     """``synced_users``, ``new_activities`` and ``new_points``, with ids that count from 1."""
-    return f"""{_judged_files(keep_unlabeled)}, new_activities AS (
-        SELECT row_number() OVER (ORDER BY user_id, source_file) AS id, * FROM judged
-        WHERE (verdict IS NULL OR verdict = 'bad_record') AND {only_files}
+    return f"""{_assessed_files(keep_unlabeled)}, new_activities AS (
+        SELECT row_number() OVER (ORDER BY user_id, source_file) AS id, * FROM assessed
+        WHERE (outcome IS NULL OR outcome = 'bad_record') AND {only_files}
     ), new_points AS (
         SELECT row_number() OVER (ORDER BY a.id, line_no) AS id, a.id AS activity_id, user_id,
                source_file, transportation_mode, latitude, longitude, altitude, date_time
         FROM data_lines JOIN new_activities a USING (user_id, source_file)
-        WHERE verdict IS NULL AND reason IS NULL
+        WHERE outcome IS NULL AND reason IS NULL
     )"""
 
 
@@ -52,7 +52,7 @@ LOAD_WITH_UNLABELED = f"WITH {loaded_rows(keep_unlabeled=True)} {LOADED_ACTIVITI
 
 _NOT_LOADED = """NOT EXISTS (
     SELECT 1 FROM activities s
-    WHERE s.user_id = judged.user_id AND s.source_file = judged.source_file
+    WHERE s.user_id = assessed.user_id AND s.source_file = assessed.source_file
 )"""
 
 APPENDED_ROWS = f"""{loaded_rows(only_files=_NOT_LOADED)}, last_ids AS (
@@ -68,13 +68,13 @@ FROM new_points p, last_ids
 """
 
 INGEST_REJECTS = f"""
-WITH {_judged_files()}
-SELECT user_id, source_file, NULL::BIGINT AS line_no, verdict AS reason
-FROM judged WHERE verdict IS NOT NULL
+WITH {_assessed_files()}
+SELECT user_id, source_file, NULL::BIGINT AS line_no, outcome AS reason
+FROM assessed WHERE outcome IS NOT NULL
 UNION ALL
 SELECT user_id, source_file, line_no, reason
-FROM data_lines JOIN judged USING (user_id, source_file)
-WHERE verdict IS NULL AND reason IS NOT NULL
+FROM data_lines JOIN assessed USING (user_id, source_file)
+WHERE outcome IS NULL AND reason IS NOT NULL
 UNION ALL
 SELECT user_id, 'labels.txt', line_no, 'bad_label'
 FROM label_rows ANTI JOIN sound_labels USING (user_id, line_no)

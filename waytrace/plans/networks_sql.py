@@ -6,9 +6,11 @@ _ENCOUNTERS = f"""{OWNED}, encounters AS (
     SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_point_pairs,
            count(DISTINCT least(a.date_time, b.date_time)::DATE) AS n_days,
            min(least(a.date_time, b.date_time)) AS first_met
-    FROM owned a JOIN owned b
-      ON b.date_time BETWEEN a.date_time - to_seconds(60) AND a.date_time + to_seconds(60)
-    WHERE a.user_id < b.user_id
+    FROM (
+        SELECT *, date_trunc('minute', date_time) + to_minutes(range) AS near
+        FROM owned, range(-1, 2)
+    ) a JOIN owned b ON date_trunc('minute', b.date_time) = near
+    WHERE a.user_id < b.user_id AND abs({seconds("a.date_time", "b.date_time")}) <= 60
       AND {km("a.latitude", "a.longitude", "b.latitude", "b.longitude")} <= 0.1
     GROUP BY 1, 2
 )"""

@@ -22,8 +22,8 @@ def clean_trackpoints(
     ``target`` works as for the repair jobs. Returns the status of every kept or quarantined point.
     """
     store = Store.for_change(spark, source, target)
-    judged = cleaning.classify_points(store.read(TRACKPOINTS), max_kmh)
-    kept, set_aside = store.stage_split(QUARANTINED_POINTS, judged, F.col("status") == KEPT)
+    assessed = cleaning.classify_points(store.read(TRACKPOINTS), max_kmh)
+    kept, set_aside = store.stage_split(QUARANTINED_POINTS, assessed, F.col("status") == KEPT)
     store.commit(replace={TRACKPOINTS: kept}, append={QUARANTINED_POINTS: set_aside})
     return cleaning.point_statuses(store.read(TRACKPOINTS), store.read(QUARANTINED_POINTS), KEPT)
 

@@ -17,7 +17,7 @@ from waytrace.streaming.tables import Changes
 class LoadPackedFiles(StreamJob):
     """Load track files that arrive as Parquet tables of lines, each holding whole files.
 
-    Files are judged by the rules of a batch load, against the labels and the id list of
+    Files are assessed by the rules of a batch load, against the labels and the id list of
     ``delivery``, and ids continue from batch to batch. A file that arrives again is skipped. A
     store without users starts from ``users``.
     """

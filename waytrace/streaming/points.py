@@ -146,7 +146,7 @@ class ScreenPoints(StreamJob):
             .when(F.col("previous") == F.struct(*FIX), "repeat")
             .otherwise(ACCEPTED)
         )
-        judged = checkpoint(
+        assessed = checkpoint(
             _continued(remembered, points)
             .scan(latest_before=before("max", "date_time"), latest=overall("max", "date_time"))
             .reordered([*FIX, "id"])
@@ -156,12 +156,12 @@ class ScreenPoints(StreamJob):
             .rows()
             .select(*QUARANTINED_POINTS.columns, "recent")
         )
-        arrived, accepted = judged.where(F.isnotnull("id")), F.col("status") == ACCEPTED
+        arrived, accepted = assessed.where(F.isnotnull("id")), F.col("status") == ACCEPTED
         screened = arrived.drop("recent").union(unusable_points(batch))
         passed, set_aside = self.store.stage_split(QUARANTINED_POINTS, screened, accepted)
         changes.append(TRACKPOINTS, passed)
         changes.append(QUARANTINED_POINTS, set_aside)
-        expired = judged.where(F.isnull("id") & ~F.col("recent"))
+        expired = assessed.where(F.isnull("id") & ~F.col("recent"))
         changes.upsert(RECENT_FIXES, arrived.where(accepted & F.col("recent")), replacing=expired)
 
     def result(self) -> DataFrame:
