@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waytrace.llm import packing, quality, secrets
+from waytrace.llm.decontamination import flag_contamination
 from waytrace.llm.encoding import tokenizer_file
+from waytrace.llm.language_model import fit_language_model, score_documents
+from waytrace.llm.main_text import extract_main_text, fit_weights
+from waytrace.llm.near_duplicates import jaccard_join
+from waytrace.llm.repeated_passages import remove_repeated_passages
 from waytrace.llm.token_counts import count_tokens, read_unigram_pieces
 from waytrace.llm.token_shards import read_token_shards, write_token_shards
 from waytrace.sources.files import literal_glob
@@ -23,6 +28,17 @@ def token_counts(spark: SparkSession, source: str, model: str | None = None) ->
     return count_tokens(read_table(spark, source, "documents"), pieces)
 
 
+def page_texts(spark: SparkSession, source: str, max_train_pages: int = 2000) -> DataFrame:
+    """Extract the main text of every page, with weights from pages that mark their article."""
+    pages = read_table(spark, source, "pages")
+    return extract_main_text(pages, fit_weights(pages, max_pages=max_train_pages))
+
+
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document its class of near copies and its number of links."""
+    return jaccard_join(read_table(spark, source, "documents"))
+
+
 def token_shards(
     spark: SparkSession,
     source: str,
@@ -54,6 +70,19 @@ def packing_list(docs: DataFrame, tokenizer: str | None = None, end_id: int = 1)
     return packed.select(*piece, "sequence_id", "offset", "loss_tokens")
 
 
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Flag the documents that hold a benchmark item, as it is or with other numbers and names."""
+    docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    return flag_contamination(docs, benchmark)
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Cut from every document the passages that one with a lower id already has."""
+    spans = F.transform("removed", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    cleaned = remove_repeated_passages(read_table(spark, source, "documents"))
+    return cleaned.withColumn("removed", F.array_join(spans, ","))
+
+
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Hold every document against the quality rules for prose."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -82,3 +111,19 @@ def secret_scan(spark: SparkSession, source: str) -> DataFrame:
         count("verdict", "live"),
         count("verdict", "example"),
     )
+
+
+def language_scores(spark: SparkSession, source: str, folds: int = 7, fold: int = 2) -> DataFrame:
+    """Score every document with a suffix tree learned from all but one fold of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+    docs = read_table(spark, source, "documents")
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
