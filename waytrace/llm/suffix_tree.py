@@ -22,14 +22,16 @@ _TINY = 1e-12
 class Level:
     """The frequent strings of one length, with what their contexts predict.
 
-    ``suffixes`` are the strings without their oldest symbol. ``back_off`` scales, for each context,
-    the probabilities that its suffix gives to the symbols that are not listed after it. A context
-    that is not ``retained`` predicts exactly what its suffix does.
+    ``suffixes`` are the strings without their oldest symbol, and ``frequencies`` the probabilities
+    before smoothing. ``back_off`` scales, for each context, the probabilities that its suffix gives
+    to the symbols that are not listed after it. A context that is not ``retained`` predicts exactly
+    what its suffix does.
     """
 
     keys: pd.Index
     counts: np.ndarray
     suffixes: np.ndarray
+    frequencies: np.ndarray
     probabilities: np.ndarray
     retained: np.ndarray
     back_off: np.ndarray
@@ -45,7 +47,8 @@ class SuffixTree:
     def root(cls, counts: np.ndarray, probabilities: np.ndarray) -> SuffixTree:
         """The tree without memory, over symbols numbered from 0."""
         keys, suffixes = pd.Index(np.arange(len(counts))), np.zeros(len(counts), np.int64)
-        return cls((Level(keys, counts, suffixes, probabilities, np.ones(1, bool), np.ones(1)),))
+        frequencies, always = counts / max(counts.sum(), 1), np.ones(1, bool)
+        return cls((Level(keys, counts, suffixes, frequencies, probabilities, always, np.ones(1)),))
 
     @property
     def n_symbols(self) -> int:
@@ -66,22 +69,23 @@ class SuffixTree:
         shorter = self.levels[-1]
         contexts, symbols = np.divmod(keys, self.n_symbols)
         suffixes = shorter.keys.get_indexer(shorter.suffixes[contexts] * self.n_symbols + symbols)
-        expected, totals = shorter.probabilities[suffixes], np.maximum(shorter.counts, 1)
-
-        def per_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(contexts, values, len(totals))
-
-        other_counts = np.maximum(totals - per_context(counts), _TINY)
-        other_expected = np.maximum(1 - per_context(expected), _TINY)
-        divergence = per_context(counts * np.log(counts / (totals[contexts] * expected)))
-        divergence = divergence + other_counts * np.log(other_counts / (totals * other_expected))
-        price = per_context(np.ones(len(keys))) * np.log(1 + self.levels[0].counts.sum()) / 2
-        retained = divergence > penalty * price
-
-        smoothed = (counts + prior * expected) / (totals[contexts] + prior)
-        probabilities = np.where(retained[contexts], smoothed, expected)
-        back_off = np.maximum(1 - per_context(probabilities), _TINY) / other_expected
-        level = Level(pd.Index(keys), counts, suffixes, probabilities, retained, back_off)
+        totals = np.maximum(shorter.counts, 1)
+
+        def rest(shares: np.ndarray) -> np.ndarray:
+            """What each context leaves for the symbols that are not listed after it."""
+            return np.maximum(1 - np.bincount(contexts, shares, len(totals)), _TINY)
+
+        seen, expected = counts / totals[contexts], shorter.frequencies[suffixes]
+        divergence = rest(seen) * np.log(rest(seen) / rest(expected))
+        divergence += np.bincount(contexts, seen * np.log(seen / expected), len(totals))
+        price = np.bincount(contexts, minlength=len(totals)) * np.log(self.levels[0].counts.sum()) / 2
+        retained = totals * divergence > penalty * price
+
+        inherited = shorter.probabilities[suffixes]
+        smoothed = (counts + prior * inherited) / (totals[contexts] + prior)
+        own = np.where(retained[contexts], [seen, smoothed], [expected, inherited])
+        back_off = rest(own[1]) / rest(inherited)
+        level = Level(pd.Index(keys), counts, suffixes, *own, retained, back_off)
         return SuffixTree((*self.levels, level))
 
     def probabilities(self, symbols: np.ndarray) -> np.ndarray:
