@@ -7,6 +7,7 @@ from tests import datasets
 from tests.support import plan_of, settings
 from waytrace.primitives.sizing import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from waytrace.session import build_session
+from waytrace.sources.store import Store
 
 
 @pytest.fixture(scope="session")
@@ -68,12 +69,13 @@ def no_broadcasts(spark):
 
 @pytest.fixture
 def intermediate_plans(monkeypatch):
-    """The physical plans of everything that is checkpointed during the test."""
-    plans, checkpoint = [], DataFrame.checkpoint
+    """The physical plans of everything that is checkpointed or stored during the test."""
+    plans, checkpoint, stage = [], DataFrame.checkpoint, Store.stage
 
-    def record(frame):
+    def recorded(frame):
         plans.append(plan_of(frame))
-        return checkpoint(frame)
+        return frame
 
-    monkeypatch.setattr(DataFrame, "checkpoint", record)
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda frame: checkpoint(recorded(frame)))
+    monkeypatch.setattr(Store, "stage", lambda at, table, frame: stage(at, table, recorded(frame)))
     return plans

@@ -1,12 +1,13 @@
 """Loading trees of text files. The tracks and their corrupted lines are made up for the tests."""
 
+import hashlib
 from datetime import timedelta
 
 import pytest
 
 from tests.datasets import HEADER, LABEL_HEADER, label_line, track_line, write_files, write_tables
 from tests.support import at, rows
-from waytrace.operators import parsing
+from waytrace.operators import archive, parsing
 from waytrace.operators.ingest import MalformedLabels
 from waytrace.plans import loading, maintenance, raw_files
 from waytrace.schema import ACTIVITIES, CORE_TABLES, REJECTS, TRACK_LINES, TRACKPOINTS, USERS
@@ -207,8 +208,47 @@ def test_lines_are_numbered_however_files_end_and_are_read(spark, tmp_path, whol
 
 
 def test_packed_delivery_equals_the_tree(spark, tree, tmp_path):
-    packed = raw_files.pack_delivery(spark, tree, str(tmp_path))
-    assert rows(packed) == rows(raw_files.track_bounds(spark, tree))
+    manifest = raw_files.pack_delivery(spark, tree, str(tmp_path))
+    bounds = rows(raw_files.track_bounds(spark, tree))
+    assert rows(raw_files.track_bounds(spark, str(tmp_path))) == bounds
+    assert rows(manifest, "user_id", "source_file") == [row[:2] for row in bounds]
+
+
+def test_archive_keeps_every_byte_of_files_of_any_size(spark, tmp_path):
+    texts = {"_a": "é\r\n" * 50, ".b": "x" * 90 + "\n\nno end", "[%20]c": "\n", "d": "1\r2", "": ""}
+    tree = write_files(tmp_path, {f"Data/_7/Trajectory/{n}.plt": text for n, text in texts.items()})
+    blocks = Delivery(spark, tree, whole_file_bytes=15).track_blocks().checkpoint()
+    stored = sorted(blocks.collect())
+    manifest = {row[1]: row[2:] for row in rows(archive.manifest(blocks))}
+    for name, data in ((f"{name}.plt", text.encode()) for name, text in texts.items()):
+        assert b"".join(block.content for block in stored if block.file_name == name) == data
+        digest = hashlib.sha256(data).hexdigest()
+        assert manifest[name] == (len(data.splitlines()), len(data), digest)
+
+
+def test_hidden_names_are_loaded_and_a_file_without_bytes_is_empty(spark, tmp_path):
+    tree = small_delivery(tmp_path / "tree", **dict.fromkeys(["a", "_b", ".c"], [FIRST, LAST]))
+    write_files(tree, {"Data/112/Trajectory/e.plt": "", "Data/113/labels.txt": ""})
+    found = loading.load_dataset(spark, tree, f"{tmp_path}/store")
+    assert rows(found, "id", "source_file") == [(1, ".c.plt"), (2, "_b.plt"), (3, "a.plt")]
+    assert rows(Store(spark, f"{tmp_path}/store").read(REJECTS)) == [
+        ("112", "e.plt", None, "empty"),
+        ("112", "labels.txt", 4, "bad_label"),
+    ]
+
+
+def test_only_new_and_accepted_files_are_decoded(spark, tmp_path, monkeypatch):
+    tree = small_delivery(tmp_path / "tree", good=[FIRST, LAST], unlabelled=[FIRST, SECOND])
+    decoded_files, parse = [], parsing.parse_track_lines
+
+    def record(lines):
+        decoded_files.extend(rows(lines.select("file_name").distinct()))
+        return parse(lines)
+
+    monkeypatch.setattr(parsing, "parse_track_lines", record)
+    for _ in range(2):
+        loading.load_dataset(spark, tree, f"{tmp_path}/store")
+    assert decoded_files == [("good.plt",)]
 
 
 def test_point_cloud_reads_one_user_and_keeps_fractions(spark, tree):

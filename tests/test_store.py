@@ -112,6 +112,39 @@ def test_purge_removes_exactly_the_logged_rows(spark, awkward, tmp_path):
     assert maintenance.purge_cascade(spark, after.root, after.root).isEmpty()
 
 
+def test_purge_reaches_the_quarantine_and_names_all_files_to_remove(spark, tmp_path):
+    root = write_tables(
+        tmp_path,
+        activities=[(n, str(n), *[None] * 4) for n in (1, 2)],
+        trackpoints=[(n, n, *[None] * 4) for n in (1, 2)],
+        purge_requests=[(1, "1", None, None)],
+    )
+    tracks.clean_trackpoints(spark, root, root)
+    maintenance.purge_cascade(spark, root, root)
+    store = Store(spark, root)
+    assert rows(store.read(QUARANTINED_POINTS), "activity_id") == [(2,)]
+    plain = [path for path in store.unused_parts() if "/parts/" not in path]
+    assert plain == sorted(f"{store.root}/{table.name}.parquet" for table in CORE_TABLES)
+
+
+def test_a_named_copy_has_files_of_its_own(spark, awkward, tmp_path):
+    maintenance.backfill_modes(spark, awkward, str(tmp_path))
+    copy = Store(spark, str(tmp_path))
+    assert all(path.startswith(copy.root) for n in copy.table_names() for path in copy.paths(n))
+    assert rows(copy.read(TRACKPOINTS)) == rows(Store(spark, awkward).read(TRACKPOINTS))
+    assert copy.unused_parts() == []
+
+
+def test_compaction_leaves_one_sorted_part(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.create(*CORE_TABLES)
+    for user_id in "312":
+        store.commit(append={USERS: users(spark, user_id)})
+    report = maintenance.compact_store(spark, store.root, store.root)
+    assert rows(report) == [("activities", 0, 1, 0), ("trackpoints", 0, 1, 0), ("users", 3, 1, 3)]
+    assert [row.id for row in Store(spark, store.root).read(USERS).collect()] == ["1", "2", "3"]
+
+
 def test_removing_reloads_takes_their_points_along(spark, sample, tmp_path):
     log = maintenance.remove_reloaded_activities(spark, sample, str(tmp_path)).collect()
     before, after = Store(spark, sample), Store(spark, str(tmp_path))

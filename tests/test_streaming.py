@@ -1,6 +1,7 @@
 """Streams, restarted after every arrival, against one pass in Python over all rows."""
 
 import os
+import re
 from collections import Counter, defaultdict
 from functools import partial
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import datasets
-from tests.support import assert_same, at, km_between, rows
+from tests.support import assert_same, at, km_between, rows, settings
 from waytrace.plans import live, loading
 from waytrace.schema import ACTIVITIES, BIGINT, REJECTS, TRACK_LINES, TRACKPOINTS, Table
 from waytrace.sources.store import Store
@@ -24,6 +25,12 @@ OWNERS = {row[0]: row[1] for row in DATA["activities"] if row[1] is not None}
 IN_ID_ORDER = [POINTS[:450], POINTS[450:455], POINTS[455:]]
 SCATTERED = [POINTS[1::2], POINTS[::2]]
 
+FULL_PLANS = {"spark.sql.maxMetadataStringLength": 2000}
+
+
+def is_pushed_to_a_scan(condition, plans):
+    return any(condition in pushed for pushed in re.findall("PushedFilters: .*", "".join(plans)))
+
 
 def feed(spark, job, folder, table, arrivals):
     for number, arrival in enumerate(arrivals):
@@ -141,7 +148,7 @@ def test_screening(spark, tmp_path):
     assert_same(found, [(*p[:2], statuses.get(p[0], "unusable")) for p in POINTS + sent_again])
 
 
-def test_place_presence(spark, awkward, tmp_path):
+def test_place_presence(spark, awkward, tmp_path, intermediate_plans):
     visitors = defaultdict(list)
     for _, activity_id, latitude, longitude, _, time in POINTS:
         for place_id, _, _, y, x, reach in DATA["places"]:
@@ -150,10 +157,12 @@ def test_place_presence(spark, awkward, tmp_path):
                 visitors[place_id, time.replace(minute=0, second=0)].append(OWNERS[activity_id])
     job = partial(live.stream_place_presence, activities_from=awkward)
     expected = [(*hour, len(users), len(set(users))) for hour, users in visitors.items()]
-    assert_same(feed(spark, job, tmp_path, TRACKPOINTS, SCATTERED), expected)
+    with settings(spark, FULL_PLANS):
+        assert_same(feed(spark, job, tmp_path, TRACKPOINTS, SCATTERED), expected)
+    assert is_pushed_to_a_scan("GreaterThanOrEqual(window_start,", intermediate_plans)
 
 
-def test_sessions_grow_and_merge(spark, awkward, tmp_path, tiny_groups):
+def test_sessions_grow_and_merge(spark, awkward, tmp_path, tiny_groups, intermediate_plans):
     expected = []
     for user_id, points in by_user(point for point in POINTS if point[5]):
         sessions = []
@@ -163,7 +172,9 @@ def test_sessions_grow_and_merge(spark, awkward, tmp_path, tiny_groups):
             sessions[-1].append(point)
         expected += [(user_id, s[0][5], s[-1][5], len(s), len({p[1] for p in s})) for s in sessions]
     job = partial(live.stream_recording_sessions, activities_from=awkward)
-    assert_same(feed(spark, job, tmp_path, TRACKPOINTS, SCATTERED), expected)
+    with settings(spark, FULL_PLANS):
+        assert_same(feed(spark, job, tmp_path, TRACKPOINTS, SCATTERED), expected)
+    assert is_pushed_to_a_scan("GreaterThanOrEqual(session_end,", intermediate_plans)
 
 
 def test_latest_positions(spark, awkward, tmp_path):
@@ -194,7 +205,7 @@ def test_loose_files_are_loaded_as_they_land(spark, tmp_path):
     track = datasets.HEADER + [datasets.track_line(time) for time in (start, end)]
     labels = [datasets.LABEL_HEADER, datasets.label_line(start, end, "walk")]
     landing = datasets.write_files(tmp_path / "landing", {"Data/001/labels.txt": labels})
-    for age, name in enumerate(["new", "copied with its old date"]):
+    for age, name in enumerate(["new", "copied with its old date", "_hidden"]):
         datasets.write_files(landing, {f"Data/001/Trajectory/{name}.plt": track})
         if age:
             os.utime(f"{landing}/Data/001/Trajectory/{name}.plt", (1e9, 1e9))
@@ -202,6 +213,7 @@ def test_loose_files_are_loaded_as_they_land(spark, tmp_path):
     assert rows(found, "id", "source_file", "n_points") == [
         (1, "new.plt", 2),
         (2, "copied with its old date.plt", 2),
+        (3, "_hidden.plt", 2),
     ]
 
 
@@ -218,3 +230,14 @@ def test_keyed_table_stays_right_and_short_through_compaction(spark, tmp_path, m
             del expected[key]
         dict.update(expected, rows(new))
         assert dict(rows(table.read(store))) == expected and len(store.paths("counts")) <= 2
+
+
+def test_appended_table_keeps_all_rows_in_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table = Table.of("numbers", number=BIGINT)
+    for batch_id in range(8):
+        changes = Changes(Store(spark, str(tmp_path)), batch_id)
+        changes.append(table, spark.range(batch_id, batch_id + 1).toDF("number"))
+        changes.commit()
+        assert len(changes.store.paths("numbers")) <= 3
+    assert rows(changes.store.read(table)) == [(number,) for number in range(8)]

@@ -15,7 +15,7 @@ from waytrace.operators.track_files import MAX_POINTS
 from waytrace.operators.tracks import per_activity
 from waytrace.primitives.groups import union_all, with_group_totals
 from waytrace.primitives.sizing import broadcast_if_small, lookup_table
-from waytrace.schema import ACTIVITIES, TRACKPOINTS, USERS, Table
+from waytrace.schema import ACTIVITIES, QUARANTINED_POINTS, TRACKPOINTS, USERS, Table
 from waytrace.sources.scratch import checkpoint
 
 
@@ -138,12 +138,17 @@ def audit_activity_bounds(
 
 
 def purge(
-    users: DataFrame, activities: DataFrame, points: DataFrame, requests: DataFrame
+    users: DataFrame,
+    activities: DataFrame,
+    points: DataFrame,
+    requests: DataFrame,
+    quarantined: DataFrame | None = None,
 ) -> Repair:
     """Remove the requested users and activities and all that depends on them.
 
     A target that has no row of its own still takes its dependants with it. The log has one row per
-    removed row, whose ``cause`` says whether it was ``requested`` or went by ``cascade``.
+    removed row, whose ``cause`` says whether it was ``requested`` or went by ``cascade``. Points in
+    ``quarantined`` go like the others, but are not logged.
     """
     user_ids = lookup_table(requests.select("user_id").dropna().distinct())
     of_users = activities.join(user_ids, "user_id", "left_semi").select("id", F.lit(False))
@@ -164,6 +169,8 @@ def purge(
         key = targets.columns[0]
         tables[table] = rows.join(targets, key, "left_anti")
         logs.append(rows.join(targets, key).select(_purge_log_row(table, requested)))
+    if quarantined is not None:
+        tables[QUARANTINED_POINTS] = quarantined.join(activity_ids, "activity_id", "left_anti")
     return Repair(tables, union_all(logs))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waytrace.functions.conventions import MODE
 from waytrace.functions.text import parse_number, parse_slashed_time, parse_time, strip
-from waytrace.sources.delivery import TRACK_SUFFIX
+from waytrace.sources.trees import TRACK_SUFFIX
 
 FILE = ["user_id", "source_file"]
 BOUNDS = ["start_date_time", "end_date_time"]
@@ -66,6 +66,13 @@ def parse_track_lines(lines: DataFrame) -> DataFrame:
     return values.selectExpr(*FILE, "line_no", *POINT_VALUES, reason)
 
 
+def line_time(line: str) -> Column:
+    """The time on the data line in the column ``line``, whatever its other fields hold."""
+    fields = f"split({line}, ',', {len(TRACK_FIELDS) + 1})"
+    date, time = (strip(f"get({fields}, {TRACK_FIELDS.index(name)})") for name in ("date", "time"))
+    return F.expr(parse_time(f"concat({date}, ' ', {time})"))
+
+
 def decode_points(lines: DataFrame) -> DataFrame:
     """One row per data line: a whole point, or no values and the ``reason`` why not."""
     sound = F.isnull("reason")

@@ -11,6 +11,7 @@ from waytrace.operators.cleaning import MAX_KMH
 from waytrace.operators.tracks import (
     BY_ID,
     FIX,
+    per_activity,
     timed_steps,
     tracks,
     with_activity,
@@ -27,7 +28,9 @@ TOP_SPEEDS = {
     "car": 160,
     "taxi": 160,
     "motorcycle": 160,
+    "boat": 80,
     "train": 350,
+    "airplane": 1200,
 }
 
 
@@ -68,19 +71,20 @@ def recording_quality(activities: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def mode_plausibility(activities: DataFrame, points: DataFrame) -> DataFrame:
-    """Per activity of a known mode, the share of its recorded time that is too fast for it.
+    """For every activity, the share of its recorded time that is too fast for its mode.
 
     The label is ``doubtful`` above one half. Weighing by time keeps single position errors,
-    however far off, from raising a doubt.
+    however far off, from raising a doubt. Both are null for an activity without a timed step or
+    without a mode whose top speed is known.
     """
     top_speeds = F.map_from_arrays(F.lit(list(TOP_SPEEDS)), F.lit(list(TOP_SPEEDS.values())))
     limited = activities.select("id", "user_id", mode()).withColumn(
         "top_kmh", F.try_element_at(top_speeds, MODE)
     )
     too_fast = F.when(F.col("kmh") > F.col("top_kmh"), F.col("seconds")).otherwise(0)
-    return (
-        with_activity(timed_steps(points), limited.dropna(subset="top_kmh"), *limited.columns[1:])
-        .groupBy("activity_id", "user_id", MODE, "top_kmh")
+    shares = (
+        with_activity(timed_steps(points), limited.dropna(subset="top_kmh"), "top_kmh")
+        .groupBy("activity_id")
         .agg((F.sum(too_fast) / F.sum("seconds")).alias("share_too_fast"))
-        .withColumn("doubtful", F.col("share_too_fast") > 0.5)
     )
+    return per_activity(limited, shares).withColumn("doubtful", F.col("share_too_fast") > 0.5)

@@ -9,7 +9,7 @@ from waytrace.functions.conventions import has_altitude
 from waytrace.functions.geo import CELL_DEGREES, grid_cell, on_globe
 from waytrace.functions.text import strip
 from waytrace.operators import parsing
-from waytrace.operators.parsing import BAD_RECORD, BOUNDS, FILE, is_data_line
+from waytrace.operators.parsing import BOUNDS, FILE, is_data_line
 from waytrace.primitives.groups import with_group_totals
 from waytrace.sources.scratch import checkpoint
 
@@ -17,27 +17,26 @@ from waytrace.sources.scratch import checkpoint
 MAX_POINTS = 2500
 
 
-def summarise_files(parsed_lines: DataFrame) -> DataFrame:
-    """One row per file: its line counts and the times on its first and last data line.
+def summarise_files(track_lines: DataFrame) -> DataFrame:
+    """One row per track file: ``n_lines`` of data, and the times on the first and last of them.
 
-    The bounds go by position, so a file written backwards ends before it starts.
+    Only those two lines are parsed. The bounds go by position, so a file written backwards ends
+    before it starts.
     """
     data_line_no = F.when(is_data_line(), F.col("line_no"))
-    return parsed_lines.groupBy(FILE).agg(
+    files = parsing.track_file_lines(track_lines).groupBy(FILE)
+    files = files.agg(
         F.count(data_line_no).alias("n_lines"),
-        F.count_if(F.isnull("reason")).alias("n_points"),
-        F.count_if(F.col("reason") == BAD_RECORD).alias("n_bad_records"),
-        F.max("line_no").alias("last_line_no"),
-        F.min_by("date_time", data_line_no).alias("start_date_time"),
-        F.max_by("date_time", data_line_no).alias("end_date_time"),
+        F.min_by("line", data_line_no).alias("start_date_time"),
+        F.max_by("line", data_line_no).alias("end_date_time"),
     )
+    return files.withColumns({bound: parsing.line_time(bound) for bound in BOUNDS})
 
 
 def track_bounds(track_lines: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
     """Each track file's number of data lines, whether that is too many, and its start and end."""
     too_long = (F.col("n_lines") > max_points).alias("too_long")
-    files = summarise_files(parsing.parse_track_lines(track_lines))
-    return files.select(*FILE, "n_lines", too_long, *BOUNDS)
+    return summarise_files(track_lines).select(*FILE, "n_lines", too_long, *BOUNDS)
 
 
 def duplicate_files(track_lines: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Files must appear in the landing folder in one step. With ``every``, such as ``"1 minute"``, a job
 runs until it is stopped; without, it catches up and ends. Started again on the same target, it
-goes on where it stopped. Activities, places and labels are read as they are when a job starts.
+goes on where it stopped. ``max_files`` cuts a backlog into batches of at most so many files.
+Activities, places and labels are read as they are when a job starts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ def stream_load_files(
     labels_from: str,
     loose: bool = False,
     every: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Load track files as they are uploaded, packed as line tables or ``loose`` as a tree.
 
@@ -32,35 +34,51 @@ def stream_load_files(
     """
     users = Store(spark, labels_from).read_or_empty(USERS)
     job = LoadLooseFiles if loose else LoadPackedFiles
-    return job(spark, target, Delivery(spark, labels_from), users).run(source, every)
+    return job(spark, target, Delivery(spark, labels_from), users).run(source, every, max_files)
 
 
 def stream_mode_totals(
-    spark: SparkSession, source: str, target: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    every: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Keep each user's activity counts and hours per year and mode current."""
-    return ModeTotals(spark, target).run(source, every)
+    return ModeTotals(spark, target).run(source, every, max_files)
 
 
 def stream_activity_totals(
-    spark: SparkSession, source: str, target: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    every: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Keep each activity's distance and climb current while its points arrive in id order."""
-    return ActivityTotals(spark, target).run(source, every)
+    return ActivityTotals(spark, target).run(source, every, max_files)
 
 
 def stream_gap_alerts(
-    spark: SparkSession, source: str, target: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    every: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Raise an alert whenever the clock jumps between an activity's arriving points."""
-    return GapAlerts(spark, target).run(source, every)
+    return GapAlerts(spark, target).run(source, every, max_files)
 
 
 def stream_screen_points(
-    spark: SparkSession, source: str, target: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    every: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Set unusable, late and repeated points aside before they reach the point table."""
-    return ScreenPoints(spark, target).run(source, every)
+    return ScreenPoints(spark, target).run(source, every, max_files)
 
 
 def stream_place_presence(
@@ -70,24 +88,35 @@ def stream_place_presence(
     activities_from: str,
     places_from: str | None = None,
     every: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Keep the points and visitors of each watched place and hour current."""
     activities = Store(spark, activities_from).read(ACTIVITIES)
     places = Store(spark, places_from or activities_from).read(PLACES)
-    return PlacePresence(spark, target, activities, places).run(source, every)
+    return PlacePresence(spark, target, activities, places).run(source, every, max_files)
 
 
 def stream_recording_sessions(
-    spark: SparkSession, source: str, target: str, activities_from: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    activities_from: str,
+    every: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Group each user's arriving points into sessions by inactivity."""
     activities = Store(spark, activities_from).read(ACTIVITIES)
-    return RecordingSessions(spark, target, activities).run(source, every)
+    return RecordingSessions(spark, target, activities).run(source, every, max_files)
 
 
 def stream_latest_positions(
-    spark: SparkSession, source: str, target: str, activities_from: str, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    activities_from: str,
+    every: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Keep a table of every user's last known position."""
     activities = Store(spark, activities_from).read(ACTIVITIES)
-    return LatestPositions(spark, target, activities).run(source, every)
+    return LatestPositions(spark, target, activities).run(source, every, max_files)

@@ -7,11 +7,20 @@ the source alone and puts the repaired tables there; without one it is a trial r
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waytrace.operators import maintenance, parsing, quality
 from waytrace.operators.maintenance import Repair
 from waytrace.operators.track_files import MAX_POINTS
-from waytrace.schema import ACTIVITIES, CORE_TABLES, PURGE_REQUESTS, TRACKPOINTS, USERS
+from waytrace.primitives.groups import union_all
+from waytrace.schema import (
+    ACTIVITIES,
+    CORE_TABLES,
+    PURGE_REQUESTS,
+    QUARANTINED_POINTS,
+    TRACKPOINTS,
+    USERS,
+)
 from waytrace.sources.delivery import Delivery
 from waytrace.sources.store import Store, read_tables
 
@@ -87,7 +96,8 @@ def purge_cascade(
     """Delete the users and activities named in ``purge_requests`` with all that depends on them."""
     store = Store.for_change(spark, source, target)
     requests = Store(spark, requests_from or source).read(PURGE_REQUESTS)
-    return _apply(store, maintenance.purge(*map(store.read, CORE_TABLES), requests))
+    quarantined = store.read(QUARANTINED_POINTS) if store.has(QUARANTINED_POINTS) else None
+    return _apply(store, maintenance.purge(*map(store.read, CORE_TABLES), requests, quarantined))
 
 
 def remove_reloaded_activities(
@@ -111,12 +121,22 @@ def backfill_modes(
 def compact_store(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rewrite the three tables, which every load leaves in one more part, as one sorted part each.
 
-    Sorted files let scans skip by user and activity. Returns each user's counts afterwards.
+    Sorted files let scans skip by user and activity. Returns, for each table, its number of parts
+    before and after, and the rows that it holds afterwards.
     """
     store = Store.for_change(spark, source, target)
     layout = {USERS: ["id"], ACTIVITIES: ["user_id", "id"], TRACKPOINTS: ["activity_id", "id"]}
+    parts_before = {table: len(store.paths(table.name)) for table in layout}
     store.commit(replace={table: store.read(table).orderBy(by) for table, by in layout.items()})
-    return user_inventory(spark, store.root)
+    return union_all(
+        store.read(table).agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(n_parts).alias("parts_before"),
+            F.lit(len(store.paths(table.name))).alias("parts_after"),
+            F.count("*").alias("n_rows"),
+        )
+        for table, n_parts in parts_before.items()
+    )
 
 
 def _apply(store: Store, repair: Repair) -> DataFrame:

@@ -10,7 +10,13 @@ FROM activities a FULL JOIN trackpoints p ON p.activity_id = a.id
 GROUP BY user_id
 """
 
-COMPACT_STORE = USER_INVENTORY
+COMPACT_STORE = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, 1 AS parts_before, 1 AS parts_after, count(*) AS n_rows
+    FROM {table}
+    """
+    for table in ("users", "activities", "trackpoints")
+)
 
 _PRIMARY_KEYS = [
     f"""
@@ -62,12 +68,11 @@ GROUP BY user_id
 
 MODE_PLAUSIBILITY = f"""
 WITH {steps()}, limits(name, top_kmh) AS (VALUES {", ".join(map(str, TOP_SPEEDS.items()))})
-SELECT activity_id, user_id, name AS transportation_mode, top_kmh,
+SELECT a.id AS activity_id, user_id, lower(a.transportation_mode) AS transportation_mode, top_kmh,
        sum(secs * (km * 3600 / secs > top_kmh)::INTEGER) / sum(secs) AS share_too_fast,
        share_too_fast > 0.5 AS doubtful
-FROM steps JOIN activities a ON a.id = activity_id
-JOIN limits ON name = lower(a.transportation_mode)
-WHERE secs BETWEEN 1 AND 359
+FROM activities a LEFT JOIN steps ON a.id = activity_id AND secs BETWEEN 1 AND 359
+LEFT JOIN limits ON name = lower(a.transportation_mode)
 GROUP BY 1, 2, 3, 4
 """
 

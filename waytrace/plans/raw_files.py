@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waytrace.functions.geo import CELL_DEGREES
-from waytrace.operators import labels, parsing, track_files
+from waytrace.operators import archive, labels, parsing, track_files
 from waytrace.operators.track_files import MAX_POINTS
-from waytrace.schema import LABEL_LINES, LABELED_IDS, TRACK_LINES, USERS
+from waytrace.schema import LABEL_LINES, LABELED_IDS, MANIFEST, TRACK_BLOCKS, USERS
 from waytrace.sources.delivery import Delivery
 from waytrace.sources.outputs import save_result
 from waytrace.sources.store import Store
@@ -18,20 +18,23 @@ def track_bounds(spark: SparkSession, source: str, max_points: int = MAX_POINTS)
     return track_files.track_bounds(Delivery(spark, source).track_lines(), max_points)
 
 
-def pack_delivery(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Pack a tree of small files into line tables, which later jobs read much faster.
+def pack_delivery(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Archive a tree of small files as a few tables, which every job takes in place of the tree.
 
-    Returns the packed track files, as ``track_bounds`` lists them.
+    ``track_blocks`` keeps each track byte for byte. Returns the ``manifest``, which is computed
+    from the archive as written: every track's name, lines, bytes and SHA-256.
     """
-    delivery = Delivery(spark, source)
-    Store(spark, target).commit(
+    delivery, store = Delivery(spark, source), Store.at(spark, target)
+    blocks = store.stage(TRACK_BLOCKS, delivery.track_blocks())
+    store.commit(
         replace={
-            TRACK_LINES: delivery.track_lines(),
+            TRACK_BLOCKS: blocks,
+            MANIFEST: archive.manifest(store.read_staged(TRACK_BLOCKS, blocks)),
             LABEL_LINES: delivery.label_lines(),
             LABELED_IDS: delivery.labeled_ids(),
         }
     )
-    return track_bounds(spark, target)
+    return store.read(MANIFEST)
 
 
 def decode_points(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

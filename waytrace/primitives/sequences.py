@@ -35,12 +35,13 @@ class Fold:
     """A value gathered from the rows before, up to or after a row, or from its whole sequence.
 
     ``nearest`` takes the closest value that is not null. ``adjacent`` takes the value of the very
-    next row and is meant for values that are never null.
+    next row and is meant for values that are never null. ``name`` is set if the value is a column.
     """
 
     kind: Kind
     value: Column
     reach: Literal["before", "up_to", "after", "overall"]
+    name: str | None = None
 
     def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
         """The fold as a window expression."""
@@ -48,10 +49,9 @@ class Fold:
         backward = self.reach == "after"
         if self.kind == "adjacent":
             return (F.lead if backward else F.lag)(self.value).over(window.orderBy(*order))
-        if self.kind == "nearest" and backward:
-            # `lead ... IGNORE NULLS`, which `F.lead` does not offer, saves a second sort.
-            skipping_nulls = F.call_function("lead", self.value, F.lit(1), F.lit(None), F.lit(True))
-            return skipping_nulls.over(window.orderBy(*order))
+        if self.kind == "nearest" and backward and self.name:
+            # Looking ahead saves a second sort. Only SQL offers `lead` that skips nulls.
+            return F.expr(f"lead({self.name}) IGNORE NULLS").over(window.orderBy(*order))
         if self.reach != "overall":
             # Frames that end at the last row take quadratic time, so `after` reverses the order.
             window = window.orderBy(*map(F.desc if backward else F.asc, order)).rowsBetween(
@@ -93,7 +93,7 @@ def up_to(kind: Kind, value: Column | str) -> Fold:
 
 def after(kind: Kind, value: Column | str) -> Fold:
     """Fold the later rows of the sequence; null for the last row."""
-    return Fold(kind, as_column(value), "after")
+    return Fold(kind, as_column(value), "after", value if isinstance(value, str) else None)
 
 
 def overall(kind: Literal["sum", "min", "max"], value: Column | str) -> Fold:
@@ -122,18 +122,20 @@ class Sequences:
         keys: Sequence[str],
         order: Sequence[str],
         sizes: DataFrame | None = None,
+        longest: int | None = None,
     ) -> Sequences:
         """Measure the groups, which runs one job over the key columns, and cut the long ones.
 
         Where ``rows`` is costly to compute, pass cheaper ``sizes``: one row per group with the
-        keys and a ``count`` that is at least its number of rows. Keys must not be null, and rows
-        that tie in ``order`` must be interchangeable for the folds that follow.
+        keys and a ``count`` that is at least its number of rows. A known bound on all counts, as
+        ``longest``, may spare the job. Keys must not be null, and rows that tie in ``order`` must
+        be interchangeable for the folds that follow.
         """
         keys, order = tuple(keys), tuple(order)
         limit = max_group_rows(rows.sparkSession)
         sizes = rows.groupBy(*keys).count() if sizes is None else sizes
         long_groups = sizes.where(F.col("count") > limit)
-        if long_groups.isEmpty():
+        if (longest is not None and longest <= limit) or long_groups.isEmpty():
             return cls(rows, keys, order)
 
         long_groups = checkpoint(long_groups)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STRING = T.StringType()
+BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
 BIGINT = T.LongType()
@@ -73,6 +74,18 @@ TRACK_LINES = Table.of("track_lines", user_id=STRING, file_name=STRING, line_no=
 LABEL_LINES = Table.of("label_lines", user_id=STRING, line_no=BIGINT, line=STRING)
 LABELED_IDS = Table.of("labeled_ids", line=STRING)
 
+# A second delivery in packed form, from volunteers who labelled every leg of their journeys.
+DIARY_LINES = Table("diary_lines", TRACK_LINES.schema)
+DIARY_LABEL_LINES = Table("diary_label_lines", LABEL_LINES.schema)
+
+# An archive of track files: a file's bytes are its blocks in order, each made of whole lines.
+TRACK_BLOCKS = Table.of(
+    "track_blocks", user_id=STRING, file_name=STRING, block=BIGINT, content=BINARY
+)
+MANIFEST = Table.of(
+    "manifest", user_id=STRING, source_file=STRING, n_lines=BIGINT, n_bytes=BIGINT, sha256=STRING
+)
+
 USERS = Table.of("users", id=STRING, has_label=BOOLEAN)
 ACTIVITIES = Table.of(
     "activities",
@@ -111,3 +124,5 @@ PLACES = Table.of(
 PURGE_REQUESTS = Table.of(
     "purge_requests", request_id=BIGINT, user_id=STRING, activity_id=BIGINT, requested_at=TIME
 )
+
+STORED_TABLES = (*CORE_TABLES, REJECTS, QUARANTINED_POINTS, PLACES, PURGE_REQUESTS)

@@ -7,41 +7,22 @@ A delivery is a folder of text files::
     Data/<user>/Trajectory/<name>.plt
 
 Since listing and opening millions of small files costs more than parsing them, a delivery may
-instead, or in addition, hold such files *packed* into the tables ``track_lines``,
-``label_lines`` and ``labeled_ids``. As everywhere in Spark, loose files that are empty or whose
-names start with ``_`` or ``.`` are not seen.
+instead, or in addition, hold such files *packed*: line by line in the tables ``track_lines``,
+``label_lines`` and ``labeled_ids``, or byte for byte in the archive ``track_blocks``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waytrace.primitives.sizing import lookup_table
-from waytrace.schema import LABEL_LINES, LABELED_IDS, TRACK_LINES, Table
-from waytrace.sources import files, scratch
+from waytrace.schema import LABEL_LINES, LABELED_IDS, TRACK_BLOCKS, TRACK_LINES
+from waytrace.sources import files, scratch, trees
 from waytrace.sources.store import Store
-
-# The names of the folders and files in a delivery.
-ID_LIST = "labeled_ids.txt"
-DATA_FOLDER = "Data"
-LABEL_FILE = "labels.txt"
-TRACK_FOLDER = "Trajectory"
-TRACK_SUFFIX = ".plt"
-
-# Files up to this size are read as one value; larger ones are read in parallel, line by line.
-WHOLE_FILE_BYTES = 8 << 20
-
-# Spark's defaults suit large files, and would give a task only a few dozen tracks.
-_SMALL_FILE_SETTINGS = {
-    "spark.sql.files.openCostInBytes": 16 << 10,
-    "spark.sql.files.maxPartitionBytes": 24 << 20,
-}
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+from waytrace.sources.trees import DATA_FOLDER, ID_LIST, LABEL_FILE, TRACK_FOLDER, TRACK_SUFFIX
 
 
 class Delivery:
@@ -52,7 +33,7 @@ class Delivery:
         spark: SparkSession,
         root: str,
         user_id: str | None = None,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        whole_file_bytes: int = trees.BLOCK_BYTES,
     ):
         self._spark = spark
         self._packed = Store(spark, root)
@@ -63,12 +44,28 @@ class Delivery:
             raise FileNotFoundError(f"no delivery at {root}")
 
     def track_lines(self) -> DataFrame:
-        """``user_id, file_name, line_no, line``, with lines counted from 1."""
-        return self._user_files(TRACK_LINES, F.col("file_name") != LABEL_FILE)
+        """``user_id, file_name, line_no, line``, from line 1; an empty file has a null line 0."""
+        lines = self._packed.read_or_empty(TRACK_LINES).union(self.loose_track_lines())
+        if self._packed.has(TRACK_BLOCKS):
+            blocks = self._packed.read(TRACK_BLOCKS)
+            large = blocks.where(F.col("block") == 1).select("user_id", "file_name")
+            of_large = None if large.isEmpty() else blocks.join(lookup_table(large), large.columns)
+            lines = lines.union(trees.lines_of_blocks(blocks, of_large))
+        return self._of_user(lines)
+
+    def loose_track_lines(self, condition: Column | None = None) -> DataFrame:
+        """The lines of the tree's tracks whose ``file_name`` and ``n_bytes`` meet ``condition``."""
+        return self._loose_lines(_is_track() if condition is None else _is_track() & condition)
+
+    def track_blocks(self) -> DataFrame:
+        """The bytes of the tree's tracks, and of those that are archived already."""
+        blocks = self._of_user(self._packed.read_or_empty(TRACK_BLOCKS))
+        return blocks if self._listing is None else blocks.union(self._loose_blocks(_is_track()))
 
     def label_lines(self) -> DataFrame:
         """``user_id, line_no, line``, with lines counted from 1."""
-        return self._user_files(LABEL_LINES, F.col("file_name") == LABEL_FILE)
+        loose = self._loose_lines(~_is_track()).where(F.col("line_no") > 0).drop("file_name")
+        return self._of_user(self._packed.read_or_empty(LABEL_LINES).union(loose))
 
     def labeled_ids(self) -> DataFrame:
         """The lines of the list of users who are said to have labels."""
@@ -78,43 +75,36 @@ class Delivery:
             lines = lines.union(self._spark.read.text(files.literal_glob(path)))
         return lines
 
-    def _user_files(self, table: Table, wanted: Column) -> DataFrame:
-        lines = self._packed.read_or_empty(table)
-        for loose in self._loose_lines:
-            lines = lines.union(loose.where(wanted).select(table.columns))
-        return lines if self._user_id is None else lines.where(F.col("user_id") == self._user_id)
+    def _of_user(self, rows: DataFrame) -> DataFrame:
+        return rows if self._user_id is None else rows.where(F.col("user_id") == self._user_id)
+
+    def _loose_lines(self, wanted: Column) -> DataFrame:
+        if self._listing is None:
+            return TRACK_LINES.empty(self._spark)
+        of_large = self._loose_blocks(wanted & self._is_large()) if self._has_large else None
+        return trees.lines_of_blocks(self._loose_blocks(wanted), of_large)
+
+    def _loose_blocks(self, wanted: Column) -> DataFrame:
+        listing = self._listing.where(wanted)
+        return trees.read_blocks(listing, self._data_folder, self._whole_file_bytes)
+
+    def _is_large(self) -> Column:
+        return F.col("n_bytes") > self._whole_file_bytes
 
     @cached_property
-    def _loose_lines(self) -> list[DataFrame]:
-        """The lines of the loose track and label files. Each file is opened only once."""
-        folder = "/".join(filter(None, [self._data_folder, self._user_id]))
-        if not files.exists(self._spark, folder):
-            return []
-        names = f"{{*{TRACK_SUFFIX},{LABEL_FILE}}}"
-        reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
-        with _small_file_settings(self._spark):
-            found = reader.load(files.literal_glob(folder), format="binaryFile")
-            small = found.where(F.col("length") <= self._whole_file_bytes)
-            lines = [_whole_file_lines(small, self._data_folder)]
-            is_large = F.col("_metadata.file_size") > self._whole_file_bytes
-            if not found.where(is_large).isEmpty():
-                large = reader.text(files.literal_glob(folder)).where(is_large)
-                lines.append(numbered_lines(large, self._data_folder))
-        return lines
+    def _has_large(self) -> bool:
+        return self._listing.where(self._is_large()).count() > 0
 
+    @cached_property
+    def _listing(self) -> DataFrame | None:
+        """The tree's files as they were at the first look; ``None`` if there is no tree."""
+        if not files.exists(self._spark, self._data_folder):
+            return None
+        return trees.list_files(self._spark, self._data_folder, self._user_id)
 
-def _whole_file_lines(binary_files: DataFrame, data_folder: str) -> DataFrame:
-    """Numbered lines of files that are read as one value each. Lines end in LF, CRLF or CR."""
-    texts = _with_owner(binary_files.select("_metadata.file_path", "content"), data_folder)
-    texts = scratch.checkpoint(texts.drop("file_path"))
-    text = r"replace(replace(string(content), '\r\n', '\n'), '\r', '\n')"
-    lines = "slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))"
-    return (
-        texts.where(F.isnotnull("file_name"))
-        .selectExpr("user_id", "file_name", rf"split({text}, '\n') AS pieces")
-        .selectExpr("user_id", "file_name", f"posexplode({lines}) AS (index, line)")
-        .selectExpr("user_id", "file_name", "index + 1L AS line_no", "line")
-    )
+
+def _is_track() -> Column:
+    return F.col("file_name") != LABEL_FILE
 
 
 def numbered_lines(text_lines: DataFrame, data_folder: str) -> DataFrame:
@@ -159,17 +149,3 @@ def _with_owner(rows: DataFrame, data_folder: str) -> DataFrame:
         .withColumn("file_name", F.when(is_label, second).when(is_track, third))
         .drop("names")
     )
-
-
-@contextmanager
-def _small_file_settings(spark: SparkSession) -> Iterator[None]:
-    """Suit listing and reading to many small files, unless the session has its own settings."""
-    wanted = {**_SMALL_FILE_SETTINGS, _LISTING_TASKS: spark.sparkContext.defaultParallelism}
-    unset = [name for name in wanted if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, wanted[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -23,20 +23,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def _matches(spark: SparkSession, folder: str, pattern: str):
-    system, location = _resolve(spark, f"{literal_glob(folder)}/{pattern}")
-    return system.globStatus(location) or []
-
-
 def matching_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in ``folder`` that match a glob pattern; none if the folder is absent."""
-    return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
+    system, location = _resolve(spark, f"{literal_glob(folder)}/{pattern}")
+    return [status.getPath().getName() for status in system.globStatus(location) or []]
 
 
-def last_matching_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The last of ``matching_names``, without fetching all the others from the JVM."""
-    matches = _matches(spark, folder, pattern)
-    return matches[-1].getPath().getName() if matches else None
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def literal_glob(path: str) -> str:

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waytrace.schema import SchemaMismatch, Table
+from waytrace.schema import STORED_TABLES, SchemaMismatch, Table
 from waytrace.session import side_by_side
 from waytrace.sources import files, scratch
 
@@ -56,6 +57,7 @@ class Store:
         self.root = files.qualified(spark, str(root))
         self.version = self._newest_version() if version is None else version
         self._listing = self._read_listing()
+        self._borrowed: list[Table] = []
 
     @classmethod
     def at(cls, spark: SparkSession, target: str | None) -> Store:
@@ -67,11 +69,22 @@ class Store:
         """The store to which a job applies its changes.
 
         A ``target`` that holds tables is changed in place; it may be ``source`` itself. Any other
-        target first becomes a copy of ``source``, as does a scratch folder if none is given.
+        target reads the tables of ``source`` until its first commit, which gives it files of its
+        own for all of them. Without a target, a scratch store keeps pointing at unchanged files.
         """
         store = cls.at(spark, target)
-        if not store.table_names():
-            store.copy_from(Store(spark, source))
+        if store.table_names():
+            return store
+        original = Store(spark, source)
+        names = original.table_names()
+        if not original.version:
+            names = [table.name for table in STORED_TABLES if original.has(table)]
+        entries = original._listing["tables"]
+        store._listing["tables"] = {n: {**entries[n], "parts": original.paths(n)} for n in names}
+        if target:
+            store._borrowed = [original.describe(name) for name in names]
+        else:
+            store._publish(store._listing["tables"])
         return store
 
     @property
@@ -94,8 +107,7 @@ class Store:
         """The Parquet folders that make up a table, for use with any other reader."""
         if name not in self._listing["tables"]:
             raise MissingTable(f"no table {name} in {self.root}")
-        parts = self._listing["tables"][name]["parts"]
-        return [part if ":/" in part else f"{self.root}/{part}" for part in parts]
+        return [self._located(part) for part in self._listing["tables"][name]["parts"]]
 
     def describe(self, name: str) -> Table:
         """A table's columns and types as they are stored."""
@@ -106,24 +118,24 @@ class Store:
         return Table(name, self.spark.read.parquet(*paths).schema)
 
     def read(self, table: Table) -> DataFrame:
-        paths = [files.literal_glob(path) for path in self.paths(table.name)]
-        if not paths:
-            return table.empty(self.spark)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return self._read_parts(table, self.paths(table.name))
+
+    def read_staged(self, table: Table, part: Part) -> DataFrame:
+        return self._read_parts(table, [part.path] if part.path else [])
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.has(table) else table.empty(self.spark)
 
     def unused_parts(self) -> list[str]:
-        """Folders that this version does not read: replaced rows and the remains of stopped jobs.
+        """What this version does not read: replaced rows and the remains of stopped jobs.
 
-        Earlier versions, and copies that were made of them, may still read the replaced ones.
+        Plain files that the store began with are listed too. Earlier versions may still read them.
         """
-        prefix = f"{self.root}/parts/"
-        paths = [path for name in self.table_names() for path in self.paths(name)]
-        used = {path.removeprefix(prefix).split("/")[0] for path in paths}
-        names = files.matching_names(self.spark, f"{self.root}/parts")
-        return [prefix + name for name in names if name not in used]
+        used = [f"{path}/" for name in self.table_names() for path in self.paths(name)]
+        names = files.matching_names(self.spark, self.root, f"*{_PLAIN_SUFFIX}")
+        names += [f"parts/{n}" for n in files.matching_names(self.spark, f"{self.root}/parts")]
+        paths = map(self._located, names)
+        return [path for path in paths if not any(own.startswith(f"{path}/") for own in used)]
 
     def create(self, *tables: Table) -> None:
         """Add those of ``tables`` that are absent, without rows."""
@@ -138,13 +150,18 @@ class Store:
         tables = {k: v for k, v in self._listing["tables"].items() if k not in names}
         self._publish(tables)
 
-    def copy_from(self, other: Store, names: Iterable[str] | None = None) -> None:
-        """Take over tables of ``other`` by listing its files, without copying any rows."""
-        tables = dict(self._listing["tables"])
-        for name in other.table_names() if names is None else names:
-            parts = other.paths(name)
-            tables[name] = {**other._listing["tables"][name], "parts": parts}
-        self._publish(tables)
+    def merge_newest(self, table: Table) -> None:
+        """Rewrite a table's last parts as one, back to a part that outweighs all after it.
+
+        A row is so rewritten only as often as the part that holds it doubles.
+        """
+        entry = self._listing["tables"][table.name]
+        parts = entry["parts"]
+        sizes = [files.size(self.spark, path) for path in self.paths(table.name)]
+        first = next((n for n in range(len(parts)) if sizes[n] <= sum(sizes[n + 1 :])), -2)
+        merged = self.stage(table, self._read_parts(table, parts[first:]))
+        entry = {**entry, "parts": [*parts[:first], merged.path]}
+        self._publish({**self._listing["tables"], table.name: entry}, notes=self.notes)
 
     def stage(self, table: Table, rows: DataFrame) -> Part:
         """Write rows for ``table``. No reader sees them until a commit names the part."""
@@ -172,12 +189,26 @@ class Store:
         replace, append = replace or {}, append or {}
         for table in append:
             self._check_appendable(table)
+        replaced = {table.name for table in replace}
+        unchanged = {t: self.read(t) for t in self._borrowed if t.name not in replaced}
         tables = dict(self._listing["tables"])
+        for table, part in self._stage_all(unchanged).items():
+            tables[table.name] = {**tables[table.name], "parts": [part.path]}
         for table, part in self._stage_all({**replace, **append}).items():
             kept = tables[table.name]["parts"] if table in append and self.has(table) else []
             parts = kept + [part.path] if part.path else kept
             tables[table.name] = {"schema": table.schema.jsonValue(), "parts": parts}
         self._publish(tables, batch_id, notes)
+        self._borrowed = []
+
+    def _located(self, part: str) -> str:
+        return part if ":/" in part else f"{self.root}/{part}"
+
+    def _read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return table.empty(self.spark)
+        paths = [files.literal_glob(self._located(part)) for part in parts]
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
     def _check_appendable(self, table: Table) -> None:
         if self.has(table) and self._listing["tables"][table.name]["schema"]:
@@ -194,8 +225,15 @@ class Store:
         return f"{self.root}/commits/{version:010d}.json"
 
     def _newest_version(self) -> int:
-        name = files.last_matching_name(self.spark, f"{self.root}/commits", "*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """Versions count up without gaps, so a search needs no listing of them all."""
+
+        def is_absent(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_absent)
 
     def _read_listing(self) -> dict:
         if self.version:

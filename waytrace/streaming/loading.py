@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from waytrace.operators import ingest, maintenance, parsing
 from waytrace.operators.ingest import LoadRules
+from waytrace.operators.labels import exact_modes
+from waytrace.primitives.sizing import lookup_table
 from waytrace.schema import ACTIVITIES, REJECTS, TRACK_LINES, TRACKPOINTS, USERS
-from waytrace.sources.delivery import DATA_FOLDER, TRACK_SUFFIX, Delivery, numbered_lines
+from waytrace.sources.delivery import Delivery, numbered_lines
 from waytrace.sources.ids import LastIds
+from waytrace.sources.scratch import checkpoint
+from waytrace.sources.trees import DATA_FOLDER, TRACK_SUFFIX
 from waytrace.streaming.job import StreamJob
 from waytrace.streaming.tables import Changes
 
@@ -34,25 +39,35 @@ class LoadPackedFiles(StreamJob):
     ):
         super().__init__(spark, target)
         self._rules = rules
-        self._bad_labels = ingest.label_rejects(delivery.label_lines(), rules.strict)
-        self._labels = parsing.sound_labels(delivery.label_lines())
+        label_lines = delivery.label_lines()
+        bad_labels = ingest.label_rejects(label_lines, rules.strict)
+        self._modes = checkpoint(exact_modes(parsing.sound_labels(label_lines)))
         known = self.store.read(USERS) if self.store.has(USERS) else users
-        synced = ingest.sync_users(known, delivery.labeled_ids())
-        self.store.commit(replace={USERS: synced}, notes=self.store.notes)
+        changes = Changes(self.store, notes=self.store.notes)
+        changes.replace(USERS, ingest.sync_users(known, delivery.labeled_ids()))
+        changes.append(REJECTS, self._unrecorded(bad_labels))
+        changes.commit()
 
     def track_lines(self, batch: DataFrame) -> DataFrame:
         return batch
 
     def apply(self, batch: DataFrame, changes: Changes) -> None:
+        self.load(self.track_lines(batch), changes)
+
+    def load(self, lines: DataFrame, changes: Changes) -> None:
         loaded, last_ids = self.store.read_or_empty(ACTIVITIES), LastIds.of(self.store)
-        lines, users = self.track_lines(batch), self.store.read(USERS)
-        intake = ingest.take_in(lines, self._labels, users, loaded, last_ids, self._rules)
-        rejects = intake.rejects.union(self._bad_labels)
+        senders = lookup_table(lines.select("user_id").distinct())
+        modes = self._modes.join(senders, "user_id", "left_semi")
+        users = self.store.read(USERS).join(senders.toDF("id"), "id", "left_semi")
+        intake = ingest.take_in(lines, modes, users, loaded, last_ids, self._rules)
         changes.append(ACTIVITIES, intake.activities)
         changes.append(TRACKPOINTS, intake.points)
-        changes.append(REJECTS, rejects.subtract(self.store.read_or_empty(REJECTS)))
+        changes.append(REJECTS, self._unrecorded(intake.rejects))
         changes.notes.update(intake.last_ids.as_notes())
 
+    def _unrecorded(self, rejects: DataFrame) -> DataFrame:
+        return ingest.not_among(self.store.read_or_empty(REJECTS), rejects, REJECTS.columns)
+
     def result(self) -> DataFrame:
         activities, points = map(self.store.read_or_empty, (ACTIVITIES, TRACKPOINTS))
         return maintenance.activity_inventory(activities, points)
@@ -61,10 +76,18 @@ class LoadPackedFiles(StreamJob):
 class LoadLooseFiles(LoadPackedFiles):
     """Load track files that arrive as ``Data/<user>/Trajectory/<name>.plt`` in the landing folder.
 
-    A file must appear in one step, for example by being moved there once it is complete.
+    A file must appear in one step, for example by being moved there once it is complete. Spark's
+    file stream does not announce files that are empty or whose names start with ``_`` or ``.``, so
+    those are loaded whenever the job starts.
     """
 
     def open(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        hidden = F.col("user_id").rlike("^[_.]") | F.col("file_name").rlike("^[_.]")
+        lines = Delivery(self.spark, landing).loose_track_lines(hidden | (F.col("n_bytes") == 0))
+        if not (lines := checkpoint(lines)).isEmpty():
+            changes = Changes(self.store)
+            self.load(lines, changes)
+            changes.commit()
         self._data_folder = f"{landing}/{DATA_FOLDER}"
         lines = reader.option("pathGlobFilter", f"*{TRACK_SUFFIX}").text(self._data_folder)
         return lines.select("value", "_metadata")

@@ -17,7 +17,7 @@ from waytrace.primitives.sequences import Sequences, before, up_to
 from waytrace.schema import BIGINT, STRING, TIME, TRACKPOINTS, Table
 from waytrace.sources.scratch import checkpoint
 from waytrace.streaming.job import StreamJob
-from waytrace.streaming.tables import Changes, KeyedTable
+from waytrace.streaming.tables import Changes, KeyedTable, value_range
 
 _SPAN = {"user_id": STRING, "session_start": TIME, "session_end": TIME, "n_points": BIGINT}
 
@@ -51,7 +51,8 @@ class RecordingSessions(StreamJob):
             F.count("*").alias("n_activities"),
         )
         changes.upsert(SESSION_SHARES, shares, replacing=reopened)
-        changes.upsert(SESSIONS, sessions, replacing=reopened.select(*SESSIONS.key).distinct())
+        outdated = reopened.groupBy(*SESSIONS.key).agg(F.max("session_end").alias("session_end"))
+        changes.upsert(SESSIONS, sessions, replacing=outdated)
 
     def result(self) -> DataFrame:
         return SESSIONS.read(self.store)
@@ -74,8 +75,13 @@ class RecordingSessions(StreamJob):
         covered = arrived.groupBy("user_id").agg(
             F.min("session_start").alias("earliest"), F.max("session_end").alias("latest")
         )
+        start, end = F.col("session_start"), F.col("session_end")
+        gap = F.expr(f"INTERVAL {GAP_SECONDS} SECONDS")
+        earliest, latest = value_range(arrived, start - gap, end + gap)
+        # A session's end only ever moves forward, so this filter cannot revive an outdated entry.
+        near = (start <= latest) & (end.isNull() | (end >= earliest))
         return (
-            SESSIONS.read(self.store, among=covered.select("user_id"))
+            SESSIONS.read(self.store, among=covered.select("user_id"), near=near)
             .join(covered, "user_id")
             .where(seconds_between("session_end", "earliest") < GAP_SECONDS)
             .where(seconds_between("latest", "session_start") < GAP_SECONDS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -14,7 +14,8 @@ from waytrace.schema import BIGINT, BOOLEAN, Table
 from waytrace.sources.scratch import checkpoint
 from waytrace.sources.store import Part, Store
 
-# A keyed table is rewritten without its outdated rows once it has this many parts.
+# With this many parts, a keyed table is rewritten without its outdated rows, and the newest parts
+# of any other table are merged.
 MAX_PARTS = 16
 
 
@@ -33,11 +34,17 @@ class KeyedTable:
         extra = [StructField("batch_id", BIGINT), StructField("deleted", BOOLEAN)]
         return Table(self.table.name, StructType([*self.table.schema, *extra]))
 
-    def read(self, store: Store, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, those that match it on the key columns that it has."""
+    def read(
+        self, store: Store, among: DataFrame | None = None, near: Column | None = None
+    ) -> DataFrame:
+        """The current rows; with ``among``, those that match it on the key columns that it has.
+
+        ``near`` filters the scan. If it holds for an entry, it must hold for the key's later ones.
+        """
         if not store.has(self.log):
             return self.table.empty(store.spark)
-        log = store.read(self.log) if among is None else _matching(store.read(self.log), among)
+        log = store.read(self.log) if near is None else store.read(self.log).where(near)
+        log = log if among is None else _matching(log, among)
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch_id"), "deleted")
         return (
             log.withColumn("age", F.row_number().over(newest_first))
@@ -51,21 +58,28 @@ class Changes:
     """Everything that one micro-batch writes. It is committed together with the batch's id."""
 
     store: Store
-    batch_id: int
+    batch_id: int | None = None
     notes: dict = field(default_factory=dict)
     _replace: dict[Table, DataFrame | Part] = field(default_factory=dict)
     _append: dict[Table, DataFrame | Part] = field(default_factory=dict)
 
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        self._replace[table] = rows
+
     def append(self, table: Table, rows: DataFrame | Part) -> None:
         self._append[table] = rows
 
     def upsert(
         self, table: KeyedTable, rows: DataFrame, replacing: DataFrame | None = None
     ) -> None:
-        """Set the rows of these keys, after deleting the keys in ``replacing``."""
+        """Set the rows of these keys, after deleting the keys in ``replacing``.
+
+        Further columns of ``replacing`` stay in the log, where they let scans skip old deletions.
+        """
         entries = [rows.select(table.table.columns).withColumn("deleted", F.lit(False))]
         if replacing is not None:
-            entries.append(replacing.select(*table.key).withColumn("deleted", F.lit(True)))
+            known = [name for name in table.table.columns if name in replacing.columns]
+            entries.append(replacing.select(known).withColumn("deleted", F.lit(True)))
         log = union_all(entries).withColumn("batch_id", F.lit(self.batch_id))
         if self.store.has(table.log) and len(self.store.paths(table.log.name)) >= MAX_PARTS:
             settled = {"deleted": F.lit(False), "batch_id": F.lit(self.batch_id - 1)}
@@ -74,12 +88,28 @@ class Changes:
             self._append[table.log] = log
 
     def commit(self) -> None:
+        for table in self._append:
+            if self.store.has(table) and len(self.store.paths(table.name)) >= MAX_PARTS:
+                self.store.merge_newest(table)
         self.store.commit(self._replace, self._append, self.batch_id, self.notes)
 
 
+def value_range(rows: DataFrame, lowest: Column, highest: Column) -> tuple[Column, Column]:
+    """The least of one value and the greatest of another, as literals that reach a Parquet scan."""
+    return _literals(rows.agg(F.min(lowest), F.max(highest)))[1]
+
+
+def _literals(one_row: DataFrame) -> tuple[Row, list[Column]]:
+    """A row's values as text and as literals. Going by text keeps times clear of time zones."""
+    row = one_row.select([one_row[n].cast("string") for n in range(len(one_row.columns))]).first()
+    return row, [F.lit(text).cast(field.dataType) for text, field in zip(row, one_row.schema)]
+
+
 def _matching(log: DataFrame, keys: DataFrame) -> DataFrame:
-    """The entries with these keys. Their range lets the scan skip parts with only older keys."""
-    keys, leading = checkpoint(keys), keys.columns[0]
-    n_keys, lowest, highest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-    in_range = log.where(F.col(leading).between(lowest, highest))
-    return in_range.join(broadcast_if_small(keys, n_keys), keys.columns, "left_semi")
+    """The entries with these keys. Their ranges let the scan skip parts with only other keys."""
+    keys = checkpoint(keys)
+    ends = [end(name) for name in keys.columns for end in (F.min, F.max)]
+    (n_keys, *_), (_, *ends) = _literals(keys.agg(F.count("*"), *ends))
+    for name, lowest, highest in zip(keys.columns, ends[::2], ends[1::2]):
+        log = log.where(F.col(name).between(lowest, highest))
+    return log.join(broadcast_if_small(keys, int(n_keys)), keys.columns, "left_semi")
