@@ -18,7 +18,7 @@ from waytrace.functions.geo import KM_PER_DEGREE, coordinates, km_from
 from waytrace.functions.times import DAY, from_epoch, to_epoch
 from waytrace.operators.tracks import POSITION, with_owner
 from waytrace.primitives.graphs import connected_components
-from waytrace.primitives.groups import with_group_totals
+from waytrace.primitives.groups import spread_crowded, with_group_totals
 from waytrace.primitives.sizing import broadcast_if_small, max_group_rows
 from waytrace.sources.scratch import checkpoint
 
@@ -53,9 +53,7 @@ def meetings(
 
     second = F.col("second")
     visitors = (
-        grid.with_buckets_in_reach(fixes.withColumnRenamed("user_id", "user_a"))
-        .join(presence, "bucket")
-        .where(F.col("user_a") < F.col("user_b"))
+        pair_up(grid.with_buckets_in_reach(fixes.withColumnRenamed("user_id", "user_a")), presence)
         .where(second.between(F.col("arrived") - max_seconds, F.col("left") + max_seconds))
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
     )
@@ -71,6 +69,13 @@ def meetings(
     )
 
 
+def pair_up(visitors: DataFrame, presence: DataFrame) -> DataFrame:
+    """Each visiting fix with the later users in its bucket. A crowd is dealt to many tasks."""
+    loads = presence.groupBy("bucket").agg((F.count("*") * F.sum("n_fixes")).alias("n_pairs"))
+    visitors, presence, keys = spread_crowded(visitors, presence, loads, ["user_a", "second"])
+    return visitors.join(presence, keys).where(F.col("user_a") < F.col("user_b"))
+
+
 def user_encounters(
     activities: DataFrame,
     points: DataFrame,
@@ -118,6 +123,7 @@ def _presence(hosts: DataFrame) -> DataFrame:
     return hosts.groupBy(_HOST).agg(
         F.min("host.second").alias("arrived"),
         F.max("host.second").alias("left"),
+        F.count("*").alias("n_fixes"),
         F.ceil(F.count("*") / slice_rows).alias("n_slices"),
     )
 

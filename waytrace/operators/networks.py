@@ -26,8 +26,9 @@ from waytrace.sources.scratch import checkpoint
 # The cell itself and half of its neighbours; the other half link to it in their turn.
 _FORWARD_NEIGHBOURS = [(0, 0), (0, 1), (1, -1), (1, 0), (1, 1)]
 
-# Cells link only to their eight neighbours, so a district has at most 8 * 256**2 links.
-_DISTRICT_CELLS = 256
+# Cells link only to their eight neighbours, so a district has at most 8 * 16**2 links, and a
+# large city spans a dozen districts or more.
+_DISTRICT_CELLS = 16
 
 
 def touching_cells(cells: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ _RUN_SCHEMA = (
     "longitude double, last_second bigint, n_points bigint, first_anchor_id bigint"
 )
 
+_LOOKAHEAD = np.arange(1, 17)
+
 
 def stay_points(points: DataFrame, radius_km: float = 0.2, min_seconds: int = 1200) -> DataFrame:
     """One row per run that keeps within ``radius_km`` of its anchor for ``min_seconds``."""
@@ -106,13 +108,26 @@ def _runs(radius_km: float, min_seconds: int, points: Arrays, starts: np.ndarray
 
 
 def _anchors(points: Arrays, starts: np.ndarray, radius_km: float) -> np.ndarray:
-    """Mark the anchors, comparing straight chords between unit vectors instead of arcs."""
+    """Mark the anchors, comparing straight chords between unit vectors instead of arcs.
+
+    A step longer than twice the radius leaves any run, so it starts a stretch of its own. All
+    stretches then advance in step, each to its next anchor or by several points at a time.
+    """
     latitude, longitude = (np.radians(points[name]) for name in POSITION)
     across = np.cos(latitude)
-    axes = across * np.cos(longitude), across * np.sin(longitude), np.sin(latitude)
+    axes = np.array([across * np.cos(longitude), across * np.sin(longitude), np.sin(latitude)])
     max_chord = 2 * math.sin(radius_km / EARTH_RADIUS_KM / 2)
-    marks, anchor = starts.tolist(), None
-    for row, vector in enumerate(zip(*(axis.tolist() for axis in axes))):
-        if marks[row] or math.dist(anchor, vector) > max_chord:
-            marks[row], anchor = True, vector
-    return np.array(marks)
+    marks = starts.copy()
+    marks[1:] |= np.linalg.norm(np.diff(axes), axis=0) > 2.001 * max_chord
+
+    anchors, lasts = np.flatnonzero(marks), np.flatnonzero(group_ends(marks))
+    seen = anchors
+    while (going := seen < lasts).any():
+        anchors, lasts = anchors[going], lasts[going]
+        ahead = np.minimum(seen[going, None] + _LOOKAHEAD, lasts[:, None])
+        outside = np.linalg.norm(axes[:, ahead] - axes[:, anchors, None], axis=0) > max_chord
+        leaves = outside.any(axis=1)
+        seen = np.where(leaves, ahead[:, 0] + outside.argmax(axis=1), ahead[:, -1])
+        anchors = np.where(leaves, seen, anchors)
+        marks[anchors] = True
+    return marks

@@ -1,6 +1,6 @@
 """The street network that the tracks trace out.
 
-1. Every short step is drawn onto a grid of about 30 metres, counting trips per cell.
+1. Every step is drawn onto a grid of about 30 metres, long ones more faintly than short ones.
 2. Tile by tile, the cells that stand out from their surroundings are thinned to centre lines.
 3. Cells where a line forks or ends form *junctions*; the chains between them are *streets*.
 4. A trip counts as traffic on a street if it was drawn along at least half of it.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from waytrace.functions.conventions import MODE, has_mode
 from waytrace.functions.geo import CELL, cell_key, cell_of_key, km_from, position
+from waytrace.operators.cleaning import MAX_KMH
 from waytrace.operators.networks import touching_cells
 from waytrace.operators.tracks import POSITION, timed_steps, with_activity
 from waytrace.primitives import rasters
@@ -29,8 +30,9 @@ OFF_STREET_MODES = ("airplane", "boat", "subway", "train")
 
 STREET_CELL_DEGREES = 0.0003
 
-# A longer step may have turned a corner unseen.
-_MAX_STEP_KM = 0.4
+# A longer step may have turned a corner unseen, so its ink fades with the square of its length.
+_SURE_STEP_KM = 0.4
+_FULL_INK = 1000
 
 _BACKGROUND_RADIUS = 4
 _BACKGROUND_RATIO = 3.0
@@ -57,7 +59,8 @@ def infer_network(
     """Trace the streets that at least ``min_trips`` trips have used."""
     on_streets = activities.where(F.isnull(MODE) | ~has_mode(*OFF_STREET_MODES))
     passages = checkpoint(_passages(on_streets, points))
-    lines = checkpoint(_trace(passages.groupBy("node").count(), min_trips, tile_cells))
+    drawing = passages.groupBy("node").agg(F.sum("ink").alias("count"))
+    lines = checkpoint(_trace(drawing, min_trips * _FULL_INK, tile_cells))
 
     forks, chains = (lines.where(F.col("is_junction") == kind) for kind in (True, False))
     parts = connected_components(touching_cells(forks).union(touching_cells(chains)))
@@ -82,47 +85,55 @@ def infer_network(
 
 
 def _passages(activities: DataFrame, points: DataFrame) -> DataFrame:
-    """``activity_id, node, kmh``: the cells that each trip is drawn through, and its speeds."""
-    (y0, y1), (x0, x1) = (
-        (F.col(f"previous.{name}") / STREET_CELL_DEGREES, F.col(name) / STREET_CELL_DEGREES)
-        for name in POSITION
-    )
-    n_cells = F.ceil(F.greatest(F.abs(x1 - x0), F.abs(y1 - y0)))
-    along = F.col("sample") / F.col("n_cells")
-    node = cell_key(F.floor(x0 + along * (x1 - x0)), F.floor(y0 + along * (y1 - y0)))
-    # Across the date line or at a pole, a short step spans the whole width of the grid.
-    drawable = (F.col("km") <= _MAX_STEP_KM) & F.col("n_cells").between(1, 100)
+    """``activity_id, node, kmh, ink``: the cells that each trip is drawn through.
+
+    A step beyond any speed on the ground is a position error and no travel.
+    """
+    latitude, longitude = (F.col(f"previous.{name}") for name in POSITION)
+    north, east = F.col("latitude") - latitude, _wrapped(F.col("longitude") - longitude)
+    n_cells = F.ceil(F.greatest(F.abs(north), F.abs(east)) / STREET_CELL_DEGREES)
+    # Next to a pole the cells are slivers, and one sample per metre is enough.
+    n_samples = F.greatest(F.least(n_cells, F.ceil(1000 * F.col("km"))), F.lit(1))
+    along = F.col("sample") / F.col("n_samples")
+    reached = _wrapped(longitude + along * east), latitude + along * north
+    node = cell_key(*[F.floor(degrees / STREET_CELL_DEGREES) for degrees in reached])
+    ink = F.ceil(_FULL_INK / F.pow(F.greatest(F.col("km") / _SURE_STEP_KM, F.lit(1.0)), 2))
     return (
         timed_steps(points, of=activities)
-        .withColumn("n_cells", n_cells)
-        .where(drawable)
-        .withColumn("sample", F.explode(F.sequence(F.lit(1), "n_cells")))
+        .where(F.col("kmh") <= MAX_KMH)
+        .withColumn("n_samples", n_samples)
+        .withColumn("sample", F.explode(F.sequence(F.lit(1), "n_samples")))
         .groupBy("activity_id", node.alias("node"))
-        .agg(F.max("kmh").alias("kmh"))
+        .agg(F.max("kmh").alias("kmh"), F.max(ink).alias("ink"))
     )
 
 
-def _trace(counts: DataFrame, min_trips: int, tile_cells: int) -> DataFrame:
+def _wrapped(degrees: Column) -> Column:
+    """A longitude, or a difference of two, brought within 180 degrees of 0."""
+    return degrees - 360 * F.rint(degrees / 360)
+
+
+def _trace(counts: DataFrame, min_ink: int, tile_cells: int) -> DataFrame:
     """``node, is_junction`` for the cells on centre lines."""
     tiled = counts.select(*cell_of_key("node"), "count")
     for axis, tile in zip(CELL, _TILE):
         low, high = (F.floor((F.col(axis) + s * _TILE_MARGIN) / tile_cells) for s in (-1, 1))
         tiled = tiled.withColumn(tile, F.explode(F.sequence(low, high)))
-    kernel = partial(_centre_lines, min_trips, tile_cells)
+    kernel = partial(_centre_lines, min_ink, tile_cells)
     lines = map_groups(tiled, _TILE, [], kernel, "cell_x bigint, cell_y bigint, degree bigint")
     return lines.select(
         cell_key(*map(F.col, CELL)).alias("node"), (F.col("degree") != 2).alias("is_junction")
     )
 
 
-def _centre_lines(min_trips: int, tile_cells: int, cells: Arrays, starts: np.ndarray) -> Arrays:
+def _centre_lines(min_ink: int, tile_cells: int, cells: Arrays, starts: np.ndarray) -> Arrays:
     found = []
     inner = slice(_TILE_MARGIN, _TILE_MARGIN + tile_cells)
     for rows in np.split(np.arange(len(starts)), np.flatnonzero(starts)[1:]):
         west, south = (cells[tile][rows[0]] * tile_cells - _TILE_MARGIN for tile in _TILE)
         counts = np.zeros((tile_cells + 2 * _TILE_MARGIN,) * 2, dtype=np.int64)
         counts[cells["cell_x"][rows] - west, cells["cell_y"][rows] - south] = cells["count"][rows]
-        busy = rasters.ridges(counts, min_trips, _BACKGROUND_RATIO, _BACKGROUND_RADIUS)
+        busy = rasters.ridges(counts, min_ink, _BACKGROUND_RATIO, _BACKGROUND_RADIUS)
         lines = rasters.thinned(rasters.closed(busy), _THINNING_PASSES)
         lines = rasters.thinned(rasters.trimmed(lines, _SPUR_CELLS), 1)
         xs, ys = (axis + _TILE_MARGIN for axis in np.nonzero(lines[inner, inner]))

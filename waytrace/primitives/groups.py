@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waytrace.primitives.sequences import Sequences, overall, running_count
-from waytrace.primitives.sizing import shuffle_partitions
+from waytrace.primitives.sizing import broadcast_if_small, max_group_rows, shuffle_partitions
 from waytrace.sources.scratch import checkpoint
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
+# Salts land on tasks at random, so an even load takes many for each task.
+_SALTS_PER_GROUP = 32
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; columns that a frame lacks are null."""
@@ -47,6 +50,34 @@ def with_group_totals(
     return salted.join(per_salt, [*keys, "_salt"]).drop("_salt")
 
 
+def spread_crowded(
+    rows: DataFrame, partners: DataFrame, loads: DataFrame, spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Prepare a join in which a key may pair many ``rows`` with many ``partners``.
+
+    Spark splits a key by the size of its input, and so misses one whose output explodes. ``loads``
+    has the keys and their ``n_pairs``. The rows of a key with too many are salted by ``spread_by``,
+    and its partners are copied to every salt. Returns both sides and the columns to join them on.
+    """
+    keys, limit = loads.drop("n_pairs").columns, max_group_rows(rows.sparkSession)
+    n_salts = F.ceil(F.col("n_pairs") * _SALTS_PER_GROUP / limit)
+    n_salts = F.least(n_salts, F.lit(_SALTS_PER_GROUP * shuffle_partitions(rows.sparkSession)))
+    crowded = loads.where(F.col("n_pairs") > limit)
+    crowded = checkpoint(crowded.select(*keys, n_salts.alias("_salt")))
+    if not (n_crowded := crowded.count()):
+        return rows, partners, keys
+
+    def salted(side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        side = side.join(broadcast_if_small(crowded, n_crowded), keys, "left")
+        return side.withColumn("_salt", salt(F.coalesce("_salt", F.lit(1))))
+
+    rows = salted(rows, lambda n: F.pmod(F.xxhash64(*spread_by), n))
+    partners = salted(partners, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
+    # With a stated number of tasks, Spark does not merge them again for their small input.
+    rows = rows.repartition(shuffle_partitions(rows.sparkSession), *keys, "_salt")
+    return rows, partners, [*keys, "_salt"]
+
+
 def middle_values(
     rows: DataFrame, keys: Sequence[str], value: str, sizes: DataFrame | None = None
 ) -> DataFrame:
