@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.datasets import HEADER, LABEL_HEADER, label_line, track_line, write_tables
-from tests.support import at, km_between, rows, settings
+from tests.support import assert_same, at, km_between, rows, settings
 from waytrace.models import segments
 from waytrace.operators import streets
 from waytrace.plans import learning, networks
@@ -58,6 +58,59 @@ def test_modes_are_learned_saved_and_repeatable(spark, sample, tmp_path):
         assert rows(learning.infer_transport_mode(spark, sample)) == found
 
 
+def test_the_rarest_of_many_modes_is_predicted(spark, tmp_path):
+    def trip(number):
+        path = [(40 + step * 3 * 1.4**number / 360 / KM_PER_DEGREE, 116.0) for step in range(5)]
+        return "001", f"mode {number}", MORNING, 10, path
+
+    trips = [trip(number) for number in range(15) for _ in range(20 - number)]
+    found = rows(learning.infer_transport_mode(spark, store_of(tmp_path, trips)))
+    assert all(actual == predicted for _, _, actual, predicted in found)
+
+
+def test_owners_beat_the_commonest_user(spark, large_sample, tmp_path):
+    found = rows(learning.infer_track_owner(spark, large_sample, str(tmp_path)))
+    quality = metrics(spark, tmp_path)
+    assert quality.accuracy > quality.baseline_accuracy + 0.3
+    assert {row[3] for row in found} <= {row[2] for row in found if row[1] == "train"}
+
+
+def test_a_single_trip_is_enough_to_be_recognised(spark, tmp_path):
+    def trip(user, latitude):
+        return user, None, MORNING, 60, [(latitude, 1.0), (9.0, 9.0)]
+
+    trips = [trip("rare", 1.0), trip(None, 1.0), *[trip("busy", 2.0)] * 6]
+    found = rows(learning.infer_track_owner(spark, store_of(tmp_path, trips)))
+    assert found[1] == (2, "unowned", None, "rare")
+
+
+def test_suggestions_beat_the_most_visited_places(spark, large_sample, tmp_path):
+    found = learning.recommend_places(spark, large_sample, str(tmp_path)).toPandas()
+    quality = metrics(spark, tmp_path)
+    assert found.hit.sum() == quality.n_hits > 1.2 * quality.n_baseline_hits
+    for _, own in found.sort_values("suggestion_no").groupby("user_id"):
+        assert own.suggestion_no.tolist() == [1, 2, 3, 4, 5] and own.place_id.is_unique
+        assert own.score.is_monotonic_decreasing
+
+
+def test_suggestions_are_new_places_and_held_out_visits_teach_nothing(spark, tmp_path):
+    visits = [("a", 1, 1), ("a", 3, 1), ("b", 1, 1), ("b", 4, 5), ("c", 2, 5)]
+    store = write_tables(
+        tmp_path,
+        places=[(n, "", "", float(n), 0.0, 0.1) for n in range(1, 5)],
+        activities=[(n, user, *[None] * 4) for n, (user, _, _) in enumerate(visits)],
+        trackpoints=[
+            (n, n, float(place), 0.0, 0, MORNING.replace(day=day))
+            for n, (_, place, day) in enumerate(visits)
+        ],
+    )
+    found = rows(learning.recommend_places(spark, store).drop("score"))
+    assert found == [
+        *[("a", 1, 2, False), ("a", 2, 4, False)],
+        *[("b", 1, 3, False), ("b", 2, 2, False), ("b", 3, 4, True)],
+    ]
+
+
 def test_durations_beat_the_median(spark, large_sample, tmp_path):
     found = learning.predict_trip_duration(spark, large_sample, str(tmp_path))
     quality = metrics(spark, tmp_path)
@@ -116,6 +169,14 @@ def test_planted_oddities_are_the_most_unusual_trips(spark, tmp_path):
     assert flagged == [(41, "route"), (42, "timing"), (43, "speed")] and found.count() == 43
 
 
+def test_every_activity_is_scored_as_far_as_it_can_be(spark, tmp_path):
+    paths = [[(1.0, 1.0), (1.01, 1.0)], [(1.0, 1.0)], []]
+    trips = [(user, None, MORNING, 60, path) for user in ("001", None) for path in paths]
+    found = rows(learning.unusual_trips(spark, store_of(tmp_path, trips)))
+    missing = [[score is None for score in row[4:8]] for row in found]
+    assert missing == [[False] * 4, [False, False, True, False], [True] * 4] * 2
+
+
 @pytest.mark.parametrize("split", [False, True])
 def test_unlabelled_track_is_cut_into_its_legs(request, spark, tmp_path, split):
     if split:
@@ -140,7 +201,21 @@ def test_unlabelled_track_is_cut_into_its_legs(request, spark, tmp_path, split):
     found = rows(legs, "leg_no", "transportation_mode", "n_points")
     assert [row[:2] for row in found] == [(1, "walk"), (2, "bus"), (3, "walk")]
     assert sum(row[2] for row in found) == 90 and all(abs(row[2] - 30) <= 2 for row in found)
-    assert metrics(spark, source).accuracy > 0.95
+    quality = metrics(spark, source)
+    assert quality.accuracy > 0.95 and quality.n_cuts == quality.n_changes == 4
+    assert quality.cut_precision == quality.cut_recall == 1
+
+
+def test_legs_do_not_depend_on_how_files_are_split(spark, sample, tmp_path):
+    whole = rows(learning.detect_mode_changes(spark, sample, str(tmp_path)))
+    with settings(spark, {"spark.waytrace.maxGroupRows": 25}):
+        assert_same(rows(learning.detect_mode_changes(spark, sample, None, str(tmp_path))), whole)
+
+
+def test_cuts_agree_with_held_out_diaries(spark, large_sample, tmp_path):
+    learning.detect_mode_changes(spark, large_sample, str(tmp_path), diaries=True)
+    quality = metrics(spark, tmp_path)
+    assert quality.cut_precision > 0.6 and quality.cut_recall > 0.5
 
 
 def test_legs_agree_with_held_out_labels(spark, large_sample, tmp_path):
@@ -176,10 +251,22 @@ def test_two_crossing_roads_give_four_streets_whatever_the_tiles(spark, tmp_path
     assert rows(tiled.courses) == rows(spark.read.parquet(f"{store}/courses"))
 
 
+def test_drives_with_a_fix_every_600_metres_count_as_traffic(spark, tmp_path):
+    def drive(user, metres):
+        path = [(0.00015, north / 1000 / KM_PER_DEGREE) for north in range(0, 2401, metres)]
+        return user, "car", MORNING, metres // 10, path
+
+    store = store_of(tmp_path, [drive("dense", 100)] * 4 + [drive("sparse", 600)] * 3)
+    (street,) = networks.infer_street_network(spark, store).collect()
+    assert (street.n_trips, street.n_users, round(street.mean_kmh)) == (7, 2, 36)
+
+
 @pytest.mark.parametrize(
     "job",
     [
         *PREDICTORS,
+        learning.infer_track_owner,
+        learning.recommend_places,
         learning.segment_users,
         learning.unusual_trips,
         learning.detect_mode_changes,

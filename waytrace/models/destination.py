@@ -1,8 +1,8 @@
 """Predicts the cell in which a trip will end from the habits seen in earlier trips.
 
 The model is a table, and grows with the users. For each *context*, such as a user or a user at an
-origin, it holds the likeliest destinations and their support. A trip adds up the votes of its
-contexts. Where none is known, the commonest destination of all is the answer.
+origin, it holds every destination and its support. A trip goes to the best supported destination
+of any of its contexts. Where none is known, the commonest destination of all is the answer.
 """
 
 from __future__ import annotations
@@ -15,17 +15,9 @@ from waytrace.functions.geo import cell_key, cell_of_key, grid_cell
 from waytrace.models import training
 from waytrace.models.training import TEST, TRAIN, in_fold
 
-# The contexts and the weights of their votes.
-_CONTEXTS = {
-    ("user_id", "origin"): 1.0,
-    ("user_id", "part_of_day"): 0.5,
-    ("user_id",): 1.0,
-    ("origin", MODE): 0.3,
-}
+_CONTEXTS = [("user_id", "origin"), ("user_id", "part_of_day"), ("user_id",), ("origin", MODE)]
 _EVERYONE = "everyone"
 
-_DESTINATIONS_PER_CONTEXT = 4
-
 # Trips that a context is assumed to have made elsewhere, which discounts thin evidence.
 _PRIOR_TRIPS = 1.0
 
@@ -47,7 +39,7 @@ def examples(activities: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def fit(rows: DataFrame) -> DataFrame:
-    """``kind, context, candidate, support``, learned from the train fold of ``examples``."""
+    """``kind, context, candidate, support, rank``, learned from the train fold of ``examples``."""
     train = rows.where(in_fold(TRAIN)).withColumnRenamed("destination", "candidate")
     returns = train.withColumns(
         {
@@ -58,32 +50,30 @@ def fit(rows: DataFrame) -> DataFrame:
         }
     )
     context = Window.partitionBy("kind", "context")
-    support = F.col("vote") * F.col("trips") / (F.sum("trips").over(context) + _PRIOR_TRIPS)
+    support = F.col("trips") / (F.sum("trips").over(context) + _PRIOR_TRIPS)
     habits = (
         _in_contexts(train.withColumn("trips", F.lit(1.0)).unionByName(returns))
-        .groupBy("kind", "context", "vote", "candidate")
+        .groupBy("kind", "context", "candidate")
         .agg(F.round(F.sum("trips"), 6).alias("trips"))
         .withColumn("rank", F.row_number().over(context.orderBy(F.desc("trips"), "candidate")))
         .withColumn("support", support)
-        .where(F.col("rank") <= _DESTINATIONS_PER_CONTEXT)
-        .select("kind", "context", "candidate", "support")
+        .select("kind", "context", "candidate", "support", "rank")
     )
     commonest = train.groupBy("candidate").count().orderBy(F.desc("count"), "candidate").limit(1)
-    return habits.union(commonest.select(F.lit(_EVERYONE), F.lit(0), "candidate", F.lit(0.0)))
+    return habits.union(commonest.selectExpr(f"'{_EVERYONE}'", "0", "candidate", "0D", "1"))
 
 
 def predict(habits: DataFrame, rows: DataFrame) -> DataFrame:
     """The actual and the predicted destination cell for rows of ``examples``."""
-    # A user's favourite cell is a poor guess for a trip that starts in it.
+    # A user's favourite cell is a poor guess for a trip that starts in it. That rules out one cell,
+    # so a context's best plausible destination is always its first or its second.
     plausible = F.col("kind").contains("origin") | (F.col("candidate") != F.col("origin"))
     winners = (
         _in_contexts(rows)
-        .join(habits, ["kind", "context"])
+        .join(habits.where(F.col("rank") <= 2), ["kind", "context"])
         .where(plausible)
-        .groupBy("activity_id", "candidate")
-        .agg(F.round(F.sum("support"), 9).alias("votes"))
         .groupBy("activity_id")
-        .agg(F.max(F.struct("votes", "candidate"))["candidate"].alias("winner"))
+        .agg(F.max(F.struct(F.round("support", 9), "candidate"))["candidate"].alias("winner"))
     )
     return (
         rows.join(winners, "activity_id", "left")
@@ -112,15 +102,14 @@ def evaluate(habits: DataFrame, predictions: DataFrame) -> DataFrame:
 def _in_contexts(trips: DataFrame) -> DataFrame:
     """One row per trip and context whose parts are all known."""
 
-    def context(parts: tuple[str, ...], vote: float) -> Column:
+    def context(parts: tuple[str, ...]) -> Column:
         known = F.forall(F.array(*map(F.isnotnull, parts)), lambda present: present)
         return F.struct(
             F.lit(" and ".join(parts)).alias("kind"),
             F.when(known, F.xxhash64(*parts)).alias("context"),
-            F.lit(vote).alias("vote"),
         )
 
-    contexts = F.array(*[context(parts, vote) for parts, vote in _CONTEXTS.items()])
+    contexts = F.array(*map(context, _CONTEXTS))
     return trips.select("*", F.inline(contexts)).where(F.isnotnull("context"))
 
 

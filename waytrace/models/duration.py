@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,10 @@ from waytrace.models.training import TEST, TRAIN, in_fold
 FEATURES = ["direct_km", "block_km", "hour", "weekday"]
 
 _MIN_LEAF_ROWS = 10
+_LOG_DISTANCE = "log1p(10 * block_km)"
+
+# A mode's pace leans on that of all trips as if it had this many of them besides its own.
+_PRIOR_TRIPS = 3.0
 
 
 def examples(activities: DataFrame, points: DataFrame) -> DataFrame:
@@ -38,32 +42,41 @@ def examples(activities: DataFrame, points: DataFrame) -> DataFrame:
 def fit(rows: DataFrame) -> PipelineModel | None:
     """Learn from the train fold of ``examples``; ``None`` if it is empty.
 
-    The forest fits the logarithm of the duration, so trips with a long pause barely sway it.
+    The forest fits the logarithm of the duration, so trips with a long pause barely sway it. It
+    sees a mode as the time that the trip would take at that mode's mean pace in the train fold, so
+    any number of modes is told apart.
     """
     train = rows.where(in_fold(TRAIN)).withColumn("label", F.log1p("actual_seconds"))
-    modes = training.common_modes(train)
-    if not modes:
-        return None
+    train = train.withColumn("pace", F.col("label") - F.expr(_LOG_DISTANCE))
     n_rows = train.count()
-    # On fewer rows no tree can split. Then a resample might be empty, and the mode might have more
-    # values than there are rows, which the forest refuses.
-    can_split = n_rows >= 2 * _MIN_LEAF_ROWS
-    features = ["mode_index", *FEATURES] if can_split else FEATURES
+    if not n_rows:
+        return None
+    pace = TargetEncoder(
+        inputCol="mode_index",
+        outputCol="mode_pace",
+        labelCol="pace",
+        targetType="continuous",
+        smoothing=_PRIOR_TRIPS,
+        handleInvalid="keep",
+    )
     encoders = [
-        StringIndexerModel.from_labels(modes, MODE, "mode_index", handleInvalid="keep"),
-        VectorAssembler(inputCols=features, outputCol="features"),
+        StringIndexer(inputCol=MODE, outputCol="mode_index", handleInvalid="keep"),
+        pace,
+        SQLTransformer(statement=f"SELECT *, mode_pace + {_LOG_DISTANCE} AS usual FROM __THIS__"),
+        VectorAssembler(inputCols=["usual", *FEATURES], outputCol="features"),
     ]
-    train = training.in_fixed_order(train, ["activity_id"], n_rows)
     forest = RandomForestRegressor(
         numTrees=16,
         maxDepth=7,
         maxBins=64,
         minInstancesPerNode=_MIN_LEAF_ROWS,
-        bootstrap=can_split,
+        # On fewer rows no tree can split, and a resample might be empty.
+        bootstrap=n_rows >= 2 * _MIN_LEAF_ROWS,
         featureSubsetStrategy="all",
         seed=training.SEED,
-    ).fit(PipelineModel(encoders).transform(train))
-    return PipelineModel([*encoders, forest])
+    )
+    train = training.in_fixed_order(train, ["activity_id"], n_rows)
+    return Pipeline(stages=[*encoders, forest]).fit(train)
 
 
 def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:

@@ -26,8 +26,11 @@ from waytrace.operators import parsing
 from waytrace.operators.labels import label_points
 from waytrace.operators.parsing import FILE
 from waytrace.operators.tracks import FIX, with_steps
+from waytrace.primitives import viterbi
 from waytrace.primitives.batches import Arrays, group_ends, map_groups, take
-from waytrace.primitives.sequences import Sequences, before, running_count
+from waytrace.primitives.groups import union_all
+from waytrace.primitives.sequences import BLOCK, Sequences, before, running_count
+from waytrace.primitives.sizing import lookup_table
 from waytrace.sources.scratch import checkpoint
 
 # Bands grow by a factor of 1.3 from 1 km/h. The last stands for minutes that say nothing: those
@@ -36,11 +39,13 @@ _BAND_RATIO = 1.3
 _N_BANDS = 29
 _NO_BAND = _N_BANDS - 1
 
-_N_MODES = 9
-
 # Minutes of a mode's overall speed profile that are added to each row of its band-to-band counts.
 _PRIOR_MINUTES = 20.0
 
+# A cut is right if a labelled change lies this near.
+TOLERANCE_MINUTES = 2
+
+_BLOCK_SCHEMA = f"user_id string, source_file string, {BLOCK} bigint"
 _SCORES = ["n_tested", "n_right", "n_right_by_default"]
 _TOTALS = ["n_points", "distance_km", *_SCORES]
 _LEG_SCHEMA = (
@@ -102,7 +107,7 @@ def observations(track_lines: DataFrame, labels: DataFrame) -> Sequences:
 def fit(observed: Sequences) -> LegModel:
     """Count the labelled minutes of the train fold. Without any, the one mode is null."""
     train = observed.rows().where(in_fold(TRAIN))
-    modes = training.common_modes(train, _N_MODES) or [None]
+    modes = training.modes_of(train) or [None]
     states = [_state(modes, name) for name in ("mode_before", MODE)]
     tally = train.where(F.col(MODE).isin(modes)).groupBy("band_before", "band", *states).count()
 
@@ -124,7 +129,7 @@ def fit(observed: Sequences) -> LegModel:
 def cut_into_legs(model: LegModel, observed: Sequences) -> DataFrame:
     """One row per leg, numbered within its file, with its agreement with held-out labels.
 
-    A file too long for one task is decoded block by block, and equal modes are joined at the seams.
+    A file too long for one task is decoded in blocks, with the same result.
     """
     tested = in_fold(TEST) & F.isnotnull(MODE)
     minutes = observed.frame.select(
@@ -137,7 +142,12 @@ def cut_into_legs(model: LegModel, observed: Sequences) -> DataFrame:
         "distance_km",
         tested.cast("bigint").alias("n_tested"),
         F.when(tested, _state(model.modes, MODE)).otherwise(-1).alias("labelled_state"),
+        F.xxhash64("date_time").alias("hash"),
     )
+    if observed.is_cut:
+        ends = _block_ends(model, minutes.where(F.col(BLOCK) > 0))
+        minutes = minutes.join(ends, observed.piece, "left")
+        minutes = minutes.fillna(-1, ["first_state", "last_state"])
     legs = map_groups(minutes, observed.piece, ["date_time"], partial(_decode, model), _LEG_SCHEMA)
     mode = F.lit(model.modes).cast("array<string>")[F.col("state")]
     return (
@@ -154,12 +164,33 @@ def cut_into_legs(model: LegModel, observed: Sequences) -> DataFrame:
     )
 
 
-def evaluate(legs: DataFrame) -> DataFrame:
-    """One row: the share of held-out minutes with the right mode, and with the commonest mode."""
-    return legs.agg(
+def evaluate(legs: DataFrame, observed: Sequences) -> DataFrame:
+    """One row on the held-out minutes: how many have the right mode, and how good the cuts are.
+
+    The baseline for modes is the commonest one. That for cuts is one leg per file, which finds none
+    of the ``n_changes``. Cuts count where the labels can judge them, and changes between labels.
+    """
+    minute = F.floor(to_epoch("date_time") / MINUTE)
+    labelled = observed.rows().where(in_fold(TEST) & F.isnotnull(MODE))
+    cuts = legs.where(F.col("leg_no") > 1).selectExpr(*FILE, "start_date_time AS date_time")
+    changes = checkpoint(labelled.where(F.col(MODE) != F.col("mode_before")))
+
+    def matched(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
+        around = F.explode(F.sequence(minute - TOLERANCE_MINUTES, minute + TOLERANCE_MINUTES))
+        near = others.select(*FILE, around.alias("minute"), F.lit(1).alias("near")).distinct()
+        joined = rows.withColumn("minute", minute).join(near, [*FILE, "minute"], "left")
+        return joined.select(F.zeroifnull("near").alias(name))
+
+    judged = cuts.join(labelled, [*FILE, "date_time"], "left_semi")
+    parts = [legs, matched(judged, changes, "is_true"), matched(changes, cuts, "is_found")]
+    return union_all(parts).agg(
         F.coalesce(F.sum("n_tested"), F.lit(0)).alias("n_test"),
         F.try_divide(F.sum("n_right"), F.sum("n_tested")).alias("accuracy"),
         F.try_divide(F.sum("n_right_by_default"), F.sum("n_tested")).alias("baseline_accuracy"),
+        F.count("is_true").alias("n_cuts"),
+        F.avg("is_true").alias("cut_precision"),
+        F.count("is_found").alias("n_changes"),
+        F.avg("is_found").alias("cut_recall"),
     )
 
 
@@ -177,8 +208,40 @@ def _state(modes: list[str | None], column: str) -> Column:
     return F.coalesce(F.array_position(known, F.col(column)), F.lit(0)) - 1
 
 
+def _scores(model: LegModel, minutes: Arrays) -> np.ndarray:
+    scores = viterbi.whole(model.emission)[minutes["band_before"], minutes["band"]]
+    return viterbi.break_ties(scores, minutes["hash"])
+
+
+def _block_ends(model: LegModel, minutes: DataFrame) -> DataFrame:
+    """``first_state, last_state`` of each block, on the best path through its whole file."""
+    prior, change = viterbi.whole(model.prior), viterbi.whole(model.change)
+
+    def summarise(rows: Arrays, starts: np.ndarray) -> Arrays:
+        blocks = np.split(_scores(model, rows), np.flatnonzero(starts)[1:])
+        matrices = [viterbi.transfer(block, change).ravel() for block in blocks]
+        return {**take(rows, starts), "transfer": matrices}
+
+    def chain(rows: Arrays, starts: np.ndarray) -> Arrays:
+        matrices = np.stack(rows["transfer"]).reshape(-1, *change.shape)
+        files = np.split(matrices, np.flatnonzero(starts)[1:])
+        first, last = np.concatenate([viterbi.block_ends(file, prior, change) for file in files]).T
+        return {**rows, "first_state": first, "last_state": last}
+
+    schema = f"{_BLOCK_SCHEMA}, transfer array<bigint>"
+    transfers = map_groups(minutes, [*FILE, BLOCK], ["date_time"], summarise, schema)
+    schema = f"{_BLOCK_SCHEMA}, first_state bigint, last_state bigint"
+    return lookup_table(map_groups(transfers, FILE, [BLOCK], chain, schema))
+
+
 def _decode(model: LegModel, minutes: Arrays, starts: np.ndarray) -> Arrays:
-    states = _viterbi(model, model.emission[minutes["band_before"], minutes["band"]], starts)
+    scores = _scores(model, minutes)
+    scores[starts] += viterbi.whole(model.prior)
+    for name, at_end in ("first_state", starts), ("last_state", group_ends(starts)):
+        if name in minutes:
+            rows = np.flatnonzero(at_end & (minutes[name] >= 0))
+            viterbi.pin(scores, rows, minutes[name][rows])
+    states = viterbi.best_states(scores, viterbi.whole(model.change), starts)
     minutes["state"] = states
     minutes["n_right"] = (minutes["labelled_state"] == states).astype(np.int64)
     minutes["n_right_by_default"] = (minutes["labelled_state"] == 0).astype(np.int64)
@@ -188,19 +251,3 @@ def _decode(model: LegModel, minutes: Arrays, starts: np.ndarray) -> Arrays:
         **{name: np.add.reduceat(minutes[name], np.flatnonzero(opens_leg)) for name in _TOTALS},
         "last_time": minutes["last_time"][group_ends(opens_leg)],
     }
-
-
-def _viterbi(model: LegModel, scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The likeliest state of each row, advancing through all tracks of the batch in step."""
-    ends = group_ends(starts)
-    rows = np.flatnonzero(starts)
-    scores[rows] += model.prior
-    while (rows := rows[~ends[rows]] + 1).size:
-        scores[rows] += (scores[rows - 1, :, None] + model.change).max(axis=1)
-
-    states = np.zeros(len(scores), dtype=np.int64)
-    rows = np.flatnonzero(ends)
-    states[rows] = scores[rows].argmax(axis=1)
-    while (rows := rows[~starts[rows]] - 1).size:
-        states[rows] = (scores[rows] + model.change.T[states[rows + 1]]).argmax(axis=1)
-    return states

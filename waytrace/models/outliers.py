@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from waytrace.functions.conventions import MODE, is_usable, mode
 from waytrace.functions.geo import cell_key, grid_cell
-from waytrace.operators.tracks import timed_steps, with_activity
+from waytrace.operators.tracks import per_activity, timed_steps
 from waytrace.primitives.groups import Total, with_group_totals
 from waytrace.sources.scratch import checkpoint
 
@@ -26,16 +26,17 @@ _MIN_SPREAD = {"route": 0.5, "timing": 0.5, "speed": 0.15}
 
 _STANDING_KMH = 1.5
 
-# Null modes form a group too, so the groups are keyed by the mode's hash.
-_GROUPS = {"mode": ["mode_key"], "peers": ["user_id", "mode_key"]}
+# Null modes form a group too, and a trip without a user is a group of its own, so keys are hashes.
+_GROUPS = {"mode": ["mode_key"], "peers": ["user_key", "mode_key"]}
 
 
 def unusual_trips(activities: DataFrame, points: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Score every activity that has a user and moves.
+    """Score every activity.
 
     The three scores are in standard deviations: how unfamiliar the trip's cells are, how unfamiliar
     its hours of the day are, and how much faster (positive) or slower it moves. ``score`` is their
-    Euclidean norm. ``reason`` names the largest of them if the score reaches ``threshold``.
+    Euclidean norm. ``reason`` names the largest of them if the score reaches ``threshold``. An
+    activity that never moves has a null speed score, and one without usable points only nulls.
     """
     speeds = (
         timed_steps(points)
@@ -43,20 +44,22 @@ def unusual_trips(activities: DataFrame, points: DataFrame, threshold: float = 3
         .groupBy("activity_id")
         .agg(F.avg(F.log("kmh")).alias("speed"))
     )
-    owned = activities.where(F.isnotnull("user_id"))
-    trips = with_activity(speeds, owned, "user_id", mode()).withColumn("mode_key", F.xxhash64(MODE))
-    trips = checkpoint(_with_totals(checkpoint(trips), [], trips=(F.sum, F.lit(1))))
-    measured = checkpoint(trips.join(_surprises(trips, points), "activity_id"))
+    user_key = F.xxhash64("user_id", F.when(F.isnull("user_id"), F.col("id"))).alias("user_key")
+    keyed = activities.select("id", "user_id", mode(), user_key)
+    trips = checkpoint(per_activity(keyed.withColumn("mode_key", F.xxhash64(MODE)), speeds))
+    trips = checkpoint(_with_totals(trips, [], trips=(F.sum, F.lit(1))))
+    measured = checkpoint(trips.join(_surprises(trips, points), "activity_id", "left"))
 
-    moments = {f"{a}{power}": (F.sum, F.pow(a, power)) for a in ASPECTS for power in (1, 2)}
+    moments = {f"{a}{power}": (F.sum, F.pow(a, power)) for a in ASPECTS for power in (0, 1, 2)}
     scores = {f"{aspect}_score": _standard_score(aspect) for aspect in ASPECTS}
     largest = F.greatest(
         *[F.struct(F.abs(f"{a}_score").alias("size"), F.lit(a).alias("aspect")) for a in ASPECTS]
     )
+    norm = F.sqrt(sum(F.zeroifnull(F.pow(name, 2)) for name in scores))
     return (
         _with_totals(measured, [], **moments)
         .withColumns(scores)
-        .withColumn("score", F.sqrt(sum(F.pow(name, 2) for name in scores)))
+        .withColumn("score", F.when(F.isnotnull("route"), norm))
         .select(
             "activity_id",
             "user_id",
@@ -84,26 +87,28 @@ def _surprises(trips: DataFrame, points: DataFrame) -> DataFrame:
         seen=(F.sum, F.lit(1)),
     )
     in_mode = (F.col("mode_seen") - 0.5) / F.col("mode_trips")
-    surprise = -F.log(_leaning_mean(F.col("peers_seen") - 1, in_mode))
+    surprise = -F.log(_leaning_mean(F.col("peers_seen") - 1, F.col("peers_trips") - 1, in_mode))
     return seen.groupBy("activity_id").agg(
         *[F.avg(F.when(F.col("aspect") == name, surprise)).alias(name) for name in ASPECTS[:2]]
     )
 
 
 def _standard_score(aspect: str) -> Column:
+    def others(group: str, power: int) -> Column:
+        return F.col(f"{group}_{aspect}{power}") - F.pow(aspect, power)
+
     def moment(power: int) -> Column:
-        own = F.pow(aspect, power)
-        in_mode = F.try_divide(F.col(f"mode_{aspect}{power}") - own, F.col("mode_trips") - 1)
-        return _leaning_mean(F.col(f"peers_{aspect}{power}") - own, F.coalesce(in_mode, own))
+        in_mode = F.try_divide(others("mode", power), others("mode", 0))
+        in_mode = F.coalesce(in_mode, F.pow(aspect, power))
+        return _leaning_mean(others("peers", power), others("peers", 0), in_mode)
 
     variance = F.greatest(moment(2) - F.pow(moment(1), 2), F.lit(_MIN_SPREAD[aspect] ** 2))
     score = (F.col(aspect) - moment(1)) / F.sqrt(variance)
     # A route or an hour that is more familiar than usual is nothing to report.
-    return score if aspect == "speed" else F.greatest(score, F.lit(0.0))
+    return score if aspect == "speed" else F.when(score < 0, 0.0).otherwise(score)
 
 
-def _leaning_mean(sum_over_peers: Column, mean_in_mode: Column) -> Column:
-    n_peers = F.col("peers_trips") - 1
+def _leaning_mean(sum_over_peers: Column, n_peers: Column, mean_in_mode: Column) -> Column:
     return (sum_over_peers + _PRIOR_TRIPS * mean_in_mode) / (n_peers + _PRIOR_TRIPS)
 
 

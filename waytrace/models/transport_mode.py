@@ -71,15 +71,15 @@ def examples(activities: DataFrame, points: DataFrame) -> DataFrame:
 def fit(rows: DataFrame) -> PipelineModel | None:
     """Learn from the train fold of ``examples``; ``None`` if it is empty."""
     train = rows.where(in_fold(TRAIN))
-    modes = training.common_modes(train)
+    modes = training.modes_of(train)
     if not modes:
         return None
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(modes), 2)}}
     label = (F.array_position(F.lit(modes), F.col(MODE)) - 1.0).alias("label", metadata=classes)
-    train = train.where(F.col(MODE).isin(modes)).select("activity_id", label, *FEATURES)
+    train = train.select("activity_id", label, *FEATURES)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(
-        numTrees=24, maxDepth=7, minInstancesPerNode=2, seed=training.SEED
+        numTrees=24, maxDepth=9, maxBins=64, minInstancesPerNode=2, seed=training.SEED
     ).fit(assembler.transform(training.in_fixed_order(train, ["activity_id"], train.count())))
     names = IndexToString(inputCol="prediction", outputCol="predicted_mode", labels=modes)
     return PipelineModel([assembler, forest, names])
@@ -99,5 +99,5 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     return predictions.where(in_fold(TEST)).agg(
         F.count("*").alias("n_test"),
         training.share(actual == F.col("predicted_mode")).alias("accuracy"),
-        training.share(actual.isin(training.common_modes(train, 1))).alias("baseline_accuracy"),
+        training.share(actual.isin(training.modes_of(train)[:1])).alias("baseline_accuracy"),
     )

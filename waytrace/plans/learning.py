@@ -12,9 +12,18 @@ from types import ModuleType
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from waytrace.models import destination, duration, legs, outliers, segments, transport_mode
+from waytrace.models import (
+    destination,
+    duration,
+    legs,
+    outliers,
+    owners,
+    segments,
+    suggestions,
+    transport_mode,
+)
 from waytrace.operators import parsing
-from waytrace.schema import ACTIVITIES, TRACKPOINTS
+from waytrace.schema import ACTIVITIES, DIARY_LABEL_LINES, DIARY_LINES, PLACES, TRACKPOINTS
 from waytrace.sources import files
 from waytrace.sources.delivery import Delivery
 from waytrace.sources.outputs import save_result
@@ -40,31 +49,55 @@ def predict_destination(
     spark: SparkSession, source: str, target: str | None = None, model_from: str | None = None
 ) -> DataFrame:
     """Learn people's habits and predict where each trip ends from how it starts."""
+    return _run_table_model(destination, spark, source, target, model_from)
+
+
+def infer_track_owner(
+    spark: SparkSession, source: str, target: str | None = None, model_from: str | None = None
+) -> DataFrame:
+    """Learn to recognise people by their tracks, and name the likely owner of every recording."""
+    return _run_table_model(owners, spark, source, target, model_from)
+
+
+def recommend_places(
+    spark: SparkSession, source: str, target: str | None = None, k: int = 5
+) -> DataFrame:
+    """Learn who has been where, and suggest to each person listed places that are new to them."""
     target = target or new_folder(spark, "model")
-    trips = checkpoint(destination.examples(*read_tables(spark, source, ACTIVITIES, TRACKPOINTS)))
-    if model_from:
-        habits = spark.read.parquet(f"{model_from}/model")
-    else:
-        habits = save_result(destination.fit(trips), target, "model")
-    predictions = checkpoint(destination.predict(habits, trips))
-    save_result(destination.evaluate(habits, predictions), target, "metrics")
-    return predictions
+    activities, points, places = read_tables(spark, source, ACTIVITIES, TRACKPOINTS, PLACES)
+    visits = checkpoint(suggestions.visits(activities, points, places))
+    popular = save_result(suggestions.popularity(visits, places), f"{target}/model", "popularity")
+    ties = save_result(suggestions.ties(visits, popular), f"{target}/model", "ties")
+    suggested = checkpoint(suggestions.suggest(visits, popular, ties, k))
+    baseline = suggestions.suggest(visits, popular, ties.limit(0), k)
+    save_result(suggestions.evaluate(suggested, baseline), target, "metrics")
+    return suggested
 
 
 def detect_mode_changes(
-    spark: SparkSession, source: str, target: str | None = None, model_from: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    model_from: str | None = None,
+    diaries: bool = False,
 ) -> DataFrame:
-    """Learn from a delivery's labels to cut all its tracks into legs of one transport mode."""
+    """Learn from a delivery's labels to cut all its tracks into legs of one transport mode.
+
+    With ``diaries``, the folder's ``diary_lines`` and ``diary_label_lines`` are read instead.
+    """
     target = target or new_folder(spark, "model")
-    delivery = Delivery(spark, source)
-    labels = parsing.sound_labels(delivery.label_lines())
-    observed = legs.observations(delivery.track_lines(), labels)
+    if diaries:
+        track_lines, label_lines = read_tables(spark, source, DIARY_LINES, DIARY_LABEL_LINES)
+    else:
+        delivery = Delivery(spark, source)
+        track_lines, label_lines = delivery.track_lines(), delivery.label_lines()
+    observed = legs.observations(track_lines, parsing.sound_labels(label_lines))
     path = f"{model_from or target}/model/legs.json"
     if not model_from:
         files.publish_text(spark, path, legs.fit(observed).to_json())
     model = legs.LegModel.from_json(files.read_text(spark, path))
     found = checkpoint(legs.cut_into_legs(model, observed))
-    save_result(legs.evaluate(found), target, "metrics")
+    save_result(legs.evaluate(found, observed), target, "metrics")
     return legs.without_scores(found)
 
 
@@ -83,6 +116,21 @@ def unusual_trips(spark: SparkSession, source: str, threshold: float = 3.5) -> D
     return outliers.unusual_trips(*read_tables(spark, source, ACTIVITIES, TRACKPOINTS), threshold)
 
 
+def _run_table_model(
+    task: ModuleType, spark: SparkSession, source: str, target: str | None, model_from: str | None
+) -> DataFrame:
+    """Run a model module whose ``fit`` returns a table."""
+    target = target or new_folder(spark, "model")
+    examples = checkpoint(task.examples(*read_tables(spark, source, ACTIVITIES, TRACKPOINTS)))
+    if model_from:
+        model = spark.read.parquet(f"{model_from}/model")
+    else:
+        model = save_result(task.fit(examples), target, "model")
+    predictions = checkpoint(task.predict(model, examples))
+    save_result(task.evaluate(model, predictions), target, "metrics")
+    return predictions
+
+
 def _run_forest(
     task: ModuleType, spark: SparkSession, source: str, target: str | None, model_from: str | None
 ) -> DataFrame:
