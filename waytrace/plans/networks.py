@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waytrace.operators import encounters, networks, routes, streets
+from waytrace.operators import corridors, encounters, networks, routes, streets
 from waytrace.operators.encounters import MEETING_KM, MEETING_SECONDS
 from waytrace.operators.questions import LANDMARK_LATITUDE, LANDMARK_LONGITUDE
 from waytrace.schema import ACTIVITIES, TRACKPOINTS
@@ -35,6 +35,12 @@ def approx_similar_routes(
     return routes.similar_routes(*tables, min_similarity)
 
 
+def frequent_routes(spark: SparkSession, source: str, min_users: int = 5) -> DataFrame:
+    """Mine the corridors that many people share: cells that they pass in the same order."""
+    tables = read_tables(spark, source, ACTIVITIES, TRACKPOINTS)
+    return corridors.frequent_routes(*tables, min_users)
+
+
 def hotspot_regions(spark: SparkSession, source: str, min_ends: int = 3) -> DataFrame:
     """Discover connected areas in which many trips start or end."""
     return networks.hotspot_regions(*read_tables(spark, source, TRACKPOINTS), min_ends)

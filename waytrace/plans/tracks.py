@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waytrace.functions.conventions import GAP_SECONDS
+from waytrace.functions.geo import CELL
 from waytrace.functions.times import MINUTE
-from waytrace.operators import cleaning, geometries, simplify, smoothing, stays
+from waytrace.operators import (
+    calibration,
+    cleaning,
+    geometries,
+    release,
+    simplify,
+    smoothing,
+    stays,
+)
 from waytrace.operators.cleaning import KEPT, MAX_KMH
 from waytrace.schema import ACTIVITIES, QUARANTINED_POINTS, TRACKPOINTS
 from waytrace.sources import geojson, scratch
+from waytrace.sources.outputs import save_result
 from waytrace.sources.store import Store, read_tables
 
+RELEASE_SECRET = "spark.waytrace.releaseSecret"
+
 
 def clean_trackpoints(
     spark: SparkSession, source: str, target: str | None = None, max_kmh: float = MAX_KMH
@@ -33,6 +47,20 @@ def fill_missing_altitudes(spark: SparkSession, source: str) -> DataFrame:
     return cleaning.fill_missing_altitudes(*read_tables(spark, source, TRACKPOINTS))
 
 
+def calibrate_altitudes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Estimate the ground level of every visited cell and the offset of every altimeter.
+
+    Saves ``ground_levels`` and corrected ``points`` under ``target``. Returns what each activity
+    observed in each cell, beside both estimates.
+    """
+    target = target or scratch.new_folder(spark, "calibration")
+    points = calibration.ground_points(*read_tables(spark, source, ACTIVITIES, TRACKPOINTS))
+    fitted = scratch.checkpoint(calibration.calibrate(points))
+    save_result(fitted.select(*CELL, "ground_level").dropDuplicates(CELL), target, "ground_levels")
+    save_result(calibration.corrected(points, fitted), target, "points")
+    return fitted
+
+
 def split_at_gaps(
     spark: SparkSession, source: str, min_gap_seconds: int = GAP_SECONDS
 ) -> DataFrame:
@@ -74,3 +102,25 @@ def export_track_geometries(
     if pieces is not None:
         geojson.append_long_features(pieces, path)
     return geojson.read_vertices(spark, path)
+
+
+def publish_masked_tracks(
+    spark: SparkSession, source: str, target: str | None = None, secret: str | None = None
+) -> DataFrame:
+    """Write the points that are safe to share to ``<target>/release``, under pseudonyms.
+
+    The same ``secret`` gives the same pseudonyms. By default it is the setting
+    ``spark.waytrace.releaseSecret``, or else a random one that lasts for the session. The points
+    held back are counted in ``<target>/withheld``. Returns the published points with their ids,
+    which the release does not have.
+    """
+    if not secret and not spark.conf.get(RELEASE_SECRET, None):
+        spark.conf.set(RELEASE_SECRET, secrets.token_hex())
+    target = target or scratch.new_folder(spark, "release")
+    tables = read_tables(spark, source, ACTIVITIES, TRACKPOINTS)
+    masked = release.mask_points(*tables, secret or spark.conf.get(RELEASE_SECRET))
+    published = masked.where(F.isnull("reason")).drop("reason")
+    save_result(published.select(release.RELEASE).orderBy(release.RELEASE), target, "release")
+    withheld = masked.dropna(subset="reason").groupBy("reason").agg(F.count("*").alias("n_points"))
+    save_result(withheld, target, "withheld")
+    return published
