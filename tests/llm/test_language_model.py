@@ -39,7 +39,7 @@ def test_memory_is_as_long_as_it_needs_to_be(model):
     tree = model.head.tree
     assert tree.probabilities(symbols_of(model, "a red then stop"))[3] > 0.98
     assert tree.probabilities(symbols_of(model, "a red then go"))[3] < 0.02
-    assert tree.probabilities(symbols_of(model, "unseen then go"))[2] == pytest.approx(0.5, abs=0.03)
+    assert 0.47 < tree.probabilities(symbols_of(model, "unseen then go"))[2] < 0.53
     assert [level.retained.sum() for level in tree.levels[2:]] == [2, 0]
 
 

@@ -37,8 +37,8 @@ PARTS = {
 LAYOUTS = [
     "<nav>{menu}</nav><article>{title}{first}{rest}</article><footer>{chatter}</footer>",
     "<div>{chatter}</div><article><header>{title}</header>{first}<aside>{chatter}</aside>{rest}",
-    "<div class='page sidebar-left'><main>{title}{first}<div class=adSlot>{short}</div>{rest}</main>",
-    "<article>{title}{first}{menu}{rest}<section id=comments><article>{chatter}</article></section>",
+    "<div class=sidebar-left><main>{title}{first}<div class='x adSlot'>{short}</div>{rest}</main>",
+    "<article>{title}{first}{menu}{rest}<div id=comments><article>{chatter}</article></div>",
     "<form><article>{title}{first}<form>{short}<input></form>{rest}</article>{short}</form>",
     "<header><h1>{short}</h1></header><div class=has-sidebar>{title}{first}{rest}</div>{menu}",
     "<div class=cookie-notice>{chatter}</div>{title}{first}<div hidden>{chatter}</div>{rest}",

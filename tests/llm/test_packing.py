@@ -65,7 +65,8 @@ def test_prompt_heavy_and_answer_heavy_examples_are_paired(spark):
 
 def test_copies_of_one_row_and_old_columns_are_no_obstacle(spark):
     limits = Limits(tokens=100, segments=5, loss_tokens=100)
-    given = table(spark, [(None, 0, 1, 1, "mine", "old")] * 100, f"{PIECE}, pool string, offset string")
+    schema = f"{PIECE}, pool string, offset string"
+    given = table(spark, [(None, 0, 1, 1, "mine", "old")] * 100, schema)
     found = pack(given, limits, pool_size=10).collect()
     assert len(checked_sequences(found, limits)) == 20
     assert [row.pool for row in found] == ["mine"] * 100

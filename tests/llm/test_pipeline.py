@@ -4,7 +4,7 @@ import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, documents, prose, table
 from tests.support import in_order, rows
 
-QUESTION = "If {} buys {} ripe melons at the market and drops two on the way home, how many are left?"
+QUESTION = "If {} buys {} ripe melons at the market and drops two on the way, how many are left?"
 
 
 def write_tables(spark, folder, given):

@@ -192,7 +192,7 @@ def _bloom_filter(windows: DataFrame, n_windows: int) -> Callable[[np.ndarray],
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
-    """Per alignment, the item's ``covered`` positions and the distinct ``fillings`` of its slots."""
+    """Per alignment, the item's ``covered`` positions and its slots' distinct ``fillings``."""
     slots = F.arrays_zip(
         F.col("item.slot_types").alias("type"),
         F.col("item.slot_values").alias("asked"),

@@ -82,7 +82,7 @@ def tokenize(column: pa.Array) -> Lists:
 
 
 def fit_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
-    """Learn from the ``text`` of all rows. A null one is empty, and repeated rows count each time."""
+    """Learn from the ``text`` of all rows. A null one is empty; repeated rows count each time."""
     spark, texts = docs.sparkSession, docs.select(text_of())
     vocabulary = stored(_count(texts, lambda column: tokenize(column).values), "vocabulary")
     octaves = vocabulary.groupBy(F.length(F.bin("count")).alias("bits"))
@@ -119,7 +119,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = """
         doc_id bigint, n_tokens bigint, log_counts double, context_gain double, tail array<bigint>
     """
-    partly = map_texts(docs.select(doc_id(), text_of()), lambda rows: _score(rows, shared()), schema)
+    texts = docs.select(doc_id(), text_of())
+    partly = map_texts(texts, lambda batch: _score(batch, shared()), schema)
     partly = stored(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
     from_tail = (
         partly.select("row", F.explode("tail").alias("key"))

@@ -77,7 +77,8 @@ def extract_main_text(pages: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> D
         texts = [main_text(page, weights) for page in batch["text"].to_pylist()]
         return {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
 
-    rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), text_of("html"))
+    keys = F.col("page_id").cast("bigint"), F.col("url").cast("string")
+    rows = pages.select(*keys, text_of("html"))
     extracted = map_texts(rows, extract, "page_id bigint, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -99,7 +100,7 @@ def main_text(page: str, weights: Weights) -> str:
 
 
 def best_subsequence(scores: Sequence[float]) -> tuple[int, int]:
-    """Start and stop of the first slice with the highest sum, in one pass; empty if none is positive."""
+    """Start and stop of the first slice with the highest sum; empty if none is positive."""
     best, best_range, total, start = 0.0, (0, 0), 0.0, 0
     for position, score in enumerate(scores):
         if total <= 0:
@@ -127,7 +128,7 @@ def _tokens(blocks: list[Block], with_furniture: bool = True) -> Iterator[Counte
 
 
 def _marked(blocks: list[Block], landmarks: list[Landmark]) -> list[int]:
-    """The blocks of prose in the page's largest article or else its main part; none if it has neither.
+    """The blocks of prose in the page's largest article, or else in its main part, if any.
 
     One of several articles counts only with a third of the prose, since all may be mere teasers.
     """

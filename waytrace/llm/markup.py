@@ -24,9 +24,9 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # HTML elements by the part they play in running text.
 _INLINE = frozenset(
-    """a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr
-    picture q rt ruby s samp small source span strike strong sub sup svg path time tt u var wbr
-    """.split()
+    """a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark
+    nobr path picture q rt ruby s samp small source span strike strong sub sup svg time tt u var
+    wbr""".split()
 )
 _PARAGRAPH = frozenset(
     """p br hr h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd figure figcaption caption table
@@ -40,7 +40,7 @@ _FURNITURE_TAGS = frozenset(
     "aside button dialog footer form header menu nav select svg template".split()
 )
 _FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies dialog disqus foot footer gdpr
     header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
     related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
@@ -197,7 +197,8 @@ def _role(tag: str, attributes: str) -> str | None:
     if tag in _FURNITURE_TAGS:
         return "furniture"
     if values and tag not in _INLINE:
-        names = _DESCRIPTIVE.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
+        names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+        names = _DESCRIPTIVE.sub("", names)
         if not _FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME_PART.findall(names))):
             return "furniture"
     if tag == "article" or values.get("role") == "article":

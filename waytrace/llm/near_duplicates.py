@@ -206,7 +206,8 @@ def _verify_tiles(docs: DataFrame, routes: DataFrame, similarity: Similarity) ->
 
 def _merge_forests(forests: DataFrame) -> DataFrame:
     """One ``node, root, n_near`` per node. A node with several roots ties their trees together."""
-    forests = checkpoint(forests.withColumn("lowest", F.min("root").over(Window.partitionBy("node"))))
+    lowest = F.min("root").over(Window.partitionBy("node"))
+    forests = checkpoint(forests.withColumn("lowest", lowest))
     ties = forests.where(F.col("root") != F.col("lowest")).select("root", "lowest")
     components = connected_components(ties.toDF("source", "target")).toDF("lowest", "component")
     return (

@@ -153,7 +153,7 @@ def assemble_sequences(packed: DataFrame, pad_id: int, limits: Limits = Limits()
     """``sequence_id, segments, ids``: the packed pieces joined into what a trainer reads.
 
     ``segments`` lists each piece's ``offset, length, loss_tokens, doc_id``, from which attention
-    and loss masks follow. ``ids`` is padded to the token limit, unless its length is a power of two.
+    and loss masks follow. ``ids`` is padded to the token limit, except at a power of two.
     """
     segment = F.struct("offset", "length", "loss_tokens", "doc_id")
     sequences = packed.groupBy("sequence_id").agg(

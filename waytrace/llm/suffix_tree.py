@@ -59,7 +59,9 @@ class SuffixTree:
         *_, (_, strings) = self._walk(symbols)
         return self._keys(self._contexts(strings, symbols, len(self.levels)), strings, symbols)[1]
 
-    def grow(self, keys: np.ndarray, counts: np.ndarray, prior: float, penalty: float) -> SuffixTree:
+    def grow(
+        self, keys: np.ndarray, counts: np.ndarray, prior: float, penalty: float
+    ) -> SuffixTree:
         """Add a level, given the frequent ``candidates`` and their counts.
 
         A context is retained if its count times the Kullback-Leibler divergence of its successors
@@ -78,7 +80,8 @@ class SuffixTree:
         seen, expected = counts / totals[contexts], shorter.frequencies[suffixes]
         divergence = rest(seen) * np.log(rest(seen) / rest(expected))
         divergence += np.bincount(contexts, seen * np.log(seen / expected), len(totals))
-        price = np.bincount(contexts, minlength=len(totals)) * np.log(self.levels[0].counts.sum()) / 2
+        n_successors = np.bincount(contexts, minlength=len(totals))
+        price = n_successors * np.log(self.levels[0].counts.sum()) / 2
         retained = totals * divergence > penalty * price
 
         inherited = shorter.probabilities[suffixes]
@@ -89,7 +92,7 @@ class SuffixTree:
         return SuffixTree((*self.levels, level))
 
     def probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """The probability of each symbol of whole texts, by the longest retained suffix before it."""
+        """The probability of each symbol of whole texts, by the longest retained context."""
         found = np.ones(len(symbols))
         for level, (contexts, strings) in zip(self.levels, self._walk(symbols)):
             known, listed = np.flatnonzero(contexts >= 0), np.flatnonzero(strings >= 0)

@@ -83,7 +83,7 @@ def _slices(batch: pa.RecordBatch, starts: np.ndarray) -> Iterator[pa.RecordBatc
 
 
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
-    """Broadcast ``build`` with the bounded data it holds; a worker runs it once for all its tasks."""
+    """Broadcast ``build`` with the bounded data it holds; a worker runs it once for all tasks."""
     shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
 
     def get() -> T:

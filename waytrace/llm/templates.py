@@ -86,8 +86,9 @@ def _types(tokens: pa.Array, lower: pa.Array) -> np.ndarray:
     def among(words: list[str]) -> pa.Array:
         return pc.is_in(lower, pa.array(words))
 
+    in_digits = pc.match_substring_regex(tokens, "^[0-9]")
     tests = {
-        NUMBER: pc.or_(pc.match_substring_regex(tokens, "^[0-9]"), among(lexicon.NUMBER_WORDS.split())),
+        NUMBER: pc.or_(in_digits, among(lexicon.NUMBER_WORDS.split())),
         UNIT: among(lexicon.units()),
         LITERAL: among(lexicon.stop_words() + lexicon.OPENERS.split()),
         NAME: pc.utf8_is_title(tokens),
