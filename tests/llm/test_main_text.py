@@ -32,6 +32,7 @@ PARTS = {
     "rest": f"<p>{SECOND}<p>End.</p>",
     "menu": "<ul>" + '<li><a href="/x?a>b">Some other story</a></li>' * 4 + "</ul>",
     "chatter": f"<p>{sentence('chatter', 200)}</p>",
+    "remarks": f"<div><b>A reader</b><p>{sentence('remark', 30)}</p></div>" * 6,
     "short": "Buy it now",
 }
 LAYOUTS = [
@@ -45,6 +46,11 @@ LAYOUTS = [
     "<div>{menu}</div><div>{short}</div><div>{title}{first}{rest}</div><div>{short}</div>",
     "<table><tr><td>{menu}<td>{title}{first}{rest}<td class=widget>{chatter}</table>",
     "<main><article>{short}</article><article>{title}{first}{rest}</article></main>",
+    "<div class=a>{title}{first}{rest}</div><div class=b>{remarks}</div>",
+    "<table><tr><td>{menu}<td>{title}{first}{rest}<td>{menu}{short}</table><div>{short}</div>",
+    "<div class=sidebar-layout>{menu}<div>{title}{first}{rest}</div></div>",
+    "<main>{title}<article>{first}{rest}</article><div>{remarks}</div></main>",
+    "<article>{title}{first}{rest}</article><article>{chatter}</article>",
 ]
 
 
@@ -60,6 +66,11 @@ def test_references_inline_markup_and_white_space():
     assert main_text(page, DEFAULT_WEIGHTS) == "Fish &amp; chips cost €5, 1 < 2 here\n<p> stays"
 
 
+def test_like_containers_in_a_row_are_paragraphs():
+    page = f"{PARTS['menu']}<div><div class=p>One</div><div class=p>Two</div></div><div>Bye</div>"
+    assert main_text(page, DEFAULT_WEIGHTS) == "One\nTwo"
+
+
 def test_scan_finds_the_best_of_all_slices():
     rng = random.Random(1)
     for n in range(60):
@@ -90,7 +101,7 @@ def test_odd_pages(spark):
 def test_labels_teach_that_a_site_writes_its_paragraphs_as_containers(spark):
     def page(seed):
         lines = [sentence(f"{seed} {n}", 4) for n in range(12)]
-        body = "".join(f"<div>{line}</div>" for line in lines)
+        body = "".join(f"<div id=line{n}>{line}</div>" for n, line in enumerate(lines))
         return seed, None, f"{PARTS['menu'] * 3}{body}{PARTS['menu']}", "\n".join(lines)
 
     weights = fit_weights(table(spark, [page(n) for n in range(20)], PAGE), label="text")

@@ -6,6 +6,7 @@ weights are the log-odds of each kind of token inside and outside the main text
 What a page says about itself adjusts the scores before the scan. Recognised furniture, such as a
 menu or an advert, scores nothing and is left out even in the middle of the region. Where a page
 marks its article, words outside the mark earn nothing and tags inside it cost next to nothing.
+Where it does not, words outside the headline's container earn less.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waytrace.llm.frames import text_of
-from waytrace.llm.markup import Block, Landmark, read_page
+from waytrace.llm.markup import ARTICLE, MAIN, Block, Element, Page
 from waytrace.llm.tasks import Columns, map_texts
 
 Weights = Mapping[str, float]
@@ -36,6 +37,7 @@ DEFAULT_WEIGHTS: Weights = {
 }
 _LEAST, _MOST = 0.01, 6.0
 _MENU_LINKS = 3
+_AWAY_FROM_HEADLINE = 0.2
 
 
 def fit_weights(pages: DataFrame, label: str | None = None, max_pages: int = 2000) -> Weights:
@@ -47,12 +49,11 @@ def fit_weights(pages: DataFrame, label: str | None = None, max_pages: int = 200
 
     def count(batch: pa.RecordBatch) -> Columns:
         counts = Counter()
-        for page, truth in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-            blocks, landmarks = read_page(page)
-            wanted = _labelled(blocks, truth) if label else _marked(blocks, landmarks)
-            first, last = 2 * min(wanted, default=0) + 1, 2 * max(wanted, default=0) + 1
-            for position, kinds in enumerate(_tokens(blocks) if wanted else ()):
-                counts.update({(kind, first <= position <= last): n for kind, n in kinds.items()})
+        for markup, truth in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
+            page = Page.read(markup)
+            wanted = _labelled(page, truth) if label else _marked(page)
+            for position, kinds in enumerate(_tokens(page, with_furniture=True) if wanted else ()):
+                counts.update({(kind, position in wanted): n for kind, n in kinds.items()})
         kinds, inside = zip(*counts) if counts else ((), ())
         return {"kind": kinds, "inside": inside, "n": list(counts.values())}
 
@@ -74,7 +75,7 @@ def extract_main_text(pages: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> D
     weights = dict(weights)
 
     def extract(batch: pa.RecordBatch) -> Columns:
-        texts = [main_text(page, weights) for page in batch["text"].to_pylist()]
+        texts = [main_text(markup, weights) for markup in batch["text"].to_pylist()]
         return {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
 
     keys = F.col("page_id").cast("bigint"), F.col("url").cast("string")
@@ -83,20 +84,22 @@ def extract_main_text(pages: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> D
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def main_text(page: str, weights: Weights) -> str:
-    blocks, landmarks = read_page(page)
-    marked = _marked(blocks, landmarks)
-    first, last = min(marked, default=0), max(marked, default=-1)
-    scores = []
-    for position, kinds in enumerate(_tokens(blocks, with_furniture=False)):
-        inside = 2 * first < position <= 2 * last + 1
-        gains = sum(n * weights[kind] for kind, n in kinds.items() if weights[kind] > 0)
-        if marked:
-            gains = kinds["word"] * weights["word"] * inside
-        tags = [(n, weights[kind]) for kind, n in kinds.items() if weights[kind] < 0]
-        scores.append(gains + sum(n * (-_LEAST if inside else weight) for n, weight in tags))
+def main_text(markup: str, weights: Weights) -> str:
+    page = Page.read(markup)
+    marked = _marked(page)
+    likely = marked or _around_headline(page)
+    inside = weights
+    if marked:
+        inside = {**dict.fromkeys(weights, -_LEAST), "word": weights["word"]}
+    share = 0 if marked else _AWAY_FROM_HEADLINE if likely else 1
+    outside = {kind: w if kind == "container_tag" else share * w for kind, w in weights.items()}
+    scores = [
+        sum(n * (inside if position in likely else outside)[kind] for kind, n in kinds.items())
+        for position, kinds in enumerate(_tokens(page, with_furniture=False))
+    ]
     start, stop = best_subsequence(scores)
-    return "\n".join(block.text for block in _without_furniture(blocks[start // 2 : stop // 2]))
+    region = page.blocks[start // 2 : stop // 2]
+    return "\n".join(block.text for block in _without_furniture(region))
 
 
 def best_subsequence(scores: Sequence[float]) -> tuple[int, int]:
@@ -111,53 +114,85 @@ def best_subsequence(scores: Sequence[float]) -> tuple[int, int]:
     return best_range
 
 
-def _tokens(blocks: list[Block], with_furniture: bool = True) -> Iterator[Counter]:
-    """The tokens by kind: first those before a block, then those in it, and so on."""
+def _tokens(page: Page, with_furniture: bool) -> Iterator[dict[str, int]]:
+    """The tokens by kind. Position ``2 * n`` has those before block ``n``, the next those in it."""
     after_links = False
-    for block in blocks:
-        counts = with_furniture or not block.is_furniture
-        by_links = after_links or (block.mostly_links and counts)
-        gap = Counter()
-        for (kind, in_furniture), n in block.gap.items():
-            if with_furniture or not in_furniture:
-                gap["link_tag" if by_links and kind == "paragraph_tag" else kind] += n
-        yield gap
-        word, tag = ("link_word", "link_tag") if block.mostly_links else ("word", "inline_tag")
-        yield Counter({word: block.n_words, tag: block.n_inline_tags} if counts else {})
-        after_links = block.mostly_links and counts
-
-
-def _marked(blocks: list[Block], landmarks: list[Landmark]) -> list[int]:
-    """The blocks of prose in the page's largest article, or else in its main part, if any.
-
-    One of several articles counts only with a third of the prose, since all may be mere teasers.
+    for block in page.blocks:
+        counts = with_furniture or not block.element.in_furniture
+        is_links = counts and block.mostly_links
+        tags = [tag.is_paragraph for tag in block.gap if with_furniture or not tag.in_furniture]
+        paragraph_kind = "link_tag" if after_links or is_links else "paragraph_tag"
+        yield {paragraph_kind: tags.count(True), "container_tag": tags.count(False)}
+        word, tag = ("link_word", "link_tag") if is_links else ("word", "inline_tag")
+        yield {word: block.n_words, tag: block.n_inline_tags} if counts else {}
+        after_links = is_links
+
+
+def _marked(page: Page) -> range:
+    """The positions of the page's largest article, or else of its main part, if it has either.
+
+    One of several articles counts only with the headline or a third of the prose, since all may be
+    mere teasers.
     """
-    prose = [n for n, block in enumerate(blocks) if not (block.is_furniture or block.mostly_links)]
-    n_words = Counter()
-    for n in prose:
-        n_words[blocks[n].landmark] += blocks[n].n_words
-    for landmark in reversed(landmarks):
-        n_words[landmark.parent] += n_words[landmark]
-    for role in ("article", "main"):
-        claims = [landmark for landmark in landmarks if landmark.role == role and n_words[landmark]]
+    prose = list(filter(_is_prose, page.blocks))
+    n_words = page.words_within(prose)
+    headlined = page.words_within(block for block in prose if block.element.tag == "h1")
+    for role in ARTICLE, MAIN:
+        claims = [claim for claim in page.elements if claim.role == role and n_words[claim]]
+        claims = list(filter(headlined.get, claims)) or claims
         largest = max(claims, key=n_words.get, default=None)
         if largest and (len(claims) == 1 or 3 * n_words[largest] >= n_words[None]):
-            within = {largest}
-            for landmark in landmarks:
-                if landmark.parent in within:
-                    within.add(landmark)
-            return [n for n in prose if blocks[n].landmark in within]
-    return []
+            return _positions_within(page, largest)
+    return range(0)
 
 
-def _labelled(blocks: list[Block], truth: str) -> list[int]:
+def _around_headline(page: Page) -> range:
+    """The positions of the innermost element with a top heading and more prose, if any."""
+    prose = list(filter(_is_prose, page.blocks))
+    n_words = page.words_within(prose)
+
+    def container(heading: Element) -> Element:
+        element = heading
+        while element.parent and n_words[element] == n_words[heading]:
+            element = element.parent
+        return element
+
+    for tag in "h1", "h2":
+        if headings := [block.element for block in prose if block.element.tag == tag]:
+            return _positions_within(page, max(map(container, headings), key=n_words.get))
+    return range(0)
+
+
+def _positions_within(page: Page, outer: Element) -> range:
+    """From the first prose in ``outer``, or from a headline just before it, to its last prose."""
+    within = {outer}
+    for element in page.elements:
+        if element.parent in within:
+            within.add(element)
+    prose = {n: block.element for n, block in enumerate(page.blocks) if _is_prose(block)}
+    found = [n for n, element in prose.items() if element in within]
+    before = max((n for n in prose if n < found[0]), default=found[0])
+    has_own = any(prose[n].tag == "h1" for n in found)
+    return _positions([before, *found] if prose[before].tag == "h1" and not has_own else found)
+
+
+def _labelled(page: Page, truth: str) -> range:
     lines = set(truth.split("\n"))
-    return [n for n, block in enumerate(blocks) if block.text in lines and not block.mostly_links]
+    blocks = enumerate(page.blocks)
+    return _positions([n for n, block in blocks if block.text in lines and not block.mostly_links])
+
+
+def _positions(blocks: list[int]) -> range:
+    return range(2 * blocks[0] + 1, 2 * blocks[-1] + 2) if blocks else range(0)
+
+
+def _is_prose(block: Block) -> bool:
+    return not (block.element.in_furniture or block.mostly_links)
 
 
 def _without_furniture(region: list[Block]) -> Iterator[Block]:
     """Several links in a row are a menu, even if nothing names them so."""
-    content = (block for block in region if not block.is_furniture)
+    content = (block for block in region if not block.element.in_furniture)
     for mostly_links, run in groupby(content, lambda block: block.mostly_links):
         run = list(run)
         if not mostly_links or sum(block.n_links for block in run) < _MENU_LINKS:

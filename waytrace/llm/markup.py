@@ -5,8 +5,11 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
+FURNITURE, ARTICLE, MAIN = "furniture", "article", "main"
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -22,7 +25,7 @@ _DESCRIPTIVE = re.compile(
 )
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# HTML elements by the part they play in running text.
+# HTML elements by the part they play in running text. All others are containers.
 _INLINE = frozenset(
     """a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark
     nobr path picture q rt ruby s samp small source span strike strong sub sup svg time tt u var
@@ -40,167 +43,189 @@ _FURNITURE_TAGS = frozenset(
     "aside button dialog footer form header menu nav select svg template".split()
 )
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies dialog disqus foot footer gdpr
-    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert announcement aside banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
+    discussion foot footer gdpr header login masthead menu menubar modal nav navbar navigation
+    newsletter notice notification overlay pager pagination popup promo rail recommended related
+    replies reply responses share sharing side sidebar signup social sponsor sponsored subscribe
+    toolbar topbar topnav trending widget""".split()
 )
 
 
 @dataclass(eq=False)
-class Landmark:
-    """An element that is ``furniture``, or claims to be the ``article`` or the ``main`` part."""
+class Element:
+    """A block-level element. Its ``role`` is what its name and attributes claim, if anything."""
 
     tag: str
+    attributes: str
     role: str | None
-    parent: Landmark | None
-    in_content: bool = False
+    parent: Element | None
+    is_paragraph: bool = False
     in_furniture: bool = False
+    last_child: Element | None = None
 
 
 @dataclass
 class Block:
-    """Text between block-level tags. ``gap`` counts the tags before it by (kind, in furniture)."""
+    """Text between block-level tags. ``gap`` has the element of each tag since the last block."""
 
     text: str = ""
     n_words: int = 0
     n_inline_tags: int = 0
     n_links: int = 0
     mostly_links: bool = False
-    landmark: Landmark | None = None
-    gap: Counter = field(default_factory=Counter)
+    element: Element | None = None
+    gap: list[Element] = field(default_factory=list)
+
 
-    @property
-    def is_furniture(self) -> bool:
-        return self.landmark is not None and self.landmark.in_furniture
+@dataclass(frozen=True)
+class Page:
+    """The blocks that have text and all block-level elements, both in page order."""
+
+    blocks: list[Block]
+    elements: list[Element]
+
+    @classmethod
+    def read(cls, markup: str) -> Page:
+        """No input is an error: unclosed elements end with their parent, or with the page."""
+        reader, position = _Reader(), 0
+        for match in _MARKUP.finditer(markup):
+            reader.text(markup[position : match.start()])
+            position = match.end()
+            _, closes, tag, attributes = match.groups()
+            if closes:
+                reader.close(tag.lower())
+            elif tag:
+                reader.open(tag.lower(), attributes)
+        reader.text(markup[position:])
+        reader.end_block()
+        page = cls(reader.blocks, reader.elements)
+        page._settle_furniture()
+        return page
+
+    def words_within(self, blocks: Iterable[Block]) -> Counter:
+        """How many words of ``blocks`` each element holds; under ``None``, all of them."""
+        counts = Counter()
+        for block in blocks:
+            counts[block.element] += block.n_words
+        for element in reversed(self.elements):
+            if element in counts:
+                counts[element.parent] += counts[element]
+        return counts
+
+    def _settle_furniture(self) -> None:
+        """What wraps the main part, or the headline of an article or of most words, is none."""
+        n_words = self.words_within(self.blocks)
+        headlined = self.words_within(block for block in self.blocks if block.element.tag == "h1")
+        spared = set()
+        for element in filter(headlined.get, self.elements):
+            if element.role in (ARTICLE, MAIN) or element.parent in spared:
+                spared.add(element)
+        for element in reversed(self.elements):
+            dominant = element in headlined and 2 * n_words[element] > n_words[None]
+            if element in spared or element.role == MAIN or (dominant and element.tag != "header"):
+                spared.update((element, element.parent))
+        for element in self.elements[1:]:
+            own = element.role == FURNITURE and element not in spared
+            element.in_furniture = own or element.parent.in_furniture
 
 
 @dataclass(frozen=True)
 class _Open:
+    """An open tag, the block-level element that it is or lies in, and whether it hides its text."""
+
     tag: str
-    block_tag: str
-    landmark: Landmark | None
-
-
-def read_page(page: str) -> tuple[list[Block], list[Landmark]]:
-    """The blocks that have text, and the landmarks, both in page order. No input is an error."""
-    reader, position = _Reader(), 0
-    for match in _MARKUP.finditer(page):
-        reader.text(page[position : match.start()])
-        position = match.end()
-        _, closes, tag, attributes = match.groups()
-        if closes:
-            reader.close(tag.lower())
-        elif tag:
-            reader.open(tag.lower(), attributes)
-    reader.text(page[position:])
-    reader.end_block()
-    for landmark in reader.landmarks:
-        inherited = landmark.parent is not None and landmark.parent.in_furniture
-        landmark.in_furniture = inherited or landmark.role == "furniture"
-    return reader.blocks, reader.landmarks
+    element: Element
+    silent: bool = False
 
 
 class _Reader:
     def __init__(self):
-        self.blocks: list[Block] = []
-        self.landmarks: list[Landmark] = []
-        self._stack, self._n_open = [_Open("", "", None)], Counter()
+        self.blocks, self.elements = [], [Element("", "", None, None)]
+        self._stack, self._n_open = [_Open("", self.elements[0])], Counter()
         self._block, self._parts, self._linked = Block(), [], []
 
     def text(self, raw: str) -> None:
         top = self._stack[-1]
-        landmark = top.landmark
-        if not raw or landmark and landmark.role == "furniture" and landmark.tag in _INLINE:
-            return
-        self._parts.append(html.unescape(raw) if "&" in raw else raw)
-        self._block.landmark = landmark
-        if self._n_open["a"] and top.block_tag != "h1":
-            self._linked.append(self._parts[-1])
+        if raw and not top.silent:
+            self._parts.append(html.unescape(raw))
+            self._block.element = top.element
+            if self._n_open["a"] and top.element.tag != "h1":
+                self._linked.append(self._parts[-1])
 
     def open(self, tag: str, attributes: str) -> None:
+        role, top = _role(tag, attributes), self._stack[-1]
         if tag in _INLINE:
             self._block.n_inline_tags += 1
             self._block.n_links += tag == "a"
+            opened = _Open(tag, top.element, top.silent or role == FURNITURE)
+        elif top.silent:
+            opened = _Open(tag, top.element, True)
         else:
-            self.end_block()
-            around = self._stack[-1].block_tag
-            if (around == "p" and tag != "br") or (around == tag and tag in _CLOSED_BY_SIBLING):
-                self._pop_to(around)
-        if tag not in _VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
-            top = self._stack[-1]
-            landmark = self._landmark(tag, _role(tag, attributes), top.landmark)
-            self._stack.append(_Open(tag, top.block_tag if tag in _INLINE else tag, landmark))
+            opened = _Open(tag, self._new_element(tag, attributes, role))
+        if tag not in _VOID and not f" {attributes}".endswith(('"/', "'/", " /")):
+            self._stack.append(opened)
             self._n_open[tag] += 1
-        self._count(tag)
 
     def close(self, tag: str) -> None:
-        if tag in _INLINE:
+        if tag in _INLINE or self._stack[-1].silent:
             self._block.n_inline_tags += 1
         else:
             self.end_block()
-        self._count(tag)
-        if self._n_open[tag]:
-            self._pop_to(tag)
+        self._pop_to(tag)
 
     def end_block(self) -> None:
         block, words = self._block, "".join(self._parts).split()
         if words:
             block.text, block.n_words = " ".join(words), len(words)
             linked = "".join(self._linked).split()
-            block.mostly_links = 4 * sum(map(len, linked)) > 3 * sum(map(len, words))
+            block.mostly_links = 4 * len("".join(linked)) > 3 * len("".join(words))
             self.blocks.append(block)
             self._block = Block()
         else:
             block.n_inline_tags = block.n_links = 0
         self._parts, self._linked = [], []
 
-    def _count(self, tag: str) -> None:
-        if tag not in _INLINE:
-            landmark = self._stack[-1].landmark
-            kind = "paragraph_tag" if tag in _PARAGRAPH else "container_tag"
-            self._block.gap[kind, landmark is not None and landmark.in_furniture] += 1
-
-    def _landmark(self, tag: str, role: str | None, parent: Landmark | None) -> Landmark | None:
-        """Note a new landmark. What wraps the main part or an article's title is no furniture."""
-        if role == "main" or tag == "h1":
-            wraps_content, outer = role == "main" or (parent and parent.in_content), parent
-            while outer and outer.in_furniture and (wraps_content or outer.tag == "form"):
-                outer.role = None if outer.role == "furniture" else outer.role
-                outer.in_furniture, outer = False, outer.parent
-        if not role:
-            return parent
-        landmark = Landmark(tag, role, parent, role != "furniture", role == "furniture")
-        if parent:
-            landmark.in_content |= parent.in_content
-            landmark.in_furniture |= parent.in_furniture
-        self.landmarks.append(landmark)
-        return landmark
+    def _new_element(self, tag: str, attributes: str, role: str | None) -> Element:
+        self.end_block()
+        around = self._stack[-1].element.tag
+        if (around == "p" and tag != "br") or (around == tag and tag in _CLOSED_BY_SIBLING):
+            self._pop_to(around)
+        element = Element(tag, attributes, role, self._stack[-1].element, tag in _PARAGRAPH)
+        self.elements.append(element)
+        self._block.gap.append(element)
+        return element
 
     def _pop_to(self, tag: str) -> None:
-        while True:
-            closed = self._stack.pop().tag
-            self._n_open[closed] -= 1
-            if closed == tag:
+        while self._n_open[tag]:
+            closed = self._stack.pop()
+            self._n_open[closed.tag] -= 1
+            if closed.element is not self._stack[-1].element:
+                self._end_element(closed.element)
+            if closed.tag == tag:
                 return
 
+    def _end_element(self, element: Element) -> None:
+        """Like containers in a row, with nothing but text in them, serve as paragraphs."""
+        self.end_block()
+        self._block.gap.append(element)
+        before, element.parent.last_child = element.parent.last_child, element
+        if before and not (before.last_child or element.last_child):
+            if (before.tag, before.attributes) == (element.tag, element.attributes):
+                before.is_paragraph = element.is_paragraph = True
+
 
 def _role(tag: str, attributes: str) -> str | None:
     if tag in ("html", "body"):
         return None
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-        return "furniture"
-    if tag == "main" or values.get("role") == "main":
-        return "main"
-    if tag in _FURNITURE_TAGS:
-        return "furniture"
+    if tag in _FURNITURE_TAGS or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+        return FURNITURE
+    if MAIN in (tag, values.get("role")):
+        return MAIN
     if values and tag not in _INLINE:
         names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-        names = _DESCRIPTIVE.sub("", names)
-        if not _FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME_PART.findall(names))):
-            return "furniture"
-    if tag == "article" or values.get("role") == "article":
-        return "article"
-    return None
+        parts = _NAME_PART.findall(_DESCRIPTIVE.sub("", names))
+        if not _FURNITURE_NAMES.isdisjoint(map(str.lower, parts)):
+            return FURNITURE
+    return ARTICLE if ARTICLE in (tag, values.get("role")) else None
