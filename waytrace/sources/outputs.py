@@ -19,4 +19,5 @@ def save_result(
     spark = rows.sparkSession
     path = f"{target or scratch.new_folder(spark, name)}/{name}"
     rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
-    return spark.read.schema(rows.schema).parquet(files.literal_glob(path)).select(rows.columns)
+    saved = spark.read.schema(rows.schema).parquet(files.literal_glob(path))
+    return saved.select(rows.columns) if partition_by else saved
