@@ -15,14 +15,16 @@ from tokenizers import Tokenizer
 
 from waytrace.llm.arrays import Lists, offsets_of
 from waytrace.llm.tasks import MIB, per_worker
-from waytrace.llm.texts import cut_before_blanks, utf8
+from waytrace.llm.texts import cut_before_blanks, hash_bytes, utf8
 
 # Token ids are passed around as binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
 _CACHE_BYTES = 96 * MIB
-_WORDS_PER_CALL = 2000
-_PROBE = "It's one.\n\nTwo,  3 45\tdéjà vu !\n  of the end \n"
+_WORDS_PER_CALL = 500
+_SLOT_BITS = 22
+_PUNCTUATION = '!"#$%&()*+,-./:;<=>?@'
+_PROBE = "It's one.\n\nTwo,  3 45\tdéjà vu !\n  of the end \n" + "and".join(_PUNCTUATION)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,9 +41,9 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    Where no token reaches from a word into the white space after it, a text's ids are those of its
-    words in a row, so each word is encoded once and kept in a cache of bounded size. A tokenizer
-    that shows otherwise on a probe text gets whole texts instead.
+    Where no token reaches from a word into the white space or punctuation after it, a text's ids
+    are those of its words in a row, so each word is encoded once and kept in a cache of bounded
+    size. A tokenizer that shows otherwise on a probe text gets whole texts instead.
     """
 
     def __init__(self, definition: str):
@@ -50,6 +52,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        self._marks = "".join(mark for mark in _PUNCTUATION if mark not in added).encode()
         self._forget()
         probe = pa.array([_PROBE])
         self._wordwise = np.array_equal(self._by_words(probe).values, self._ask(probe).values)
@@ -62,7 +66,7 @@ class Encoder:
         return Lists(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
 
     def _by_words(self, column: pa.Array) -> Lists:
-        distinct, texts = cut_before_blanks(utf8(column))
+        distinct, texts = cut_before_blanks(utf8(column), self._marks)
         entries = self._cache_entries(distinct)
         ids = self._ids.take(entries).take(texts.values)
         return Lists(ids.values, ids.offsets[texts.offsets])
@@ -71,16 +75,23 @@ class Encoder:
         """Where each word is in the cache, once the missing ones have been added."""
         if self._words.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > _CACHE_BYTES:
             self._forget()
-        wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
+        # Short hashes rule out most of the cache before any strings are compared.
+        spelled = utf8(distinct)
+        hashes = hash_bytes(spelled.values, spelled.offsets[:-1], spelled.offsets[1:])
+        slots = (hashes >> (64 - _SLOT_BITS)).astype(np.intp)
+        is_wanted = np.zeros(2**_SLOT_BITS, bool)
+        is_wanted[slots] = True
+        likely = np.flatnonzero(is_wanted[self._slots])
+        wanted_as = pc.index_in(self._words.take(likely), distinct).fill_null(-1).to_numpy()
         entries = np.full(len(distinct), -1)
-        entries[wanted_as[known]] = known
+        entries[wanted_as[wanted_as >= 0]] = likely[wanted_as >= 0]
 
         missing = np.flatnonzero(entries < 0)
         entries[missing] = len(self._words) + np.arange(len(missing))
         new_words = distinct.take(missing)
         old, new = self._ids, self._ask(new_words)
         self._words = pa.concat_arrays([self._words, new_words])
+        self._slots = np.concatenate([self._slots, slots[missing]])
         self._ids = Lists(
             np.concatenate([old.values, new.values]),
             np.concatenate([old.offsets[:-1], new.offsets + len(old.values)]),
@@ -98,5 +109,5 @@ class Encoder:
         return Lists(np.array(ids, ID_TYPE), offsets_of(np.array(lengths, np.int64)))
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
+        self._words, self._slots = pa.array([], pa.string()), np.empty(0, np.intp)
         self._ids = self._ask(self._words)

@@ -76,8 +76,8 @@ def hash_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
-def cut_before_blanks(texts: Lists) -> tuple[pa.Array, Lists]:
-    """Cut texts into words that keep the white space before them.
+def cut_before_blanks(texts: Lists, marks: bytes = b"") -> tuple[pa.Array, Lists]:
+    """Cut texts into words that keep the white space before them, and before ``marks`` after a-z.
 
     Returns the distinct parts, and each text as a list of indices into them. No run of white space
     is ever divided, not even one with Unicode spaces in it.
@@ -88,6 +88,9 @@ def cut_before_blanks(texts: Lists) -> tuple[pa.Array, Lists]:
     after_wide = np.flatnonzero(opens[1:] & (data >= 0x80)) + 1
     # The last but one byte of every white space character beyond ASCII is one of these.
     opens[after_wide[np.isin(data[after_wide - 2], (0x80, 0x81, 0x9A, 0xA0, 0xC2))]] = False
+    if marks:
+        after_letter = np.flatnonzero((data[:-1] - ord("a") < 26) & (data[1:] - ord("!") < 32)) + 1
+        opens[after_letter[np.isin(data[after_letter], list(marks))]] = True
     opens[texts.offsets] = True
     cuts = np.flatnonzero(opens)
     parts = Lists(data, cuts).to_binary(pa.string()).dictionary_encode()
