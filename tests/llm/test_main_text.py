@@ -49,6 +49,7 @@ LAYOUTS = [
     "<div class=a>{title}{first}{rest}</div><div class=b>{remarks}</div>",
     "<table><tr><td>{menu}<td>{title}{first}{rest}<td>{menu}{short}</table><div>{short}</div>",
     "<div class=sidebar-layout>{menu}<div>{title}{first}{rest}</div></div>",
+    "<a name=top>{menu}<div>{title}{first}{rest}",
     "<main>{title}<article>{first}{rest}</article><div>{remarks}</div></main>",
     "<article>{title}{first}{rest}</article><article>{chatter}</article>",
 ]

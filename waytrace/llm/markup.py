@@ -115,7 +115,7 @@ class Page:
 
     def _settle_furniture(self) -> None:
         """What wraps the main part, or the headline of an article or of most words, is none."""
-        n_words = self.words_within(self.blocks)
+        n_words = self.words_within(block for block in self.blocks if not block.mostly_links)
         headlined = self.words_within(block for block in self.blocks if block.element.tag == "h1")
         spared = set()
         for element in filter(headlined.get, self.elements):
@@ -154,6 +154,8 @@ class _Reader:
                 self._linked.append(self._parts[-1])
 
     def open(self, tag: str, attributes: str) -> None:
+        if tag == "a" and "href" not in attributes.lower():
+            return
         role, top = _role(tag, attributes), self._stack[-1]
         if tag in _INLINE:
             self._block.n_inline_tags += 1
