@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 
-from tests.llm.corpora import ODD_ROWS, documents, prose, table
+from tests.llm.corpora import ODD_ROWS, documents, prose, prose_words, table
 from tests.support import assert_same, rows
 from waytrace.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
 from waytrace.llm.templates import LITERAL, NAME, NUMBER, UNIT, Tokens
@@ -62,6 +62,14 @@ def test_copies_and_consistent_variants_are_flagged(spark):
     assert_same(rows(found, "doc_id", "n_items", "item_id", "reparameterised"), flagged + clean)
 
 
+def test_a_short_item_is_found_whichever_one_word_was_changed(spark):
+    words = prose_words("item", 16)
+    edited = [(n, embedded(" ".join([*words[:n], "other", *words[n + 1 :]]))) for n in range(16)]
+    item = table(spark, [(1, " ".join(words))], "item_id bigint, text string")
+    found = flag_contamination(documents(spark, edited), item)
+    assert rows(found, "contaminated") == [(True,)] * 16
+
+
 def test_leak_is_located_in_code_points_also_by_a_shuffled_join(spark, no_broadcasts):
     text = f"😀 {embedded(ORIGINAL)}"
     (leak,) = find_leaks(documents(spark, [(1, text)] * 2), benchmark(spark)).collect()

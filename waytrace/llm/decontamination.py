@@ -44,7 +44,7 @@ class Evidence:
 
     window: int = 8
     min_tokens: int = 13
-    min_share: float = 0.7
+    min_share: float = 0.5
     min_item_tokens: int = 5
     max_conflicts: float = 0.2
 
