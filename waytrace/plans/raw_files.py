@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waytrace.functions.geo import CELL_DEGREES
 from waytrace.operators import archive, labels, parsing, track_files
 from waytrace.operators.track_files import MAX_POINTS
-from waytrace.schema import LABEL_LINES, LABELED_IDS, MANIFEST, TRACK_BLOCKS, USERS
+from waytrace.schema import LABEL_LINES, LABELED_IDS, MANIFEST, TRACK_BLOCKS, TRACK_LINES, USERS
 from waytrace.sources.delivery import Delivery
 from waytrace.sources.outputs import save_result
 from waytrace.sources.store import Store
@@ -22,7 +22,8 @@ def pack_delivery(spark: SparkSession, source: str, target: str | None = None) -
     """Archive a tree of small files as a few tables, which every job takes in place of the tree.
 
     ``track_blocks`` keeps each track byte for byte. Returns the ``manifest``, which is computed
-    from the archive as written: every track's name, lines, bytes and SHA-256.
+    from the archive as written: every track's name, lines, bytes and SHA-256. Tracks that came
+    packed as lines are carried over as they are.
     """
     delivery, store = Delivery(spark, source), Store.at(spark, target)
     blocks = store.stage(TRACK_BLOCKS, delivery.track_blocks())
@@ -30,6 +31,7 @@ def pack_delivery(spark: SparkSession, source: str, target: str | None = None) -
         replace={
             TRACK_BLOCKS: blocks,
             MANIFEST: archive.manifest(store.read_staged(TRACK_BLOCKS, blocks)),
+            TRACK_LINES: Store(spark, source).read_or_empty(TRACK_LINES),
             LABEL_LINES: delivery.label_lines(),
             LABELED_IDS: delivery.labeled_ids(),
         }

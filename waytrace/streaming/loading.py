@@ -59,7 +59,8 @@ class LoadPackedFiles(StreamJob):
         senders = lookup_table(lines.select("user_id").distinct())
         modes = self._modes.join(senders, "user_id", "left_semi")
         users = self.store.read(USERS).join(senders.toDF("id"), "id", "left_semi")
-        intake = ingest.take_in(lines, modes, users, loaded, last_ids, self._rules)
+        files = ingest.screen_files(lines, modes, users, loaded, self._rules)
+        intake = ingest.take_in(lines, files, last_ids)
         changes.append(ACTIVITIES, intake.activities)
         changes.append(TRACKPOINTS, intake.points)
         changes.append(REJECTS, self._unrecorded(intake.rejects))
