@@ -27,7 +27,7 @@ from waytrace.llm.frames import attach, doc_id, salt_of, stored, text_of
 from waytrace.llm.minhash import Similarity
 from waytrace.llm.tasks import Columns, by_key, map_partitions, map_texts
 from waytrace.primitives.graphs import connected_components
-from waytrace.primitives.groups import with_group_totals
+from waytrace.primitives.groups import union_all, with_group_totals
 from waytrace.primitives.sizing import lookup_table
 from waytrace.sources.scratch import checkpoint
 
@@ -146,9 +146,12 @@ def _blocks(members: DataFrame, nodes: DataFrame, block_ngrams: int) -> DataFram
     same home stay together, in as many blocks as they fill.
     """
     followed = members.groupBy("node").agg(F.min("leader").alias("leader"))
-    onward = followed.toDF("leader", "home")
-    weighed = followed.join(nodes.select("node", "weight"), "node")
-    homes = checkpoint(weighed.join(onward, "leader"))
+    followed = checkpoint(followed.join(nodes.select("node", "weight"), "node"))
+    # Each leader joins its own followers as one more row, so that a large following is salted.
+    onward = followed.selectExpr("node", "node AS leader", "leader AS onward")
+    homes = union_all([followed, onward])
+    homes = with_group_totals(homes, ["leader"], ["node"], home=(F.min, "onward"))
+    homes = checkpoint(homes.where(F.isnull("onward")))
     n_blocks = math.ceil((homes.agg(F.sum("weight")).first()[0] or 1) / block_ngrams)
     homes = with_group_totals(homes, ["home"], ["node"], total=(F.sum, "weight"))
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("total") / block_ngrams))
