@@ -9,7 +9,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -44,11 +45,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
     """All runnable jobs by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -56,10 +57,10 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="waytrace", description=waytrace.__doc__)
+def build_parser(package: ModuleType, offered: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=package.__name__, description=package.__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("source", help="folder of the store, delivery or arriving files")
@@ -69,10 +70,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    package: ModuleType = waytrace,
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+) -> None:
+    offered = jobs(modules)
+    options = vars(build_parser(package, offered).parse_args(arguments))
     name, show, save = (options.pop(key) for key in ("job", "show", "save"))
-    result = jobs()[name](build_session(f"waytrace {name}"), **options)
+    result = offered[name](build_session(f"waytrace {name}"), **options)
     if save:
         result.write.parquet(save)
     else:
