@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,28 +62,46 @@ class Similarity:
             hashes = arrays.mix(hashes + row)
         return np.ascontiguousarray(hashes.T).view(np.int64)
 
-    def links(self, column: pa.Array, n_left: int | None = None):
+    def links(self, column: pa.Array, n_left: int = 0) -> Iterator[tuple[int, np.ndarray]]:
         """Yield each text's index with those of the later texts that are linked to it.
 
         With ``n_left``, only the first so many texts are compared with only the others.
         """
         ngrams = self.ngrams(column)
-        bands, sets = self.bands(ngrams), _as_sets(ngrams)
-        sizes, marked = sets.lengths, np.zeros(len(sets.values), bool)
-        for own in range(n_left or len(sets)):
+        bands, (_, sizes, deviations) = self.bands(ngrams), _deviations(ngrams)
+        marked = np.zeros(len(ngrams.values), bool)
+        for own in range(n_left or len(ngrams)):
             first = n_left or own + 1
             others = first + np.flatnonzero((bands[first:] == bands[own]).any(axis=1))
             if len(others):
-                theirs = sets.take(others)
-                marked[sets[own]] = True
-                shared = Lists(marked[theirs.values], theirs.offsets).sums()
-                marked[sets[own]] = False
-                yield own, others[shared / (sizes[own] + sizes[others] - shared) >= self.threshold]
+                mine, theirs = deviations[own], deviations.take(others)
+                marked[mine] = True
+                alike = Lists(marked[theirs.values], theirs.offsets).sums()
+                marked[mine] = False
+                unshared, total = len(mine) + theirs.lengths - 2 * alike, sizes[own] + sizes[others]
+                yield own, others[(total - unshared) / (total + unshared) >= self.threshold]
 
+    def clique(self, column: pa.Array) -> tuple[int, np.ndarray]:
+        """A hash of the n-grams that most texts have, and the texts that lie very near that set.
 
-def _as_sets(ngrams: Lists) -> Lists:
-    """Number the distinct n-grams from 0, and list each once per text."""
+        Jaccard distance obeys the triangle inequality, so any two texts within half the greatest
+        distance of one set are linked, wherever they were found to be so.
+        """
+        majority, sizes, deviations = _deviations(self.ngrams(column))
+        distances = 2 * deviations.lengths / (len(majority) + sizes + deviations.lengths)
+        return majority.view(np.int64).sum(), distances < (1 - self.threshold) / 2 - 1e-9
+
+
+def _deviations(ngrams: Lists) -> tuple[np.ndarray, np.ndarray, Lists]:
+    """The n-grams of the majority, and each text's number of n-grams and deviations from them.
+
+    Two sets differ exactly where their deviations do, and near copies have very few of those.
+    """
     codes, distinct = pd.factorize(ngrams.values)
-    keys, _ = arrays.value_counts(arrays.owners(ngrams.offsets) * len(distinct) + codes)
-    offsets = np.searchsorted(keys, np.arange(len(ngrams) + 1) * len(distinct))
-    return Lists(keys % len(distinct), offsets)
+    bounds = np.arange(len(ngrams) + 1) * len(distinct)
+    members, _ = arrays.value_counts(np.repeat(bounds[:-1], ngrams.lengths) + codes)
+    usual = np.flatnonzero(2 * np.bincount(members % len(distinct)) > len(ngrams))
+    deviating = np.setxor1d(members, (bounds[:-1, None] + usual).ravel(), assume_unique=True)
+    sizes = np.diff(np.searchsorted(members, bounds))
+    deviations = Lists(deviating % len(distinct), np.searchsorted(deviating, bounds))
+    return distinct[usual], sizes, deviations

@@ -8,8 +8,9 @@
    each node has and a spanning forest, so pairs never become rows.
 5. The forests are joined into classes.
 
-Counting the links within a group of near copies takes time by the square of its size, but that
-work is spread evenly over tiles. No bucket is capped or sampled.
+A group of near copies that outgrows a block is first searched for *cliques*: nodes so near one
+common set of n-grams that all their pairs must be links. Those are counted, not compared. Only the
+rest of such a group takes time by the square of its size, spread over tiles. No bucket is capped.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ BLOCK_NGRAMS = 500_000
 # Every node weighs this many n-grams more, which also bounds the number of nodes in a block.
 _NODE_WEIGHT = 500
 _MEMBERS_PER_SLICE = 1000
+_BLOCKS_PER_ROW = 256
+_NO_CLIQUE = 0
 
 
 def jaccard_join(
@@ -116,9 +119,16 @@ def _classes(
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = _shared_buckets(nodes)
-    routes = _routes(members, _blocks(members, nodes, block_ngrams))
-    routes = routes.join(nodes.select("node", "first_id", "fingerprint", "n_rows"), "node")
-    linked = _merge_forests(_verify_tiles(docs, lookup_table(routes), similarity))
+    homes = _homes(members, nodes).withColumn("clique", F.lit(_NO_CLIQUE))
+    blocks, forests = _blocks(homes, block_ngrams), []
+    if not (crowded := blocks.where("is_split")).isEmpty():
+        parts = crowded.withColumns({"low": F.col("home"), "high": F.col("block")})
+        cliques = checkpoint(_find_cliques(_texts_by_tile(docs, nodes, parts), similarity))
+        homes = homes.drop("clique").join(cliques, "node", "left")
+        homes = homes.withColumn("home", F.coalesce("clique", "home")).fillna(_NO_CLIQUE, "clique")
+        blocks, forests = _blocks(checkpoint(homes), block_ngrams), [_link_cliques(cliques)]
+    tiles = _texts_by_tile(docs, nodes, _routes(members, blocks))
+    linked = _merge_forests(union_all([*forests, _verify_tiles(tiles, similarity)]))
 
     texts = checkpoint(
         nodes.drop("bands", "weight")
@@ -139,53 +149,97 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return checkpoint(with_group_totals(members, ["bucket"], ["node"], **totals).where("size > 1"))
 
 
-def _blocks(members: DataFrame, nodes: DataFrame, block_ngrams: int) -> DataFrame:
-    """``node, block``. Any assignment is correct, but a good one sends most texts to one tile.
-
-    A node follows the lowest leader of its buckets, and then that one's. Nodes that so reach the
-    same home stay together, in as many blocks as they fill.
-    """
+def _homes(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, weight, home``: a node follows its buckets' lowest leader, and then that one's."""
     followed = members.groupBy("node").agg(F.min("leader").alias("leader"))
     followed = checkpoint(followed.join(nodes.select("node", "weight"), "node"))
     # Each leader joins its own followers as one more row, so that a large following is salted.
     onward = followed.selectExpr("node", "node AS leader", "leader AS onward")
     homes = union_all([followed, onward])
     homes = with_group_totals(homes, ["leader"], ["node"], home=(F.min, "onward"))
-    homes = checkpoint(homes.where(F.isnull("onward")))
+    return checkpoint(homes.where(F.isnull("onward")).select("node", "weight", "home"))
+
+
+def _blocks(homes: DataFrame, block_ngrams: int) -> DataFrame:
+    """Give the nodes of a home one ``block``, or as many as they fill, when it ``is_split``.
+
+    Any assignment is correct, but this one sends most texts to a single tile.
+    """
     n_blocks = math.ceil((homes.agg(F.sum("weight")).first()[0] or 1) / block_ngrams)
     homes = with_group_totals(homes, ["home"], ["node"], total=(F.sum, "weight"))
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("total") / block_ngrams))
-    block = F.pmod(F.hash("home") + part, F.lit(n_blocks))
-    return lookup_table(homes.select("node", block.alias("block")))
+    n_parts = F.ceil(F.col("total") / block_ngrams)
+    block = F.pmod(F.hash("home") + F.pmod(F.xxhash64("node"), n_parts), F.lit(n_blocks))
+    placed = homes.withColumns({"block": block, "is_split": n_parts > 1})
+    return lookup_table(placed.select("node", "home", "clique", "block", "is_split"))
 
 
 def _routes(members: DataFrame, blocks: DataFrame) -> DataFrame:
-    """``node, block, low, high``: the tiles in which a node has candidates."""
+    """``node, clique, block, low, high``: the tiles with candidates outside a node's clique."""
     n_slices = F.ceil(F.col("size") / _MEMBERS_PER_SLICE)
+    every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
     placed = members.join(blocks, "node")
-    present = placed.select("bucket", "size", F.col("block").alias("other")).distinct()
-    present = present.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    present = placed.withColumnRenamed("clique", "met")
+    cliques = present.select("bucket", "size", "met").distinct()
+    places = present.groupBy(*cliques.columns, F.floor(F.col("block") / _BLOCKS_PER_ROW))
+    places = places.agg(F.sort_array(F.collect_set("block")).alias("others"))
     return (
         placed.withColumn("slice", F.pmod(F.xxhash64("node"), n_slices))
-        .join(present, ["bucket", "slice"])
-        .select(
-            "node",
-            "block",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-        )
+        .join(cliques.withColumn("slice", every_slice), ["bucket", "slice"])
+        .where((F.col("met") != F.col("clique")) | (F.col("clique") == _NO_CLIQUE))
+        .join(places.withColumn("slice", every_slice), ["bucket", "slice", "met"])
+        .select("node", "clique", "block", "others")
+        .distinct()
+        .withColumn("other", F.explode("others"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("other", "others")
         .distinct()
     )
 
 
-def _verify_tiles(docs: DataFrame, routes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node, root, n_near`` for each tile in which a node has links."""
+def _texts_by_tile(docs: DataFrame, nodes: DataFrame, routes: DataFrame) -> DataFrame:
+    """One text for each route, with the rows of a tile together and its lower block first."""
+    routes = routes.join(nodes.select("node", "first_id", "fingerprint", "n_rows"), "node")
+    texts = docs.select(doc_id(), text_of())
+    rows, route = attach(texts, lookup_table(routes), first_id=doc_id(), fingerprint=_fingerprint())
+    place = ["low", "high", "block", "node"]
+    return (
+        rows.where(F.col(route).isNotNull())
+        .select("text", *[F.col(route)[name].alias(name) for name in (*place, "clique", "n_rows")])
+        .repartition("low", "high")
+        .dropDuplicates(place)
+        .sortWithinPartitions(place)
+    )
+
+
+def _find_cliques(parts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node, n_rows, clique``. Parts that have the same majority find the same clique."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in by_key(batches, ["low", "high"]):
+            name, is_member = similarity.clique(part["text"])
+            found = {column: part[column].filter(is_member) for column in ("node", "n_rows")}
+            yield {**found, "clique": np.full(is_member.sum(), name | 1)}
+
+    return map_partitions(parts, search, "node bigint, n_rows bigint, clique bigint")
+
+
+def _link_cliques(cliques: DataFrame) -> DataFrame:
+    totals = {"root": (F.min, "node"), "total": (F.sum, "n_rows")}
+    linked = with_group_totals(cliques, ["clique"], ["node"], **totals)
+    return linked.selectExpr("node", "root", "total - n_rows AS n_near")
+
+
+def _verify_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node, root, n_near`` for each tile in which a node has links outside its clique."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for tile in by_key(batches, ["low", "high"]):
             nodes, blocks, n_rows = (tile[name].to_numpy() for name in ("node", "block", "n_rows"))
+            cliques = tile["clique"].to_numpy()
             roots, n_near = nodes.copy(), np.zeros(len(nodes), np.int64)
             for own, linked in similarity.links(tile["text"], (blocks < blocks[-1]).sum()):
+                if cliques[own] != _NO_CLIQUE:
+                    linked = linked[cliques[linked] != cliques[own]]
                 n_near[own] += n_rows[linked].sum()
                 n_near[linked] += n_rows[own]
                 if (roots[linked] != roots[own]).any():
@@ -194,16 +248,6 @@ def _verify_tiles(docs: DataFrame, routes: DataFrame, similarity: Similarity) ->
             found = n_near > 0
             yield {"node": nodes[found], "root": roots[found], "n_near": n_near[found]}
 
-    texts = docs.select(doc_id(), text_of())
-    rows, route = attach(texts, routes, first_id=doc_id(), fingerprint=_fingerprint())
-    place = ["low", "high", "block", "node"]
-    tiles = (
-        rows.where(F.col(route).isNotNull())
-        .select("text", *[F.col(route)[name].alias(name) for name in (*place, "n_rows")])
-        .repartition("low", "high")
-        .dropDuplicates(place)
-        .sortWithinPartitions(place)
-    )
     return map_partitions(tiles, verify, "node bigint, root bigint, n_near bigint")
 
 
