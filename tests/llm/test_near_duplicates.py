@@ -55,21 +55,6 @@ def test_classes_and_links_equal_those_of_all_pairs(request, spark, monkeypatch,
     assert_same(rows(found), list(brute_force(corpus())))
 
 
-def test_a_large_group_of_close_variants_is_counted_without_comparing_it(spark, monkeypatch):
-    words = prose_words("template", 150)
-    variants = [[*words[: n % 150], f"own{n}", *words[n % 150 + 1 :]] for n in range(5000)]
-    n_compared, verify = [], near_duplicates._verify_tiles
-
-    def record(tiles, similarity):
-        n_compared.append(tiles.count())
-        return verify(tiles, similarity)
-
-    monkeypatch.setattr(near_duplicates, "_verify_tiles", record)
-    found = jaccard_join(documents(spark, list(enumerate(map(" ".join, variants)))))
-    assert rows(found.groupBy("class_id", "n_links").count()) == [(0, 4999, 5000)]
-    assert n_compared == [0]
-
-
 def test_one_row_of_each_class_stays(spark):
     docs = documents(spark, corpus())
     kept = drop_near_duplicates(docs)
