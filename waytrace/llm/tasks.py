@@ -38,6 +38,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in kernel(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+            # Workers outlive their tasks, and Arrow would hold on to all that it ever needed.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
