@@ -85,7 +85,7 @@ def cut_examples(
         }
 
     prompts = [text_of(prompt).alias("prompt")] if prompt else []
-    return map_texts(docs.select(doc_id(), text_of(), *prompts), cut, _PIECE, 6 * MIB)
+    return map_texts(docs.select(doc_id(), text_of(), *prompts), cut, _PIECE, 2 * MIB)
 
 
 def pack(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 4096) -> DataFrame:
