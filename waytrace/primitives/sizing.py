@@ -21,13 +21,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    """Whether so many narrow rows may be sent to every executor."""
+    return n_rows <= int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark narrow rows for a broadcast join if their known number allows it.
 
     Beyond the limit they are returned as they are, and the join shuffles.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, "500000"))
-    return F.broadcast(rows) if n_rows <= limit else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, n_rows) else rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
