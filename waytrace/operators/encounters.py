@@ -38,35 +38,28 @@ def meetings(
 
     Identical fixes of a user are merged first; ``n_pairs`` counts the point pairs they stand for.
     """
-    grid = _Grid(max_km, max_seconds)
-    fixes = checkpoint(
-        with_owner(points.where(is_usable()), activities)
-        .groupBy("user_id", to_epoch("date_time").alias("second"), *POSITION)
-        .count()
-    )
-    hosts = fixes.select(
-        grid.own_bucket().alias("bucket"),
-        F.col("user_id").alias("user_b"),
-        F.struct("second", *POSITION, "count").alias("host"),
+    visitors, hosts, meet = _sides(activities, points, max_km, max_seconds)
+    return visitors.join(hosts, meet).select(
+        "user_a",
+        "user_b",
+        F.least("second", "host.second").alias("second"),
+        (F.col("count") * F.col("host.count")).alias("n_pairs"),
     )
-    presence = checkpoint(_presence(hosts))
 
+
+def meeting_days(
+    activities: DataFrame, points: DataFrame, max_km: float, max_seconds: int
+) -> DataFrame:
+    """``user_a < user_b`` and each ``day`` since 1970 on which they met, by the earlier fix.
+
+    The search of a fix ends at the first one that it meets, so no pairs of fixes are built.
+    """
+    visitors, hosts, meet = _sides(activities, points, max_km, max_seconds)
     second = F.col("second")
-    visitors = (
-        pair_up(grid.with_buckets_in_reach(fixes.withColumnRenamed("user_id", "user_a")), presence)
-        .where(second.between(F.col("arrived") - max_seconds, F.col("left") + max_seconds))
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-    )
-    return (
-        visitors.join(_with_slice(hosts, presence), [*_HOST, "slice"])
-        .where((F.abs(second - F.col("host.second")) <= max_seconds) & (km_from("host") <= max_km))
-        .select(
-            "user_a",
-            "user_b",
-            F.least(second, "host.second").alias("second"),
-            (F.col("count") * F.col("host.count")).alias("n_pairs"),
-        )
-    )
+    days = F.sequence(F.floor((second - max_seconds) / DAY), F.floor(second / DAY))
+    on_that_day = F.floor(F.least(second, "host.second") / DAY) == F.col("day")
+    met = visitors.withColumn("day", F.explode(days)).join(hosts, meet & on_that_day, "left_semi")
+    return met.select("user_a", "user_b", "day").distinct()
 
 
 def pair_up(visitors: DataFrame, presence: DataFrame) -> DataFrame:
@@ -99,7 +92,8 @@ def companion_groups(activities: DataFrame, points: DataFrame, min_days: int = 2
 
     A circle is named after its first user. Someone without companions is a circle of one.
     """
-    companions = user_encounters(activities, points).where(F.col("n_days") >= min_days)
+    days = meeting_days(activities, points, MEETING_KM, MEETING_SECONDS)
+    companions = days.groupBy("user_a", "user_b").count().where(F.col("count") >= min_days)
     members = connected_components(companions.select("user_a", "user_b").toDF("source", "target"))
     circles = with_group_totals(
         members.withColumnRenamed("node", "user_id"),
@@ -117,6 +111,36 @@ def companion_groups(activities: DataFrame, points: DataFrame, min_days: int = 2
     )
 
 
+def _sides(
+    activities: DataFrame, points: DataFrame, max_km: float, max_seconds: int
+) -> tuple[DataFrame, DataFrame, Column]:
+    """The visiting fixes, the hosted ones, and the condition under which two of them meet."""
+    grid = _Grid(max_km, max_seconds)
+    fixes = checkpoint(
+        with_owner(points.where(is_usable()), activities)
+        .groupBy("user_id", to_epoch("date_time").alias("second"), *POSITION)
+        .count()
+    )
+    hosts = fixes.select(
+        grid.own_bucket().alias("bucket"),
+        F.col("user_id").alias("user_b"),
+        F.struct("second", *POSITION, "count").alias("host"),
+    )
+    presence = checkpoint(_presence(hosts))
+
+    second = F.col("second")
+    visitors = (
+        pair_up(grid.with_buckets_in_reach(fixes.withColumnRenamed("user_id", "user_a")), presence)
+        .where(second.between(F.col("arrived") - max_seconds, F.col("left") + max_seconds))
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+    )
+    hosted = {key: f"host_{key}" for key in (*_HOST, "slice")}
+    meet = (F.abs(second - F.col("host.second")) <= max_seconds) & (km_from("host") <= max_km)
+    for key, host_key in hosted.items():
+        meet &= F.col(key) == F.col(host_key)
+    return visitors, _with_slice(hosts, presence).withColumnsRenamed(hosted), meet
+
+
 def _presence(hosts: DataFrame) -> DataFrame:
     """Who is in which bucket, from when to when, and into how many slices their fixes are cut."""
     slice_rows = math.isqrt(10 * max_group_rows(hosts.sparkSession))
