@@ -55,9 +55,39 @@ def test_classes_and_links_equal_those_of_all_pairs(request, spark, monkeypatch,
     assert_same(rows(found), list(brute_force(corpus())))
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.fixture
+def n_compared(monkeypatch):
+    """For each join, the number of texts that were sent to tiles after the search for cores."""
+    counts, verify = [], near_duplicates._verify_tiles
+
+    def record(tiles, similarity):
+        counts.append(tiles.count())
+        return verify(tiles, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_verify_tiles", record)
+    return counts
+
+
+def test_a_large_group_of_close_variants_is_counted_without_comparing_it(spark, n_compared):
+    words = prose_words("template", 150)
+    variants = [[*words[: n % 150], f"own{n}", *words[n % 150 + 1 :]] for n in range(5000)]
+    found = jaccard_join(documents(spark, list(enumerate(map(" ".join, variants)))))
+    assert rows(found.groupBy("class_id", "n_links").count()) == [(0, 4999, 5000)]
+    assert n_compared == [0]
+
+
+def test_a_large_group_of_looser_variants_is_dropped_block_by_block(spark, n_compared):
+    """Each variant has 96 of its 107 n-grams in common with all others, too few for a clique."""
+    variants = [prose_words("template", 100) + [f"own{n}"] * 4 for n in range(3000)]
+    texts = [" ".join(words + prose_words(n, 7)) for n, words in enumerate(variants)]
+    assert rows(drop_near_duplicates(documents(spark, list(enumerate(texts)))), "doc_id") == [(0,)]
+    assert n_compared == [0]
+
+
+@pytest.mark.parametrize("block_ngrams", [10**6, 6000])
+def test_one_row_of_each_class_stays(spark, block_ngrams):
     docs = documents(spark, corpus())
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, block_ngrams=block_ngrams)
     expected = [(doc_id,) for doc_id, class_id, _, _ in brute_force(corpus()) if doc_id == class_id]
     expected.remove((950,))
     assert kept.columns == docs.columns

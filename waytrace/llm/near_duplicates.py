@@ -8,14 +8,16 @@
    each node has and a spanning forest, so pairs never become rows.
 5. The forests are joined into classes.
 
-Counting the links within a group of near copies takes time by the square of its size, but that
-work is spread evenly over tiles. No bucket is capped or sampled.
+A group of near copies that outgrows a block is first searched for a *core*, whose pairs need no
+comparison. Where links are counted, that is a clique: nodes so near one set of n-grams that all
+their pairs must be links. Where only classes matter, it is all that is found connected to one node.
+Only the rest of such a group is compared with all of it, spread over tiles. No bucket is capped.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,12 @@ BLOCK_NGRAMS = 500_000
 # Every node weighs this many n-grams more, which also bounds the number of nodes in a block.
 _NODE_WEIGHT = 500
 _MEMBERS_PER_SLICE = 1000
+_BLOCKS_PER_ROW = 256
+_NO_CORE = 0
+_TILE = ["low", "high"]
+_CORE = "node bigint, n_rows bigint, core bigint"
+
+CoreSearch = Callable[[DataFrame, DataFrame, DataFrame, Similarity], DataFrame]
 
 
 def jaccard_join(
@@ -49,7 +57,7 @@ def jaccard_join(
     id takes part too. Other columns are ignored. ``block_ngrams`` only sizes the tasks' work.
     """
     signed = _signatures(docs, similarity)
-    classes = _classes(docs, signed, similarity, block_ngrams)
+    classes = _classes(docs, signed, similarity, block_ngrams, _cliques)
     by_salt = classes.withColumn("salt", F.explode("salts"))
     return signed.join(by_salt, ["fingerprint", "salt"], "left").select(
         "doc_id",
@@ -64,7 +72,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class of ``jaccard_join``, the one with the lowest id, with all columns."""
     signed = _signatures(docs, similarity)
-    classes = _classes(docs, signed, similarity, block_ngrams)
+    classes = _classes(docs, signed, similarity, block_ngrams, _connected_to_homes)
     stays = F.col("is_head") & F.col("doc_id").eqNullSafe(F.col("first_id"))
     surplus = lookup_table(
         signed.join(classes.withColumn("salt", F.explode("salts")), ["fingerprint", "salt"])
@@ -100,9 +108,13 @@ def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _classes(
-    docs: DataFrame, signed: DataFrame, similarity: Similarity, block_ngrams: int
+    docs: DataFrame,
+    signed: DataFrame,
+    similarity: Similarity,
+    block_ngrams: int,
+    find_cores: CoreSearch,
 ) -> DataFrame:
-    """One row for each text that has copies or links."""
+    """A row for each text that has copies or links. ``n_near`` holds only if cores are cliques."""
     nodes = checkpoint(
         signed.where(F.col("n_ngrams") > 0)
         .groupBy("fingerprint")
@@ -116,9 +128,14 @@ def _classes(
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = _shared_buckets(nodes)
-    routes = _routes(members, _blocks(members, nodes, block_ngrams))
-    routes = routes.join(nodes.select("node", "first_id", "fingerprint", "n_rows"), "node")
-    linked = _merge_forests(_verify_tiles(docs, lookup_table(routes), similarity))
+    homes = _homes(members, nodes)
+    blocks, forests = _blocks(homes.withColumn("core", F.lit(_NO_CORE)), block_ngrams), []
+    if not (crowded := blocks.where("is_split")).isEmpty():
+        parts = crowded.withColumns({"low": F.col("home"), "high": F.col("block")})
+        cores = checkpoint(find_cores(docs, nodes, parts, similarity))
+        blocks, forests = _blocks(_with_cores(homes, cores), block_ngrams), [_link_cores(cores)]
+    tiles = _texts_by_tile(docs, nodes, _routes(members, blocks))
+    linked = _merge_forests(union_all([*forests, _verify_tiles(tiles, similarity)]))
 
     texts = checkpoint(
         nodes.drop("bands", "weight")
@@ -139,74 +156,140 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return checkpoint(with_group_totals(members, ["bucket"], ["node"], **totals).where("size > 1"))
 
 
-def _blocks(members: DataFrame, nodes: DataFrame, block_ngrams: int) -> DataFrame:
-    """``node, block``. Any assignment is correct, but a good one sends most texts to one tile.
-
-    A node follows the lowest leader of its buckets, and then that one's. Nodes that so reach the
-    same home stay together, in as many blocks as they fill.
-    """
+def _homes(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, weight, home``: a node follows its buckets' lowest leader, and then that one's."""
     followed = members.groupBy("node").agg(F.min("leader").alias("leader"))
     followed = checkpoint(followed.join(nodes.select("node", "weight"), "node"))
     # Each leader joins its own followers as one more row, so that a large following is salted.
     onward = followed.selectExpr("node", "node AS leader", "leader AS onward")
     homes = union_all([followed, onward])
     homes = with_group_totals(homes, ["leader"], ["node"], home=(F.min, "onward"))
-    homes = checkpoint(homes.where(F.isnull("onward")))
+    return checkpoint(homes.where(F.isnull("onward")).select("node", "weight", "home"))
+
+
+def _blocks(homes: DataFrame, block_ngrams: int) -> DataFrame:
+    """Give the nodes of a home one ``block``, or as many as they fill, when it ``is_split``.
+
+    Any assignment is correct, but this one sends most texts to a single tile.
+    """
     n_blocks = math.ceil((homes.agg(F.sum("weight")).first()[0] or 1) / block_ngrams)
     homes = with_group_totals(homes, ["home"], ["node"], total=(F.sum, "weight"))
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("total") / block_ngrams))
-    block = F.pmod(F.hash("home") + part, F.lit(n_blocks))
-    return lookup_table(homes.select("node", block.alias("block")))
+    n_parts = F.ceil(F.col("total") / block_ngrams)
+    block = F.pmod(F.hash("home") + F.pmod(F.xxhash64("node"), n_parts), F.lit(n_blocks))
+    placed = homes.withColumns({"block": block, "is_split": n_parts > 1})
+    return lookup_table(placed.select("node", "home", "core", "block", "is_split"))
 
 
 def _routes(members: DataFrame, blocks: DataFrame) -> DataFrame:
-    """``node, block, low, high``: the tiles in which a node has candidates."""
+    """``node, core, block, low, high``: the tiles with candidates outside a node's core."""
     n_slices = F.ceil(F.col("size") / _MEMBERS_PER_SLICE)
+    every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
     placed = members.join(blocks, "node")
-    present = placed.select("bucket", "size", F.col("block").alias("other")).distinct()
-    present = present.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    present = placed.withColumnRenamed("core", "met")
+    cores = present.select("bucket", "size", "met").distinct()
+    places = present.groupBy(*cores.columns, F.floor(F.col("block") / _BLOCKS_PER_ROW))
+    places = places.agg(F.sort_array(F.collect_set("block")).alias("others"))
     return (
         placed.withColumn("slice", F.pmod(F.xxhash64("node"), n_slices))
-        .join(present, ["bucket", "slice"])
-        .select(
-            "node",
-            "block",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-        )
+        .join(cores.withColumn("slice", every_slice), ["bucket", "slice"])
+        .where((F.col("met") != F.col("core")) | (F.col("core") == _NO_CORE))
+        .join(places.withColumn("slice", every_slice), ["bucket", "slice", "met"])
+        .select("node", "core", "block", "others")
+        .distinct()
+        .withColumn("other", F.explode("others"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("other", "others")
         .distinct()
     )
 
 
-def _verify_tiles(docs: DataFrame, routes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node, root, n_near`` for each tile in which a node has links."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for tile in by_key(batches, ["low", "high"]):
-            nodes, blocks, n_rows = (tile[name].to_numpy() for name in ("node", "block", "n_rows"))
-            roots, n_near = nodes.copy(), np.zeros(len(nodes), np.int64)
-            for own, linked in similarity.links(tile["text"], (blocks < blocks[-1]).sum()):
-                n_near[own] += n_rows[linked].sum()
-                n_near[linked] += n_rows[own]
-                if (roots[linked] != roots[own]).any():
-                    joined = np.append(roots[linked], roots[own])
-                    roots[np.isin(roots, joined)] = joined.min()
-            found = n_near > 0
-            yield {"node": nodes[found], "root": roots[found], "n_near": n_near[found]}
-
+def _texts_by_tile(docs: DataFrame, nodes: DataFrame, routes: DataFrame) -> DataFrame:
+    """One text for each route, with the rows of a tile together and its lower block first."""
+    routes = routes.join(nodes.select("node", "first_id", "fingerprint", "n_rows"), "node")
     texts = docs.select(doc_id(), text_of())
-    rows, route = attach(texts, routes, first_id=doc_id(), fingerprint=_fingerprint())
-    place = ["low", "high", "block", "node"]
-    tiles = (
+    rows, route = attach(texts, lookup_table(routes), first_id=doc_id(), fingerprint=_fingerprint())
+    place = [*_TILE, "block", "node"]
+    return (
         rows.where(F.col(route).isNotNull())
-        .select("text", *[F.col(route)[name].alias(name) for name in (*place, "n_rows")])
-        .repartition("low", "high")
+        .select("text", *[F.col(route)[name].alias(name) for name in (*place, "core", "n_rows")])
+        .repartition(*_TILE)
         .dropDuplicates(place)
         .sortWithinPartitions(place)
     )
+
+
+def _cliques(
+    docs: DataFrame, nodes: DataFrame, parts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Cores in which every pair is a link. Parts with the same majority find the same one."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in by_key(batches, _TILE):
+            name, is_member = similarity.clique(part["text"])
+            yield _core_rows(part, is_member, name | 1)
+
+    return map_partitions(_texts_by_tile(docs, nodes, parts), search, _CORE)
+
+
+def _connected_to_homes(
+    docs: DataFrame, nodes: DataFrame, parts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Cores of all that the links within a part connect to the home, which visits every part."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in by_key(batches, _TILE):
+            home, (roots, _) = part["low"][0].as_py(), _link_tile(part, similarity)
+            yield _core_rows(part, roots == roots[part["node"].to_numpy() == home], ~home)
+
+    visits = parts.withColumn("node", F.col("home")).distinct()
+    return map_partitions(_texts_by_tile(docs, nodes, parts.union(visits)), search, _CORE)
+
+
+def _core_rows(part: pa.RecordBatch, is_member: np.ndarray, core: int) -> Columns:
+    members = {name: part[name].filter(is_member) for name in ("node", "n_rows")}
+    return {**members, "core": np.full(is_member.sum(), core)}
+
+
+def _with_cores(homes: DataFrame, cores: DataFrame) -> DataFrame:
+    """Give each core a home of its own, so that few of its blocks hold other nodes of the group."""
+    marked = homes.join(cores.groupBy("node").agg(F.min("core").alias("core")), "node", "left")
+    moved = marked.withColumn("home", F.coalesce("core", "home"))
+    return checkpoint(moved.fillna(_NO_CORE, "core"))
+
+
+def _link_cores(cores: DataFrame) -> DataFrame:
+    totals = {"root": (F.min, "node"), "total": (F.sum, "n_rows")}
+    linked = with_group_totals(cores, ["core"], ["node"], **totals)
+    return linked.selectExpr("node", "root", "total - n_rows AS n_near")
+
+
+def _verify_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node, root, n_near`` for each tile in which a node has links outside its core."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for tile in by_key(batches, _TILE):
+            roots, n_near = _link_tile(tile, similarity)
+            found, nodes = n_near > 0, tile["node"].to_numpy()
+            yield {"node": nodes[found], "root": roots[found], "n_near": n_near[found]}
+
     return map_partitions(tiles, verify, "node bigint, root bigint, n_near bigint")
 
 
+def _link_tile(tile: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, the lowest one that the tile connects it to, and its linked rows there."""
+    blocks, cores, n_rows = (tile[name].to_numpy() for name in ("block", "core", "n_rows"))
+    roots, n_near = tile["node"].to_numpy().copy(), np.zeros(tile.num_rows, np.int64)
+    for own, linked in similarity.links(tile["text"], (blocks < blocks[-1]).sum()):
+        if cores[own] != _NO_CORE:
+            linked = linked[cores[linked] != cores[own]]
+        n_near[own] += n_rows[linked].sum()
+        n_near[linked] += n_rows[own]
+        if (roots[linked] != roots[own]).any():
+            joined = np.append(roots[linked], roots[own])
+            roots[np.isin(roots, joined)] = joined.min()
+    return roots, n_near
+
+
 def _merge_forests(forests: DataFrame) -> DataFrame:
     """One ``node, root, n_near`` per node. A node with several roots ties their trees together."""
     lowest = F.min("root").over(Window.partitionBy("node"))
