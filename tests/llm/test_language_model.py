@@ -62,9 +62,13 @@ def test_order_matters_to_the_tree_but_not_to_its_base(spark, model):
     assert fluent.score == pytest.approx(direct)
 
 
-def test_base_equals_plain_counting_when_most_words_are_joined(spark):
+@pytest.mark.parametrize("n_hot_rows", [0, 60])
+def test_base_equals_plain_counting_when_most_words_are_joined(request, spark, n_hot_rows):
+    if n_hot_rows:
+        request.getfixturevalue("tiny_groups")
     train = [*ODD_ROWS, *[(n, prose(n, 200)) for n in range(10)]]
     given = [*train, (20, prose(20, 500)), (21, "ÉTÉ Été été ONE")]
+    given += [(100 + n, "spaces wide unseen") for n in range(n_hot_rows)]
     counts = Counter(token for _, text in train for token in tokens_of(text))
     expected = []
     for doc_id, text in given:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waytrace.primitives.groups import spread_crowded
 from waytrace.primitives.sizing import shuffle_partitions
 from waytrace.sources.outputs import save_result
 
@@ -38,6 +39,15 @@ def salt_of(spark: SparkSession, column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(shuffle_partitions(spark))).cast("int").alias("salt")
 
 
+def join_evenly(
+    rows: DataFrame, partners: DataFrame, key: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner join that deals the ``rows`` of a hot key to many tasks. They are read twice."""
+    loads = rows.groupBy(key).agg(F.count("*").alias("n_pairs"))
+    rows, partners, keys = spread_crowded(rows, partners, loads, spread_by)
+    return rows.join(partners, keys).drop(*keys[1:])
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder. Unlike a checkpoint, later reads can skip columns."""
     return save_result(rows, None, purpose)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waytrace.llm.arrays import Lists, offsets_of, value_counts
-from waytrace.llm.frames import doc_id, stored, text_of
+from waytrace.llm.frames import doc_id, join_evenly, stored, text_of
 from waytrace.llm.suffix_tree import END, SuffixTree
 from waytrace.llm.tasks import MIB, Columns, by_bytes, map_partitions, map_texts, per_worker
 from waytrace.llm.texts import word_hashes
@@ -122,9 +122,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     texts = docs.select(doc_id(), text_of())
     partly = map_texts(texts, lambda batch: _score(batch, shared()), schema)
     partly = stored(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
+    # A word that was rare in training may still be everywhere in the texts that are scored.
+    uncounted = partly.select("row", F.explode("tail").alias("key"))
     from_tail = (
-        partly.select("row", F.explode("tail").alias("key"))
-        .join(model.tail, "key")
+        join_evenly(uncounted, model.tail, "key", ["row"])
         .groupBy("row")
         .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"))
     )
