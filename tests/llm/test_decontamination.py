@@ -1,9 +1,11 @@
 """Benchmark items are found in every guise. The questions are made up for the test."""
 
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, prose_words, table
 from tests.support import assert_same, rows
+from waytrace.llm import decontamination
 from waytrace.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
 from waytrace.llm.templates import LITERAL, NAME, NUMBER, UNIT, Tokens
 
@@ -76,6 +78,34 @@ def test_leak_is_located_in_code_points_also_by_a_shuffled_join(spark, no_broadc
     assert text[leak.start : leak.end] == ORIGINAL.rstrip("?") and leak.coverage == 1
 
 
+@pytest.mark.parametrize("limits", [[], ["no_broadcasts", "tiny_groups"]])
+def test_a_stock_phrase_counts_for_a_leak_but_pairs_nothing(request, spark, monkeypatch, limits):
+    for name in limits:
+        request.getfixturevalue(name)
+    n_hits, align = [], decontamination._alignments
+
+    def record(hits):
+        n_hits.append(hits.where("doc_id >= 1000").count())
+        return align(hits)
+
+    monkeypatch.setattr(decontamination, "_alignments", record)
+    phrase = "which of the following statements is most likely true of"
+    items = [(n or None, f"{phrase} {'x' * (n + 2)} {prose(n, 19).lower()}") for n in range(40)]
+    leaky = [(None, items[0][1]), *[(n, items[7][1]) for n in range(30)]]
+    clean = [(1000 + n, phrase) for n in range(30)]
+    docs = documents(spark, [(n, embedded(text)) for n, text in leaky + clean])
+    found = find_leaks(docs, table(spark, items, "item_id bigint, text string"))
+    expected = [(None, None, 30), *[(n, 7, 30) for n in range(30)]]
+    assert_same(rows(found, "doc_id", "item_id", "matched_tokens"), expected)
+    assert n_hits == [0]
+
+
+def test_a_template_that_many_items_fill_is_no_stock_phrase(spark):
+    items = [(n, question("Ann Bob Ann Ann Bob", f"{n} 50 {n}", "km")) for n in range(12)]
+    items = table(spark, items, "item_id bigint, text string")
+    assert rows(flag_contamination(documents(spark, [(1, ORIGINAL)]), items), "n_items") == [(12,)]
+
+
 def test_only_the_leaky_rows_go(spark):
     docs = documents(spark, [*ODD_ROWS, (951, ORIGINAL), (None, ORIGINAL)])
     assert rows(drop_contaminated(docs, benchmark(spark))) == rows(documents(spark, ODD_ROWS))

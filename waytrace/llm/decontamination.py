@@ -3,6 +3,9 @@
 Items and documents become templates, and the templates' windows are joined by hash. Windows that
 lie at the same shift between item and document form an *alignment*. It counts only if its slots are
 filled consistently: one value of the item stays one value, and different names stay different.
+
+A *stock phrase*, which many items have and which is too short to prove a leak, is looked up only
+for the items that a document matches elsewhere. It never pairs all its items and documents.
 """
 
 from __future__ import annotations
@@ -16,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waytrace.llm.arrays import Lists
-from waytrace.llm.frames import attach, doc_id, text_key, text_of
+from waytrace.llm.frames import attach, doc_id, join_evenly, stored, text_key, text_of
 from waytrace.llm.tasks import MIB, Columns, by_bytes, map_partitions
 from waytrace.llm.templates import LITERAL, NAME, Tokens
 from waytrace.llm.texts import code_point_positions
-from waytrace.primitives.sizing import broadcast_if_small, lookup_table
+from waytrace.primitives.groups import with_group_totals
+from waytrace.primitives.sizing import fits_broadcast, lookup_table
 from waytrace.sources.scratch import checkpoint
 
 _DOCUMENT = ["doc_id", "text_key"]
@@ -31,6 +35,8 @@ _WINDOW = """
 # The filter of the benchmark's windows never takes more than 32 MiB.
 _MAX_FILTER_WORDS = 2**22
 _FILTER_SHIFTS = (40, 46, 52, 58)
+# From so many uses in the benchmark a window may be a stock phrase. No result depends on it.
+_STOCK_USES = 8
 
 
 @dataclass(frozen=True)
@@ -48,6 +54,9 @@ class Evidence:
     min_item_tokens: int = 5
     max_conflicts: float = 0.2
 
+    def is_enough(self, matched: Column, item_tokens: Column) -> Column:
+        return (matched >= self.min_tokens) | (matched / item_tokens >= self.min_share)
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """One row per document and leaked item of ``benchmark``, which has ``item_id`` and ``text``.
@@ -60,9 +69,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
     wanted = checkpoint(_windows(items, range(evidence.min_item_tokens, evidence.window + 1)))
     n_wanted, widths = wanted.agg(F.count("*"), F.collect_set(F.size("slot_types"))).first()
-    offered = _windows(docs, widths, _bloom_filter(wanted, n_wanted))
-    wanted = wanted.select("key", F.struct("*").alias("item"))
-    hits = offered.join(broadcast_if_small(wanted, n_wanted), "key")
+    offered = stored(_windows(docs, widths, _bloom_filter(wanted, n_wanted)), "windows")
+    hits = _hits(offered, _mark_stock(wanted, evidence), n_wanted)
 
     matched = F.size(_union("covered")).cast("bigint")
     unchanged = F.forall("fillings", lambda filling: filling["asked"] == filling["given"])
@@ -77,10 +85,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
             F.max("end").alias("end"),
             F.max(F.struct(F.size("covered"), unchanged.alias("unchanged"))).alias("longest"),
         )
-        .where(
-            (F.col("matched_tokens") >= evidence.min_tokens)
-            | (F.col("coverage") >= evidence.min_share)
-        )
+        .where(evidence.is_enough(F.col("matched_tokens"), F.col("item_tokens")))
         .withColumn("reparameterised", ~F.col("longest.unchanged"))
         .drop("item_key", "item_tokens", "longest")
     )
@@ -191,6 +196,42 @@ def _bloom_filter(windows: DataFrame, n_windows: int) -> Callable[[np.ndarray],
     return may_match
 
 
+def _mark_stock(wanted: DataFrame, evidence: Evidence) -> DataFrame:
+    """Each window as ``key`` and ``item``, its item's ``identity``, and whether it ``is_stock``."""
+    identity = F.struct(*_DOCUMENT).alias("identity")
+    windows = wanted.select("key", identity, F.struct("*").alias("item"))
+    windows = with_group_totals(windows, ["key"], ["identity"], n_uses=(F.sum, F.lit(1)))
+    is_common = F.col("n_uses") >= _STOCK_USES
+    proves_leak = evidence.is_enough(F.size(_union(_covered())), F.max("item.n_tokens"))
+    items = windows.where(is_common).groupBy("identity").agg(proves_leak.alias("proves_leak"))
+    is_stock = (is_common & ~F.col("proves_leak")).alias("is_stock")
+    marked = windows.join(items, "identity", "left")
+    return checkpoint(marked.select("key", "identity", "item", is_stock))
+
+
+def _hits(offered: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
+    """Each window of a document with the equal windows of the items that it may have leaked."""
+
+    def join(rows: DataFrame, windows: DataFrame, key: str) -> DataFrame:
+        if fits_broadcast(rows.sparkSession, n_wanted):
+            return rows.join(F.broadcast(windows), key)
+        return join_evenly(rows, windows, key, ["document"])
+
+    # Unlike its fields, a struct is equal to itself even if the id is null.
+    offered = offered.withColumn("document", F.struct(*_DOCUMENT))
+    hits, stock = join(offered, wanted.where("NOT is_stock"), "key"), wanted.where("is_stock")
+    if stock.isEmpty():
+        return hits
+    suspects = checkpoint(hits.select("document", "identity").distinct())
+    return hits.unionByName(join(suspects, stock, "identity").join(offered, ["document", "key"]))
+
+
+def _covered() -> Column:
+    """The positions of the tokens in the window ``item``."""
+    first = F.col("item.position")
+    return F.sequence(first, first + F.size("item.slot_values") - 1)
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Per alignment, the item's ``covered`` positions and its slots' distinct ``fillings``."""
     slots = F.arrays_zip(
@@ -198,15 +239,14 @@ def _alignments(hits: DataFrame) -> DataFrame:
         F.col("item.slot_values").alias("asked"),
         F.col("slot_values").alias("given"),
     )
-    first = F.col("item.position")
     return hits.groupBy(
         *_DOCUMENT,
         F.col("item.doc_id").alias("item_id"),
         F.col("item.text_key").alias("item_key"),
         F.col("item.n_tokens").alias("item_tokens"),
-        (F.col("position") - first).alias("shift"),
+        (F.col("position") - F.col("item.position")).alias("shift"),
     ).agg(
-        _union(F.sequence(first, first + F.size("slot_values") - 1)).alias("covered"),
+        _union(_covered()).alias("covered"),
         _union(F.filter(slots, lambda slot: slot["type"] != LITERAL)).alias("fillings"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
