@@ -28,6 +28,7 @@ TITLE, FIRST, SECOND = sentence("title", 5), sentence("first", 60), sentence("se
 ARTICLE = "\n".join([TITLE, FIRST, SECOND, "End."])
 PARTS = {
     "title": f"<h1>{TITLE}</h1>",
+    "subtitle": f"<h2>{TITLE}</h2>",
     "first": f"<p>{FIRST}</p>",
     "rest": f"<p>{SECOND}<p>End.</p>",
     "menu": "<ul>" + '<li><a href="/x?a>b">Some other story</a></li>' * 4 + "</ul>",
@@ -52,6 +53,21 @@ LAYOUTS = [
     "<a name=top>{menu}<div>{title}{first}{rest}",
     "<main>{title}<article>{first}{rest}</article><div>{remarks}</div></main>",
     "<article>{title}{first}{rest}</article><article>{chatter}</article>",
+    "<article>{title}{first}{rest}<section><h2>Comments (6)</h2>{remarks}</section></article>",
+    "<div>{title}{first}{rest}<h3>6 comments</h3>{remarks}</div>",
+    "<div class=post>{title}{first}{rest}<ol class=commentlist><li>{chatter}</ol></div>",
+    "<div class=cookiebar>{chatter}</div>{title}{first}{rest}<div id=sitefooter>{chatter}</div>",
+    "<article>{title}{first}<div>Advertisement</div><div class=adbox>{short}</div>{rest}</article>",
+    "<article>{title}{first}<p><span class=ad-label>{short}</span></p>{rest}</article>",
+    "<article>{title}{first}<video><p>{short}</p></video>{rest}</article>",
+    "<div class='post comments-open'>{title}{first}{rest}</div><aside>{chatter}</aside>",
+    "<div class=content-sidebar-wrap><div>{subtitle}{first}{rest}</div><aside>{menu}</aside></div>",
+    "<form id=page><header><h1>{short}</h1></header>{menu}<div>{subtitle}{first}{rest}</div></form>",
+    "<div class=post><header>{title}</header>{first}{rest}</div><aside>{chatter}</aside>",
+    "<article><header>{subtitle}</header>{first}{rest}</article>",
+    "<div id=logo><h1>{short}</h1></div><div>{subtitle}{first}{rest}</div><div>{remarks}</div>",
+    "<div itemprop=articleBody>{title}{first}{rest}</div><div>{chatter}</div>",
+    "<div class=title>{title}</div><div class=body><div>{first}{rest}</div></div>{menu}",
 ]
 
 
@@ -61,6 +77,12 @@ def test_article_is_found_in_any_layout(layout):
     assert main_text(head + layout.format(**PARTS), DEFAULT_WEIGHTS) == ARTICLE
 
 
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    layout = """<header>{title}</header><nav>{menu}</nav><form>{first}</form>
+        <div class=sidebar>{subtitle}{chatter}</div><div><h2>Comments</h2>{remarks}</div>"""
+    assert main_text(layout.format(**PARTS), DEFAULT_WEIGHTS) == ""
+
+
 def test_references_inline_markup_and_white_space():
     page = """<ARTICLE><p> Fish &amp;amp; <b>ch</b>ips\n\tcost&nbsp;&#8364;5,<!-- <p>no --> 1 < 2
         <a href=x>here</a><button>Share</button><br/>&lt;p&gt; stays<style>p {}</style></p>"""

@@ -116,16 +116,19 @@ def best_subsequence(scores: Sequence[float]) -> tuple[int, int]:
 
 def _tokens(page: Page, with_furniture: bool) -> Iterator[dict[str, int]]:
     """The tokens by kind. Position ``2 * n`` has those before block ``n``, the next those in it."""
-    after_links = False
+    after_links = after_headline = False
     for block in page.blocks:
         counts = with_furniture or not block.element.in_furniture
         is_links = counts and block.mostly_links
         tags = [tag.is_paragraph for tag in block.gap if with_furniture or not tag.in_furniture]
+        if after_headline and block.element.tag == "p" and not is_links:
+            # However a headline and its first paragraph are wrapped, they belong together.
+            tags = [True, True]
         paragraph_kind = "link_tag" if after_links or is_links else "paragraph_tag"
         yield {paragraph_kind: tags.count(True), "container_tag": tags.count(False)}
         word, tag = ("link_word", "link_tag") if is_links else ("word", "inline_tag")
         yield {word: block.n_words, tag: block.n_inline_tags} if counts else {}
-        after_links = is_links
+        after_links, after_headline = is_links, counts and block.element.tag == "h1"
 
 
 def _marked(page: Page) -> range:

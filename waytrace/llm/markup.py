@@ -21,7 +21,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Class names that only describe a page or a story, such as "has-sidebar" and "entry-header".
 _DESCRIPTIVE = re.compile(
-    r"\b(?:has|with|no|tag|category)[-_]\S+|\b(?:post|entry|article|story)[-_]+header\b"
+    r"""\b(?:has|with|no|tag|category)[-_]\S+ | \b(?:post|entry|article|story)[-_]+header\b
+    | \b(?:comments|share|sharing|ads)[-_](?:open|closed|enabled|disabled)\b
+    | \bcontent[-_]sidebar[-_]wrap\b""",
+    re.VERBOSE,
 )
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -40,16 +43,31 @@ _CLOSED_BY_SIBLING = frozenset("li dt dd td th option".split())
 
 # Elements, and parts of class names, ids and roles, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form header menu nav select svg template".split()
+    """aside audio button canvas dialog footer form header menu nav object select svg template
+    video""".split()
 )
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts alert announcement aside banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    discussion foot footer gdpr header login masthead menu menubar modal nav navbar navigation
-    newsletter notice notification overlay pager pagination popup promo rail recommended related
-    replies reply responses share sharing side sidebar signup social sponsor sponsored subscribe
-    toolbar topbar topnav trending widget""".split()
+_ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement advertising adverts".split())
+_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
+    """alert announcement aside banner branding breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer
+    gdpr header login logo masthead menu menubar modal nav navbar navigation newsletter notice
+    notification overlay pager pagination popup promo rail recommended related replies reply
+    responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar trending
+    widget""".split()
 )
+# What such names are often run together with, as in "sitefooter" and "commentlist".
+_AFFIXES = re.compile(
+    r"^(?:site|page|main|top|bottom|left|right|sub|user)"
+    r"|(?:area|bar|block|box|form|links|list|slot|unit|wrap|wrapper)$"
+)
+
+# What heads reader comments and what labels an advert, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|kommentare|commentaires|comentarios)[\d (:)]*"
+    r"|\d+ (?:responses|replies)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+_ADVERT_LABELS = frozenset("advertisement anzeige werbung publicité publicidad".split())
 
 
 @dataclass(eq=False)
@@ -100,6 +118,9 @@ class Page:
         reader.text(markup[position:])
         reader.end_block()
         page = cls(reader.blocks, reader.elements)
+        page._admit_page_form()
+        page._admit_story_headers()
+        page._claim_comments()
         page._settle_furniture()
         return page
 
@@ -113,10 +134,40 @@ class Page:
                 counts[element.parent] += counts[element]
         return counts
 
+    def _admit_page_form(self) -> None:
+        """Some sites put a form around the whole page, menus and all."""
+        if any(block.mostly_links for block in self.blocks):
+            n_words = self.words_within(self.blocks)
+            for element in self.elements:
+                if element.tag == "form" and n_words[element] == n_words[None]:
+                    element.role = None
+
+    def _admit_story_headers(self) -> None:
+        """A header with a title, in an article or beside its paragraphs, is not the site's."""
+        titled = self.words_within(self._blocks_in("h1", "h2"))
+        stories = {block.element.parent for block in self._blocks_in("p")}
+        for header in (element for element in titled if element and element.tag == "header"):
+            outer = header.parent
+            if outer.role == ARTICLE or (outer in stories and outer.tag in ("div", "section")):
+                header.role = None
+
+    def _claim_comments(self) -> None:
+        """From a heading that announces comments, the rest of its container is furniture."""
+        subheadings = self._blocks_in("h2", "h3", "h4", "h5", "h6")
+        starts = {block.element for block in subheadings if _COMMENTS_HEADING.fullmatch(block.text)}
+        ended = set()
+        for element in self.elements:
+            if element in starts or element.parent in ended:
+                ended.add(element.parent)
+                element.role = FURNITURE
+
+    def _blocks_in(self, *tags: str) -> list[Block]:
+        return [block for block in self.blocks if block.element.tag in tags]
+
     def _settle_furniture(self) -> None:
         """What wraps the main part, or the headline of an article or of most words, is none."""
         n_words = self.words_within(block for block in self.blocks if not block.mostly_links)
-        headlined = self.words_within(block for block in self.blocks if block.element.tag == "h1")
+        headlined = self.words_within(self._blocks_in("h1"))
         spared = set()
         for element in filter(headlined.get, self.elements):
             if element.role in (ARTICLE, MAIN) or element.parent in spared:
@@ -178,7 +229,8 @@ class _Reader:
 
     def end_block(self) -> None:
         block, words = self._block, "".join(self._parts).split()
-        if words:
+        is_label = len(words) == 1 and words[0].lower() in _ADVERT_LABELS
+        if words and not (is_label and block.element.tag not in _PARAGRAPH):
             block.text, block.n_words = " ".join(words), len(words)
             linked = "".join(self._linked).split()
             block.mostly_links = 4 * len("".join(linked)) > 3 * len("".join(words))
@@ -225,9 +277,12 @@ def _role(tag: str, attributes: str) -> str | None:
         return FURNITURE
     if MAIN in (tag, values.get("role")):
         return MAIN
-    if values and tag not in _INLINE:
+    if values:
         names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-        parts = _NAME_PART.findall(_DESCRIPTIVE.sub("", names))
-        if not _FURNITURE_NAMES.isdisjoint(map(str.lower, parts)):
+        parts = [part.lower() for part in _NAME_PART.findall(_DESCRIPTIVE.sub("", names))]
+        # Within running text, a name like "comment" is more likely a style.
+        telling = _ADVERT_NAMES if tag in _INLINE else _FURNITURE_NAMES
+        if any(part in telling or _AFFIXES.sub("", part) in telling for part in parts):
             return FURNITURE
-    return ARTICLE if ARTICLE in (tag, values.get("role")) else None
+    is_article = ARTICLE in (tag, values.get("role")) or values.get("itemprop") == "articleBody"
+    return ARTICLE if is_article else None
