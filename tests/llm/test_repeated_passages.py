@@ -3,9 +3,11 @@
 import random
 
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, prose_words, words_of
 from tests.support import assert_same, rows, settings
+from waytrace.llm import repeated_passages
 from waytrace.llm.repeated_passages import Chunking, remove_repeated_passages
 from waytrace.llm.texts import utf8, words
 
@@ -58,6 +60,24 @@ def test_every_passage_of_fifty_words_is_cut_from_later_documents(spark):
         assert rows(remove_repeated_passages(docs)) == found
 
 
+@pytest.mark.parametrize("ids, n_sent", [(range(60), 1), (range(59, -1, -1), 12)])
+def test_a_task_sends_a_common_passage_only_for_a_lower_id(spark, monkeypatch, ids, n_sent):
+    largest, map_partitions = [], repeated_passages.map_partitions
+
+    def record(*arguments):
+        runs = map_partitions(*arguments)
+        largest.append(max(rows(runs.groupBy("digest").count(), "count")))
+        return runs
+
+    monkeypatch.setattr(repeated_passages, "map_partitions", record)
+    text = prose("everywhere", 60)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
+        found = remove_repeated_passages(documents(spark, [(n, text) for n in ids]).coalesce(1))
+        assert rows(found.where("text != ''"), "doc_id", "text") == [(0, text)]
+    # The run that closes a text may also be one that starts at a chunk.
+    assert largest[0] <= (2 * n_sent,)
+
+
 def test_odd_rows_stay_as_they_are(spark):
     given = [*ODD_ROWS, (None, prose("first", 80))]
     found = remove_repeated_passages(documents(spark, given))

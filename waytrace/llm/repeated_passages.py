@@ -8,6 +8,7 @@ it, up to a least number of words. Equal digests then prove a long verbatim repe
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from waytrace.llm import arrays
 from waytrace.llm.arrays import Lists
 from waytrace.llm.frames import attach, doc_id, text_key, text_of
 from waytrace.llm.spans import merge_spans, replace_spans
-from waytrace.llm.tasks import MIB, Columns, map_texts
+from waytrace.llm.tasks import MIB, Columns, by_bytes, map_partitions
 from waytrace.llm.texts import Spans, hash_bytes, is_blank, utf8, words
 
 # The hash moves on by four bits a byte, so its 32 bits remember eight bytes: at most four words.
@@ -93,8 +94,12 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
 
 def _shared_runs(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """The byte ranges that several documents have, and whether each ``repeats`` an earlier one."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return _settled(_digest_runs(batch, chunking) for batch in by_bytes(batches, 4 * MIB))
+
     texts = docs.select(doc_id(), text_key(), text_of()).where(F.col("doc_id").isNotNull())
-    runs = map_texts(texts, lambda batch: _digest_runs(batch, chunking), _RUN, 4 * MIB)
+    runs = map_partitions(texts, digest, _RUN)
     equal = Window.partitionBy("digest", "check")
     first, last = F.min("doc_id").over(equal), F.max("doc_id").over(equal)
     return runs.select(
@@ -107,11 +112,7 @@ def _shared_runs(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
 
 def _digest_runs(batch: pa.RecordBatch, chunking: Chunking) -> Columns:
-    """A 96-bit digest for each run of chunks, with the repeats inside the batch already settled.
-
-    A settled repeat gives up its digest for one of its own place. So however common a passage is,
-    only one row per batch reaches the task that holds its digest.
-    """
+    """A 96-bit digest for each run of chunks, and its place."""
     texts = utf8(batch["text"])
     found = words(texts)
     rows, firsts, stops = _runs(chunking.borders(texts, found), found.offsets, chunking.run_words)
@@ -119,24 +120,36 @@ def _digest_runs(batch: pa.RecordBatch, chunking: Chunking) -> Columns:
     digests, checks = (arrays.range_hashes(hashes, firsts, stops, base) for base in arrays.MIXERS)
     starts = found.starts[firsts]
     ends = np.minimum(np.append(found.starts, len(texts.values))[stops], texts.offsets[rows + 1])
-
-    ids = batch["doc_id"].to_numpy()[rows]
-    groups = pd.Series(ids).groupby(digests, sort=False)
-    repeats = ids > groups.transform("min").to_numpy()
-    is_repeated = ids < groups.transform("max").to_numpy()
-    digests[repeats] = arrays.mix(digests[repeats] + ids[repeats].view(np.uint64))
     return {
-        "digest": digests.view(np.int64),
+        "digest": digests,
         "check": (checks >> 32).astype(np.int32),
-        "doc_id": ids,
+        "doc_id": batch["doc_id"].to_numpy()[rows],
         "text_key": batch["text_key"].take(rows),
         "start_byte": starts - texts.offsets[rows],
         "n_bytes": ends - starts,
-        "repeats": repeats,
-        "is_repeated": is_repeated,
     }
 
 
+def _settled(batches: Iterable[Columns]) -> Iterator[Columns]:
+    """Settle the repeats that a task can see. Each gives up its digest for one of its own place.
+
+    A run is remembered for as long as each further batch repeats it. So however common a passage
+    is, only the rows that lower a task's first id for it reach the task that holds its digest.
+    """
+    known_digests, known_ids = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for runs in batches:
+        own = slice(len(runs["digest"]))
+        digests = np.append(runs["digest"], known_digests)
+        ids = np.append(runs["doc_id"], known_ids)
+        groups = pd.Series(ids).groupby(digests, sort=False)
+        repeats = ids > groups.transform("min").to_numpy()
+        is_repeated = ids < groups.transform("max").to_numpy()
+        known_digests, known_ids = digests[is_repeated & ~repeats], ids[is_repeated & ~repeats]
+        digests[repeats] = arrays.mix(digests[repeats] + ids[repeats].view(np.uint64))
+        marks = {"repeats": repeats[own], "is_repeated": is_repeated[own]}
+        yield {**runs, "digest": digests[own].view(np.int64), **marks}
+
+
 def _runs(borders: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
     """Text, first word and end of the shortest long enough run from each chunk and to each end."""
     rows = np.searchsorted(offsets, borders[:-1], "right") - 1
