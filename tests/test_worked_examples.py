@@ -7,7 +7,7 @@ import pytest
 
 from tests.datasets import HEADER, LABEL_HEADER, label_line, track_line, write_tables
 from tests.support import assert_same, at, rows
-from waytrace.plans import maintenance, maps, networks, raw_files, tracks, trips
+from waytrace.plans import loading, maintenance, maps, networks, raw_files, tracks, trips
 
 # A Thursday.
 NOON = at("2008-05-01 12:00:00")
@@ -122,6 +122,21 @@ def test_companions_need_two_days_and_form_chains(expect):
     )
 
 
+def test_a_meeting_across_midnight_counts_for_the_earlier_day(expect):
+    midnight = 43200
+    times = {"a": (0, midnight + 5), "b": (0, midnight - 5), "c": (0, midnight), "d": (0, midnight)}
+    expect(
+        networks.companion_groups,
+        [("a", "a", 1), ("b", "b", 1), ("c", "c", 2), ("d", "c", 2)],
+        activities=[activity(n, user) for n, user in enumerate(times)],
+        trackpoints=[
+            point(2 * n + end, n, pair[end], latitude=float(n // 2))
+            for n, pair in enumerate(times.values())
+            for end in (0, 1)
+        ],
+    )
+
+
 def test_each_logger_fault_is_counted_once(expect):
     given = [point(1, 1, 0), point(2, 1, 10), point(3, 1, 10), point(4, 1, 5, altitude=-777)]
     given += [point(5, 1, 6, 99.0), point(6, 1, 365), point(7, 1, 385, 1.0)]
@@ -148,6 +163,143 @@ def test_ends_a_sixth_of_the_equator_apart_lie_half_a_radius_from_their_centre(e
     expect(trips.mobility_metrics, expected, activities=[activity(1)], trackpoints=given)
 
 
+def trip(number, seconds, *longitudes):
+    """Points along the equator, so many seconds apart."""
+    return [point(10 * number + n, number, n * seconds, 0.0, x) for n, x in enumerate(longitudes)]
+
+
+def test_whole_hours_are_cut_for_each_activity_and_toward_zero(expect):
+    given = [activity(1, "a", end=5400), activity(2, "a", end=5400), activity(3, None, end=-1800)]
+    expect(trips.yearly_totals, [(2008, 3, 1, 2, 2.5)], activities=given)
+
+
+def test_only_the_bridged_distance_jumps_between_activities(expect):
+    later = [point(20, 2, 50, 0.0, 4.0), point(21, 2, 60, 0.0, 6.0)]
+    expect(
+        trips.distance_by_user_mode_year,
+        [("a", "bus", 2008, 4, 6 * DEGREE_KM, 3 * DEGREE_KM)],
+        activities=[activity(1, mode="Bus"), activity(2, mode="bus"), activity(3)],
+        trackpoints=[*trip(1, 10, 0.0, 1.0), *later, *trip(3, 10, 0.0, 9.0)],
+    )
+
+
+def test_a_profile_has_the_longest_streak_and_the_first_of_tied_modes(expect):
+    outings = [(0, "walk"), (0, "Walk"), (1, "bus"), (2, "bus"), (4, None)]
+    expect(
+        trips.user_profiles,
+        [("a", 5, 4, 3, 2 * DEGREE_KM, "bus"), ("b", 0, 0, 0, 0.0, None)],
+        users=[("a", True), ("b", None)],
+        activities=[activity(n, "a", mode, day * 86400) for n, (day, mode) in enumerate(outings)],
+        trackpoints=trip(1, 10, 0.0, 1.0, 0.0),
+    )
+
+
+def test_shares_of_trips_and_of_distance_differ(expect):
+    may = NOON.date()
+    expect(
+        trips.monthly_mode_share,
+        [(may, "bus", 1, 3 * DEGREE_KM, 0.25, 0.75), (may, "walk", 3, DEGREE_KM, 0.75, 0.25)],
+        activities=[activity(n, mode=mode) for n, mode in enumerate(["bus", *["walk"] * 3])],
+        trackpoints=trip(0, 10, 0.0, 3.0) + trip(1, 10, 0.0, 1.0),
+    )
+
+
+def test_flows_have_a_direction_and_a_median_time(expect):
+    there = trip(0, 100, 0.005, 0.015) + trip(1, 300, 0.005, 0.015)
+    expect(
+        maps.origin_destination_flows,
+        [(0, 0, 1, 0, 2, 1, 200.0), (1, 0, 0, 0, 1, 1, 50.0)],
+        activities=[activity(n) for n in range(4)],
+        trackpoints=there + trip(2, 50, 0.015, 0.005) + trip(3, 0, 0.005),
+    )
+
+
+def test_tied_locations_go_to_the_western_cell(expect):
+    expect(
+        maps.frequent_locations,
+        [("a", 1, 0, 0, 3, 0.5), ("a", 2, -1, 0, 1, 1 / 6), ("a", 3, 1, 0, 1, 1 / 6)],
+        activities=[activity(n) for n in range(3)],
+        trackpoints=[p for n, x in enumerate([0.025, 0.015, -0.005]) for p in trip(n, 9, 0.005, x)],
+    )
+
+
+def test_travel_times_take_lower_medians_and_no_jumps(expect):
+    def moves(number, seconds, *longitudes):
+        return [(*fix[:2], 39.916, *fix[3:]) for fix in trip(number, seconds, *longitudes)]
+
+    given = moves(1, 30, 116.397, 116.405) + moves(2, 50, 116.397, 116.405, 116.415, 116.445)
+    expected = [(11639, 3991, 0), (11640, 3991, 30), (11641, 3991, 80)]
+    expect(networks.travel_time_map, expected, trackpoints=given)
+
+
+def test_an_activity_has_a_row_for_each_issue(expect):
+    expect(
+        maintenance.audit_activity_bounds,
+        [(2, "reversed"), (2, "start_differs"), (2, "end_differs"), (3, "no_points")],
+        activities=[activity(1, end=10), activity(2, start=10), activity(3)],
+        trackpoints=trip(1, 10, 0.0, 0.0) + trip(2, 10, 0.0, 0.0),
+    )
+
+
+def test_points_without_an_activity_are_in_the_inventory(expect):
+    expect(
+        maintenance.user_inventory,
+        [("a", 2, 2, 2, 11), (None, 0, 1, None, 70)],
+        activities=[activity(1), activity(2)],
+        trackpoints=trip(1, 10, 0.0, 0.0) + trip(7, 0, 0.0),
+    )
+
+
+SOUND = [track_line(t(0), 0.005, 0.005, 10), track_line(t(60), 0.005, 0.005, -777)]
+DELIVERED = {
+    ("001", "a.plt"): SOUND,
+    ("001", "b.plt"): [track_line(t(90), 0.005, 0.005, 40)],
+    ("001", "c.plt"): [],
+    ("001", "d.PLT"): SOUND,
+    ("999", "e.plt"): [f" {line}\r" for line in SOUND],
+}
+
+DELIVERY_RESULTS = {
+    loading.load_with_unlabeled: [
+        (1, "001", "a.plt", "walk", t(0), t(60), 2),
+        (2, "001", "b.plt", None, t(90), t(90), 1),
+    ],
+    loading.ingest_rejects: [
+        ("001", "b.plt", None, "no_label"),
+        ("001", "c.plt", None, "empty"),
+        ("001", "labels.txt", 3, "bad_label"),
+        ("999", "e.plt", None, "no_label"),
+    ],
+    raw_files.read_labels: [
+        ("001", 2, t(0), t(60), "walk", None),
+        ("001", 3, None, None, None, "bad_label"),
+    ],
+    raw_files.altitude_grid: [
+        ("001", 0, 0, 3, 10.0, 25.0, 40.0),
+        ("999", 0, 0, 2, 10.0, 10.0, 10.0),
+    ],
+    raw_files.duplicate_track_files: [
+        ("001", "a.plt", "001", "a.plt", 2),
+        ("999", "e.plt", "001", "a.plt", 2),
+    ],
+}
+
+
+@pytest.mark.parametrize("job", DELIVERY_RESULTS)
+def test_a_delivery_of_five_files(expect, job):
+    labels = [LABEL_HEADER, label_line(t(0), t(60), "Walk"), "2008/02/30 00:00:00"]
+    expect(
+        job,
+        DELIVERY_RESULTS[job],
+        label_lines=[("001", *line) for line in enumerate(labels, 1)],
+        track_lines=[
+            (*file, *line)
+            for file, lines in DELIVERED.items()
+            for line in enumerate([*HEADER, *lines], 1)
+        ],
+    )
+
+
 LABELS = [(0, 100, "Walk"), (50, 400, "bus"), (400, 500, "car"), (0, 100, "walk")]
 FILES = {"exact.plt": (0, 100), "late.plt": (300, 450), "lone.plt": (900, 910)}
 
