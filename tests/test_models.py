@@ -218,6 +218,13 @@ def test_cuts_agree_with_held_out_diaries(spark, large_sample, tmp_path):
     assert quality.cut_precision > 0.6 and quality.cut_recall > 0.5
 
 
+def test_most_diary_journeys_with_a_ride_begin_on_foot(spark, sample):
+    found = learning.journey_summary(spark, sample).toPandas()
+    assert not found.duplicated(["user_id", "source_file"]).any()
+    assert (found.n_transfers < found.n_legs).all() and found.n_transfers.max() > 0
+    assert (found.access_seconds.dropna() > 0).mean() > 0.5
+
+
 def test_legs_agree_with_held_out_labels(spark, large_sample, tmp_path):
     learning.detect_mode_changes(spark, large_sample, str(tmp_path))
     quality = metrics(spark, tmp_path)

@@ -7,6 +7,7 @@ import pytest
 
 from tests.datasets import HEADER, LABEL_HEADER, label_line, track_line, write_tables
 from tests.support import assert_same, at, rows
+from waytrace.operators.journeys import summarise_journeys
 from waytrace.plans import loading, maintenance, maps, networks, raw_files, tracks, trips
 
 # A Thursday.
@@ -250,6 +251,26 @@ def test_points_without_an_activity_are_in_the_inventory(expect):
     )
 
 
+def test_a_journey_is_named_after_the_mode_that_goes_farthest(spark):
+    commute = [("walk", 0, 60, 0.5), ("bus", 60, 100, 2.0), ("train", 110, 200, 3.0)]
+    commute += [("bus", 200, 300, 2.0), ("walk", 300, 330, 0.5)]
+    files = {"commute": commute, "stroll": [("walk", 0, 9, 1.0)], "unknown": [(None, 0, 9, 1.0)]}
+    legs = spark.createDataFrame(
+        [
+            ("a", name, mode, t(start), t(end), km)
+            for name, own in files.items()
+            for mode, start, end, km in own
+        ],
+        """user_id string, source_file string, transportation_mode string,
+        start_date_time timestamp_ntz, end_date_time timestamp_ntz, distance_km double""",
+    )
+    assert rows(summarise_journeys(legs)) == [
+        ("a", "commute", t(0), t(330), 8.0, 5, "bus", 2, 60, 30),
+        ("a", "stroll", t(0), t(9), 1.0, 1, "walk", 0, None, None),
+        ("a", "unknown", t(0), t(9), 1.0, 1, None, 0, None, None),
+    ]
+
+
 SOUND = [track_line(t(0), 0.005, 0.005, 10), track_line(t(60), 0.005, 0.005, -777)]
 DELIVERED = {
     ("001", "a.plt"): SOUND,

@@ -22,7 +22,7 @@ from waytrace.models import (
     suggestions,
     transport_mode,
 )
-from waytrace.operators import parsing
+from waytrace.operators import journeys, parsing
 from waytrace.schema import ACTIVITIES, DIARY_LABEL_LINES, DIARY_LINES, PLACES, TRACKPOINTS
 from waytrace.sources import files
 from waytrace.sources.delivery import Delivery
@@ -101,6 +101,14 @@ def detect_mode_changes(
     return legs.without_scores(found)
 
 
+def journey_summary(
+    spark: SparkSession, source: str, target: str | None = None, model_from: str | None = None
+) -> DataFrame:
+    """Give each journey of the travel diaries its main mode, transfers, and walks at both ends."""
+    found = detect_mode_changes(spark, source, target, model_from, diaries=True)
+    return journeys.summarise_journeys(found)
+
+
 def segment_users(
     spark: SparkSession, source: str, target: str | None = None, k: int = 5
 ) -> DataFrame:
