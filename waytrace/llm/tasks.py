@@ -22,6 +22,10 @@ cloudpickle.register_pickle_by_value(waytrace)
 
 MIB = 2**20
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch is held in Python and twice outside the JVM's heap, in buffers that grow by doubling.
+_DEFAULT_BATCH_BYTES = 7 * MIB
+
 Columns = Mapping[str, Any]
 T = TypeVar("T")
 
@@ -31,7 +35,12 @@ def map_partitions(
     kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: StructType | str,
 ) -> DataFrame:
-    """Give ``kernel`` the batches of a partition; it yields the columns of ``schema`` by name."""
+    """Give ``kernel`` the batches of a partition; it yields the columns of ``schema`` by name.
+
+    A session that has not chosen a size for Arrow batches is given one that suits texts.
+    """
+    if rows.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(ARROW_BATCH_BYTES, _DEFAULT_BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
