@@ -62,7 +62,7 @@ LAYOUTS = [
     "<article>{title}{first}<video><p>{short}</p></video>{rest}</article>",
     "<div class='post comments-open'>{title}{first}{rest}</div><aside>{chatter}</aside>",
     "<div class=content-sidebar-wrap><div>{subtitle}{first}{rest}</div><aside>{menu}</aside></div>",
-    "<form id=page><header><h1>{short}</h1></header>{menu}<div>{subtitle}{first}{rest}</div></form>",
+    "<form><header><h1>{short}</h1></header>{menu}<div>{subtitle}{first}{rest}</div></form>",
     "<div class=post><header>{title}</header>{first}{rest}</div><aside>{chatter}</aside>",
     "<article><header>{subtitle}</header>{first}{rest}</article>",
     "<div id=logo><h1>{short}</h1></div><div>{subtitle}{first}{rest}</div><div>{remarks}</div>",
