@@ -12,7 +12,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
 from tests.support import assert_same, rows
 from waytrace.llm import jobs
 from waytrace.llm.language_model import Growth, fit_language_model, score_documents, tokenize
-from waytrace.llm.suffix_tree import END
+from waytrace.llm.suffix_tree import END, strings_of
 
 
 def tokens_of(text):
@@ -30,35 +30,69 @@ def model(spark):
     return fit_language_model(documents(spark, [(n, planted(n)) for n in range(300)]))
 
 
-def symbols_of(model, text):
-    head = model.head
-    return head.symbols[head.tokens.get_indexer(tokenize(pa.array([text])).values)]
+def keys_of(text):
+    return tokenize(pa.array([text])).values
 
 
-def test_memory_is_as_long_as_it_needs_to_be(model):
-    tree = model.head.tree
-    assert tree.probabilities(symbols_of(model, "a red then stop"))[3] > 0.98
-    assert tree.probabilities(symbols_of(model, "a red then go"))[3] < 0.02
-    assert 0.47 < tree.probabilities(symbols_of(model, "unseen then go"))[2] < 0.53
-    assert [level.retained.sum() for level in tree.levels[2:]] == [2, 0]
+@pytest.fixture(scope="module")
+def levels(model):
+    return [{row.key: row for row in level.collect()} for level in model.tree.levels]
+
+
+def probabilities(levels, tokens):
+    """Each token's probability by the longest context. An unknown word counts as seen never."""
+    end = levels[0][END]
+    found = np.full(len(tokens), end.probability / (end["count"] + 1))
+    strings = strings_of(tokens, len(levels) - 1)
+    for depth, (level, (keys, exists)) in enumerate(zip(levels, strings)):
+        back_off = {row.context: row.back_off for row in level.values() if depth}
+        for at in np.flatnonzero(exists):
+            backed_off = found[at] * back_off.get(strings[depth - 1][0][at - 1], 1)
+            found[at] = level[keys[at]].probability if keys[at] in level else backed_off
+    return found
+
+
+def test_memory_is_as_long_as_it_needs_to_be(levels):
+    assert probabilities(levels, keys_of("a red then stop"))[3] > 0.98
+    assert probabilities(levels, keys_of("a red then go"))[3] < 0.02
+    assert 0.47 < probabilities(levels, keys_of("unseen then go"))[2] < 0.53
+    retained = [{row.context for row in level.values() if row.retained} for level in levels[2:]]
+    assert list(map(len, retained)) == [2, 0]
 
 
 @pytest.mark.parametrize("history", ["", "a", "red then", "b green then", "go unseen", "then then"])
-def test_next_symbols_add_up_to_one(model, history):
-    tree, before = model.head.tree, symbols_of(model, history)[:-1]
-    total = sum(
-        tree.probabilities(np.array([*before, symbol, END]))[-2] for symbol in range(tree.n_symbols)
-    )
+def test_next_symbols_add_up_to_one(levels, history):
+    before, tokens = keys_of(history)[:-1], [*levels[0], keys_of("unseen")[0]]
+    total = sum(probabilities(levels, np.array([*before, token, END]))[-2] for token in tokens)
     assert total == pytest.approx(1)
 
 
-def test_order_matters_to_the_tree_but_not_to_its_base(spark, model):
+def test_five_occurrences_are_enough_among_millions_of_tokens(spark):
+    train = [(n, "la " * 30_000) for n in range(100)] + [(None, "la seldom seen la")] * 5
+    fitted = fit_language_model(documents(spark, train), Growth(max_depth=1))
+    given = [(1, "la seldom seen la"), (2, "la seldom seldom la")]
+    usual, unusual = sorted(score_documents(documents(spark, given), fitted).collect())
+    assert usual.base_score == pytest.approx(unusual.base_score)
+    assert usual.score > unusual.score + 3
+
+
+def test_joined_strings_score_as_the_whole_tree_does(spark, levels, tiny_groups, no_broadcasts):
+    train = documents(spark, [(n, planted(n)) for n in range(300)])
+    fitted = fit_language_model(train, Growth(head_words=4))
+    assert len(fitted.head.keys) <= 8 and not fitted.tail.where("NOT is_word").isEmpty()
+    texts = ["", "red", "go unseen then go", *map(planted, range(295, 305))]
+    found = sorted(score_documents(documents(spark, list(enumerate(texts))), fitted).collect())
+    direct = [np.log10(probabilities(levels, keys_of(text))).sum() for text in texts]
+    assert [row.score for row in found] == pytest.approx(direct)
+
+
+def test_order_matters_to_the_tree_but_not_to_its_base(spark, model, levels):
     text = planted("new")
     given = [(1, text), (2, " ".join(reversed(text.split())))]
     fluent, reverse = sorted(score_documents(documents(spark, given), model).collect())
     assert fluent.base_score == pytest.approx(reverse.base_score)
     assert fluent.score > fluent.base_score > reverse.score
-    direct = np.log10(model.head.tree.probabilities(symbols_of(model, text))).sum()
+    direct = np.log10(probabilities(levels, keys_of(text))).sum()
     assert fluent.score == pytest.approx(direct)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waytrace.llm.arrays import Lists
+from waytrace.llm.bloom import bloom_filter
 from waytrace.llm.frames import attach, doc_id, join_evenly, stored, text_key, text_of
 from waytrace.llm.tasks import MIB, Columns, by_bytes, map_partitions
 from waytrace.llm.templates import LITERAL, NAME, Tokens
@@ -32,9 +33,6 @@ _WINDOW = """
     doc_id bigint, text_key int, n_tokens bigint, key bigint, position bigint,
     start bigint, end bigint, slot_types array<tinyint>, slot_values array<bigint>
 """
-# The filter of the benchmark's windows never takes more than 32 MiB.
-_MAX_FILTER_WORDS = 2**22
-_FILTER_SHIFTS = (40, 46, 52, 58)
 # From so many uses in the benchmark a window may be a stock phrase. No result depends on it.
 _STOCK_USES = 8
 
@@ -69,7 +67,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
     wanted = checkpoint(_windows(items, range(evidence.min_item_tokens, evidence.window + 1)))
     n_wanted, widths = wanted.agg(F.count("*"), F.collect_set(F.size("slot_types"))).first()
-    offered = stored(_windows(docs, widths, _bloom_filter(wanted, n_wanted)), "windows")
+    offered = stored(_windows(docs, widths, bloom_filter(wanted, n_wanted)), "windows")
     hits = _hits(offered, _mark_stock(wanted, evidence), n_wanted)
 
     matched = F.size(_union("covered")).cast("bigint")
@@ -174,28 +172,6 @@ def _window_rows(
     }
 
 
-def _bloom_filter(windows: DataFrame, n_windows: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A test that all keys of ``windows`` pass, and few others, so that few rows reach the join."""
-    n_words = min(2 ** (8 * n_windows).bit_length(), _MAX_FILTER_WORDS)
-    bits = " | ".join(f"shiftleft(1L, int(key >> {shift} & 63))" for shift in _FILTER_SHIFTS)
-    word = F.col("key").bitwiseAND(n_words - 1).alias("word")
-    filled = windows.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    words = np.zeros(n_words, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    shared = windows.sparkSession.sparkContext.broadcast(words)
-
-    def may_match(keys: np.ndarray) -> np.ndarray:
-        keys = keys.view(np.int64)
-        found = shared.value[keys & (n_words - 1)]
-        passes = found != 0
-        at = np.flatnonzero(passes)
-        tests = [found[at] >> (keys[at] >> shift & 63) & 1 for shift in _FILTER_SHIFTS]
-        passes[at] = np.all(tests, axis=0)
-        return passes
-
-    return may_match
-
-
 def _mark_stock(wanted: DataFrame, evidence: Evidence) -> DataFrame:
     """Each window as ``key`` and ``item``, its item's ``identity``, and whether it ``is_stock``."""
     identity = F.struct(*_DOCUMENT).alias("identity")

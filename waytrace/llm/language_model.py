@@ -3,16 +3,15 @@
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
 They are known by 64-bit hashes. All of them are counted, in a table that stays distributed.
 
-The tree grows by one level for each pass over the corpus, from the strings that make up at least a
-set share of the tokens, which bounds its size whatever the corpus. A word below that share is
-predicted in two steps: the tree expects *some rare word*, and the word's own count says which.
+The tree grows by one level for each pass over the corpus, and stays distributed too. Tasks are
+given its commonest words and strings, and the others are joined to the texts that have them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,14 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waytrace.llm.arrays import Lists, offsets_of, value_counts
+from waytrace.llm.arrays import Lists, offsets_of
+from waytrace.llm.bloom import bloom_filter
 from waytrace.llm.frames import doc_id, join_evenly, stored, text_of
-from waytrace.llm.suffix_tree import END, SuffixTree
+from waytrace.llm.suffix_tree import END, SuffixTree, string_keys, strings_of
 from waytrace.llm.tasks import MIB, Columns, by_bytes, map_partitions, map_texts, per_worker
 from waytrace.llm.texts import word_hashes
 
-_END_TOKEN = 0
-_RARE = 1
 _KEYS_PER_TALLY = 4_000_000
 
 
@@ -36,13 +34,12 @@ _KEYS_PER_TALLY = 4_000_000
 class Growth:
     """How the tree is grown; ``SuffixTree.grow`` explains ``prior`` and ``penalty``.
 
-    A string needs ``min_share`` of the tokens and ``min_count`` occurrences, so no level has more
-    than ``1 / min_share`` strings. Besides the tree's words, up to ``head_words`` of the commonest
-    are broadcast with their counts, and the others joined; results do not depend on that number.
+    A string needs ``min_count`` occurrences, whatever the size of the corpus. Up to ``head_words``
+    of the commonest words and as many longer strings are broadcast, and the others joined; results
+    do not depend on that number.
     """
 
     max_depth: int = 3
-    min_share: float = 2e-6
     min_count: int = 5
     prior: float = 50.0
     penalty: float = 1.0
@@ -51,24 +48,22 @@ class Growth:
 
 @dataclass(frozen=True)
 class Head:
-    """What tasks know of a model: the tree, and the commonest tokens' counts and symbols.
+    """What tasks know of a model: the counts and gains of its commonest terms.
 
-    The arrays have one more entry, for all other tokens.
+    The arrays have one more entry, a zero, for all other keys.
     """
 
-    tokens: pd.Index
+    keys: pd.Index
     counts: np.ndarray
-    symbols: np.ndarray
-    tree: SuffixTree
-
-    def candidates(self, column: pa.Array) -> np.ndarray:
-        return self.tree.candidates(self.symbols[self.tokens.get_indexer(tokenize(column).values)])
+    gains: np.ndarray
+    depth: int
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``tail`` has ``key, count`` for the training tokens that are not in the ``head``."""
+    """``tail`` has the terms of the ``tree`` that are not in the ``head``."""
 
+    tree: SuffixTree
     head: Head
     tail: DataFrame
     n_tokens: int
@@ -77,33 +72,23 @@ class LanguageModel:
 
 def tokenize(column: pa.Array) -> Lists:
     words = word_hashes(pc.ascii_lower(column))
-    tokens = np.insert(words.values.view(np.int64), words.offsets[1:], _END_TOKEN)
+    tokens = np.insert(words.values.view(np.int64), words.offsets[1:], END)
     return Lists(tokens, offsets_of(words.lengths + 1))
 
 
 def fit_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
     """Learn from the ``text`` of all rows. A null one is empty; repeated rows count each time."""
-    spark, texts = docs.sparkSession, docs.select(text_of())
-    vocabulary = stored(_count(texts, lambda column: tokenize(column).values), "vocabulary")
-    octaves = vocabulary.groupBy(F.length(F.bin("count")).alias("bits"))
-    octaves = octaves.agg(F.count("*").alias("distinct"), F.sum("count").alias("tokens")).collect()
-    n_distinct, n_tokens = (sum(row[name] for row in octaves) for name in ("distinct", "tokens"))
-
-    def fits_head(bits: int) -> bool:
-        return sum(row["distinct"] for row in octaves if row["bits"] > bits) <= growth.head_words
-
-    frequent = max(growth.min_count, math.ceil(growth.min_share * n_tokens))
-    common = min(frequent, 2 ** next(filter(fits_head, range(64))))
-    in_head = (F.col("count") >= common) | (F.col("key") == _END_TOKEN)
-    head = _head(*_fetch(vocabulary.where(in_head)), frequent, n_tokens, n_distinct)
+    texts = docs.select(text_of())
+    vocabulary = _count(texts, ["key"], lambda column: [tokenize(column).values])
+    vocabulary = stored(vocabulary, "vocabulary")
+    n_distinct, n_tokens = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    tree = SuffixTree.root(vocabulary, n_tokens, n_distinct)
     for _ in range(growth.max_depth):
-        shared = per_worker(spark, lambda head=head: head)
-        strings = _count(texts, lambda column, shared=shared: shared().candidates(column))
-        keys, counts = _fetch(strings.where(F.col("count") >= frequent))
-        if not len(keys):
+        strings = _next_strings(texts, tree, growth.min_count)
+        if strings.isEmpty():
             break
-        head = replace(head, tree=head.tree.grow(keys, counts, growth.prior, growth.penalty))
-    return LanguageModel(head, vocabulary.where(~in_head), n_tokens, n_distinct)
+        tree = tree.grow(strings, growth.prior, growth.penalty)
+    return LanguageModel(tree, *_head_and_tail(tree, growth.head_words), n_tokens, n_distinct)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -114,82 +99,122 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is its end token. A model of no rows scores 0. Every row is scored by itself, also under a null
     or repeated id, and other columns are ignored.
     """
-    head = model.head
+    head, strings = model.head, model.tail.where("NOT is_word")
     shared = per_worker(docs.sparkSession, lambda: head)
+    may_join = bloom_filter(strings, strings.count())
     schema = """
-        doc_id bigint, n_tokens bigint, log_counts double, context_gain double, tail array<bigint>
+        doc_id bigint, n_tokens bigint, n_head bigint, log_counts double, context_gain double,
+        tail array<bigint>
     """
     texts = docs.select(doc_id(), text_of())
-    partly = map_texts(texts, lambda batch: _score(batch, shared()), schema)
+    partly = map_texts(texts, lambda batch: _score(batch, shared(), may_join), schema)
     partly = stored(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
-    # A word that was rare in training may still be everywhere in the texts that are scored.
+    # A term that was rare in training may still be everywhere in the texts that are scored.
     uncounted = partly.select("row", F.explode("tail").alias("key"))
     from_tail = (
         join_evenly(uncounted, model.tail, "key", ["row"])
         .groupBy("row")
-        .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"))
+        .agg(
+            F.count_if("is_word").alias("n_found"),
+            F.sum(F.when(F.col("is_word"), F.log10(F.col("count") + 1))).alias("more_logs"),
+            F.sum("gain").alias("more_gain"),
+        )
     )
     log_total = math.log10(model.n_tokens + model.n_distinct + 1)
     base = F.col("log_counts") + F.zeroifnull("more_logs") - F.col("n_tokens") * log_total
-    return (
-        partly.withColumn("n_head", F.col("n_tokens") - F.size("tail"))
-        .join(from_tail, "row", "left")
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_head") + F.zeroifnull("n_found")).alias("n_known"),
-            base.alias("base_score"),
-            (base + F.col("context_gain")).alias("score"),
-        )
+    return partly.join(from_tail, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_head") + F.zeroifnull("n_found")).alias("n_known"),
+        base.alias("base_score"),
+        (base + F.col("context_gain") + F.zeroifnull("more_gain")).alias("score"),
     )
 
 
-def _score(batch: pa.RecordBatch, head: Head) -> Columns:
+def _score(
+    batch: pa.RecordBatch, head: Head, may_join: Callable[[np.ndarray], np.ndarray]
+) -> Columns:
     tokens = tokenize(batch["text"])
-    entries = head.tokens.get_indexer(tokens.values)
-    symbols, in_tail = head.symbols[entries], entries < 0
-    gains = head.tree.probabilities(symbols) / head.tree.levels[0].probabilities[symbols]
+    words = head.keys.get_indexer(tokens.values)
+    levels = strings_of(tokens.values, head.depth)
+    gains, in_tail = head.gains[words], [words < 0]
+    for keys, exists in levels[1:]:
+        entries = head.keys.get_indexer(keys)
+        gains += head.gains[entries] * exists
+        in_tail.append(exists & (entries < 0) & may_join(keys))
+    in_tail = np.column_stack(in_tail)
+    tail = np.column_stack([keys for keys, _ in levels])[in_tail]
     return {
         "doc_id": batch["doc_id"],
         "n_tokens": tokens.lengths,
-        "log_counts": Lists(np.log10(head.counts[entries] + 1), tokens.offsets).sums(),
-        "context_gain": Lists(np.log10(gains), tokens.offsets).sums(),
-        "tail": Lists(tokens.values[in_tail], offsets_of(in_tail)[tokens.offsets]).to_arrow(),
+        "n_head": Lists(words >= 0, tokens.offsets).sums(),
+        "log_counts": Lists(np.log10(head.counts[words] + 1), tokens.offsets).sums(),
+        "context_gain": Lists(gains, tokens.offsets).sums(),
+        "tail": Lists(tail, offsets_of(in_tail.sum(axis=1))[tokens.offsets]).to_arrow(),
     }
 
 
-def _count(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """``key, count`` over all texts. Tasks add up millions of keys before any becomes a row."""
+def _next_strings(texts: DataFrame, tree: SuffixTree, min_count: int) -> DataFrame:
+    """``key, context, suffix, count`` of all strings of the next level seen ``min_count`` times.
+
+    Both parts of such a string are seen as often, so a filter of those spares counting most others.
+    """
+    depth, is_frequent = len(tree.levels), F.col("count") >= min_count
+    parts = tree.levels[-1].where(is_frequent)
+    may_be_part = bloom_filter(parts, parts.count())
+
+    def candidates(column: pa.Array) -> list[np.ndarray]:
+        *_, (keys, _), (_, exists) = strings_of(tokenize(column).values, depth)
+        passes = may_be_part(keys)
+        at = np.flatnonzero(exists & passes & np.roll(passes, 1))
+        return [keys[at - 1], keys[at]]
+
+    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            columns = {name: batch[name].to_numpy() for name in batch.schema.names}
+            yield {"key": string_keys(columns["context"], columns["suffix"]), **columns}
+
+    strings = _count(texts, ["context", "suffix"], candidates).where(is_frequent)
+    schema = "key bigint, context bigint, suffix bigint, count bigint"
+    return stored(map_partitions(strings, with_keys, schema), "counts")
+
+
+def _count(
+    texts: DataFrame, names: list[str], keys_of: Callable[[pa.Array], list[np.ndarray]]
+) -> DataFrame:
+    """The keys ``names`` and their ``count``. Tasks add up millions before any becomes a row."""
+
+    def counted(held: list[pa.Table]) -> Columns:
+        groups = pa.concat_tables(held).group_by(names, use_threads=False)
+        table = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
+        return {name: table[name].combine_chunks() for name in table.column_names}
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         held = []
         for batch in by_bytes(batches, MIB):
-            if sum(map(len, held)) >= _KEYS_PER_TALLY:
-                yield dict(zip(["key", "count"], value_counts(np.concatenate(held))))
+            if sum(map(len, held)) * len(names) >= _KEYS_PER_TALLY:
+                yield counted(held)
                 held = []
-            held.append(keys_of(batch["text"]))
+            held.append(pa.table(keys_of(batch["text"]), names))
         if held:
-            yield dict(zip(["key", "count"], value_counts(np.concatenate(held))))
-
-    tallies = map_partitions(texts, tally, "key bigint, count bigint")
-    return tallies.groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def _fetch(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts of a table of bounded size, in the order of the keys."""
-    table = counts.toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["count"].to_numpy()
-
-
-def _head(
-    tokens: np.ndarray, counts: np.ndarray, frequent: int, n_tokens: int, n_distinct: int
-) -> Head:
-    has_symbol = (counts >= frequent) & (tokens != _END_TOKEN)
-    symbols = np.where(has_symbol, _RARE + np.cumsum(has_symbol), _RARE)
-    symbols[tokens == _END_TOKEN] = END
-    totals = np.concatenate([[counts[tokens == _END_TOKEN].sum(), 0], counts[has_symbol]])
-    totals[_RARE] = n_tokens - totals.sum()
-    smoothed = totals + 1
-    smoothed[_RARE] += n_distinct + 1 - len(totals)
-    root = SuffixTree.root(totals, np.maximum(smoothed, 1) / (n_tokens + n_distinct + 1))
-    return Head(pd.Index(tokens), np.append(counts, 0), np.append(symbols, _RARE), root)
+            yield counted(held)
+
+    schema = ", ".join(f"{name} bigint" for name in [*names, "count"])
+    return map_partitions(texts, tally, schema).groupBy(names).agg(F.sum("count").alias("count"))
+
+
+def _head_and_tail(tree: SuffixTree, size: int) -> tuple[Head, DataFrame]:
+    terms, bits = stored(tree.terms(), "terms"), F.length(F.bin("count"))
+    octaves = terms.groupBy("is_word", bits).count().collect()
+
+    def tail_bits(is_word: bool) -> int:
+        def fits(most: int) -> bool:
+            return sum(n for kind, used, n in octaves if kind == is_word and used > most) <= size
+
+        return next(filter(fits, range(64)))
+
+    in_head = bits > F.when(F.col("is_word"), tail_bits(True)).otherwise(tail_bits(False))
+    table = terms.where(in_head).toArrow()
+    counts, gains = (np.append(table[name].to_numpy(), 0) for name in ("count", "gain"))
+    head = Head(pd.Index(table["key"].to_numpy()), counts, gains, len(tree.levels) - 1)
+    return head, terms.where(~in_head)

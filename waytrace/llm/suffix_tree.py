@@ -1,16 +1,24 @@
 """A probabilistic suffix tree: a Markov model whose memory is as long as the data can justify.
 
-The tree is stored by depth. A *string* of one level is a context followed by a symbol, and is in
-turn a context of the next level. All are known by their index in their level.
+The tree is one table for each depth. A *string* of one level is a context followed by a token, and
+is in turn a context of the next level. Its *suffix* is the string without its oldest token. All
+are known by 64-bit hashes.
+
+A level has ``key, count, frequency, probability`` for each string. The last two are what its
+context predicts for its last token, before and after smoothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from waytrace.llm.arrays import GOLDEN, mix
+from waytrace.llm.frames import join_evenly, stored
 
 # Ends every text, and is the context of the first token of a text.
 END = 0
@@ -18,103 +26,93 @@ END = 0
 _TINY = 1e-12
 
 
-@dataclass(frozen=True)
-class Level:
-    """The frequent strings of one length, with what their contexts predict.
+def string_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    return mix((contexts.view(np.uint64) + 1) * GOLDEN + suffixes.view(np.uint64)).view(np.int64)
 
-    ``suffixes`` are the strings without their oldest symbol, and ``frequencies`` the probabilities
-    before smoothing. ``back_off`` scales, for each context, the probabilities that its suffix gives
-    to the symbols that are not listed after it. A context that is not ``retained`` predicts exactly
-    what its suffix does.
-    """
 
-    keys: pd.Index
-    counts: np.ndarray
-    suffixes: np.ndarray
-    frequencies: np.ndarray
-    probabilities: np.ndarray
-    retained: np.ndarray
-    back_off: np.ndarray
+def strings_of(tokens: np.ndarray, max_depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """By depth, the key of the string up to each token of whole texts, and whether there is one."""
+    levels = [(tokens, np.ones(len(tokens), bool))]
+    for depth in range(max_depth):
+        keys, exists = levels[-1]
+        exists = np.roll(exists & (tokens != END), 1) if depth else exists
+        levels.append((string_keys(np.roll(keys, 1), keys), exists))
+    return levels
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``levels[d]`` holds the contexts of ``d`` symbols."""
+    """``levels[d]`` holds the strings whose contexts have ``d`` tokens.
 
-    levels: tuple[Level, ...]
+    Below the root, each also has its ``context``, whether that is ``retained``, and its
+    ``back_off``, which scales what the context's suffix gives to the tokens not listed after it.
+    A context that is not retained predicts exactly what its suffix does.
+    """
+
+    levels: tuple[DataFrame, ...]
+    n_tokens: int
 
     @classmethod
-    def root(cls, counts: np.ndarray, probabilities: np.ndarray) -> SuffixTree:
-        """The tree without memory, over symbols numbered from 0."""
-        keys, suffixes = pd.Index(np.arange(len(counts))), np.zeros(len(counts), np.int64)
-        frequencies, always = counts / max(counts.sum(), 1), np.ones(1, bool)
-        return cls((Level(keys, counts, suffixes, frequencies, probabilities, always, np.ones(1)),))
-
-    @property
-    def n_symbols(self) -> int:
-        return len(self.levels[0].keys)
-
-    def candidates(self, symbols: np.ndarray) -> np.ndarray:
-        """The keys of the next level's strings in whole texts whose two parts are both frequent."""
-        *_, (_, strings) = self._walk(symbols)
-        return self._keys(self._contexts(strings, symbols, len(self.levels)), strings, symbols)[1]
-
-    def grow(
-        self, keys: np.ndarray, counts: np.ndarray, prior: float, penalty: float
-    ) -> SuffixTree:
-        """Add a level, given the frequent ``candidates`` and their counts.
+    def root(cls, vocabulary: DataFrame, n_tokens: int, n_distinct: int) -> SuffixTree:
+        """The tree without memory, from ``key, count`` of all tokens."""
+        shares = {
+            "frequency": F.col("count") / max(n_tokens, 1),
+            "probability": (F.col("count") + 1) / (n_tokens + n_distinct + 1),
+        }
+        return cls((vocabulary.withColumns(shares),), n_tokens)
+
+    def grow(self, strings: DataFrame, prior: float, penalty: float) -> SuffixTree:
+        """Add a level, given ``key, context, suffix, count`` of its strings.
 
         A context is retained if its count times the Kullback-Leibler divergence of its successors
         from its suffix's prediction exceeds ``penalty`` times the Bayesian information criterion's
         price of its parameters. Its counts are then smoothed with ``prior`` draws from the suffix.
         """
-        shorter = self.levels[-1]
-        contexts, symbols = np.divmod(keys, self.n_symbols)
-        suffixes = shorter.keys.get_indexer(shorter.suffixes[contexts] * self.n_symbols + symbols)
-        totals = np.maximum(shorter.counts, 1)
-
-        def rest(shares: np.ndarray) -> np.ndarray:
-            """What each context leaves for the symbols that are not listed after it."""
-            return np.maximum(1 - np.bincount(contexts, shares, len(totals)), _TINY)
-
-        seen, expected = counts / totals[contexts], shorter.frequencies[suffixes]
-        divergence = rest(seen) * np.log(rest(seen) / rest(expected))
-        divergence += np.bincount(contexts, seen * np.log(seen / expected), len(totals))
-        n_successors = np.bincount(contexts, minlength=len(totals))
-        price = n_successors * np.log(self.levels[0].counts.sum()) / 2
-        retained = totals * divergence > penalty * price
-
-        inherited = shorter.probabilities[suffixes]
-        smoothed = (counts + prior * inherited) / (totals[contexts] + prior)
-        own = np.where(retained[contexts], [seen, smoothed], [expected, inherited])
-        back_off = rest(own[1]) / rest(inherited)
-        level = Level(pd.Index(keys), counts, suffixes, *own, retained, back_off)
-        return SuffixTree((*self.levels, level))
-
-    def probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """The probability of each symbol of whole texts, by the longest retained context."""
-        found = np.ones(len(symbols))
-        for level, (contexts, strings) in zip(self.levels, self._walk(symbols)):
-            known, listed = np.flatnonzero(contexts >= 0), np.flatnonzero(strings >= 0)
-            found[known] *= level.back_off[contexts[known]]
-            found[listed] = level.probabilities[strings[listed]]
-        return found
-
-    def _walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each level, the context before and the string up to every symbol; -1 if unknown."""
-        strings = symbols
-        yield np.zeros_like(symbols), strings
+        count, total, expected, inherited = map(F.col, ["count", "total", "expected", "inherited"])
+        # No part of a string is rarer than the string.
+        shorter = self.levels[-1].where(count >= strings.agg(F.min(count)).first()[0])
+        suffixes = shorter.selectExpr("key suffix", "frequency expected", "probability inherited")
+        strings = stored(join_evenly(strings, suffixes, "suffix", ["key"]), "strings")
+        contexts = strings.groupBy("context").agg(
+            F.count("*").alias("n_successors"),
+            F.sum(count * F.log(count / expected)).alias("log_ratios"),
+            *[F.sum(name).alias(name) for name in ("count", "expected", "inherited")],
+        )
+        contexts = contexts.join(shorter.selectExpr("key context", "count total"), "context")
+
+        def rest(share: Column) -> Column:
+            """What a context leaves for the tokens that are not listed after it."""
+            return F.greatest(1 - share, F.lit(_TINY))
+
+        seen, smoothed = count / total, (count + prior * inherited) / (total + prior)
+        divergence = F.col("log_ratios") / total - seen * F.log(total)
+        divergence += rest(seen) * F.log(rest(seen) / rest(expected))
+        price = F.col("n_successors") * math.log(self.n_tokens) / 2
+        passes = total * divergence > penalty * price
+        back_off = F.when(passes, rest(smoothed) / rest(inherited)).otherwise(1.0).alias("back_off")
+        contexts = contexts.select("context", "total", passes.alias("retained"), back_off)
+
+        retained = F.col("retained")
+        level = join_evenly(strings, contexts, "context", ["key"]).select(
+            *["key", "count", "context", "total", "retained", "back_off", "inherited"],
+            F.when(retained, seen).otherwise(expected).alias("frequency"),
+            F.when(retained, smoothed).otherwise(inherited).alias("probability"),
+        )
+        return SuffixTree((*self.levels, stored(level, "level")), self.n_tokens)
+
+    def terms(self) -> DataFrame:
+        """``key, is_word, count, gain`` of all tokens and of the strings that change a score.
+
+        A text's log10 probability is that under the root plus the ``gain`` of every string in it.
+        A retained context adds its back-off, and a string listed after it takes that back.
+        """
+        terms = self.levels[0].selectExpr("key", "true is_word", "count", "0d gain")
         for depth, level in enumerate(self.levels[1:], 1):
-            contexts = self._contexts(strings, symbols, depth)
-            at, keys = self._keys(contexts, strings, symbols)
-            strings = np.full(len(symbols), -1)
-            strings[at] = level.keys.get_indexer(keys)
-            yield contexts, strings
-
-    @staticmethod
-    def _contexts(strings: np.ndarray, symbols: np.ndarray, depth: int) -> np.ndarray:
-        return np.roll(strings if depth == 1 else np.where(symbols == END, -1, strings), 1)
-
-    def _keys(self, contexts: np.ndarray, suffixes: np.ndarray, symbols: np.ndarray):
-        at = np.flatnonzero((contexts >= 0) & (suffixes >= 0))
-        return at, contexts[at] * self.n_symbols + symbols[at]
+            used = level.where("retained")
+            gain = F.log10(F.col("probability") / F.col("inherited") / F.col("back_off"))
+            contexts = used.select("context", "total", F.log10("back_off").alias("gain")).distinct()
+            terms = terms.union(used.select("key", F.lit(False), "count", gain))
+            terms = terms.union(contexts.select("context", F.lit(depth == 1), "total", "gain"))
+        return terms.groupBy("key", "is_word").agg(
+            F.max("count").alias("count"), F.sum("gain").alias("gain")
+        )
