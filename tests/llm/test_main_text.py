@@ -68,6 +68,10 @@ LAYOUTS = [
     "<div id=logo><h1>{short}</h1></div><div>{subtitle}{first}{rest}</div><div>{remarks}</div>",
     "<div itemprop=articleBody>{title}{first}{rest}</div><div>{chatter}</div>",
     "<div class=title>{title}</div><div class=body><div>{first}{rest}</div></div>{menu}",
+    "<main>{title}{first}{rest}</main><div><article>{short}</article></div>",
+    "<article>{short}</article><div>{title}{first}{rest}</div>",
+    "<main>{title}{first}<article>{rest}</article></main>",
+    "<main>{title}<article>{first}</article>{rest}<div>{remarks}</div></main>",
 ]
 
 
@@ -77,6 +81,23 @@ def test_article_is_found_in_any_layout(layout):
     assert main_text(head + layout.format(**PARTS), DEFAULT_WEIGHTS) == ARTICLE
 
 
+def test_a_lone_teaser_does_not_displace_the_text_around_it():
+    page = "<main>{title}{first}{rest}<article>{short}</article></main>".format(**PARTS)
+    assert main_text(page, DEFAULT_WEIGHTS) == ARTICLE
+
+
+def test_weights_decide_within_a_mark():
+    page = "<article>{title}{first}{rest}<div>{short}</div></article>".format(**PARTS)
+    assert main_text(page, DEFAULT_WEIGHTS) == ARTICLE
+    assert main_text(page, {**DEFAULT_WEIGHTS, "container_tag": -1}) == f"{ARTICLE}\nBuy it now"
+
+
+def test_labels_teach_that_a_site_goes_on_after_its_mark(spark):
+    page = "{menu}<article>{title}{first}</article><div>{rest}</div>{menu}".format(**PARTS)
+    weights = fit_weights(table(spark, [(n, None, page, ARTICLE) for n in range(20)], PAGE), "text")
+    assert main_text(page, DEFAULT_WEIGHTS) != ARTICLE == main_text(page, weights)
+
+
 def test_a_page_of_nothing_but_furniture_has_no_text():
     layout = """<header>{title}</header><nav>{menu}</nav><form>{first}</form>
         <div class=sidebar>{subtitle}{chatter}</div><div><h2>Comments</h2>{remarks}</div>"""

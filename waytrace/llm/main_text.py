@@ -5,8 +5,8 @@ weights are the log-odds of each kind of token inside and outside the main text
 
 What a page says about itself adjusts the scores before the scan. Recognised furniture, such as a
 menu or an advert, scores nothing and is left out even in the middle of the region. Where a page
-marks its article, words outside the mark earn nothing and tags inside it cost next to nothing.
-Where it does not, words outside the headline's container earn less.
+marks its article, words outside the mark and apart from the headline's story are one more kind of
+token. Where it does not, words outside the headline's container earn less.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ Weights = Mapping[str, float]
 # In units of one word of prose. They stand in for kinds that no labelled page has.
 DEFAULT_WEIGHTS: Weights = {
     "word": 1.0,
+    "stray_word": 0.03,
     "link_word": 0.1,
     "inline_tag": -0.1,
     "paragraph_tag": -0.2,
@@ -44,7 +45,8 @@ def fit_weights(pages: DataFrame, label: str | None = None, max_pages: int = 200
     """Learn the weights from a random sample of about ``max_pages`` rows with ``html``.
 
     ``label`` names a column with the true main text. Without it, the pages that mark their article
-    label themselves. Pages without a label or without text teach nothing.
+    label themselves; these cannot tell how far to trust a mark, so ``stray_word`` keeps its
+    default. Pages without a label or without text teach nothing.
     """
 
     def count(batch: pa.RecordBatch) -> Columns:
@@ -52,7 +54,8 @@ def fit_weights(pages: DataFrame, label: str | None = None, max_pages: int = 200
         for markup, truth in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
             page = Page.read(markup)
             wanted = _labelled(page, truth) if label else _marked(page)
-            for position, kinds in enumerate(_tokens(page, with_furniture=True) if wanted else ()):
+            tokens = _tokens(page, _story(page) if label else set(), with_furniture=True)
+            for position, kinds in enumerate(tokens if wanted else ()):
                 counts.update({(kind, position in wanted): n for kind, n in kinds.items()})
         kinds, inside = zip(*counts) if counts else ((), ())
         return {"kind": kinds, "inside": inside, "n": list(counts.values())}
@@ -86,16 +89,13 @@ def extract_main_text(pages: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> D
 
 def main_text(markup: str, weights: Weights) -> str:
     page = Page.read(markup)
-    marked = _marked(page)
-    likely = marked or _around_headline(page)
-    inside = weights
-    if marked:
-        inside = {**dict.fromkeys(weights, -_LEAST), "word": weights["word"]}
-    share = 0 if marked else _AWAY_FROM_HEADLINE if likely else 1
+    story = _story(page)
+    likely = range(0) if story else _around_headline(page)
+    share = _AWAY_FROM_HEADLINE if likely else 1
     outside = {kind: w if kind == "container_tag" else share * w for kind, w in weights.items()}
     scores = [
-        sum(n * (inside if position in likely else outside)[kind] for kind, n in kinds.items())
-        for position, kinds in enumerate(_tokens(page, with_furniture=False))
+        sum(n * (weights if position in likely else outside)[kind] for kind, n in kinds.items())
+        for position, kinds in enumerate(_tokens(page, story, with_furniture=False))
     ]
     start, stop = best_subsequence(scores)
     region = page.blocks[start // 2 : stop // 2]
@@ -114,10 +114,13 @@ def best_subsequence(scores: Sequence[float]) -> tuple[int, int]:
     return best_range
 
 
-def _tokens(page: Page, with_furniture: bool) -> Iterator[dict[str, int]]:
-    """The tokens by kind. Position ``2 * n`` has those before block ``n``, the next those in it."""
+def _tokens(page: Page, story: set[int], with_furniture: bool) -> Iterator[dict[str, int]]:
+    """The tokens by kind. Position ``2 * n`` has those before block ``n``, the next those in it.
+
+    If there is a ``story``, the words of prose outside it are stray.
+    """
     after_links = after_headline = False
-    for block in page.blocks:
+    for n, block in enumerate(page.blocks):
         counts = with_furniture or not block.element.in_furniture
         is_links = counts and block.mostly_links
         tags = [tag.is_paragraph for tag in block.gap if with_furniture or not tag.in_furniture]
@@ -126,16 +129,33 @@ def _tokens(page: Page, with_furniture: bool) -> Iterator[dict[str, int]]:
             tags = [True, True]
         paragraph_kind = "link_tag" if after_links or is_links else "paragraph_tag"
         yield {paragraph_kind: tags.count(True), "container_tag": tags.count(False)}
-        word, tag = ("link_word", "link_tag") if is_links else ("word", "inline_tag")
+        prose = "stray_word" if story and 2 * n + 1 not in story else "word"
+        word, tag = ("link_word", "link_tag") if is_links else (prose, "inline_tag")
         yield {word: block.n_words, tag: block.n_inline_tags} if counts else {}
         after_links, after_headline = is_links, counts and block.element.tag == "h1"
 
 
+def _story(page: Page) -> set[int]:
+    """The positions of the page's mark and of what its headline heads; none if it has no mark.
+
+    After a mark within the headline's container, only that container's own paragraphs belong.
+    """
+    marked = _marked(page)
+    container = _headline_container(page, "h1") if marked else None
+    if not container:
+        return set(marked)
+    headed = _positions_within(page, container)
+    if marked[-1] in headed:
+        own = [at for at in headed if page.blocks[at // 2].element.parent is container]
+        headed = range(headed.start, max([marked[-1], *own]) + 1)
+    return {*marked, *headed}
+
+
 def _marked(page: Page) -> range:
     """The positions of the page's largest article, or else of its main part, if it has either.
 
-    One of several articles counts only with the headline or a third of the prose, since all may be
-    mere teasers.
+    An article counts only with the headline or a third of the prose, since it may be a mere teaser.
+    A headline just before it will do, unless some paragraph is longer than the whole article.
     """
     prose = list(filter(_is_prose, page.blocks))
     n_words = page.words_within(prose)
@@ -144,13 +164,24 @@ def _marked(page: Page) -> range:
         claims = [claim for claim in page.elements if claim.role == role and n_words[claim]]
         claims = list(filter(headlined.get, claims)) or claims
         largest = max(claims, key=n_words.get, default=None)
-        if largest and (len(claims) == 1 or 3 * n_words[largest] >= n_words[None]):
-            return _positions_within(page, largest)
+        if not largest:
+            continue
+        positions = _positions_within(page, largest)
+        is_long = all(block.n_words <= n_words[largest] for block in prose)
+        is_headed = is_long and page.blocks[positions[0] // 2].element.tag == "h1"
+        is_sure = len(claims) == 1 and (role == MAIN or largest in headlined or is_headed)
+        if is_sure or 3 * n_words[largest] >= n_words[None]:
+            return positions
     return range(0)
 
 
 def _around_headline(page: Page) -> range:
     """The positions of the innermost element with a top heading and more prose, if any."""
+    container = _headline_container(page, "h1") or _headline_container(page, "h2")
+    return _positions_within(page, container) if container else range(0)
+
+
+def _headline_container(page: Page, tag: str) -> Element | None:
     prose = list(filter(_is_prose, page.blocks))
     n_words = page.words_within(prose)
 
@@ -160,10 +191,8 @@ def _around_headline(page: Page) -> range:
             element = element.parent
         return element
 
-    for tag in "h1", "h2":
-        if headings := [block.element for block in prose if block.element.tag == tag]:
-            return _positions_within(page, max(map(container, headings), key=n_words.get))
-    return range(0)
+    headings = [block.element for block in prose if block.element.tag == tag]
+    return max(map(container, headings), key=n_words.get, default=None)
 
 
 def _positions_within(page: Page, outer: Element) -> range:
