@@ -43,9 +43,12 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return redact_secrets(docs, length="n_chars")
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2048. A null or empty text is its end token."""
-    return packing_list(docs)
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Write every row's tokens in ``sequences`` of 2048, and list the pieces.
+
+    A null or empty text is its end token.
+    """
+    return packing_list(docs, target=target)
 
 
 STAGES = [
@@ -58,11 +61,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, leaving one table for each in ``target``."""
+    """Apply the stages to ``documents``, leaving their tables and ``sequences`` in ``target``."""
     target = target or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = save_result(stage(spark, docs, sf_dir), target, name)
+        options = {"target": target} if stage is pack else {}
+        docs = save_result(stage(spark, docs, sf_dir, **options), target, name)
     return docs
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from tokenizers import Tokenizer
 
+from tests.llm.corpora import documents
 from waytrace.llm import jobs
 from waytrace.llm.encoding import tokenizer_file
 
@@ -40,3 +41,10 @@ def test_packing_list_covers_all_ids_with_little_padding(spark, sample):
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
     assert pieces.length.sum() == sum(map(len, ids.values()))
     assert pieces.length.sum() > 0.995 * 2048 * pieces.sequence_id.nunique()
+
+
+def test_packing_leaves_the_padded_sequences_on_storage(spark, tmp_path):
+    jobs.packing_list(documents(spark, [(1, " a b")]), pad_id=9, target=str(tmp_path))
+    ids = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).encode(" a b").ids
+    (stored,) = pd.read_parquet(tmp_path / "sequences").ids
+    assert np.frombuffer(stored, "<u4").tolist() == [*ids, 1, *[9] * 2045]

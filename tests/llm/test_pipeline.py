@@ -1,5 +1,7 @@
 """Every stage's decisions reach the next. The question and the password are made up."""
 
+import zlib
+
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, documents, prose, table
 from tests.support import in_order, rows
@@ -37,6 +39,11 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     assert sorted(str(piece.doc_id) for piece in firsts) == sorted(map(str, sound))
     assert sum(piece.length for piece in packed) == sum(piece.doc_tokens for piece in firsts)
 
+    sequences = dict(rows(spark.read.parquet(f"{source}/out/sequences"), "sequence_id", "ids"))
+    for piece in packed:
+        ids = sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+
 
 def test_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()

@@ -15,6 +15,7 @@ from waytrace.llm.repeated_passages import remove_repeated_passages
 from waytrace.llm.token_counts import count_tokens, read_unigram_pieces
 from waytrace.llm.token_shards import read_token_shards, write_token_shards
 from waytrace.sources.files import literal_glob
+from waytrace.sources.outputs import save_result
 from waytrace.sources.scratch import new_folder
 
 
@@ -56,16 +57,31 @@ def token_shards(
 
 
 def packed_sequences(
-    spark: SparkSession, source: str, tokenizer: str | None = None, end_id: int = 1
+    spark: SparkSession,
+    source: str,
+    tokenizer: str | None = None,
+    end_id: int = 1,
+    pad_id: int = 0,
+    target: str | None = None,
 ) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens, and list where each piece went."""
-    return packing_list(read_table(spark, source, "documents"), tokenizer, end_id)
+    """Write all documents as sequences of 2048 tokens, and list where each piece went."""
+    return packing_list(read_table(spark, source, "documents"), tokenizer, end_id, pad_id, target)
 
 
-def packing_list(docs: DataFrame, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
-    """The place of every piece. A checksum stands in for its ids, which so are never shuffled."""
+def packing_list(
+    docs: DataFrame,
+    tokenizer: str | None = None,
+    end_id: int = 1,
+    pad_id: int = 0,
+    target: str | None = None,
+) -> DataFrame:
+    """Write the padded sequences to ``<target>/sequences``, and list each piece as read from there.
+
+    Without a target, they go to a new folder in the shared one.
+    """
     pieces = packing.cut_examples(docs, tokenizer or tokenizer_file("byte_bpe_50k.json"), end_id)
-    packed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    sequences = packing.assemble_sequences(packing.pack(pieces), pad_id)
+    packed = packing.list_pieces(save_result(sequences, target, "sequences"))
     piece = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
     return packed.select(*piece, "sequence_id", "offset", "loss_tokens")
 

@@ -15,7 +15,7 @@ from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -153,9 +153,10 @@ def assemble_sequences(packed: DataFrame, pad_id: int, limits: Limits = Limits()
     """``sequence_id, segments, ids``: the packed pieces joined into what a trainer reads.
 
     ``segments`` lists each piece's ``offset, length, loss_tokens, doc_id``, from which attention
-    and loss masks follow. ``ids`` is padded to the token limit, except at a power of two.
+    and loss masks follow, and its ``start`` among its example's ``doc_tokens``. ``ids`` is padded
+    to the token limit, except at a power of two.
     """
-    segment = F.struct("offset", "length", "loss_tokens", "doc_id")
+    segment = F.struct("offset", "length", "loss_tokens", "doc_id", "start", "doc_tokens")
     sequences = packed.groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(F.struct(segment.alias("segment"), "ids"))).alias("pieces"),
         F.sum("length").alias("n"),
@@ -166,3 +167,14 @@ def assemble_sequences(packed: DataFrame, pad_id: int, limits: Limits = Limits()
     return sequences.select(
         "sequence_id", F.col("pieces.segment").alias("segments"), padded.alias("ids")
     )
+
+
+def list_pieces(sequences: DataFrame) -> DataFrame:
+    """Each segment of ``assemble_sequences`` as a row, with ``sequence_id`` and ``ids_crc32``."""
+
+    def with_checksum(segment: Column) -> Column:
+        first, size = (segment[name] * ID_TYPE.itemsize for name in ("offset", "length"))
+        ids = F.col("ids").substr((first + 1).cast("int"), size.cast("int"))
+        return segment.withField("ids_crc32", F.crc32(ids))
+
+    return sequences.select("sequence_id", F.inline(F.transform("segments", with_checksum)))
