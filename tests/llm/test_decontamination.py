@@ -64,6 +64,17 @@ def test_copies_and_consistent_variants_are_flagged(spark):
     assert_same(rows(found, "doc_id", "n_items", "item_id", "reparameterised"), flagged + clean)
 
 
+def test_a_question_dense_with_numbers_is_found_with_other_numbers(spark):
+    dense = "Convert {} km {} m to miles and {} hours {} minutes to seconds"
+    item = table(spark, [(1, dense.format(5, 300, 2, 15))], "item_id bigint, text string")
+    variant = dense.format(8, 450, 3, 40)
+    texts = [dense.format(5, 300, 2, 15), variant, variant.replace("Convert", "Add")]
+    given = [*enumerate(map(embedded, texts)), (3, variant)]
+    found = flag_contamination(documents(spark, given), item)
+    expected = [(0, 1.0, False), (1, 1.0, True), (2, 0.0, False), (3, 1.0, True)]
+    assert_same(rows(found, "doc_id", "coverage", "reparameterised"), expected)
+
+
 def test_a_short_item_is_found_whichever_one_word_was_changed(spark):
     words = prose_words("item", 16)
     edited = [(n, embedded(" ".join([*words[:n], "other", *words[n + 1 :]]))) for n in range(16)]

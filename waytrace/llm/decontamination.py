@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waytrace.llm.arrays import Lists
+from waytrace.llm.arrays import Lists, offsets_of, ranges
 from waytrace.llm.bloom import bloom_filter
 from waytrace.llm.frames import attach, doc_id, join_evenly, stored, text_key, text_of
 from waytrace.llm.tasks import MIB, Columns, by_bytes, map_partitions
@@ -66,7 +66,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
     """
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
     wanted = checkpoint(_windows(items, range(evidence.min_item_tokens, evidence.window + 1)))
-    n_wanted, widths = wanted.agg(F.count("*"), F.collect_set(F.size("slot_types"))).first()
+    width = F.least(F.size("slot_types"), F.lit(evidence.window))
+    n_wanted, widths = wanted.agg(F.count("*"), F.collect_set(width)).first()
     offered = stored(_windows(docs, widths, bloom_filter(wanted, n_wanted)), "windows")
     hits = _hits(offered, _mark_stock(wanted, evidence), n_wanted)
 
@@ -129,7 +130,10 @@ def _windows(
     widths: Sequence[int],
     may_match: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
-    """The windows that pass ``may_match``; without it, those of the greatest width a text has."""
+    """The windows that pass ``may_match``; without it, those of the greatest width a text has.
+
+    Those of the greatest width also come widened, if they have too few literal words.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in by_bytes(batches, MIB):
@@ -143,7 +147,11 @@ def _windows(
                     if not may_match:
                         fits &= np.minimum(np.diff(offsets)[texts], max(widths)) == width
                     at, texts = at[fits], texts[fits]
-                    yield _window_rows(batch, tokens, types, texts, at, width, keys[at])
+                    yield _window_rows(batch, tokens, types, texts, at, at + width, keys[at])
+            for types, firsts, stops, keys in tokens.widened_windows(max(widths)) if widths else ():
+                at = np.flatnonzero(may_match(keys)) if may_match else np.arange(len(keys))
+                texts = np.searchsorted(offsets, firsts[at], "right") - 1
+                yield _window_rows(batch, tokens, types, texts, firsts[at], stops[at], keys[at])
 
     return map_partitions(rows.select(doc_id(), text_key(), text_of()), cut, _WINDOW)
 
@@ -154,11 +162,11 @@ def _window_rows(
     types: np.ndarray,
     texts: np.ndarray,
     at: np.ndarray,
-    width: int,
+    stops: np.ndarray,
     keys: np.ndarray,
 ) -> Columns:
     spans = tokens.spans
-    inside, bounds = (at[:, None] + np.arange(width)).ravel(), np.arange(len(at) + 1) * width
+    inside, bounds = ranges(at, stops - at), offsets_of(stops - at)
     return {
         "doc_id": batch["doc_id"].take(texts),
         "text_key": batch["text_key"].take(texts),
@@ -166,7 +174,7 @@ def _window_rows(
         "key": keys.view(np.int64),
         "position": at - spans.offsets[texts],
         "start": code_point_positions(tokens.texts, texts, spans.starts[at]),
-        "end": code_point_positions(tokens.texts, texts, spans.ends[at + width - 1]),
+        "end": code_point_positions(tokens.texts, texts, spans.ends[stops - 1]),
         "slot_types": Lists(types[inside], bounds).to_arrow(),
         "slot_values": Lists(tokens.values[inside].view(np.int64), bounds).to_arrow(),
     }

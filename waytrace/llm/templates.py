@@ -16,7 +16,8 @@ from waytrace.llm.texts import Spans, hash_bytes, runs, utf8
 LITERAL, NUMBER, UNIT, NAME = range(4)
 
 _PLACEHOLDERS = arrays.random_words(4)
-# A window with fewer literal words would fit any table of figures, so it keeps its values.
+# A window with fewer literal words would fit any table of figures. It keeps its values, and is a
+# template only once widened.
 _MIN_LITERALS = 4
 
 # The first two UTF-8 bytes of the general and the CJK punctuation, then single Latin-1 marks.
@@ -52,7 +53,7 @@ class Tokens:
         second reading takes them literally. Windows that run over the end of a text are included.
         """
         verbatim = arrays.window_hashes(self.values, width)
-        for reading, types in enumerate([self.types, self.types * (self.types != NAME)]):
+        for reading, types in enumerate(self._readings()):
             literal = types == LITERAL
             keys = arrays.window_hashes(np.where(literal, self.values, _PLACEHOLDERS[types]), width)
             n_literals = arrays.offsets_of(literal)
@@ -60,6 +61,32 @@ class Tokens:
             keys[bare] = verbatim[bare]
             yield types, arrays.mix(keys + np.uint64(reading))
 
+    def widened_windows(self, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each reading, the tokens' types and each wider window's first token, end and key.
+
+        A window with too few literal words is widened until it has enough, once to the right and
+        once to the left, where its text allows. If neither side does, it is widened to both.
+        """
+        offsets = self.spans.offsets
+        for reading, types in enumerate(self._readings()):
+            literals, before = np.flatnonzero(types == LITERAL), arrays.offsets_of(types == LITERAL)
+            at = np.flatnonzero(before[width:] - before[:-width] < _MIN_LITERALS)
+            texts = np.searchsorted(offsets, at, "right") - 1
+            low, high = before[offsets[texts]], before[offsets[texts + 1]] - _MIN_LITERALS
+            fits = (at + width <= offsets[texts + 1]) & (low <= high)
+            at, low, high = at[fits], low[fits], high[fits]
+            leading = np.clip([before[at], before[at + width] - _MIN_LITERALS], low, high)
+            firsts = np.minimum(at, literals[leading]).ravel()
+            stops = np.maximum(at + width, literals[leading + _MIN_LITERALS - 1] + 1).ravel()
+            distinct, _ = arrays.value_counts(firsts * len(before) + stops)
+            firsts, stops = np.divmod(distinct, len(before))
+            template = np.where(types == LITERAL, self.values, _PLACEHOLDERS[types])
+            keys = arrays.range_hashes(template, firsts, stops)
+            yield types, firsts, stops, arrays.mix(keys + np.uint64(reading))
+
+    def _readings(self) -> list[np.ndarray]:
+        return [self.types, self.types * (self.types != NAME)]
+
 
 def _byte_kinds(texts: Lists) -> np.ndarray:
     """1 for the bytes of words, 2 for those of numbers, and 0 for all between them."""
