@@ -60,6 +60,21 @@ def test_every_passage_of_fifty_words_is_cut_from_later_documents(spark):
         assert rows(remove_repeated_passages(docs)) == found
 
 
+def test_no_whole_chunk_of_a_passage_stays_in_mid_text(spark):
+    given, expected = [], []
+    for n in range(40):
+        passage = prose_words(f"shared {n}", 50)
+        first, later = (
+            [*prose_words(f"{side} {n}", 20), side, *passage, side, *prose_words(f"{n} {side}", 20)]
+            for side in ("first", "later")
+        )
+        shared = set(borders(" ".join(first))) & set(borders(" ".join(later))) & set(range(21, 72))
+        given += [(n, " ".join(first)), (100 + n, " ".join(later))]
+        expected.append((100 + n, " ".join(later[: min(shared)] + later[max(shared) :])))
+    found = remove_repeated_passages(documents(spark, given)).where("doc_id >= 100")
+    assert_same(rows(found, "doc_id", "text"), expected)
+
+
 @pytest.mark.parametrize("ids, n_sent", [(range(60), 1), (range(59, -1, -1), 12)])
 def test_a_task_sends_a_common_passage_only_for_a_lower_id(spark, monkeypatch, ids, n_sent):
     largest, map_partitions = [], repeated_passages.map_partitions

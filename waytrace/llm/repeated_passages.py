@@ -151,15 +151,18 @@ def _settled(batches: Iterable[Columns]) -> Iterator[Columns]:
 
 
 def _runs(borders: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """Text, first word and end of the shortest long enough run from each chunk and to each end."""
+    """Text, first word and end of the shortest long enough run from and to each border."""
     rows = np.searchsorted(offsets, borders[:-1], "right") - 1
     fits = borders[:-1] + min_words <= offsets[rows + 1]
     rows, firsts = rows[fits], borders[:-1][fits]
     stops = borders[np.searchsorted(borders, firsts + min_words)]
-    long_enough = np.flatnonzero(np.diff(offsets) >= min_words)
-    ends = offsets[long_enough + 1]
+    # Where one of these runs stops, the shortest run to that border is among them.
+    ends = borders[1:][~np.isin(borders[1:], stops)]
+    closed = np.searchsorted(offsets, ends) - 1
+    fits = ends - min_words >= offsets[closed]
+    closed, ends = closed[fits], ends[fits]
     closing = borders[np.searchsorted(borders, ends - min_words, "right") - 1]
-    return np.append(rows, long_enough), np.append(firsts, closing), np.append(stops, ends)
+    return np.append(rows, closed), np.append(firsts, closing), np.append(stops, ends)
 
 
 def _gear_hashes(texts: Lists, found: Spans) -> np.ndarray:
