@@ -6,10 +6,12 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents
-from waytrace.llm import jobs
+from tests.support import assert_matches_sql
+from waytrace.llm import jobs, jobs_sql
 from waytrace.llm.encoding import tokenizer_file
 
 
@@ -48,3 +50,15 @@ def test_packing_leaves_the_padded_sequences_on_storage(spark, tmp_path):
     ids = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).encode(" a b").ids
     (stored,) = pd.read_parquet(tmp_path / "sequences").ids
     assert np.frombuffer(stored, "<u4").tolist() == [*ids, 1, *[9] * 2045]
+
+
+@pytest.mark.parametrize("job", ["repeated_lines", "infilling_examples", "hard_negatives"])
+def test_job_agrees_with_its_sql(spark, sample, job):
+    assert_matches_sql(getattr(jobs, job)(spark, sample), sample, getattr(jobs_sql, job.upper()))
+
+
+def test_cleaned_documents_are_the_source_of_a_further_job(spark, sample, tmp_path):
+    cleaned = jobs.repeated_lines(spark, sample, target=str(tmp_path)).toPandas()
+    listed = jobs.infilling_examples(spark, str(tmp_path), target=str(tmp_path)).toPandas()
+    assert sorted(listed.restored_sha256) == sorted(cleaned.kept_sha256)
+    assert pd.read_parquet(tmp_path / "examples").text.str.contains("<M>").any()

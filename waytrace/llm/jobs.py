@@ -1,4 +1,4 @@
-"""Each corpus operator as a job over a folder with ``documents``, ``pages`` and ``benchmark``."""
+"""Each corpus operator as a job over a folder of tables such as ``documents`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from waytrace.llm import packing, quality, secrets
 from waytrace.llm.decontamination import flag_contamination
 from waytrace.llm.encoding import tokenizer_file
+from waytrace.llm.hard_negatives import mine_hard_negatives
+from waytrace.llm.infilling import fill_in_middle, restored
 from waytrace.llm.language_model import fit_language_model, score_documents
 from waytrace.llm.main_text import extract_main_text, fit_weights
 from waytrace.llm.near_duplicates import jaccard_join
+from waytrace.llm.repeated_lines import remove_repeated_lines
 from waytrace.llm.repeated_passages import remove_repeated_passages
 from waytrace.llm.token_counts import count_tokens, read_unigram_pieces
 from waytrace.llm.token_shards import read_token_shards, write_token_shards
@@ -143,3 +146,66 @@ def language_scores(spark: SparkSession, source: str, folds: int = 7, fold: int
         "base_score",
         "score",
     )
+
+
+def repeated_lines(
+    spark: SparkSession,
+    source: str,
+    min_docs: int = 10,
+    keep_first: bool = False,
+    target: str | None = None,
+) -> DataFrame:
+    """Drop the lines that many documents share, and list what each document lost.
+
+    With a target, the cleaned documents are written to ``<target>/documents.parquet``.
+    """
+    cleaned = remove_repeated_lines(read_table(spark, source, "documents"), min_docs, keep_first)
+    if target:
+        cleaned = save_result(cleaned, target, "documents.parquet")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def infilling_examples(
+    spark: SparkSession,
+    source: str,
+    unit: str = "word",
+    percent: int = 50,
+    suffix_first_percent: int = 80,
+    seed: int = 42,
+    target: str | None = None,
+) -> DataFrame:
+    """Turn documents into fill-in-the-middle examples, and list them with proof of a round trip.
+
+    With a target, the examples themselves are written to ``<target>/examples``.
+    """
+    docs = read_table(spark, source, "documents")
+    examples = fill_in_middle(docs, unit, percent, suffix_first_percent, seed)
+    if target:
+        examples = save_result(examples, target, "examples")
+    return examples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        *["form", "prefix_chars", "middle_chars"],
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def hard_negatives(
+    spark: SparkSession,
+    source: str,
+    anchor_every: int = 100,
+    mislabel_every: int = 7,
+    n_labels: int = 10,
+) -> DataFrame:
+    """Mine five hard negatives for each of an anchor's five positives in ``embeddings``.
+
+    Ids divisible by ``mislabel_every`` first take the next label, to mine under label noise. With
+    0, labels stay as they are.
+    """
+    vec_id, label = F.col("vec_id"), F.col("label").cast("bigint")
+    rows = read_table(spark, source, "embeddings")
+    if mislabel_every:
+        moved = F.when(vec_id % mislabel_every == 0, (label + 1) % n_labels).otherwise(label)
+        rows = rows.withColumn("label", moved)
+    return mine_hard_negatives(rows, vec_id % anchor_every == 0)
