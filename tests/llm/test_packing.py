@@ -2,15 +2,17 @@
 
 import random
 from collections import defaultdict
+from dataclasses import astuple
+from fractions import Fraction
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, table
-from tests.support import rows
+from tests.support import plan_of, rows
 from waytrace.llm.encoding import ID_TYPE, tokenizer_file
-from waytrace.llm.packing import Limits, assemble_sequences, cut_examples, pack
+from waytrace.llm.packing import Limits, cut_examples, pack, pack_examples
 
 PIECE = "doc_id bigint, start bigint, length bigint, loss_tokens bigint"
 
@@ -35,9 +37,8 @@ def checked_sequences(packed, limits):
 def test_every_id_lies_in_one_piece_of_one_sequence(spark, path):
     rng, limits, tokenizer = random.Random(1), Limits(256, 8, 256), Tokenizer.from_file(path)
     given = [*ODD_ROWS, *[(n, prose(n, rng.randrange(150))) for n in range(200)]]
-    pieces = cut_examples(documents(spark, given), path, 1, limits)
-    packed = pack(pieces, limits, pool_size=400)
-    found = packed.collect()
+    docs = documents(spark, given).coalesce(2)
+    found = pack(cut_examples(docs, path, 1, limits), limits, pool_size=400).collect()
 
     expected = []
     for doc_id, text in given:
@@ -49,24 +50,57 @@ def test_every_id_lies_in_one_piece_of_one_sequence(spark, path):
 
     sequences = checked_sequences(found, limits)
     assert sum(row.length for row in found) > 0.99 * 256 * len(sequences)
-    for sequence in assemble_sequences(packed, 9, limits).collect():
-        content = b"".join(piece.ids for piece in sequences.pop(sequence.sequence_id))
+    assembled = pack_examples(docs, path, 1, 9, limits, pool_size=400)
+    assert "Exchange" not in plan_of(assembled)
+    for sequence in assembled.collect():
+        pieces = sequences.pop(sequence.sequence_id)
+        for segment, piece in zip(sequence.segments, pieces, strict=True):
+            assert segment.asDict().items() <= piece.asDict().items()
+        content = b"".join(piece.ids for piece in pieces)
         n_tokens = len(content) // 4
         n_padding = 0 if n_tokens.bit_count() == 1 else 256 - n_tokens
         assert sequence.ids == content + np.full(n_padding, 9, ID_TYPE).tobytes()
     assert not sequences
 
 
+def plain_packing(pieces, limits):
+    """The ids in each bin, by the dot-product rule in exact arithmetic."""
+    capacity = astuple(limits)
+    waiting = {doc_id: (length, 1, loss) for doc_id, _, length, loss in pieces}
+    weights = [Fraction(sum(sizes), most**3) for sizes, most in zip(zip(*waiting.values()), capacity)]
+    bins = []
+    while waiting:
+        bins.append([])
+        room = capacity
+        while fitting := [n for n in waiting if all(map(int.__le__, waiting[n], room))]:
+            gain = {n: sum(w * d * r for w, d, r in zip(weights, waiting[n], room)) for n in fitting}
+            bins[-1].append(min(fitting, key=lambda n: (-gain[n], waiting[n], n)))
+            room = [free - used for free, used in zip(room, waiting.pop(bins[-1][-1]))]
+    return bins
+
+
+@pytest.mark.parametrize("limits", [Limits(128, 4, 64), Limits(64, 16, 64), Limits(256, 2, 64)])
+def test_placement_equals_a_plain_dot_product_packer(spark, limits):
+    rng = random.Random(2)
+    lengths = [rng.randint(1, 64) for _ in range(150)]
+    given = [(n, 0, length, rng.randint(0, length)) for n, length in enumerate(lengths)]
+    packed = pack(table(spark, given, PIECE).coalesce(1), limits, pool_size=100).collect()
+    sequences = checked_sequences(packed, limits)
+    found = [[piece.doc_id for piece in sequences[number]] for number in sorted(sequences)]
+    assert found == plain_packing(given[:100], limits) + plain_packing(given[100:], limits)
+
+
 def test_prompt_heavy_and_answer_heavy_examples_are_paired(spark):
     limits = Limits(tokens=100, segments=4, loss_tokens=50)
     given = [(n, 0, 50, 45 if n < 20 else 5) for n in range(40)]
-    assert len(checked_sequences(pack(table(spark, given, PIECE), limits).collect(), limits)) == 20
+    packed = pack(table(spark, given, PIECE).coalesce(1), limits)
+    assert len(checked_sequences(packed.collect(), limits)) == 20
 
 
 def test_copies_of_one_row_and_old_columns_are_no_obstacle(spark):
     limits = Limits(tokens=100, segments=5, loss_tokens=100)
     schema = f"{PIECE}, pool string, offset string"
-    given = table(spark, [(None, 0, 1, 1, "mine", "old")] * 100, schema)
+    given = table(spark, [(None, 0, 1, 1, "mine", "old")] * 100, schema).coalesce(1)
     found = pack(given, limits, pool_size=10).collect()
     assert len(checked_sequences(found, limits)) == 20
     assert [row.pool for row in found] == ["mine"] * 100
@@ -94,3 +128,4 @@ def test_piece_beyond_the_limits_is_refused(spark):
 
 def test_no_rows(spark, path):
     assert pack(cut_examples(documents(spark, []), path, 1)).isEmpty()
+    assert pack_examples(documents(spark, []), path, 1, 0).isEmpty()

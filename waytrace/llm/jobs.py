@@ -82,8 +82,8 @@ def packing_list(
 
     Without a target, they go to a new folder in the shared one.
     """
-    pieces = packing.cut_examples(docs, tokenizer or tokenizer_file("byte_bpe_50k.json"), end_id)
-    sequences = packing.assemble_sequences(packing.pack(pieces), pad_id)
+    tokenizer = tokenizer or tokenizer_file("byte_bpe_50k.json")
+    sequences = packing.pack_examples(docs, tokenizer, end_id, pad_id)
     packed = packing.list_pieces(save_result(sequences, target, "sequences"))
     piece = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
     return packed.select(*piece, "sequence_id", "offset", "loss_tokens")

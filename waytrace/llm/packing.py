@@ -4,30 +4,36 @@ A sequence is a bin with three capacities: tokens, segments, and tokens that bea
 dot-product heuristic of vector bin packing fills one bin at a time, always with the piece whose
 demands point most nearly the way of the room that is left. So prompt-heavy and answer-heavy
 examples end up together, and no limit is reached long before the others.
+
+Each task packs the examples that it encodes, a pool at a time, so token ids are never shuffled.
+To mix sources within sequences, repartition the texts first; they are smaller than their ids.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waytrace.llm.arrays import Lists, offsets_of, ranges
+from waytrace.llm.arrays import Lists, offsets_of, ranges, run_starts
 from waytrace.llm.encoding import ID_TYPE, shared_encoder
-from waytrace.llm.frames import doc_id, free_name, text_of
-from waytrace.llm.tasks import MIB, Columns, by_key, map_partitions, map_texts
-from waytrace.sources.scratch import checkpoint
+from waytrace.llm.frames import doc_id, text_of
+from waytrace.llm.tasks import MIB, Columns, by_bytes, map_partitions
 
 _PIECE = """
     doc_id bigint, start bigint, length bigint, loss_tokens bigint, doc_tokens bigint, ids binary
 """
+_SEGMENT = ["offset", "length", "loss_tokens", "doc_id", "start", "doc_tokens"]
+_SEQUENCES_PER_TASK = 2**33
+_TOKENS_PER_BATCH = 2**20
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,32 @@ class Limits:
             raise ValueError("every limit must be at least 1")
 
 
+def pack_examples(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    pad_id: int,
+    limits: Limits = Limits(),
+    prompt: str | None = None,
+    pool_size: int = 4096,
+) -> DataFrame:
+    """``sequence_id, segments, ids``: what a trainer reads, by ``cut_examples`` and ``pack`` in one.
+
+    ``segments`` lists each piece's ``offset, length, loss_tokens, doc_id``, from which attention
+    and loss masks follow, and its ``start`` among its example's ``doc_tokens``. ``ids`` is padded
+    to the token limit, except at a power of two. No rows give no sequences.
+    """
+    examples, cut = _cutter(docs, tokenizer_path, end_id, limits, prompt)
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        for pool in _placed(cut(batches), limits, pool_size):
+            yield from _assembled(pool, pad_id, limits.tokens)
+
+    segment = ", ".join(f"{name}: bigint" for name in _SEGMENT)
+    schema = f"sequence_id bigint, segments array<struct<{segment}>>, ids binary"
+    return map_partitions(examples, run, schema)
+
+
 def cut_examples(
     docs: DataFrame,
     tokenizer_path: str,
@@ -50,7 +82,7 @@ def cut_examples(
     limits: Limits = Limits(),
     prompt: str | None = None,
 ) -> DataFrame:
-    """Encode examples, and cut those that no sequence could hold into pieces that fit.
+    """Encode examples of any length, and cut those that no sequence could hold into pieces.
 
     An example is the ids of the column ``prompt``, if one is named, then those of ``text``, then
     ``end_id``. All but the prompt's bear loss. Returns ``doc_id, start, length, loss_tokens,
@@ -59,9 +91,43 @@ def cut_examples(
     Null strings are empty, so every row gives at least one piece, also under a null or repeated id.
     Other columns are ignored.
     """
+    examples, cut = _cutter(docs, tokenizer_path, end_id, limits, prompt)
+    return map_partitions(examples, lambda batches: map(_columns, cut(batches)), _PIECE)
+
+
+def pack(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 4096) -> DataFrame:
+    """Give each piece, known by ``length`` and ``loss_tokens``, a ``sequence_id`` and ``offset``.
+
+    Every ``pool_size`` pieces of a partition are packed by themselves. Sequence ids are unique but
+    not consecutive. Equal pieces are placed in the order of ``doc_id`` and ``start``, and repeated
+    rows each get a place. Further columns travel along, but for old ones of the two new names. A
+    piece beyond the limits is an error.
+    """
+    pieces = pieces.drop("sequence_id", "offset")
+    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
+    return map_partitions(
+        pieces, lambda batches: map(_columns, _placed(batches, limits, pool_size)), schema
+    )
+
+
+def list_pieces(sequences: DataFrame) -> DataFrame:
+    """Each segment of ``pack_examples`` as a row, with ``sequence_id`` and ``ids_crc32``."""
+
+    def with_checksum(segment: Column) -> Column:
+        first, size = (segment[name] * ID_TYPE.itemsize for name in ("offset", "length"))
+        ids = F.col("ids").substr((first + 1).cast("int"), size.cast("int"))
+        return segment.withField("ids_crc32", F.crc32(ids))
+
+    return sequences.select("sequence_id", F.inline(F.transform("segments", with_checksum)))
+
+
+def _cutter(
+    docs: DataFrame, tokenizer_path: str, end_id: int, limits: Limits, prompt: str | None
+) -> tuple[DataFrame, Callable[[Batches], Batches]]:
+    """The columns to send to the tasks, and the kernel that turns them into pieces."""
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
-    def cut(batch: pa.RecordBatch) -> Columns:
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         answers = encoder().encode(batch["text"], end_id)
         ids, n_free = answers.values, np.zeros(len(answers), np.int64)
         if prompt:
@@ -75,7 +141,7 @@ def cut_examples(
         rows = np.repeat(np.arange(len(totals)), n_pieces)
         starts = ranges(0, n_pieces) * steps[rows]
         lengths = np.minimum(steps[rows], totals[rows] - starts)
-        return {
+        pieces = {
             "doc_id": batch["doc_id"].take(rows),
             "start": starts,
             "length": lengths,
@@ -83,40 +149,41 @@ def cut_examples(
             "doc_tokens": totals[rows],
             "ids": Lists(ids, offsets_of(lengths)).to_binary(),
         }
+        return pa.record_batch(pieces)
 
     prompts = [text_of(prompt).alias("prompt")] if prompt else []
-    return map_texts(docs.select(doc_id(), text_of(), *prompts), cut, _PIECE, 2 * MIB)
+    examples = docs.select(doc_id(), text_of(), *prompts)
+    return examples, lambda batches: map(cut, by_bytes(batches, 2 * MIB))
 
 
-def pack(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 4096) -> DataFrame:
-    """Give each piece of ``cut_examples`` a ``sequence_id`` and its ``offset`` in that sequence.
+def _columns(batch: pa.RecordBatch) -> Columns:
+    return dict(zip(batch.schema.names, batch.columns))
 
-    Pieces are dealt by hash into pools of about ``pool_size``, which mixes the sources, and each
-    pool is packed by itself. Sequence ids are unique but not consecutive. Equal pieces are placed
-    in the order of ``doc_id`` and ``start``, and repeated rows each get a place. Further columns
-    travel along, but for old ones of the two new names. A piece beyond the limits is an error.
-    """
-    pieces = checkpoint(pieces.drop("sequence_id", "offset"))
-    n_pools = max(1, math.ceil(pieces.count() / pool_size))
-    pool = free_name(pieces, "pool")
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        n_filled = Counter()
-        for batch in by_key(batches, [pool], max_rows=2 * pool_size):
-            lengths, number = batch["length"].to_numpy(), batch[pool][0].as_py()
-            demands = np.stack([lengths, np.ones_like(lengths), batch["loss_tokens"].to_numpy()])
-            bins, offsets = _fill_bins(demands, np.array(astuple(limits)))
-            yield {
-                **dict(zip(batch.schema.names, batch.columns)),
-                "sequence_id": (n_filled[number] + bins) * n_pools + number,
-                "offset": offsets,
-            }
-            n_filled[number] += bins.max() + 1
-
-    pooled = pieces.withColumn(pool, F.pmod(F.xxhash64("doc_id", "start"), F.lit(n_pools)))
-    pooled = pooled.repartition(pool).sortWithinPartitions(pool, "doc_id", "start", "length")
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return map_partitions(pooled, place, schema)
+
+def _pools(batches: Batches, pool_size: int) -> Batches:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) >= pool_size:
+            waiting = pa.concat_batches(held) if len(held) > 1 else held[0]
+            held = [waiting.slice(pool_size)]
+            yield waiting.slice(0, pool_size)
+    if sum(map(len, held)):
+        yield pa.concat_batches(held)
+
+
+def _placed(pieces: Batches, limits: Limits, pool_size: int) -> Batches:
+    """One batch for each pool, with ``sequence_id`` and ``offset`` and in their order."""
+    next_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
+    for pool in _pools(pieces, pool_size):
+        queue = np.lexsort((pool["start"], pool["doc_id"].fill_null(-(2**63))))
+        lengths, losses = (pool[name].to_numpy()[queue] for name in ("length", "loss_tokens"))
+        demands = np.stack([lengths, np.ones_like(lengths), losses])
+        bins, offsets = _fill_bins(demands, np.array(astuple(limits)))
+        order = np.lexsort((offsets, bins))
+        placed = pool.take(queue[order]).append_column("sequence_id", next_id + bins[order])
+        yield placed.append_column("offset", offsets[order])
+        next_id += bins.max() + 1
 
 
 def _fill_bins(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,32 +216,23 @@ def _fill_bins(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, n
     return bins, offsets
 
 
-def assemble_sequences(packed: DataFrame, pad_id: int, limits: Limits = Limits()) -> DataFrame:
-    """``sequence_id, segments, ids``: the packed pieces joined into what a trainer reads.
-
-    ``segments`` lists each piece's ``offset, length, loss_tokens, doc_id``, from which attention
-    and loss masks follow, and its ``start`` among its example's ``doc_tokens``. ``ids`` is padded
-    to the token limit, except at a power of two.
-    """
-    segment = F.struct("offset", "length", "loss_tokens", "doc_id", "start", "doc_tokens")
-    sequences = packed.groupBy("sequence_id").agg(
-        F.sort_array(F.collect_list(F.struct(segment.alias("segment"), "ids"))).alias("pieces"),
-        F.sum("length").alias("n"),
-    )
-    ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    size = F.when(F.bit_count("n") == 1, F.col("n")).otherwise(limits.tokens) * ID_TYPE.itemsize
-    padded = F.rpad(ids, size.cast("int"), F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    return sequences.select(
-        "sequence_id", F.col("pieces.segment").alias("segments"), padded.alias("ids")
-    )
-
-
-def list_pieces(sequences: DataFrame) -> DataFrame:
-    """Each segment of ``assemble_sequences`` as a row, with ``sequence_id`` and ``ids_crc32``."""
-
-    def with_checksum(segment: Column) -> Column:
-        first, size = (segment[name] * ID_TYPE.itemsize for name in ("offset", "length"))
-        ids = F.col("ids").substr((first + 1).cast("int"), size.cast("int"))
-        return segment.withField("ids_crc32", F.crc32(ids))
-
-    return sequences.select("sequence_id", F.inline(F.transform("segments", with_checksum)))
+def _assembled(pool: pa.RecordBatch, pad_id: int, max_tokens: int) -> Iterator[Columns]:
+    """The sequences of a placed pool, a few megabytes at a time."""
+    bounds = np.append(np.flatnonzero(run_starts(pool["sequence_id"].to_numpy())), len(pool))
+    step = max(_TOKENS_PER_BATCH // max_tokens, 1)
+    for first in range(0, len(bounds) - 1, step):
+        cuts = bounds[first : first + step + 1]
+        pieces, cuts = pool.slice(cuts[0], cuts[-1] - cuts[0]), cuts - cuts[0]
+        filled = Lists(pieces["length"].to_numpy(), cuts).sums()
+        origins = offsets_of(np.where(np.bitwise_count(filled) == 1, filled, max_tokens))
+        ids = np.full(origins[-1], pad_id, ID_TYPE)
+        places = np.repeat(origins[:-1], np.diff(cuts)) + pieces["offset"].to_numpy()
+        for place, content in zip(places.tolist(), pieces["ids"]):
+            piece = np.frombuffer(content.as_buffer(), ID_TYPE)
+            ids[place : place + len(piece)] = piece
+        segments = pieces.select(_SEGMENT).to_struct_array()
+        yield {
+            "sequence_id": pieces["sequence_id"].take(cuts[:-1]),
+            "segments": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), segments),
+            "ids": Lists(ids, origins).to_binary(),
+        }
