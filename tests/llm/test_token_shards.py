@@ -93,3 +93,12 @@ def test_no_rows(spark, tmp_path):
     path, folder = tokenizer_file("word_bpe_49k.json"), f"{tmp_path}/tokens"
     write_token_shards(documents(spark, []), folder, path, end_id=2)
     assert read_token_shards(spark, folder).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_that_hold_the_separator_keep_their_ids(name):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    texts = [f"{prose(1, 300)} ~ a~ ~b ~~ it' s", f"{prose(2, 300)} wide　", " \xa0", " ~"]
+    found = Encoder(tokenizer.to_str()).encode(pa.array(texts))
+    for n, text in enumerate(texts):
+        assert found[n].tolist() == tokenizer.encode(text, add_special_tokens=False).ids

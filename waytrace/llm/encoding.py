@@ -22,6 +22,8 @@ ID_TYPE = np.dtype("<u4")
 
 _CACHE_BYTES = 96 * MIB
 _WORDS_PER_CALL = 500
+_WORDS_PER_LINE = 100
+_SEPARATOR = " ~"
 _SLOT_BITS = 22
 _PUNCTUATION = '!"#$%&()*+,-./:;<=>?@'
 _PROBE = "It's one.\n\nTwo,  3 45\tdéjà vu !\n  of the end \n" + "and".join(_PUNCTUATION)
@@ -54,6 +56,7 @@ class Encoder:
         self._tokenizer.no_padding()
         added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
         self._marks = "".join(mark for mark in _PUNCTUATION if mark not in added).encode()
+        self._separator = self._ask(pa.array([_SEPARATOR])).values
         self._forget()
         probe = pa.array([_PROBE])
         self._wordwise = np.array_equal(self._by_words(probe).values, self._ask(probe).values)
@@ -89,7 +92,7 @@ class Encoder:
         missing = np.flatnonzero(entries < 0)
         entries[missing] = len(self._words) + np.arange(len(missing))
         new_words = distinct.take(missing)
-        old, new = self._ids, self._ask(new_words)
+        old, new = self._ids, self._ask_in_lines(new_words)
         self._words = pa.concat_arrays([self._words, new_words])
         self._slots = np.concatenate([self._slots, slots[missing]])
         self._ids = Lists(
@@ -98,6 +101,31 @@ class Encoder:
         )
         return entries
 
+    def _ask_in_lines(self, words: pa.Array) -> Lists:
+        """What ``_ask`` gives, for less: the library's cost per string exceeds that per word.
+
+        Words that could stand anywhere in a text are joined into lines, each followed by a
+        separator of one token. Lines in which that token also stands for itself are asked again.
+        """
+        spelled = utf8(words)
+        joins = (spelled.values[spelled.offsets[:-1]] == ord(" ")) & (len(self._separator) == 1)
+        joins &= spelled.values[spelled.offsets[1:] - 1] > ord(" ")
+        joins &= pc.binary_length(pc.utf8_rtrim_whitespace(words)).to_numpy() == spelled.lengths
+        joined = np.flatnonzero(joins)
+        bounds = np.append(np.arange(0, len(joined), _WORDS_PER_LINE), len(joined))
+        closed = utf8(pc.binary_join_element_wise(words.take(joined), _SEPARATOR, ""))
+        lines = self._ask(Lists(closed.values, closed.offsets[bounds]).to_binary(pa.string()))
+
+        n_separators = Lists(np.isin(lines.values, self._separator), lines.offsets).sums()
+        is_clear = n_separators == np.diff(bounds)
+        joins[joined] = np.repeat(is_clear, np.diff(bounds))
+        ids = lines.take(np.flatnonzero(is_clear)).values
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        others = self._ask(words.filter(~joins))
+        lengths = np.concatenate([np.diff(ends, prepend=-1) - 1, others.lengths])
+        both = Lists(np.concatenate([np.delete(ids, ends), others.values]), offsets_of(lengths))
+        return both.take(np.where(joins, np.cumsum(joins), len(ends) + np.cumsum(~joins)) - 1)
+
     def _ask(self, column: pa.Array) -> Lists:
         ids, lengths = [], []
         for start in range(0, len(column), _WORDS_PER_CALL):

@@ -15,7 +15,8 @@ _MIN_USES = 5
 _FIRST_QUOTA, _MAX_QUOTA = 256, 4096
 _MIN_SAVING = 0.002
 _SLOT_BITS = 19
-_UNRANKED = np.uint16(2**15 - 1)
+# So many codes and their slots stay in the processor's cache.
+_CACHED_CODES = 2**15
 
 
 @dataclass(frozen=True)
@@ -85,15 +86,14 @@ def _replace_pairs(symbols: np.ndarray, quota: int, first_new: int) -> tuple[np.
     width = symbols.itemsize
     codes = np.ndarray(len(symbols) - 1, f"<u{2 * width}", symbols, strides=(width,)).copy()
     chosen = _most_frequent(codes, quota)
-    ranks = _ranks_in(chosen, codes)
+    at, ranks = _occurrences(chosen, codes)
 
     # Of overlapping pairs the more frequent wins, and in a run of one symbol every second pair.
-    priority = np.full(len(codes) + 2, 2 * _UNRANKED)
-    priority[1:-1] = 2 * ranks
-    priority[::2] += 1
-    own = priority[1:-1]
-    at = np.flatnonzero((own < priority[:-2]) & (own < priority[2:]) & (ranks != _UNRANKED))
-    ranks = ranks[at].astype(np.intp)
+    priority, apart = 2 * ranks + (at & 1), np.diff(at) > 1
+    wins = np.ones(len(at), bool)
+    wins[1:] = apart | (priority[1:] < priority[:-1])
+    wins[:-1] &= apart | (priority[:-1] < priority[1:])
+    at, ranks = at[wins], ranks[wins]
 
     pays = np.bincount(ranks, minlength=len(chosen)) >= _MIN_USES
     new_symbols = (first_new - 1 + np.cumsum(pays)).astype(symbols.dtype)
@@ -102,19 +102,18 @@ def _replace_pairs(symbols: np.ndarray, quota: int, first_new: int) -> tuple[np.
     symbols[at] = new_symbols[ranks[replaced]]
     stays = np.ones(len(symbols), bool)
     stays[1:][at] = False
-    return symbols.compress(stays), chosen[pays].view(symbols.dtype).reshape(-1, 2)
+    return symbols[stays], chosen[pays].view(symbols.dtype).reshape(-1, 2)
 
 
 def _most_frequent(codes: np.ndarray, quota: int) -> np.ndarray:
     """Ties go by hash, so that a long repeated passage is shortened in many places at once."""
-    distinct, counts = value_counts(codes)
-    frequent = np.flatnonzero(counts >= _MIN_USES)
-    distinct, counts = distinct[frequent], counts[frequent]
+    codes, reach = np.sort(codes), _MIN_USES - 1
+    distinct, counts = value_counts(codes[reach:][codes[reach:] == codes[:-reach]])
     return distinct[np.lexsort((mix(distinct.astype(np.uint64)), -counts))[:quota]]
 
 
-def _ranks_in(chosen: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The rank of each code, by hash table. A pair whose slot is taken waits for the next pass."""
+def _occurrences(chosen: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places and ranks of the chosen pairs. One whose hash slot is taken waits for a pass."""
     bits = 8 * codes.itemsize
     multiplier = codes.dtype.type(int(GOLDEN) >> (64 - bits))
 
@@ -123,6 +122,13 @@ def _ranks_in(chosen: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
     table = np.full(2**_SLOT_BITS, len(chosen), np.uint16)
     np.minimum.at(table, slots(chosen), np.arange(len(chosen), dtype=np.uint16))
-    ranks = table.take(slots(codes))
-    found = (np.append(chosen, codes[:1]).take(ranks) == codes) & (ranks < len(chosen))
-    return ranks | (~found * _UNRANKED)
+    places, ranks = [], []
+    for start in range(0, len(codes), _CACHED_CODES):
+        some = codes[start : start + _CACHED_CODES]
+        likely = table.take(slots(some))
+        at = np.flatnonzero(likely < len(chosen))
+        likely = likely[at].astype(np.intp)
+        same = chosen[likely] == some[at]
+        places.append(at[same] + start)
+        ranks.append(likely[same])
+    return np.concatenate(places), np.concatenate(ranks)
