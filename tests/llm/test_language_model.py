@@ -2,7 +2,8 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tests.support import assert_same, rows
 from waytrace.llm import jobs
 from waytrace.llm.language_model import Growth, fit_language_model, score_documents, tokenize
 from waytrace.llm.suffix_tree import END, strings_of
+from waytrace.llm.workspace import workspace
 
 
 def tokens_of(text):
@@ -86,6 +88,61 @@ def test_joined_strings_score_as_the_whole_tree_does(spark, levels, tiny_groups,
     assert [row.score for row in found] == pytest.approx(direct)
 
 
+def plain_tree(texts, growth):
+    """The log10 probability of a text, as a function, from dictionaries of word tuples."""
+
+    def endings(text):
+        """For each token, the strings that end in it, shortest first."""
+        tokens = [None, *tokens_of(text)]
+        for end in range(1, len(tokens)):
+            yield [tuple(tokens[end - n : end + 1]) for n in range(min(end, growth.max_depth) + 1)]
+
+    counts = Counter(string for text in texts for strings in endings(text) for string in strings)
+    words = {string: n for string, n in counts.items() if len(string) == 1}
+    n_tokens = sum(words.values())
+    unknown = 1 / (n_tokens + len(words) + 1)
+    frequency = {word: n / n_tokens for word, n in words.items()}
+    probability, back_off = {word: (n + 1) * unknown for word, n in words.items()}, {}
+    successors = defaultdict(list)
+    for string in sorted(counts, key=len):
+        if len(string) > 1 and counts[string] >= growth.min_count:
+            successors[string[:-1]].append(string)
+    for context, strings in successors.items():
+        total = counts[context]
+        shares = [[counts[s] / total for s in strings], [frequency[s[1:]] for s in strings]]
+        shares.append([probability[s[1:]] for s in strings])
+        shares.append(total * np.array(shares[0]) + growth.prior * np.array(shares[2]))
+        shares[3] /= total + growth.prior
+        seen, expected, inherited, smoothed = ([*s, max(1 - sum(s), 1e-12)] for s in shares)
+        divergence = sum(p * math.log(p / q) for p, q in zip(seen, expected))
+        retained = total * divergence > growth.penalty * len(strings) * math.log(n_tokens) / 2
+        frequency.update(zip(strings, seen if retained else expected))
+        probability.update(zip(strings, smoothed if retained else inherited))
+        back_off[context] = smoothed[-1] / inherited[-1] if retained else 1
+
+    def predict(strings):
+        found = unknown
+        for string in strings:
+            found = probability.get(string, found * back_off.get(string[:-1], 1))
+        return math.log10(found)
+
+    return lambda text: sum(map(predict, endings(text)))
+
+
+def test_scores_equal_a_plain_tree_in_several_passes_that_leave_no_files(spark):
+    train = [*map(planted, range(40)), *[prose(n % 3, 60) for n in range(20)], "", None]
+    given = [*train[::7], planted("new"), prose(9, 60), "red then unseen"]
+    growth = Growth(head_words=12, pass_share=0.9, min_pass_keys=1)
+    with workspace(spark) as keep:
+        fitted = fit_language_model(documents(spark, list(enumerate(train))), growth, keep)
+    found = sorted(score_documents(documents(spark, list(enumerate(given))), fitted).collect())
+    assert [row.score for row in found] == pytest.approx(
+        list(map(plain_tree(train, growth), given))
+    )
+    assert fitted.n_passes > 1
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("work-*"))
+
+
 def test_order_matters_to_the_tree_but_not_to_its_base(spark, model, levels):
     text = planted("new")
     given = [(1, text), (2, " ".join(reversed(text.split())))]

@@ -17,6 +17,7 @@ from waytrace.llm.repeated_lines import remove_repeated_lines
 from waytrace.llm.repeated_passages import remove_repeated_passages
 from waytrace.llm.token_counts import count_tokens, read_unigram_pieces
 from waytrace.llm.token_shards import read_token_shards, write_token_shards
+from waytrace.llm.workspace import workspace
 from waytrace.sources.files import literal_glob
 from waytrace.sources.outputs import save_result
 from waytrace.sources.scratch import new_folder
@@ -136,7 +137,8 @@ def language_scores(spark: SparkSession, source: str, folds: int = 7, fold: int
     """Score every document with a suffix tree learned from all but one fold of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
     docs = read_table(spark, source, "documents")
-    model = fit_language_model(docs.where(~held_out))
+    with workspace(spark) as keep:
+        model = fit_language_model(docs.where(~held_out), keep=keep)
     return score_documents(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -3,8 +3,9 @@
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
 They are known by 64-bit hashes. All of them are counted, in a table that stays distributed.
 
-The tree grows by one level for each pass over the corpus, and stays distributed too. Tasks are
-given its commonest words and strings, and the others are joined to the texts that have them.
+The tree grows level by level, and stays distributed too. Tasks are given its commonest words and
+strings, and the others are joined to the texts that have them. Hashes take more room than the words
+they stand for, so counting and joining go in *passes*, each of which frees its files for the next.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -20,14 +22,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waytrace.llm.arrays import Lists, offsets_of
+from waytrace.llm.arrays import Lists, offsets_of, value_counts
 from waytrace.llm.bloom import bloom_filter
 from waytrace.llm.frames import doc_id, join_evenly, stored, text_of
 from waytrace.llm.suffix_tree import END, SuffixTree, string_keys, strings_of
-from waytrace.llm.tasks import MIB, Columns, by_bytes, map_partitions, map_texts, per_worker
+from waytrace.llm.tasks import MIB, Columns, by_bytes, by_key, map_partitions, map_texts, per_worker
 from waytrace.llm.texts import word_hashes
+from waytrace.llm.workspace import Keep, workspace
+from waytrace.primitives.groups import union_all
 
 _KEYS_PER_TALLY = 4_000_000
+_STRINGS_PER_BUCKET = 100_000
+_PARTS = ["context", "suffix"]
+
+KeysOf = Callable[[pa.Array], list[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -35,8 +43,9 @@ class Growth:
     """How the tree is grown; ``SuffixTree.grow`` explains ``prior`` and ``penalty``.
 
     A string needs ``min_count`` occurrences, whatever the size of the corpus. Up to ``head_words``
-    of the commonest words and as many longer strings are broadcast, and the others joined; results
-    do not depend on that number.
+    of the commonest words and as many longer strings are broadcast, and the others joined. A pass
+    shuffles about ``pass_share`` keys for each token of the corpus, but need not be smaller than
+    ``min_pass_keys``. Results do not depend on these three numbers.
     """
 
     max_depth: int = 3
@@ -44,6 +53,11 @@ class Growth:
     prior: float = 50.0
     penalty: float = 1.0
     head_words: int = 500_000
+    pass_share: float = 1 / 3
+    min_pass_keys: int = 4_000_000
+
+    def n_passes(self, n_keys: int, n_tokens: int) -> int:
+        return max(math.ceil(n_keys / max(self.pass_share * n_tokens, self.min_pass_keys)), 1)
 
 
 @dataclass(frozen=True)
@@ -61,13 +75,17 @@ class Head:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``tail`` has the terms of the ``tree`` that are not in the ``head``."""
+    """``tail`` has the terms of the ``tree`` that are not in the ``head``.
+
+    Scoring joins it in ``n_passes``, and does not read the ``tree``.
+    """
 
     tree: SuffixTree
     head: Head
     tail: DataFrame
     n_tokens: int
     n_distinct: int
+    n_passes: int
 
 
 def tokenize(column: pa.Array) -> Lists:
@@ -76,19 +94,29 @@ def tokenize(column: pa.Array) -> Lists:
     return Lists(tokens, offsets_of(words.lengths + 1))
 
 
-def fit_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
-    """Learn from the ``text`` of all rows. A null one is empty; repeated rows count each time."""
+def fit_language_model(
+    docs: DataFrame, growth: Growth = Growth(), keep: Keep = stored
+) -> LanguageModel:
+    """Learn from every whole ``text``. A null one is empty; repeated rows count each time.
+
+    ``keep`` stores the levels of the tree. That of a ``workspace`` will do if only scores are
+    wanted.
+    """
     texts = docs.select(text_of())
-    vocabulary = _count(texts, ["key"], lambda column: [tokenize(column).values])
-    vocabulary = stored(vocabulary, "vocabulary")
-    n_distinct, n_tokens = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    vocabulary = keep(_count_tokens(texts), "vocabulary")
+    n_distinct, n_tokens = _size(vocabulary)
     tree = SuffixTree.root(vocabulary, n_tokens, n_distinct)
     for _ in range(growth.max_depth):
-        strings = _next_strings(texts, tree, growth.min_count)
-        if strings.isEmpty():
-            break
-        tree = tree.grow(strings, growth.prior, growth.penalty)
-    return LanguageModel(tree, *_head_and_tail(tree, growth.head_words), n_tokens, n_distinct)
+        with workspace(docs.sparkSession) as keep_briefly:
+            passes = _next_strings(texts, tree, growth)
+            strings = union_all(keep_briefly(counts, "counts") for counts in passes)
+            if strings.isEmpty():
+                break
+            tree = tree.grow(strings, growth.prior, growth.penalty, keep)
+    head, tail = _head_and_tail(tree, growth.head_words)
+    # A joined key is stored once and shuffled once.
+    n_passes = growth.n_passes(2 * _size(tail)[1], n_tokens)
+    return LanguageModel(tree, head, tail, n_tokens, n_distinct, n_passes)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -96,8 +124,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the text's log10 probability under the tree, and ``base_score`` that under its root
     alone: add-one smoothed counts, with one more entry for any unknown word. A null or empty text
-    is its end token. A model of no rows scores 0. Every row is scored by itself, also under a null
-    or repeated id, and other columns are ignored.
+    is its end token, and a very long one is scored whole. A model of no rows scores 0. Every row is
+    scored by itself, also under a null or repeated id, and other columns are ignored.
     """
     head, strings = model.head, model.tail.where("NOT is_word")
     shared = per_worker(docs.sparkSession, lambda: head)
@@ -106,9 +134,20 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         doc_id bigint, n_tokens bigint, n_head bigint, log_counts double, context_gain double,
         tail array<bigint>
     """
-    texts = docs.select(doc_id(), text_of())
-    partly = map_texts(texts, lambda batch: _score(batch, shared(), may_join), schema)
-    partly = stored(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
+    texts, scores = docs.select(doc_id(), text_of()), []
+    for number in range(model.n_passes):
+        due = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(model.n_passes)) == number)
+        partly = map_texts(due, lambda batch: _score(batch, shared(), may_join), schema)
+        with workspace(docs.sparkSession) as keep_briefly:
+            partly = keep_briefly(
+                partly.withColumn("row", F.monotonically_increasing_id()), "heads"
+            )
+            scores.append(stored(_with_tail(partly, model), "scores"))
+    return union_all(scores)
+
+
+def _with_tail(partly: DataFrame, model: LanguageModel) -> DataFrame:
+    """Complete what the head gave each ``row`` by the terms of its ``tail``."""
     # A term that was rare in training may still be everywhere in the texts that are scored.
     uncounted = partly.select("row", F.explode("tail").alias("key"))
     from_tail = (
@@ -154,53 +193,89 @@ def _score(
     }
 
 
-def _next_strings(texts: DataFrame, tree: SuffixTree, min_count: int) -> DataFrame:
-    """``key, context, suffix, count`` of all strings of the next level seen ``min_count`` times.
+def _size(counts: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the sum of their ``count``."""
+    return counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+
+
+def _next_strings(texts: DataFrame, tree: SuffixTree, growth: Growth) -> Iterator[DataFrame]:
+    """Pass by pass, ``key, context, suffix, count`` of the next level's strings that are frequent.
 
     Both parts of such a string are seen as often, so a filter of those spares counting most others.
     """
-    depth, is_frequent = len(tree.levels), F.col("count") >= min_count
-    parts = tree.levels[-1].where(is_frequent)
-    may_be_part = bloom_filter(parts, parts.count())
-
-    def candidates(column: pa.Array) -> list[np.ndarray]:
-        *_, (keys, _), (_, exists) = strings_of(tokenize(column).values, depth)
-        passes = may_be_part(keys)
-        at = np.flatnonzero(exists & passes & np.roll(passes, 1))
+    depth, parts = len(tree.levels), tree.levels[-1].where(F.col("count") >= growth.min_count)
+    n_parts, n_candidates = _size(parts)
+    may_be_part = bloom_filter(parts, n_parts)
+    n_passes = growth.n_passes(n_candidates, tree.n_tokens)
+    n_buckets = n_candidates // (n_passes * _STRINGS_PER_BUCKET) + 1
+
+    def candidates(number: int, column: pa.Array) -> list[np.ndarray]:
+        *_, (keys, _), (longer, exists) = strings_of(tokenize(column).values, depth)
+        at = np.flatnonzero(exists & ((longer >> 48) % n_passes == number))
+        at = at[may_be_part(keys[at])]
+        at = at[may_be_part(keys[at - 1])]
         return [keys[at - 1], keys[at]]
 
-    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            columns = {name: batch[name].to_numpy() for name in batch.schema.names}
-            yield {"key": string_keys(columns["context"], columns["suffix"]), **columns}
-
-    strings = _count(texts, ["context", "suffix"], candidates).where(is_frequent)
-    schema = "key bigint, context bigint, suffix bigint, count bigint"
-    return stored(map_partitions(strings, with_keys, schema), "counts")
+    for number in range(n_passes):
+        yield _count_strings(texts, partial(candidates, number), n_buckets, growth.min_count)
 
 
-def _count(
-    texts: DataFrame, names: list[str], keys_of: Callable[[pa.Array], list[np.ndarray]]
-) -> DataFrame:
-    """The keys ``names`` and their ``count``. Tasks add up millions before any becomes a row."""
+def _tallies(
+    batches: Iterator[pa.RecordBatch], names: list[str], keys_of: KeysOf
+) -> Iterator[dict[str, np.ndarray]]:
+    """The keys ``names`` with their ``count``, added up over millions at a time."""
 
-    def counted(held: list[pa.Table]) -> Columns:
+    def counted(held: list[pa.Table]) -> dict[str, np.ndarray]:
         groups = pa.concat_tables(held).group_by(names, use_threads=False)
         table = groups.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
-        return {name: table[name].combine_chunks() for name in table.column_names}
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        held = []
-        for batch in by_bytes(batches, MIB):
-            if sum(map(len, held)) * len(names) >= _KEYS_PER_TALLY:
-                yield counted(held)
-                held = []
-            held.append(pa.table(keys_of(batch["text"]), names))
-        if held:
-            yield counted(held)
+        return {name: table[name].to_numpy() for name in table.column_names}
 
-    schema = ", ".join(f"{name} bigint" for name in [*names, "count"])
-    return map_partitions(texts, tally, schema).groupBy(names).agg(F.sum("count").alias("count"))
+    held = []
+    for batch in by_bytes(batches, MIB):
+        if sum(map(len, held)) * len(names) >= _KEYS_PER_TALLY:
+            yield counted(held)
+            held = []
+        held.append(pa.table(keys_of(batch["text"]), names))
+    if held:
+        yield counted(held)
+
+
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    tally = partial(_tallies, names=["key"], keys_of=lambda column: [tokenize(column).values])
+    tallies = map_partitions(texts, tally, "key bigint, count bigint")
+    return tallies.groupBy("key").agg(F.sum("count").alias("count"))
+
+
+def _count_strings(texts: DataFrame, parts_of: KeysOf, n_buckets: int, min_count: int) -> DataFrame:
+    """Most strings are rare, so they travel packed by bucket; only the others become rows."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for tally in _tallies(batches, _PARTS, parts_of):
+            buckets = string_keys(*map(tally.get, _PARTS)) % n_buckets
+            order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+            numbers, sizes = value_counts(buckets)
+            packed = {name: Lists(tally[name][order], offsets_of(sizes)) for name in tally}
+            yield {"bucket": numbers, **{name: lists.to_binary() for name, lists in packed.items()}}
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for bucket in by_key(batches, ["bucket"]):
+            contexts, suffixes, counts = (
+                np.frombuffer(b"".join(bucket[name].to_pylist()), np.int64)
+                for name in (*_PARTS, "count")
+            )
+            codes, keys = pd.factorize(string_keys(contexts, suffixes))
+            totals, examples = np.bincount(codes, counts).astype(np.int64), np.empty_like(keys)
+            examples[codes] = np.arange(len(codes))
+            frequent = totals >= min_count
+            seen_at = examples[frequent]
+            parts = {"context": contexts[seen_at], "suffix": suffixes[seen_at]}
+            yield {"key": keys[frequent], **parts, "count": totals[frequent]}
+
+    dealt = map_partitions(
+        texts, deal, "bucket bigint, context binary, suffix binary, count binary"
+    )
+    dealt = dealt.repartition("bucket").sortWithinPartitions("bucket")
+    return map_partitions(dealt, add_up, "key bigint, context bigint, suffix bigint, count bigint")
 
 
 def _head_and_tail(tree: SuffixTree, size: int) -> tuple[Head, DataFrame]:

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waytrace.llm.arrays import GOLDEN, mix
-from waytrace.llm.frames import join_evenly, stored
+from waytrace.llm.frames import join_evenly
+from waytrace.llm.workspace import Keep, workspace
 
 # Ends every text, and is the context of the first token of a text.
 END = 0
@@ -61,18 +62,25 @@ class SuffixTree:
         }
         return cls((vocabulary.withColumns(shares),), n_tokens)
 
-    def grow(self, strings: DataFrame, prior: float, penalty: float) -> SuffixTree:
+    def grow(self, strings: DataFrame, prior: float, penalty: float, keep: Keep) -> SuffixTree:
         """Add a level, given ``key, context, suffix, count`` of its strings.
 
         A context is retained if its count times the Kullback-Leibler divergence of its successors
         from its suffix's prediction exceeds ``penalty`` times the Bayesian information criterion's
         price of its parameters. Its counts are then smoothed with ``prior`` draws from the suffix.
         """
+        with workspace(strings.sparkSession) as keep_briefly:
+            level = keep(self._next_level(strings, prior, penalty, keep_briefly), "level")
+        return SuffixTree((*self.levels, level), self.n_tokens)
+
+    def _next_level(
+        self, strings: DataFrame, prior: float, penalty: float, keep: Keep
+    ) -> DataFrame:
         count, total, expected, inherited = map(F.col, ["count", "total", "expected", "inherited"])
         # No part of a string is rarer than the string.
         shorter = self.levels[-1].where(count >= strings.agg(F.min(count)).first()[0])
         suffixes = shorter.selectExpr("key suffix", "frequency expected", "probability inherited")
-        strings = stored(join_evenly(strings, suffixes, "suffix", ["key"]), "strings")
+        strings = keep(join_evenly(strings, suffixes, "suffix", ["key"]), "strings")
         contexts = strings.groupBy("context").agg(
             F.count("*").alias("n_successors"),
             F.sum(count * F.log(count / expected)).alias("log_ratios"),
@@ -93,12 +101,11 @@ class SuffixTree:
         contexts = contexts.select("context", "total", passes.alias("retained"), back_off)
 
         retained = F.col("retained")
-        level = join_evenly(strings, contexts, "context", ["key"]).select(
+        return join_evenly(strings, contexts, "context", ["key"]).select(
             *["key", "count", "context", "total", "retained", "back_off", "inherited"],
             F.when(retained, seen).otherwise(expected).alias("frequency"),
             F.when(retained, smoothed).otherwise(inherited).alias("probability"),
         )
-        return SuffixTree((*self.levels, stored(level, "level")), self.n_tokens)
 
     def terms(self) -> DataFrame:
         """``key, is_word, count, gain`` of all tokens and of the strings that change a score.
