@@ -7,6 +7,7 @@ from tests import datasets
 from tests.support import plan_of, settings
 from waytrace.primitives.sizing import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from waytrace.session import build_session
+from waytrace.sources import partitions
 from waytrace.sources.store import Store
 
 
@@ -61,6 +62,19 @@ def tiny_groups(spark):
         yield
 
 
+@pytest.fixture
+def tiny_partitions(spark):
+    """Settings under which even the smallest tables are kept in several partitions."""
+    sizes = {
+        partitions.PARTITION_KEYS: 20,
+        partitions.PARTITION_DAYS: 1,
+        partitions.PARTITION_BUCKETS: 3,
+        partitions.MIN_PARTITIONED_BYTES: 0,
+    }
+    with settings(spark, sizes):
+        yield
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     with settings(spark, {MAX_BROADCAST_ROWS: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):

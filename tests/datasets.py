@@ -17,6 +17,8 @@ TABLES = [
     schema.LABEL_LINES,
     schema.LABELED_IDS,
     schema.PLACES,
+    schema.ZONES,
+    schema.STREET_SEGMENTS,
     schema.PURGE_REQUESTS,
 ]
 

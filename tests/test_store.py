@@ -140,8 +140,8 @@ def test_compaction_leaves_one_sorted_part(spark, tmp_path):
     store.create(*CORE_TABLES)
     for user_id in "312":
         store.commit(append={USERS: users(spark, user_id)})
-    report = maintenance.compact_store(spark, store.root, store.root)
-    assert rows(report) == [("activities", 0, 1, 0), ("trackpoints", 0, 1, 0), ("users", 3, 1, 3)]
+    assert maintenance.compact_store(spark, store.root, store.root).isEmpty()
+    assert len(store.paths("users")) == 3 and len(Store(spark, store.root).paths("users")) == 1
     assert [row.id for row in Store(spark, store.root).read(USERS).collect()] == ["1", "2", "3"]
 
 

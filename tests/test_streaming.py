@@ -4,16 +4,19 @@ import os
 import re
 from collections import Counter, defaultdict
 from functools import partial
+from time import monotonic
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import datasets
 from tests.support import assert_same, at, km_between, rows, settings
-from waytrace.plans import live, loading
-from waytrace.schema import ACTIVITIES, BIGINT, REJECTS, TRACK_LINES, TRACKPOINTS, Table
+from waytrace.plans import live, loading, maintenance
+from waytrace.schema import ACTIVITIES, BIGINT, REJECTS, TRACK_LINES, TRACKPOINTS, USERS, Table
+from waytrace.sources.arrivals import ArrivalReader
+from waytrace.sources.delivery import Delivery
 from waytrace.sources.store import Store
-from waytrace.streaming import tables
+from waytrace.streaming.loading import LoadLooseFiles
 from waytrace.streaming.tables import Changes, KeyedTable
 from waytrace.streaming.totals import ModeTotals
 
@@ -70,7 +73,7 @@ def mode_totals():
     return [(*key, *total) for key, total in totals.items()]
 
 
-def test_mode_totals(spark, tmp_path):
+def test_mode_totals(spark, tmp_path, tiny_partitions):
     arrivals = [DATA["activities"][::2], DATA["activities"][1::2]]
     assert_same(feed(spark, live.stream_mode_totals, tmp_path, ACTIVITIES, arrivals), mode_totals())
 
@@ -133,7 +136,7 @@ def test_gap_alerts(spark, tmp_path):
     assert_same(feed(spark, live.stream_gap_alerts, tmp_path, TRACKPOINTS, IN_ID_ORDER), expected)
 
 
-def test_screening(spark, tmp_path):
+def test_screening(spark, tmp_path, tiny_partitions):
     sent_again = [(point[0] + 10_000, *point[1:]) for point in POINTS]
     statuses = {}
     for _, points in by_activity(filter(is_usable, POINTS + sent_again)):
@@ -148,7 +151,7 @@ def test_screening(spark, tmp_path):
     assert_same(found, [(*p[:2], statuses.get(p[0], "unusable")) for p in POINTS + sent_again])
 
 
-def test_place_presence(spark, awkward, tmp_path, intermediate_plans):
+def test_place_presence(spark, awkward, tmp_path, tiny_partitions, intermediate_plans):
     visitors = defaultdict(list)
     for _, activity_id, latitude, longitude, _, time in POINTS:
         for place_id, _, _, y, x, reach in DATA["places"]:
@@ -162,6 +165,7 @@ def test_place_presence(spark, awkward, tmp_path, intermediate_plans):
     assert is_pushed_to_a_scan("GreaterThanOrEqual(window_start,", intermediate_plans)
 
 
+@pytest.mark.usefixtures("tiny_partitions")
 def test_sessions_grow_and_merge(spark, awkward, tmp_path, tiny_groups, intermediate_plans):
     expected = []
     for user_id, points in by_user(point for point in POINTS if point[5]):
@@ -177,7 +181,7 @@ def test_sessions_grow_and_merge(spark, awkward, tmp_path, tiny_groups, intermed
     assert is_pushed_to_a_scan("GreaterThanOrEqual(session_end,", intermediate_plans)
 
 
-def test_latest_positions(spark, awkward, tmp_path):
+def test_latest_positions(spark, awkward, tmp_path, tiny_partitions):
     latest = {
         user_id: max(points, key=lambda point: (point[5], point[0]))
         for user_id, points in by_user(filter(is_usable, POINTS))
@@ -217,10 +221,59 @@ def test_loose_files_are_loaded_as_they_land(spark, tmp_path):
     ]
 
 
-def test_keyed_table_stays_right_and_short_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 2)
-    table = KeyedTable(Table.of("counts", key=BIGINT, value=BIGINT), ("key",))
-    store, expected = Store(spark, str(tmp_path)), Counter()
+def test_a_running_stream_sees_hidden_and_empty_files_once_each(spark, tmp_path):
+    start, end = at("2008-05-01 10:00:00"), at("2008-05-01 10:01:00")
+    track = datasets.HEADER + [datasets.track_line(moment) for moment in (start, end)]
+    labels = [datasets.LABEL_HEADER, datasets.label_line(start, end, "walk")]
+    first = {"Data/001/labels.txt": labels, "Data/001/Trajectory/a.plt": track}
+    landing, target = datasets.write_files(tmp_path / "landing", first), f"{tmp_path}/store"
+    job = LoadLooseFiles(spark, target, Delivery(spark, landing), USERS.empty(spark))
+    running = job.start(landing, every="200 milliseconds", max_files=1)
+
+    def wait_until(has_happened):
+        deadline = monotonic() + 240
+        while not has_happened():
+            assert not running.awaitTermination(1) and monotonic() < deadline
+
+    try:
+        wait_until(lambda: job.store.version == 2)
+        for name, lines in {"_b.plt": track, "empty.plt": []}.items():
+            datasets.write_files(tmp_path, {"upload": lines})
+            os.utime(tmp_path / "upload", (1e9, 1e9))
+            (tmp_path / "upload").rename(f"{landing}/Data/001/Trajectory/{name}")
+        wait_until(lambda: job.store.version >= 4)
+        wait_until(lambda: running.lastProgress["batchId"] > job.store.last_batch)
+    finally:
+        running.stop()
+    assert job.store.version == 4
+    assert rows(job.result(), "id", "source_file", "n_points") == [
+        (1, "a.plt", 2), (2, "_b.plt", 2)
+    ]
+    assert rows(job.store.read(REJECTS)) == [("001", "empty.plt", None, "empty")]
+
+
+def test_a_look_announces_recent_arrivals_and_a_sweep_all_files(tmp_path):
+    names = [
+        "old/Trajectory/a.plt", "new/Trajectory/.b.plt", "new/Trajectory/c.txt", "x/Trajectory"
+    ]
+    datasets.write_files(tmp_path, dict.fromkeys([*names, "stray.plt"], ""))
+    for path in [*tmp_path.rglob("*"), tmp_path]:
+        os.utime(path, (1e9, 1e9))
+    os.utime(tmp_path / "new" / "Trajectory")
+    reader = ArrivalReader(f"file:{tmp_path}", "run", n_tasks=2, slack=60, sweep=3600)
+    now = reader.latestOffset()
+
+    def announced(since):
+        return sorted(row[1] for part in reader.partitions(since, now) for row in reader.read(part))
+
+    assert announced(now) == [".b.plt"]
+    assert announced(reader.initialOffset()) == [".b.plt", "a.plt"]
+
+
+def test_upserts_rewrite_only_the_partitions_of_their_keys(spark, tmp_path, tiny_partitions):
+    counts = Table.of("counts", key=BIGINT, value=BIGINT).partitioned("key", "value")
+    table, store, expected = KeyedTable(counts, ("key",)), Store(spark, str(tmp_path)), Counter()
+    folders_of_zero = set()
     for batch_id in range(5):
         changes = Changes(store, batch_id)
         new = spark.range(batch_id, batch_id + 3).selectExpr("id AS key", f"{batch_id}L AS value")
@@ -229,15 +282,19 @@ def test_keyed_table_stays_right_and_short_through_compaction(spark, tmp_path, m
         for key in range(1, batch_id + 1, 2):
             del expected[key]
         dict.update(expected, rows(new))
-        assert dict(rows(table.read(store))) == expected and len(store.paths("counts")) <= 2
+        assert rows(spark.read.parquet(*store.paths("counts"))) == sorted(expected.items())
+        assert len(store.paths("counts")) == len(expected)
+        folders_of_zero.update(path for path in store.paths("counts") if path.endswith(".0"))
+    assert len(folders_of_zero) == 1
 
 
-def test_appended_table_keeps_all_rows_in_few_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+def test_appended_table_is_compacted_between_batches(spark, tmp_path):
     table = Table.of("numbers", number=BIGINT)
     for batch_id in range(8):
         changes = Changes(Store(spark, str(tmp_path)), batch_id)
         changes.append(table, spark.range(batch_id, batch_id + 1).toDF("number"))
         changes.commit()
-        assert len(changes.store.paths("numbers")) <= 3
-    assert rows(changes.store.read(table)) == [(number,) for number in range(8)]
+    maintenance.compact_store(spark, str(tmp_path), str(tmp_path))
+    store = Store(spark, str(tmp_path))
+    assert len(store.paths("numbers")) == 1 and store.last_batch == 7
+    assert rows(store.read(table)) == [(number,) for number in range(8)]

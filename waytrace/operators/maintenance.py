@@ -137,18 +137,10 @@ def audit_activity_bounds(
     )
 
 
-def purge(
-    users: DataFrame,
-    activities: DataFrame,
-    points: DataFrame,
-    requests: DataFrame,
-    quarantined: DataFrame | None = None,
-) -> Repair:
-    """Remove the requested users and activities and all that depends on them.
-
-    A target that has no row of its own still takes its dependants with it. The log has one row per
-    removed row, whose ``cause`` says whether it was ``requested`` or went by ``cascade``. Points in
-    ``quarantined`` go like the others, but are not logged.
+def purge_targets(activities: DataFrame, requests: DataFrame) -> dict[Table, DataFrame]:
+    """For each table, the key column that a purge goes by, and whether such rows are ``requested``.
+
+    A target that has no row of its own still takes its dependants with it.
     """
     user_ids = lookup_table(requests.select("user_id").dropna().distinct())
     of_users = activities.join(user_ids, "user_id", "left_semi").select("id", F.lit(False))
@@ -159,19 +151,28 @@ def purge(
         .groupBy("activity_id")
         .agg(F.max("requested").alias("requested"))
     )
-    removals = {
-        USERS: (users, user_ids.toDF("id"), F.lit(True)),
-        ACTIVITIES: (activities, activity_ids.toDF("id", "requested"), F.col("requested")),
-        TRACKPOINTS: (points, activity_ids, F.lit(False)),
+    of_activities = activity_ids.withColumn("requested", F.lit(False))
+    return {
+        USERS: user_ids.toDF("id").withColumn("requested", F.lit(True)),
+        ACTIVITIES: activity_ids.toDF("id", "requested"),
+        TRACKPOINTS: of_activities,
+        QUARANTINED_POINTS: of_activities,
     }
-    tables, logs = {}, []
-    for table, (rows, targets, requested) in removals.items():
-        key = targets.columns[0]
-        tables[table] = rows.join(targets, key, "left_anti")
-        logs.append(rows.join(targets, key).select(_purge_log_row(table, requested)))
-    if quarantined is not None:
-        tables[QUARANTINED_POINTS] = quarantined.join(activity_ids, "activity_id", "left_anti")
-    return Repair(tables, union_all(logs))
+
+
+def purge(tables: Mapping[Table, DataFrame], targets: Mapping[Table, DataFrame]) -> Repair:
+    """Remove the rows of ``purge_targets`` from the tables, or from those parts that hold any.
+
+    The log has one row per removed row, whose ``cause`` says whether it was ``requested`` or went
+    by ``cascade``. Quarantined points go like the others, but are not logged.
+    """
+    remaining, logs = {}, []
+    for table, rows in tables.items():
+        key = targets[table].columns[0]
+        remaining[table] = rows.join(targets[table], key, "left_anti")
+        if table != QUARANTINED_POINTS:
+            logs.append(rows.join(targets[table], key).select(_purge_log_row(table)))
+    return Repair(remaining, union_all(logs))
 
 
 def remove_reloaded(activities: DataFrame, points: DataFrame) -> Repair:
@@ -234,9 +235,9 @@ def _foreign_key_faults(children: DataFrame, column: str, parents: DataFrame) ->
     )
 
 
-def _purge_log_row(table: Table, requested: Column) -> list[Column]:
+def _purge_log_row(table: Table) -> list[Column]:
     return [
         F.lit(table.name).alias("table_name"),
         F.col("id").cast("string"),
-        F.when(requested, "requested").otherwise("cascade").alias("cause"),
+        F.when(F.col("requested"), "requested").otherwise("cascade").alias("cause"),
     ]

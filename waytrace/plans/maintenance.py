@@ -6,10 +6,12 @@ the source alone and puts the repaired tables there; without one it is a trial r
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waytrace.operators import maintenance, parsing, quality
+from waytrace.operators import ingest, maintenance, parsing, quality, reexports
 from waytrace.operators.maintenance import Repair
 from waytrace.operators.track_files import MAX_POINTS
 from waytrace.primitives.groups import union_all
@@ -18,10 +20,13 @@ from waytrace.schema import (
     CORE_TABLES,
     PURGE_REQUESTS,
     QUARANTINED_POINTS,
+    REJECTS,
     TRACKPOINTS,
-    USERS,
+    Table,
 )
+from waytrace.sources import partitions
 from waytrace.sources.delivery import Delivery
+from waytrace.sources.ids import LastIds
 from waytrace.sources.store import Store, read_tables
 
 
@@ -93,11 +98,48 @@ def mode_plausibility(spark: SparkSession, source: str) -> DataFrame:
 def purge_cascade(
     spark: SparkSession, source: str, target: str | None = None, requests_from: str | None = None
 ) -> DataFrame:
-    """Delete the users and activities named in ``purge_requests`` with all that depends on them."""
+    """Delete the users and activities named in ``purge_requests`` with all that depends on them.
+
+    Only the partitions that lose rows are rewritten.
+    """
     store = Store.for_change(spark, source, target)
     requests = Store(spark, requests_from or source).read(PURGE_REQUESTS)
-    quarantined = store.read(QUARANTINED_POINTS) if store.has(QUARANTINED_POINTS) else None
-    return _apply(store, maintenance.purge(*map(store.read, CORE_TABLES), requests, quarantined))
+    targets = maintenance.purge_targets(store.read(ACTIVITIES), requests)
+    touched = {
+        table: partitions.parts_with(store, table, keys, keys.columns[:1])
+        for table, keys in targets.items()
+        if table in CORE_TABLES or store.has(table)
+    }
+    rows = {table: store.read_parts(table, parts) for table, parts in touched.items()}
+    repair = maintenance.purge(rows, targets)
+    store.commit(append=_laid_out(store, repair.tables), retire=touched)
+    return repair.log
+
+
+def replace_reexported_tracks(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    tracks_from: str | None = None,
+    max_points: int = MAX_POINTS,
+) -> DataFrame:
+    """Give stored activities the points of a delivery's new exports of their files.
+
+    Faulty exports go to ``rejects`` and change nothing. Only the partitions with changed activities
+    are rewritten. Returns each activity whose file was delivered, its outcome and its new state.
+    """
+    store = Store.for_change(spark, source, target)
+    lines = Delivery(spark, tracks_from or source).track_lines()
+    review = reexports.review(lines, store.read(ACTIVITIES), store.read(TRACKPOINTS), max_points)
+    keys = review.changed.selectExpr("activity_id", "activity_id AS id")
+    touched = {t: partitions.parts_for(store, t, keys) for t in (ACTIVITIES, TRACKPOINTS)}
+    rows = [store.read_parts(table, parts) for table, parts in touched.items()]
+    tables = reexports.replaced(*rows, review.changed, LastIds.of(store).point)
+    tables[REJECTS] = ingest.not_among(
+        store.read_or_empty(REJECTS), review.rejects, REJECTS.columns
+    )
+    store.commit(append=_laid_out(store, tables), retire=touched)
+    return reexports.report(review.outcomes, store.read(ACTIVITIES), store.read(TRACKPOINTS))
 
 
 def remove_reloaded_activities(
@@ -119,26 +161,34 @@ def backfill_modes(
 
 
 def compact_store(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rewrite the three tables, which every load leaves in one more part, as one sorted part each.
+    """Lay activities and points out as one sorted partition for each range of activity ids.
 
-    Sorted files let scans skip by user and activity. Returns, for each table, its number of parts
-    before and after, and the rows that it holds afterwards.
+    Later purges and replacements then touch few files. Any other table that loads or streams have
+    left in several parts becomes one. Returns the ``n_rows`` of each table and ``key_range``.
     """
     store = Store.for_change(spark, source, target)
-    layout = {USERS: ["id"], ACTIVITIES: ["user_id", "id"], TRACKPOINTS: ["activity_id", "id"]}
-    parts_before = {table: len(store.paths(table.name)) for table in layout}
-    store.commit(replace={table: store.read(table).orderBy(by) for table, by in layout.items()})
+    ranged = [ACTIVITIES, TRACKPOINTS, QUARANTINED_POINTS]
+    tables = {t: partitions.in_partitions(store.read(t), t) for t in ranged if store.has(t)}
+    for name in set(store.table_names()) - {table.name for table in ranged}:
+        if len(paths := store.paths(name)) > 1 and not any(map(partitions.name_of, paths)):
+            table = store.describe(name)
+            tables[table] = store.read(table).orderBy(table.columns)
+    store.commit(replace=tables)
     return union_all(
-        store.read(table).agg(
+        store.read_or_empty(table)
+        .groupBy(
             F.lit(table.name).alias("table_name"),
-            F.lit(n_parts).alias("parts_before"),
-            F.lit(len(store.paths(table.name))).alias("parts_after"),
-            F.count("*").alias("n_rows"),
+            partitions.partition_number(spark, table)[1].alias("key_range"),
         )
-        for table, n_parts in parts_before.items()
+        .agg(F.count("*").alias("n_rows"))
+        for table in ranged
     )
 
 
+def _laid_out(store: Store, tables: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    return {table: partitions.laid_out(store, table, rows) for table, rows in tables.items()}
+
+
 def _apply(store: Store, repair: Repair) -> DataFrame:
-    store.commit(replace=repair.tables)
+    store.commit(replace=_laid_out(store, repair.tables))
     return repair.log

@@ -1,7 +1,7 @@
 """The inspection and repair jobs in DuckDB SQL."""
 
 from waytrace.operators.quality import TOP_SPEEDS
-from waytrace.plans.shared_sql import LABELS, steps
+from waytrace.plans.shared_sql import FILES, LABELS, steps
 
 USER_INVENTORY = """
 SELECT user_id, count(DISTINCT a.id) AS n_activities, count(p.id) AS n_points,
@@ -10,13 +10,40 @@ FROM activities a FULL JOIN trackpoints p ON p.activity_id = a.id
 GROUP BY user_id
 """
 
-COMPACT_STORE = " UNION ALL ".join(
-    f"""
-    SELECT '{table}' AS table_name, 1 AS parts_before, 1 AS parts_after, count(*) AS n_rows
-    FROM {table}
-    """
-    for table in ("users", "activities", "trackpoints")
+COMPACT_STORE = """
+SELECT 'activities' AS table_name, id // 250000 AS key_range, count(*) AS n_rows
+FROM activities GROUP BY ALL
+UNION ALL SELECT 'trackpoints', activity_id // 250000, count(*) FROM trackpoints GROUP BY ALL
+"""
+
+REPLACE_REEXPORTED_TRACKS = f"""
+WITH {FILES}, exported AS (
+    SELECT user_id, source_file,
+           list(row(latitude, longitude, altitude, date_time) ORDER BY line_no) AS new_points
+    FROM data_lines WHERE reason IS NULL GROUP BY ALL
+), held AS (
+    SELECT activity_id AS id, min(id) AS first_id,
+           list(row(latitude, longitude, altitude, date_time) ORDER BY trackpoints.id) AS old_points
+    FROM trackpoints GROUP BY activity_id
+), judged AS (
+    SELECT a.*, f.start_date_time AS new_start, f.end_date_time AS new_end, first_id,
+           coalesce(len(old_points), 0) AS n_old, len(new_points) AS n_new,
+           CASE WHEN n_lines > 2500 OR broken OR new_start IS NULL OR new_end IS NULL
+                    THEN 'rejected'
+                WHEN new_points IS NOT DISTINCT FROM old_points THEN 'unchanged'
+                ELSE 'replaced' END AS outcome,
+           outcome = 'replaced' AS is_new
+    FROM activities a JOIN files f USING (user_id, source_file)
+    LEFT JOIN exported USING (user_id, source_file) LEFT JOIN held USING (id)
 )
+SELECT id AS activity_id, outcome, if(is_new, new_start, start_date_time) AS start_date_time,
+       if(is_new, new_end, end_date_time) AS end_date_time, n_old AS n_points_before,
+       if(is_new, n_new, n_old) AS n_points,
+       if(is_new, (SELECT coalesce(max(id), 0) FROM trackpoints) + 1 - n_new
+                  + sum(if(is_new, n_new, 0)) OVER (ORDER BY id),
+          first_id)::BIGINT AS first_point_id
+FROM judged
+"""
 
 _PRIMARY_KEYS = [
     f"""

@@ -49,6 +49,25 @@ def map_groups(
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
+def map_runs(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], kernel: Kernel, schema: StructType
+) -> DataFrame:
+    """``map_groups`` without the shuffle, on whatever parts of the groups a batch happens to hold.
+
+    It serves to reduce rows before a shuffle, as a partial sum does. Keys and order must be
+    numbers.
+    """
+    arrow_schema, batch_rows = to_arrow_schema(schema), max_group_rows(rows.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _gathered(batches, batch_rows):
+            columns = take(columns, np.lexsort([columns[name] for name in [*keys, *order][::-1]]))
+            starts = _group_starts(columns, list(keys))
+            yield pa.RecordBatch.from_pydict(kernel(columns, starts), schema=arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
 def take(columns: Arrays, rows: np.ndarray | slice) -> Arrays:
     return {name: values[rows] for name, values in columns.items()}
 
@@ -58,6 +77,22 @@ def group_ends(starts: np.ndarray) -> np.ndarray:
     return np.append(starts[1:], True)
 
 
+def group_slices(starts: np.ndarray) -> list[slice]:
+    """The rows of each group."""
+    bounds = [*np.flatnonzero(starts).tolist(), len(starts)]
+    return list(map(slice, bounds, bounds[1:]))
+
+
+def first_rows(starts: np.ndarray) -> np.ndarray:
+    """For each row, the first row of its group."""
+    return np.maximum.accumulate(np.arange(len(starts)) * starts)
+
+
+def schema_with(rows: DataFrame, columns: Sequence[str], further: str) -> StructType:
+    """The schema of some columns of ``rows``, followed by the ``further`` ones."""
+    return StructType([*[rows.schema[name] for name in columns], *StructType.fromDDL(further)])
+
+
 def _gathered(batches: Iterator[pa.RecordBatch], min_rows: int) -> Iterator[Arrays]:
     """Join Arrow batches into larger ones, over which the fixed cost of a kernel spreads."""
     while True:

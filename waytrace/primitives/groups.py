@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waytrace.primitives.sequences import Sequences, overall, running_count
-from waytrace.primitives.sizing import broadcast_if_small, max_group_rows, shuffle_partitions
+from waytrace.primitives.sizing import (
+    broadcast_if_small,
+    fits_broadcast,
+    max_group_rows,
+    shuffle_partitions,
+)
 from waytrace.sources.scratch import checkpoint
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
@@ -78,6 +83,29 @@ def spread_crowded(
     return rows, partners, [*keys, "_salt"]
 
 
+def join_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    weight: Column | None = None,
+) -> DataFrame:
+    """Join ``rows``, of which any number may share a key, to a ``table`` with few rows for each.
+
+    The table is counted, a row that holds an array as ``weight`` rows, and broadcast if it is
+    small. Otherwise the ``rows`` of hot keys are salted by ``spread_by``.
+    """
+    table = checkpoint(table)
+    n_rows = table.count() if weight is None else table.agg(F.sum(weight)).first()[0] or 0
+    if fits_broadcast(rows.sparkSession, n_rows):
+        return rows.join(F.broadcast(table), list(keys), how)
+    rows = checkpoint(rows)
+    loads = rows.groupBy(*keys).agg(F.count("*").alias("n_pairs"))
+    rows, table, on = spread_crowded(rows, table, loads, spread_by)
+    return rows.join(table, on, how).drop("_salt")
+
+
 def middle_values(
     rows: DataFrame, keys: Sequence[str], value: str, sizes: DataFrame | None = None
 ) -> DataFrame:

@@ -188,6 +188,10 @@ class Sequences:
     def with_columns(self, **columns: Column) -> Sequences:
         return replace(self, frame=self.frame.withColumns(columns))
 
+    def joined(self, other: DataFrame, on: Sequence[str], how: str = "inner") -> Sequences:
+        """Join a table that has at most one row for each of these, so that no group grows."""
+        return replace(self, frame=self.frame.join(other, list(on), how))
+
     def with_previous(self, *columns: str) -> Sequences:
         """Add the struct ``previous``: these columns of the row before, null for the first row."""
         return self.scan(previous=before("adjacent", F.struct(*columns)))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,10 @@ INT = T.IntegerType()
 BIGINT = T.LongType()
 DOUBLE = T.DoubleType()
 TIME = T.TimestampNTZType()
+RINGS = T.ArrayType(T.ArrayType(T.StructType().add("longitude", DOUBLE).add("latitude", DOUBLE)))
+
+# How a column decides a row's partition; see `sources.partitions`.
+Rule = Literal["range", "days", "hash", "value"]
 
 _LOSSLESS_CASTS = {
     (T.ShortType(), INT),
@@ -35,11 +40,20 @@ class Table:
 
     name: str
     schema: T.StructType
+    partitioning: tuple[str, Rule] | None = field(default=None, compare=False)
 
     @classmethod
     def of(cls, name: str, /, **columns: T.DataType) -> Table:
         return cls(name, T.StructType([T.StructField(*column) for column in columns.items()]))
 
+    def partitioned(self, column: str, by: Rule) -> Table:
+        return replace(self, partitioning=(column, by))
+
+    def extended(self, name: str, /, **columns: T.DataType) -> Table:
+        """A table with this one's columns and partitions, and further columns."""
+        schema = T.StructType([*self.schema, *Table.of(name, **columns).schema])
+        return replace(self, name=name, schema=schema)
+
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
@@ -56,7 +70,7 @@ class Table:
         """
         if sorted(rows.columns) != sorted(self.columns):
             raise SchemaMismatch(f"{self.name} has columns {self.columns}, not {rows.columns}")
-        return rows.select([self._fitted(field, rows.schema[field.name]) for field in self.schema])
+        return rows.select([self._fitted(own, rows.schema[own.name]) for own in self.schema])
 
     def _fitted(self, declared: T.StructField, offered: T.StructField) -> Column:
         value = F.col(declared.name)
@@ -95,7 +109,7 @@ ACTIVITIES = Table.of(
     start_date_time=TIME,
     end_date_time=TIME,
     source_file=STRING,
-)
+).partitioned("id", "range")
 TRACKPOINTS = Table.of(
     "trackpoints",
     id=BIGINT,
@@ -104,13 +118,11 @@ TRACKPOINTS = Table.of(
     longitude=DOUBLE,
     altitude=INT,
     date_time=TIME,
-)
+).partitioned("activity_id", "range")
 CORE_TABLES = (USERS, ACTIVITIES, TRACKPOINTS)
 
 REJECTS = Table.of("rejects", user_id=STRING, source_file=STRING, line_no=BIGINT, reason=STRING)
-QUARANTINED_POINTS = Table(
-    "quarantined_points", T.StructType([*TRACKPOINTS.schema, T.StructField("status", STRING)])
-)
+QUARANTINED_POINTS = TRACKPOINTS.extended("quarantined_points", status=STRING)
 
 PLACES = Table.of(
     "places",
@@ -121,8 +133,20 @@ PLACES = Table.of(
     longitude=DOUBLE,
     half_width=DOUBLE,
 )
+# Polygons in the plane of longitude and latitude: an outer ring of corners, then any holes.
+ZONES = Table.of("zones", place_id=BIGINT, rings=RINGS)
+# Straight two-way streets. They join where their ends have the same coordinates.
+STREET_SEGMENTS = Table.of(
+    "street_segments",
+    segment_id=BIGINT,
+    start_latitude=DOUBLE,
+    start_longitude=DOUBLE,
+    end_latitude=DOUBLE,
+    end_longitude=DOUBLE,
+)
 PURGE_REQUESTS = Table.of(
     "purge_requests", request_id=BIGINT, user_id=STRING, activity_id=BIGINT, requested_at=TIME
 )
 
-STORED_TABLES = (*CORE_TABLES, REJECTS, QUARANTINED_POINTS, PLACES, PURGE_REQUESTS)
+_LISTS = (PLACES, ZONES, STREET_SEGMENTS, PURGE_REQUESTS)
+STORED_TABLES = (*CORE_TABLES, REJECTS, QUARANTINED_POINTS, *_LISTS)

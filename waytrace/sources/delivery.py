@@ -15,14 +15,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waytrace.primitives.sizing import lookup_table
 from waytrace.schema import LABEL_LINES, LABELED_IDS, TRACK_BLOCKS, TRACK_LINES
-from waytrace.sources import files, scratch, trees
+from waytrace.sources import files, trees
 from waytrace.sources.store import Store
-from waytrace.sources.trees import DATA_FOLDER, ID_LIST, LABEL_FILE, TRACK_FOLDER, TRACK_SUFFIX
+from waytrace.sources.trees import DATA_FOLDER, ID_LIST, LABEL_FILE
 
 
 class Delivery:
@@ -45,7 +45,7 @@ class Delivery:
 
     def track_lines(self) -> DataFrame:
         """``user_id, file_name, line_no, line``, from line 1; an empty file has a null line 0."""
-        lines = self._packed.read_or_empty(TRACK_LINES).union(self.loose_track_lines())
+        lines = self._packed.read_or_empty(TRACK_LINES).union(self._loose_lines(_is_track()))
         if self._packed.has(TRACK_BLOCKS):
             blocks = self._packed.read(TRACK_BLOCKS)
             large = blocks.where(F.col("block") == 1).select("user_id", "file_name")
@@ -53,10 +53,6 @@ class Delivery:
             lines = lines.union(trees.lines_of_blocks(blocks, of_large))
         return self._of_user(lines)
 
-    def loose_track_lines(self, condition: Column | None = None) -> DataFrame:
-        """The lines of the tree's tracks whose ``file_name`` and ``n_bytes`` meet ``condition``."""
-        return self._loose_lines(_is_track() if condition is None else _is_track() & condition)
-
     def track_blocks(self) -> DataFrame:
         """The bytes of the tree's tracks, and of those that are archived already."""
         blocks = self._of_user(self._packed.read_or_empty(TRACK_BLOCKS))
@@ -105,47 +101,3 @@ class Delivery:
 
 def _is_track() -> Column:
     return F.col("file_name") != LABEL_FILE
-
-
-def numbered_lines(text_lines: DataFrame, data_folder: str) -> DataFrame:
-    """Numbered lines of files that several tasks read, one byte range each.
-
-    A task numbers the lines of its range consecutively, so a line's number in the file is its
-    number in the range plus the lines of all earlier ranges.
-    """
-    split = ["file_path", "file_block_start"]
-    lines = scratch.checkpoint(
-        text_lines.select(
-            *[f"_metadata.{name}" for name in split],
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
-    )
-    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
-    shifts = (
-        lines.groupBy(split)
-        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-        .select(*split, (F.sum("n_lines").over(so_far) - F.col("last_serial")).alias("shift"))
-    )
-    shifts = lookup_table(_with_owner(shifts, data_folder)).where(F.isnotnull("file_name"))
-    return (
-        lines.join(shifts, split)
-        .withColumn("line_no", F.col("serial") + F.col("shift"))
-        .select(TRACK_LINES.columns)
-    )
-
-
-def _with_owner(rows: DataFrame, data_folder: str) -> DataFrame:
-    """Add ``user_id`` and ``file_name`` from ``file_path``; the name is null outside the layout."""
-    depth = len([name for name in data_folder.split("/") if name])
-    # The path is percent-encoded, but a plus sign in it is a plus sign.
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    user_id, second, third, deeper = (F.get("names", index) for index in range(4))
-    is_label = (second == LABEL_FILE) & third.isNull()
-    is_track = (second == TRACK_FOLDER) & third.endswith(TRACK_SUFFIX) & deeper.isNull()
-    return (
-        rows.withColumn("names", F.slice(F.split(path, "/+"), depth + 1, 4))
-        .withColumn("user_id", user_id)
-        .withColumn("file_name", F.when(is_label, second).when(is_track, third))
-        .drop("names")
-    )

@@ -4,6 +4,7 @@ Spark writes each change to new folders, the *parts*. One small file then lists
 every table, and readers follow the newest such list::
 
     <root>/parts/<random name>/*.parquet
+    <root>/parts/<random name>/partition=<name>/*.parquet
     <root>/commits/0000000001.json
 
 A job that stops before it publishes its list has changed nothing. Parts are never rewritten or
@@ -24,10 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waytrace.schema import STORED_TABLES, SchemaMismatch, Table
+from waytrace.schema import STORED_TABLES, STRING, SchemaMismatch, Table
 from waytrace.session import side_by_side
 from waytrace.sources import files, scratch
 
+# Rows that come with this further column are written as one part for each of its values.
+PARTITION = "partition"
+
 _PLAIN_SUFFIX = ".parquet"
 
 
@@ -41,9 +45,9 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """Rows that are written but not yet committed. ``path`` is ``None`` if there were none."""
+    """The folders of rows that are written but not yet committed."""
 
-    path: str | None
+    paths: tuple[str, ...] = ()
 
 
 class Store:
@@ -118,10 +122,16 @@ class Store:
         return Table(name, self.spark.read.parquet(*paths).schema)
 
     def read(self, table: Table) -> DataFrame:
-        return self._read_parts(table, self.paths(table.name))
+        return self.read_parts(table, self.paths(table.name))
 
     def read_staged(self, table: Table, part: Part) -> DataFrame:
-        return self._read_parts(table, [part.path] if part.path else [])
+        return self.read_parts(table, part.paths)
+
+    def read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return table.empty(self.spark)
+        paths = [files.literal_glob(self._located(part)) for part in parts]
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.has(table) else table.empty(self.spark)
@@ -131,15 +141,18 @@ class Store:
 
         Plain files that the store began with are listed too. Earlier versions may still read them.
         """
-        used = [f"{path}/" for name in self.table_names() for path in self.paths(name)]
+        used = {path for name in self.table_names() for path in self.paths(name)}
+        partly_used = {path.rpartition("/")[0] for path in used}
         names = files.matching_names(self.spark, self.root, f"*{_PLAIN_SUFFIX}")
-        names += [f"parts/{n}" for n in files.matching_names(self.spark, f"{self.root}/parts")]
-        paths = map(self._located, names)
-        return [path for path in paths if not any(own.startswith(f"{path}/") for own in used)]
+        for name in files.matching_names(self.spark, f"{self.root}/parts"):
+            folder = self._located(f"parts/{name}")
+            inner = files.matching_names(self.spark, folder, "*=*") if folder in partly_used else []
+            names += [f"{folder}/{part}" for part in inner] or [folder]
+        return [path for path in map(self._located, names) if path not in used]
 
     def create(self, *tables: Table) -> None:
         """Add those of ``tables`` that are absent, without rows."""
-        absent = {table: Part(None) for table in tables if not self.has(table)}
+        absent = {table: Part() for table in tables if not self.has(table)}
         if absent:
             self.commit(replace=absent)
 
@@ -150,24 +163,17 @@ class Store:
         tables = {k: v for k, v in self._listing["tables"].items() if k not in names}
         self._publish(tables)
 
-    def merge_newest(self, table: Table) -> None:
-        """Rewrite a table's last parts as one, back to a part that outweighs all after it.
-
-        A row is so rewritten only as often as the part that holds it doubles.
-        """
-        entry = self._listing["tables"][table.name]
-        parts = entry["parts"]
-        sizes = [files.size(self.spark, path) for path in self.paths(table.name)]
-        first = next((n for n in range(len(parts)) if sizes[n] <= sum(sizes[n + 1 :])), -2)
-        merged = self.stage(table, self._read_parts(table, parts[first:]))
-        entry = {**entry, "parts": [*parts[:first], merged.path]}
-        self._publish({**self._listing["tables"], table.name: entry}, notes=self.notes)
-
     def stage(self, table: Table, rows: DataFrame) -> Part:
         """Write rows for ``table``. No reader sees them until a commit names the part."""
-        part = f"parts/{table.name}-{uuid.uuid4().hex}"
-        table.conform(rows).write.parquet(f"{self.root}/{part}")
-        return Part(part)
+        folder = f"parts/{table.name}-{uuid.uuid4().hex}"
+        path = self._located(folder)
+        if PARTITION in table.columns or PARTITION not in rows.columns:
+            table.conform(rows).write.parquet(path)
+            return Part((folder,))
+        rows = table.extended(table.name, **{PARTITION: STRING}).conform(rows)
+        rows.write.partitionBy(PARTITION).parquet(path)
+        written = files.matching_names(self.spark, path, f"{PARTITION}=*")
+        return Part(tuple(f"{folder}/{name}" for name in written))
 
     def stage_split(self, table: Table, rows: DataFrame, condition: Column) -> tuple[Part, Part]:
         """Write the rows that meet ``condition`` and the rest as two parts, in a single pass."""
@@ -175,7 +181,7 @@ class Store:
         sides = table.conform(rows).withColumn("side", F.when(condition, "yes").otherwise("no"))
         sides.write.partitionBy("side").parquet(f"{self.root}/{folder}")
         written = files.matching_names(self.spark, f"{self.root}/{folder}", "side=*")
-        yes, no = (f"{folder}/{s}" if s in written else None for s in ("side=yes", "side=no"))
+        yes, no = ((f"{folder}/{s}",) if s in written else () for s in ("side=yes", "side=no"))
         return Part(yes), Part(no)
 
     def commit(
@@ -184,32 +190,38 @@ class Store:
         append: Mapping[Table, DataFrame | Part] | None = None,
         batch_id: int | None = None,
         notes: dict | None = None,
+        retire: Mapping[Table, Sequence[str]] | None = None,
     ) -> None:
-        """Replace some tables and append to others in one step, creating those that are absent."""
+        """Replace some tables and append to others in one step, creating those that are absent.
+
+        ``retire`` takes some of a table's ``paths`` off the list. With an append of what remains of
+        their rows, that rewrites those parts alone.
+        """
         replace, append = replace or {}, append or {}
         for table in append:
             self._check_appendable(table)
-        replaced = {table.name for table in replace}
-        unchanged = {t: self.read(t) for t in self._borrowed if t.name not in replaced}
         tables = dict(self._listing["tables"])
+        for table, paths in (retire or {}).items():
+            entry, retired = tables[table.name], set(paths)
+            parts = [part for part in entry["parts"] if self._located(part) not in retired]
+            tables[table.name] = {**entry, "parts": parts}
+        replaced = {table.name for table in replace}
+        unchanged = {
+            table: self.read_parts(table, tables[table.name]["parts"])
+            for table in self._borrowed
+            if table.name not in replaced and tables[table.name]["parts"]
+        }
         for table, part in self._stage_all(unchanged).items():
-            tables[table.name] = {**tables[table.name], "parts": [part.path]}
+            tables[table.name] = {**tables[table.name], "parts": list(part.paths)}
         for table, part in self._stage_all({**replace, **append}).items():
             kept = tables[table.name]["parts"] if table in append and self.has(table) else []
-            parts = kept + [part.path] if part.path else kept
-            tables[table.name] = {"schema": table.schema.jsonValue(), "parts": parts}
+            tables[table.name] = {"schema": table.schema.jsonValue(), "parts": [*kept, *part.paths]}
         self._publish(tables, batch_id, notes)
         self._borrowed = []
 
     def _located(self, part: str) -> str:
         return part if ":/" in part else f"{self.root}/{part}"
 
-    def _read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        if not parts:
-            return table.empty(self.spark)
-        paths = [files.literal_glob(self._located(part)) for part in parts]
-        return self.spark.read.schema(table.schema).parquet(*paths)
-
     def _check_appendable(self, table: Table) -> None:
         if self.has(table) and self._listing["tables"][table.name]["schema"]:
             stored = self.describe(table.name).schema.simpleString()

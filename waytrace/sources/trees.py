@@ -66,6 +66,13 @@ def read_blocks(listing: DataFrame, data_folder: str, block_bytes: int = BLOCK_B
     return _visit(blocks, data_folder, partial(_read_block, block_bytes), TRACK_BLOCKS.schema)
 
 
+def read_lines(listing: DataFrame, data_folder: str) -> DataFrame:
+    """The listed files as rows of ``lines_of_blocks``."""
+    large = listing.where(F.col("n_bytes") > BLOCK_BYTES)
+    of_large = None if large.isEmpty() else read_blocks(large, data_folder)
+    return lines_of_blocks(read_blocks(listing, data_folder), of_large)
+
+
 def lines_of_blocks(blocks: DataFrame, of_large_files: DataFrame | None) -> DataFrame:
     """``user_id, file_name, line_no, line``. An empty file has just a line 0, which is null.
 

@@ -23,6 +23,8 @@ class StreamJob(ABC):
 
     reads: Table
     output_mode = "append"
+    # Whether rows that were applied before change nothing when they come again.
+    is_idempotent = False
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
@@ -75,7 +77,7 @@ class StreamJob(ABC):
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         done = self.store.last_batch
-        if done is None or batch_id > done:
+        if done is None or batch_id > done or self.is_idempotent:
             changes = Changes(self.store, batch_id)
             self.apply(batch, changes)
             changes.commit()

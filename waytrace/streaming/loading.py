@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from waytrace.operators import ingest, maintenance, parsing
 from waytrace.operators.ingest import LoadRules
 from waytrace.operators.labels import exact_modes
+from waytrace.operators.parsing import FILE
+from waytrace.primitives.groups import union_all
+from waytrace.primitives.sequences import Sequences, running_count
 from waytrace.primitives.sizing import lookup_table
 from waytrace.schema import ACTIVITIES, REJECTS, TRACK_LINES, TRACKPOINTS, USERS
-from waytrace.sources.delivery import Delivery, numbered_lines
+from waytrace.sources.arrivals import watch_tracks
+from waytrace.sources.delivery import Delivery
 from waytrace.sources.ids import LastIds
 from waytrace.sources.scratch import checkpoint
-from waytrace.sources.trees import DATA_FOLDER, TRACK_SUFFIX
+from waytrace.sources.trees import DATA_FOLDER, read_lines
 from waytrace.streaming.job import StreamJob
 from waytrace.streaming.tables import Changes
 
@@ -48,13 +52,7 @@ class LoadPackedFiles(StreamJob):
         changes.append(REJECTS, self._unrecorded(bad_labels))
         changes.commit()
 
-    def track_lines(self, batch: DataFrame) -> DataFrame:
-        return batch
-
-    def apply(self, batch: DataFrame, changes: Changes) -> None:
-        self.load(self.track_lines(batch), changes)
-
-    def load(self, lines: DataFrame, changes: Changes) -> None:
+    def apply(self, lines: DataFrame, changes: Changes) -> None:
         loaded, last_ids = self.store.read_or_empty(ACTIVITIES), LastIds.of(self.store)
         senders = lookup_table(lines.select("user_id").distinct())
         modes = self._modes.join(senders, "user_id", "left_semi")
@@ -77,21 +75,41 @@ class LoadPackedFiles(StreamJob):
 class LoadLooseFiles(LoadPackedFiles):
     """Load track files that arrive as ``Data/<user>/Trajectory/<name>.plt`` in the landing folder.
 
-    A file must appear in one step, for example by being moved there once it is complete. Spark's
-    file stream does not announce files that are empty or whose names start with ``_`` or ``.``, so
-    those are loaded whenever the job starts.
+    A file must appear in one step, for example by being moved there once it is complete. Each is
+    loaded or rejected once, even if it is empty or its name starts with ``_`` or ``.``: the
+    activities and rejects themselves tell which of the announced files are new.
     """
 
+    is_idempotent = True
+
+    def start(
+        self, landing: str, every: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery:
+        self._max_files = max_files
+        return super().start(landing, every)
+
     def open(self, reader: DataStreamReader, landing: str) -> DataFrame:
-        hidden = F.col("user_id").rlike("^[_.]") | F.col("file_name").rlike("^[_.]")
-        lines = Delivery(self.spark, landing).loose_track_lines(hidden | (F.col("n_bytes") == 0))
-        if not (lines := checkpoint(lines)).isEmpty():
-            changes = Changes(self.store)
-            self.load(lines, changes)
-            changes.commit()
         self._data_folder = f"{landing}/{DATA_FOLDER}"
-        lines = reader.option("pathGlobFilter", f"*{TRACK_SUFFIX}").text(self._data_folder)
-        return lines.select("value", "_metadata")
+        return watch_tracks(self.spark, self._data_folder)
 
-    def track_lines(self, batch: DataFrame) -> DataFrame:
-        return numbered_lines(batch, self._data_folder)
+    def apply(self, batch: DataFrame, changes: Changes) -> None:
+        new = checkpoint(batch.withColumnRenamed("file_name", "source_file"))
+        if new.isEmpty():
+            return
+        known = union_all(self.store.read_or_empty(t).select(FILE) for t in (ACTIVITIES, REJECTS))
+        for files in self._in_turns(checkpoint(ingest.not_among(known, new, FILE))):
+            listing = files.selectExpr("user_id", "source_file AS file_name", "n_bytes")
+            turn = Changes(self.store, changes.batch_id)
+            super().apply(checkpoint(read_lines(listing, self._data_folder)), turn)
+            turn.commit()
+
+    def _in_turns(self, files: DataFrame) -> list[DataFrame]:
+        """The files, oldest first, in lots that are loaded and committed one by one."""
+        n_files, most = files.count(), self._max_files
+        if not most or n_files <= most:
+            return [files] if n_files else []
+        queue = Sequences.single(files, ["modified", *FILE], n_files).scan(place=running_count())
+        queue = checkpoint(queue.rows())
+        return [
+            queue.where(F.col("place").between(n + 1, n + most)) for n in range(0, n_files, most)
+        ]

@@ -32,10 +32,10 @@ from waytrace.streaming.tables import Changes, KeyedTable
 
 ACCEPTED = "accepted"
 
+_BY_ACTIVITY = Table.of("by_activity", activity_id=BIGINT).partitioned("activity_id", "range")
 ACTIVITY_TOTALS = KeyedTable(
-    Table.of(
+    _BY_ACTIVITY.extended(
         "activity_totals",
-        activity_id=BIGINT,
         n_points=BIGINT,
         distance_km=DOUBLE,
         altitude_gain=BIGINT,
@@ -47,11 +47,10 @@ ACTIVITY_TOTALS = KeyedTable(
     key=("activity_id",),
 )
 LAST_TIMES = KeyedTable(
-    Table.of("last_times", activity_id=BIGINT, point_id=BIGINT, date_time=TIME),
-    key=("activity_id",),
+    _BY_ACTIVITY.extended("last_times", point_id=BIGINT, date_time=TIME), key=("activity_id",)
 )
 RECENT_FIXES = KeyedTable(
-    Table.of("recent_fixes", activity_id=BIGINT, date_time=TIME, latitude=DOUBLE, longitude=DOUBLE),
+    _BY_ACTIVITY.extended("recent_fixes", date_time=TIME, latitude=DOUBLE, longitude=DOUBLE),
     key=("activity_id", *FIX),
 )
 GAP_ALERTS = Table.of(

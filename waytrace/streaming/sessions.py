@@ -19,15 +19,17 @@ from waytrace.sources.scratch import checkpoint
 from waytrace.streaming.job import StreamJob
 from waytrace.streaming.tables import Changes, KeyedTable, value_range
 
-_SPAN = {"user_id": STRING, "session_start": TIME, "session_end": TIME, "n_points": BIGINT}
+_SPANS = Table.of(
+    "spans", user_id=STRING, session_start=TIME, session_end=TIME, n_points=BIGINT
+).partitioned("session_start", "days")
 
 SESSIONS = KeyedTable(
-    Table.of("sessions", **_SPAN, n_activities=BIGINT), key=("user_id", "session_start")
+    _SPANS.extended("sessions", n_activities=BIGINT), key=("user_id", "session_start")
 )
 
 # Each activity's share of a session, which keeps the count of activities exact through merges.
 SESSION_SHARES = KeyedTable(
-    Table.of("session_shares", **_SPAN, activity_id=BIGINT), key=(*SESSIONS.key, "activity_id")
+    _SPANS.extended("session_shares", activity_id=BIGINT), key=(*SESSIONS.key, "activity_id")
 )
 
 
@@ -78,10 +80,9 @@ class RecordingSessions(StreamJob):
         start, end = F.col("session_start"), F.col("session_end")
         gap = F.expr(f"INTERVAL {GAP_SECONDS} SECONDS")
         earliest, latest = value_range(arrived, start - gap, end + gap)
-        # A session's end only ever moves forward, so this filter cannot revive an outdated entry.
-        near = (start <= latest) & (end.isNull() | (end >= earliest))
         return (
-            SESSIONS.read(self.store, among=covered.select("user_id"), near=near)
+            SESSIONS.read(self.store, among=covered.select("user_id"))
+            .where((start <= latest) & (end >= earliest))
             .join(covered, "user_id")
             .where(seconds_between("session_end", "earliest") < GAP_SECONDS)
             .where(seconds_between("latest", "session_start") < GAP_SECONDS)

@@ -1,56 +1,35 @@
-"""How a micro-batch changes a store: appends, and upserts into keyed tables."""
+"""How a micro-batch changes a store: appends, and upserts that rewrite a few partitions."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from waytrace.primitives.groups import union_all
 from waytrace.primitives.sizing import broadcast_if_small
-from waytrace.schema import BIGINT, BOOLEAN, Table
+from waytrace.schema import Table
+from waytrace.session import side_by_side
+from waytrace.sources import partitions
 from waytrace.sources.scratch import checkpoint
 from waytrace.sources.store import Part, Store
 
-# With this many parts, a keyed table is rewritten without its outdated rows, and the newest parts
-# of any other table are merged.
-MAX_PARTS = 16
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one current row per key, stored as a log of the rows that each batch changed.
-
-    A batch therefore writes in proportion to its own size, not the table's.
-    """
+    """A plain table with one row per key. It is partitioned by one of the key's columns."""
 
     table: Table
     key: tuple[str, ...]
 
-    @property
-    def log(self) -> Table:
-        extra = [StructField("batch_id", BIGINT), StructField("deleted", BOOLEAN)]
-        return Table(self.table.name, StructType([*self.table.schema, *extra]))
-
-    def read(
-        self, store: Store, among: DataFrame | None = None, near: Column | None = None
-    ) -> DataFrame:
-        """The current rows; with ``among``, those that match it on the key columns that it has.
-
-        ``near`` filters the scan. If it holds for an entry, it must hold for the key's later ones.
-        """
-        if not store.has(self.log):
-            return self.table.empty(store.spark)
-        log = store.read(self.log) if near is None else store.read(self.log).where(near)
-        log = log if among is None else _matching(log, among)
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch_id"), "deleted")
-        return (
-            log.withColumn("age", F.row_number().over(newest_first))
-            .where((F.col("age") == 1) & ~F.col("deleted"))
-            .select(self.table.columns)
-        )
+    def read(self, store: Store, among: DataFrame | None = None) -> DataFrame:
+        """The rows; with ``among``, those that match it on the key columns that it has."""
+        if among is None or not store.has(self.table):
+            return store.read_or_empty(self.table)
+        among = checkpoint(among)
+        parts = partitions.parts_for(store, self.table, among)
+        return _matching(store.read_parts(self.table, parts), among)
 
 
 @dataclass
@@ -62,36 +41,40 @@ class Changes:
     notes: dict = field(default_factory=dict)
     _replace: dict[Table, DataFrame | Part] = field(default_factory=dict)
     _append: dict[Table, DataFrame | Part] = field(default_factory=dict)
+    _retire: dict[Table, list[str]] = field(default_factory=dict)
+    _upserts: list[partial] = field(default_factory=list)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._replace[table] = rows
 
     def append(self, table: Table, rows: DataFrame | Part) -> None:
-        self._append[table] = rows
+        is_written = isinstance(rows, Part)
+        self._append[table] = rows if is_written else partitions.laid_out(self.store, table, rows)
 
     def upsert(
         self, table: KeyedTable, rows: DataFrame, replacing: DataFrame | None = None
     ) -> None:
-        """Set the rows of these keys, after deleting the keys in ``replacing``.
-
-        Further columns of ``replacing`` stay in the log, where they let scans skip old deletions.
-        """
-        entries = [rows.select(table.table.columns).withColumn("deleted", F.lit(False))]
-        if replacing is not None:
-            known = [name for name in table.table.columns if name in replacing.columns]
-            entries.append(replacing.select(known).withColumn("deleted", F.lit(True)))
-        log = union_all(entries).withColumn("batch_id", F.lit(self.batch_id))
-        if self.store.has(table.log) and len(self.store.paths(table.log.name)) >= MAX_PARTS:
-            settled = {"deleted": F.lit(False), "batch_id": F.lit(self.batch_id - 1)}
-            self._replace[table.log] = log.unionByName(table.read(self.store).withColumns(settled))
-        else:
-            self._append[table.log] = log
+        """Set the rows of these keys, after deleting the keys in ``replacing``."""
+        self._upserts.append(partial(self._merge, table, rows, replacing))
 
     def commit(self) -> None:
-        for table in self._append:
-            if self.store.has(table) and len(self.store.paths(table.name)) >= MAX_PARTS:
-                self.store.merge_newest(table)
-        self.store.commit(self._replace, self._append, self.batch_id, self.notes)
+        """Write all changes, if there are any, as one new version of the store."""
+        side_by_side(self.store.spark, self._upserts)
+        if self._replace or self._append:
+            self.store.commit(self._replace, self._append, self.batch_id, self.notes, self._retire)
+
+    def _merge(self, keyed: KeyedTable, rows: DataFrame, replacing: DataFrame | None) -> None:
+        table, key = keyed.table, F.struct(*keyed.key)
+        rows = table.conform(rows.select(table.columns))
+        if self.store.has(table):
+            rows = checkpoint(rows)
+            keys = rows.select(*keyed.key)
+            keys = keys if replacing is None else keys.union(replacing.select(*keyed.key))
+            self._retire[table] = partitions.parts_for(self.store, table, keys)
+            outdated = broadcast_if_small(keys.select(key.alias("outdated")), keys.count())
+            stored = self.store.read_parts(table, self._retire[table])
+            rows = rows.union(stored.join(outdated, key == F.col("outdated"), "left_anti"))
+        self.append(table, rows)
 
 
 def value_range(rows: DataFrame, lowest: Column, highest: Column) -> tuple[Column, Column]:
@@ -105,11 +88,10 @@ def _literals(one_row: DataFrame) -> tuple[Row, list[Column]]:
     return row, [F.lit(text).cast(field.dataType) for text, field in zip(row, one_row.schema)]
 
 
-def _matching(log: DataFrame, keys: DataFrame) -> DataFrame:
-    """The entries with these keys. Their ranges let the scan skip parts with only other keys."""
-    keys = checkpoint(keys)
+def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with these keys. Their ranges let the scan skip row groups with only other keys."""
     ends = [end(name) for name in keys.columns for end in (F.min, F.max)]
     (n_keys, *_), (_, *ends) = _literals(keys.agg(F.count("*"), *ends))
     for name, lowest, highest in zip(keys.columns, ends[::2], ends[1::2]):
-        log = log.where(F.col(name).between(lowest, highest))
-    return log.join(broadcast_if_small(keys, int(n_keys)), keys.columns, "left_semi")
+        rows = rows.where(F.col(name).between(lowest, highest))
+    return rows.join(broadcast_if_small(keys, int(n_keys)), keys.columns, "left_semi")

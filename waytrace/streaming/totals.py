@@ -22,7 +22,7 @@ MODE_TOTALS = KeyedTable(
         transportation_mode=STRING,
         activity_count=BIGINT,
         total_hours=BIGINT,
-    ),
+    ).partitioned("year", "value"),
     key=("user_id", "year", MODE),
 )
 LATEST_POSITIONS = KeyedTable(
@@ -34,16 +34,16 @@ LATEST_POSITIONS = KeyedTable(
         date_time=TIME,
         latitude=DOUBLE,
         longitude=DOUBLE,
-    ),
+    ).partitioned("user_id", "hash"),
     key=("user_id",),
 )
+_HOURS = Table.of("hours", place_id=BIGINT, window_start=TIME).partitioned("window_start", "days")
 PLACE_PRESENCE = KeyedTable(
-    Table.of("place_presence", place_id=BIGINT, window_start=TIME, n_points=BIGINT, n_users=BIGINT),
+    _HOURS.extended("place_presence", n_points=BIGINT, n_users=BIGINT),
     key=("place_id", "window_start"),
 )
 PLACE_VISITORS = KeyedTable(
-    Table.of("place_visitors", place_id=BIGINT, window_start=TIME, user_id=STRING),
-    key=("place_id", "window_start", "user_id"),
+    _HOURS.extended("place_visitors", user_id=STRING), key=("place_id", "window_start", "user_id")
 )
 
 
