@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waytrace.functions.geo import CELL_DEGREES
-from waytrace.operators import grids, places, sketches
-from waytrace.schema import ACTIVITIES, PLACES, TRACKPOINTS
+from waytrace.operators import contours, geofences, grids, places, questions, ranges, sketches
+from waytrace.operators.cleaning import KEPT, classify_points
+from waytrace.operators.questions import LANDMARK_HALF_WIDTH, LANDMARK_LATITUDE, LANDMARK_LONGITUDE
+from waytrace.schema import ACTIVITIES, PLACES, TRACKPOINTS, ZONES
+from waytrace.sources import clustered
 from waytrace.sources.outputs import save_result
+from waytrace.sources.scratch import checkpoint, new_folder
 from waytrace.sources.store import Store, read_tables
 
 
@@ -17,6 +22,68 @@ def place_visits(spark: SparkSession, source: str, places_from: str | None = Non
     return places.place_visits(*read_tables(spark, source, ACTIVITIES, TRACKPOINTS), listed)
 
 
+def geofence_visits(spark: SparkSession, source: str, zones_from: str | None = None) -> DataFrame:
+    """Find every passage of a track through the polygons of the table ``zones``."""
+    zones = Store(spark, zones_from or source).read(ZONES)
+    return geofences.zone_visits(*read_tables(spark, source, TRACKPOINTS), zones)
+
+
+def cluster_by_location(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    row_group_rows: int = clustered.ROW_GROUP_ROWS,
+) -> DataFrame:
+    """Copy the points to ``<target>/clustered_points`` in an order that suits area searches."""
+    target = target or new_folder(spark, "clustered")
+    clustered.write_clustered(*read_tables(spark, source, TRACKPOINTS), target, row_group_rows)
+    return clustered.read_clustered(spark, target)
+
+
+def search_clustered_points(
+    spark: SparkSession,
+    source: str,
+    clustered_from: str | None = None,
+    latitude: float = LANDMARK_LATITUDE,
+    longitude: float = LANDMARK_LONGITUDE,
+    half_width: float = LANDMARK_HALF_WIDTH,
+) -> DataFrame:
+    """Answer ``users_in_box`` from the few row groups of a clustered copy that touch the box.
+
+    ``clustered_from`` is the target of ``cluster_by_location``. Without it, a copy is made first.
+    """
+    if clustered_from:
+        points = clustered.read_clustered(spark, clustered_from)
+    else:
+        points = cluster_by_location(spark, source)
+    box = latitude, longitude, half_width
+    nearby = clustered.around(points, *box)
+    return questions.users_in_box(*read_tables(spark, source, ACTIVITIES), nearby, *box)
+
+
+def altitude_contours(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    cell_degrees: float = 0.005,
+    interval: int = 20,
+) -> DataFrame:
+    """Trace the lines of equal height, and save their vertices as ``<target>/contour_vertices``."""
+    heights = contours.ground_heights(*read_tables(spark, source, TRACKPOINTS), cell_degrees)
+    traced = contours.trace_contours(heights, cell_degrees, interval)
+    save_result(traced.vertices, target, "contour_vertices")
+    return traced.lines
+
+
+def user_ranges(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Outline each user's cleaned positions in ``<target>/user_ranges``, and list the corners."""
+    activities, points = read_tables(spark, source, ACTIVITIES, TRACKPOINTS)
+    sound = classify_points(points).where(F.col("status") == KEPT)
+    corners = checkpoint(ranges.user_ranges(activities, sound))
+    save_result(ranges.outlines(corners), target, "user_ranges")
+    return corners
+
+
 def nearest_place(spark: SparkSession, source: str, places_from: str | None = None) -> DataFrame:
     """Name each trip's destination by the listed place nearest to it."""
     listed = Store(spark, places_from or source).read(PLACES)

@@ -1,5 +1,6 @@
 """The jobs on places, cells and tiles in DuckDB SQL, and the exact figures behind the estimates."""
 
+from waytrace.plans.questions_sql import USERS_IN_BOX
 from waytrace.plans.shared_sql import OWNED, TRIP_ENDS, USABLE, cell, km, seconds, steps
 
 POINTS_IN_PLACES = """inside AS (
@@ -101,3 +102,86 @@ SELECT id, {cell("longitude")} AS cell_x, {cell("latitude")} AS cell_y,
        latitude, longitude, altitude
 FROM trackpoints WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
 """
+
+# The result of `geofence_visits`. It needs the further view `zones`.
+ZONE_VISITS = f"""
+WITH {USABLE}, numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY date_time, id) AS n FROM usable
+), corners AS (
+    SELECT place_id, polygon, ring, generate_subscripts(ring, 1) AS k
+    FROM (
+        SELECT *, unnest(rings) AS ring FROM (SELECT *, row_number() OVER () AS polygon FROM zones)
+    )
+), edges AS (
+    SELECT place_id, polygon, ring[k].longitude AS x0, ring[k].latitude AS y0,
+           ring[k % len(ring) + 1].longitude AS x1, ring[k % len(ring) + 1].latitude AS y1
+    FROM corners
+), inside AS (
+    SELECT DISTINCT place_id, id, activity_id, date_time, n
+    FROM (SELECT *, unnest([longitude - 360, longitude, longitude + 360]) AS x FROM numbered)
+    JOIN edges ON latitude >= least(y0, y1) AND latitude < greatest(y0, y1)
+    WHERE x < x0 + (x1 - x0) * (latitude - y0) / (y1 - y0)
+    GROUP BY place_id, polygon, id, x, activity_id, date_time, n HAVING count(*) % 2 = 1
+)
+SELECT place_id, arg_min(id, n) AS first_point_id, activity_id, min(date_time) AS entered_at,
+       max(date_time) AS left_at, count(*) AS n_points
+FROM (
+    SELECT *, n - row_number() OVER (PARTITION BY place_id, activity_id ORDER BY n) AS visit
+    FROM inside
+)
+GROUP BY place_id, activity_id, visit
+"""
+
+CLUSTER_BY_LOCATION = """
+WITH RECURSIVE cells AS (
+    SELECT id, [least(floor((least(greatest(d, -180), 180) + 180) * (16777216 / 360)), 16777215)
+                FOR d IN [longitude, latitude]]::BIGINT[] AS xy
+    FROM trackpoints WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+), descent(id, x, y, half, hilbert_key) AS (
+    SELECT id, xy[1], xy[2], 8388608::BIGINT, 0::BIGINT FROM cells
+    UNION ALL
+    SELECT id, CASE WHEN y >= half THEN x % half WHEN x < half THEN y ELSE half - 1 - y END,
+           CASE WHEN y >= half THEN y % half WHEN x < half THEN x ELSE 2 * half - 1 - x END,
+           half // 2, 4 * hilbert_key + xor(3 * (x // half), y // half)
+    FROM descent WHERE half > 0
+)
+SELECT trackpoints.*, hilbert_key
+FROM trackpoints LEFT JOIN (SELECT * FROM descent WHERE half = 0) USING (id)
+"""
+
+SEARCH_CLUSTERED_POINTS = USERS_IN_BOX
+
+ALTITUDE_CONTOURS = f"""
+WITH RECURSIVE {USABLE}, heights AS (
+    SELECT {cell("longitude", 0.005)} + dx AS x, {cell("latitude", 0.005)} + dy AS y,
+           list_sort(list(altitude))[(count(*) + 1) // 2] AS h
+    FROM usable, range(-1, 2) a(dx), range(-1, 2) b(dy)
+    WHERE altitude > -777 AND altitude < 10000 GROUP BY ALL
+), corners AS (
+    SELECT *, [x - dx, y - dy] AS square FROM heights, range(2) a(dx), range(2) b(dy)
+    QUALIFY count(*) OVER (PARTITION BY square) = 4
+), crossings AS (
+    SELECT square, level, [hi.x + lo.x, hi.y + lo.y] AS name, [hi.x, hi.y] AS high_end,
+           (lo.x + 0.5 + (hi.x - lo.x) * (level - lo.h) / (hi.h - lo.h)) * 0.005 AS lon,
+           (lo.y + 0.5 + (hi.y - lo.y) * (level - lo.h) / (hi.h - lo.h)) * 0.005 AS lat,
+           count(*) OVER (PARTITION BY square, level) AS n
+    FROM corners hi JOIN corners lo USING (square)
+    JOIN (SELECT (20 * k + 0.5)::DOUBLE AS level FROM range(-39, 500) t(k))
+        ON level > lo.h AND level < hi.h
+    WHERE abs(hi.x - lo.x) + abs(hi.y - lo.y) = 1
+), links AS MATERIALIZED (
+    SELECT level, a.name, b.name AS other, {km("a.lat", "a.lon", "b.lat", "b.lon")} AS km
+    FROM crossings a JOIN crossings b USING (square, level)
+    WHERE a.name <> b.name AND (a.n = 2 OR a.high_end = b.high_end)
+), reach(level, origin, name) AS (
+    SELECT level, name, name FROM links GROUP BY level, name HAVING name < min(other)
+    UNION
+    SELECT level, origin, other FROM reach JOIN links USING (level, name) WHERE other > origin
+)
+SELECT level, origin[1] AS first_x, origin[2] AS first_y,
+       count(*) = 2 * count(DISTINCT name) AS closed, count(*) // 2 AS n_segments,
+       sum(km) / 2 AS length_km
+FROM links
+JOIN (SELECT level, name, min(origin) AS origin FROM reach GROUP BY ALL) USING (level, name)
+GROUP BY level, origin
+"""
