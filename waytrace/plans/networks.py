@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waytrace.operators import corridors, encounters, networks, routes, streets
+from waytrace.operators import corridors, encounters, map_matching, networks, routes, streets
 from waytrace.operators.encounters import MEETING_KM, MEETING_SECONDS
+from waytrace.operators.map_matching import MatchRules
 from waytrace.operators.questions import LANDMARK_LATITUDE, LANDMARK_LONGITUDE
-from waytrace.schema import ACTIVITIES, TRACKPOINTS
+from waytrace.schema import ACTIVITIES, STREET_SEGMENTS, TRACKPOINTS
 from waytrace.sources.outputs import save_result
 from waytrace.sources.scratch import new_folder
 from waytrace.sources.store import read_tables
@@ -73,3 +74,25 @@ def infer_street_network(
     save_result(network.junctions, target, "junctions")
     save_result(network.courses, target, "courses")
     return save_result(network.streets, target, "streets")
+
+
+def match_tracks_to_streets(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    streets_from: str | None = None,
+    radius_km: float = MatchRules.radius_km,
+    max_way_km: float = MatchRules.max_way_km,
+) -> DataFrame:
+    """Lay every track onto the table ``street_segments``, and measure its way along them.
+
+    Saves ``matched_points`` and each activity's total, ``street_distances``, under ``target``.
+    """
+    target = target or new_folder(spark, "matching")
+    (points,) = read_tables(spark, source, TRACKPOINTS)
+    (segments,) = read_tables(spark, streets_from or source, STREET_SEGMENTS)
+    rules = MatchRules(radius_km, max_way_km=max_way_km)
+    matched = map_matching.match_to_streets(points, segments, rules)
+    matched = save_result(matched, target, "matched_points")
+    save_result(map_matching.street_distances(matched), target, "street_distances")
+    return matched.drop("segment_id")
