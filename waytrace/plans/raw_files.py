@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waytrace.functions.geo import CELL_DEGREES
-from waytrace.operators import archive, labels, parsing, track_files
+from waytrace.operators import archive, clocks, labels, parsing, track_files
+from waytrace.operators.clocks import ClockRules
 from waytrace.operators.track_files import MAX_POINTS
 from waytrace.schema import LABEL_LINES, LABELED_IDS, MANIFEST, TRACK_BLOCKS, TRACK_LINES, USERS
 from waytrace.sources.delivery import Delivery
 from waytrace.sources.outputs import save_result
+from waytrace.sources.scratch import checkpoint, new_folder
 from waytrace.sources.store import Store
 
 
@@ -81,6 +83,30 @@ def match_labels_by_overlap(spark: SparkSession, source: str) -> DataFrame:
     return labels.match_by_overlap(*_files_and_labels(Delivery(spark, source)))
 
 
+def align_label_clocks(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    tolerance_seconds: int = ClockRules.tolerance,
+) -> DataFrame:
+    """Find by how much each user's labels are off the logger's clock, and pair them with files."""
+    files, written = _files_and_labels(Delivery(spark, source))
+    return save_alignment(files, written, target, ClockRules(tolerance_seconds))
+
+
+def save_alignment(
+    files: DataFrame, written: DataFrame, target: str | None, rules: ClockRules = ClockRules()
+) -> DataFrame:
+    """Save ``aligned_files``, ``corrected_labels`` and a ``pairing_report``; return the first."""
+    target = target or new_folder(files.sparkSession, "alignment")
+    written = checkpoint(written)
+    alignment = clocks.align(files, written, rules)
+    aligned = save_result(alignment.files, target, "aligned_files")
+    save_result(clocks.corrected_labels(written, alignment.shifts), target, "corrected_labels")
+    save_result(clocks.pairing_report(aligned), target, "pairing_report")
+    return aligned
+
+
 def label_points_by_interval(spark: SparkSession, source: str) -> DataFrame:
     """Give each raw point the mode of the label that covers its time."""
     delivery = Delivery(spark, source)

@@ -13,20 +13,25 @@ from waytrace.functions.times import MINUTE
 from waytrace.operators import (
     calibration,
     cleaning,
+    climbs,
     geometries,
     release,
     simplify,
     smoothing,
     stays,
+    time_order,
 )
 from waytrace.operators.cleaning import KEPT, MAX_KMH
-from waytrace.schema import ACTIVITIES, QUARANTINED_POINTS, TRACKPOINTS
+from waytrace.schema import ACTIVITIES, BIGINT, BOOLEAN, QUARANTINED_POINTS, TRACKPOINTS
 from waytrace.sources import geojson, scratch
 from waytrace.sources.outputs import save_result
 from waytrace.sources.store import Store, read_tables
 
 RELEASE_SECRET = "spark.waytrace.releaseSecret"
 
+ORDERED_POINTS = QUARANTINED_POINTS.extended("ordered_points", reversed=BOOLEAN, seq=BIGINT)
+MISORDERED_POINTS = ORDERED_POINTS.extended("misordered_points")
+
 
 def clean_trackpoints(
     spark: SparkSession, source: str, target: str | None = None, max_kmh: float = MAX_KMH
@@ -42,6 +47,25 @@ def clean_trackpoints(
     return cleaning.point_statuses(store.read(TRACKPOINTS), store.read(QUARANTINED_POINTS), KEPT)
 
 
+def repair_time_order(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Turn reversed tracks round and drop as few fixes as possible, so that time never goes back.
+
+    The store at ``target``, which may be ``source``, gets the kept points with their ``seq`` as
+    ``ordered_points`` and the others as ``misordered_points``. Returns the fate of every point.
+    """
+    store = Store.at(spark, target)
+    repaired = time_order.repair_time_order(*read_tables(spark, source, TRACKPOINTS))
+    kept, set_aside = store.stage_split(ORDERED_POINTS, repaired, F.col("status") == KEPT)
+    store.commit(replace={ORDERED_POINTS: kept, MISORDERED_POINTS: set_aside})
+    everyone = store.read(ORDERED_POINTS).union(store.read(MISORDERED_POINTS))
+    return everyone.select("id", "activity_id", "status", "reversed", "seq")
+
+
+def find_climbs(spark: SparkSession, source: str, threshold: int = climbs.MIN_GAIN) -> DataFrame:
+    """List every real ascent from foot to top, ignoring dips of less than ``threshold``."""
+    return climbs.find_climbs(*read_tables(spark, source, TRACKPOINTS), threshold)
+
+
 def fill_missing_altitudes(spark: SparkSession, source: str) -> DataFrame:
     """Estimate unknown altitudes from their neighbours in the track."""
     return cleaning.fill_missing_altitudes(*read_tables(spark, source, TRACKPOINTS))

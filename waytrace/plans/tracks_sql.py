@@ -143,3 +143,26 @@ SELECT activity_id,
 FROM usable p JOIN activities a ON a.id = activity_id
 QUALIFY count(*) OVER (PARTITION BY activity_id) >= 2
 """
+
+FIND_CLIMBS = """
+WITH profile AS (
+    SELECT activity_id, id, altitude::BIGINT AS height,
+           row_number() OVER (PARTITION BY activity_id ORDER BY id) AS n
+    FROM trackpoints WHERE activity_id IS NOT NULL AND altitude > -777
+), stretches AS (
+    SELECT f.activity_id, f.id AS foot_id, t.id AS top_id, t.height - f.height AS gain,
+           t.n - f.n + 1 AS n_points, min(t.height) OVER w > f.height AS stays_above,
+           max(t.height) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - t.height AS dip
+    FROM profile f JOIN profile t ON t.activity_id = f.activity_id AND t.id > f.id
+    WINDOW w AS (PARTITION BY f.id ORDER BY t.id)
+), rises AS (
+    SELECT * FROM stretches WHERE stays_above
+    QUALIFY gain >= 30 AND coalesce(dip, -1) < 0
+        AND coalesce(max(dip) OVER (PARTITION BY foot_id ORDER BY top_id), 0) < 30
+)
+SELECT activity_id, foot_id, top_id, gain, n_points FROM rises
+QUALIFY top_id > coalesce(max(top_id) OVER (
+    PARTITION BY activity_id ORDER BY foot_id, top_id DESC
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+), foot_id)
+"""
