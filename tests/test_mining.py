@@ -131,6 +131,17 @@ def test_corridors_longer_than_several_strides(spark, road):
     assert max(row[1] for row in expected) > 15
 
 
+def test_a_corridor_of_two_thousand_cells(spark, tmp_path):
+    cells = [(n, step) for n in range(5) for step in range(2000)]
+    store = write_tables(
+        tmp_path,
+        activities=[(n, str(n), *[None] * 4) for n in range(5)],
+        trackpoints=[(i, n, 0.005, x / 100 + 0.005, 0, NOON) for i, (n, x) in enumerate(cells)],
+    )
+    route = ">".join(f"{x}:0" for x in range(2000))
+    assert rows(networks.frequent_routes(spark, store)) == [(route, 2000, 5, 5)]
+
+
 def test_a_crowd_meets_in_many_tasks(spark, tmp_path, no_broadcasts, monkeypatch):
     store = write_tables(
         tmp_path,

@@ -15,7 +15,7 @@ from waytrace.functions.geo import cell_key, grid_cell
 from waytrace.models import training
 from waytrace.models.training import TEST, TRAIN, in_fold
 from waytrace.operators.tracks import BY_TIME, track_ends
-from waytrace.primitives.sizing import broadcast_if_small
+from waytrace.primitives.groups import join_lookup
 
 UNOWNED = "unowned"
 
@@ -63,12 +63,19 @@ def fit(rows: DataFrame) -> DataFrame:
 
 
 def predict(rules: DataFrame, rows: DataFrame) -> DataFrame:
-    """``activity_id, fold, actual_user, predicted_user`` for rows of ``examples``."""
+    """``activity_id, fold, actual_user, predicted_user`` for rows of ``examples``.
+
+    The clue that all trips share stays out of the join, and any other common one is salted.
+    """
+    rule = F.max(F.struct("reliability", "user_id"))
+    if fallback := rules.where(F.col("clue") == _ANYWHERE).first():
+        fields = [F.lit(fallback[name]).alias(name) for name in ("reliability", "user_id")]
+        rule = F.greatest(rule, F.struct(*fields))
+    clues = rows.withColumn("clue", F.explode(F.array_remove("clues", _ANYWHERE))).drop("clues")
     return (
-        rows.withColumn("clue", F.explode("clues"))
-        .join(broadcast_if_small(rules, rules.count()), "clue", "left")
+        join_lookup(clues, rules, ["clue"], ["activity_id"], "left")
         .groupBy("activity_id", "fold", "actual_user")
-        .agg(F.max(F.struct("reliability", "user_id"))["user_id"].alias("predicted_user"))
+        .agg(rule["user_id"].alias("predicted_user"))
     )
 
 

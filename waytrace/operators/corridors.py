@@ -1,22 +1,28 @@
 """Travel corridors: sequences of cells, of any length, that many people pass in the same order.
 
-Routes grow from every place in every path. One pass counts all extensions by up to a *stride* of
-cells, and only the places whose full extension is still frequent go on. So the passes follow the
-longest corridor divided by the stride, and no path is ever gathered in one row.
+Routes grow from every place in every path, by a *stride* that triples with each pass. They are
+known by a 128-bit fingerprint, and only the results are spelled out. A route stops growing once it
+is rare, or once all who follow it come from the same cell, since the route from that cell then
+stands for it. So a long corridor is followed from its start alone, and no path is ever gathered in
+one row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waytrace.functions.geo import CELL_DEGREES, grid_cell
+from waytrace.functions.geo import CELL_DEGREES, cell_key, cell_of_key, grid_cell
 from waytrace.operators.tracks import BY_TIME, usable_tracks, with_owner
-from waytrace.primitives.groups import union_all
-from waytrace.primitives.sequences import before, running_count
+from waytrace.primitives.groups import join_lookup, union_all
+from waytrace.primitives.sequences import after, before, overall, running_count
+from waytrace.primitives.sizing import max_group_rows
 from waytrace.sources.scratch import checkpoint
 
-_CHUNK = ["activity_id", "chunk"]
+_PLACE = ["activity_id", "position"]
+_START = ["activity_id", "start"]
+_FINGERPRINT = ["low_bits", "high_bits"]
+_ROUTE = ["n_cells", *_FINGERPRINT]
 
 
 def frequent_routes(
@@ -25,63 +31,106 @@ def frequent_routes(
     min_users: int = 5,
     min_cells: int = 3,
     cell_degrees: float = CELL_DEGREES,
-    stride: int = 8,
+    stride: int = 6,
 ) -> DataFrame:
     """``route, n_cells, n_activities, n_users``, leaving out the parts of equally popular routes.
 
     A route is written as ``x:y`` for each cell, joined by ``>``.
     """
-    chunks = checkpoint(with_owner(_chunks(points, cell_degrees, stride), activities))
-    first = F.explode(F.sequence(F.lit(1), F.least(F.size("cells"), F.lit(stride)))).alias("first")
-    growing = chunks.select("*", first, F.lit(None).cast("string").alias("route"))
-    extended = F.concat_ws(">", "route", F.slice("cells", "first", "n_more"))
-    n_ahead = F.least(F.size("cells") - F.col("first") + 1, F.lit(stride))
-
-    found = []
+    paths = checkpoint(with_owner(_paths(points, cell_degrees), activities))
+    growing = paths.selectExpr(
+        "activity_id", "position AS start", "n_ahead", *[f"0L AS {bits}" for bits in _FINGERPRINT]
+    )
+    found, length = [], 0
     while True:
-        frequent = checkpoint(
-            growing.withColumn("n_more", F.explode(F.sequence(F.lit(1), n_ahead)))
-            .groupBy(extended.alias("route"), "n_more", "user_id")
-            .agg(F.count_distinct("activity_id").alias("n_own"))
-            .groupBy("route", "n_more")
-            .agg(F.sum("n_own").alias("n_activities"), F.count("*").alias("n_users"))
-            .where(F.col("n_users") >= min_users)
-        )
-        found.append(frequent.withColumn("n_cells", len(found) * stride + F.col("n_more")))
-        unfinished = frequent.where(F.col("n_more") == stride)
+        followed = checkpoint(_extended(growing, paths, length, stride))
+        found.append(checkpoint(_counted(followed).where(F.col("n_users") >= min_users)))
+        length, stride = length + stride, min(3 * stride, max_group_rows(points.sparkSession))
+        unfinished = found[-1].where((F.col("n_cells") == length) & ~F.col("has_one_approach"))
         if unfinished.isEmpty():
-            return _closed(union_all(found).where(F.col("n_cells") >= min_cells))
-        growing = checkpoint(
-            growing.withColumn("n_more", F.lit(stride))
-            .withColumns({"route": extended, "chunk": F.col("chunk") + 1})
-            .select(*_CHUNK, "first", "route")
-            .join(unfinished, "route", "left_semi")
-            .join(chunks, _CHUNK)
-            .where(n_ahead > 0)
-        )
+            routes = union_all(found).where(F.col("is_closed") & (F.col("n_cells") >= min_cells))
+            return _spelled(routes, paths)
+        ends = followed.where((F.col("n_cells") == length) & (F.col("n_ahead") > length))
+        growing = join_lookup(ends, unfinished.select(_FINGERPRINT), _FINGERPRINT, _START)
+        growing = growing.select(*_START, "n_ahead", *_FINGERPRINT)
 
 
-def _chunks(points: DataFrame, cell_degrees: float, stride: int) -> DataFrame:
-    """Each path in overlapping pieces: ``cells`` holds stride number ``chunk`` and the next."""
-    own = F.floor((F.col("position") - 1) / stride)
+def _paths(points: DataFrame, cell_degrees: float) -> DataFrame:
+    """Each ``cell`` of each path, with its neighbours and the ``n_ahead`` cells from it on."""
     return (
         usable_tracks(points, BY_TIME)
-        .with_columns(cell=F.concat_ws(":", *grid_cell(cell_degrees)))
+        .with_columns(cell=cell_key(*grid_cell(cell_degrees)))
         .scan(came_from=before("adjacent", "cell"))
         .where(~F.col("cell").eqNullSafe(F.col("came_from")))
-        .scan(position=running_count())
+        .scan(
+            position=running_count(), n=overall("sum", F.lit(1)), goes_to=after("adjacent", "cell")
+        )
+        .with_columns(n_ahead=F.col("n") - F.col("position") + 1)
         .rows()
-        .withColumn("chunk", F.explode(F.sequence(F.greatest(own - 1, F.lit(0)), own)))
-        .groupBy(_CHUNK)
-        .agg(F.sort_array(F.collect_list(F.struct("position", "cell")))["cell"].alias("cells"))
+        .select("activity_id", "position", "n_ahead", "cell", "came_from", "goes_to")
+    )
+
+
+def _extended(growing: DataFrame, paths: DataFrame, length: int, stride: int) -> DataFrame:
+    """One row for each start and each of the next ``stride`` lengths that its path has."""
+    lengths = F.sequence(F.lit(length + 1), F.least(F.lit(length + stride), "n_ahead").cast("int"))
+    so_far = Window.partitionBy(_START).orderBy("n_cells")
+    fingerprint = {
+        bits: F.col(bits).bitwiseXOR(
+            F.bit_xor(F.xxhash64(F.lit(bits), "n_cells", "cell")).over(so_far)
+        )
+        for bits in _FINGERPRINT
+    }
+    starts = paths.selectExpr("activity_id", "position AS start", "user_id", "came_from")
+    return (
+        growing.join(starts, _START)
+        .withColumn("n_cells", F.explode(lengths))
+        .withColumn("position", F.col("start") + F.col("n_cells") - 1)
+        .join(paths.select(*_PLACE, "cell", "goes_to"), _PLACE)
+        .withColumns(fingerprint)
+        .drop("position", "cell")
+    )
+
+
+def _counted(followed: DataFrame) -> DataFrame:
+    """Each route's followers, the start of one of them, and how its extensions by one cell compare.
+
+    If any longer route has as many users, so has one that is longer by a single cell.
+    """
+    side = F.col("side")
+    sides = "stack(3, 'own', 0L, 'before', came_from, 'after', goes_to) AS (side, neighbour)"
+
+    def most(name: str, *wanted: str) -> Column:
+        return F.zeroifnull(F.max(F.when(side.isin(*wanted), F.col(name))))
+
+    return (
+        followed.selectExpr(*_ROUTE, *_START, "user_id", sides)
+        .where(F.isnotnull("neighbour"))
+        .groupBy(*_ROUTE, "side", "neighbour", "user_id", "activity_id")
+        .agg(F.count("*").alias("n_passes"), F.min("start").alias("start"))
+        .groupBy(*_ROUTE, "side", "neighbour")
+        .agg(
+            F.count_distinct("user_id").alias("n_users"),
+            F.count("*").alias("n_activities"),
+            F.sum("n_passes").alias("n_passes"),
+            *[F.min_by(name, "activity_id").alias(name) for name in _START],
+        )
+        .groupBy(_ROUTE)
+        .agg(
+            *[most(name, "own").alias(name) for name in ("n_users", "n_activities", *_START)],
+            (most("n_users", "before", "after") < most("n_users", "own")).alias("is_closed"),
+            (most("n_passes", "before") == most("n_passes", "own")).alias("has_one_approach"),
+        )
     )
 
 
-def _closed(routes: DataFrame) -> DataFrame:
-    """If any longer route has as many users, so has one that is longer by a single cell."""
-    n_shorter = F.col("n_cells") - 1
-    from_either_end = n_shorter, -n_shorter
-    parts = [F.call_function("substring_index", "route", F.lit(">"), n) for n in from_either_end]
-    contained = routes.select(F.explode(F.array(*parts)).alias("route"), "n_users")
-    kept = routes.join(contained, ["route", "n_users"], "left_anti")
-    return kept.select("route", "n_cells", "n_activities", "n_users")
+def _spelled(routes: DataFrame, paths: DataFrame) -> DataFrame:
+    positions = F.sequence("start", F.col("start") + F.col("n_cells") - 1)
+    cell = F.struct("position", F.concat_ws(":", *cell_of_key("cell")).alias("name"))
+    return (
+        routes.withColumn("position", F.explode(positions))
+        .join(paths.select(*_PLACE, "cell"), _PLACE)
+        .groupBy(*_ROUTE, "n_activities", "n_users")
+        .agg(F.array_join(F.sort_array(F.collect_list(cell))["name"], ">").alias("route"))
+        .select("route", "n_cells", "n_activities", "n_users")
+    )
