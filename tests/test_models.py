@@ -197,8 +197,8 @@ def test_unlabelled_track_is_cut_into_its_legs(request, spark, tmp_path, split):
     label_lines = [("001", *line) for line in enumerate(labels, 1)]
     source = write_tables(tmp_path, track_lines=track_lines, label_lines=label_lines)
 
-    legs = learning.detect_mode_changes(spark, source, source).where("source_file = '0.plt'")
-    found = rows(legs, "leg_no", "transportation_mode", "n_points")
+    legs = learning.detect_mode_changes(spark, source, source, diaries=False)
+    found = rows(legs.where("source_file = '0.plt'"), "leg_no", "predicted_mode", "n_points")
     assert [row[:2] for row in found] == [(1, "walk"), (2, "bus"), (3, "walk")]
     assert sum(row[2] for row in found) == 90 and all(abs(row[2] - 30) <= 2 for row in found)
     quality = metrics(spark, source)
@@ -215,7 +215,7 @@ def test_legs_do_not_depend_on_how_files_are_split(spark, sample, tmp_path):
 def test_cuts_agree_with_held_out_diaries(spark, large_sample, tmp_path):
     learning.detect_mode_changes(spark, large_sample, str(tmp_path), diaries=True)
     quality = metrics(spark, tmp_path)
-    assert quality.cut_precision > 0.6 and quality.cut_recall > 0.5
+    assert quality.accuracy > 0.8 and quality.cut_precision > 0.65 and quality.cut_recall > 0.75
 
 
 def test_most_diary_journeys_with_a_ride_begin_on_foot(spark, sample):
@@ -226,7 +226,7 @@ def test_most_diary_journeys_with_a_ride_begin_on_foot(spark, sample):
 
 
 def test_legs_agree_with_held_out_labels(spark, large_sample, tmp_path):
-    learning.detect_mode_changes(spark, large_sample, str(tmp_path))
+    learning.detect_mode_changes(spark, large_sample, str(tmp_path), diaries=False)
     quality = metrics(spark, tmp_path)
     assert quality.accuracy > quality.baseline_accuracy + 0.3
 
@@ -276,7 +276,7 @@ def test_drives_with_a_fix_every_600_metres_count_as_traffic(spark, tmp_path):
         learning.recommend_places,
         learning.segment_users,
         learning.unusual_trips,
-        learning.detect_mode_changes,
+        partial(learning.detect_mode_changes, diaries=False),
         partial(networks.infer_street_network, min_trips=1),
     ],
 )

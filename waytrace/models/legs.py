@@ -29,7 +29,7 @@ from waytrace.operators.tracks import FIX, with_steps
 from waytrace.primitives import viterbi
 from waytrace.primitives.batches import Arrays, group_ends, map_groups, take
 from waytrace.primitives.groups import union_all
-from waytrace.primitives.sequences import BLOCK, Sequences, before, running_count
+from waytrace.primitives.sequences import BLOCK, Sequences, after, before, overall, running_count
 from waytrace.primitives.sizing import lookup_table
 from waytrace.sources.scratch import checkpoint
 
@@ -43,15 +43,13 @@ _NO_BAND = _N_BANDS - 1
 _PRIOR_MINUTES = 20.0
 
 # A cut is right if a labelled change lies this near.
-TOLERANCE_MINUTES = 2
+TOLERANCE_SECONDS = 60
 
 _BLOCK_SCHEMA = f"user_id string, source_file string, {BLOCK} bigint"
-_SCORES = ["n_tested", "n_right", "n_right_by_default"]
-_TOTALS = ["n_points", "distance_km", *_SCORES]
+_TOTALS = ["n_points", "distance_km"]
 _LEG_SCHEMA = (
-    "user_id string, source_file string, date_time timestamp_ntz, last_time timestamp_ntz, "
-    "state bigint, n_points bigint, distance_km double, n_tested bigint, n_right bigint, "
-    "n_right_by_default bigint"
+    "user_id string, source_file string, fold string, date_time timestamp_ntz, "
+    "last_time timestamp_ntz, state bigint, n_points bigint, distance_km double"
 )
 
 
@@ -73,34 +71,41 @@ class LegModel:
         return cls(fields.pop("modes"), **{name: np.array(rows) for name, rows in fields.items()})
 
 
-def observations(track_lines: DataFrame, labels: DataFrame) -> Sequences:
-    """Each file's recorded minutes in order, with their speed band, labelled mode and ``fold``."""
+def labelled_points(track_lines: DataFrame, labels: DataFrame) -> Sequences:
+    """Each file's sound points in time order, with their labelled mode and the file's ``fold``."""
     points = parsing.sound_points(track_lines).where(on_globe()).select(*FILE, "line_no", *FIX)
-    sizes = checkpoint(parsing.track_file_lines(track_lines).groupBy(FILE).count())
+    labelled = checkpoint(label_points(points, labels).drop("label_line_no"))
+    return (
+        Sequences.of(labelled, FILE, ["date_time", "line_no"])
+        .scan(fold=overall("min", "date_time"))
+        .with_columns(fold=training.fold("fold"))
+    )
+
+
+def observations(points: Sequences) -> Sequences:
+    """Each file's recorded minutes in order, with their speed band and first labelled mode."""
     timed = F.col("seconds").between(1, GAP_SECONDS - 1)
     timed_totals = (F.sum(F.when(timed, F.col(name))) for name in ("km", "seconds"))
     band = F.ceil(F.log(_BAND_RATIO, F.when(F.col("kmh") < 1, 1.0).otherwise(F.col("kmh"))))
     minutes = (
-        with_steps(Sequences.of(points, FILE, ["date_time", "line_no"], sizes))
+        with_steps(points)
         .rows()
-        .groupBy(*FILE, F.floor(to_epoch("date_time") / MINUTE).alias("minute"))
+        .groupBy(*FILE, "fold", F.floor(to_epoch("date_time") / MINUTE).alias("minute"))
         .agg(
             F.min("date_time").alias("date_time"),
             F.max("date_time").alias("last_time"),
             F.count("*").alias("n_points"),
             F.coalesce(F.sum("km"), F.lit(0.0)).alias("distance_km"),
             speed_kmh(*timed_totals).alias("kmh"),
+            F.min_by(MODE, F.when(F.isnotnull(MODE), F.col("date_time"))).alias(MODE),
         )
         .withColumn("band", F.least(band, F.lit(_NO_BAND)))
         .drop("minute", "kmh")
     )
-    labelled = checkpoint(label_points(minutes, labels).drop("label_line_no"))
     return (
-        Sequences.of(labelled, FILE, ["date_time"], sizes)
+        Sequences.of(checkpoint(minutes), FILE, ["date_time"])
         .scan(band_before=before("adjacent", "band"), mode_before=before("nearest", MODE))
-        .with_columns(
-            band_before=F.coalesce("band_before", F.lit(_NO_BAND)), fold=training.fold("date_time")
-        )
+        .with_columns(band_before=F.coalesce("band_before", F.lit(_NO_BAND)))
     )
 
 
@@ -127,11 +132,10 @@ def fit(observed: Sequences) -> LegModel:
 
 
 def cut_into_legs(model: LegModel, observed: Sequences) -> DataFrame:
-    """One row per leg, numbered within its file, with its agreement with held-out labels.
+    """One row per leg, numbered within its file, with its mode, span, points and distance.
 
     A file too long for one task is decoded in blocks, with the same result.
     """
-    tested = in_fold(TEST) & F.isnotnull(MODE)
     minutes = observed.frame.select(
         *observed.piece,
         "date_time",
@@ -140,8 +144,7 @@ def cut_into_legs(model: LegModel, observed: Sequences) -> DataFrame:
         "band",
         "n_points",
         "distance_km",
-        tested.cast("bigint").alias("n_tested"),
-        F.when(tested, _state(model.modes, MODE)).otherwise(-1).alias("labelled_state"),
+        "fold",
         F.xxhash64("date_time").alias("hash"),
     )
     if observed.is_cut:
@@ -155,7 +158,7 @@ def cut_into_legs(model: LegModel, observed: Sequences) -> DataFrame:
         .scan(state_before=before("adjacent", "state"))
         .scan(leg_no=running_count(~F.col("state").eqNullSafe(F.col("state_before"))))
         .rows()
-        .groupBy(*FILE, F.col("leg_no").cast("int").alias("leg_no"), mode.alias(MODE))
+        .groupBy(*FILE, F.col("leg_no").cast("int").alias("leg_no"), "fold", mode.alias(MODE))
         .agg(
             F.min("date_time").alias("start_date_time"),
             F.max("last_time").alias("end_date_time"),
@@ -164,38 +167,52 @@ def cut_into_legs(model: LegModel, observed: Sequences) -> DataFrame:
     )
 
 
-def evaluate(legs: DataFrame, observed: Sequences) -> DataFrame:
-    """One row on the held-out minutes: how many have the right mode, and how good the cuts are.
+def evaluate(model: LegModel, legs: DataFrame, points: Sequences) -> DataFrame:
+    """One row on the held-out files that have labels: the share of right points, cuts and changes.
 
-    The baseline for modes is the commonest one. That for cuts is one leg per file, which finds none
-    of the ``n_changes``. Cuts count where the labels can judge them, and changes between labels.
+    A *change* is a labelled point whose mode differs from that of the one before. The baseline for
+    points is the commonest mode. That for cuts is one leg per file, which finds no change.
     """
-    minute = F.floor(to_epoch("date_time") / MINUTE)
-    labelled = observed.rows().where(in_fold(TEST) & F.isnotnull(MODE))
-    cuts = legs.where(F.col("leg_no") > 1).selectExpr(*FILE, "start_date_time AS date_time")
-    changes = checkpoint(labelled.where(F.col(MODE) != F.col("mode_before")))
-
-    def matched(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
-        around = F.explode(F.sequence(minute - TOLERANCE_MINUTES, minute + TOLERANCE_MINUTES))
-        near = others.select(*FILE, around.alias("minute"), F.lit(1).alias("near")).distinct()
-        joined = rows.withColumn("minute", minute).join(near, [*FILE, "minute"], "left")
-        return joined.select(F.zeroifnull("near").alias(name))
-
-    judged = cuts.join(labelled, [*FILE, "date_time"], "left_semi")
-    parts = [legs, matched(judged, changes, "is_true"), matched(changes, cuts, "is_found")]
-    return union_all(parts).agg(
-        F.coalesce(F.sum("n_tested"), F.lit(0)).alias("n_test"),
-        F.try_divide(F.sum("n_right"), F.sum("n_tested")).alias("accuracy"),
-        F.try_divide(F.sum("n_right_by_default"), F.sum("n_tested")).alias("baseline_accuracy"),
-        F.count("is_true").alias("n_cuts"),
-        F.avg("is_true").alias("cut_precision"),
-        F.count("is_found").alias("n_changes"),
-        F.avg("is_found").alias("cut_recall"),
-    )
 
+    def share_near(own: str, other: str) -> Column:
+        gaps = [F.abs(F.col(own) - F.col(f"{other}_{side}")) for side in ("before", "after")]
+        return F.try_divide(F.count_if(F.least(*gaps) <= TOLERANCE_SECONDS), F.count(own))
 
-def without_scores(legs: DataFrame) -> DataFrame:
-    return legs.drop(*_SCORES)
+    def share_right(answer: Column) -> Column:
+        return F.try_divide(F.count_if(F.col(MODE) == answer), F.count(MODE))
+
+    second = to_epoch("date_time")
+    # Having no line number, a leg's start sorts just before its first point.
+    starts = legs.selectExpr(*FILE, "fold", "leg_no", "start_date_time date_time", f"{MODE} begins")
+    events = union_all([points.rows(), starts]).where(in_fold(TEST))
+    return (
+        Sequences.of(checkpoint(events), FILE, points.order)
+        .scan(
+            predicted=before("nearest", "begins"),
+            mode_before=before("nearest", MODE),
+            any_mode=overall("max", MODE),
+        )
+        .with_columns(
+            cut=F.when((F.col("leg_no") > 1) & F.isnotnull("any_mode"), second),
+            change=F.when(F.col(MODE) != F.col("mode_before"), second),
+        )
+        .scan(
+            cut_before=before("nearest", "cut"),
+            cut_after=after("nearest", "cut"),
+            change_before=before("nearest", "change"),
+            change_after=after("nearest", "change"),
+        )
+        .rows()
+        .agg(
+            F.count(MODE).alias("n_test"),
+            share_right(F.col("predicted")).alias("accuracy"),
+            share_right(F.lit(model.modes[0])).alias("baseline_accuracy"),
+            F.count("cut").alias("n_cuts"),
+            share_near("cut", "change").alias("cut_precision"),
+            F.count("change").alias("n_changes"),
+            share_near("change", "cut").alias("cut_recall"),
+        )
+    )
 
 
 def _normalised(counts: np.ndarray, axis: int) -> np.ndarray:
@@ -243,8 +260,6 @@ def _decode(model: LegModel, minutes: Arrays, starts: np.ndarray) -> Arrays:
             viterbi.pin(scores, rows, minutes[name][rows])
     states = viterbi.best_states(scores, viterbi.whole(model.change), starts)
     minutes["state"] = states
-    minutes["n_right"] = (minutes["labelled_state"] == states).astype(np.int64)
-    minutes["n_right_by_default"] = (minutes["labelled_state"] == 0).astype(np.int64)
     opens_leg = starts | (np.diff(states, prepend=-1) != 0)
     return {
         **take(minutes, opens_leg),

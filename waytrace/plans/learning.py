@@ -12,6 +12,7 @@ from types import ModuleType
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from waytrace.functions.conventions import MODE
 from waytrace.models import (
     destination,
     duration,
@@ -79,33 +80,22 @@ def detect_mode_changes(
     source: str,
     target: str | None = None,
     model_from: str | None = None,
-    diaries: bool = False,
+    diaries: bool = True,
 ) -> DataFrame:
-    """Learn from a delivery's labels to cut all its tracks into legs of one transport mode.
+    """Learn from labelled intervals to cut all raw tracks into legs of one transport mode.
 
-    With ``diaries``, the folder's ``diary_lines`` and ``diary_label_lines`` are read instead.
+    It reads ``diary_lines`` and ``diary_label_lines`` or, without ``diaries``, any delivery.
     """
-    target = target or new_folder(spark, "model")
-    if diaries:
-        track_lines, label_lines = read_tables(spark, source, DIARY_LINES, DIARY_LABEL_LINES)
-    else:
-        delivery = Delivery(spark, source)
-        track_lines, label_lines = delivery.track_lines(), delivery.label_lines()
-    observed = legs.observations(track_lines, parsing.sound_labels(label_lines))
-    path = f"{model_from or target}/model/legs.json"
-    if not model_from:
-        files.publish_text(spark, path, legs.fit(observed).to_json())
-    model = legs.LegModel.from_json(files.read_text(spark, path))
-    found = checkpoint(legs.cut_into_legs(model, observed))
-    save_result(legs.evaluate(found, observed), target, "metrics")
-    return legs.without_scores(found)
+    found = _find_legs(spark, source, target, model_from, diaries)
+    leg = [*parsing.FILE, "leg_no", "fold", *parsing.BOUNDS, "n_points"]
+    return found.select(*leg, found[MODE].alias("predicted_mode"))
 
 
 def journey_summary(
     spark: SparkSession, source: str, target: str | None = None, model_from: str | None = None
 ) -> DataFrame:
     """Give each journey of the travel diaries its main mode, transfers, and walks at both ends."""
-    found = detect_mode_changes(spark, source, target, model_from, diaries=True)
+    found = _find_legs(spark, source, target, model_from, diaries=True)
     return journeys.summarise_journeys(found)
 
 
@@ -124,6 +114,26 @@ def unusual_trips(spark: SparkSession, source: str, threshold: float = 3.5) -> D
     return outliers.unusual_trips(*read_tables(spark, source, ACTIVITIES, TRACKPOINTS), threshold)
 
 
+def _find_legs(
+    spark: SparkSession, folder: str, target: str | None, model_from: str | None, diaries: bool
+) -> DataFrame:
+    target = target or new_folder(spark, "model")
+    if diaries:
+        track_lines, label_lines = read_tables(spark, folder, DIARY_LINES, DIARY_LABEL_LINES)
+    else:
+        delivery = Delivery(spark, folder)
+        track_lines, label_lines = delivery.track_lines(), delivery.label_lines()
+    points = legs.labelled_points(track_lines, parsing.sound_labels(label_lines))
+    observed = legs.observations(points)
+    path = f"{model_from or target}/model/legs.json"
+    if not model_from:
+        files.publish_text(spark, path, legs.fit(observed).to_json())
+    model = legs.LegModel.from_json(files.read_text(spark, path))
+    found = checkpoint(legs.cut_into_legs(model, observed))
+    save_result(legs.evaluate(model, found, points), target, "metrics")
+    return found
+
+
 def _run_table_model(
     task: ModuleType, spark: SparkSession, source: str, target: str | None, model_from: str | None
 ) -> DataFrame:
