@@ -1,5 +1,7 @@
 """Benchmark items are found in every guise. The questions are made up for the test."""
 
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -75,6 +77,73 @@ def test_a_question_dense_with_numbers_is_found_with_other_numbers(spark):
     assert_same(rows(found, "doc_id", "coverage", "reparameterised"), expected)
 
 
+def test_short_and_sparse_items_are_reported_as_weak_evidence(spark):
+    items = [(1, "Who wrote Hamlet first?"), (2, "What is 17 times 23?"), (3, "42")]
+    items += [(4, "Sort 9 8 7 6 5 4 3 2 1 upwards")]
+    items = table(spark, items, "item_id bigint, text string")
+    texts = [
+        "Who wrote Hamlet first?", "What is 19 times 41?", "Sort 1 1 2 3 5 8 9 9 9 upwards", "42"
+    ]
+    texts += ["What is 17 times 23?", "Sort 1 1 2 3 5 8 9 9 9 downwards", "43"]
+    docs = documents(spark, list(enumerate(map(embedded, texts))))
+    found = rows(flag_contamination(docs, items), "doc_id", "contaminated", "n_weak_items")
+    assert found == [(n, n == 4, int(n < 4)) for n in range(7)]
+    assert rows(drop_contaminated(docs, items, drop_weak=True), "doc_id") == [(5,), (6,)]
+
+
+def test_equal_numbers_may_diverge_and_a_slot_may_take_several_words(spark):
+    asked = "{0} has {1} apples and buys {2} more at the market. How many apples does {0} have now?"
+    item = table(spark, [(1, asked.format("Tom", 3, 3))], "item_id bigint, text string")
+    fillings = [("Sue", 5, 7), ("Mary Jane", 5, 7), ("Mary Jane", "forty-two", "3 hundred")]
+    docs = documents(spark, [(n, embedded(asked.format(*own))) for n, own in enumerate(fillings)])
+    assert rows(flag_contamination(docs, item), "coverage", "reparameterised") == [(1.0, True)] * 3
+
+
+def matched_by_any_shift(item, text):
+    """Brute force for lists of tokens whose slots are single names or numbers and stand apart."""
+
+    def shape(token):
+        return "number" if token.isdigit() else "name" if token.istitle() else token
+
+    covered, width = set(), min(len(item), 8)
+    for shift in range(-len(item), len(text)):
+        facing = [text[n + shift] if 0 <= n + shift < len(text) else "" for n in range(len(item))]
+        fits = [shape(own) == shape(other) for own, other in zip(item, facing)]
+        starts = [n for n in range(len(item) - width + 1) if all(fits[n : n + width])]
+        places = {start + n for start in starts for n in range(width)}
+        fillings = {(item[n], text[n + shift]) for n in places if shape(item[n]) != item[n]}
+        names = [filling for filling in fillings if filling[0].istitle()]
+        if sum(len(names) - len(set(side)) for side in zip(*names)) <= 0.2 * len(fillings):
+            covered |= places
+    return len(covered)
+
+
+def test_leaks_equal_a_comparison_at_every_shift(spark):
+    rng = random.Random(8)
+    kinds = [
+        ["Ann", "Bob", "Cem"], ["ba", "de"], ["fi", "go"], ["1", "2", "3"], ["ba"], ["hu", "li"]
+    ]
+
+    def tokens(n):
+        return [rng.choice(kinds[place % 6]) for place in range(n)]
+
+    items = [tokens(rng.randrange(6, 40)) for _ in range(25)]
+    texts = [
+        tokens(12) + [rng.choices(pair, [6, 1])[0] for pair in zip(item, tokens(len(item)))]
+        for item in items * 2
+    ]
+    expected = [
+        (doc_id, item_id, n)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (n := matched_by_any_shift(item, text)) >= min(13, len(item) / 2)
+    ]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    asked = table(spark, list(enumerate(map(" ".join, items))), "item_id bigint, text string")
+    assert_same(rows(find_leaks(docs, asked), "doc_id", "item_id", "matched_tokens"), expected)
+    assert 30 < len(expected) < len(items) * len(texts) / 2
+
+
 def test_a_short_item_is_found_whichever_one_word_was_changed(spark):
     words = prose_words("item", 16)
     edited = [(n, embedded(" ".join([*words[:n], "other", *words[n + 1 :]]))) for n in range(16)]

@@ -2,7 +2,8 @@
 
 Items and documents become templates, and the templates' windows are joined by hash. Windows that
 lie at the same shift between item and document form an *alignment*. It counts only if its slots are
-filled consistently: one value of the item stays one value, and different names stay different.
+filled consistently: one name or unit of the item stays one, and different names stay different.
+Numbers are free, since two of an item are often equal by accident.
 
 A *stock phrase*, which many items have and which is too short to prove a leak, is looked up only
 for the items that a document matches elsewhere. It never pairs all its items and documents.
@@ -22,7 +23,7 @@ from waytrace.llm.arrays import Lists, offsets_of, ranges
 from waytrace.llm.bloom import bloom_filter
 from waytrace.llm.frames import attach, doc_id, join_evenly, stored, text_key, text_of
 from waytrace.llm.tasks import MIB, Columns, by_bytes, map_partitions
-from waytrace.llm.templates import LITERAL, NAME, Tokens
+from waytrace.llm.templates import LITERAL, NAME, NUMBER, Tokens
 from waytrace.llm.texts import code_point_positions
 from waytrace.primitives.groups import with_group_totals
 from waytrace.primitives.sizing import fits_broadcast, lookup_table
@@ -31,7 +32,8 @@ from waytrace.sources.scratch import checkpoint
 _DOCUMENT = ["doc_id", "text_key"]
 _WINDOW = """
     doc_id bigint, text_key int, n_tokens bigint, key bigint, position bigint,
-    start bigint, end bigint, slot_types array<tinyint>, slot_values array<bigint>
+    n_covered bigint, is_merged boolean, place bigint, is_loose boolean, start bigint, end bigint,
+    slot_types array<tinyint>, slot_values array<bigint>
 """
 # From so many uses in the benchmark a window may be a stock phrase. No result depends on it.
 _STOCK_USES = 8
@@ -41,9 +43,10 @@ _STOCK_USES = 8
 class Evidence:
     """An item has leaked if consistent windows cover ``min_tokens`` or ``min_share`` of it.
 
-    An item shorter than ``window`` is one window. Below ``min_item_tokens`` it would be met by
-    chance, and is not looked for. ``max_conflicts`` is the share of an alignment's slot fillings
-    that may contradict the others, as happens when two numbers of an item are equal by accident.
+    An item shorter than ``window`` is one window. ``max_conflicts`` is the share of an alignment's
+    slot fillings that may contradict the others. A match is *weak*, and must span the whole item,
+    if it could well be chance: if the item has under ``min_item_tokens``, or if it has under four
+    literal words and its values were changed. An item without any such word is its values alone.
     """
 
     window: int = 8
@@ -56,16 +59,21 @@ class Evidence:
         return (matched >= self.min_tokens) | (matched / item_tokens >= self.min_share)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence(), with_weak: bool = True
+) -> DataFrame:
     """One row per document and leaked item of ``benchmark``, which has ``item_id`` and ``text``.
 
     Returns ``doc_id, text_key, item_id``, the item's ``matched_tokens`` and their share as
-    ``coverage``, ``start`` and ``end`` of all matches in code points, and whether the item was
-    ``reparameterised``. Case, punctuation and white space do not matter. Null and empty texts match
-    nothing on either side, and rows equal in id and text are reported once.
+    ``coverage``, ``start`` and ``end`` of all matches in code points, whether the item was
+    ``reparameterised``, and whether the evidence is only ``weak``. Case, punctuation and white
+    space do not matter, and texts of any length are read whole. Null and empty texts match nothing
+    on either side, and rows equal in id and text are reported once.
     """
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    wanted = checkpoint(_windows(items, range(evidence.min_item_tokens, evidence.window + 1)))
+    weak = F.col("is_loose") | (F.col("n_tokens") < evidence.min_item_tokens)
+    wanted = _windows(items, range(1, evidence.window + 1)).withColumn("weak", weak)
+    wanted = checkpoint(wanted if with_weak else wanted.where(~weak))
     width = F.least(F.size("slot_types"), F.lit(evidence.window))
     n_wanted, widths = wanted.agg(F.count("*"), F.collect_set(width)).first()
     offered = stored(_windows(docs, widths, bloom_filter(wanted, n_wanted)), "windows")
@@ -73,20 +81,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
 
     matched = F.size(_union("covered")).cast("bigint")
     unchanged = F.forall("fillings", lambda filling: filling["asked"] == filling["given"])
+    longest = F.max(F.struct(F.size("covered"), unchanged.alias("unchanged")))
+    pair = [*_DOCUMENT, "item_id", "item_key"]
+    finding = ["matched_tokens", "coverage", "start", "end"]
     return (
         _alignments(hits)
         .where(_conflicts("fillings") <= evidence.max_conflicts * F.size("fillings"))
-        .groupBy(*_DOCUMENT, "item_id", "item_key", "item_tokens")
+        .where(~F.col("weak") | (F.size("covered") == F.col("item_tokens")))
+        .groupBy(*pair, "item_tokens", "weak")
         .agg(
             matched.alias("matched_tokens"),
             (matched / F.col("item_tokens")).alias("coverage"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.max(F.struct(F.size("covered"), unchanged.alias("unchanged"))).alias("longest"),
+            (~longest["unchanged"]).alias("reparameterised"),
         )
         .where(evidence.is_enough(F.col("matched_tokens"), F.col("item_tokens")))
-        .withColumn("reparameterised", ~F.col("longest.unchanged"))
-        .drop("item_key", "item_tokens", "longest")
+        .groupBy(pair)
+        .agg(F.min_by(F.struct(*finding, "reparameterised", "weak"), "weak").alias("best"))
+        .select(*_DOCUMENT, "item_id", "best.*")
     )
 
 
@@ -95,32 +108,37 @@ def flag_contamination(
 ) -> DataFrame:
     """For every row ``doc_id, contaminated, n_items``, and the leak with the most matched tokens.
 
-    Ties go to the lowest ``item_id``, which is null for a clean row. Rows with null or repeated ids
-    are judged by their own text. An empty benchmark leaves all clean. Other columns are ignored.
+    Weak matches leave a row clean, and are counted in ``n_weak_items``. Ties go to the lowest
+    ``item_id``, which is null for a clean row. Rows with null or repeated ids are judged by their
+    own text. An empty benchmark leaves all clean. Other columns are ignored.
     """
     rank = (-F.col("matched_tokens")).alias("rank")
     leaks = find_leaks(docs, benchmark, evidence).groupBy(_DOCUMENT)
+    leak, weak = F.struct(rank, "item_id", "coverage", "reparameterised"), F.col("weak")
     leaks = leaks.agg(
-        F.count("*").alias("n_items"),
-        F.min(F.struct(rank, "item_id", "coverage", "reparameterised")).alias("worst"),
+        F.count_if(~weak).alias("n_items"),
+        F.count_if(weak).alias("n_weak_items"),
+        F.min(F.when(~weak, leak)).alias("worst"),
     )
     rows, name = attach(docs, leaks, doc_id=doc_id(), text_key=text_key())
     found = F.col(name)
     return rows.select(
         doc_id(),
-        found.isNotNull().alias("contaminated"),
+        found["worst"].isNotNull().alias("contaminated"),
         F.zeroifnull(found["n_items"]).alias("n_items"),
         found["worst"]["item_id"].alias("item_id"),
         F.zeroifnull(found["worst"]["coverage"]).alias("coverage"),
         F.coalesce(found["worst"]["reparameterised"], F.lit(False)).alias("reparameterised"),
+        F.zeroifnull(found["n_weak_items"]).alias("n_weak_items"),
     )
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()
+    docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence(), drop_weak: bool = False
 ) -> DataFrame:
-    """The rows that ``flag_contamination`` finds clean, with all their columns."""
-    leaky = lookup_table(find_leaks(docs, benchmark, evidence).select(_DOCUMENT).distinct())
+    """The clean rows with all their columns. With ``drop_weak``, those with weak matches go too."""
+    leaks = find_leaks(docs, benchmark, evidence, drop_weak)
+    leaky = lookup_table(leaks.select(_DOCUMENT).distinct())
     rows, found = attach(docs, leaky, doc_id=doc_id(), text_key=text_key())
     return rows.where(F.col(found).isNull()).drop(found)
 
@@ -135,23 +153,27 @@ def _windows(
     Those of the greatest width also come widened, if they have too few literal words.
     """
 
+    def read(batch: pa.RecordBatch, tokens: Tokens) -> Iterator[Columns]:
+        offsets = tokens.spans.offsets
+        for width in widths:
+            for firsts, keys, is_loose in tokens.windows(width):
+                chosen = may_match(keys) if may_match else slice(None)
+                at, keys = firsts[chosen], keys[chosen]
+                texts = np.searchsorted(offsets, at, "right") - 1
+                fits = at + width <= offsets[texts + 1]
+                if not may_match:
+                    fits &= np.minimum(np.diff(offsets)[texts], max(widths)) == width
+                    fits &= tokens.is_sparse()[texts] | (not is_loose)
+                yield _window_rows(batch, tokens, at[fits], at[fits] + width, keys[fits], is_loose)
+        if widths:
+            firsts, stops, keys = tokens.widened_windows(max(widths))
+            chosen = may_match(keys) if may_match else slice(None)
+            yield _window_rows(batch, tokens, firsts[chosen], stops[chosen], keys[chosen], False)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in by_bytes(batches, MIB):
-            tokens = Tokens.of(batch["text"])
-            offsets = tokens.spans.offsets
-            for width in widths:
-                for types, keys in tokens.windows(width):
-                    at = np.flatnonzero(may_match(keys)) if may_match else np.arange(len(keys))
-                    texts = np.searchsorted(offsets, at, "right") - 1
-                    fits = at + width <= offsets[texts + 1]
-                    if not may_match:
-                        fits &= np.minimum(np.diff(offsets)[texts], max(widths)) == width
-                    at, texts = at[fits], texts[fits]
-                    yield _window_rows(batch, tokens, types, texts, at, at + width, keys[at])
-            for types, firsts, stops, keys in tokens.widened_windows(max(widths)) if widths else ():
-                at = np.flatnonzero(may_match(keys)) if may_match else np.arange(len(keys))
-                texts = np.searchsorted(offsets, firsts[at], "right") - 1
-                yield _window_rows(batch, tokens, types, texts, firsts[at], stops[at], keys[at])
+            for tokens in Tokens.of(batch["text"]).readings():
+                yield from read(batch, tokens)
 
     return map_partitions(rows.select(doc_id(), text_key(), text_of()), cut, _WINDOW)
 
@@ -159,23 +181,29 @@ def _windows(
 def _window_rows(
     batch: pa.RecordBatch,
     tokens: Tokens,
-    types: np.ndarray,
-    texts: np.ndarray,
     at: np.ndarray,
     stops: np.ndarray,
     keys: np.ndarray,
+    is_loose: bool,
 ) -> Columns:
+    """``position`` and all sizes count single words, and ``place`` the tokens of this reading."""
     spans = tokens.spans
+    texts = np.searchsorted(spans.offsets, at, "right") - 1
+    words = tokens.words_before(spans.offsets)
     inside, bounds = ranges(at, stops - at), offsets_of(stops - at)
     return {
         "doc_id": batch["doc_id"].take(texts),
         "text_key": batch["text_key"].take(texts),
-        "n_tokens": np.diff(spans.offsets)[texts],
+        "n_tokens": np.diff(words)[texts],
         "key": keys.view(np.int64),
-        "position": at - spans.offsets[texts],
+        "position": tokens.words_before(at) - words[texts],
+        "n_covered": tokens.words_before(stops) - tokens.words_before(at),
+        "is_merged": np.full(len(at), tokens.origins is not None),
+        "place": at - spans.offsets[texts],
+        "is_loose": np.full(len(at), is_loose),
         "start": code_point_positions(tokens.texts, texts, spans.starts[at]),
         "end": code_point_positions(tokens.texts, texts, spans.ends[stops - 1]),
-        "slot_types": Lists(types[inside], bounds).to_arrow(),
+        "slot_types": Lists(tokens.types[inside], bounds).to_arrow(),
         "slot_values": Lists(tokens.values[inside].view(np.int64), bounds).to_arrow(),
     }
 
@@ -213,7 +241,7 @@ def _hits(offered: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
 def _covered() -> Column:
     """The positions of the tokens in the window ``item``."""
     first = F.col("item.position")
-    return F.sequence(first, first + F.size("item.slot_values") - 1)
+    return F.sequence(first, first + F.col("item.n_covered") - 1)
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
@@ -228,7 +256,9 @@ def _alignments(hits: DataFrame) -> DataFrame:
         F.col("item.doc_id").alias("item_id"),
         F.col("item.text_key").alias("item_key"),
         F.col("item.n_tokens").alias("item_tokens"),
-        (F.col("position") - F.col("item.position")).alias("shift"),
+        "item.weak",
+        "is_merged",
+        (F.col("place") - F.col("item.place")).alias("shift"),
     ).agg(
         _union(_covered()).alias("covered"),
         _union(F.filter(slots, lambda slot: slot["type"] != LITERAL)).alias("fillings"),
@@ -243,10 +273,11 @@ def _union(lists: Column | str) -> Column:
 
 
 def _conflicts(fillings: str) -> Column:
-    """Fillings that give a value of the item a second meaning, or merge two of its names."""
+    """Fillings that give a name or unit of the item a second meaning, or merge two names."""
 
     def n_repeats(values: Column) -> Column:
         return F.size(values) - F.size(F.array_distinct(values))
 
     names = F.filter(fillings, lambda filling: filling["type"] == NAME)
-    return n_repeats(F.col(fillings)["asked"]) + n_repeats(names["given"])
+    bound = F.filter(fillings, lambda filling: filling["type"] != NUMBER)
+    return n_repeats(bound["asked"]) + n_repeats(names["given"])

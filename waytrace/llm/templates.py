@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,18 @@ _LATIN_PUNCTUATION = "\N{NO-BREAK SPACE}¡«·»¿"
 
 @dataclass(frozen=True)
 class Tokens:
-    """The words and numbers of a batch: where they are, a hash of their lower case, their type."""
+    """The words and numbers of a batch: where they are, a hash of their lower case, their type.
+
+    In a merged reading, ``origins`` has the number of each token's first word and, last, of all
+    words.
+    """
 
     texts: Lists
     spans: Spans
     values: np.ndarray
     types: np.ndarray
+    reading: int = 0
+    origins: np.ndarray | None = None
 
     @classmethod
     def of(cls, column: pa.Array) -> Tokens:
@@ -46,46 +52,81 @@ class Tokens:
         values = hash_bytes(spelled.values, spelled.offsets[:-1], spelled.offsets[1:])
         return cls(texts, spans, values[codes], _types(tokens.dictionary, lower)[codes])
 
-    def windows(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each reading, the tokens' types and the key of the window that starts at each token.
+    def readings(self) -> list[Tokens]:
+        """These tokens, then with names taken literally, then with runs merged into one slot.
+
+        Names are known only by their capitals, so the second reading finds a copy in other case. In
+        the third, "Mary Jane" can stand for "Tom" and "forty-two" for "7".
+        """
+        return [
+            self, replace(self, types=self.types * (self.types != NAME), reading=1), self._merged()
+        ]
+
+    def words_before(self, tokens: np.ndarray) -> np.ndarray:
+        """How many tokens of the first reading precede each of these."""
+        return tokens if self.origins is None else self.origins[tokens]
+
+    def is_sparse(self) -> np.ndarray:
+        """For each text, whether it has literal words, but too few for any window."""
+        n_literals = Lists(self.types == LITERAL, self.spans.offsets).sums()
+        return (n_literals > 0) & (n_literals < _MIN_LITERALS)
+
+    def windows(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+        """The first token and the key of every window, and then those of the *loose* ones.
 
-        Names are known only by their capitals. So that a copy in other case is found as well, the
-        second reading takes them literally. Windows that run over the end of a text are included.
+        A window with too few literal words keeps its values in the first list, and is a template in
+        the second. Windows that run over the end of a text are included.
         """
-        verbatim = arrays.window_hashes(self.values, width)
-        for reading, types in enumerate(self._readings()):
-            literal = types == LITERAL
-            keys = arrays.window_hashes(np.where(literal, self.values, _PLACEHOLDERS[types]), width)
-            n_literals = arrays.offsets_of(literal)
-            bare = np.flatnonzero(n_literals[width:] - n_literals[: len(keys)] < _MIN_LITERALS)
-            keys[bare] = verbatim[bare]
-            yield types, arrays.mix(keys + np.uint64(reading))
-
-    def widened_windows(self, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each reading, the tokens' types and each wider window's first token, end and key.
+        keys = arrays.window_hashes(self._template(), width)
+        n_literals = arrays.offsets_of(self.types == LITERAL)
+        bare = np.flatnonzero(n_literals[width:] - n_literals[: len(keys)] < _MIN_LITERALS)
+        loose, keys[bare] = ~keys[bare], 0
+        for step in range(width):
+            keys[bare] = keys[bare] * arrays.GOLDEN + self.values[bare + step]
+        yield np.arange(len(keys)), self._keyed(keys), False
+        yield bare, self._keyed(loose), True
+
+    def widened_windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first token, the end and the key of each wider window.
 
         A window with too few literal words is widened until it has enough, once to the right and
         once to the left, where its text allows. If neither side does, it is widened to both.
         """
-        offsets = self.spans.offsets
-        for reading, types in enumerate(self._readings()):
-            literals, before = np.flatnonzero(types == LITERAL), arrays.offsets_of(types == LITERAL)
-            at = np.flatnonzero(before[width:] - before[:-width] < _MIN_LITERALS)
-            texts = np.searchsorted(offsets, at, "right") - 1
-            low, high = before[offsets[texts]], before[offsets[texts + 1]] - _MIN_LITERALS
-            fits = (at + width <= offsets[texts + 1]) & (low <= high)
-            at, low, high = at[fits], low[fits], high[fits]
-            leading = np.clip([before[at], before[at + width] - _MIN_LITERALS], low, high)
-            firsts = np.minimum(at, literals[leading]).ravel()
-            stops = np.maximum(at + width, literals[leading + _MIN_LITERALS - 1] + 1).ravel()
-            distinct, _ = arrays.value_counts(firsts * len(before) + stops)
-            firsts, stops = np.divmod(distinct, len(before))
-            template = np.where(types == LITERAL, self.values, _PLACEHOLDERS[types])
-            keys = arrays.range_hashes(template, firsts, stops)
-            yield types, firsts, stops, arrays.mix(keys + np.uint64(reading))
-
-    def _readings(self) -> list[np.ndarray]:
-        return [self.types, self.types * (self.types != NAME)]
+        offsets, is_literal = self.spans.offsets, self.types == LITERAL
+        literals, before = np.flatnonzero(is_literal), arrays.offsets_of(is_literal)
+        at = np.flatnonzero(before[width:] - before[:-width] < _MIN_LITERALS)
+        texts = np.searchsorted(offsets, at, "right") - 1
+        low, high = before[offsets[texts]], before[offsets[texts + 1]] - _MIN_LITERALS
+        fits = (at + width <= offsets[texts + 1]) & (low <= high)
+        at, low, high = at[fits], low[fits], high[fits]
+        leading = np.clip([before[at], before[at + width] - _MIN_LITERALS], low, high)
+        firsts = np.minimum(at, literals[leading]).ravel()
+        stops = np.maximum(at + width, literals[leading + _MIN_LITERALS - 1] + 1).ravel()
+        distinct, _ = arrays.value_counts(firsts * len(before) + stops)
+        firsts, stops = np.divmod(distinct, len(before))
+        return firsts, stops, self._keyed(arrays.range_hashes(self._template(), firsts, stops))
+
+    def _template(self) -> np.ndarray:
+        return np.where(self.types == LITERAL, self.values, _PLACEHOLDERS[self.types])
+
+    def _keyed(self, hashes: np.ndarray) -> np.ndarray:
+        return arrays.mix(hashes + np.uint64(self.reading))
+
+    def _merged(self) -> Tokens:
+        """A name after a name, or a number word after a number, joins it over a blank or dash."""
+        spans, types, data = self.spans, self.types, self.texts.values
+        at = np.flatnonzero((types[1:] == types[:-1]) & np.isin(types[1:], (NAME, NUMBER))) + 1
+        starts = spans.starts[at]
+        joins = (starts - spans.ends[at - 1] == 1) & np.isin(data[starts - 1], list(b" -"))
+        opens = np.ones(len(types) + 1, bool)
+        opens[at[joins & (data[starts] > ord("9"))]] = False
+        opens[spans.offsets] = True
+        origins = np.flatnonzero(opens)
+        firsts, offsets = origins[:-1], np.searchsorted(origins, spans.offsets)
+        factors = 2 * arrays.ranges(0, np.diff(origins)).view(np.uint64) + 1
+        values = np.add.reduceat(self.values * factors, firsts)
+        merged = Spans(spans.starts[firsts], spans.ends[origins[1:] - 1], offsets)
+        return Tokens(self.texts, merged, values, types[firsts], 2, origins)
 
 
 def _byte_kinds(texts: Lists) -> np.ndarray:
