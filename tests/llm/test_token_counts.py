@@ -6,7 +6,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_same, rows
 from waytrace.llm.encoding import tokenizer_file
-from waytrace.llm.token_counts import MAX_PRE_TOKEN_CHARS, count_tokens, read_unigram_pieces
+from waytrace.llm.token_counts import SHARED_DEPTH, count_tokens, read_unigram_pieces
 
 
 def best_cut(text, pieces):
@@ -26,7 +26,7 @@ def best_cut(text, pieces):
 
 def test_counts_equal_a_search_without_trie(spark):
     pieces = read_unigram_pieces(tokenizer_file("piece_bpe_32k.model"))
-    given = [row for row in ODD_ROWS if "x" * MAX_PRE_TOKEN_CHARS not in (row[1] or "")]
+    given = [*ODD_ROWS, (1, "information" * 1000), (2, "information" * 999 + "😀" * 3000)]
     found = count_tokens(documents(spark, given), pieces)
     expected = [(doc_id, *best_cut(text, pieces)) for doc_id, text in given]
     assert_same(rows(found, "doc_id", "n_tokens", "log_prob"), expected)
@@ -34,12 +34,12 @@ def test_counts_equal_a_search_without_trie(spark):
 
 def test_likeliest_cut_beats_the_longest_and_ties_go_to_fewer_tokens(spark):
     pieces = {" ": -1.0, "a": -1.0, "b": -1.0, "c": -9.0, "ab": -2.0, "bc": -1.0, "abc": -8.0}
-    given = [(1, "abc"), (2, "ab"), (3, "aé"), (4, "a" * 3 * MAX_PRE_TOKEN_CHARS), (5, None)]
+    given = [(1, "abc"), (2, "ab"), (3, "aé"), (4, "a" * 3 * SHARED_DEPTH), (5, None)]
     assert rows(count_tokens(documents(spark, given), pieces)) == [
         (1, 1, 3, -3.0),
         (2, 1, 2, -3.0),
         (3, 1, 4, -2.0 - 2 * 19),
-        (4, 4, 3073, -3073.0),
+        (4, 1, 3073, -3073.0),
         (5, 0, 0, 0.0),
     ]
 

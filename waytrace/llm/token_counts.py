@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -23,14 +24,16 @@ from waytrace.llm.frames import doc_id, text_of
 from waytrace.llm.tasks import MIB, Columns, map_texts, per_worker
 from waytrace.llm.texts import cut_before_blanks, utf8
 
-# A longer word counts as several pre-tokens, which bounds the depth of the trie.
-MAX_PRE_TOKEN_CHARS = 1024
+# Beyond this depth hardly any prefix is shared, so each branch is followed by itself.
+SHARED_DEPTH = 1024
 
 _CODE_POINTS = 0x110000
 # A path's cost is one integer: its negative score in millionths, above 13 bits that count its
 # tokens. So sums are exact, and of two equally likely paths the shorter one wins.
 _SCORE_SCALE, _COUNT_BITS = 10**6, 13
 _FALLBACK_PENALTY = 10.0
+# Within the shared depth 13 bits are enough. A branch of any length needs more.
+_WIDE_COUNT_BITS = 40
 
 
 def read_unigram_pieces(path: str) -> dict[str, float]:
@@ -57,19 +60,19 @@ def count_tokens(docs: DataFrame, pieces: Mapping[str, float]) -> DataFrame:
 
     As in SentencePiece, a text gets a leading space, a pre-token is a word with the white space
     before it, and a character that is no piece falls back to one unlikely token per UTF-8 byte.
-    Ties go to the cut with fewer tokens. A null or empty text has no tokens. Every row is counted
-    by itself, also under a null or repeated id, and other columns are ignored.
+    Ties go to the cut with fewer tokens. A null or empty text has no tokens, and texts and words
+    of any length are cut exactly. Every row is counted by itself, also under a null or repeated id,
+    and other columns are ignored.
     """
     pieces = dict(pieces)
     vocabulary = per_worker(docs.sparkSession, lambda: _Vocabulary(pieces))
 
     def count(batch: pa.RecordBatch) -> Columns:
         distinct, texts = cut_before_blanks(utf8(batch["text"]))
-        pre_tokens, of_words = _pre_tokens(distinct)
-        scores, counts = np.divmod(_terminal_costs(pre_tokens, vocabulary()), 2**_COUNT_BITS)
+        scores, counts = _terminal_costs(_code_points(distinct), vocabulary())
 
         def per_text(values: np.ndarray) -> np.ndarray:
-            return Lists(Lists(values, of_words).sums()[texts.values], texts.offsets).sums()
+            return Lists(values[texts.values], texts.offsets).sums()
 
         return {
             "doc_id": batch["doc_id"],
@@ -101,19 +104,40 @@ class _Vocabulary:
         """The states after one more character; 0 where no piece goes on that way."""
         return self._moves.get_indexer(states * _CODE_POINTS + chars) + 1
 
-
-def _pre_tokens(words: pa.Array) -> tuple[Lists, np.ndarray]:
-    """The code points of all pre-tokens, and where those of each word start in their list."""
+    def follow(self, chars: np.ndarray, states: np.ndarray, begun_at: np.ndarray) -> tuple[
+        int, int
+    ]:
+        """The best score and count at the end of a branch, from the open pieces at its start."""
+
+        def wide(cost: int) -> int:
+            score, count = divmod(int(cost), 2**_COUNT_BITS)
+            return (score << _WIDE_COUNT_BITS) + count
+
+        opened = dict(zip(states.tolist(), map(wide, begun_at)))
+        for char in chars.tolist():
+            best = opened[0] + len(chr(char).encode()) * wide(self.byte_cost)
+            opened = {
+                self._next.get(s * _CODE_POINTS + char, 0): cost for s, cost in opened.items()
+            }
+            for state, cost in opened.items():
+                if self.piece_costs[state]:
+                    best = min(best, cost + wide(self.piece_costs[state]))
+            opened[0] = best
+        return divmod(opened[0], 2**_WIDE_COUNT_BITS)
+
+    @cached_property
+    def _next(self) -> dict[int, int]:
+        return {move: state for state, move in enumerate(self._moves, 1)}
+
+
+def _code_points(words: pa.Array) -> Lists:
     encoded = utf8(words)
     chars = np.frombuffer(encoded.values.tobytes().decode().encode("utf-32-le"), "<u4")
-    bounds = offsets_of((encoded.values & 0xC0) != 0x80)[encoded.offsets]
-    n_parts = -(-np.diff(bounds) // MAX_PRE_TOKEN_CHARS)
-    starts = np.repeat(bounds[:-1], n_parts) + ranges(0, n_parts) * MAX_PRE_TOKEN_CHARS
-    return Lists(chars, np.append(starts, len(chars))), offsets_of(n_parts)
+    return Lists(chars, offsets_of((encoded.values & 0xC0) != 0x80)[encoded.offsets])
 
 
-def _terminal_costs(pre_tokens: Lists, vocabulary: _Vocabulary) -> np.ndarray:
-    """Build the trie one depth at a time, and return the best cost at each pre-token's last node.
+def _terminal_costs(pre_tokens: Lists, vocabulary: _Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Build the trie one depth at a time; return the best score and count at each terminal node.
 
     Each node hands its children the *open* pieces: those begun at it or at an ancestor that may
     still be completed, as their vocabulary state and the forward cost of the node they began at.
@@ -122,7 +146,7 @@ def _terminal_costs(pre_tokens: Lists, vocabulary: _Vocabulary) -> np.ndarray:
     active, nodes = np.arange(len(pre_tokens)), np.zeros(len(pre_tokens), np.int64)
     forward, states, begun_at = np.zeros((3, 1), np.int64)
     open_offsets = np.arange(2)
-    for depth in range(lengths.max(initial=0)):
+    for depth in range(min(lengths.max(initial=0), SHARED_DEPTH)):
         edges = nodes * _CODE_POINTS + pre_tokens.values[pre_tokens.offsets[active] + depth]
         nodes, edges = pd.factorize(edges)
         parents, chars = np.divmod(edges, _CODE_POINTS)
@@ -148,4 +172,9 @@ def _terminal_costs(pre_tokens: Lists, vocabulary: _Vocabulary) -> np.ndarray:
         ends = lengths[active] == depth + 1
         terminal[active[ends]] = forward[nodes[ends]]
         active, nodes = active[~ends], nodes[~ends]
-    return terminal
+
+    scores, counts = np.divmod(terminal, 2**_COUNT_BITS)
+    for word, node in zip(active, nodes):
+        own, branch = slice(*open_offsets[node : node + 2]), pre_tokens[word][SHARED_DEPTH:]
+        scores[word], counts[word] = vocabulary.follow(branch, states[own], begun_at[own])
+    return scores, counts
