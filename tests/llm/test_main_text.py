@@ -5,8 +5,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpora import prose_words, table
+from tests.llm.corpora import CLASHING, prose_words, table
 from tests.support import assert_same, rows
 from waytrace.llm import jobs
 from waytrace.llm.main_text import (
@@ -72,13 +73,48 @@ LAYOUTS = [
     "<article>{short}</article><div>{title}{first}{rest}</div>",
     "<main>{title}{first}<article>{rest}</article></main>",
     "<main>{title}<article>{first}</article>{rest}<div>{remarks}</div></main>",
+    "<article>{title}{first}<div class=related-reading><h3>More</h3>{menu}</div>{rest}</article>",
+    "<article>{title}{first}<div class=social-proof>{short}</div>{rest}</article>",
+    "<article>{title}{first}<div class=side-panel>{chatter}</div>{rest}</article>",
+    "<article>{title}{first}{rest}<section id=comments><h2>Comments</h2>{chatter}</section>",
+    "<article>{title}{first}{rest}<h2>Comments</h2>{remarks}<h2>Leave a reply</h2><p>{short}</p>",
 ]
 
+# Articles of which every word must stay.
+WHOLE_ARTICLES = [
+    "{title}{first}<section id=side-effects><h2>Unwanted reactions</h2>{rest}</section>",
+    "{title}<section id=related-work>{first}</section>{rest}",
+    "{title}{first}<h2 id=social-impact>Social impact</h2>{rest}",
+    "{title}{first}<section id=cookies><h2>Cookies</h2>{rest}</section>",
+    "{title}<h2>Comments</h2>{first}<h2>Loops</h2>{rest}",
+    "{title}{first}<h2 id=comments>Comments</h2><pre>a line of code</pre>{rest}",
+    "{title}<section><h2>Comments</h2>{first}</section><section><h2>Loops</h2>{rest}</section>",
+    "<h1>Tea</h1><div><div>{short}</div>{first}{rest}</div>",
+    "<h2>Tea</h2><div><div>{first}{rest}</div></div>",
+    "{title}<section>{first}{rest}</section><section><p>Thanks.</p></section>",
+]
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, sample):
+    return fit_weights(jobs.read_table(spark, sample, "pages"))
+
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_article_is_found_in_any_layout(layout):
+def test_article_is_found_in_any_layout(fitted, layout):
     head = "<!DOCTYPE html><head><title>Site</title><script>a = '</p><p>no'</script></head><body>"
-    assert main_text(head + layout.format(**PARTS), DEFAULT_WEIGHTS) == ARTICLE
+    for weights in DEFAULT_WEIGHTS, fitted:
+        assert main_text(head + layout.format(**PARTS), weights) == ARTICLE
+
+
+@pytest.mark.parametrize("layout", WHOLE_ARTICLES)
+def test_chapters_stay_whatever_they_are_called(fitted, layout):
+    article = layout.format(**PARTS)
+    page = "<nav>{menu}</nav><article>{0}</article><footer>{short}</footer>".format(
+        article, **PARTS
+    )
+    for weights in DEFAULT_WEIGHTS, fitted:
+        assert main_text(page, weights).split("\n") == re.findall(">([^<]+)", article)
 
 
 def test_a_lone_teaser_does_not_displace_the_text_around_it():
@@ -138,7 +174,9 @@ def test_odd_pages(spark):
     ]
     given = [(n // 2 or None, None, page, "extra") for n, (page, _) in enumerate(cases)] * 2
     expected = [(n // 2 or None, None, text, len(text)) for n, (_, text) in enumerate(cases)] * 2
-    pages = table(spark, given, PAGE)
+    pages = table(spark, given, PAGE).select(
+        "*", *[F.lit(0).alias(n) for n in [*CLASHING, "label"]]
+    )
     assert_same(rows(extract_main_text(pages, fit_weights(pages))), expected)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waytrace.llm.frames import text_of
-from waytrace.llm.markup import ARTICLE, MAIN, Block, Element, Page
+from waytrace.llm.markup import ARTICLE, HEADINGS, MAIN, Block, Element, Page
 from waytrace.llm.tasks import Columns, map_texts
 
 Weights = Mapping[str, float]
@@ -37,6 +37,9 @@ DEFAULT_WEIGHTS: Weights = {
     "container_tag": -4.0,
 }
 _LEAST, _MOST = 0.01, 6.0
+# Pages that label themselves are the tidy ones, on which every kind of token falls to one side.
+# They move a weight only this share of the way from its default, on a scale of logarithms.
+_TRUST_IN_MARKS = 0.25
 _MENU_LINKS = 3
 _AWAY_FROM_HEADLINE = 0.2
 
@@ -46,7 +49,8 @@ def fit_weights(pages: DataFrame, label: str | None = None, max_pages: int = 200
 
     ``label`` names a column with the true main text. Without it, the pages that mark their article
     label themselves; these cannot tell how far to trust a mark, so ``stray_word`` keeps its
-    default. Pages without a label or without text teach nothing.
+    default and the other weights are shrunk toward theirs. Pages without a label or without text
+    teach nothing.
     """
 
     def count(batch: pa.RecordBatch) -> Columns:
@@ -64,16 +68,20 @@ def fit_weights(pages: DataFrame, label: str | None = None, max_pages: int = 200
     sample = sample.select(text_of("html"), (text_of(label) if label else F.lit("")).alias("label"))
     counted = map_texts(sample, count, "kind string, inside boolean, n bigint")
     totals = counted.groupBy("kind", "inside").sum("n").collect()
-    return _log_odds(Counter({(kind, inside): n for kind, inside, n in totals}))
+    fitted = _log_odds(Counter({(kind, inside): n for kind, inside, n in totals}))
+    trust = 1 if label else _TRUST_IN_MARKS
+    return {
+        kind: usual * (fitted[kind] / usual) ** trust for kind, usual in DEFAULT_WEIGHTS.items()
+    }
 
 
 def extract_main_text(pages: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row with ``page_id, url, html``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line feeds. A null, empty or wordless page gives an empty text, and broken markup is
-    read as far as it goes. Of regions with equal scores the first wins. Every row is read by
-    itself, also under a null or repeated id, and other columns are ignored.
+    joined by line feeds. A null, empty or wordless page gives an empty text, a very long one is
+    read whole, and broken markup as far as it goes. Of regions with equal scores the first wins.
+    Every row is read by itself, also under a null or repeated id, and other columns are ignored.
     """
     weights = dict(weights)
 
@@ -119,20 +127,25 @@ def _tokens(page: Page, story: set[int], with_furniture: bool) -> Iterator[dict[
 
     If there is a ``story``, the words of prose outside it are stray.
     """
-    after_links = after_headline = False
+    after_links, last = False, None
     for n, block in enumerate(page.blocks):
         counts = with_furniture or not block.element.in_furniture
-        is_links = counts and block.mostly_links
-        tags = [tag.is_paragraph for tag in block.gap if with_furniture or not tag.in_furniture]
-        if after_headline and block.element.tag == "p" and not is_links:
-            # However a headline and its first paragraph are wrapped, they belong together.
+        is_links, in_story = counts and block.mostly_links, 2 * n in story
+        gap = [tag for tag in block.gap if with_furniture or not tag.in_furniture]
+        tags = [tag.is_paragraph or (in_story and tag.tag == "section") for tag in gap]
+        is_headed = last in HEADINGS if in_story else (last, block.element.tag) == ("h1", "p")
+        if is_headed and not is_links:
+            # However a heading and its first paragraph are wrapped, they belong together.
             tags = [True, True]
         paragraph_kind = "link_tag" if after_links or is_links else "paragraph_tag"
         yield {paragraph_kind: tags.count(True), "container_tag": tags.count(False)}
         prose = "stray_word" if story and 2 * n + 1 not in story else "word"
         word, tag = ("link_word", "link_tag") if is_links else (prose, "inline_tag")
         yield {word: block.n_words, tag: block.n_inline_tags} if counts else {}
-        after_links, after_headline = is_links, counts and block.element.tag == "h1"
+        after_links = is_links
+        # Within a story, a heading also reaches over a byline or an advert.
+        if not in_story or (counts and block.element.tag in ("p", *HEADINGS)):
+            last = block.element.tag if counts else None
 
 
 def _story(page: Page) -> set[int]:

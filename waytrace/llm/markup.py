@@ -7,8 +7,10 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from itertools import islice
 
-FURNITURE, ARTICLE, MAIN = "furniture", "article", "main"
+FURNITURE, DOUBTFUL, ARTICLE, MAIN = "furniture", "doubtful", "article", "main"
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -55,6 +57,19 @@ _FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
     responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar trending
     widget""".split()
 )
+# Those of the names that are also everyday words, as in "side-effects" and "related-work".
+_EVERYDAY_NAMES = frozenset(
+    """advertising announcement branding complementary consent copyright dialog discussion foot rail
+    recommended related responses share sharing side social""".split()
+)
+# Words that only say where on a page something is, or of what it is made.
+_LAYOUT_NAMES = frozenset(
+    """area articles bar block bottom box btn buttons card col column container content icons inline
+    inner item items left links list main news page pane panel post posts right section site stories
+    text this thread tools top wrap wrapper""".split()
+)
+# A doubtful element is content if it has a heading or this many words, and no menu or form.
+_MIN_SECTION_WORDS = 20
 # What such names are often run together with, as in "sitefooter" and "commentlist".
 _AFFIXES = re.compile(
     r"^(?:site|page|main|top|bottom|left|right|sub|user)"
@@ -81,6 +96,7 @@ class Element:
     is_paragraph: bool = False
     in_furniture: bool = False
     last_child: Element | None = None
+    number: int = 0
 
 
 @dataclass
@@ -120,6 +136,7 @@ class Page:
         page = cls(reader.blocks, reader.elements)
         page._admit_page_form()
         page._admit_story_headers()
+        page._admit_sections()
         page._claim_comments()
         page._settle_furniture()
         return page
@@ -151,15 +168,46 @@ class Page:
             if outer.role == ARTICLE or (outer in stories and outer.tag in ("div", "section")):
                 header.role = None
 
+    def _admit_sections(self) -> None:
+        """Judge by its content what has a doubtful name, or an id that just repeats its heading."""
+        for heading in self._blocks_in(*HEADINGS[1:]):
+            for element in heading.element, heading.element.parent:
+                if element.role == FURNITURE and _is_anchor_of(element, heading):
+                    element.role = DOUBTFUL
+        doubtful = [element for element in self.elements if element.role == DOUBTFUL]
+        if not doubtful:
+            return
+        n_words, headed = map(self.words_within, (self.blocks, self._blocks_in(*HEADINGS)))
+        forms = [Block(element=element) for element in self.elements if element.tag == "form"]
+        busy = self.words_within([*forms, *[block for block in self.blocks if block.mostly_links]])
+        for element in doubtful:
+            is_prose = element in headed or n_words[element] >= _MIN_SECTION_WORDS
+            element.role = None if is_prose and element not in busy else FURNITURE
+
     def _claim_comments(self) -> None:
-        """From a heading that announces comments, the rest of its container is furniture."""
-        subheadings = self._blocks_in("h2", "h3", "h4", "h5", "h6")
-        starts = {block.element for block in subheadings if _COMMENTS_HEADING.fullmatch(block.text)}
-        ended = set()
-        for element in self.elements:
-            if element in starts or element.parent in ended:
-                ended.add(element.parent)
-                element.role = FURNITURE
+        """A heading that announces comments claims its container up to the next one of its level.
+
+        That may also be a chapter about comments. It is taken for one if the heading is a bare
+        word, no containers or lists follow, as posts would need, and it has code or is not the
+        last.
+        """
+        for heading in self._blocks_in(*HEADINGS[1:]):
+            if not _COMMENTS_HEADING.fullmatch(heading.text):
+                continue
+            start, claimed, goes_on = heading.element, [heading.element], False
+            for element in islice(self.elements, start.number + 1, None):
+                is_peer = start.parent.parent in (element.parent.parent, element.parent)
+                if element.tag in HEADINGS and element.tag <= start.tag and is_peer:
+                    is_chapter = element.parent.tag == start.parent.tag
+                    goes_on = is_chapter and element.parent.role != FURNITURE
+                    break
+                if element.parent is start.parent:
+                    claimed.append(element)
+            tags = {element.tag for element in claimed}
+            is_plain = heading.text.isalpha() and tags <= _PARAGRAPH - {"ol", "ul", "blockquote"}
+            if not (is_plain and (goes_on or "pre" in tags)):
+                for element in claimed:
+                    element.role = FURNITURE
 
     def _blocks_in(self, *tags: str) -> list[Block]:
         return [block for block in self.blocks if block.element.tag in tags]
@@ -207,7 +255,7 @@ class _Reader:
     def open(self, tag: str, attributes: str) -> None:
         if tag == "a" and "href" not in attributes.lower():
             return
-        role, top = _role(tag, attributes), self._stack[-1]
+        role, top = _role(tag, _values(attributes)), self._stack[-1]
         if tag in _INLINE:
             self._block.n_inline_tags += 1
             self._block.n_links += tag == "a"
@@ -246,6 +294,7 @@ class _Reader:
         if (around == "p" and tag != "br") or (around == tag and tag in _CLOSED_BY_SIBLING):
             self._pop_to(around)
         element = Element(tag, attributes, role, self._stack[-1].element, tag in _PARAGRAPH)
+        element.number = len(self.elements)
         self.elements.append(element)
         self._block.gap.append(element)
         return element
@@ -269,20 +318,43 @@ class _Reader:
                 before.is_paragraph = element.is_paragraph = True
 
 
-def _role(tag: str, attributes: str) -> str | None:
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _name_parts(name: str) -> list[str]:
+    return [part.lower() for part in _NAME_PART.findall(name)]
+
+
+def _is_anchor_of(element: Element, heading: Block) -> bool:
+    """Whether a part of an article is suspect only for an id that was made from its heading."""
+    outer = element.parent
+    while outer and outer.role != ARTICLE:
+        outer = outer.parent
+    values = _values(element.attributes)
+    repeats = _name_parts(values.pop("id", "")) == _name_parts(heading.text)
+    is_chapter = outer is not None and element.tag in ("section", *HEADINGS)
+    return is_chapter and repeats and _role(element.tag, values) is None
+
+
+def _role(tag: str, values: dict[str, str]) -> str | None:
     if tag in ("html", "body"):
         return None
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     if tag in _FURNITURE_TAGS or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         return FURNITURE
     if MAIN in (tag, values.get("role")):
         return MAIN
+    doubtful = False
     if values:
         names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-        parts = [part.lower() for part in _NAME_PART.findall(_DESCRIPTIVE.sub("", names))]
         # Within running text, a name like "comment" is more likely a style.
         telling = _ADVERT_NAMES if tag in _INLINE else _FURNITURE_NAMES
-        if any(part in telling or _AFFIXES.sub("", part) in telling for part in parts):
-            return FURNITURE
-    is_article = ARTICLE in (tag, values.get("role")) or values.get("itemprop") == "articleBody"
-    return ARTICLE if is_article else None
+        for name in _DESCRIPTIVE.sub("", names).split():
+            parts = set(_name_parts(name))
+            found = {part for part in parts if part in telling or _AFFIXES.sub("", part) in telling}
+            if found - _EVERYDAY_NAMES or (found and parts - found <= _LAYOUT_NAMES):
+                return FURNITURE
+            doubtful = doubtful or bool(found)
+    if ARTICLE in (tag, values.get("role")) or values.get("itemprop") == "articleBody":
+        return FURNITURE if doubtful and "id" not in values else ARTICLE
+    return DOUBTFUL if doubtful else None
