@@ -1,6 +1,7 @@
 """Repeated passages go, wherever they stand, and nothing else does."""
 
 import random
+from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
 import pytest
@@ -93,8 +94,34 @@ def test_a_task_sends_a_common_passage_only_for_a_lower_id(spark, monkeypatch, i
     assert largest[0] <= (2 * n_sent,)
 
 
-def test_odd_rows_stay_as_they_are(spark):
-    given = [*ODD_ROWS, (None, prose("first", 80))]
+def plain_removal(given):
+    """Each text less every run of chunks that a dictionary has seen before."""
+    first_seen, n_words = {}, Chunking().run_words
+    for doc_id, text in sorted(given, key=lambda row: (row[0] is None, row[0])):
+        own, cuts, gone = words_of(text), borders(text or ""), set()
+        runs = {(a, cuts[bisect_left(cuts, a + n_words)]) for a in cuts if a + n_words <= len(own)}
+        runs |= {(cuts[bisect_right(cuts, b - n_words) - 1], b) for b in cuts if b >= n_words}
+        for start, end in sorted(runs):
+            if first_seen.setdefault(tuple(own[start:end]), (doc_id, start)) != (doc_id, start):
+                gone.update(range(start, end))
+        yield doc_id, [word for n, word in enumerate(own) if n not in gone]
+
+
+def test_equals_plain_chunks_and_a_dictionary_also_within_a_document(spark):
+    rng = random.Random(5)
+    passages = [prose(f"stock {n}", rng.randrange(10, 90)) for n in range(40)]
+    given = [(n, " ".join(rng.choices(passages, k=rng.randrange(6)))) for n in range(50)]
+    given += [*ODD_ROWS, (None, prose("first", 80)), (60, "\n".join([prose("refrain", 200)] * 5))]
+    found = rows(
+        remove_repeated_passages(documents(spark, given)), "doc_id", "text", "shares_passage"
+    )
+    assert_same([(row[0], words_of(row[1])) for row in found], list(plain_removal(given)))
+    ((_, refrain, shares_passage),) = [row for row in found if row[0] == 60]
+    assert 200 <= len(words_of(refrain)) < 220 and not shares_passage
+
+
+def test_odd_rows_without_repeats_stay_as_they_are(spark):
+    given = [row for row in ODD_ROWS if row[1] != "la " * 400]
     found = remove_repeated_passages(documents(spark, given))
     assert_same(rows(found, "doc_id", "text", "removed_chars"), [(*row, 0) for row in given])
 

@@ -1,4 +1,4 @@
-"""Removing passages that an earlier document already has, by content-defined chunking.
+"""Removing passages that have occurred before, by content-defined chunking.
 
 A gear hash rolls over the bytes, and of every few consecutive words the one where it is lowest ends
 a chunk. Borders so depend on the text around them alone: an insertion moves those next to it and no
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waytrace.llm import arrays
@@ -31,9 +31,10 @@ _GEARS = arrays.random_words(256).astype(np.uint32)[np.where(is_blank(_BYTES), o
 
 _DOCUMENT = ["doc_id", "text_key"]
 _RUN = """
-    digest bigint, check int, doc_id bigint, text_key int, start_byte int, n_bytes int,
-    repeats boolean, is_repeated boolean
+    digest bigint, check int, doc_id bigint, text_key int, start_byte int, n_bytes int, fate tinyint
 """
+# A run is not known to recur, recurs later, echoes its own text, or repeats an earlier document.
+_ALONE, _ORIGINAL, _ECHO, _REPEAT = range(4)
 
 
 @dataclass(frozen=True)
@@ -70,60 +71,77 @@ class Chunking:
 def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """For every row ``doc_id``, ``text`` without its repeats, and what was found.
 
-    A passage stays in the document with the lowest id and goes from all others, but for a few words
-    at its edges that do not fill a chunk. ``removed`` lists the cuts as ``start`` and ``end`` in
-    UTF-8 bytes of the old text, and ``removed_chars`` adds them up. ``shares_passage`` is also true
-    for the document that keeps one.
+    A passage stays at its first place in the document with the lowest id and goes from all others,
+    but for a few words at its edges that do not fill a chunk. ``removed`` lists the cuts as
+    ``start`` and ``end`` in UTF-8 bytes of the old text, and ``removed_chars`` adds them up.
+    ``shares_passage`` says whether another document has one of its passages, whichever of the two
+    keeps it.
 
-    Repeats within a document, or among rows with the same id, stay. So do null and empty texts and
-    the texts of rows with a null id. Other columns are ignored.
+    Texts of any length are read whole, and null and empty ones stay. Rows with the same id do not
+    count against each other. Rows without an id come last, in the order of a hash of their texts.
+    Other columns are ignored.
     """
-    spans = merge_spans(_shared_runs(docs, chunking).repartition("doc_id"), [*_DOCUMENT, "repeats"])
-    removed = F.first(F.when(F.col("repeats"), F.col("spans")), ignorenulls=True)
-    cuts = spans.groupBy(_DOCUMENT).agg(removed.alias("removed"))
-    rows, found = attach(docs, cuts, doc_id=doc_id(), text_key=text_key())
+    runs = _shared_runs(docs, chunking).repartition("doc_id")
+    shares = F.max(F.col("fate") != _ECHO).alias("shares")
+    spans = merge_spans(
+        runs.withColumn("goes", F.col("fate") >= _ECHO), [*_DOCUMENT, "goes"], shares
+    )
+    removed = F.first(F.when(F.col("goes"), F.col("spans")), ignorenulls=True)
+    cuts = spans.groupBy(_DOCUMENT).agg(removed.alias("removed"), F.max("shares").alias("shares"))
+    rows, found = attach(docs, cuts, doc_id=_seniority(), text_key=text_key())
     removed = F.col(found)["removed"]
     return rows.select(
         doc_id(),
         replace_spans(F.col("text"), removed, "").alias("text"),
-        F.col(found).isNotNull().alias("shares_passage"),
+        F.col(found)["shares"].eqNullSafe(True).alias("shares_passage"),
         F.coalesce(removed, F.array()).alias("removed"),
         F.length(text_of()).alias("removed_chars"),
     ).withColumn("removed_chars", (F.col("removed_chars") - F.length(text_of())).cast("bigint"))
 
 
+def _seniority() -> Column:
+    stand_in = F.lit(2**63 - 1) - F.pmod(F.xxhash64(text_of()), F.lit(2**60))
+    return F.coalesce(doc_id(), stand_in).alias("doc_id")
+
+
 def _shared_runs(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """The byte ranges that several documents have, and whether each ``repeats`` an earlier one."""
+    """The byte ranges that occur more than once, with the ``fate`` of each."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return _settled(_digest_runs(batch, chunking) for batch in by_bytes(batches, 4 * MIB))
 
-    texts = docs.select(doc_id(), text_key(), text_of()).where(F.col("doc_id").isNotNull())
-    runs = map_partitions(texts, digest, _RUN)
+    runs = map_partitions(docs.select(_seniority(), text_key(), text_of()), digest, _RUN)
     equal = Window.partitionBy("digest", "check")
     first, last = F.min("doc_id").over(equal), F.max("doc_id").over(equal)
+    fate = F.when(F.col("doc_id") > first, _REPEAT).when(F.col("doc_id") < last, _ORIGINAL)
     return runs.select(
         *_DOCUMENT,
         "start_byte",
         (F.col("start_byte") + F.col("n_bytes")).alias("end_byte"),
-        (F.col("repeats") | (F.col("doc_id") > first)).alias("repeats"),
-        (F.col("is_repeated") | (F.col("doc_id") < last)).alias("is_repeated"),
-    ).where("repeats OR is_repeated")
+        F.greatest("fate", fate).alias("fate"),
+    ).where(F.col("fate") != _ALONE)
 
 
 def _digest_runs(batch: pa.RecordBatch, chunking: Chunking) -> Columns:
-    """A 96-bit digest for each run of chunks, and its place."""
+    """A 96-bit digest for each run of chunks, its place, and whether it is an echo."""
     texts = utf8(batch["text"])
     found = words(texts)
-    rows, firsts, stops = _runs(chunking.borders(texts, found), found.offsets, chunking.run_words)
+    runs = np.stack(_runs(chunking.borders(texts, found), found.offsets, chunking.run_words))
+    rows, firsts, stops = runs[:, np.argsort(runs[1], kind="stable")]
     hashes = hash_bytes(texts.values, found.starts, found.ends)
     digests, checks = (arrays.range_hashes(hashes, firsts, stops, base) for base in arrays.MIXERS)
     starts = found.starts[firsts]
     ends = np.minimum(np.append(found.starts, len(texts.values))[stops], texts.offsets[rows + 1])
+    echoes = pd.Series(arrays.mix(digests) + rows.view(np.uint64)).duplicated().to_numpy()
+    # An echo is settled, so it gives up its digest for one of its own place.
+    ids = batch["doc_id"].to_numpy()[rows]
+    for place in ids, starts:
+        digests[echoes] = arrays.mix(digests[echoes] + place[echoes].view(np.uint64))
     return {
+        "fate": np.where(echoes, _ECHO, _ALONE).astype(np.int8),
         "digest": digests,
         "check": (checks >> 32).astype(np.int32),
-        "doc_id": batch["doc_id"].to_numpy()[rows],
+        "doc_id": ids,
         "text_key": batch["text_key"].take(rows),
         "start_byte": starts - texts.offsets[rows],
         "n_bytes": ends - starts,
@@ -146,8 +164,8 @@ def _settled(batches: Iterable[Columns]) -> Iterator[Columns]:
         is_repeated = ids < groups.transform("max").to_numpy()
         known_digests, known_ids = digests[is_repeated & ~repeats], ids[is_repeated & ~repeats]
         digests[repeats] = arrays.mix(digests[repeats] + ids[repeats].view(np.uint64))
-        marks = {"repeats": repeats[own], "is_repeated": is_repeated[own]}
-        yield {**runs, "digest": digests[own].view(np.int64), **marks}
+        fates = np.select([repeats[own], is_repeated[own]], [_REPEAT, _ORIGINAL], runs["fate"])
+        yield {**runs, "digest": digests[own].view(np.int64), "fate": fates.astype(np.int8)}
 
 
 def _runs(borders: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:

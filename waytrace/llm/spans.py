@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from waytrace.llm.frames import let
 
 
-def merge_spans(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_spans(ranges: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Join the overlapping or touching ``start_byte, end_byte`` of each text into ``spans``.
 
     ``keys`` name one text. ``spans`` is a sorted list of ``start`` and exclusive ``end``.
+    ``totals`` are further aggregates over its ranges.
     """
     earlier = Window.partitionBy(*keys).orderBy("start_byte")
     covered = F.max("end_byte").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
@@ -24,7 +25,7 @@ def merge_spans(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ends = F.array_append(where_opening("covered"), F.max("end_byte"))
     spans = F.arrays_zip(where_opening("start_byte").alias("start"), ends.alias("end"))
-    return ranges.withColumn("covered", covered).groupBy(*keys).agg(spans.alias("spans"))
+    return ranges.withColumn("covered", covered).groupBy(*keys).agg(spans.alias("spans"), *totals)
 
 
 def replace_spans(text: Column, spans: Column, marker: str) -> Column:
