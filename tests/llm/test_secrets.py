@@ -1,5 +1,6 @@
 """Secret scans against Python's own search. Every credential here is made up for the test."""
 
+import base64
 import hashlib
 import random
 import re
@@ -77,3 +78,13 @@ def test_redaction_merges_overlaps_and_touches_nothing_else(spark):
 
 def test_no_rows(spark):
     assert secrets_by_document(documents(spark, [])).isEmpty()
+
+
+def test_a_key_block_is_redacted_whole(spark):
+    # Random bytes in the form of a private key, made up for the test.
+    body = base64.encodebytes(random.Random(9).randbytes(12_000)).decode()
+    block = "key: -----BEGIN RSA PRIVATE KEY-----\n{}-----END RSA PRIVATE KEY----- and prose"
+    forms = [lambda text: text, lambda text: text.replace("\n", "\\n")]
+    docs = documents(spark, [(n, form(block.format(body))) for n, form in enumerate(forms)])
+    expected = [(n, form(block.format("[SECRET]\n"))) for n, form in enumerate(forms)]
+    assert rows(redact_secrets(docs), "doc_id", "text") == expected
