@@ -15,6 +15,7 @@ from waytrace.llm.main_text import extract_main_text, fit_weights
 from waytrace.llm.near_duplicates import jaccard_join
 from waytrace.llm.repeated_lines import remove_repeated_lines
 from waytrace.llm.repeated_passages import remove_repeated_passages
+from waytrace.llm.tasks import size_batches_for_texts
 from waytrace.llm.token_counts import count_tokens, read_unigram_pieces
 from waytrace.llm.token_shards import read_token_shards, write_token_shards
 from waytrace.llm.workspace import workspace
@@ -24,6 +25,8 @@ from waytrace.sources.scratch import new_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A job's input. Reading it also prepares the session for batches of texts."""
+    size_batches_for_texts(spark)
     return spark.read.parquet(literal_glob(f"{folder}/{name}.parquet"))
 
 
@@ -164,7 +167,9 @@ def repeated_lines(
     cleaned = remove_repeated_lines(read_table(spark, source, "documents"), min_docs, keep_first)
     if target:
         cleaned = save_result(cleaned, target, "documents.parquet")
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def infilling_examples(

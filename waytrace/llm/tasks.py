@@ -30,17 +30,21 @@ Columns = Mapping[str, Any]
 T = TypeVar("T")
 
 
+def size_batches_for_texts(spark: SparkSession) -> None:
+    """Give a session that has not chosen a size for Arrow batches one that suits texts.
+
+    The jobs call this. The operators leave the session alone.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, _DEFAULT_BATCH_BYTES)
+
+
 def map_partitions(
     rows: DataFrame,
     kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: StructType | str,
 ) -> DataFrame:
-    """Give ``kernel`` the batches of a partition; it yields the columns of ``schema`` by name.
-
-    A session that has not chosen a size for Arrow batches is given one that suits texts.
-    """
-    if rows.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(ARROW_BATCH_BYTES, _DEFAULT_BATCH_BYTES)
+    """Give ``kernel`` the batches of a partition; it yields the columns of ``schema`` by name."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
