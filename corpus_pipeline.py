@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. Its
 result is written to the shared folder and read again, so no stage is ever computed twice. All but
-the last return the columns that they were given, extra ones included, and all accept no rows.
+the last return the columns that they were given, extra ones included. All accept no rows, and read
+texts of any length whole.
 
 Run it with ``spark-submit corpus_pipeline.py <tables> <new folder>``.
 """
@@ -18,6 +19,7 @@ from waytrace.llm.jobs import packing_list, read_table
 from waytrace.llm.near_duplicates import drop_near_duplicates
 from waytrace.llm.quality import drop_low_quality
 from waytrace.llm.secrets import redact_secrets
+from waytrace.llm.tasks import size_batches_for_texts
 from waytrace.session import build_session
 from waytrace.sources.outputs import save_result
 from waytrace.sources.scratch import new_folder
@@ -30,6 +32,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the lowest id, of each group of near copies. Texts without words stay."""
+    size_batches_for_texts(spark)
     return drop_near_duplicates(docs)
 
 
@@ -48,6 +51,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None =
 
     A null or empty text is its end token.
     """
+    size_batches_for_texts(spark)
     return packing_list(docs, target=target)
 
 
