@@ -14,7 +14,9 @@ from waytrace.llm.hard_negatives import Tiling, mine_hard_negatives
 
 def embeddings(spark, given):
     extra = [F.lit("extra").alias(name) for name in [*CLASHING, "query", "score", "rank", "low"]]
-    return table(spark, given, "vec_id bigint, embedding array<double>, label int").select("*", *extra)
+    return table(spark, given, "vec_id bigint, embedding array<double>, label int").select(
+        "*", *extra
+    )
 
 
 def clustered(rng, n, width):
@@ -75,7 +77,9 @@ def test_equals_brute_force_on_odd_rows(spark, tiling):
     odd = [None, [], [0.0] * 5, [1.0], [1.0] * 9, [math.nan], [-math.inf], [1.0, None], [1e300]]
     given += [(1000 + 10 * n, vector, 1) for n, vector in enumerate(odd)]
     given += [given[0], given[1], (None, vectors[1], 1), (2000, vectors[2], None)]
-    given += [(2010, [1.0, 1.0], 7), (2020, [-1.0, -1.0], 7), (2030, [1.0], 8), (2040, [3e6] * 5, 2)]
+    given += [
+        (2010, [1.0, 1.0], 7), (2020, [-1.0, -1.0], 7), (2030, [1.0], 8), (2040, [3e6] * 5, 2)
+    ]
     found = mine_hard_negatives(embeddings(spark, given), F.col("vec_id") % 10 == 0, tiling=tiling)
     assert rows(found) == in_order(brute_force(given))
 

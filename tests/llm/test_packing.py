@@ -67,13 +67,17 @@ def plain_packing(pieces, limits):
     """The ids in each bin, by the dot-product rule in exact arithmetic."""
     capacity = astuple(limits)
     waiting = {doc_id: (length, 1, loss) for doc_id, _, length, loss in pieces}
-    weights = [Fraction(sum(sizes), most**3) for sizes, most in zip(zip(*waiting.values()), capacity)]
+    weights = [
+        Fraction(sum(sizes), most**3) for sizes, most in zip(zip(*waiting.values()), capacity)
+    ]
     bins = []
     while waiting:
         bins.append([])
         room = capacity
         while fitting := [n for n in waiting if all(map(int.__le__, waiting[n], room))]:
-            gain = {n: sum(w * d * r for w, d, r in zip(weights, waiting[n], room)) for n in fitting}
+            gain = {
+                n: sum(w * d * r for w, d, r in zip(weights, waiting[n], room)) for n in fitting
+            }
             bins[-1].append(min(fitting, key=lambda n: (-gain[n], waiting[n], n)))
             room = [free - used for free, used in zip(room, waiting.pop(bins[-1][-1]))]
     return bins

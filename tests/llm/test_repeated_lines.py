@@ -71,7 +71,9 @@ def test_repeated_rows_count_separately_and_fare_alike(spark):
 def test_other_columns_stay_and_no_rows_give_none(spark):
     docs = documents(spark, []).withColumnsRenamed({"lang": "n_lines", "source": "lines"})
     result = remove_repeated_lines(docs)
-    assert result.columns == ["doc_id", "text", "n_lines", "lines", "n_chars", *CLASHING, "n_dropped"]
+    assert result.columns == [
+        "doc_id", "text", "n_lines", "lines", "n_chars", *CLASHING, "n_dropped"
+    ]
     assert result.isEmpty()
     with pytest.raises(ValueError):
         remove_repeated_lines(docs, min_docs=1)

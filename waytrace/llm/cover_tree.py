@@ -4,8 +4,8 @@ One more coordinate lifts all vectors to the same length without changing any pr
 (Bachrach et al., 2014). On that sphere a product depends on the angle alone, so a node's centre and
 covering radius bound the products of all vectors beneath it from both sides.
 
-As in any cover tree (Beygelzimer et al., 2006), the centres of a node's children include its own, lie
-further apart than their level's radius, and cover its vectors within that radius.
+As in any cover tree (Beygelzimer et al., 2006), the centres of a node's children include its own,
+lie further apart than their level's radius, and cover its vectors within that radius.
 """
 
 from __future__ import annotations

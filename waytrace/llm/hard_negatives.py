@@ -51,8 +51,9 @@ def mine_hard_negatives(
 
     ``embeddings`` has ``vec_id``, ``embedding`` and an integer ``label``. A score is the inner
     product of two vectors, each multiplied by ``scale`` and rounded down. An anchor's positives are
-    its best rows of the same label and another id. A positive's negatives are the best rows of other
-    labels that score within ``window_percent`` of it, both ends included. Ties go to the lower id.
+    its best rows of the same label and another id. A positive's negatives are the best rows of
+    other labels that score within ``window_percent`` of it, both ends included. Ties go to the
+    lower id.
 
     Rows take no part if their id, label, vector or a component is null or not finite, or if they
     are too long for their scores to fit 63 bits. Shorter vectors, empty ones too, count as padded
@@ -116,7 +117,7 @@ def _quantised(batch: pa.RecordBatch, scale: float) -> tuple[np.ndarray, np.ndar
 
 
 def _trees(rows: DataFrame, scale: float, tree_rows: int) -> DataFrame:
-    """One row per ``tree``. Shards follow the labels, so most hold none of an anchor's positives."""
+    """One row per ``tree``. Shards follow the labels, so few hold an anchor's positives."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -142,7 +143,9 @@ def _anchors(rows: DataFrame, scale: float) -> DataFrame:
         return {"anchor_id": ids, "label": labels, "vector": lists.to_arrow()}
 
     schema = "anchor_id bigint, label bigint, vector array<int>"
-    return _numbered(map_partitions(rows, lambda batches: map(quantise, batches), schema), "anchors")
+    return _numbered(
+        map_partitions(rows, lambda batches: map(quantise, batches), schema), "anchors"
+    )
 
 
 def _best_rows(

@@ -202,17 +202,9 @@ def hard_negatives(
     spark: SparkSession,
     source: str,
     anchor_every: int = 100,
-    mislabel_every: int = 7,
-    n_labels: int = 10,
+    n_positives: int = 5,
+    n_negatives: int = 5,
 ) -> DataFrame:
-    """Mine five hard negatives for each of an anchor's five positives in ``embeddings``.
-
-    Ids divisible by ``mislabel_every`` first take the next label, to mine under label noise. With
-    0, labels stay as they are.
-    """
-    vec_id, label = F.col("vec_id"), F.col("label").cast("bigint")
-    rows = read_table(spark, source, "embeddings")
-    if mislabel_every:
-        moved = F.when(vec_id % mislabel_every == 0, (label + 1) % n_labels).otherwise(label)
-        rows = rows.withColumn("label", moved)
-    return mine_hard_negatives(rows, vec_id % anchor_every == 0)
+    """Mine hard negatives in ``embeddings`` for the rows whose id ``anchor_every`` divides."""
+    rows, is_anchor = read_table(spark, source, "embeddings"), F.col("vec_id") % anchor_every == 0
+    return mine_hard_negatives(rows, is_anchor, n_positives, n_negatives)

@@ -55,8 +55,7 @@ FROM parts
 
 HARD_NEGATIVES = """
 WITH usable AS (
-    SELECT vec_id, CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END AS label,
-        [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
     FROM embeddings
     WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ),

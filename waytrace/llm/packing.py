@@ -58,7 +58,7 @@ def pack_examples(
     prompt: str | None = None,
     pool_size: int = 4096,
 ) -> DataFrame:
-    """``sequence_id, segments, ids``: what a trainer reads, by ``cut_examples`` and ``pack`` in one.
+    """``sequence_id, segments, ids``: what a trainer reads, from ``cut_examples`` and ``pack``.
 
     ``segments`` lists each piece's ``offset, length, loss_tokens, doc_id``, from which attention
     and loss masks follow, and its ``start`` among its example's ``doc_tokens``. ``ids`` is padded

@@ -1,9 +1,10 @@
 """Removing the lines that many documents share, such as menus, footers and licence notices.
 
 Most lines of a corpus are unique, and two Bloom filters keep those out of the shuffle. A hash that
-is already in the filter of lines *seen once* goes into that of lines *seen twice*. Both are cut into
-slices by hash, each built by one task, and only the second, much emptier one leaves its task. Lines
-that pass it are *suspects*: they alone are shuffled, counted exactly and given a first occurrence.
+is already in the filter of lines *seen once* goes into that of lines *seen twice*. Both are cut
+into slices by hash, each built by one task, and only the second, much emptier one leaves its task.
+Lines that pass it are *suspects*: they alone are shuffled, counted exactly and given a first
+occurrence.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Counting and finding the units of texts, eight bytes at a time.
 
 A batch's UTF-8 is viewed as 64-bit words. Arithmetic that never carries from one byte into the next
-sets the top bit of every byte that ends a unit. A population count per word and one running sum then
-answer both questions: how many units end before a position, and where the k-th one ends.
+sets the top bit of every byte that ends a unit. A population count per word and one running sum
+then answer both questions: how many units end before a position, and where the k-th one ends.
 """
 
 from __future__ import annotations
