@@ -7,7 +7,7 @@ import pytest
 from tests.datasets import HEADER, track_line, write_tables
 from tests.support import assert_matches_sql, at, rows, settings
 from waytrace.plans import loading, maintenance, maintenance_sql
-from waytrace.schema import ACTIVITIES, CORE_TABLES, REJECTS, TRACKPOINTS
+from waytrace.schema import ACTIVITIES, CORE_TABLES, REJECTS, TRACKPOINTS, USERS
 from waytrace.sources import partitions
 from waytrace.sources.store import Store
 
@@ -37,6 +37,7 @@ def test_purging_one_activity_rewrites_only_its_partition(spark, awkward, tmp_pa
         tmp_path / "asked", purge_requests=[(1, None, 20, NOON), (2, None, 0, NOON)]
     )
     maintenance.purge_cascade(spark, before.root, before.root, asked)
+    assert rewritten(before, USERS) == []
     assert rewritten(before, ACTIVITIES) == ["id.range20.1"]
     assert rewritten(before, TRACKPOINTS) == ["activity_id.range20.1"]
 

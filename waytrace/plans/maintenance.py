@@ -112,7 +112,8 @@ def purge_cascade(
     }
     rows = {table: store.read_parts(table, parts) for table, parts in touched.items()}
     repair = maintenance.purge(rows, targets)
-    store.commit(append=_laid_out(store, repair.tables), retire=touched)
+    remaining = {table: repair.tables[table] for table, parts in touched.items() if parts}
+    store.commit(append=_laid_out(store, remaining), retire=touched)
     return repair.log
 
 

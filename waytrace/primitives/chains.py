@@ -42,7 +42,7 @@ def longest_chains(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``keys`` and ``step`` of what ``on_longest_chain`` chooses, for groups of any size.
 
     A group has ``n`` rows. ``step`` numbers them from 0 as they are read, and ``rank`` by value and
-    then by step. It takes two rounds for each block of the longest group.
+    then by step. It takes two passes for each block of the longest group.
     """
     mirrored = F.col("mirrored")
     mirror = {

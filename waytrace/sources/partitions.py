@@ -91,9 +91,13 @@ def parts_for(store: Store, table: Table, keys: DataFrame) -> list[str]:
 
 
 def parts_with(store: Store, table: Table, keys: DataFrame, on: Sequence[str]) -> list[str]:
-    """``parts_for``, less the partitions in which no row matches the ``keys`` on these columns."""
+    """``parts_for``, less the partitions in which no row matches the ``keys`` on these columns.
+
+    A table that is never partitioned is spared as a whole, or not at all.
+    """
     rows = store.read_parts(table, parts_for(store, table, keys))
-    return parts_for(store, table, rows.join(keys, list(on), "left_semi"))
+    matches = rows.join(keys, list(on), "left_semi")
+    return [] if not table.partitioning and matches.isEmpty() else parts_for(store, table, matches)
 
 
 def _name(spark: SparkSession, table: Table) -> Column:
