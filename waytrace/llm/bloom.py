@@ -13,9 +13,14 @@ _MAX_FILTER_WORDS = 2**22
 _FILTER_SHIFTS = (40, 46, 52, 58)
 
 
-def bloom_filter(rows: DataFrame, n_rows: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A test that every ``key`` of ``rows`` passes, and few others, so that few rows reach a join."""
-    n_words = min(2 ** (8 * n_rows).bit_length(), _MAX_FILTER_WORDS)
+def bloom_filter(
+    rows: DataFrame, n_rows: int, min_bits: int = 512
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A test that every ``key`` of ``rows`` passes, and few others, so few rows reach a join.
+
+    Up to its bound, the filter has ``min_bits`` or more for each row.
+    """
+    n_words = min(2 ** (n_rows * min_bits // 64).bit_length(), _MAX_FILTER_WORDS)
     bits = " | ".join(f"shiftleft(1L, int(key >> {shift} & 63))" for shift in _FILTER_SHIFTS)
     word = F.col("key").bitwiseAND(n_words - 1).alias("word")
     filled = rows.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
@@ -28,8 +33,10 @@ def bloom_filter(rows: DataFrame, n_rows: int) -> Callable[[np.ndarray], np.ndar
         found = shared.value[keys & (n_words - 1)]
         passes = found != 0
         at = np.flatnonzero(passes)
-        tests = [found[at] >> (keys[at] >> shift & 63) & 1 for shift in _FILTER_SHIFTS]
-        passes[at] = np.all(tests, axis=0)
+        found, keys, verdicts = found[at], keys[at], 1
+        for shift in _FILTER_SHIFTS:
+            verdicts &= found >> (keys >> shift & 63)
+        passes[at] = verdicts
         return passes
 
     return may_match

@@ -24,15 +24,19 @@ from pyspark.sql import functions as F
 
 from waytrace.llm.arrays import Lists, offsets_of, value_counts
 from waytrace.llm.bloom import bloom_filter
-from waytrace.llm.frames import doc_id, join_evenly, stored, text_of
+from waytrace.llm.frames import doc_id, stored, text_of
 from waytrace.llm.suffix_tree import END, SuffixTree, string_keys, strings_of
 from waytrace.llm.tasks import MIB, Columns, by_bytes, by_key, map_partitions, map_texts, per_worker
 from waytrace.llm.texts import word_hashes
 from waytrace.llm.workspace import Keep, workspace
-from waytrace.primitives.groups import union_all
+from waytrace.primitives.groups import spread_crowded, union_all
+from waytrace.primitives.sizing import max_group_rows
 
 _KEYS_PER_TALLY = 4_000_000
 _STRINGS_PER_BUCKET = 100_000
+_FILTER_BITS = 16
+# A hot key is looked for in a sample in which it would occur this often.
+_HOT_SIGHTINGS = 200
 _PARTS = ["context", "suffix"]
 
 KeysOf = Callable[[pa.Array], list[np.ndarray]]
@@ -75,12 +79,13 @@ class Head:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``tail`` has the terms of the ``tree`` that are not in the ``head``.
+    """``tail`` has those ``terms`` of the ``tree`` that are not in the ``head``.
 
     Scoring joins it in ``n_passes``, and does not read the ``tree``.
     """
 
     tree: SuffixTree
+    terms: DataFrame
     head: Head
     tail: DataFrame
     n_tokens: int
@@ -113,10 +118,11 @@ def fit_language_model(
             if strings.isEmpty():
                 break
             tree = tree.grow(strings, growth.prior, growth.penalty, keep)
-    head, tail = _head_and_tail(tree, growth.head_words)
-    # A joined key is stored once and shuffled once.
-    n_passes = growth.n_passes(2 * _size(tail)[1], n_tokens)
-    return LanguageModel(tree, head, tail, n_tokens, n_distinct, n_passes)
+    terms = stored(tree.terms(), "terms")
+    head, tail = _head_and_tail(terms, growth.head_words, len(tree.levels) - 1)
+    # A joined key is stored, shuffled with its row's number, and shuffled back with its gain.
+    n_passes = growth.n_passes(5 * _size(tail)[1], n_tokens)
+    return LanguageModel(tree, terms, head, tail, n_tokens, n_distinct, n_passes)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -127,9 +133,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is its end token, and a very long one is scored whole. A model of no rows scores 0. Every row is
     scored by itself, also under a null or repeated id, and other columns are ignored.
     """
-    head, strings = model.head, model.tail.where("NOT is_word")
+    head, strings = model.head, model.terms.where("NOT is_word")
     shared = per_worker(docs.sparkSession, lambda: head)
-    may_join = bloom_filter(strings, strings.count())
+    may_be_term = bloom_filter(strings, strings.count(), _FILTER_BITS)
     schema = """
         doc_id bigint, n_tokens bigint, n_head bigint, log_counts double, context_gain double,
         tail array<bigint>
@@ -137,7 +143,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     texts, scores = docs.select(doc_id(), text_of()), []
     for number in range(model.n_passes):
         due = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(model.n_passes)) == number)
-        partly = map_texts(due, lambda batch: _score(batch, shared(), may_join), schema)
+        partly = map_texts(due, lambda batch: _score(batch, shared(), may_be_term), schema)
         with workspace(docs.sparkSession) as keep_briefly:
             partly = keep_briefly(
                 partly.withColumn("row", F.monotonically_increasing_id()), "heads"
@@ -148,10 +154,15 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _with_tail(partly: DataFrame, model: LanguageModel) -> DataFrame:
     """Complete what the head gave each ``row`` by the terms of its ``tail``."""
-    # A term that was rare in training may still be everywhere in the texts that are scored.
-    uncounted = partly.select("row", F.explode("tail").alias("key"))
+    # A term that was rare in training may still be everywhere in the texts that are scored. The
+    # sample only decides which keys are salted; all rows are joined.
+    key = F.explode("tail").alias("key")
+    share = min(_HOT_SIGHTINGS / max_group_rows(partly.sparkSession), 1.0)
+    loads = partly.sample(share, seed=1).select(key).groupBy("key")
+    loads = loads.agg((F.count("*") / share).alias("n_pairs"))
+    uncounted, tail, keys = spread_crowded(partly.select("row", key), model.tail, loads, ["row"])
     from_tail = (
-        join_evenly(uncounted, model.tail, "key", ["row"])
+        uncounted.join(tail, keys)
         .groupBy("row")
         .agg(
             F.count_if("is_word").alias("n_found"),
@@ -171,16 +182,18 @@ def _with_tail(partly: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _score(
-    batch: pa.RecordBatch, head: Head, may_join: Callable[[np.ndarray], np.ndarray]
+    batch: pa.RecordBatch, head: Head, may_be_term: Callable[[np.ndarray], np.ndarray]
 ) -> Columns:
     tokens = tokenize(batch["text"])
     words = head.keys.get_indexer(tokens.values)
     levels = strings_of(tokens.values, head.depth)
     gains, in_tail = head.gains[words], [words < 0]
     for keys, exists in levels[1:]:
-        entries = head.keys.get_indexer(keys)
-        gains += head.gains[entries] * exists
-        in_tail.append(exists & (entries < 0) & may_join(keys))
+        at = np.flatnonzero(exists & may_be_term(keys))
+        entries = head.keys.get_indexer(keys[at])
+        gains[at] += head.gains[entries]
+        in_tail.append(np.zeros(len(keys), bool))
+        in_tail[-1][at] = entries < 0
     in_tail = np.column_stack(in_tail)
     tail = np.column_stack([keys for keys, _ in levels])[in_tail]
     return {
@@ -205,7 +218,7 @@ def _next_strings(texts: DataFrame, tree: SuffixTree, growth: Growth) -> Iterato
     """
     depth, parts = len(tree.levels), tree.levels[-1].where(F.col("count") >= growth.min_count)
     n_parts, n_candidates = _size(parts)
-    may_be_part = bloom_filter(parts, n_parts)
+    may_be_part = bloom_filter(parts, n_parts, _FILTER_BITS)
     n_passes = growth.n_passes(n_candidates, tree.n_tokens)
     n_buckets = n_candidates // (n_passes * _STRINGS_PER_BUCKET) + 1
 
@@ -278,8 +291,8 @@ def _count_strings(texts: DataFrame, parts_of: KeysOf, n_buckets: int, min_count
     return map_partitions(dealt, add_up, "key bigint, context bigint, suffix bigint, count bigint")
 
 
-def _head_and_tail(tree: SuffixTree, size: int) -> tuple[Head, DataFrame]:
-    terms, bits = stored(tree.terms(), "terms"), F.length(F.bin("count"))
+def _head_and_tail(terms: DataFrame, size: int, depth: int) -> tuple[Head, DataFrame]:
+    bits = F.length(F.bin("count"))
     octaves = terms.groupBy("is_word", bits).count().collect()
 
     def tail_bits(is_word: bool) -> int:
@@ -291,5 +304,5 @@ def _head_and_tail(tree: SuffixTree, size: int) -> tuple[Head, DataFrame]:
     in_head = bits > F.when(F.col("is_word"), tail_bits(True)).otherwise(tail_bits(False))
     table = terms.where(in_head).toArrow()
     counts, gains = (np.append(table[name].to_numpy(), 0) for name in ("count", "gain"))
-    head = Head(pd.Index(table["key"].to_numpy()), counts, gains, len(tree.levels) - 1)
+    head = Head(pd.Index(table["key"].to_numpy()), counts, gains, depth)
     return head, terms.where(~in_head)
