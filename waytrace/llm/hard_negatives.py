@@ -129,7 +129,7 @@ def _trees(rows: DataFrame, scale: float, tree_rows: int) -> DataFrame:
                     np.savez(packed := io.BytesIO(), labels=labels[order], **vars(tree))
                     yield {"tree": [packed.getvalue()]}
 
-    n_tasks = max(math.ceil(rows.count() / tree_rows), 1)
+    n_tasks = min(rows.count() // tree_rows + 1, shuffle_partitions(rows.sparkSession))
     by_label = rows.repartitionByRange(n_tasks, "label", "vec_id").sortWithinPartitions("label")
     trees = map_partitions(by_label, build, "tree binary")
     return stored(trees.withColumn("shard", F.monotonically_increasing_id()), "cover-trees")
