@@ -74,6 +74,7 @@ LAYOUTS = [
     "<main>{title}{first}<article>{rest}</article></main>",
     "<main>{title}<article>{first}</article>{rest}<div>{remarks}</div></main>",
     "<article>{title}{first}<div class=related-reading><h3>More</h3>{menu}</div>{rest}</article>",
+    "<article>{title}<div><nav>{menu}{menu}{menu}{menu}</nav>{first}{rest}</div></article>",
     "<article>{title}{first}<div class=social-proof>{short}</div>{rest}</article>",
     "<article>{title}{first}<div class=side-panel>{chatter}</div>{rest}</article>",
     "<article>{title}{first}{rest}<section id=comments><h2>Comments</h2>{chatter}</section>",

@@ -136,7 +136,7 @@ def _tokens(page: Page, story: set[int], with_furniture: bool) -> Iterator[dict[
         is_headed = last in HEADINGS if in_story else (last, block.element.tag) == ("h1", "p")
         if is_headed and not is_links:
             # However a heading and its first paragraph are wrapped, they belong together.
-            tags = [True, True]
+            tags = [True, True] if counts else []
         paragraph_kind = "link_tag" if after_links or is_links else "paragraph_tag"
         yield {paragraph_kind: tags.count(True), "container_tag": tags.count(False)}
         prose = "stray_word" if story and 2 * n + 1 not in story else "word"

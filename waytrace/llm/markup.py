@@ -7,7 +7,6 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from itertools import islice
 
 FURNITURE, DOUBTFUL, ARTICLE, MAIN = "furniture", "doubtful", "article", "main"
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
@@ -195,7 +194,11 @@ class Page:
             if not _COMMENTS_HEADING.fullmatch(heading.text):
                 continue
             start, claimed, goes_on = heading.element, [heading.element], False
-            for element in islice(self.elements, start.number + 1, None):
+            scope = start.parent.parent or start.parent
+            for number in range(start.number + 1, len(self.elements)):
+                element = self.elements[number]
+                if element.parent.number < scope.number:
+                    break
                 is_peer = start.parent.parent in (element.parent.parent, element.parent)
                 if element.tag in HEADINGS and element.tag <= start.tag and is_peer:
                     is_chapter = element.parent.tag == start.parent.tag
