@@ -115,6 +115,7 @@ def test_purge_removes_exactly_the_logged_rows(spark, awkward, tmp_path):
 def test_purge_reaches_the_quarantine_and_names_all_files_to_remove(spark, tmp_path):
     root = write_tables(
         tmp_path,
+        users=[("1", None), ("2", None)],
         activities=[(n, str(n), *[None] * 4) for n in (1, 2)],
         trackpoints=[(n, n, *[None] * 4) for n in (1, 2)],
         purge_requests=[(1, "1", None, None)],

@@ -14,7 +14,7 @@ from waytrace.operators.parsing import BOUNDS, FILE
 from waytrace.operators.track_files import MAX_POINTS
 from waytrace.operators.tracks import per_activity
 from waytrace.primitives.groups import union_all, with_group_totals
-from waytrace.primitives.sizing import broadcast_if_small, lookup_table
+from waytrace.primitives.sizing import lookup_table
 from waytrace.schema import ACTIVITIES, QUARANTINED_POINTS, TRACKPOINTS, USERS, Table
 from waytrace.sources.scratch import checkpoint
 
@@ -175,27 +175,18 @@ def purge(tables: Mapping[Table, DataFrame], targets: Mapping[Table, DataFrame])
     return Repair(remaining, union_all(logs))
 
 
-def remove_reloaded(activities: DataFrame, points: DataFrame) -> Repair:
-    """Keep one of the activities that share user, file, start and end: that with the most points.
+def reloaded_copies(activities: DataFrame, points: DataFrame) -> DataFrame:
+    """``activity_id, kept_id, n_points`` of the surplus copies of one user, file, start and end.
 
-    Ties go to the lowest id. The log has one row per removed activity.
+    The copy with the most points is kept, and ties go to the lowest id.
     """
     recording = [*FILE, *BOUNDS]
     loads = activity_inventory(activities.dropna(subset=recording), points)
     loads = loads.withColumnRenamed("id", "activity_id")
     fullest = F.struct((-F.col("n_points")).alias("missing"), "activity_id")
     ranked = with_group_totals(checkpoint(loads), recording, ["activity_id"], kept=(F.min, fullest))
-    log = checkpoint(
-        ranked.select("activity_id", F.col("kept.activity_id").alias("kept_id"), "n_points").where(
-            F.col("activity_id") != F.col("kept_id")
-        )
-    )
-    removed = broadcast_if_small(log.select("activity_id"), log.count())
-    tables = {
-        ACTIVITIES: activities.join(removed.toDF("id"), "id", "left_anti"),
-        TRACKPOINTS: points.join(removed, "activity_id", "left_anti"),
-    }
-    return Repair(tables, log)
+    copies = ranked.select("activity_id", F.col("kept.activity_id").alias("kept_id"), "n_points")
+    return copies.where(F.col("activity_id") != F.col("kept_id"))
 
 
 def backfill_modes(activities: DataFrame, labels: DataFrame) -> Repair:

@@ -122,7 +122,7 @@ def _with_candidates(
         km_from("spot").alias("off_km"), "segment_id", "spot", exits.alias("exits")
     )
     return (
-        join_lookup(fixes, _by_cell(links, side, rules.radius_km), CELL, ["id"])
+        join_lookup(fixes, _by_cell(links, side, rules), CELL, ["id"])
         .withColumn("share", F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0)))
         .withColumn("spot", _at(share))
         .where(km_from("spot") <= rules.radius_km)
@@ -131,7 +131,7 @@ def _with_candidates(
     )
 
 
-def _by_cell(links: DataFrame, side: float, radius_km: float) -> DataFrame:
+def _by_cell(links: DataFrame, side: float, rules: MatchRules) -> DataFrame:
     """Each link once for every cell in which a point could be near it."""
     n_pieces = F.greatest(F.ceil(_extent() / side), F.lit(1))
     ends = [_at((F.col("piece") - n) / n_pieces) for n in (0, 1)]
@@ -143,6 +143,7 @@ def _by_cell(links: DataFrame, side: float, radius_km: float) -> DataFrame:
         )
 
     poleward = F.greatest(*[F.abs(end["latitude"]) for end in ends])
+    poleward, radius_km = F.least(poleward, F.lit(rules.max_latitude)), rules.radius_km
     return (
         links.withColumn("piece", F.explode(F.sequence(F.lit(1), n_pieces)))
         .withColumn("cell_y", cells("latitude", radius_km / KM_PER_DEGREE))

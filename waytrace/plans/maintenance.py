@@ -15,6 +15,7 @@ from waytrace.operators import ingest, maintenance, parsing, quality, reexports
 from waytrace.operators.maintenance import Repair
 from waytrace.operators.track_files import MAX_POINTS
 from waytrace.primitives.groups import union_all
+from waytrace.primitives.sizing import broadcast_if_small
 from waytrace.schema import (
     ACTIVITIES,
     CORE_TABLES,
@@ -27,6 +28,7 @@ from waytrace.schema import (
 from waytrace.sources import partitions
 from waytrace.sources.delivery import Delivery
 from waytrace.sources.ids import LastIds
+from waytrace.sources.scratch import checkpoint
 from waytrace.sources.store import Store, read_tables
 
 
@@ -104,17 +106,7 @@ def purge_cascade(
     """
     store = Store.for_change(spark, source, target)
     requests = Store(spark, requests_from or source).read(PURGE_REQUESTS)
-    targets = maintenance.purge_targets(store.read(ACTIVITIES), requests)
-    touched = {
-        table: partitions.parts_with(store, table, keys, keys.columns[:1])
-        for table, keys in targets.items()
-        if table in CORE_TABLES or store.has(table)
-    }
-    rows = {table: store.read_parts(table, parts) for table, parts in touched.items()}
-    repair = maintenance.purge(rows, targets)
-    remaining = {table: repair.tables[table] for table, parts in touched.items() if parts}
-    store.commit(append=_laid_out(store, remaining), retire=touched)
-    return repair.log
+    return _purge(store, maintenance.purge_targets(store.read(ACTIVITIES), requests))
 
 
 def replace_reexported_tracks(
@@ -148,8 +140,10 @@ def remove_reloaded_activities(
 ) -> DataFrame:
     """Keep one copy of each activity whose file was loaded more than once."""
     store = Store.for_change(spark, source, target)
-    repair = maintenance.remove_reloaded(store.read(ACTIVITIES), store.read(TRACKPOINTS))
-    return _apply(store, repair)
+    log = checkpoint(maintenance.reloaded_copies(store.read(ACTIVITIES), store.read(TRACKPOINTS)))
+    copies = broadcast_if_small(log.selectExpr("activity_id", "false AS requested"), log.count())
+    _purge(store, {ACTIVITIES: copies.toDF("id", "requested"), TRACKPOINTS: copies})
+    return log
 
 
 def backfill_modes(
@@ -186,6 +180,20 @@ def compact_store(spark: SparkSession, source: str, target: str | None = None) -
     )
 
 
+def _purge(store: Store, targets: Mapping[Table, DataFrame]) -> DataFrame:
+    """Rewrite the partitions that hold any of the targets without them, and return the log."""
+    touched = {
+        table: partitions.parts_with(store, table, keys, keys.columns[:1])
+        for table, keys in targets.items()
+        if table in CORE_TABLES or store.has(table)
+    }
+    rows = {table: store.read_parts(table, parts) for table, parts in touched.items()}
+    repair = maintenance.purge(rows, targets)
+    remaining = {table: repair.tables[table] for table, parts in touched.items() if parts}
+    store.commit(append=_laid_out(store, remaining), retire=touched)
+    return repair.log
+
+
 def _laid_out(store: Store, tables: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
     return {table: partitions.laid_out(store, table, rows) for table, rows in tables.items()}
 
