@@ -38,9 +38,10 @@ def brute_force(given):
         for own in sets
     ]
     for n, (doc_id, text) in enumerate(given):
-        members = [n]
+        members, seen = [n], {n}
         for member in members:
-            members += [other for other in linked[member] if other not in members]
+            members += set(linked[member]) - seen
+            seen.update(linked[member])
         lowest = min({given[m][0] for m in members} - {None}, default=None)
         others = [m for m in linked[n] if m != n]
         yield doc_id, lowest, len(others), sum(given[m][1] == text for m in others)
@@ -76,8 +77,23 @@ def test_a_large_group_of_close_variants_is_counted_without_comparing_it(spark,
     assert n_compared == [0]
 
 
+def test_pages_of_one_template_are_linked_exactly_without_copying_texts(spark, n_compared):
+    """Their pairs lie on both sides of the threshold, and many are linked by a common addition."""
+    rng, given = random.Random(3), []
+    for n in range(600):
+        words = prose_words("template", 100) + prose_words(f"addition {n % 9}", rng.randrange(25))
+        for _ in range(n % 3):
+            words[rng.randrange(100)] = f"edit{n % 2}"
+        given += [(n, " ".join(words + prose_words(n, rng.choice([0, 4, 30]))))] * (
+            1 + n % 50 // 49
+        )
+    found = jaccard_join(documents(spark, given), block_ngrams=25_000)
+    assert_same(rows(found), list(brute_force(given)))
+    assert n_compared[0] < len(given) / 4
+
+
 def test_a_large_group_of_looser_variants_is_dropped_block_by_block(spark, n_compared):
-    """Each variant has 96 of its 107 n-grams in common with all others, too few for a clique."""
+    """Each variant has 96 of its 107 n-grams in common with all others."""
     variants = [prose_words("template", 100) + [f"own{n}"] * 4 for n in range(3000)]
     texts = [" ".join(words + prose_words(n, 7)) for n, words in enumerate(variants)]
     assert rows(drop_near_duplicates(documents(spark, list(enumerate(texts)))), "doc_id") == [(0,)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -68,7 +69,7 @@ class Similarity:
         With ``n_left``, only the first so many texts are compared with only the others.
         """
         ngrams = self.ngrams(column)
-        bands, (_, sizes, deviations) = self.bands(ngrams), _deviations(ngrams)
+        bands, (*_, sizes, deviations) = self.bands(ngrams), _deviations(ngrams)
         marked = np.zeros(len(ngrams.values), bool)
         for own in range(n_left or len(ngrams)):
             first = n_left or own + 1
@@ -81,19 +82,28 @@ class Similarity:
                 unshared, total = len(mine) + theirs.lengths - 2 * alike, sizes[own] + sizes[others]
                 yield own, others[(total - unshared) / (total + unshared) >= self.threshold]
 
-    def clique(self, column: pa.Array) -> tuple[int, np.ndarray]:
-        """A hash of the n-grams that most texts have, and the texts that lie very near that set.
+    def family(self, column: pa.Array) -> tuple[int, np.ndarray, np.ndarray, Lists]:
+        """A hash of the n-grams that most texts have, the texts near that set, and their measures.
 
-        Jaccard distance obeys the triangle inequality, so any two texts within half the greatest
-        distance of one set are linked, wherever they were found to be so.
+        Those are each one's excess and deviations, as ``families`` explains them.
         """
-        majority, sizes, deviations = _deviations(self.ngrams(column))
-        distances = 2 * deviations.lengths / (len(majority) + sizes + deviations.lengths)
-        return majority.view(np.int64).sum(), distances < (1 - self.threshold) / 2 - 1e-9
+        distinct, usual, sizes, deviations = _deviations(self.ngrams(column))
+        members, (least, whole) = np.flatnonzero(deviations.lengths < sizes), self._ratio()
+        own = deviations.take(members)
+        excess = (whole + least) * own.lengths - (whole - least) * sizes[members]
+        hashes = distinct.view(np.int64)
+        return hashes[usual].sum(), members, excess, Lists(hashes[own.values], own.offsets)
 
+    def credit(self) -> int:
+        """By how much a deviation that two texts share lowers the sum of their excesses."""
+        return 2 * sum(self._ratio())
 
-def _deviations(ngrams: Lists) -> tuple[np.ndarray, np.ndarray, Lists]:
-    """The n-grams of the majority, and each text's number of n-grams and deviations from them.
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
+
+def _deviations(ngrams: Lists) -> tuple[np.ndarray, np.ndarray, np.ndarray, Lists]:
+    """The distinct n-grams, the numbers of the majority's, and each text's size and deviations.
 
     Two sets differ exactly where their deviations do, and near copies have very few of those.
     """
@@ -104,4 +114,4 @@ def _deviations(ngrams: Lists) -> tuple[np.ndarray, np.ndarray, Lists]:
     deviating = np.setxor1d(members, (bounds[:-1, None] + usual).ravel(), assume_unique=True)
     sizes = np.diff(np.searchsorted(members, bounds))
     deviations = Lists(deviating % len(distinct), np.searchsorted(deviating, bounds))
-    return distinct[usual], sizes, deviations
+    return distinct, usual, sizes, deviations

@@ -8,9 +8,9 @@
    each node has and a spanning forest, so pairs never become rows.
 5. The forests are joined into classes.
 
-A group of near copies that outgrows a block is first searched for a *core*, whose pairs need no
-comparison. Where links are counted, that is a clique: nodes so near one set of n-grams that all
-their pairs must be links. Where only classes matter, it is all that is found connected to one node.
+A group of near copies that outgrows a block is first searched for a *core*, whose texts need not
+meet. Where links are counted, that is a family: all that resembles the group's majority, counted by
+its deviations from it. Where only classes matter, it is all that is found connected to one node.
 Only the rest of such a group is compared with all of it, spread over tiles. No bucket is capped.
 """
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waytrace.llm.arrays import Lists
+from waytrace.llm.families import join_trees, link_families
 from waytrace.llm.frames import attach, doc_id, salt_of, stored, text_of
 from waytrace.llm.minhash import Similarity
 from waytrace.llm.tasks import Columns, by_key, map_partitions, map_texts
 from waytrace.primitives.graphs import connected_components
 from waytrace.primitives.groups import union_all, with_group_totals
-from waytrace.primitives.sizing import lookup_table
+from waytrace.primitives.sizing import lookup_table, shuffle_partitions
 from waytrace.sources.scratch import checkpoint
 
 BLOCK_NGRAMS = 500_000
@@ -43,7 +45,8 @@ _NO_CORE = 0
 _TILE = ["low", "high"]
 _CORE = "node bigint, n_rows bigint, core bigint"
 
-CoreSearch = Callable[[DataFrame, DataFrame, DataFrame, Similarity], DataFrame]
+# From the documents, the nodes and the parts of split homes to the cores and their forest.
+CoreSearch = Callable[[DataFrame, DataFrame, DataFrame, Similarity], tuple[DataFrame, DataFrame]]
 
 
 def jaccard_join(
@@ -53,11 +56,13 @@ def jaccard_join(
 
     ``n_links`` counts the other rows that are similar enough, and ``n_copies`` those of them with
     the very same text. A class is all that links connect, named by its lowest id. A null, empty or
-    blank text is linked to nothing. Repeated rows are copies like any others, and a row with a null
-    id takes part too. Other columns are ignored. ``block_ngrams`` only sizes the tasks' work.
+    blank text is linked to nothing, and a very long one is compared whole. Repeated rows are copies
+    like any others, and a row with a null id takes part too. Other columns are ignored.
+    ``block_ngrams`` only sizes the tasks' work.
     """
     signed = _signatures(docs, similarity)
-    classes = _classes(docs, signed, similarity, block_ngrams, _cliques)
+    find_cores = partial(_families, block_size=block_ngrams)
+    classes = _classes(docs, signed, similarity, block_ngrams, find_cores)
     by_salt = classes.withColumn("salt", F.explode("salts"))
     return signed.join(by_salt, ["fingerprint", "salt"], "left").select(
         "doc_id",
@@ -114,7 +119,7 @@ def _classes(
     block_ngrams: int,
     find_cores: CoreSearch,
 ) -> DataFrame:
-    """A row for each text that has copies or links. ``n_near`` holds only if cores are cliques."""
+    """A row for each text that has copies or links. ``n_near`` holds only for families."""
     nodes = checkpoint(
         signed.where(F.col("n_ngrams") > 0)
         .groupBy("fingerprint")
@@ -132,8 +137,8 @@ def _classes(
     blocks, forests = _blocks(homes.withColumn("core", F.lit(_NO_CORE)), block_ngrams), []
     if not (crowded := blocks.where("is_split")).isEmpty():
         parts = crowded.withColumns({"low": F.col("home"), "high": F.col("block")})
-        cores = checkpoint(find_cores(docs, nodes, parts, similarity))
-        blocks, forests = _blocks(_with_cores(homes, cores), block_ngrams), [_link_cores(cores)]
+        cores, forest = find_cores(docs, nodes, parts, similarity)
+        blocks, forests = _blocks(_with_cores(homes, cores), block_ngrams), [checkpoint(forest)]
     tiles = _texts_by_tile(docs, nodes, _routes(members, blocks))
     linked = _merge_forests(union_all([*forests, _verify_tiles(tiles, similarity)]))
 
@@ -173,6 +178,7 @@ def _blocks(homes: DataFrame, block_ngrams: int) -> DataFrame:
     Any assignment is correct, but this one sends most texts to a single tile.
     """
     n_blocks = math.ceil((homes.agg(F.sum("weight")).first()[0] or 1) / block_ngrams)
+    n_blocks = max(n_blocks, shuffle_partitions(homes.sparkSession))
     homes = with_group_totals(homes, ["home"], ["node"], total=(F.sum, "weight"))
     n_parts = F.ceil(F.col("total") / block_ngrams)
     block = F.pmod(F.hash("home") + F.pmod(F.xxhash64("node"), n_parts), F.lit(n_blocks))
@@ -218,36 +224,42 @@ def _texts_by_tile(docs: DataFrame, nodes: DataFrame, routes: DataFrame) -> Data
     )
 
 
-def _cliques(
-    docs: DataFrame, nodes: DataFrame, parts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Cores in which every pair is a link. Parts with the same majority find the same one."""
+def _families(
+    docs: DataFrame, nodes: DataFrame, parts: DataFrame, similarity: Similarity, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Cores whose links are counted exactly. Parts with the same majority find the same one."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in by_key(batches, _TILE):
-            name, is_member = similarity.clique(part["text"])
-            yield _core_rows(part, is_member, name | 1)
+            name, members, excess, deviations = similarity.family(part["text"])
+            measures = {"excess": excess, "deviations": deviations.to_arrow()}
+            yield {**_core_rows(part, members, name | 1), **measures}
 
-    return map_partitions(_texts_by_tile(docs, nodes, parts), search, _CORE)
+    schema = f"{_CORE}, excess bigint, deviations array<bigint>"
+    cores = stored(map_partitions(_texts_by_tile(docs, nodes, parts), search, schema), "families")
+    return cores, link_families(cores, similarity.credit(), block_size)
 
 
 def _connected_to_homes(
     docs: DataFrame, nodes: DataFrame, parts: DataFrame, similarity: Similarity
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Cores of all that the links within a part connect to the home, which visits every part."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in by_key(batches, _TILE):
             home, (roots, _) = part["low"][0].as_py(), _link_tile(part, similarity)
-            yield _core_rows(part, roots == roots[part["node"].to_numpy() == home], ~home)
+            members = np.flatnonzero(roots == roots[part["node"].to_numpy() == home])
+            yield _core_rows(part, members, ~home)
 
     visits = parts.withColumn("node", F.col("home")).distinct()
-    return map_partitions(_texts_by_tile(docs, nodes, parts.union(visits)), search, _CORE)
+    texts = _texts_by_tile(docs, nodes, parts.union(visits))
+    cores = checkpoint(map_partitions(texts, search, _CORE))
+    return cores, _link_cores(cores)
 
 
-def _core_rows(part: pa.RecordBatch, is_member: np.ndarray, core: int) -> Columns:
-    members = {name: part[name].filter(is_member) for name in ("node", "n_rows")}
-    return {**members, "core": np.full(is_member.sum(), core)}
+def _core_rows(part: pa.RecordBatch, members: np.ndarray, core: int) -> Columns:
+    rows = {name: part[name].take(members) for name in ("node", "n_rows")}
+    return {**rows, "core": np.full(len(members), core)}
 
 
 def _with_cores(homes: DataFrame, cores: DataFrame) -> DataFrame:
@@ -284,9 +296,7 @@ def _link_tile(tile: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray
             linked = linked[cores[linked] != cores[own]]
         n_near[own] += n_rows[linked].sum()
         n_near[linked] += n_rows[own]
-        if (roots[linked] != roots[own]).any():
-            joined = np.append(roots[linked], roots[own])
-            roots[np.isin(roots, joined)] = joined.min()
+        join_trees(roots, own, linked)
     return roots, n_near
 
 
