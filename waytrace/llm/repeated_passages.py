@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from waytrace.llm import arrays
 from waytrace.llm.arrays import Lists
-from waytrace.llm.frames import attach, doc_id, text_key, text_of
+from waytrace.llm.frames import attach, doc_id, stored, text_key, text_of
 from waytrace.llm.spans import merge_spans, replace_spans
 from waytrace.llm.tasks import MIB, Columns, by_bytes, map_partitions
 from waytrace.llm.texts import Spans, hash_bytes, is_blank, utf8, words
+from waytrace.llm.workspace import brief_shuffles
+from waytrace.primitives.sizing import broadcast_if_small
 
 # The hash moves on by four bits a byte, so its 32 bits remember eight bytes: at most four words.
 _SHIFT, _MEMORY = 4, 8
@@ -88,6 +90,10 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     )
     removed = F.first(F.when(F.col("goes"), F.col("spans")), ignorenulls=True)
     cuts = spans.groupBy(_DOCUMENT).agg(removed.alias("removed"), F.max("shares").alias("shares"))
+    with brief_shuffles(docs.sparkSession):
+        cuts = stored(cuts, "cuts")
+    n_cuts = cuts.agg(F.sum(F.zeroifnull(F.array_size("removed")) + 1)).first()[0] or 0
+    cuts = broadcast_if_small(cuts, n_cuts)
     rows, found = attach(docs, cuts, doc_id=_seniority(), text_key=text_key())
     removed = F.col(found)["removed"]
     return rows.select(

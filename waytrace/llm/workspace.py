@@ -19,15 +19,21 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Keep]:
-    """Keep tables until the end of the block, and shuffle files only until their query has ended.
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, keep shuffle files only until their query has ended.
 
     Spark would otherwise hold every shuffle until its plan happens to be garbage-collected.
     """
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        with temporary_folder(spark, shared_folder(spark)) as folder:
-            yield lambda rows, purpose: save_result(rows, folder, f"{purpose}-{uuid.uuid4().hex}")
+        yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """Keep tables until the end of the block, whose shuffles are brief."""
+    with brief_shuffles(spark), temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows, purpose: save_result(rows, folder, f"{purpose}-{uuid.uuid4().hex}")
