@@ -85,10 +85,12 @@ class Similarity:
     def family(self, column: pa.Array) -> tuple[int, np.ndarray, np.ndarray, Lists]:
         """A hash of the n-grams that most texts have, the texts near that set, and their measures.
 
-        Those are each one's excess and deviations, as ``families`` explains them.
+        Those are each one's excess and deviations, as ``families`` explains them. If most texts are
+        near, the others join too: any text can be measured, and an outsider would have to meet all.
         """
         distinct, usual, sizes, deviations = _deviations(self.ngrams(column))
-        members, (least, whole) = np.flatnonzero(deviations.lengths < sizes), self._ratio()
+        is_near, (least, whole) = deviations.lengths < sizes, self._ratio()
+        members = np.flatnonzero(is_near | (2 * is_near.sum() > len(sizes)))
         own = deviations.take(members)
         excess = (whole + least) * own.lengths - (whole - least) * sizes[members]
         hashes = distinct.view(np.int64)

@@ -62,7 +62,7 @@ def jaccard_join(
     """
     signed = _signatures(docs, similarity)
     find_cores = partial(_families, block_size=block_ngrams)
-    classes = _classes(docs, signed, similarity, block_ngrams, find_cores)
+    classes = _classes(docs, signed, similarity, block_ngrams, find_cores, adopt=True)
     by_salt = classes.withColumn("salt", F.explode("salts"))
     return signed.join(by_salt, ["fingerprint", "salt"], "left").select(
         "doc_id",
@@ -118,6 +118,7 @@ def _classes(
     similarity: Similarity,
     block_ngrams: int,
     find_cores: CoreSearch,
+    adopt: bool = False,
 ) -> DataFrame:
     """A row for each text that has copies or links. ``n_near`` holds only for families."""
     nodes = checkpoint(
@@ -135,8 +136,11 @@ def _classes(
     members = _shared_buckets(nodes)
     homes = _homes(members, nodes)
     blocks, forests = _blocks(homes.withColumn("core", F.lit(_NO_CORE)), block_ngrams), []
-    if not (crowded := blocks.where("is_split")).isEmpty():
-        parts = crowded.withColumns({"low": F.col("home"), "high": F.col("block")})
+    if not blocks.where("is_split").isEmpty():
+        if adopt:
+            homes = _with_neighbours_adopted(homes, members.join(blocks, "node"))
+            blocks = _blocks(homes.withColumn("core", F.lit(_NO_CORE)), block_ngrams)
+        parts = blocks.where("is_split").withColumns({"low": F.col("home"), "high": F.col("block")})
         cores, forest = find_cores(docs, nodes, parts, similarity)
         blocks, forests = _blocks(_with_cores(homes, cores), block_ngrams), [checkpoint(forest)]
     tiles = _texts_by_tile(docs, nodes, _routes(members, blocks))
@@ -172,6 +176,23 @@ def _homes(members: DataFrame, nodes: DataFrame) -> DataFrame:
     return checkpoint(homes.where(F.isnull("onward")).select("node", "weight", "home"))
 
 
+def _with_neighbours_adopted(homes: DataFrame, placed: DataFrame) -> DataFrame:
+    """Move each small home into a split one with which it shares a bucket.
+
+    Its texts can then join that family, all of which would otherwise be sent to meet them.
+    """
+    present = checkpoint(placed.select("bucket", "home", "is_split").distinct())
+    larger = (F.min, F.when(F.col("is_split"), F.col("home")))
+    moves = (
+        with_group_totals(present, ["bucket"], ["home"], larger=larger)
+        .where("NOT is_split AND larger IS NOT NULL")
+        .groupBy("home")
+        .agg(F.min("larger").alias("larger"))
+    )
+    moved = homes.join(lookup_table(moves), "home", "left")
+    return checkpoint(moved.withColumn("home", F.coalesce("larger", "home")).drop("larger"))
+
+
 def _blocks(homes: DataFrame, block_ngrams: int) -> DataFrame:
     """Give the nodes of a home one ``block``, or as many as they fill, when it ``is_split``.
 
