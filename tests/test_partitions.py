@@ -4,10 +4,10 @@ from datetime import timedelta
 
 import pytest
 
-from tests.datasets import HEADER, track_line, write_tables
+from tests.datasets import HEADER, LABEL_HEADER, label_line, track_line, write_tables
 from tests.support import assert_matches_sql, at, rows, settings
-from waytrace.plans import loading, maintenance, maintenance_sql
-from waytrace.schema import ACTIVITIES, CORE_TABLES, REJECTS, TRACKPOINTS, USERS
+from waytrace.plans import loading, maintenance, maintenance_sql, tracks, tracks_sql
+from waytrace.schema import ACTIVITIES, CORE_TABLES, QUARANTINED_POINTS, REJECTS, TRACKPOINTS, USERS
 from waytrace.sources import partitions
 from waytrace.sources.store import Store
 
@@ -25,6 +25,10 @@ def rewritten(before, table):
     return sorted(map(partitions.name_of, gone))
 
 
+def layout(store, table):
+    return sorted(map(partitions.name_of, store.paths(table.name)))
+
+
 def compacted(spark, source, folder):
     maintenance.compact_store(spark, source, f"{folder}/store")
     return Store(spark, f"{folder}/store")
@@ -63,6 +67,49 @@ def test_a_purged_copy_has_the_same_rows_under_any_layout(spark, awkward, tmp_pa
         assert all(path.startswith(copy.root) for path in copy.paths(table.name))
 
 
+def test_cleaning_partitions_gives_the_rows_of_a_whole_table(spark, awkward, tmp_path):
+    store = compacted(spark, awkward, tmp_path)
+    statuses = tracks.clean_trackpoints(spark, store.root, store.root)
+    assert_matches_sql(statuses, awkward, tracks_sql.CLEAN_TRACKPOINTS)
+
+
+@pytest.fixture
+def three_ranges(tmp_path):
+    """Activity 25 has a late label, and a point twice under one id. Another point has no track."""
+    points = [(n, n, 39.0, 116.0, 10, NOON) for n in (1, 25, 25, 41)]
+    return write_tables(
+        tmp_path / "given",
+        activities=[(n, f"{n:03d}", None, NOON, NOON, "a.plt") for n in (1, 25, 41)],
+        trackpoints=[*points, (50, *[None] * 5)],
+        label_lines=[("025", 1, LABEL_HEADER), ("025", 2, label_line(NOON, NOON, "bus"))],
+    )
+
+
+def test_cleaning_rewrites_only_partitions_with_faults(spark, three_ranges, tmp_path):
+    before = compacted(spark, three_ranges, tmp_path)
+    statuses = [(1, "kept"), (25, "kept"), (25, "repeat"), (41, "kept"), (50, "unusable")]
+    for faulty in ["activity_id.range20.1", "activity_id.range20.none"], []:
+        found = tracks.clean_trackpoints(spark, before.root, before.root)
+        assert rows(found, "id", "status") == statuses
+        assert rewritten(before, TRACKPOINTS) == faulty
+        before = Store(spark, before.root)
+    assert all(layout(before, TRACKPOINTS) + layout(before, QUARANTINED_POINTS))
+
+
+def test_late_labels_rewrite_one_partition_and_copies_keep_all(spark, three_ranges, tmp_path):
+    before = compacted(spark, three_ranges, tmp_path)
+    for target in f"{tmp_path}/a copy", before.root:
+        maintenance.backfill_modes(spark, before.root, target, three_ranges)
+        after = Store(spark, target)
+        modes = rows(after.read(ACTIVITIES), "id", "transportation_mode")
+        assert modes == [(1, None), (25, "bus"), (41, None)]
+        assert rows(after.read(TRACKPOINTS)) == rows(before.read(TRACKPOINTS))
+        for table in ACTIVITIES, TRACKPOINTS:
+            assert layout(after, table) == layout(before, table)
+            assert all(path.startswith(after.root) for path in after.paths(table.name))
+    assert rewritten(before, ACTIVITIES) == ["id.range20.1"]
+
+
 def test_a_large_load_writes_partitions(spark, awkward, tmp_path):
     with settings(spark, {partitions.MIN_PARTITIONED_BYTES: 2**40}):
         loading.load_with_unlabeled(spark, awkward, str(tmp_path))

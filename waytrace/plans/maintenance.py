@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waytrace.operators import ingest, maintenance, parsing, quality, reexports
-from waytrace.operators.maintenance import Repair
 from waytrace.operators.track_files import MAX_POINTS
 from waytrace.primitives.groups import union_all
 from waytrace.primitives.sizing import broadcast_if_small
@@ -149,10 +148,18 @@ def remove_reloaded_activities(
 def backfill_modes(
     spark: SparkSession, source: str, target: str | None = None, labels_from: str | None = None
 ) -> DataFrame:
-    """Merge labels that were delivered late into the activities that have no mode yet."""
+    """Merge labels that were delivered late into the activities that have no mode yet.
+
+    Only the partitions in which an activity gains a mode are rewritten.
+    """
     store = Store.for_change(spark, source, target)
     labels = parsing.sound_labels(Delivery(spark, labels_from or source).label_lines())
-    return _apply(store, maintenance.backfill_modes(store.read(ACTIVITIES), labels))
+    whole = changed = maintenance.backfill_modes(store.read(ACTIVITIES), labels)
+    touched = partitions.parts_for(store, ACTIVITIES, whole.log.where("updated"))
+    if touched != store.paths(ACTIVITIES.name):
+        changed = maintenance.backfill_modes(store.read_parts(ACTIVITIES, touched), labels)
+    store.commit(append=_laid_out(store, changed.tables), retire={ACTIVITIES: touched})
+    return whole.log
 
 
 def compact_store(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -196,8 +203,3 @@ def _purge(store: Store, targets: Mapping[Table, DataFrame]) -> DataFrame:
 
 def _laid_out(store: Store, tables: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
     return {table: partitions.laid_out(store, table, rows) for table, rows in tables.items()}
-
-
-def _apply(store: Store, repair: Repair) -> DataFrame:
-    store.commit(replace=_laid_out(store, repair.tables))
-    return repair.log

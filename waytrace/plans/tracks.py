@@ -23,7 +23,7 @@ from waytrace.operators import (
 )
 from waytrace.operators.cleaning import KEPT, MAX_KMH
 from waytrace.schema import ACTIVITIES, BIGINT, BOOLEAN, QUARANTINED_POINTS, TRACKPOINTS
-from waytrace.sources import geojson, scratch
+from waytrace.sources import geojson, partitions, scratch
 from waytrace.sources.outputs import save_result
 from waytrace.sources.store import Store, read_tables
 
@@ -38,12 +38,17 @@ def clean_trackpoints(
 ) -> DataFrame:
     """Move unusable points, repeated seconds and spikes from the point table into quarantine.
 
-    ``target`` works as for the repair jobs. Returns the status of every kept or quarantined point.
+    ``target`` works as for the repair jobs. Of a large table, only the partitions that lose points
+    are rewritten. Returns the status of every kept or quarantined point.
     """
     store = Store.for_change(spark, source, target)
     assessed = cleaning.classify_points(store.read(TRACKPOINTS), max_kmh)
-    kept, set_aside = store.stage_split(QUARANTINED_POINTS, assessed, F.col("status") == KEPT)
-    store.commit(replace={TRACKPOINTS: kept}, append={QUARANTINED_POINTS: set_aside})
+    is_kept = F.col("status") == KEPT
+    if partitions.is_large(store, TRACKPOINTS):
+        partitions.move_rows(store, assessed.where(~is_kept), TRACKPOINTS, QUARANTINED_POINTS)
+    else:
+        kept, set_aside = store.stage_split(QUARANTINED_POINTS, assessed, is_kept)
+        store.commit(replace={TRACKPOINTS: kept}, append={QUARANTINED_POINTS: set_aside})
     return cleaning.point_statuses(store.read(TRACKPOINTS), store.read(QUARANTINED_POINTS), KEPT)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waytrace.functions.times import DAY, to_epoch
+from waytrace.primitives.sizing import broadcast_if_small
 from waytrace.schema import Table
 from waytrace.sources import files
 from waytrace.sources.store import PARTITION, Store
@@ -54,19 +55,34 @@ def in_partitions(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def laid_out(store: Store, table: Table, rows: DataFrame, last_key: int = 0) -> DataFrame:
-    """New rows for a table: in partitions, unless it is still too small to gain from them.
+    """New rows for a table: in partitions, unless it is still too small to gain from them."""
+    gains = table.partitioning and is_large(store, table, last_key)
+    return in_partitions(rows, table) if gains else rows
 
-    It is large once it has partitions, has outgrown a size, or reaches a second range of keys.
-    """
-    if not table.partitioning:
-        return rows
+
+def is_large(store: Store, table: Table, last_key: int = 0) -> bool:
+    """Whether a table has partitions, has outgrown a size, or reaches a second range of keys."""
     spark, paths = store.spark, store.paths(table.name) if store.has(table) else []
-    is_large = (
+    return (
         last_key >= _setting(spark, PARTITION_KEYS)
         or any(map(name_of, paths))
         or sum(files.size(spark, path) for path in paths) >= _setting(spark, MIN_PARTITIONED_BYTES)
     )
-    return in_partitions(rows, table) if is_large else rows
+
+
+def move_rows(store: Store, rows: DataFrame, origin: Table, destination: Table) -> None:
+    """Move some rows of one table to another in one commit, rewriting only their partitions.
+
+    ``rows`` has the columns of ``destination``, which include those of ``origin``. A row that
+    merely shares its ``id`` with a moved one stays, so a broken key loses nothing.
+    """
+    staged = store.stage(destination, in_partitions(rows, destination))
+    moved = store.read_staged(destination, staged).select(origin.columns)
+    touched = parts_for(store, origin, moved)
+    held, ids = store.read_parts(origin, touched), broadcast_if_small(moved[["id"]], moved.count())
+    namesakes = held.join(ids, "id", "left_semi").exceptAll(moved)
+    remaining = in_partitions(held.join(ids, "id", "left_anti").union(namesakes), origin)
+    store.commit(append={origin: remaining, destination: staged}, retire={origin: touched})
 
 
 def name_of(path: str) -> str:

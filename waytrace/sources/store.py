@@ -15,6 +15,7 @@ opens as version 0. A store has one writer at a time; a second one is refused wh
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
@@ -33,6 +34,7 @@ from waytrace.sources import files, scratch
 PARTITION = "partition"
 
 _PLAIN_SUFFIX = ".parquet"
+_PARTITION_FOLDER = rf"/{PARTITION}=([A-Za-z0-9_.-]+)"
 
 
 class MissingTable(LookupError):
@@ -206,13 +208,10 @@ class Store:
             parts = [part for part in entry["parts"] if self._located(part) not in retired]
             tables[table.name] = {**entry, "parts": parts}
         replaced = {table.name for table in replace}
-        unchanged = {
-            table: self.read_parts(table, tables[table.name]["parts"])
-            for table in self._borrowed
-            if table.name not in replaced and tables[table.name]["parts"]
-        }
-        for table, part in self._stage_all(unchanged).items():
-            tables[table.name] = {**tables[table.name], "parts": list(part.paths)}
+        unchanged = [table for table in self._borrowed if table.name not in replaced]
+        copying = [partial(self._copied, table, tables[table.name]["parts"]) for table in unchanged]
+        for table, parts in zip(unchanged, side_by_side(self.spark, copying)):
+            tables[table.name] = {**tables[table.name], "parts": parts}
         for table, part in self._stage_all({**replace, **append}).items():
             kept = tables[table.name]["parts"] if table in append and self.has(table) else []
             tables[table.name] = {"schema": table.schema.jsonValue(), "parts": [*kept, *part.paths]}
@@ -222,6 +221,16 @@ class Store:
     def _located(self, part: str) -> str:
         return part if ":/" in part else f"{self.root}/{part}"
 
+    def _copied(self, table: Table, parts: Sequence[str]) -> list[str]:
+        """New parts with the same rows. Partitions stay what they are, and nothing is shuffled."""
+        named = {part for part in parts if re.search(f"{_PARTITION_FOLDER}$", part)}
+        others = [part for part in parts if part not in named]
+        copies = [self.read_parts(table, others)] if others else []
+        if named:
+            name = F.regexp_extract("_metadata.file_path", f"{_PARTITION_FOLDER}/[^/]+$", 1)
+            copies.append(self.read_parts(table, sorted(named)).withColumn(PARTITION, name))
+        return [path for rows in copies for path in self.stage(table, rows).paths]
+
     def _check_appendable(self, table: Table) -> None:
         if self.has(table) and self._listing["tables"][table.name]["schema"]:
             stored = self.describe(table.name).schema.simpleString()
