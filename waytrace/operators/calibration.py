@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from waytrace.functions.conventions import MODE, has_altitude, has_mode, is_usable
 from waytrace.functions.geo import FINE_CELL_DEGREES, cell_key, cell_of_key, grid_cell
-from waytrace.operators.tracks import with_activity
+from waytrace.operators.tracks import points_with_activity
 from waytrace.primitives.groups import median, middle_values, with_group_totals
 from waytrace.primitives.sizing import broadcast_if_small, lookup_table
 from waytrace.sources.scratch import checkpoint
@@ -22,7 +22,7 @@ from waytrace.sources.scratch import checkpoint
 def ground_points(activities: DataFrame, points: DataFrame) -> DataFrame:
     """The usable points with a known altitude, of activities that are not flights."""
     on_ground = activities.where(F.isnull(MODE) | ~has_mode("airplane"))
-    return with_activity(points.where(is_usable() & has_altitude()), on_ground)
+    return points_with_activity(points.where(is_usable() & has_altitude()), on_ground, among=points)
 
 
 def calibrate(points: DataFrame, tolerance: float = 0.25) -> DataFrame:

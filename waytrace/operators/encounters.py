@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from waytrace.functions.conventions import is_usable
 from waytrace.functions.geo import KM_PER_DEGREE, coordinates, km_from
 from waytrace.functions.times import DAY, from_epoch, to_epoch
-from waytrace.operators.tracks import POSITION, with_owner
+from waytrace.operators.tracks import POSITION, owned_points, with_owner
 from waytrace.primitives.graphs import connected_components
 from waytrace.primitives.groups import spread_crowded, with_group_totals
 from waytrace.primitives.sizing import broadcast_if_small, max_group_rows
@@ -117,7 +117,7 @@ def _sides(
     """The visiting fixes, the hosted ones, and the condition under which two of them meet."""
     grid = _Grid(max_km, max_seconds)
     fixes = checkpoint(
-        with_owner(points.where(is_usable()), activities)
+        owned_points(points, activities)
         .groupBy("user_id", to_epoch("date_time").alias("second"), *POSITION)
         .count()
     )

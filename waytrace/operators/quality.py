@@ -12,6 +12,7 @@ from waytrace.operators.tracks import (
     BY_ID,
     FIX,
     per_activity,
+    points_with_activity,
     timed_steps,
     tracks,
     with_activity,
@@ -82,8 +83,9 @@ def mode_plausibility(activities: DataFrame, points: DataFrame) -> DataFrame:
         "top_kmh", F.try_element_at(top_speeds, MODE)
     )
     too_fast = F.when(F.col("kmh") > F.col("top_kmh"), F.col("seconds")).otherwise(0)
+    known = limited.dropna(subset="top_kmh")
     shares = (
-        with_activity(timed_steps(points), limited.dropna(subset="top_kmh"), "top_kmh")
+        points_with_activity(timed_steps(points), known, "top_kmh", among=points)
         .groupBy("activity_id")
         .agg((F.sum(too_fast) / F.sum("seconds")).alias("share_too_fast"))
     )

@@ -20,7 +20,6 @@ from waytrace.functions.times import HOUR, in_year, seconds_between, whole_hours
 from waytrace.operators import distances
 from waytrace.operators.tracks import BY_ID, rise, tracks, with_activity
 from waytrace.primitives.groups import most_frequent, union_all
-from waytrace.primitives.sizing import lookup_table
 from waytrace.sources.scratch import checkpoint
 
 # The centre and half the side, in degrees, of the box around the central landmark.
@@ -91,7 +90,6 @@ def path_distance(
     chosen = activities.where(
         (F.col("user_id") == user_id) & has_mode(transport_mode) & in_year("start_date_time", year)
     )
-    chosen = lookup_table(chosen.select("id", "user_id"))
     located = checkpoint(distances.located_points(chosen, points, "user_id"))
     paths = distances.path_lengths(located, ["user_id" if bridge_activities else "activity_id"])
     return paths.agg(F.coalesce(F.sum("km"), F.lit(0.0)).alias("distance_km"))

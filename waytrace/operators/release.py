@@ -7,10 +7,9 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waytrace.functions.conventions import is_usable
 from waytrace.functions.geo import CELL, EARTH_RADIUS_KM, FINE_CELL_DEGREES, grid_cell, km_from
 from waytrace.functions.times import MINUTE, from_epoch, to_epoch
-from waytrace.operators.tracks import BY_ID, POSITION, track_ends, with_owner
+from waytrace.operators.tracks import BY_ID, POSITION, owned_points, track_ends, with_owner
 from waytrace.primitives.groups import spread_crowded
 from waytrace.primitives.sizing import lookup_table
 from waytrace.sources.scratch import checkpoint, checkpoint_all
@@ -36,7 +35,7 @@ def mask_points(
     """
     ends = with_owner(track_ends(points, BY_ID, min_points=1), activities)
     owned, spots = checkpoint_all(
-        with_owner(points.where(is_usable()), activities).drop("activity_id", "altitude"),
+        owned_points(points, activities).drop("activity_id", "altitude"),
         ends.select("user_id", F.inline(F.array("first", "last"))).select("user_id", *POSITION),
     )
     is_private = F.isnotnull("private_id")

@@ -17,7 +17,7 @@ from waytrace.functions.geo import (
     grid_cell,
     on_globe,
 )
-from waytrace.operators.tracks import timed_steps, with_activity, with_owner
+from waytrace.operators.tracks import points_with_activity, timed_steps, with_owner
 
 SPEED_PERCENTILES = (50, 90, 99)
 
@@ -63,7 +63,7 @@ def speed_quantiles(activities: DataFrame, points: DataFrame, accuracy: int = 20
     labelled = activities.where(F.isnotnull(MODE))
     quantiles = F.percentile_approx("kmh", [p / 100 for p in SPEED_PERCENTILES], accuracy)
     return (
-        with_activity(timed_steps(points), labelled, mode())
+        points_with_activity(timed_steps(points), labelled, mode(), among=points)
         .groupBy(MODE)
         .agg(
             F.count("*").alias("n_steps"),

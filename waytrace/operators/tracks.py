@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from waytrace.functions.conventions import GAP_SECONDS, is_usable, known_altitude
 from waytrace.functions.geo import km_from
 from waytrace.functions.times import seconds_between, speed_kmh
+from waytrace.primitives.groups import spread_crowded
 from waytrace.primitives.sequences import Sequences, before
+from waytrace.primitives.sizing import fits_broadcast
 
 # The two orders of a track: as the file had it, and by the clock.
 BY_ID = ("id",)
@@ -129,6 +131,29 @@ def with_owner(rows: DataFrame, activities: DataFrame) -> DataFrame:
     return with_activity(rows, activities.where(F.isnotnull("user_id")), "user_id")
 
 
+def points_with_activity(
+    rows: DataFrame, activities: DataFrame, *columns: Column | str, among: DataFrame | None = None
+) -> DataFrame:
+    """``with_activity`` for rows with a point's ``id``, of which one activity may have any number.
+
+    Few activities are broadcast. Otherwise the rows of the longest tracks are salted. These are
+    found by counting ``rows`` or, where that is costly, the points ``among`` which they all are.
+    """
+    own = activities.select(F.col("id").alias("activity_id"), *columns)
+    if fits_broadcast(rows.sparkSession, own.count()):
+        return rows.join(F.broadcast(own), "activity_id")
+    counted = (rows if among is None else among).where(F.isnotnull("activity_id"))
+    loads = counted.groupBy("activity_id").agg(F.count("*").alias("n_pairs"))
+    rows, own, keys = spread_crowded(rows, own, loads, ["id"])
+    return rows.join(own, keys).drop(*keys[1:])
+
+
+def owned_points(points: DataFrame, activities: DataFrame) -> DataFrame:
+    """The usable points that have a user, with their ``user_id``."""
+    owned = activities.where(F.isnotnull("user_id"))
+    return points_with_activity(points.where(is_usable()), owned, "user_id", among=points)
+
+
 def per_activity(activities: DataFrame, figures: DataFrame) -> DataFrame:
     """Every activity, keyed by ``activity_id``, with its row of ``figures`` if it has one."""
     return activities.withColumnRenamed("id", "activity_id").join(figures, "activity_id", "left")
