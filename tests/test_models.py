@@ -11,7 +11,7 @@ import pytest
 
 from tests.datasets import HEADER, LABEL_HEADER, label_line, track_line, write_tables
 from tests.support import assert_same, at, km_between, rows, settings
-from waytrace.models import segments
+from waytrace.models import segments, training
 from waytrace.operators import streets
 from waytrace.plans import learning, networks
 from waytrace.schema import ACTIVITIES, TRACKPOINTS
@@ -68,6 +68,34 @@ def test_the_rarest_of_many_modes_is_predicted(spark, tmp_path):
     assert all(actual == predicted for _, _, actual, predicted in found)
 
 
+def test_a_training_sample_is_bounded_repeatable_and_never_empty(spark):
+    def drawn(max_rows, n_tasks=1):
+        return rows(training.bounded_sample(spark.range(0, 5000, 1, n_tasks), ["id"], max_rows))
+
+    assert len(drawn(5000)) == 5000 and 1 <= len(drawn(1)) < 9
+    assert 340 < len(drawn(400)) < 460 and drawn(400) == drawn(400, n_tasks=7)
+    with pytest.raises(ValueError):
+        drawn(0)
+
+
+@pytest.mark.parametrize(
+    "job, max_rows", [(learning.infer_transport_mode, 150), (learning.detect_mode_changes, 1500)]
+)
+def test_modes_are_learned_from_a_sample_too(spark, sample, tmp_path, monkeypatch, job, max_rows):
+    sizes, modes_of = [], training.modes_of
+
+    def measured(train):
+        sizes.append(train.count())
+        return modes_of(train)
+
+    monkeypatch.setattr(training, "modes_of", measured)
+    found = job(spark, sample, str(tmp_path), max_train_rows=max_rows)
+    quality = metrics(spark, tmp_path)
+    assert sizes == [pytest.approx(max_rows, rel=0.2)]
+    assert quality.accuracy > quality.baseline_accuracy + 0.15
+    assert found.where("predicted_mode IS NULL").isEmpty()
+
+
 def test_owners_beat_the_commonest_user(spark, large_sample, tmp_path):
     found = rows(learning.infer_track_owner(spark, large_sample, str(tmp_path)))
     quality = metrics(spark, tmp_path)

@@ -21,7 +21,7 @@ from waytrace.functions.conventions import GAP_SECONDS, MODE
 from waytrace.functions.geo import on_globe
 from waytrace.functions.times import MINUTE, speed_kmh, to_epoch
 from waytrace.models import training
-from waytrace.models.training import TEST, TRAIN, in_fold
+from waytrace.models.training import MAX_TRAIN_ROWS, TEST, TRAIN, in_fold
 from waytrace.operators import parsing
 from waytrace.operators.labels import label_points
 from waytrace.operators.parsing import FILE
@@ -109,12 +109,13 @@ def observations(points: Sequences) -> Sequences:
     )
 
 
-def fit(observed: Sequences) -> LegModel:
-    """Count the labelled minutes of the train fold. Without any, the one mode is null."""
-    train = observed.rows().where(in_fold(TRAIN))
+def fit(observed: Sequences, max_rows: int = MAX_TRAIN_ROWS) -> LegModel:
+    """Count up to about ``max_rows`` labelled train minutes. Without any, the one mode is null."""
+    labelled = observed.rows().where(in_fold(TRAIN) & F.isnotnull(MODE))
+    train = training.bounded_sample(labelled, [*FILE, "date_time"], max_rows)
     modes = training.modes_of(train) or [None]
     states = [_state(modes, name) for name in ("mode_before", MODE)]
-    tally = train.where(F.col(MODE).isin(modes)).groupBy("band_before", "band", *states).count()
+    tally = train.groupBy("band_before", "band", *states).count()
 
     # The tally has at most one row per two bands and two modes, however many minutes there are.
     bands = np.zeros((_N_BANDS, _N_BANDS, len(modes)))

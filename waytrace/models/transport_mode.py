@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from waytrace.functions.conventions import GAP_SECONDS, MODE, mode
 from waytrace.functions.times import speed_kmh
 from waytrace.models import training
-from waytrace.models.training import TEST, TRAIN, UNLABELED, in_fold
+from waytrace.models.training import MAX_TRAIN_ROWS, TEST, TRAIN, UNLABELED, in_fold
 from waytrace.operators.tracks import BY_TIME, steps, with_activity
+from waytrace.primitives.groups import most_frequent
 
 # Slower steps are jitter while standing; faster ones are position errors.
 _MOVING_KMH = (1.5, 1100.0)
@@ -68,9 +69,9 @@ def examples(activities: DataFrame, points: DataFrame) -> DataFrame:
     return labelled.select("activity_id", fold.alias("fold"), MODE, *FEATURES)
 
 
-def fit(rows: DataFrame) -> PipelineModel | None:
-    """Learn from the train fold of ``examples``; ``None`` if it is empty."""
-    train = rows.where(in_fold(TRAIN))
+def fit(rows: DataFrame, max_rows: int = MAX_TRAIN_ROWS) -> PipelineModel | None:
+    """Learn from up to about ``max_rows`` train rows of ``examples``; ``None`` without any."""
+    train = training.bounded_sample(rows.where(in_fold(TRAIN)), ["activity_id"], max_rows)
     modes = training.modes_of(train)
     if not modes:
         return None
@@ -94,10 +95,10 @@ def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
 
 def evaluate(predictions: DataFrame) -> DataFrame:
     """One row: the accuracy on the test fold, and that of always naming the commonest mode."""
-    train = predictions.where(in_fold(TRAIN)).select(F.col("actual_mode").alias(MODE))
+    (commonest,) = most_frequent(predictions.where(in_fold(TRAIN)), [], "actual_mode").first()
     actual = F.col("actual_mode")
     return predictions.where(in_fold(TEST)).agg(
         F.count("*").alias("n_test"),
         training.share(actual == F.col("predicted_mode")).alias("accuracy"),
-        training.share(actual.isin(training.modes_of(train)[:1])).alias("baseline_accuracy"),
+        training.share(actual == F.lit(commonest)).alias("baseline_accuracy"),
     )

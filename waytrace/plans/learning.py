@@ -23,6 +23,7 @@ from waytrace.models import (
     suggestions,
     transport_mode,
 )
+from waytrace.models.training import MAX_TRAIN_ROWS
 from waytrace.operators import journeys, parsing
 from waytrace.schema import ACTIVITIES, DIARY_LABEL_LINES, DIARY_LINES, PLACES, TRACKPOINTS
 from waytrace.sources import files
@@ -33,10 +34,17 @@ from waytrace.sources.store import read_tables
 
 
 def infer_transport_mode(
-    spark: SparkSession, source: str, target: str | None = None, model_from: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    model_from: str | None = None,
+    max_train_rows: int = MAX_TRAIN_ROWS,
 ) -> DataFrame:
-    """Learn transport modes from labelled tracks and infer one for every activity."""
-    return _run_forest(transport_mode, spark, source, target, model_from)
+    """Learn transport modes from labelled tracks and infer one for every activity.
+
+    Of more than ``max_train_rows`` labelled activities, a sample of about that many teaches.
+    """
+    return _run_forest(transport_mode, spark, source, target, model_from, max_rows=max_train_rows)
 
 
 def predict_trip_duration(
@@ -81,21 +89,27 @@ def detect_mode_changes(
     target: str | None = None,
     model_from: str | None = None,
     diaries: bool = True,
+    max_train_rows: int = MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """Learn from labelled intervals to cut all raw tracks into legs of one transport mode.
 
-    It reads ``diary_lines`` and ``diary_label_lines`` or, without ``diaries``, any delivery.
+    It reads ``diary_lines`` and ``diary_label_lines`` or, without ``diaries``, any delivery. Of
+    more than ``max_train_rows`` labelled minutes, a sample of about that many teaches.
     """
-    found = _find_legs(spark, source, target, model_from, diaries)
+    found = _find_legs(spark, source, target, model_from, diaries, max_train_rows)
     leg = [*parsing.FILE, "leg_no", "fold", *parsing.BOUNDS, "n_points"]
     return found.select(*leg, found[MODE].alias("predicted_mode"))
 
 
 def journey_summary(
-    spark: SparkSession, source: str, target: str | None = None, model_from: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    model_from: str | None = None,
+    max_train_rows: int = MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """Give each journey of the travel diaries its main mode, transfers, and walks at both ends."""
-    found = _find_legs(spark, source, target, model_from, diaries=True)
+    found = _find_legs(spark, source, target, model_from, diaries=True, max_rows=max_train_rows)
     return journeys.summarise_journeys(found)
 
 
@@ -115,7 +129,12 @@ def unusual_trips(spark: SparkSession, source: str, threshold: float = 3.5) -> D
 
 
 def _find_legs(
-    spark: SparkSession, folder: str, target: str | None, model_from: str | None, diaries: bool
+    spark: SparkSession,
+    folder: str,
+    target: str | None,
+    model_from: str | None,
+    diaries: bool,
+    max_rows: int,
 ) -> DataFrame:
     target = target or new_folder(spark, "model")
     if diaries:
@@ -127,7 +146,7 @@ def _find_legs(
     observed = legs.observations(points)
     path = f"{model_from or target}/model/legs.json"
     if not model_from:
-        files.publish_text(spark, path, legs.fit(observed).to_json())
+        files.publish_text(spark, path, legs.fit(observed, max_rows).to_json())
     model = legs.LegModel.from_json(files.read_text(spark, path))
     found = checkpoint(legs.cut_into_legs(model, observed))
     save_result(legs.evaluate(model, found, points), target, "metrics")
@@ -150,12 +169,17 @@ def _run_table_model(
 
 
 def _run_forest(
-    task: ModuleType, spark: SparkSession, source: str, target: str | None, model_from: str | None
+    task: ModuleType,
+    spark: SparkSession,
+    source: str,
+    target: str | None,
+    model_from: str | None,
+    **fit_options: int,
 ) -> DataFrame:
     """Run a model module that has ``examples``, ``fit``, ``predict`` and ``evaluate``."""
     target = target or new_folder(spark, "model")
     examples = checkpoint(task.examples(*read_tables(spark, source, ACTIVITIES, TRACKPOINTS)))
-    if not model_from and (fitted := task.fit(examples)):
+    if not model_from and (fitted := task.fit(examples, **fit_options)):
         fitted.save(f"{target}/model")
         model_from = target
     model = PipelineModel.load(f"{model_from}/model") if model_from else None
