@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import CLASHING, table
 from tests.support import in_order, rows
 from waytrace.llm.cover_tree import MAX_SCORE, build_tree, search_tree
-from waytrace.llm.hard_negatives import Tiling, mine_hard_negatives
+from waytrace.llm.hard_negatives import Tiling, _tiles, mine_hard_negatives
 
 
 def embeddings(spark, given):
@@ -68,7 +68,19 @@ def brute_force(given):
                 yield anchor_id, positive_id, rank, negative_id, top, score
 
 
-@pytest.mark.parametrize("tiling", [Tiling(), Tiling(70, 20, broadcast_bytes=0)])
+@pytest.mark.parametrize("n_lanes", [1, 3])
+def test_a_tree_meets_every_query_once_and_travels_once_for_each_lane(spark, n_lanes):
+    trees = spark.range(40).selectExpr("id AS tree", "id AS shard")
+    others = [f"0 AS {name}" for name in ("anchor_id", "label", "low", "high")]
+    queries = spark.range(600).selectExpr("id AS query", "array(1) AS vector", *others)
+    tiling = Tiling(block_rows=10, broadcast_bytes=0, lane_bytes=60_000 // n_lanes)
+    tiles = _tiles(trees, queries, tiling).withColumn("task", F.spark_partition_id())
+    met = tiles.select("tree", "task", F.explode("queries.query").alias("asked")).toPandas()
+    assert len(met) == len(met.drop_duplicates(["tree", "asked"])) == 40 * 600
+    assert met.groupby("tree").task.nunique().max() == n_lanes and met.task.nunique() > 5
+
+
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(70, 20, broadcast_bytes=0, lane_bytes=9000)])
 def test_equals_brute_force_on_odd_rows(spark, tiling):
     rng = np.random.default_rng(6)
     vectors = clustered(rng, 400, 5).tolist()

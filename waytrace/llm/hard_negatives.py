@@ -21,21 +21,26 @@ from pyspark.sql import functions as F
 
 from waytrace.llm.arrays import Lists
 from waytrace.llm.cover_tree import MAX_SCORE, CoverTree, build_tree, search_tree
-from waytrace.llm.frames import salt_of, stored
+from waytrace.llm.frames import stored
 from waytrace.llm.tasks import MIB, Columns, map_partitions
 from waytrace.primitives.sizing import shuffle_partitions
 
+# Keys land on tasks at random, so an even load takes several for each task.
+_KEYS_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Tiling:
     """The most rows of a tree, and about those of a block of queries. No result depends on these.
 
-    Queries of up to ``broadcast_bytes`` in all are sent to the trees. More are joined by shuffle.
+    Queries of up to ``broadcast_bytes`` in all are sent to the trees. More are dealt into *lanes*
+    of about ``lane_bytes``. A task holds one lane, and a tree is shuffled once for each.
     """
 
     tree_rows: int = 16_384
     block_rows: int = 4096
     broadcast_bytes: int = 64 * MIB
+    lane_bytes: int = 128 * MIB
 
 
 def mine_hard_negatives(
@@ -172,12 +177,23 @@ def _tiles(trees: DataFrame, queries: DataFrame, tiling: Tiling) -> DataFrame:
     query = F.struct("query", "anchor_id", "label", "vector", "low", "high")
     block = F.pmod(F.xxhash64("query"), F.lit(n_blocks)).cast("int").alias("block")
     blocks = queries.groupBy(block).agg(F.collect_list(query).alias("queries"))
-    trees = trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     if n_bytes <= tiling.broadcast_bytes:
+        trees = trees.withColumn("block", _each_of(n_blocks))
         return trees.join(F.broadcast(blocks), "block").select("tree", "queries")
-    salts = F.explode(F.sequence(F.lit(0), F.lit(shuffle_partitions(spark) - 1)))
-    trees, blocks = trees.select("*", salt_of(spark, "shard")), blocks.withColumn("salt", salts)
-    return trees.join(blocks.hint("merge"), ["block", "salt"]).select("tree", "queries")
+
+    n_tasks, keys = shuffle_partitions(spark), ["lane", "salt"]
+    n_lanes = min(math.ceil(n_bytes / tiling.lane_bytes), n_blocks)
+    n_salts = min(math.ceil(_KEYS_PER_TASK * n_tasks / n_lanes), trees.count())
+    salt = F.pmod(F.hash("shard"), F.lit(n_salts))
+    trees = trees.withColumn("lane", _each_of(n_lanes)).withColumn("salt", salt)
+    blocks = blocks.withColumn("lane", F.col("block") % n_lanes)
+    blocks = blocks.withColumn("salt", _each_of(n_salts)).hint("merge")
+    # With a stated number of tasks, Spark does not merge the searches for their small input.
+    return trees.repartition(n_tasks, *keys).join(blocks, keys).select("tree", "queries")
+
+
+def _each_of(n: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
 
 def _search_tile(packed: bytes, block: pa.Array, same_label: bool, k: int) -> Iterator[Columns]:
