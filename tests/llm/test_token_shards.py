@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.support import settings as session_settings
 from waytrace.llm import encoding
 from waytrace.llm.encoding import ID_TYPE, Encoder, tokenizer_file
 from waytrace.llm.grammar import compress
@@ -89,6 +90,18 @@ def test_shards_round_trip_in_id_order(spark, tmp_path):
     assert read(chosen) == [row for row in expected if row[0] in chosen]
 
 
+def test_many_rows_without_an_id_are_spread_over_tasks_in_text_order(spark, tmp_path):
+    path, folder = tokenizer_file("word_bpe_49k.json"), tmp_path / "tokens"
+    texts = [f"{prose(n % 50, 20)} {prose(n, 3)}" for n in range(200)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_shards(documents(spark, [(None, text) for text in texts]), str(folder), path, 2)
+    assert len(list(folder.glob("shards/*.parquet"))) == 8
+    encoded = Tokenizer.from_file(path).encode_batch(sorted(texts), add_special_tokens=False)
+    found = sorted(read_token_shards(spark, str(folder)).select("start", "ids").collect())
+    stored = [np.frombuffer(ids, ID_TYPE).tolist() for _, ids in found]
+    assert stored == [[*text.ids, 2] for text in encoded]
+
+
 def test_no_rows(spark, tmp_path):
     path, folder = tokenizer_file("word_bpe_49k.json"), f"{tmp_path}/tokens"
     write_token_shards(documents(spark, []), folder, path, end_id=2)

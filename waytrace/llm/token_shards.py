@@ -36,6 +36,9 @@ _SHARD = """
 _MANIFEST = "shard_id bigint, start bigint"
 _DOCUMENT = "doc_id bigint, shard_id bigint, start bigint, n_tokens bigint, ids binary"
 
+# The borders between tasks come from a sample of keys, which whole texts would make too large.
+_BORDER_CHARS = 64
+
 # Rows take megabytes, so Parquet has to look at the size of a row group after each of them.
 _WRITE_OPTIONS = {
     "parquet.block.size": 32 * MIB,
@@ -80,7 +83,8 @@ def write_token_shards(
         }
         return {name: [value] for name, value in shard.items()}
 
-    ranged = docs.select(doc_id(), text_of()).repartitionByRange("doc_id")
+    opening = F.substring("text", 1, _BORDER_CHARS)
+    ranged = docs.select(doc_id(), text_of()).repartitionByRange("doc_id", opening)
     in_order = ranged.sortWithinPartitions("doc_id", "text")
     shards = map_texts(in_order, to_shard, _SHARD, shard_bytes)
     shards = shards.withColumn("shard_id", F.monotonically_increasing_id())
