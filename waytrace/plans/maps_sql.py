@@ -2,6 +2,7 @@
 
 from waytrace.plans.questions_sql import USERS_IN_BOX
 from waytrace.plans.shared_sql import OWNED, TRIP_ENDS, USABLE, cell, km, seconds, steps
+from waytrace.plans.tracks_sql import CLEAN_TRACKPOINTS
 
 POINTS_IN_PLACES = """inside AS (
     SELECT place_id, p.id, activity_id, user_id, date_time
@@ -185,3 +186,39 @@ FROM links
 JOIN (SELECT level, name, min(origin) AS origin FROM reach GROUP BY ALL) USING (level, name)
 GROUP BY level, origin
 """
+
+# The lower and the upper outline each lose the spots at which they do not turn left, until none do.
+USER_RANGES = f"""
+WITH RECURSIVE positions AS (
+    SELECT DISTINCT user_id, round(longitude * 1e6)::BIGINT AS x, round(latitude * 1e6)::BIGINT AS y
+    FROM trackpoints p JOIN activities a ON a.id = p.activity_id
+    WHERE user_id IS NOT NULL
+      AND p.id IN (SELECT id FROM ({CLEAN_TRACKPOINTS}) WHERE status = 'kept')
+), spots AS (
+    SELECT DISTINCT user_id, y,
+           if(max(east) OVER u - min(east) OVER u < max(x) OVER u - min(x) OVER u, east, x) AS x
+    FROM (SELECT *, if(x < 0, x + 360000000, x) AS east FROM positions)
+    WINDOW u AS (PARTITION BY user_id)
+), outlines(user_id, side, x, y, is_convex) AS (
+    SELECT user_id, side, x, y, false FROM spots, (VALUES (1), (-1)) t(side)
+    UNION ALL
+    SELECT user_id, side, x, y, bool_and(turns_left) OVER (PARTITION BY user_id, side)
+    FROM (
+        SELECT *, coalesce((x - lag(x) OVER w) * (lead(y) OVER w - y)
+                           > (y - lag(y) OVER w) * (lead(x) OVER w - x), true) AS turns_left
+        FROM outlines WHERE NOT is_convex
+        WINDOW w AS (PARTITION BY user_id, side ORDER BY side * x, side * y)
+    )
+    QUALIFY turns_left
+), corners AS (
+    SELECT user_id, row_number() OVER w AS corner_no, x, y,
+           x * coalesce(lead(y) OVER w, first_value(y) OVER w)
+           - y * coalesce(lead(x) OVER w, first_value(x) OVER w) AS doubled_area
+    FROM (SELECT user_id, x, y, max(side) AS side FROM outlines WHERE is_convex GROUP BY ALL)
+    WINDOW w AS (PARTITION BY user_id ORDER BY -side, side * x, side * y)
+)
+SELECT user_id, corner_no::INT AS corner_no, x, y,
+       sum(doubled_area) OVER u / 2e12 * pow(111.195, 2)
+       * cos(radians((min(y) OVER u + max(y) OVER u) / 2e6)) AS area_km2
+FROM corners WINDOW u AS (PARTITION BY user_id)
+"""

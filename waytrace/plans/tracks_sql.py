@@ -166,3 +166,44 @@ QUALIFY top_id > coalesce(max(top_id) OVER (
     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
 ), foot_id)
 """
+
+# Points that no remaining one can follow are peeled off in layers. A point's layer is the length of
+# the longest chain from it onward, and the kept chain takes the earliest point that fits of each.
+REPAIR_TIME_ORDER = """
+WITH RECURSIVE timed AS MATERIALIZED (
+    SELECT id, activity_id, date_time, row_number() OVER w AS place,
+           date_time < lag(date_time) OVER w AS goes_back
+    FROM trackpoints WHERE activity_id IS NOT NULL AND date_time IS NOT NULL
+    WINDOW w AS (PARTITION BY activity_id ORDER BY id)
+), peeling(activity_id, reversed, id, step, date_time, onward, is_peeled) AS (
+    SELECT activity_id, reversed, id, if(reversed, -place, place), date_time, 0, false
+    FROM timed, (VALUES (false), (true)) t(reversed)
+    WHERE activity_id IN (SELECT activity_id FROM timed WHERE goes_back)
+    UNION ALL
+    SELECT activity_id, reversed, id, step, date_time, onward + 1,
+           coalesce(date_time > max(date_time) OVER later, true)
+    FROM peeling WHERE NOT is_peeled
+    WINDOW later AS (PARTITION BY activity_id, reversed ORDER BY step
+                     ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+), layers AS MATERIALIZED (
+    SELECT * EXCLUDE (is_peeled) FROM peeling WHERE is_peeled
+), heads AS MATERIALIZED (
+    SELECT * FROM layers
+    QUALIFY row_number() OVER (PARTITION BY activity_id ORDER BY onward DESC, reversed, step) = 1
+), chained AS (
+    SELECT *, 1::BIGINT AS seq FROM heads
+    UNION ALL
+    SELECT n.*, c.seq + 1
+    FROM chained c JOIN layers n ON n.activity_id = c.activity_id AND n.reversed = c.reversed
+        AND n.onward = c.onward - 1 AND n.step > c.step AND n.date_time >= c.date_time
+    QUALIFY n.step = min(n.step) OVER (PARTITION BY n.activity_id)
+), judged AS (
+    SELECT t.id, coalesce(h.reversed, false) AS reversed, if(h.id IS NULL, place, c.seq) AS seq
+    FROM timed t LEFT JOIN heads h USING (activity_id) LEFT JOIN chained c ON c.id = t.id
+)
+SELECT id, activity_id,
+       CASE WHEN reversed IS NULL THEN 'unusable' WHEN seq IS NULL THEN 'out_of_order'
+            ELSE 'kept' END AS status,
+       reversed, seq
+FROM trackpoints LEFT JOIN judged USING (id)
+"""
