@@ -13,10 +13,10 @@ from tests.datasets import write_tables
 from tests.support import assert_matches_sql, assert_same, at, km_between, plan_of, rows
 from waytrace.functions import hilbert
 from waytrace.operators import contours, ranges
-from waytrace.plans import maps, maps_sql, questions
+from waytrace.plans import maintenance, maps, maps_sql, questions
 from waytrace.schema import ACTIVITIES, TRACKPOINTS
 from waytrace.sources import clustered
-from waytrace.sources.store import read_tables
+from waytrace.sources.store import Store, read_tables
 
 NOON = at("2008-05-01 12:00:00")
 
@@ -97,6 +97,69 @@ def test_a_box_search_skips_most_row_groups_of_the_clustered_points(spark, sampl
     assert scan.metrics().apply("numOutputRows").value() < written.count_rows() / 10
 
 
+def box_table(spark, boxes):
+    return spark.createDataFrame(boxes, "west double, south double, east double, north double")
+
+
+@pytest.mark.parametrize("most", [1, 12, 40])
+def test_shared_key_ranges_hold_all_boxes_and_keep_the_widest_gaps(spark, tiny_groups, most):
+    rng = random.Random(8)
+    boxes = [(179.5, 1.0, 190.0, 2.0), (-0.001, -0.002, 0.001, 0.002), (5.0, 5.0, 5.0, 5.0)]
+    for size in [1e-6, 0.004, 0.004, 0.3]:
+        west, south = 116 + rng.random() / 10, 39 + rng.random() / 10
+        boxes += [(west, south, west + size, south + 2 * size)] * 2
+    listed = box_table(spark, [*boxes, (None, 0.0, 1.0, 1.0), (50.0, 50.0, 40.0, 60.0)])
+    found = clustered.shared_key_ranges(listed, most)
+    for west, south, east, north in boxes:
+        for across, up in product([0, 1, *[rng.random() for _ in range(6)]], repeat=2):
+            spot = west + across * (east - west), south + up * (north - south)
+            key, _ = hilbert.descend(0, *map(hilbert.cell, spot), hilbert.BITS)
+            assert any(low <= key <= high for low, high in found)
+
+    def gaps(ranges):
+        return sorted((later[0] - earlier[1] for earlier, later in pairwise(ranges)), reverse=True)
+
+    every_gap = gaps(clustered.shared_key_ranges(listed, 10_000))
+    assert 12 < len(every_gap) < 39 and every_gap[-1] > 1
+    assert gaps(found) == every_gap[: most - 1]
+
+
+def test_a_list_of_places_is_searched_in_the_clustered_points(spark, sample, tmp_path):
+    points = maps.cluster_by_location(spark, sample, str(tmp_path), row_group_rows=200)
+    found = maps.place_visits(spark, sample, clustered_from=str(tmp_path))
+    assert_matches_sql(found, sample, maps_sql.PLACE_VISITS)
+
+    corners = [(116.392, 39.911), (116.3, 39.98), (116.45, 39.85), (-70.0, -33.0)]
+    boxes = box_table(spark, [(x, y, x + 0.01, y + 0.01) for x, y in corners])
+    nearby = clustered.around_boxes(points, boxes)
+    assert "PushedFilters: [Or(" in plan_of(nearby) and nearby.collect()
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < points.count() / 5
+    assert clustered.around_boxes(points, boxes.limit(0)).isEmpty()
+
+
+def test_visits_read_only_the_partitions_that_the_clustered_points_name(
+    spark, tmp_path, tiny_partitions, monkeypatch
+):
+    zones = [(1, [square(0, 0, 8), square(3, 3, 2)]), (2, [square(179, 0, 2)]), (3, None)]
+    tracks = [[(50, 50), (4, 4)] for _ in range(100)]
+    tracks[5], tracks[90] = [(x, 4) for x in (1, 60, 2, 4, 6)], [(-179.5, 1), (-178, 1)]
+    source = write_tables(tmp_path, trackpoints=walks(tracks), zones=zones)
+    maintenance.compact_store(spark, source, source)
+    maps.cluster_by_location(spark, source, source)
+    opened, read_parts = set(), Store.read_parts
+
+    def recorded(store, table, parts):
+        opened.update(parts if table == TRACKPOINTS else [])
+        return read_parts(store, table, parts)
+
+    monkeypatch.setattr(Store, "read_parts", recorded)
+    visits = maps.geofence_visits(spark, source, clustered_from=source)
+    assert_matches_sql(visits, source, maps_sql.ZONE_VISITS)
+    assert rows(visits, "place_id", "activity_id") == [(1, 5), (1, 5), (1, 5), (2, 90)]
+    assert (len(opened), len(Store(spark, source).paths(TRACKPOINTS.name))) == (2, 5)
+
+
 def test_a_hill_gives_the_same_rings_at_any_tile_size(spark):
     def height(x, y):
         return max(round(100 - 7 * math.hypot(x, y)), 0)

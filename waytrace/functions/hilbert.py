@@ -13,23 +13,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEY = "hilbert_key"
+BOX = ["west", "south", "east", "north"]
 
 BITS = 24
 CELLS_PER_DEGREE = 2**BITS / 360
 
 # One lookup descends by this many halvings.
 _STEP = 4
+# The squares that cover a listed box are this many halvings smaller than it.
+_FINER_BY = 3
 # The quarters of a square, as right and upper, in the order in which an unturned curve passes them.
 _QUARTERS = [(0, 0), (0, 1), (1, 1), (1, 0)]
 
 
 def with_hilbert_key(rows: DataFrame) -> DataFrame:
     """Add ``hilbert_key``; null without a position. Beyond 180 degrees, the edge's cell counts."""
+    return _with_key(rows, _cell_sql("longitude"), _cell_sql("latitude"))
+
+
+def covering_squares(boxes: DataFrame) -> DataFrame:
+    """``first_key, last_key`` of at most 81 squares for each box, which hold all its points.
+
+    The curve fills a square before it leaves it, so a square's keys differ in their last bits only.
+    Boxes with a missing edge, or with crossed ones, hold nothing.
+    """
+    extent = "greatest(east - west, north - south)"
+    squares = (
+        boxes.where("west <= east AND south <= north")
+        .selectExpr(*[f"{_cell_sql(edge)} AS {edge}" for edge in BOX])
+        .selectExpr("*", f"shiftleft(1L, greatest(length(bin({extent})) - {_FINER_BY}, 0)) AS side")
+        .selectExpr("*", "explode(sequence(west & -side, east, side)) AS x")
+        .selectExpr("*", "explode(sequence(south & -side, north, side)) AS y")
+    )
+    return _with_key(squares, "x", "y").selectExpr(
+        f"{KEY} & -(side * side) AS first_key", f"{KEY} | (side * side - 1) AS last_key"
+    )
+
+
+def _with_key(rows: DataFrame, column_sql: str, row_sql: str) -> DataFrame:
     side, table = 2**_STEP, []
     for turn, x, y in product(range(4), range(side), range(side)):
         digits, turn = descend(turn, x, y, _STEP)
         table.append(str(4 * digits + turn))
-    cells = {"_x": _cell_sql("longitude"), "_y": _cell_sql("latitude"), KEY: "0L"}
+    cells = {"_x": column_sql, "_y": row_sql, KEY: "0L"}
     rows = rows.withColumns({name: F.expr(sql) for name, sql in cells.items()})
     # Until the end, the key's last two bits are the turn of the square that it has reached.
     for shift in range(BITS - _STEP, -1, -_STEP):

@@ -71,6 +71,21 @@ def locate(points: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def bounding_boxes(zones: DataFrame) -> DataFrame:
+    """``place_id, west, south, east, north`` of each polygon, twice if it crosses the date line."""
+    return (
+        _edges(zones)
+        .groupBy("place_id", "polygon", "shift")
+        .agg(
+            F.min("x0").alias("west"),
+            F.min("y0").alias("south"),
+            F.max("x0").alias("east"),
+            F.max("y0").alias("north"),
+        )
+        .drop("polygon", "shift")
+    )
+
+
 def cover(zones: DataFrame) -> DataFrame:
     """``place_id, cell_side, cell_x, cell_y, edges`` of all cells; inner ones have null edges."""
     side, column, row = map(F.col, _CELL)

@@ -60,6 +60,17 @@ class PlaceIndex:
         )
 
 
+def bounding_boxes(places: DataFrame) -> DataFrame:
+    """``place_id, west, south, east, north`` of each place."""
+    return places.selectExpr(
+        "place_id",
+        "longitude - half_width AS west",
+        "latitude - half_width AS south",
+        "longitude + half_width AS east",
+        "latitude + half_width AS north",
+    )
+
+
 def place_visits(activities: DataFrame, points: DataFrame, places: DataFrame) -> DataFrame:
     """For every place: the points, activities and users inside it, and when they were seen."""
     visits = (

@@ -5,27 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waytrace.functions.conventions import is_usable
 from waytrace.functions.geo import CELL_DEGREES
 from waytrace.operators import contours, geofences, grids, places, questions, ranges, sketches
 from waytrace.operators.cleaning import KEPT, classify_points
 from waytrace.operators.questions import LANDMARK_HALF_WIDTH, LANDMARK_LATITUDE, LANDMARK_LONGITUDE
+from waytrace.primitives.sizing import lookup_table
 from waytrace.schema import ACTIVITIES, PLACES, TRACKPOINTS, ZONES
-from waytrace.sources import clustered
+from waytrace.sources import clustered, partitions
 from waytrace.sources.outputs import save_result
 from waytrace.sources.scratch import checkpoint, new_folder
 from waytrace.sources.store import Store, read_tables
 
 
-def place_visits(spark: SparkSession, source: str, places_from: str | None = None) -> DataFrame:
-    """Count the points, activities and visitors of every listed place."""
+def place_visits(
+    spark: SparkSession,
+    source: str,
+    places_from: str | None = None,
+    clustered_from: str | None = None,
+) -> DataFrame:
+    """Count the points, activities and visitors of every listed place.
+
+    With ``clustered_from``, the target of ``cluster_by_location``, only the row groups of that copy
+    near the places are read. The points then count as they were when it was made.
+    """
     listed = Store(spark, places_from or source).read(PLACES)
-    return places.place_visits(*read_tables(spark, source, ACTIVITIES, TRACKPOINTS), listed)
+    activities, points = read_tables(spark, source, ACTIVITIES, TRACKPOINTS)
+    if clustered_from:
+        copy = clustered.read_clustered(spark, clustered_from)
+        points = clustered.around_boxes(copy, places.bounding_boxes(listed))
+    return places.place_visits(activities, points, listed)
 
 
-def geofence_visits(spark: SparkSession, source: str, zones_from: str | None = None) -> DataFrame:
-    """Find every passage of a track through the polygons of the table ``zones``."""
-    zones = Store(spark, zones_from or source).read(ZONES)
-    return geofences.zone_visits(*read_tables(spark, source, TRACKPOINTS), zones)
+def geofence_visits(
+    spark: SparkSession,
+    source: str,
+    zones_from: str | None = None,
+    clustered_from: str | None = None,
+) -> DataFrame:
+    """Find every passage of a track through the polygons of the table ``zones``.
+
+    With ``clustered_from``, the target of ``cluster_by_location``, that copy names the tracks that
+    enter a zone. Only their partitions of the store are read, and only their points are sorted.
+    Tracks that were loaded after the copy was made are then not found.
+    """
+    store, zones = Store(spark, source), Store(spark, zones_from or source).read(ZONES)
+    if not clustered_from:
+        return geofences.zone_visits(store.read(TRACKPOINTS), zones)
+    copy = clustered.read_clustered(spark, clustered_from).where(is_usable())
+    nearby = clustered.around_boxes(copy, geofences.bounding_boxes(zones))
+    visitors = lookup_table(geofences.locate(nearby, zones).select("activity_id").distinct())
+    points = store.read_parts(TRACKPOINTS, partitions.parts_for(store, TRACKPOINTS, visitors))
+    return geofences.zone_visits(points.join(visitors, "activity_id", "left_semi"), zones)
 
 
 def cluster_by_location(

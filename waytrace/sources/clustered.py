@@ -6,19 +6,25 @@ group covers one small patch, and its range of keys lets Parquet skip it for any
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waytrace.functions.hilbert import KEY, key_ranges, with_hilbert_key
+from waytrace.functions.hilbert import KEY, covering_squares, key_ranges, with_hilbert_key
+from waytrace.primitives.sequences import Sequences, before, overall
 from waytrace.schema import BIGINT, TRACKPOINTS
 from waytrace.sources.files import literal_glob
+from waytrace.sources.scratch import checkpoint
 
 CLUSTERED_POINTS = TRACKPOINTS.extended("clustered_points", **{KEY: BIGINT})
 
 ROW_GROUP_ROWS = 100_000
+# Every row that is read is tested against all ranges, so more of them do not always pay.
+MAX_RANGES = 64
+
+# Boxes grow by this many degrees, more than rounding can move an edge.
+_MARGIN = 1e-9
 
 
 def write_clustered(points: DataFrame, target: str, row_group_rows: int = ROW_GROUP_ROWS) -> None:
@@ -38,8 +44,44 @@ def read_clustered(spark: SparkSession, target: str) -> DataFrame:
 
 def around(clustered: DataFrame, latitude: float, longitude: float, half_width: float) -> DataFrame:
     """All points in a box and some beside it, from the row groups whose keys can lie there."""
-    reach = half_width + 1e-9
+    reach = half_width + _MARGIN
     ranges = key_ranges(longitude - reach, latitude - reach, longitude + reach, latitude + reach)
-    return clustered.where(
-        reduce(or_, [F.col(KEY).between(*ends) for ends in ranges], F.lit(False))
+    return clustered.where(_in_any(ranges))
+
+
+def around_boxes(clustered: DataFrame, boxes: DataFrame, max_ranges: int = MAX_RANGES) -> DataFrame:
+    """``around`` for a table of any number of boxes, given as ``west, south, east, north``."""
+    return clustered.where(_in_any(shared_key_ranges(boxes, max_ranges)))
+
+
+def shared_key_ranges(boxes: DataFrame, max_ranges: int = MAX_RANGES) -> list[tuple[int, int]]:
+    """At most ``max_ranges`` ranges of keys, in order, that hold every point of all the boxes.
+
+    Spark sorts the boxes' squares along the curve and finds the gaps between them. Only the widest
+    gaps are collected. The others are bridged, which takes in the fewest keys of no square.
+    """
+    if max_ranges < 1:
+        raise ValueError("boxes need at least one range of keys")
+    signs = {"west": -1, "south": -1, "east": 1, "north": 1}
+    grown = boxes.withColumns({edge: F.col(edge) + sign * _MARGIN for edge, sign in signs.items()})
+    squares = covering_squares(grown).groupBy("first_key").agg(F.max("last_key").alias("last_key"))
+    gap = F.col("first_key") - F.col("covered") - 1
+    openings = (
+        Sequences.of(checkpoint(squares.withColumn("curve", F.lit(0))), ["curve"], ["first_key"])
+        .scan(covered=before("max", "last_key"), end=overall("max", "last_key"))
+        .rows()
+        .where(gap.isNull() | (gap > 0))
+        .orderBy(gap.desc_nulls_first(), "first_key")
+        .limit(max_ranges)
+        .select("first_key", "covered", "end")
     )
+    chosen = sorted(openings.collect())
+    ends = [row.covered for row in chosen[1:]] + [row.end for row in chosen[-1:]]
+    return [(row.first_key, end) for row, end in zip(chosen, ends)]
+
+
+def _in_any(ranges: Sequence[tuple[int, int]]) -> Column:
+    """A balanced tree of tests, since Spark and Parquet both walk a filter by recursion."""
+    if len(ranges) < 2:
+        return F.col(KEY).between(*ranges[0]) if ranges else F.lit(False)
+    return _in_any(ranges[: len(ranges) // 2]) | _in_any(ranges[len(ranges) // 2 :])
