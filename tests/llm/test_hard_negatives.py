@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import CLASHING, table
-from tests.support import in_order, rows
+from tests.support import in_order, rows, settings
+from waytrace.llm import hard_negatives
 from waytrace.llm.cover_tree import MAX_SCORE, build_tree, search_tree
 from waytrace.llm.hard_negatives import Tiling, _tiles, mine_hard_negatives
 
@@ -96,6 +97,24 @@ def test_equals_brute_force_on_odd_rows(spark, tiling):
     assert rows(found) == in_order(brute_force(given))
 
 
+def test_finds_in_one_tree_spare_rows_of_the_next_but_lose_no_tie(spark, monkeypatch):
+    rng, searches, map_partitions = np.random.default_rng(7), [], hard_negatives.map_partitions
+
+    def record(frame, kernel, schema):
+        searches.append(map_partitions(frame, kernel, schema))
+        return searches[-1]
+
+    monkeypatch.setattr(hard_negatives, "map_partitions", record)
+    vectors = (rng.integers(-9, 10, size=(1500, 6)) / 256).tolist()
+    given = [(n, vector, int(rng.integers(3))) for n, vector in enumerate(vectors)]
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        is_anchor, tiling = F.col("vec_id") % 10 == 0, Tiling(tree_rows=50, block_rows=300)
+        found = rows(mine_hard_negatives(embeddings(spark, given), is_anchor, tiling=tiling))
+    assert found == in_order(brute_force(given))
+    # Searched apart, each of the ten trees of its label would give an anchor five positives.
+    assert searches[-2].count() < 150 * 10 * 5 / 2
+
+
 @pytest.mark.parametrize("given", [[], [(1, [1.0], 1), (2, [1.0], 2)], [(0, [], 1), (3, None, 1)]])
 def test_no_rows_no_anchors_or_no_positives(spark, given):
     assert mine_hard_negatives(embeddings(spark, given), F.col("vec_id") == 0).isEmpty()

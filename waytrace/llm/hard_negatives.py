@@ -2,8 +2,9 @@
 
 The candidates are cut into shards, each stored as one cover tree. Blocks of queries then search all
 trees twice, for each anchor's positives and for the negatives just below each positive's score. A
-tree gives up only its best few rows per query, so no table of all pairs ever exists. Vectors are
-whole numbers, which makes scores, and so the results, exact.
+tree gives up only its best few rows per query, so no table of all pairs ever exists. What a query
+has found in one tree narrows its window in the task's later ones. Vectors are whole numbers, which
+makes scores, and so the results, exact.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import io
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from waytrace.primitives.sizing import shuffle_partitions
 
 # Keys land on tasks at random, so an even load takes several for each task.
 _KEYS_PER_TASK = 8
+_TILE = ["lane", "block", "tree", "queries"]
 
 
 @dataclass(frozen=True)
@@ -159,9 +162,12 @@ def _best_rows(
     """``query, vec_id, score, rank`` of each query's ``k`` best rows from ``low`` to ``high``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for tree, block in zip(batch["tree"], batch["queries"]):
-                yield from _search_tile(tree.as_py(), block.values, same_label, k)
+        tiles = (tile for batch in batches for tile in zip(*[batch[name] for name in _TILE]))
+        for _, of_lane in groupby(tiles, lambda tile: tile[0].as_py()):
+            records = {}
+            for _, number, tree, block in of_lane:
+                best = records.setdefault(number.as_py(), np.full((len(block), k), -MAX_SCORE))
+                yield from _search_tile(tree.as_py(), block.values, same_label, best)
 
     schema = "query bigint, vec_id bigint, score bigint"
     found = map_partitions(_tiles(trees, queries, tiling), search, schema)
@@ -170,16 +176,16 @@ def _best_rows(
 
 
 def _tiles(trees: DataFrame, queries: DataFrame, tiling: Tiling) -> DataFrame:
-    """Every ``tree`` with every block of ``queries``."""
+    """Every ``tree`` with the sorted ``queries`` of every ``block``, and that block's ``lane``."""
     spark, row_bytes = trees.sparkSession, 4 * F.size("vector") + 96
     n_queries, n_bytes = queries.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
     n_blocks = max(math.ceil(n_queries / tiling.block_rows), 1)
     query = F.struct("query", "anchor_id", "label", "vector", "low", "high")
     block = F.pmod(F.xxhash64("query"), F.lit(n_blocks)).cast("int").alias("block")
-    blocks = queries.groupBy(block).agg(F.collect_list(query).alias("queries"))
+    blocks = queries.groupBy(block).agg(F.sort_array(F.collect_list(query)).alias("queries"))
     if n_bytes <= tiling.broadcast_bytes:
-        trees = trees.withColumn("block", _each_of(n_blocks))
-        return trees.join(F.broadcast(blocks), "block").select("tree", "queries")
+        trees = trees.withColumn("lane", F.lit(0)).withColumn("block", _each_of(n_blocks))
+        return trees.join(F.broadcast(blocks), "block").select(_TILE)
 
     n_tasks, keys = shuffle_partitions(spark), ["lane", "salt"]
     n_lanes = min(math.ceil(n_bytes / tiling.lane_bytes), n_blocks)
@@ -189,21 +195,28 @@ def _tiles(trees: DataFrame, queries: DataFrame, tiling: Tiling) -> DataFrame:
     blocks = blocks.withColumn("lane", F.col("block") % n_lanes)
     blocks = blocks.withColumn("salt", _each_of(n_salts)).hint("merge")
     # With a stated number of tasks, Spark does not merge the searches for their small input.
-    return trees.repartition(n_tasks, *keys).join(blocks, keys).select("tree", "queries")
+    return trees.repartition(n_tasks, *keys).join(blocks, keys).select(_TILE)
 
 
 def _each_of(n: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
 
-def _search_tile(packed: bytes, block: pa.Array, same_label: bool, k: int) -> Iterator[Columns]:
+def _search_tile(
+    packed: bytes, block: pa.Array, same_label: bool, best: np.ndarray
+) -> Iterator[Columns]:
+    """The rows of a tree that reach their query's ``best`` scores so far, which they then raise.
+
+    ``best`` has a rising row for each query. A row that only ties is given too, for its id may win.
+    """
     arrays = dict(np.load(io.BytesIO(packed)))
     labels = arrays.pop("labels")
     tree, present = CoverTree(**arrays), np.unique(labels)
     shares_label = np.isin(block.field("label").to_numpy(), present)
-    block = block.filter(shares_label if same_label else ~shares_label | (len(present) > 1))
-    if not len(block):
+    asked = np.flatnonzero(shares_label if same_label else ~shares_label | (len(present) > 1))
+    if not len(asked):
         return
+    block, k = block.take(asked), best.shape[1]
     numbers, own_ids, own_labels, low, high = (
         block.field(name).to_numpy() for name in ("query", "anchor_id", "label", "low", "high")
     )
@@ -214,8 +227,9 @@ def _search_tile(packed: bytes, block: pa.Array, same_label: bool, k: int) -> It
 
     width = tree.vectors.shape[1]
     vectors = _matrix(block.field("vector"), pa.int64(), width)[:, :width]
-    found = search_tree(tree, vectors, low, high, k, admits)
-    filled = found.scores > -MAX_SCORE
+    found = search_tree(tree, vectors, np.maximum(low, best[asked, 0]), high, k, admits)
+    best[asked] = np.sort(np.hstack([best[asked], found.scores]))[:, k:]
+    filled = (found.scores > -MAX_SCORE) & (found.scores >= best[asked, :1])
     yield {
         "query": np.repeat(numbers, filled.sum(axis=1)),
         "vec_id": found.ids[filled],
