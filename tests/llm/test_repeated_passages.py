@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, prose_words, words_of
 from tests.support import assert_same, rows, settings
@@ -94,6 +95,37 @@ def test_a_task_sends_a_common_passage_only_for_a_lower_id(spark, monkeypatch, i
     assert largest[0] <= (2 * n_sent,)
 
 
+def test_the_rows_of_one_id_spread_over_tasks_and_their_copies_collapse(spark, monkeypatch):
+    merged, merge_spans = [], repeated_passages.merge_spans
+
+    def record(runs, *options):
+        merged.append(runs.withColumn("task", F.spark_partition_id()).toPandas())
+        return merge_spans(runs, *options)
+
+    monkeypatch.setattr(repeated_passages, "merge_spans", record)
+    passage = prose("shared", 60)
+    given = [(0, passage), *[(1, f"{passage} {prose(n, 20)}") for n in range(40)]]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found = remove_repeated_passages(documents(spark, given + [(2, passage)] * 500))
+    assert rows(found.where("doc_id = 2"), "text") == [("",)] * 500
+    (runs,) = merged
+    assert runs[runs.doc_id == 1].task.nunique() > 4
+    assert (runs.doc_id == 2).sum() < 50 * (runs.doc_id == 0).sum()
+
+
+def test_texts_of_one_id_whose_short_hashes_collide_keep_their_own_cuts(spark):
+    passage = prose("shared", 60)
+    repeating, clean = (
+        spark.range(300_000)
+        .select(F.concat_ws(" ", F.lit(start), F.hex(F.xxhash64("id"))).alias("text"))
+        .withColumn("short_hash", F.hash("text"))
+        for start in (passage, prose("own", 60))
+    )
+    _, repeats, stays = repeating.join(clean.hint("merge"), "short_hash").first()
+    found = remove_repeated_passages(documents(spark, [(0, passage), (1, repeats), (1, stays)]))
+    assert rows(found.where("removed_chars = 0"), "doc_id", "text") == [(0, passage), (1, stays)]
+
+
 def plain_removal(given):
     """Each text less every run of chunks that a dictionary has seen before."""
     first_seen, n_words = {}, Chunking().run_words

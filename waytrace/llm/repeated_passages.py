@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from waytrace.llm import arrays
 from waytrace.llm.arrays import Lists
-from waytrace.llm.frames import attach, doc_id, stored, text_key, text_of
+from waytrace.llm.frames import attach, doc_id, stored, text_of
 from waytrace.llm.spans import merge_spans, replace_spans
 from waytrace.llm.tasks import MIB, Columns, by_bytes, map_partitions
 from waytrace.llm.texts import Spans, hash_bytes, is_blank, utf8, words
@@ -33,7 +33,8 @@ _GEARS = arrays.random_words(256).astype(np.uint32)[np.where(is_blank(_BYTES), o
 
 _DOCUMENT = ["doc_id", "text_key"]
 _RUN = """
-    digest bigint, check int, doc_id bigint, text_key int, start_byte int, n_bytes int, fate tinyint
+    digest bigint, check int, doc_id bigint, text_key bigint, start_byte int, n_bytes int,
+    fate tinyint
 """
 # A run is not known to recur, recurs later, echoes its own text, or repeats an earlier document.
 _ALONE, _ORIGINAL, _ECHO, _REPEAT = range(4)
@@ -83,7 +84,7 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     count against each other. Rows without an id come last, in the order of a hash of their texts.
     Other columns are ignored.
     """
-    runs = _shared_runs(docs, chunking).repartition("doc_id")
+    runs = _shared_runs(docs, chunking).repartition(*_DOCUMENT)
     shares = F.max(F.col("fate") != _ECHO).alias("shares")
     spans = merge_spans(
         runs.withColumn("goes", F.col("fate") >= _ECHO), [*_DOCUMENT, "goes"], shares
@@ -94,7 +95,7 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
         cuts = stored(cuts, "cuts")
     n_cuts = cuts.agg(F.sum(F.zeroifnull(F.array_size("removed")) + 1)).first()[0] or 0
     cuts = broadcast_if_small(cuts, n_cuts)
-    rows, found = attach(docs, cuts, doc_id=_seniority(), text_key=text_key())
+    rows, found = attach(docs, cuts, doc_id=_seniority(), text_key=_text_key())
     removed = F.col(found)["removed"]
     return rows.select(
         doc_id(),
@@ -110,13 +111,19 @@ def _seniority() -> Column:
     return F.coalesce(doc_id(), stand_in).alias("doc_id")
 
 
+def _text_key() -> Column:
+    """Wide enough to tell apart millions of texts under one id, which then spread over tasks."""
+    return F.xxhash64(text_of()).alias("text_key")
+
+
 def _shared_runs(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """The byte ranges that occur more than once, with the ``fate`` of each."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return _settled(_digest_runs(batch, chunking) for batch in by_bytes(batches, 4 * MIB))
+        distinct = by_bytes(map(_without_copies, batches), 4 * MIB)
+        return _settled(_digest_runs(batch, chunking) for batch in distinct)
 
-    runs = map_partitions(docs.select(_seniority(), text_key(), text_of()), digest, _RUN)
+    runs = map_partitions(docs.select(_seniority(), _text_key(), text_of()), digest, _RUN)
     equal = Window.partitionBy("digest", "check")
     first, last = F.min("doc_id").over(equal), F.max("doc_id").over(equal)
     fate = F.when(F.col("doc_id") > first, _REPEAT).when(F.col("doc_id") < last, _ORIGINAL)
@@ -128,6 +135,12 @@ def _shared_runs(docs: DataFrame, chunking: Chunking) -> DataFrame:
     ).where(F.col("fate") != _ALONE)
 
 
+def _without_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows that are equal in id and text share their cuts, so one of them speaks for all."""
+    is_copy = batch.select(_DOCUMENT).to_pandas().duplicated().to_numpy()
+    return batch.filter(~is_copy) if is_copy.any() else batch
+
+
 def _digest_runs(batch: pa.RecordBatch, chunking: Chunking) -> Columns:
     """A 96-bit digest for each run of chunks, its place, and whether it is an echo."""
     texts = utf8(batch["text"])
