@@ -113,19 +113,6 @@ def test_the_rows_of_one_id_spread_over_tasks_and_their_copies_collapse(spark, m
     assert (runs.doc_id == 2).sum() < 50 * (runs.doc_id == 0).sum()
 
 
-def test_texts_of_one_id_whose_short_hashes_collide_keep_their_own_cuts(spark):
-    passage = prose("shared", 60)
-    repeating, clean = (
-        spark.range(300_000)
-        .select(F.concat_ws(" ", F.lit(start), F.hex(F.xxhash64("id"))).alias("text"))
-        .withColumn("short_hash", F.hash("text"))
-        for start in (passage, prose("own", 60))
-    )
-    _, repeats, stays = repeating.join(clean.hint("merge"), "short_hash").first()
-    found = remove_repeated_passages(documents(spark, [(0, passage), (1, repeats), (1, stays)]))
-    assert rows(found.where("removed_chars = 0"), "doc_id", "text") == [(0, passage), (1, stays)]
-
-
 def plain_removal(given):
     """Each text less every run of chunks that a dictionary has seen before."""
     first_seen, n_words = {}, Chunking().run_words

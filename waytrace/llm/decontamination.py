@@ -31,7 +31,7 @@ from waytrace.sources.scratch import checkpoint
 
 _DOCUMENT = ["doc_id", "text_key"]
 _WINDOW = """
-    doc_id bigint, text_key int, n_tokens bigint, key bigint, position bigint,
+    doc_id bigint, text_key bigint, n_tokens bigint, key bigint, position bigint,
     n_covered bigint, is_merged boolean, place bigint, is_loose boolean, start bigint, end bigint,
     slot_types array<tinyint>, slot_values array<bigint>
 """

@@ -22,8 +22,8 @@ def text_of(column: str = "text") -> Column:
 
 
 def text_key() -> Column:
-    """Tells apart the different texts that may stand under one id."""
-    return F.hash(text_of()).alias("text_key")
+    """Tells apart the different texts that may stand under one id, even millions of them."""
+    return F.xxhash64(text_of()).alias("text_key")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
