@@ -24,7 +24,7 @@ def base_spans(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     return sorted(
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, least) in enumerate(searches)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -51,6 +51,12 @@ def test_base_spans_equal_a_plain_search(spark, tmp_path, intermediate_plans):
     assert not re.search("Python|Pandas|Arrow", "".join([plan_of(scanned), *intermediate_plans]))
 
 
+def test_an_assignment_is_reported_with_its_name_and_redacted_without(spark):
+    docs = documents(spark, [(1, f"😀 Token = '{HEX_KEY}' password=short")])
+    assert rows(find_secrets(docs), "kind", "start", "end") == [("assign", 2, 37), ("hex", 11, 37)]
+    assert rows(redact_secrets(docs), "text") == [("😀 Token = '[SECRET]' password=short",)]
+
+
 def test_what_many_owners_have_is_an_example(spark):
     given = [
         *[(n, f"{ACCESS_KEY} or {MANUAL_KEY}", f"owner {n}") for n in range(6)],
