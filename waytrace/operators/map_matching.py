@@ -4,6 +4,10 @@ The nearest street is often the wrong one: jitter throws a fix onto the service
 avenue. But the way along streets from one fix to the next would then be far longer than the
 straight line. So each point's *candidates* are weighed together with those of its neighbours, and
 the choice of least cost is found exactly, for chains of any length.
+
+A point stays one row throughout, and travels with its links alone, which repeat from point to point
+and so compress well. Its costs exist only in the task that solves its chain. Streets far from all
+points are never shuffled, and ways are looked up once for all steps between the same junctions.
 """
 
 from __future__ import annotations
@@ -14,19 +18,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waytrace.functions.conventions import is_usable
-from waytrace.functions.geo import CELL, KM_PER_DEGREE, coordinates, grid_cell, km_from, position
+from waytrace.functions.geo import (
+    CELL,
+    KM_PER_DEGREE,
+    coordinates,
+    grid_cell,
+    km_from,
+    km_from_position,
+    position,
+)
 from waytrace.operators.routing import degrees_east, shortest_ways, street_links
-from waytrace.operators.tracks import BY_TIME, POSITION, tracks
-from waytrace.primitives.groups import join_lookup
+from waytrace.operators.tracks import BY_TIME, POSITION
+from waytrace.primitives.groups import join_stored, possibly_among, union_all
 from waytrace.primitives.sequences import Sequences, running_count, up_to
 from waytrace.primitives.trellis import cheapest_states
+from waytrace.sources.outputs import save_result
 from waytrace.sources.scratch import checkpoint
 
 _PLACE = ["activity_id", "chain", "position"]
+# The junctions by which a step may leave the earlier candidates, and reach the later ones.
+_JUNCTIONS = ["outs", "backs"]
+_ENDS = ["source", "target"]
+_BOX = ["south", "north", "west", "east"]
 
 # The cost of a step for which there is no way: more than any choice that has one can add up to.
 _NO_WAY = 1e6
 _MAX_CELL_DEGREES = 0.02
+# With its links or costs, a point counts as this many rows when tasks are sized.
+_ROWS_PER_POINT = 2
 
 
 @dataclass(frozen=True)
@@ -55,29 +74,25 @@ def match_to_streets(
     from the previous match, and the straight distance. ``street_km`` is 0 at the start of a chain,
     and null where the network forces a jump between streets that are not connected.
     """
-    wanted = is_usable() & (F.abs("latitude") <= rules.max_latitude)
-    links = checkpoint(street_links(segments))
-    steps = checkpoint(_chained(_with_candidates(points, wanted, links, rules)))
-    priced = checkpoint(steps.drop("earlier").join(_prices(steps, links, rules), _PLACE))
-    chains = Sequences.of(priced, _PLACE[:2], _PLACE[2:])
-
-    state = F.col("state").cast("int")
-    came_from = F.zeroifnull("previous.state").cast("int")
-    n_earlier = (F.size("ways") / F.col("n_states")).cast("int")
-    match = F.col("candidates")[state]
-    matches = (
-        chains.joined(checkpoint(cheapest_states(chains)), _PLACE)
-        .with_previous("state")
-        .rows()
-        .select(
-            "id",
-            *[match["spot"][name].alias(f"matched_{name}") for name in POSITION],
-            F.col("ways")[state * n_earlier + came_from].alias("street_km"),
-            match["segment_id"].alias("segment_id"),
-        )
+    fixes = points.where(is_usable() & (F.abs("latitude") <= rules.max_latitude))
+    fixes, links = fixes.select("activity_id", *BY_TIME, *POSITION), street_links(segments)
+    sizes, n_rows = fixes.groupBy("activity_id").count(), _ROWS_PER_POINT * points.count()
+    located = Sequences.of(_with_links(fixes, links, rules), ["activity_id"], BY_TIME, sizes)
+    steps = save_result(_chained(located.in_bounded_tasks(n_rows), rules), None, "steps")
+
+    on_street = steps.where(F.isnotnull("chain"))
+    sizes = on_street.groupBy(_PLACE[:2]).count()
+    chains = Sequences.of(_with_ways(on_street, links, rules), _PLACE[:2], _PLACE[2:], sizes)
+    matched = [f"matched_{name}" for name in POSITION]
+    priced = _priced(chains.in_bounded_tasks(n_rows))
+    matches = cheapest_states(priced, ["id"], [*matched, "segment_id"], ["street_km"], n_rows)
+    matches = matches.select(
+        *["id", "activity_id", *matched],
+        F.when(~F.isnan("street_km"), F.col("street_km")).alias("street_km"),
+        F.col("segment_id").cast(segments.schema["segment_id"].dataType),
     )
-    everyone = points.where(wanted).select("id", "activity_id")
-    return everyone.join(matches, "id", "left").withColumnRenamed("id", "point_id")
+    off_street = steps.where(F.isnull("chain")).select("id", "activity_id")
+    return union_all([matches, off_street]).withColumnRenamed("id", "point_id")
 
 
 def street_distances(matched: DataFrame) -> DataFrame:
@@ -89,122 +104,185 @@ def street_distances(matched: DataFrame) -> DataFrame:
     )
 
 
-def _with_candidates(
-    points: DataFrame, wanted: Column, links: DataFrame, rules: MatchRules
-) -> DataFrame:
-    """The points near a street, with their ``candidates`` and the step from the point before."""
-    (y, x), (y0, x0), (y1, x1) = map(coordinates, (None, "start", "end"))
-    moves = [F.abs(now - then) for now, then in zip((y, x), coordinates("previous"))]
-    step_km = F.when(F.greatest(*moves) < rules.max_step_degrees, km_from("previous"))
+def _with_links(fixes: DataFrame, links: DataFrame, rules: MatchRules) -> DataFrame:
+    """Every fix with the ``links`` near it, nearest first. Without any, it loses its position."""
     side = links.agg(F.avg(_extent())).first()[0] or 0
     side = max(min(2 * side, _MAX_CELL_DEGREES), 4 * rules.radius_km / KM_PER_DEGREE)
-    fixes = (
-        tracks(points, BY_TIME, POSITION, wanted)
-        .scan(position=running_count())
-        .with_previous(*POSITION)
-        .with_columns(step_km=step_km)
-        .rows()
-        .select("id", "activity_id", "position", *POSITION, "step_km", *grid_cell(side))
+    fixes = fixes.select("*", *grid_cell(side))
+    cells = possibly_among(_by_cell(links, side, rules), fixes, CELL)
+    cells = cells.groupBy(CELL).agg(F.collect_set("link").alias("links"))
+    y, x = coordinates()
+
+    def is_in_box(link: Column) -> Column:
+        return y.between(link["south"], link["north"]) & x.between(link["west"], link["east"])
+
+    def with_spot(link: Column) -> Column:
+        spot = _at(link, _share(link))
+        return F.struct(spot.alias("spot"), link.dropFields(*_BOX).alias("link"))
+
+    def candidate(found: Column) -> Column:
+        spot, link = found["spot"], found["link"]
+        off_km = km_from_position(spot).alias("off_km")
+        return F.struct(off_km, link["segment_id"], spot, link.alias("link"))
+
+    tried = F.transform(F.transform(F.filter("links", is_in_box), with_spot), candidate)
+    near = F.sort_array(F.filter(tried, lambda found: found["off_km"] <= rules.radius_km))
+    is_located = F.array_size("links") > 0
+    return (
+        join_stored(fixes, cells, CELL, ["id"], "left", weight=F.size("links"))
+        .select("activity_id", *BY_TIME, *POSITION, near["link"].alias("links"))
+        .withColumns({name: F.when(is_located, F.col(name)) for name in (*POSITION, "links")})
     )
 
+
+def _by_cell(links: DataFrame, side: float, rules: MatchRules) -> DataFrame:
+    """Each ``link``, with the box in which a point could be near it, for every cell along it."""
+
+    def box(ends: list[Column], radius_km: float) -> dict[str, Column]:
+        ys, xs = ([end[name] for end in ends] for name in POSITION)
+        poleward = F.least(F.greatest(*map(F.abs, ys)), F.lit(rules.max_latitude))
+        north, east = radius_km / KM_PER_DEGREE, degrees_east(radius_km, poleward)
+        return {
+            "south": F.least(*ys) - north,
+            "north": F.greatest(*ys) + north,
+            "west": F.least(*xs) - east,
+            "east": F.greatest(*xs) + east,
+        }
+
+    def cells(low: Column, high: Column) -> Column:
+        return F.explode(F.sequence(F.floor(low / side), F.floor(high / side)))
+
+    whole = box([F.col("start"), F.col("end")], 1.001 * rules.radius_km)
+    link = F.struct(*links.columns, *[bound.alias(name) for name, bound in whole.items()])
+    n_pieces = F.greatest(F.ceil(_extent() / side), F.lit(1))
+    shares = [(F.col("piece") - n) / F.col("n_pieces") for n in (0, 1)]
+    piece = box([_at(F.col("link"), share) for share in shares], rules.radius_km)
+    return (
+        links.select(link.alias("link"), n_pieces.alias("n_pieces"))
+        .withColumn("piece", F.explode(F.sequence(F.lit(1), "n_pieces")))
+        .withColumn("cell_y", cells(piece["south"], piece["north"]))
+        .withColumn("cell_x", cells(piece["west"], piece["east"]))
+        .select(*CELL, "link")
+    )
+
+
+def _extent() -> Column:
+    return F.greatest(*[F.abs(b - a) for a, b in zip(coordinates("start"), coordinates("end"))])
+
+
+def _share(link: Column, point: str | None = None) -> Column:
+    """How much of the way from a link's start to its end it comes nearest to a point."""
+    y, x = coordinates(point)
+    y0, x0, y1, x1 = (link[end][name] for end in ("start", "end") for name in POSITION)
     # Within the radius the sphere is flat enough for a projection in the plane.
     squeeze = F.pow(F.cos(F.radians(y)), 2)
     along = F.try_divide(
         (x - x0) * (x1 - x0) * squeeze + (y - y0) * (y1 - y0),
         F.pow(x1 - x0, 2) * squeeze + F.pow(y1 - y0, 2),
     )
-    share = F.col("share")
-    exits = F.array(
-        F.struct(F.col("source").alias("junction"), (share * F.col("km")).alias("km")),
-        F.struct(F.col("target").alias("junction"), ((1 - share) * F.col("km")).alias("km")),
-    )
-    candidate = F.struct(
-        km_from("spot").alias("off_km"), "segment_id", "spot", exits.alias("exits")
-    )
-    return (
-        join_lookup(fixes, _by_cell(links, side, rules), CELL, ["id"])
-        .withColumn("share", F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0)))
-        .withColumn("spot", _at(share))
-        .where(km_from("spot") <= rules.radius_km)
-        .groupBy("activity_id", "position", "id", "step_km")
-        .agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
-    )
+    return F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
 
 
-def _by_cell(links: DataFrame, side: float, rules: MatchRules) -> DataFrame:
-    """Each link once for every cell in which a point could be near it."""
-    n_pieces = F.greatest(F.ceil(_extent() / side), F.lit(1))
-    ends = [_at((F.col("piece") - n) / n_pieces) for n in (0, 1)]
+def _at(link: Column, share: Column) -> Column:
+    """The position that lies so much of the way from a link's start to its end."""
+    start, end = link["start"], link["end"]
+    return position(*[start[name] + share * (end[name] - start[name]) for name in POSITION])
 
-    def cells(name: str, margin: Column | float) -> Column:
-        low, high = (pick(*[end[name] for end in ends]) for pick in (F.least, F.greatest))
-        return F.explode(
-            F.sequence(F.floor((low - margin) / side), F.floor((high + margin) / side))
-        )
 
-    poleward = F.greatest(*[F.abs(end["latitude"]) for end in ends])
-    poleward, radius_km = F.least(poleward, F.lit(rules.max_latitude)), rules.radius_km
+def _chained(located: Sequences, rules: MatchRules) -> DataFrame:
+    """Name the ``chain`` of each point with links. ``previous`` is null on a chain's first."""
+    moves = [F.abs(now - then) for now, then in zip(coordinates(), coordinates("previous"))]
+    follows = F.greatest(*moves) < rules.max_step_degrees
     return (
-        links.withColumn("piece", F.explode(F.sequence(F.lit(1), n_pieces)))
-        .withColumn("cell_y", cells("latitude", radius_km / KM_PER_DEGREE))
-        .withColumn("cell_x", cells("longitude", degrees_east(radius_km, poleward)))
-        .drop("piece")
-        .distinct()
+        located.scan(position=running_count())
+        .with_previous(*POSITION, "links")
+        .with_columns(previous=F.when(follows, F.col("previous")))
+        .scan(chain=up_to("max", F.when(F.isnull("previous"), F.col("position"))))
+        .with_columns(chain=F.when(F.isnotnull("links"), F.col("chain")))
+        .rows()
+        .drop("date_time")
     )
 
 
-def _extent() -> Column:
-    return F.greatest(*[F.abs(b - a) for a, b in zip(coordinates("start"), coordinates("end"))])
+def _priced(chains: Sequences) -> Sequences:
+    """List each point's candidates, and ``street_km`` and ``costs`` to each from each before."""
 
+    def candidates(point: str | None, junctions: str) -> Column:
+        def candidate(link: Column, share: Column) -> Column:
+            places = [F.array_position(junctions, link[end]) - 1 for end in _ENDS]
+            return F.struct(
+                _at(link, share).alias("spot"),
+                (share * link["km"]).alias("source_km"),
+                ((1 - share) * link["km"]).alias("target_km"),
+                *[link[end].alias(end) for end in _ENDS],
+                *[place.alias(f"{end}_place") for end, place in zip(_ENDS, places)],
+            )
 
-def _at(share: Column) -> Column:
-    """The position that lies so much of the way from a link's start to its end."""
-    return position(
-        *[a + share * (b - a) for a, b in zip(coordinates("start"), coordinates("end"))]
-    )
+        links = F.col(f"{point}.links" if point else "links")
+        return F.zip_with(links, F.transform(links, lambda link: _share(link, point)), candidate)
+
+    def way(old: Column, new: Column) -> Column:
+        def through(out: str, back: str) -> Column:
+            place = old[f"{out}_place"] * F.size("backs") + new[f"{back}_place"]
+            return old[f"{out}_km"] + new[f"{back}_km"] + F.col("between_km")[place]
 
+        stays_on = (old["source"] == new["source"]) & (old["target"] == new["target"])
+        straight_on = F.when(stays_on, F.abs(old["source_km"] - new["source_km"]))
+        return F.least(straight_on, *[through(out, back) for out in _ENDS for back in _ENDS])
 
-def _chained(located: DataFrame) -> DataFrame:
-    """Name each point's ``chain``, and add the ``earlier`` candidates unless it starts one."""
-    follows = F.isnotnull("step_km") & (F.col("previous.position") == F.col("position") - 1)
+    def cost(km: Column, index: Column) -> Column:
+        off_km = F.col("off_km")[(index / F.size("earlier")).cast("int")]
+        return off_km + F.coalesce(F.abs(km - F.col("step_km")), F.lit(_NO_WAY))
+
+    ways = F.transform("candidates", lambda new: F.transform("earlier", lambda old: way(old, new)))
+    follows, no_ways = F.isnotnull("step_km"), F.array_repeat(F.lit(0.0), F.col("n_states"))
     return (
-        Sequences.of(checkpoint(located), ["activity_id"], ["position"])
-        .with_previous("position", "candidates")
-        .with_columns(earlier=F.when(follows, F.col("previous.candidates.exits")))
-        .scan(chain=up_to("max", F.when(F.isnull("earlier"), F.col("position"))))
-        .with_columns(n_states=F.size("candidates"))
-        .rows()
-        .drop("previous")
+        chains.with_columns(
+            n_states=F.size("links"),
+            step_km=km_from("previous"),
+            candidates=candidates(None, "backs"),
+            earlier=candidates("previous", "outs"),
+        )
+        .with_columns(
+            off_km=F.transform("candidates.spot", km_from_position),
+            street_km=F.when(follows, F.flatten(ways)).otherwise(no_ways),
+            **{f"matched_{name}": F.col(f"candidates.spot.{name}") for name in POSITION},
+            # As text, ids pass through NumPy unchanged even if some are null.
+            segment_id=F.col("links.segment_id").cast("array<string>"),
+        )
+        .with_columns(
+            costs=F.when(follows, F.transform("street_km", cost)).otherwise(F.col("off_km"))
+        )
     )
 
 
-def _prices(steps: DataFrame, links: DataFrame, rules: MatchRules) -> DataFrame:
-    """For each point, the ``ways`` and ``costs`` to each candidate from each earlier one."""
-    routes = (
-        steps.select("*", F.posexplode("candidates").alias("state", "candidate"))
-        .select("*", F.posexplode_outer("earlier").alias("came_from", "exits"))
-        .withColumn("out", F.explode_outer("exits"))
-        .withColumn("back", F.explode("candidate.exits"))
-    )
-    junctions = F.col("out.junction"), F.col("back.junction")
-    straight_on = F.abs(F.col("exits.km")[0] - F.col("candidate.exits.km")[0])
-    stays_on = F.col("exits.junction") == F.col("candidate.exits.junction")
-    routes = routes.select(
-        *[*_PLACE, "state", "came_from", "candidate.off_km"],
-        F.when(F.isnull("exits"), 0.0).otherwise(F.col("step_km")).alias("step_km"),
-        F.when(F.isnull("exits"), 0.0).when(stays_on, straight_on).alias("direct_km"),
-        (F.col("out.km") + F.col("back.km")).alias("ends_km"),
-        F.least(*junctions).alias("source"),
-        F.greatest(*junctions).alias("target"),
+def _with_ways(steps: DataFrame, links: DataFrame, rules: MatchRules) -> DataFrame:
+    """Add the columns of ``_ways_between`` to each point that has a previous one."""
+
+    def junctions(near: str) -> Column:
+        ends = F.array_union(*[f"{near}.{end}" for end in _ENDS])
+        return F.coalesce(F.sort_array(ends), F.array())
+
+    steps = steps.withColumns({"outs": junctions("previous.links"), "backs": junctions("links")})
+    ways = _ways_between(steps.where(F.isnotnull("previous.latitude")), links, rules)
+    return join_stored(steps, ways, _JUNCTIONS, _PLACE, "left", weight=F.size("between_km"))
+
+
+def _ways_between(steps: DataFrame, links: DataFrame, rules: MatchRules) -> DataFrame:
+    """The distinct ``outs, backs``, with the ways from each to each as ``between_km``."""
+    moves = steps.select(_JUNCTIONS).distinct().withColumn("move", F.monotonically_increasing_id())
+    moves = checkpoint(moves)
+    pairs = (
+        moves.select("move", "backs", F.posexplode("outs").alias("row", "out"))
+        .select("move", "row", "out", F.posexplode("backs").alias("column", "back"))
+        .withColumns({"source": F.least("out", "back"), "target": F.greatest("out", "back")})
     )
-    ways = shortest_ways(links, routes, rules.max_way_km)
-    detour = F.coalesce(F.abs(F.col("km") - F.col("step_km")), F.lit(_NO_WAY))
-    option = F.struct("state", "came_from", "km", (F.col("off_km") + detour).alias("cost"))
-    options = F.sort_array(F.collect_list(option))
+    ways = shortest_ways(links, pairs, rules.max_way_km)
+    table = F.sort_array(F.collect_list(F.struct("row", "column", "way_km")))["way_km"]
     return (
-        join_lookup(routes, ways, ["source", "target"], _PLACE, "left")
-        .groupBy(*_PLACE, "state", "came_from", "off_km", "step_km")
-        .agg(F.min(F.least("direct_km", F.col("ends_km") + F.col("way_km"))).alias("km"))
-        .groupBy(_PLACE)
-        .agg(options["km"].alias("ways"), options["cost"].alias("costs"))
+        join_stored(pairs, ways, ["source", "target"], ["move"], "left")
+        .groupBy("move")
+        .agg(table.alias("between_km"))
+        .join(moves, "move")
+        .drop("move")
     )

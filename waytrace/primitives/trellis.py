@@ -11,6 +11,9 @@ length.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,10 +34,20 @@ from waytrace.primitives.sizing import lookup_table
 _UNTIED = {"entry": 0, "exit": -1}
 
 
-def cheapest_states(sequences: Sequences) -> DataFrame:
-    """The keys and the order of every row, with its ``state`` on the cheapest path, from 0."""
+def cheapest_states(
+    sequences: Sequences,
+    kept: Sequence[str] = (),
+    by_state: Sequence[str] = (),
+    by_cost: Sequence[str] = (),
+    n_rows: int | None = None,
+) -> DataFrame:
+    """The keys, order and ``kept`` columns of every row, with its ``state`` on the cheapest path.
+
+    States count from 0. The arrays ``by_state`` have a value for each state, and ``by_cost`` one
+    for each cost; each is replaced by its value on the path. ``n_rows`` sizes the tasks.
+    """
     keys, piece, order = sequences.keys, sequences.piece, sequences.order
-    rows = sequences.frame.select(*piece, *order, "n_states", "costs")
+    rows = sequences.frame.select(*piece, *order, "n_states", "costs", *kept, *by_state, *by_cost)
     untied = {name: F.lit(state) for name, state in _UNTIED.items()}
     if sequences.is_cut:
         reduced = schema_with(rows, piece, "n_states bigint, costs array<double>")
@@ -46,7 +59,11 @@ def cheapest_states(sequences: Sequences) -> DataFrame:
         rows = rows.join(lookup_table(ties), piece, "left").fillna(_UNTIED)
     else:
         rows = rows.withColumns(untied)
-    return map_groups(rows, piece, order, _solve, schema_with(rows, keys + order, "state bigint"))
+    schema = schema_with(rows, [*keys, *order, *kept], "state bigint")
+    for name in (*by_state, *by_cost):
+        schema.add(name, rows.schema[name].dataType.elementType)
+    solve = partial(_solve, by_state=by_state, by_cost=by_cost)
+    return map_groups(rows, piece, order, solve, schema, n_rows)
 
 
 class _Trellis:
@@ -94,7 +111,9 @@ def _reduce(rows: Arrays, starts: np.ndarray) -> Arrays:
     return {**take(rows, group_ends(starts)), "costs": costs}
 
 
-def _solve(rows: Arrays, starts: np.ndarray) -> Arrays:
+def _solve(
+    rows: Arrays, starts: np.ndarray, by_state: Sequence[str] = (), by_cost: Sequence[str] = ()
+) -> Arrays:
     trellis = _Trellis(rows, starts)
     best, before_arcs = trellis.totals(rows["entry"][:, None])
     cheapest_arcs = np.lexsort((before_arcs + trellis.costs, trellis.heads))[trellis.first_arcs]
@@ -103,4 +122,6 @@ def _solve(rows: Arrays, starts: np.ndarray) -> Arrays:
     at = np.flatnonzero(group_ends(starts))
     while (at := at[~starts[at]] - 1).size:
         nodes[at] = trellis.tails[cheapest_arcs[nodes[at + 1]]]
-    return {**rows, "state": nodes - trellis.first_nodes}
+    picks = dict.fromkeys(by_state, nodes) | dict.fromkeys(by_cost, cheapest_arcs[nodes])
+    picked = {name: np.concatenate(rows[name])[chosen] for name, chosen in picks.items()}
+    return {**rows, **picked, "state": nodes - trellis.first_nodes}
