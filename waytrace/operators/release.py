@@ -3,22 +3,36 @@
 from __future__ import annotations
 
 import hashlib
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waytrace.functions.geo import CELL, EARTH_RADIUS_KM, FINE_CELL_DEGREES, grid_cell, km_from
+from waytrace.functions.geo import (
+    CELL,
+    EARTH_RADIUS_KM,
+    FINE_CELL_DEGREES,
+    grid_cell,
+    km_from_position,
+)
 from waytrace.functions.times import MINUTE, from_epoch, to_epoch
 from waytrace.operators.tracks import BY_ID, POSITION, owned_points, track_ends, with_owner
-from waytrace.primitives.groups import spread_crowded
-from waytrace.primitives.sizing import lookup_table
-from waytrace.sources.scratch import checkpoint, checkpoint_all
+from waytrace.primitives.groups import join_stored, union_all
+from waytrace.primitives.sizing import broadcast_if_small, lookup_table
+from waytrace.sources.scratch import checkpoint
 
 RELEASE = ["pseudonym", *CELL, "date_time"]
 
 _AXES = ["x", "y", "z"]
+_WHEREABOUTS = ["user_id", *POSITION]
 _SHA_BLOCK_BYTES = 64
 
+# In radii: the side of the cubes in which points look for clusters of spots, and the sides of the
+# ever smaller cubes that form the clusters.
+_SEARCH_SIDE = 4
+_CLUSTER_SIDES = (1 / 2, 1 / 16, 1 / 128, 1 / 1024)
+_ROUNDING_KM = 1e-9
+
 
 def mask_points(
     activities: DataFrame,
@@ -34,17 +48,9 @@ def mask_points(
     have points in the cell apart from such.
     """
     ends = with_owner(track_ends(points, BY_ID, min_points=1), activities)
-    owned, spots = checkpoint_all(
-        owned_points(points, activities).drop("activity_id", "altitude"),
-        ends.select("user_id", F.inline(F.array("first", "last"))).select("user_id", *POSITION),
-    )
-    is_private = F.isnotnull("private_id")
-    private = _near_own_spots(owned, spots.distinct(), radius_km).toDF("private_id")
-    marked = checkpoint(
-        owned.join(private, F.col("id") == F.col("private_id"), "left").select(
-            "id", "user_id", *grid_cell(FINE_CELL_DEGREES), "date_time", is_private.alias("private")
-        )
-    )
+    spots = ends.select("user_id", F.inline(F.array("first", "last"))).select(_WHEREABOUTS)
+    owned = owned_points(points, activities).select("id", "date_time", *_WHEREABOUTS)
+    marked = _marked(owned, checkpoint(spots.distinct()), radius_km)
     visitors = marked.where("NOT private").groupBy(CELL).agg(F.count_distinct("user_id").alias("n"))
     busy = lookup_table(visitors.where(F.col("n") >= min_users))
     return marked.join(busy, CELL, "left").select(
@@ -68,26 +74,103 @@ def pseudonym(name: Column, secret: str) -> Column:
     return keyed_hash(0x5C, F.unhex(keyed_hash(0x36, name.cast("binary"))))
 
 
-def _near_own_spots(points: DataFrame, spots: DataFrame, radius_km: float) -> DataFrame:
-    """The ids of the points near a spot of their user.
+def _marked(points: DataFrame, spots: DataFrame, radius_km: float) -> DataFrame:
+    """The points with their cell, and whether they are ``private``: near a spot of their user.
+
+    A point meets a bounded number of clusters, however many trips end there. It is private if the
+    one spot that stands for a cluster is near, and public if no cluster reaches it. Only the points
+    on the rim between are looked at more closely.
+    """
+    nearby = checkpoint(_clusters_nearby(spots, radius_km))
+    n_clusters = nearby.agg(F.sum(F.size("clusters"))).first()[0] or 0
+    in_doubt = ~F.col("private") & (F.array_size("clusters") > 0)
+    doubt = F.when(in_doubt, F.struct(*POSITION, F.col("clusters.cube").alias("cubes")))
+    judged = checkpoint(
+        points.withColumn("cube", _cube(_SEARCH_SIDE * radius_km))
+        .join(broadcast_if_small(nearby, n_clusters), ["user_id", "cube"], "left")
+        .withColumns(_in_space())
+        .withColumn("clusters", F.filter("clusters", _reaches))
+        .withColumn("private", F.exists("clusters", lambda cluster: _is_near(cluster, radius_km)))
+        .fillna(False, "private")
+        .withColumn("doubt", doubt)
+        .select("id", "user_id", *grid_cell(FINE_CELL_DEGREES), "date_time", "private", "doubt")
+    )
+    rim = judged.where(F.isnotnull("doubt")).select("*", "doubt.*").drop("private")
+    rim = rim.join(_near_own_spots(rim, spots, radius_km), _WHEREABOUTS, "left")
+    settled = judged.where(F.isnull("doubt")).drop("doubt")
+    return settled.union(checkpoint(rim.fillna(False, "private").select(settled.columns)))
+
+
+def _clusters_nearby(spots: DataFrame, radius_km: float) -> DataFrame:
+    """Per user and ``cube``, the coarsest ``clusters`` that reach into it.
+
+    Space is cut into cubes, which know no date line and no poles.
+    """
+    side, reach = _SEARCH_SIDE * radius_km, F.col("cluster.reach")
+    filed = _clusters(spots, ["user_id"], _cube(_CLUSTER_SIDES[0] * radius_km), radius_km)
+    for name in _AXES:
+        ends = (F.floor((F.col("cluster")[name] + sign * reach) / side) for sign in (-1, 1))
+        filed = filed.withColumn(name, F.explode(F.sequence(*ends)))
+    cubes = filed.groupBy("user_id", F.struct(*_AXES).alias("cube"))
+    return cubes.agg(F.collect_list("cluster").alias("clusters"))
+
+
+def _near_own_spots(rim: DataFrame, spots: DataFrame, radius_km: float) -> DataFrame:
+    """The distinct whereabouts in ``rim`` that are near a spot in one of their ``cubes``.
 
-    Space is cut into cubes, which know no date line and no poles. A point lies in one cube, and a
-    spot is filed under all that it reaches into.
+    Each pass splits the clusters that are still in doubt, which narrows the rim. The last one
+    splits them into single spots.
     """
-    side, reach = 4 * radius_km, 1.001 * radius_km
-    located = points.withColumns({name: F.floor(km / side) for name, km in _in_space().items()})
-    for name, km in _in_space().items():
-        cubes = F.sequence(F.floor((km - reach) / side), F.floor((km + reach) / side))
-        spots = spots.withColumn(name, F.explode(cubes))
-    keys = ["user_id", *_AXES]
-    spots = spots.select(*keys, F.struct(*POSITION).alias("spot"))
-    n_spots = spots.groupBy(keys).agg(F.count("*").alias("n_spots"))
-    loads = located.groupBy(keys).count().join(n_spots, keys)
-    loads = loads.select(*keys, (F.col("count") * F.col("n_spots")).alias("n_pairs"))
-    located, spots, keys = spread_crowded(located, spots, loads, ["id"])
-    near = [F.col(f"own.{key}") == F.col(f"spots.{key}") for key in keys]
-    near.append(km_from("spot") <= radius_km)
-    return located.alias("own").join(spots.alias("spots"), near, "left_semi").select("id")
+    cubes = [*[_cube(side * radius_km) for side in _CLUSTER_SIDES], F.struct(*POSITION)]
+    cluster, found = F.col("cluster"), []
+    for coarse, fine in pairwise(cubes):
+        parts = _clusters(spots.withColumn("cube", coarse), ["user_id", "cube"], fine, radius_km)
+        asking = rim.select(*_WHEREABOUTS, F.explode("cubes").alias("cube"))
+        judged = checkpoint(
+            join_stored(asking.withColumns(_in_space()), parts, ["user_id", "cube"], POSITION)
+            .where(_reaches(cluster))
+            .groupBy(_WHEREABOUTS)
+            .agg(
+                F.max(_is_near(cluster, radius_km)).alias("private"),
+                F.collect_set("cluster.cube").alias("cubes"),
+            )
+        )
+        found.append(judged.where("private").drop("cubes"))
+        if (rim := judged.where("NOT private")).isEmpty():
+            break
+    return union_all(found)
+
+
+def _clusters(spots: DataFrame, keys: list[str], cube: Column, radius_km: float) -> DataFrame:
+    """One ``cluster`` for the spots that share the ``keys`` and a ``cube``.
+
+    It has that cube, one ``spot``, a middle, and the ``reach`` from there beyond which none of its
+    spots is near.
+    """
+    middle = [((F.min(name) + F.max(name)) / 2).alias(name) for name in _AXES]
+    diagonal = F.sqrt(sum(F.pow(F.max(name) - F.min(name), 2) for name in _AXES))
+    reach = (radius_km + _ROUNDING_KM + diagonal / 2).alias("reach")
+    cluster = F.struct(F.col("own").alias("cube"), "spot", *_AXES, "reach")
+    return (
+        spots.withColumns({"own": cube, **_in_space()})
+        .groupBy(*keys, "own")
+        .agg(F.min(F.struct(*POSITION)).alias("spot"), *middle, reach)
+        .select(*keys, cluster.alias("cluster"))
+    )
+
+
+def _reaches(cluster: Column) -> Column:
+    """Whether any spot of the cluster may be near. A chord is never longer than its arc."""
+    x, y, z = ((F.col(name) - cluster[name]) * (F.col(name) - cluster[name]) for name in _AXES)
+    return F.sqrt(x + y + z) <= cluster["reach"]
+
+
+def _is_near(cluster: Column, radius_km: float) -> Column:
+    return km_from_position(cluster["spot"]) <= radius_km
+
+
+def _cube(side_km: float) -> Column:
+    return F.struct(*[F.floor(km / side_km).alias(name) for name, km in _in_space().items()])
 
 
 def _in_space() -> dict[str, Column]:
