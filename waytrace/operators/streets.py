@@ -15,15 +15,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waytrace.functions.conventions import MODE, has_mode
+from waytrace.functions.conventions import MODE, has_mode, is_usable
 from waytrace.functions.geo import CELL, cell_key, cell_of_key, km_from, position
 from waytrace.operators.cleaning import MAX_KMH
 from waytrace.operators.networks import touching_cells
-from waytrace.operators.tracks import POSITION, timed_steps, with_activity
+from waytrace.operators.tracks import BY_ID, FIX, POSITION, timed, tracks, with_activity, with_steps
 from waytrace.primitives import rasters
 from waytrace.primitives.batches import Arrays, map_groups
 from waytrace.primitives.graphs import connected_components
-from waytrace.primitives.groups import with_group_totals
+from waytrace.primitives.groups import join_stored, possibly_among, with_group_totals
+from waytrace.sources.outputs import save_result
 from waytrace.sources.scratch import checkpoint
 
 OFF_STREET_MODES = ("airplane", "boat", "subway", "train")
@@ -34,6 +35,11 @@ STREET_CELL_DEGREES = 0.0003
 _SURE_STEP_KM = 0.4
 _FULL_INK = 1000
 
+# A step is drawn through several cells, so it counts as this many rows when tasks are sized.
+_ROWS_PER_STEP = 4
+# Trips meet streets in square patches of this many cells a side.
+_PATCH_CELLS = 16
+
 _BACKGROUND_RADIUS = 4
 _BACKGROUND_RATIO = 3.0
 _THINNING_PASSES = 3
@@ -58,7 +64,7 @@ def infer_network(
 ) -> StreetNetwork:
     """Trace the streets that at least ``min_trips`` trips have used."""
     on_streets = activities.where(F.isnull(MODE) | ~has_mode(*OFF_STREET_MODES))
-    passages = checkpoint(_passages(on_streets, points))
+    passages = save_result(_passages(on_streets, points), None, "passages")
     drawing = passages.groupBy("node").agg(F.sum("ink").alias("count"))
     lines = checkpoint(_trace(drawing, min_trips * _FULL_INK, tile_cells))
 
@@ -98,8 +104,9 @@ def _passages(activities: DataFrame, points: DataFrame) -> DataFrame:
     reached = _wrapped(longitude + along * east), latitude + along * north
     node = cell_key(*[F.floor(degrees / STREET_CELL_DEGREES) for degrees in reached])
     ink = F.ceil(_FULL_INK / F.pow(F.greatest(F.col("km") / _SURE_STEP_KM, F.lit(1.0)), 2))
+    trips = tracks(points, BY_ID, FIX, is_usable(), of=activities)
     return (
-        timed_steps(points, of=activities)
+        timed(with_steps(trips.in_bounded_tasks(_ROWS_PER_STEP * points.count())).rows())
         .where(F.col("kmh") <= MAX_KMH)
         .withColumn("n_samples", n_samples)
         .withColumn("sample", F.explode(F.sequence(F.lit(1), "n_samples")))
@@ -161,9 +168,23 @@ def _ends_and_lengths(street_cells: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _traffic(street_cells: DataFrame, passages: DataFrame, activities: DataFrame) -> DataFrame:
+    """Each street's trips, users and mean speed.
+
+    The join is by patch, not by cell. So a trip's cells along a street stay in one task, and are
+    counted there before they are shuffled again.
+    """
+    patch = cell_key(*[F.floor(axis / _PATCH_CELLS) for axis in cell_of_key("node")]).alias("patch")
     corridors = _with_surroundings(street_cells).selectExpr("street_id", "n_cells", "nearby node")
+    patches = (
+        corridors.groupBy("node")
+        .agg(F.collect_set(F.struct("street_id", "n_cells")).alias("streets"))
+        .groupBy(patch)
+        .agg(F.map_from_entries(F.collect_list(F.struct("node", "streets"))).alias("streets"))
+    )
+    near = possibly_among(passages, corridors, ["node"]).select("activity_id", "node", "kmh", patch)
     trips = (
-        passages.join(corridors.distinct(), "node")
+        join_stored(near, patches, ["patch"], ["activity_id"], weight=F.size("streets"))
+        .select("activity_id", "kmh", F.inline(F.try_element_at("streets", F.col("node"))))
         .groupBy("street_id", "n_cells", "activity_id")
         .agg(F.count("*").alias("n_passed"), F.avg("kmh").alias("kmh"))
         .where(2 * F.col("n_passed") >= F.col("n_cells"))
