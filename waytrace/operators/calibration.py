@@ -8,16 +8,21 @@ Conjugate gradients solve that in far fewer passes than fitting levels and offse
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waytrace.functions.conventions import MODE, has_altitude, has_mode, is_usable
 from waytrace.functions.geo import FINE_CELL_DEGREES, cell_key, cell_of_key, grid_cell
 from waytrace.operators.tracks import points_with_activity
-from waytrace.primitives.groups import median, middle_values, with_group_totals
-from waytrace.primitives.sizing import broadcast_if_small, lookup_table
+from waytrace.primitives.bipartite import PackedLinks, packed_links
+from waytrace.primitives.groups import join_lookup, join_stored, median, middle_values
+from waytrace.primitives.sequences import BLOCK, Sequences
+from waytrace.primitives.sizing import lookup_table
 from waytrace.sources.scratch import checkpoint
 
+# Activities are ordered from south to north within strips that are this many cells wide.
+_STRIP_CELLS = 32
+
 
 def ground_points(activities: DataFrame, points: DataFrame) -> DataFrame:
     """The usable points with a known altitude, of activities that are not flights."""
@@ -37,11 +42,9 @@ def calibrate(points: DataFrame, tolerance: float = 0.25) -> DataFrame:
     observed = checkpoint(medians.select("activity_id", "cell", median().alias("observed")))
     fitted = observed.join(lookup_table(_offsets(observed, tolerance)), "activity_id", "left")
     fitted = fitted.fillna(0.0, "altitude_offset")
-    shifted = F.col("observed") - F.col("altitude_offset")
-    totals = {"total": (F.sum, shifted), "n": (F.sum, F.lit(1))}
-    level = (F.col("total") / F.col("n")).alias("ground_level")
-    return with_group_totals(fitted, ["cell"], ["activity_id"], **totals).select(
-        "activity_id", *cell_of_key("cell"), "observed", level, "altitude_offset"
+    levels = fitted.groupBy("cell").agg(F.expr("avg(observed - altitude_offset) AS ground_level"))
+    return join_lookup(fitted, levels, ["cell"], ["activity_id"]).select(
+        "activity_id", *cell_of_key("cell"), "observed", "ground_level", "altitude_offset"
     )
 
 
@@ -54,43 +57,65 @@ def corrected(points: DataFrame, calibration: DataFrame) -> DataFrame:
 
 
 def _offsets(observed: DataFrame, tolerance: float) -> DataFrame:
-    """The offsets of the activities that share a cell with another; that of any other is 0.
-
-    This is the Chronopoulos-Gear form of the method, which needs one global sum per pass.
-    """
-    totals = {"total": (F.sum, "observed"), "n_visits": (F.sum, F.lit(1))}
-    crossings = with_group_totals(observed, ["cell"], ["activity_id"], **totals)
-    crossings = checkpoint(crossings.where(F.col("n_visits") > 1))
-    n_activities, n_cells = crossings.agg(*map(F.count_distinct, ["activity_id", "cell"])).first()
+    """The offsets of the activities that share a cell with another; that of any other is 0."""
+    crossings = _crossings(observed)
     state = checkpoint(
         crossings.groupBy("activity_id").agg(
+            F.collect_set("part").alias("parts"),
             F.expr("count(*) + 1 AS weight"),
             F.expr("1 + sum(1 - 1 / n_visits) AS diagonal"),
-            F.expr("sum(observed - total / n_visits) AS residual"),
+            F.expr("sum(excess) AS residual"),
             *[F.lit(0.0).alias(name) for name in ("altitude_offset", "direction", "response")],
         )
     )
+    with packed_links(crossings, ["activity_id", "cell"]) as links:
+        return _solved(state, links, tolerance)
 
-    def with_product(state: DataFrame) -> DataFrame:
-        """Add the scaled residual as ``trial``, and the system's matrix times it as ``product``."""
-        state = state.withColumn("trial", F.col("residual") / F.col("diagonal"))
-        trials = broadcast_if_small(state.select("activity_id", "trial"), n_activities)
-        means = crossings.join(trials, "activity_id").groupBy("cell").agg(F.avg("trial").alias("m"))
-        shared = crossings.join(broadcast_if_small(means, n_cells), "cell").groupBy("activity_id")
-        joined = state.join(shared.agg(F.sum("m").alias("shared")), "activity_id")
-        return joined.withColumn("product", F.expr("weight * trial - shared")).drop("shared")
 
+def _crossings(observed: DataFrame) -> DataFrame:
+    """The visits to shared cells, with their ``excess`` over the cell's mean and their ``part``.
+
+    Activities from one neighbourhood share a part, so that few parts have any one cell.
+    """
+    cells = observed.groupBy("cell").agg(F.expr("sum(observed) total"), F.expr("count(*) n_visits"))
+    homes = observed.groupBy("activity_id").agg(F.min("cell").alias("home"))
+    x, y = cell_of_key("home")
+    visits = (
+        join_stored(observed, cells.where("n_visits > 1"), ["cell"], ["activity_id"])
+        .selectExpr("activity_id", "cell", "n_visits", "observed - total / n_visits AS excess")
+        .join(lookup_table(homes), "activity_id")
+        .withColumn("home", cell_key(F.floor(x / _STRIP_CELLS), y))
+    )
+    ordered = Sequences.single(visits, ["home", "activity_id", "cell"], observed.count())
+    return ordered.with_columns(part=F.col(BLOCK)).rows()
+
+
+def _solved(state: DataFrame, links: PackedLinks, tolerance: float) -> DataFrame:
+    """The Chronopoulos-Gear form of the method, which needs one global sum per pass."""
+
+    def with_product(state: DataFrame) -> DataFrame:
+        """Add the system's matrix times the scaled residual, the *trial*, as ``product``."""
+        trials = state.select(F.explode("parts").alias("part"), "activity_id", trial.alias("value"))
+        means = links.sums(trials, "activity_id", "cell").withColumn("value", mean)
+        shared = links.sums(means, "cell", "activity_id").groupBy("activity_id")
+        joined = state.join(shared.agg(F.sum("total").alias("shared")), "activity_id")
+        product = F.col("weight") * trial - F.col("shared")
+        return joined.withColumn("product", product).drop("shared")
+
+    trial, cell = F.col("residual") / F.col("diagonal"), Window.partitionBy("cell")
+    mean = F.sum("total").over(cell) / F.sum("n").over(cell)
     last_size = step = float("inf")
     while True:
         state = checkpoint(with_product(state))
-        worst, size, curvature = state.selectExpr(
-            "max(abs(residual) / weight)", "sum(residual * trial)", "sum(product * trial)"
+        worst, size, curvature = state.select(
+            F.expr("max(abs(residual) / weight)"),
+            *[F.sum(F.col(name) * trial) for name in ("residual", "product")],
         ).first()
         if worst is None or worst <= tolerance:
             return state.select("activity_id", "altitude_offset")
         kept = size / last_size
         step, last_size = size / (curvature - kept * size / step), size
-        direction = F.col("trial") + kept * F.col("direction")
+        direction = trial + kept * F.col("direction")
         response = F.col("product") + kept * F.col("response")
         state = state.withColumns(
             {
