@@ -8,12 +8,12 @@ stays in SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waytrace.operators.tracks import BY_TIME, usable_tracks
 from waytrace.primitives.groups import join_lookup
-from waytrace.primitives.sequences import Sequences, running_count
+from waytrace.primitives.sequences import BLOCK, Sequences, running_count, up_to
 from waytrace.sources.scratch import checkpoint
 
 _CELL = ["cell_side", "cell_x", "cell_y"]
@@ -31,20 +31,42 @@ def zone_visits(points: DataFrame, zones: DataFrame) -> DataFrame:
     A visit is a longest run of an activity's usable points, in time order, inside one zone. Gaps in
     the recording do not end it, and zones that overlap count independently.
     """
-    numbered = usable_tracks(points, BY_TIME).scan(position=running_count()).rows()
-    inside = locate(numbered, zones).select("activity_id", "place_id", "position", *BY_TIME)
-    return (
-        Sequences.of(checkpoint(inside), ["activity_id", "place_id"], ["position"])
-        .scan(n_inside=running_count())
-        .rows()
-        .groupBy("activity_id", "place_id", F.col("position") - F.col("n_inside"))
+    numbered = usable_tracks(points, BY_TIME).in_bounded_tasks(points.count())
+    numbered = numbered.scan(position=running_count())
+    # Runs are found in the task that has the track. Two polygons of a zone may both hold a point,
+    # which changes neither its dense rank nor the ends of its run.
+    passage = [*numbered.piece, "place_id"]
+    n_inside = F.dense_rank().over(Window.partitionBy(passage).orderBy("position"))
+    visits = (
+        _in_polygons(numbered.frame, zones)
+        .select(*passage, "position", *BY_TIME, (F.col("position") - n_inside).alias("run"))
+        .groupBy(*passage, "run")
         .agg(
             F.min_by("id", "position").alias("first_point_id"),
             F.min("date_time").alias("entered_at"),
             F.max("date_time").alias("left_at"),
-            F.count("*").alias("n_points"),
+            F.max("position").alias("last"),
+            (F.max("position") - F.min("position") + 1).alias("n_points"),
+        )
+    )
+    return (_rejoined(visits) if numbered.is_cut else visits).select(
+        "place_id", "first_point_id", "activity_id", "entered_at", "left_at", "n_points"
+    )
+
+
+def _rejoined(runs: DataFrame) -> DataFrame:
+    """Join the runs that go on from one block of a long track into the next."""
+    return (
+        Sequences.of(checkpoint(runs.drop(BLOCK)), ["activity_id", "place_id"], ["last"])
+        .scan(n_inside=up_to("sum", "n_points"))
+        .rows()
+        .groupBy("activity_id", "place_id", F.col("last") - F.col("n_inside"))
+        .agg(
+            F.min_by("first_point_id", "last").alias("first_point_id"),
+            F.min("entered_at").alias("entered_at"),
+            F.max("left_at").alias("left_at"),
+            F.sum("n_points").alias("n_points"),
         )
-        .select("place_id", "first_point_id", "activity_id", "entered_at", "left_at", "n_points")
     )
 
 
@@ -56,6 +78,11 @@ def locate(points: DataFrame, zones: DataFrame) -> DataFrame:
     longitudes beyond 180. Rows that share an id form one zone. Corners without finite coordinates
     are skipped, and a ring of fewer than three encloses nothing.
     """
+    return _in_polygons(points, zones).distinct()
+
+
+def _in_polygons(points: DataFrame, zones: DataFrame) -> DataFrame:
+    """``locate`` with a row for every polygon of a zone that holds the point."""
     cells = checkpoint(cover(zones))
     # Sides are powers of four, so there are few.
     sides = [row.cell_side for row in cells.select("cell_side").distinct().collect()]
@@ -67,7 +94,6 @@ def locate(points: DataFrame, zones: DataFrame) -> DataFrame:
         join_lookup(probes, cells, _CELL, ["id"], weight=weight)
         .where(F.isnull("edges") | _encloses(F.col("edges"), x, y))
         .select(*points.columns, "place_id")
-        .distinct()
     )
 
 
