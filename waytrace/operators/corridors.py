@@ -3,8 +3,11 @@
 Routes grow from every place in every path, by a *stride* that triples with each pass. They are
 known by a 128-bit fingerprint, and only the results are spelled out. A route stops growing once it
 is rare, or once all who follow it come from the same cell, since the route from that cell then
-stands for it. So a long corridor is followed from its start alone, and no path is ever gathered in
-one row.
+stands for it. So a long corridor is followed from its start alone, and no row ever holds more than
+two strides of a path.
+
+A start is shuffled once per pass, with the cells of its stride, to the task of its *branch*: the
+starts that begin alike. Only there is it spread into routes, which are counted on the spot.
 """
 
 from __future__ import annotations
@@ -15,14 +18,17 @@ from pyspark.sql import functions as F
 from waytrace.functions.geo import CELL_DEGREES, cell_key, cell_of_key, grid_cell
 from waytrace.operators.tracks import BY_TIME, usable_tracks, with_owner
 from waytrace.primitives.groups import join_lookup, union_all
-from waytrace.primitives.sequences import after, before, overall, running_count
-from waytrace.primitives.sizing import max_group_rows
+from waytrace.primitives.sequences import before, overall, running_count
+from waytrace.primitives.sizing import bounded_tasks, lookup_table, max_group_rows
 from waytrace.sources.scratch import checkpoint
 
 _PLACE = ["activity_id", "position"]
 _START = ["activity_id", "start"]
 _FINGERPRINT = ["low_bits", "high_bits"]
 _ROUTE = ["n_cells", *_FINGERPRINT]
+_SHARE = ["branch", "share", "n_shares"]
+# A route is counted by itself, with the cell before it and with the cell after it.
+_N_SIDES = 3
 
 
 def frequent_routes(
@@ -38,83 +44,147 @@ def frequent_routes(
     A route is written as ``x:y`` for each cell, joined by ``>``.
     """
     paths = checkpoint(with_owner(_paths(points, cell_degrees), activities))
-    growing = paths.selectExpr(
-        "activity_id", "position AS start", "n_ahead", *[f"0L AS {bits}" for bits in _FINGERPRINT]
+    growing = paths.where(F.col("n_ahead") >= min_cells).selectExpr(
+        *["activity_id", "position AS start", "user_id", "came_from", "n_ahead"],
+        *[f"0L AS {bits}" for bits in _FINGERPRINT],
     )
     found, length = [], 0
     while True:
-        followed = checkpoint(_extended(growing, paths, length, stride))
-        found.append(checkpoint(_counted(followed).where(F.col("n_users") >= min_users)))
-        length, stride = length + stride, min(3 * stride, max_group_rows(points.sparkSession))
-        unfinished = found[-1].where((F.col("n_cells") == length) & ~F.col("has_one_approach"))
+        strides = checkpoint(_with_cells(growing, paths, length, stride))
+        longest = length + stride
+        shortest = min(max(min_cells, length + 1), longest)
+        followed = _extended(_by_branch(strides, shortest - length), length)
+        followed = followed.where(F.col("n_cells").between(shortest, longest))
+        found.append(checkpoint(_counted(followed, min_users)))
+        unfinished = found[-1].where((F.col("n_cells") == longest) & ~F.col("has_one_approach"))
         if unfinished.isEmpty():
             routes = union_all(found).where(F.col("is_closed") & (F.col("n_cells") >= min_cells))
             return _spelled(routes, paths)
-        ends = followed.where((F.col("n_cells") == length) & (F.col("n_ahead") > length))
+        ends = _advanced(strides.where(F.col("n_ahead") > longest), length, stride)
         growing = join_lookup(ends, unfinished.select(_FINGERPRINT), _FINGERPRINT, _START)
-        growing = growing.select(*_START, "n_ahead", *_FINGERPRINT)
+        length, stride = longest, min(3 * stride, max_group_rows(points.sparkSession))
 
 
 def _paths(points: DataFrame, cell_degrees: float) -> DataFrame:
-    """Each ``cell`` of each path, with its neighbours and the ``n_ahead`` cells from it on."""
+    """Each ``cell`` of each path, with the one before and the ``n_ahead`` cells from it on."""
     return (
         usable_tracks(points, BY_TIME)
         .with_columns(cell=cell_key(*grid_cell(cell_degrees)))
         .scan(came_from=before("adjacent", "cell"))
         .where(~F.col("cell").eqNullSafe(F.col("came_from")))
-        .scan(
-            position=running_count(), n=overall("sum", F.lit(1)), goes_to=after("adjacent", "cell")
-        )
+        .scan(position=running_count(), n=overall("sum", F.lit(1)))
         .with_columns(n_ahead=F.col("n") - F.col("position") + 1)
         .rows()
-        .select("activity_id", "position", "n_ahead", "cell", "came_from", "goes_to")
+        .select("activity_id", "position", "n_ahead", "cell", "came_from")
+    )
+
+
+def _with_cells(growing: DataFrame, paths: DataFrame, length: int, stride: int) -> DataFrame:
+    """Give each start the ``cells`` that follow its first ``length``: one more than ``stride``.
+
+    Paths are cut into overlapping sections of two strides, one of which holds them all.
+    """
+    own = F.floor((F.col("position") - length - 1) / stride)
+    sections = (
+        paths.where(F.col("position") > length)
+        .withColumn("section", F.explode(F.sequence(F.greatest(own - 1, F.lit(0)), own)))
+        .groupBy("activity_id", "section")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "cell")))["cell"].alias("cells"))
+    )
+    first = ((F.col("start") - 1) % stride + 1).cast("int")
+    return (
+        growing.withColumn("section", F.floor((F.col("start") - 1) / stride))
+        .join(sections, ["activity_id", "section"])
+        .select(*growing.columns, F.slice("cells", first, stride + 1).alias("cells"))
     )
 
 
-def _extended(growing: DataFrame, paths: DataFrame, length: int, stride: int) -> DataFrame:
-    """One row for each start and each of the next ``stride`` lengths that its path has."""
-    lengths = F.sequence(F.lit(length + 1), F.least(F.lit(length + stride), "n_ahead").cast("int"))
-    so_far = Window.partitionBy(_START).orderBy("n_cells")
+def _by_branch(strides: DataFrame, n_alike: int) -> DataFrame:
+    """Bring together the starts that agree so far and in ``n_alike`` further cells.
+
+    The users of a busy branch are dealt into ``n_shares``. A ``regular``, a user who alone makes it
+    busy, is dealt by activity.
+    """
+    branched = strides.withColumn("branch", F.hash(*_FINGERPRINT, F.slice("cells", 1, n_alike)))
+    n_rows = F.sum(_N_SIDES * F.size("cells"))
+    n_shares = F.ceil(n_rows / max_group_rows(strides.sparkSession)).alias("n_shares")
+    busy = lookup_table(branched.groupBy("branch").agg(n_shares).where("n_shares > 1"))
+    users = branched.join(busy, "branch", "left_semi").groupBy("branch", "user_id").agg(n_shares)
+    regulars = users.where("n_shares > 1").selectExpr("branch", "user_id", "user_id AS regular")
+    dealt_by = F.xxhash64("user_id", F.when(F.isnotnull("regular"), F.col("activity_id")))
+    shared = (
+        branched.join(busy, "branch", "left")
+        .join(lookup_table(regulars), ["branch", "user_id"], "left")
+        .fillna(1, "n_shares")
+        .withColumn("share", F.pmod(dealt_by, "n_shares"))
+    )
+    return bounded_tasks(shared, _SHARE, strides.agg(n_rows).first()[0] or 0)
+
+
+def _extended(strides: DataFrame, length: int) -> DataFrame:
+    """One row for each start and each of its ``cells``, with the route up to there."""
+    so_far = Window.partitionBy(*_SHARE, *_START).orderBy("n_cells")
+    marks = {bits: _mark(bits, F.col("n_cells"), F.col("cell")) for bits in _FINGERPRINT}
     fingerprint = {
-        bits: F.col(bits).bitwiseXOR(
-            F.bit_xor(F.xxhash64(F.lit(bits), "n_cells", "cell")).over(so_far)
-        )
-        for bits in _FINGERPRINT
+        bits: F.col(bits).bitwiseXOR(F.bit_xor(mark).over(so_far)) for bits, mark in marks.items()
     }
-    starts = paths.selectExpr("activity_id", "position AS start", "user_id", "came_from")
     return (
-        growing.join(starts, _START)
-        .withColumn("n_cells", F.explode(lengths))
-        .withColumn("position", F.col("start") + F.col("n_cells") - 1)
-        .join(paths.select(*_PLACE, "cell", "goes_to"), _PLACE)
-        .withColumns(fingerprint)
-        .drop("position", "cell")
+        strides.select("*", F.posexplode("cells").alias("index", "cell"))
+        .withColumn("n_cells", F.col("index") + length + 1)
+        .withColumns({**fingerprint, "goes_to": F.lead("cell").over(so_far)})
     )
 
 
-def _counted(followed: DataFrame) -> DataFrame:
-    """Each route's followers, the start of one of them, and how its extensions by one cell compare.
+def _advanced(strides: DataFrame, length: int, stride: int) -> DataFrame:
+    """The starts with the fingerprint of their route up to the end of the stride."""
+
+    def fingerprint(bits: str) -> Column:
+        cells = F.slice("cells", 1, stride)
+        marks = F.transform(cells, lambda cell, index: _mark(bits, index + length + 1, cell))
+        return F.aggregate(marks, F.col(bits), lambda so_far, mark: so_far.bitwiseXOR(mark))
+
+    return strides.withColumns({bits: fingerprint(bits) for bits in _FINGERPRINT}).drop("cells")
+
 
-    If any longer route has as many users, so has one that is longer by a single cell.
+def _mark(bits: str, n_cells: Column, cell: Column) -> Column:
+    """What a cell at this place in a route adds to one half of its fingerprint."""
+    return F.xxhash64(F.lit(bits), n_cells, cell)
+
+
+def _counted(followed: DataFrame, min_users: int) -> DataFrame:
+    """Each frequent route's followers, the start of one, and how its extensions by a cell compare.
+
+    If any longer route has as many users, so has one that is longer by a single cell. A rare
+    extension never has, and is dropped as soon as all its users are counted.
     """
-    side = F.col("side")
-    sides = "stack(3, 'own', 0L, 'before', came_from, 'after', goes_to) AS (side, neighbour)"
+    side, extension = F.col("side"), [*_ROUTE, "side", "neighbour"]
+    sides = f"stack({_N_SIDES}, 'own', 0L, 'before', came_from, 'after', goes_to)"
+    example = [F.min_by(name, "activity_id").alias(name) for name in _START]
+    is_frequent = F.col("n_users") >= min_users
 
     def most(name: str, *wanted: str) -> Column:
         return F.zeroifnull(F.max(F.when(side.isin(*wanted), F.col(name))))
 
     return (
-        followed.selectExpr(*_ROUTE, *_START, "user_id", sides)
+        followed.selectExpr("*", f"{sides} AS (side, neighbour)")
         .where(F.isnotnull("neighbour"))
-        .groupBy(*_ROUTE, "side", "neighbour", "user_id", "activity_id")
+        .groupBy(*_SHARE, *extension, "regular", "user_id", "activity_id")
         .agg(F.count("*").alias("n_passes"), F.min("start").alias("start"))
-        .groupBy(*_ROUTE, "side", "neighbour")
+        .groupBy(*_SHARE, *extension, "regular")
         .agg(
             F.count_distinct("user_id").alias("n_users"),
             F.count("*").alias("n_activities"),
             F.sum("n_passes").alias("n_passes"),
-            *[F.min_by(name, "activity_id").alias(name) for name in _START],
+            *example,
+        )
+        .where(is_frequent | (F.col("n_shares") > 1))
+        .groupBy(extension)
+        .agg(
+            F.expr("sum(if(regular IS NULL, n_users, 0)) + count(DISTINCT regular) AS n_users"),
+            *[F.sum(name).alias(name) for name in ("n_activities", "n_passes")],
+            *example,
         )
+        .where(is_frequent)
         .groupBy(_ROUTE)
         .agg(
             *[most(name, "own").alias(name) for name in ("n_users", "n_activities", *_START)],
