@@ -38,3 +38,9 @@ def test_legs_are_found_in_small_tasks(spark, diaries, checkpoints):
     found = learning.detect_mode_changes(spark, diaries)
     assert rows(found, "n_points", "predicted_mode") == [(20, "walk")] * N_FILES
     assert most_minutes_of_a_task(checkpoints) <= 500
+
+
+def test_journeys_are_found_in_small_tasks(spark, diaries, checkpoints):
+    found = learning.journey_summary(spark, diaries)
+    assert rows(found, "n_legs", "main_mode") == [(1, "walk")] * N_FILES
+    assert most_minutes_of_a_task(checkpoints) <= 500
