@@ -44,3 +44,18 @@ def test_journeys_are_found_in_small_tasks(spark, diaries, checkpoints):
     found = learning.journey_summary(spark, diaries)
     assert rows(found, "n_legs", "main_mode") == [(1, "walk")] * N_FILES
     assert most_minutes_of_a_task(checkpoints) <= 500
+
+
+def test_points_meet_many_labels_in_small_tasks(spark, diaries, checkpoints, no_broadcasts):
+    found = learning.journey_summary(spark, diaries)
+    assert rows(found, "n_legs", "main_mode") == [(1, "walk")] * N_FILES
+    points = next(made for made in checkpoints if "latitude" in made.columns)
+    assert sum(points.rows_by_task) == 20 * N_FILES
+    assert max(points.rows_by_task) <= 2000
+
+
+def test_minutes_are_decoded_in_the_small_tasks_that_hold_them(spark, diaries, checkpoints):
+    learning.journey_summary(spark, diaries)
+    (legs,) = (made for made in checkpoints if "state" in made.columns)
+    assert 20 * max(legs.rows_by_task) <= 500
+    assert legs.n_shuffled == 20 * N_FILES
